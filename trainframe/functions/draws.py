@@ -1,0 +1,27 @@
+"""Pseudo-random numbers that depend only on a seed and a row's key.
+
+Unlike `rand`, they do not change with row order, partitioning or a retried task.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def draw(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A 64-bit number per key. Draws for different purposes are independent."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+
+
+def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A double per key, at least 0 and below 1."""
+    return F.shiftrightunsigned(draw(seed, purpose, *key), 11) / float(2**53)
+
+
+def standard_normal(seed: int, *key: Column | str) -> Column:
+    """A standard-normal double per key, by the Box-Muller transform."""
+    radius = F.sqrt(F.log1p(-uniform(seed, "radius", *key)) * -2)
+    return radius * F.cos(uniform(seed, "angle", *key) * math.tau)

@@ -1,0 +1,20 @@
+"""Predictions and losses from a list of raw class scores."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trainframe.functions.numbers import is_finite
+
+
+def predict_class(logits: Column) -> Column:
+    """The position, from 0, of the first largest logit; null unless there are only finite ones."""
+    sound = (F.size(logits) > 0) & F.forall(logits, is_finite)
+    return F.when(sound, F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+
+
+def example_loss(logits: Column, label: Column, largest: Column) -> Column:
+    """Cross-entropy of one example. Shifting by the `largest` logit keeps exp from overflowing."""
+    total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - largest))
+    return F.log(total) + (largest - F.get(logits, label.cast("int")))

@@ -1,0 +1,32 @@
+"""A place in a corpus as one decimal that sorts like (text key, position in the text).
+
+A bigint, an optional int and a list position take 127 bits, which 38 digits just hold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trainframe.functions.numbers import quotient
+
+_POSITIONS = 2**31
+_INTS = 2**32
+
+
+def pack_place(major: Column, minor: Column | None = None) -> Column:
+    """The place of a text's first token. Adding a position gives the place of any other."""
+    minor = F.lit(0) if minor is None else minor
+    return (major.cast("decimal(19)") * _INTS + minor + _INTS // 2) * _POSITIONS
+
+
+def unpack_place(place: Column, key: Sequence[str]) -> Column:
+    """A struct of the one or two key columns and `position`."""
+    per_major = F.lit(_INTS).cast("decimal(10)") * _POSITIONS
+    within = F.pmod(place, per_major)
+    major = quotient(place - within, per_major)
+    minor = (quotient(within, _POSITIONS) - _INTS // 2).cast("int")
+    position = (within % _POSITIONS).cast("int").alias("position")
+    return F.struct(*[part.alias(name) for name, part in zip(key, (major, minor))], position)

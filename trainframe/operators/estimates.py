@@ -1,0 +1,79 @@
+"""Sizing a corpus with sketches, before a vocabulary is built or a sequence length is chosen."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.operators.distribution import small_table
+from trainframe.operators.vocabulary import MIN_FREQ
+from trainframe.workspace import materialize
+
+_HASHES = 2**62
+
+# With this many tokens behind an estimate, its standard error is 1%.
+_ENOUGH_TOKENS = 10_000
+
+
+def vocabulary_size(
+    texts: DataFrame, min_freq: int = MIN_FREQ, sketch_size: int = 2**15
+) -> DataFrame:
+    """One row: exact `n_texts` and `n_tokens`, estimated `n_distinct` tokens and `vocab_size`.
+
+    HyperLogLog cannot tell which tokens repeat, so this is a distinct sample (Gibbons, 2001). Each
+    task counts only its `sketch_size` tokens with the lowest hashes. Below the lowest hash that
+    any task let go, all counts are complete, and they scale up by that share of the hash range.
+    Should hardly any token repeat, the sample is drawn again with a larger sketch.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts, n_tokens, limit = 0, 0, _HASHES
+        hashes, counts = np.empty((2, 0), np.int64)
+        for batch in batches:
+            new = batch[0].flatten().to_numpy()
+            n_texts, n_tokens, new = n_texts + len(batch), n_tokens + len(new), new[new < limit]
+            hashes, places = np.unique(np.append(hashes, new), return_inverse=True)
+            counts = np.bincount(places, np.append(counts, np.ones_like(new))).astype(np.int64)
+            if len(hashes) > sketch_size:
+                limit, hashes, counts = hashes[sketch_size], hashes[:sketch_size], counts[:sketch_size]
+        row = [[n_texts], [n_tokens], [limit], [hashes], [counts]]
+        yield pa.record_batch(row, ["n_texts", "n_tokens", "bound", "hash", "freq"])
+
+    hashed = texts.select(F.transform("tokens", lambda t: F.shiftrightunsigned(F.xxhash64(t), 2)))
+    schema = "n_texts bigint, n_tokens bigint, bound bigint, hash array<bigint>, freq array<bigint>"
+    sketches = materialize(hashed.toDF("hashes").mapInArrow(sketch, schema))
+    n_texts, n_tokens, bound = sketches.agg(
+        F.zeroifnull(F.sum("n_texts")),
+        F.zeroifnull(F.sum("n_tokens")),
+        F.coalesce(F.min("bound"), F.lit(_HASHES)),
+    ).collect()[0]
+    distinct, frequent = (
+        sketches.select(F.inline(F.arrays_zip("hash", "freq")))
+        .where(F.col("hash") < bound)
+        .groupBy("hash")
+        .agg(F.sum("freq").alias("freq"))
+        .agg(F.count("*"), F.count_if(F.col("freq") >= min_freq))
+        .collect()[0]
+    )
+    if bound < _HASHES and frequent < _ENOUGH_TOKENS:
+        return vocabulary_size(texts, min_freq, sketch_size * 16)
+    sizes = (n_texts, n_tokens, distinct * _HASHES // bound, frequent * _HASHES // bound + 2)
+    schema = "n_texts bigint, n_tokens bigint, n_distinct bigint, vocab_size bigint"
+    return small_table(texts.sparkSession, [sizes], schema)
+
+
+def length_quantiles(
+    texts: DataFrame, by: Sequence[str], percents: Sequence[int], rank_error: float = 1e-4
+) -> DataFrame:
+    """Per group and `percent`: the exact `n_texts`, and the length `n_tokens` at about that rank."""
+    shares, accuracy = [percent / 100 for percent in percents], int(1 / rank_error)
+    groups = texts.groupBy(*by).agg(
+        F.count("*").alias("n_texts"),
+        F.lit(list(percents)).alias("percent"),
+        F.percentile_approx(F.size("tokens"), shares, accuracy).alias("n_tokens"),
+    )
+    return groups.select(*by, "n_texts", F.inline(F.arrays_zip("percent", "n_tokens")))

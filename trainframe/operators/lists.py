@@ -1,0 +1,31 @@
+"""Joins for the elements of list columns."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.workspace import materialize
+
+
+def map_elements(
+    rows: DataFrame,
+    key: Sequence[str],
+    column: str,
+    replace: Callable[[DataFrame], DataFrame],
+    output: str,
+) -> DataFrame:
+    """Replace every element of a list by way of a table too large to broadcast.
+
+    `replace` gets one row per key, `position` and `element`, and returns them with a new
+    `element`. Each regrouped list is as long as the one it came from; null lists stay null.
+    """
+    rows = materialize(rows)
+    elements = replace(rows.select(*key, F.posexplode(column).alias("position", "element")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "element")))["element"]
+    lists = elements.groupBy(*key).agg(in_order.alias("_list"))
+    replaced = F.when(F.col(column).isNotNull(), F.coalesce("_list", F.array()))
+    joined = rows.join(lists.hint("merge"), list(key), "left")
+    return joined.withColumn(output, replaced).drop("_list")

@@ -1,0 +1,84 @@
+"""Metrics from what earlier runs put out for their held-out examples after every epoch.
+
+Rows with the same run, epoch and example are copies and count once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.functions.numbers import finite_or_null, unscaled
+from trainframe.operators.distribution import SizedTable, lookup
+from trainframe.operators.epoch_choice import best_accuracy, early_stopping
+from trainframe.operators.logs import EPOCH_KEY
+from trainframe.operators.metrics import classifier_metrics, judge_logits, regressor_metrics
+from trainframe.workspace import materialize
+
+OUTPUT_KEY = (*EPOCH_KEY, "example_id")
+SPLIT_KEY = (*EPOCH_KEY, "split")
+
+
+def judged_outputs(class_outputs: DataFrame) -> DataFrame:
+    """Each output's prediction and loss. Judging comes first, so no logits are shuffled."""
+    verdicts = [F.max(name).alias(name) for name in ("predicted", "correct", "loss")]
+    return judge_logits(class_outputs).groupBy(*OUTPUT_KEY, "split").agg(*verdicts)
+
+
+def classifier_scores(class_outputs: DataFrame) -> DataFrame:
+    """Accuracy and cross-entropy per run, epoch and split."""
+    return classifier_metrics(judged_outputs(class_outputs), SPLIT_KEY)
+
+
+def regressor_scores(value_outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """`scaled_mse` per run, epoch and split, and `mse` in original units if the scale is known."""
+    errors = regressor_metrics(value_outputs.distinct(), SPLIT_KEY)
+    scaled = _with_run_scaler(errors.withColumnRenamed("mse", "scaled_mse"), SPLIT_KEY, runs)
+    original = F.col("scaled_mse") * F.col("target_scale") ** 2
+    return scaled.withColumn("mse", original).drop("target_mean", "target_scale")
+
+
+def target_unscale(value_outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each output's `target` and `prediction` in original units, by its own run's scaler."""
+    mean, scale = F.col("target_mean"), F.col("target_scale")
+    original = {name: unscaled(F.col(name), mean, scale) for name in ("target", "prediction")}
+    scaled = _with_run_scaler(value_outputs.distinct(), OUTPUT_KEY, runs)
+    return scaled.withColumns(original).select(*value_outputs.columns)
+
+
+def classifiers_at_best_epoch(class_outputs: DataFrame) -> DataFrame:
+    """Per run, the epoch chosen by validation accuracy and how it does on the test rows."""
+    epochs = (
+        classifier_scores(class_outputs)
+        .groupBy(*EPOCH_KEY)
+        .agg(
+            _of_split("val", "accuracy_percent").alias("val_accuracy"),
+            _of_split("test", "accuracy_percent").alias("test_accuracy"),
+            _of_split("test", "loss").alias("test_loss"),
+        )
+    )
+    best = best_accuracy("val_accuracy", "test_accuracy", "test_loss")
+    scores = [best[name].alias(name) for name in ("val_accuracy", "test_accuracy", "test_loss")]
+    return epochs.groupBy("run_id").agg(best["epoch"].alias("best_epoch"), *scores)
+
+
+def regressors_at_best_epoch(value_outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run, early stopping on its validation error, and the best epoch's test error."""
+    errors = _of_split("val", "scaled_mse").alias("val"), _of_split("test", "mse").alias("test_mse")
+    epochs = materialize(regressor_scores(value_outputs, runs).groupBy(*EPOCH_KEY).agg(*errors))
+    return (
+        early_stopping(epochs, "val")
+        .join(epochs.withColumnRenamed("epoch", "best_epoch"), ["run_id", "best_epoch"], "left")
+        .withColumnRenamed("best_loss", "val_loss")
+        .select("run_id", "best_epoch", "val_loss", "stop_epoch", "test_mse")
+    )
+
+
+def _of_split(split: str, column: str) -> Column:
+    return F.max(F.when(F.col("split") == split, F.col(column)))
+
+
+def _with_run_scaler(rows: DataFrame, key: tuple[str, ...], runs: DataFrame) -> DataFrame:
+    scaler = [finite_or_null(F.col(name)).alias(name) for name in ("target_mean", "target_scale")]
+    scaled_runs = runs.where(F.col("target_scale").isNotNull()).select("run_id", *scaler)
+    return lookup(rows, SizedTable.measure(scaled_runs), "run_id", key)

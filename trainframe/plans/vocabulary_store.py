@@ -1,0 +1,28 @@
+"""A stored vocabulary that grows with new corpora while saved models keep working."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.operators.vocabulary import VOCABULARY_SCHEMA, vocab_extend
+from trainframe.sources.batch_tables import UpsertTable
+
+
+def merge_vocabulary(
+    original: DataFrame, texts: DataFrame, key: Sequence[str], output: str
+) -> DataFrame:
+    """Merge a tokenized corpus into the table `vocabulary` under `output`, and return the table.
+
+    It starts from the `original` vocabulary, and `is_new` marks what that lacks. Known tokens get
+    their count in this corpus and frequent others are appended. A merge takes effect whole or not
+    at all, and repeating it changes nothing.
+    """
+    schema = f"{VOCABULARY_SCHEMA}, is_new boolean"
+    table = UpsertTable(texts.sparkSession, f"{output}/vocabulary", schema, ["token"])
+    merges = table.last_batch() + 1
+    known = table.read() if merges else original.withColumn("is_new", F.lit(False))
+    table.write(vocab_extend(known, texts, key).fillna(True, "is_new"), merges)
+    return table.read()

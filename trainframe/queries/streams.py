@@ -1,0 +1,60 @@
+"""The streaming jobs, each run until it has caught up with a table's files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trainframe.queries.texts import Corpus
+from trainframe.sources.checkpoints import load_checkpoint
+from trainframe.sources.deliveries import of_dataset
+from trainframe.sources.tables import WINE_COLUMNS, read_table, stream_table
+from trainframe.streaming.files import ReviewFileUpsert, WineFileScoring
+from trainframe.streaming.logs import EpochHistory, RunMonitor
+from trainframe.streaming.reviews import ReviewScoring, TokenCounts
+from trainframe.streaming.scalers import ScalerStatistics
+from trainframe.workspace import new_folder
+
+
+def stream_review_file_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The records of the current version of every labelled review file."""
+    files = of_dataset(stream_table(spark, sf_dir, "csv_files"), "labelled_reviews")
+    return ReviewFileUpsert(spark, new_folder(spark, "review-files")).catch_up(files)
+
+
+def stream_wine_file_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A predicted rating for every record of every wine file."""
+    checkpoint = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "wine")
+    files = of_dataset(stream_table(spark, sf_dir, "csv_files"), "wines")
+    return WineFileScoring(spark, new_folder(spark, "wine-scores"), checkpoint).catch_up(files)
+
+
+def stream_review_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved sentiment network's predictions and accuracy per day of posting."""
+    corpus, output = Corpus(spark, sf_dir), new_folder(spark, "review-scores")
+    checkpoint = load_checkpoint(corpus.table("saved_tensors"), "review")
+    job = ReviewScoring(spark, output, corpus.segmenter(), checkpoint, corpus.saved_vocabulary())
+    return job.catch_up(stream_table(spark, sf_dir, "reviews"))
+
+
+def stream_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every token's count and first appearance."""
+    job = TokenCounts(spark, new_folder(spark, "token-counts"), Corpus(spark, sf_dir).segmenter())
+    return job.catch_up(stream_table(spark, sf_dir, "reviews"))
+
+
+def stream_scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every winery's feature and target scalers."""
+    job = ScalerStatistics(spark, new_folder(spark, "winery-scalers"), "winery_id", WINE_COLUMNS)
+    return job.catch_up(stream_table(spark, sf_dir, "wines"))
+
+
+def stream_epoch_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logged epoch's losses and accuracy."""
+    job = EpochHistory(spark, new_folder(spark, "epoch-history"))
+    return job.catch_up(stream_table(spark, sf_dir, "batch_logs"))
+
+
+def stream_run_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every run's stop decision and best epochs."""
+    job = RunMonitor(spark, new_folder(spark, "run-status"))
+    return job.catch_up(stream_table(spark, sf_dir, "epoch_logs"))

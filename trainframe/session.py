@@ -1,0 +1,25 @@
+"""A Spark session with the settings that suit this library's jobs."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+
+def start_session(
+    name: str = "trainframe", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Start or join a session. Without `master`, the one given to `spark-submit` applies.
+
+    The library works in any session; no result depends on these settings.
+    """
+    builder = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
+    )
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -1,0 +1,108 @@
+"""Parquet tables that take numbered batches exactly once, such as those of `foreachBatch`.
+
+A batch goes to a folder of its own and counts once its success marker is there. Readers thus never
+see half a batch, and writing a batch again after a restart changes nothing.
+
+Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. A table
+is therefore read from a few folders however long it has run, and a row is rewritten only a few
+times. Absorbed folders are no longer read; they stay until the operator's retention removes them.
+"""
+
+from __future__ import annotations
+
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from trainframe.operators.distribution import small_table
+from trainframe.workspace import marked_folders, write_marked
+
+
+class AppendTable:
+    """A table to which every batch adds its rows."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, absorb_every: int = 16):
+        self.spark, self.path, self.schema, self.absorb_every = spark, path, schema, absorb_every
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete batch."""
+        return self._rows(self._spans()).drop("_batch")
+
+    def last_batch(self) -> int:
+        """The number of the last complete batch, or -1."""
+        return max((last for _, last in self._spans()), default=-1)
+
+    def write(self, rows: DataFrame, batch: int) -> bool:
+        """Write a batch, or return False if it is there already. Batches count up from 0."""
+        spans = self._spans()
+        if spans and batch <= spans[0][1]:
+            return False
+        reach = 1
+        while (batch + 1) % (reach * self.absorb_every) == 0:
+            reach *= self.absorb_every
+        absorbed = [span for span in spans if span[0] > batch - reach]
+        columns = [F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)]
+        rows = rows.select(*columns, F.lit(batch).cast("long").alias("_batch"))
+        if absorbed:
+            rows = self._combine(self._scan(absorbed).unionByName(rows), absorbed[-1][1])
+        write_marked(rows, self._folder(absorbed[-1][0] if absorbed else batch, batch))
+        return True
+
+    def _combine(self, rows: DataFrame, settled: int) -> DataFrame:
+        """Reconcile the rows of several folders; those up to batch `settled` share the oldest."""
+        return rows
+
+    def _rows(self, spans: list[tuple[int, int]]) -> DataFrame:
+        rows = self._scan(spans)
+        return self._combine(rows, spans[-1][1]) if len(spans) > 1 else rows
+
+    def _scan(self, spans: list[tuple[int, int]]) -> DataFrame:
+        schema = f"{self.schema}, _batch bigint"
+        if not spans:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[self._folder(*span) for span in spans])
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/batches-{first:010}-{last:010}"
+
+    def _spans(self) -> list[tuple[int, int]]:
+        """The first and last batch of every folder in use, newest first."""
+        names = marked_folders(self.spark, self.path)
+        written = [tuple(map(int, name.split("-")[1:])) for name in names]
+        spans = []
+        for first, last in sorted(written, key=lambda span: -span[1]):
+            if not spans or last < spans[-1][0]:
+                spans.append((first, last))
+        return spans
+
+
+class UpsertTable(AppendTable):
+    """A table in which a batch's rows replace all earlier rows with the same `key`.
+
+    A batch costs what it changes, not what the table holds: replaced rows are left out on reading
+    and dropped when their folder is absorbed. Null is a key like any other.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], absorb_every: int = 16
+    ):
+        super().__init__(spark, path, schema, absorb_every)
+        self.key = key
+
+    def merged_with(self, added: DataFrame, *totals: Column) -> DataFrame:
+        """For each key in `added`, the `totals` over its added rows and its stored one."""
+        added = added.withColumn("_added", F.lit(True))
+        both = added.unionByName(self.read(), allowMissingColumns=True)
+        merged = both.groupBy(*self.key).agg(*totals, F.max("_added").alias("_added"))
+        return merged.where("_added").drop("_added")
+
+    def _combine(self, rows: DataFrame, settled: int) -> DataFrame:
+        newest = rows.where(F.col("_batch") > settled).groupBy(*self.key).agg(F.max("_batch"))
+        newest = newest.toDF(*[f"_new_{name}" for name in self.key], "_newest")
+        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key]
+        replaced = reduce(operator.and_, same_key, F.col("_batch") < F.col("_newest"))
+        return rows.join(newest, replaced, "left_anti")

@@ -1,0 +1,72 @@
+"""Jobs over a stream of CSV deliveries. A faulty file is reported and never ends the stream."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trainframe.functions.text import sentiment_label
+from trainframe.operators.features import feature_vector
+from trainframe.operators.scoring import score_regressor
+from trainframe.sources.batch_tables import AppendTable, UpsertTable
+from trainframe.sources.checkpoints import Checkpoint
+from trainframe.sources.datasets import parse_labelled_reviews, parse_wines
+from trainframe.sources.deliveries import FILE_COLUMNS, REJECTS_SCHEMA, accepted, rejected
+from trainframe.sources.tables import WINE_FEATURES
+from trainframe.streaming.job import StreamJob, for_all_cores
+from trainframe.workspace import materialize
+
+
+class ReviewFileUpsert(StreamJob):
+    """Keeps `reviews` at the records of each file name's current delivery.
+
+    That is the accepted delivery with the latest `modified_at`, then the greatest `file_id`,
+    whenever it arrives. It replaces all records of the others, even if it has none itself.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(output)
+        files = "file_id bigint, file_name string, modified_at timestamp"
+        records = "file_name string, record_no bigint, file_id bigint, label bigint, review string"
+        self.rejected = AppendTable(spark, f"{output}/rejected", REJECTS_SCHEMA)
+        self.deliveries = AppendTable(spark, f"{output}/deliveries", files)
+        self.reviews = UpsertTable(spark, f"{output}/reviews", records, ["file_name"])
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        parsed = materialize(parse_labelled_reviews(for_all_cores(rows, "file_id")))
+        self.rejected.write(rejected(parsed), batch)
+        of_accepted_files = F.col("record_no").isNotNull() | F.col("reason").isNull()
+        arrived = parsed.where(of_accepted_files).select(*FILE_COLUMNS).distinct()
+        self.deliveries.write(arrived, batch)
+        current = (
+            self.deliveries.read()
+            .groupBy("file_name")
+            .agg(F.max(F.struct("modified_at", "file_id"))["file_id"].alias("file_id"))
+        )
+        # A row without a record number makes a delivery replace the others even if it is empty.
+        kept = parsed.where(F.col("reason").isNull()).unionByName(arrived, allowMissingColumns=True)
+        winners = kept.join(current, "file_id", "left_semi")
+        self.reviews.write(winners.withColumn("label", sentiment_label(F.col("label"))), batch)
+
+    def result(self) -> DataFrame:
+        return self.reviews.read().where(F.col("record_no").isNotNull())
+
+
+class WineFileScoring(StreamJob):
+    """Appends a predicted rating for every record of every delivery to `predictions`."""
+
+    def __init__(self, spark: SparkSession, output: str, checkpoint: Checkpoint):
+        super().__init__(output)
+        schema = "file_id bigint, record_no bigint, quality float, prediction double"
+        self.checkpoint = checkpoint
+        self.rejected = AppendTable(spark, f"{output}/rejected", REJECTS_SCHEMA)
+        self.predictions = AppendTable(spark, f"{output}/predictions", schema)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        parsed = materialize(parse_wines(for_all_cores(rows, "file_id")))
+        self.rejected.write(rejected(parsed), batch)
+        scored = score_regressor(accepted(parsed), feature_vector(WINE_FEATURES), self.checkpoint)
+        self.predictions.write(scored, batch)
+
+    def result(self) -> DataFrame:
+        return self.predictions.read()

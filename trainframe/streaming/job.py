@@ -1,0 +1,50 @@
+"""What all streaming jobs share."""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+
+class StreamJob(ABC):
+    """A stream whose micro-batches are written to tables under `output`."""
+
+    output_mode = "append"
+
+    def __init__(self, output: str):
+        self.output = output
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming plan; by default the micro-batches are the arriving rows themselves."""
+        return stream
+
+    @abstractmethod
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Write one micro-batch. After a stop, Spark may hand over the last one again."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it stands."""
+
+    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+        """Start, or go on after a stop. `trigger` is passed to `DataStreamWriter.trigger`."""
+        writer = (
+            self.transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.output}/progress")
+            .foreachBatch(self.write_batch)
+        )
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process everything that has arrived so far, stop, and return the main table."""
+        self.start(stream, availableNow=True).awaitTermination()
+        return self.result()
+
+
+def for_all_cores(batch: DataFrame, key: str) -> DataFrame:
+    """Deal out a micro-batch of few files before CPU-heavy work; a larger one is left as it is."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch if batch.rdd.getNumPartitions() > cores else batch.repartition(cores, key)

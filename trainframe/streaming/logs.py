@@ -1,0 +1,74 @@
+"""Jobs over streams of training logs whose lines come late, twice or corrected.
+
+A correction can undo anything concluded before, so the lines are kept, and whatever a micro-batch
+touches is worked out again from all its lines by the same operators as in batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trainframe.operators.distribution import SizedTable, lookup, size_totals
+from trainframe.operators.epoch_choice import run_status
+from trainframe.operators.logs import EPOCH_KEY, epoch_history, latest_epoch_lines
+from trainframe.sources.batch_tables import AppendTable, UpsertTable
+from trainframe.sources.tables import SCHEMAS
+from trainframe.streaming.job import StreamJob
+from trainframe.workspace import materialize_observing
+
+
+class EpochHistory(StreamJob):
+    """Keeps each epoch's losses and accuracy in `history`, from a stream of batch logs."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(output)
+        schema = (
+            "run_id bigint, epoch int, train_loss double, eval_loss double, eval_accuracy double"
+        )
+        self.lines = AppendTable(spark, f"{output}/lines", SCHEMAS["batch_logs"])
+        self.history = UpsertTable(spark, f"{output}/history", schema, EPOCH_KEY)
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.lines.write(rows, batch)
+        self.history.write(epoch_history(_lines_touched(self.lines, rows, EPOCH_KEY)), batch)
+
+    def result(self) -> DataFrame:
+        return self.history.read()
+
+
+class RunMonitor(StreamJob):
+    """Keeps each run's stop decision and best epochs in `status`, from a stream of epoch logs."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(output)
+        schema = (
+            "run_id bigint, n_epochs bigint, best_loss_epoch int, best_loss double, "
+            "stop_epoch int, best_accuracy_epoch int, best_accuracy double"
+        )
+        self.lines = AppendTable(spark, f"{output}/lines", SCHEMAS["epoch_logs"])
+        self.status = UpsertTable(spark, f"{output}/status", schema, ["run_id"])
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        self.lines.write(rows, batch)
+        history = latest_epoch_lines(_lines_touched(self.lines, rows, ["run_id"]))
+        self.status.write(run_status(history), batch)
+
+    def result(self) -> DataFrame:
+        return self.status.read()
+
+
+def _lines_touched(lines: AppendTable, arrived: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All stored lines of the groups in `arrived`.
+
+    Runs are numbered as they start, so the range of run ids lets Parquet skip most old files.
+    """
+    groups = arrived.select(F.struct(*by).alias("_group")).distinct()
+    bounds = {"low": F.min("_group.run_id"), "high": F.max("_group.run_id")}
+    groups, found = materialize_observing(groups, **bounds, **size_totals(groups))
+    touched = SizedTable(groups, found["n_rows"], found["n_bytes"])
+    nearby = lines.read().where(F.col("run_id").between(found["low"], found["high"]))
+    grouped = nearby.withColumn("_group", F.struct(*by))
+    return lookup(grouped, touched, "_group", ["log_id"], "left_semi").drop("_group")

@@ -1,0 +1,95 @@
+"""Jobs over a stream of reviews."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trainframe.functions.numbers import percent
+from trainframe.functions.text import sentiment_label
+from trainframe.operators.distribution import SizedTable
+from trainframe.operators.tokenizers import Tokenizer
+from trainframe.operators.vocabulary import MIN_FREQ, token_statistics
+from trainframe.plans.text_models import classify_texts
+from trainframe.sources.batch_tables import AppendTable, UpsertTable
+from trainframe.sources.checkpoints import Checkpoint
+from trainframe.streaming.job import StreamJob, for_all_cores
+from trainframe.workspace import materialize
+
+_KEY = ["review_id"]
+_SECONDS_PER_DAY = 86_400
+
+
+class ReviewScoring(StreamJob):
+    """Appends each review's logits to `scores`, and keeps `daily` accuracy by UTC date of posting."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        tokenizer: Tokenizer,
+        checkpoint: Checkpoint,
+        vocabulary: SizedTable,
+    ):
+        super().__init__(output)
+        self.tokenizer, self.checkpoint, self.vocabulary = tokenizer, checkpoint, vocabulary
+        scores = "review_id bigint, posted_on date, label bigint, logits array<double>, predicted bigint"
+        daily = (
+            "posted_on date, n_reviews bigint, n_positive bigint, n_labelled bigint, "
+            "n_correct bigint, accuracy double"
+        )
+        self.scores = AppendTable(spark, f"{output}/scores", scores)
+        self.daily = UpsertTable(spark, f"{output}/daily", daily, ["posted_on"])
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        day = F.floor(F.unix_seconds("posted_at") / _SECONDS_PER_DAY).cast("int")
+        texts = self.tokenizer(for_all_cores(rows, "review_id"), _KEY, "review").select(
+            "review_id",
+            F.date_from_unix_date(day).alias("posted_on"),
+            sentiment_label(F.col("label")).alias("label"),
+            "tokens",
+        )
+        scored = materialize(classify_texts(texts, _KEY, self.checkpoint, self.vocabulary))
+        self.scores.write(scored, batch)
+        counts = {
+            "n_reviews": F.count("*"),
+            "n_positive": F.count_if(F.col("predicted") == 1),
+            "n_labelled": F.count("label"),
+            "n_correct": F.count_if(F.col("predicted") == F.col("label")),
+        }
+        added = scored.groupBy("posted_on").agg(*[n.alias(name) for name, n in counts.items()])
+        totals = self.daily.merged_with(added, *[F.sum(name).alias(name) for name in counts])
+        accuracy = percent(F.col("n_correct"), F.col("n_labelled"))
+        self.daily.write(totals.withColumn("accuracy", accuracy), batch)
+
+    def result(self) -> DataFrame:
+        return self.daily.read()
+
+
+class TokenCounts(StreamJob):
+    """Keeps each token's count and first appearance in `tokens`, from which to cut a vocabulary."""
+
+    def __init__(
+        self, spark: SparkSession, output: str, tokenizer: Tokenizer, min_freq: int = MIN_FREQ
+    ):
+        super().__init__(output)
+        self.tokenizer, self.min_freq = tokenizer, min_freq
+        schema = (
+            "token string, freq bigint, first_review_id bigint, first_position int, "
+            "in_vocab boolean"
+        )
+        self.tokens = UpsertTable(spark, f"{output}/tokens", schema, ["token"])
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        texts = self.tokenizer(for_all_cores(rows, "review_id"), _KEY, "review")
+        added = token_statistics(texts, _KEY).select("token", "freq", "first.*")
+        totals = self.tokens.merged_with(
+            added.toDF("token", "freq", "first_review_id", "first_position"),
+            F.sum("freq").alias("freq"),
+            F.min(F.struct("first_review_id", "first_position")).alias("first"),
+        )
+        in_vocab = (F.col("freq") >= self.min_freq).alias("in_vocab")
+        self.tokens.write(totals.select("token", "freq", "first.*", in_vocab), batch)
+
+    def result(self) -> DataFrame:
+        return self.tokens.read()

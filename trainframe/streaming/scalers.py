@@ -1,0 +1,37 @@
+"""Scalers that follow a stream of measurements."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from trainframe.operators.scaling import SCALER_SCHEMA, scaler_fit
+from trainframe.sources.batch_tables import UpsertTable
+from trainframe.streaming.job import StreamJob
+
+
+class ScalerStatistics(StreamJob):
+    """Keeps the count, mean and scale of each group's columns in `scalers`.
+
+    Spark's state store holds the running moments, and hands over only those that a batch changed.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output: str, group: str, columns: Sequence[str]):
+        super().__init__(output)
+        self.group, self.columns = group, columns
+        schema = f"{group} bigint, {SCALER_SCHEMA}"
+        self.scalers = UpsertTable(spark, f"{output}/scalers", schema, [group, "column_name"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return scaler_fit(stream, self.columns, [self.group])
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        if not self.scalers.write(rows, batch):
+            # The state store only moves on once every row of the batch has been read.
+            rows.write.format("noop").mode("append").save()
+
+    def result(self) -> DataFrame:
+        return self.scalers.read()
