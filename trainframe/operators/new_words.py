@@ -24,8 +24,9 @@ def discover_words(
 ) -> DataFrame:
     """Find new words in segmented `texts`: one row per `word`, with `occurrences` and `freq`.
 
-    Two neighbouring single characters belong together if neither is a word of its own, or if they
-    meet `min_lift` times more often than chance and occurrences * ln(lift) reaches `min_evidence`.
+    Two neighbouring single characters belong together if they meet `min_lift` times more often
+    than chance and occurrences * ln(lift) reaches `min_evidence`. So do two that are no words of
+    their own if the rarer mostly stands with the other, which catches a name seen only once.
     A new word is a chain of such links, of any length. Its `freq` is on the lexicon's scale.
     """
     stretches, n_tokens = _loose_stretches(texts)
@@ -99,6 +100,7 @@ def _links(
         pairs = lookup(pairs, facts, side, ["element"])
     lift = F.col("n") / F.col("n_left") / F.col("n_right") * n_tokens
     attracted = (lift >= min_lift) & (F.col("n") * F.log(lift) >= min_evidence)
-    stranded = ~F.col("left_is_word") & ~F.col("right_is_word")
+    mostly_together = F.col("n") * 2 > F.least("n_left", "n_right")
+    stranded = ~F.col("left_is_word") & ~F.col("right_is_word") & mostly_together
     linked = pairs.where(attracted | stranded).select("element", F.lit(True).alias("linked"))
     return SizedTable.materialize(linked)

@@ -61,7 +61,8 @@ def running_sums(
         name: F.zeroifnull(carried[name]) + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
-    return blocked.join(block_starts, cell).withColumns(sums).drop("_block", *carried.values())
+    columns = dict.fromkeys([*rows.columns, *amounts])
+    return blocked.join(block_starts, cell).withColumns(sums).select(*columns)
 
 
 def leading_bits(drawn: Column, pieces: int) -> Column:

@@ -104,6 +104,8 @@ def kept_checkpoint(run: Run, name: str, **scaler: np.ndarray) -> Checkpoint:
         raise RuntimeError(f"no epoch of the {name} network improved, so there is none to keep")
     network = run.recipe.network
     tensors = dict(zip(network.shapes, network.tensors(run.best_weights)))
+    if network_of(tensors).inputs != network.inputs:
+        tensors["input_length"] = np.array([network.inputs])
     return Checkpoint(name, run.best_epoch, tensors | scaler)
 
 

@@ -65,7 +65,7 @@ def write_text_dataset(
     Writes `examples` by split, `vocabulary` and the report `set_aside` under `output`.
     """
     divided = F.col("split").isNotNull()
-    reason = F.when(F.col("label").isNull(), "unmapped_label").otherwise("only_one_of_its_class")
+    reason = F.when(F.col("label").isNull(), "no_label").otherwise("only_one_of_its_class")
     write_table(texts.where(~divided).select(*key, reason.alias("reason")), f"{output}/set_aside")
     vocabulary = vocab_build(texts.where(F.col("split") == "train"), key)
     write_table(vocabulary.frame, f"{output}/vocabulary")

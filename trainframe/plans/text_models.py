@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trainframe.functions.logits import predict_class
 from trainframe.functions.text import SEQUENCE_LENGTH
-from trainframe.kernels.networks import network_of
 from trainframe.kernels.runs import Run
 from trainframe.operators.distribution import SizedTable
 from trainframe.operators.epoch_choice import best_checkpoints
@@ -74,7 +73,7 @@ def classify_texts(
     texts: DataFrame, key: Sequence[str], checkpoint: Checkpoint, vocabulary: SizedTable
 ) -> DataFrame:
     """Replace `tokens` by the network's `logits` and the `predicted` class."""
-    encoded = encode_sequences(texts, key, vocabulary, network_of(checkpoint.tensors).inputs)
+    encoded = encode_sequences(texts, key, vocabulary, checkpoint.n_inputs)
     scored = score_classifier(encoded, F.col("indexes"), checkpoint).drop("indexes", "n_tokens")
     return scored.withColumn("predicted", predict_class(F.col("logits")).cast("long"))
 

@@ -1,6 +1,6 @@
 """Ready-made questions about a folder of the standard tables.
 
-Every public function takes `(spark, sf_dir)` and returns a DataFrame. What a query stores on the
-way goes to a new folder inside the cluster's shared folder; to choose the place, call the plan or
-streaming job behind it. The `*_sql` modules state the same results in DuckDB's SQL, for the tests.
+Every public function takes `(spark, sf_dir)` and returns a DataFrame. Those that also store tables,
+models or reports take an `output` folder; without one they use a new folder inside the cluster's
+shared folder. The `*_sql` modules state the same results in DuckDB's SQL, for the tests.
 """

@@ -22,29 +22,34 @@ def _source(sf_dir: str) -> str:
 
 
 def _records(
-    spark: SparkSession, sf_dir: str, dataset: str, parse: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, sf_dir: str, output: str | None, dataset: str, parse: Callable
 ) -> DataFrame:
-    return land(parse(read_deliveries(spark, _source(sf_dir), dataset)), new_folder(spark, dataset))
+    output = output or new_folder(spark, dataset)
+    return land(parse(read_deliveries(spark, _source(sf_dir), dataset)), output)
 
 
-def flower_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all headerless flower files."""
-    return _records(spark, sf_dir, "flowers", datasets.parse_flowers)
+    return _records(spark, sf_dir, output, "flowers", datasets.parse_flowers)
 
 
-def wine_csv_read(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all wine files, their columns matched by each file's own header."""
-    return _records(spark, sf_dir, "wines", datasets.parse_wines)
+    return _records(spark, sf_dir, output, "wines", datasets.parse_wines)
 
 
-def review_csv_read_by_position(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_csv_read_by_position(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The first two columns of all raw review files, as label and review."""
-    return _records(spark, sf_dir, "raw_reviews", datasets.parse_raw_reviews)
+    return _records(spark, sf_dir, output, "raw_reviews", datasets.parse_raw_reviews)
 
 
-def review_csv_read_by_alias(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_csv_read_by_alias(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The label and review of all labelled review files, whatever their encoding and header."""
-    return _records(spark, sf_dir, "labelled_reviews", datasets.parse_labelled_reviews)
+    return _records(spark, sf_dir, output, "labelled_reviews", datasets.parse_labelled_reviews)
 
 
 def review_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,39 +58,49 @@ def review_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return check_by_alias(files, datasets.REVIEW_ALIASES)
 
 
-def review_file_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_file_examples(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every record of the labelled review files as a sequence, by a vocabulary of all of them."""
-    records = jobs.labelled_reviews(spark, _source(sf_dir), new_folder(spark, "review-examples"))
+    output = output or new_folder(spark, "review-examples")
+    records = jobs.labelled_reviews(spark, _source(sf_dir), output)
     segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
     examples, vocabulary = text_examples(records, RECORD_KEY, "review", segmenter)
     size = F.lit(vocabulary.n_rows).cast("long").alias("vocab_size")
     return examples.select("file_id", F.col("record_no").cast("long"), "label", "indexes", size)
 
 
-def flower_classification_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_classification_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The species classifier's training loss and test accuracy per epoch, from raw files."""
-    return jobs.flower_classification(spark, _source(sf_dir), new_folder(spark, "flower-job"))
+    output = output or new_folder(spark, "flower-job")
+    return jobs.flower_classification(spark, _source(sf_dir), output)
 
 
-def wine_regression_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_regression_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The rating regressor's losses, best epoch and test error, from raw files."""
-    return jobs.wine_regression(spark, _source(sf_dir), new_folder(spark, "wine-job"))
+    output = output or new_folder(spark, "wine-job")
+    return jobs.wine_regression(spark, _source(sf_dir), output)
 
 
-def review_split_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_split_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The sizes of the train, test and val folders made from the raw review files."""
-    return jobs.review_split(spark, _source(sf_dir), new_folder(spark, "review-split"))
+    output = output or new_folder(spark, "review-split")
+    return jobs.review_split(spark, _source(sf_dir), output)
 
 
-def review_sentiment_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_sentiment_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The sentiment classifier's history, and its best checkpoint's test result, from raw files."""
+    output = output or new_folder(spark, "review-job")
     segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
-    return jobs.review_sentiment(spark, _source(sf_dir), new_folder(spark, "review-job"), segmenter)
+    return jobs.review_sentiment(spark, _source(sf_dir), output, segmenter)
 
 
-def review_sentiment_job_resume(spark: SparkSession, sf_dir: str, stop_after: int = 4) -> DataFrame:
+def review_sentiment_job_resume(
+    spark: SparkSession, sf_dir: str, output: str | None = None, stop_after: int = 4
+) -> DataFrame:
     """The history of a sentiment run that ends after `stop_after` epochs and is started again."""
-    source, output = _source(sf_dir), new_folder(spark, "review-job")
+    output = output or new_folder(spark, "review-job")
+    source = _source(sf_dir)
     segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
     jobs.train_sentiment(spark, source, output, segmenter, epochs=stop_after)
     jobs.train_sentiment(spark, source, output, segmenter, resume=True)

@@ -56,10 +56,13 @@ def flower_feature_vectors(
     return select_features(_flowers(spark, sf_dir), KEY, features, "species")
 
 
-def flower_stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_stratified_split(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """An exact 80/20 split that keeps every species' share."""
+    output = output or new_folder(spark, "flower-split")
     divided = split_stratified(_flowers(spark, sf_dir).select(*KEY, "species"), KEY, "species")
-    report_undivided(divided, KEY, "species", new_folder(spark, "flower-split"))
+    report_undivided(divided, KEY, "species", output)
     return divided.where(F.col("split").isNotNull())
 
 
@@ -68,25 +71,28 @@ def flower_ordered_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batches_ordered(_flowers(spark, sf_dir).select(*KEY), KEY, 16)
 
 
-def species_label_encode(spark: SparkSession, sf_dir: str) -> DataFrame:
+def species_label_encode(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each flower's species as a number, in the sorted order of the names."""
+    output = output or new_folder(spark, "species")
     flowers = _flowers(spark, sf_dir).select(*KEY, "species")
     dictionary = label_dictionary(flowers, "species")
-    write_table(dictionary.frame, f"{new_folder(spark, 'species')}/classes")
+    write_table(dictionary.frame, f"{output}/classes")
     encoded = label_encode(flowers, KEY, "species", dictionary)
     return encoded.withColumn("n_classes", F.lit(dictionary.n_rows).cast("long"))
 
 
-def flower_dataset_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_dataset_prepare(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored train and test examples: numbered species and standardized measurements."""
-    output = new_folder(spark, "flower-dataset")
+    output = output or new_folder(spark, "flower-dataset")
     examples = _dataset(spark, sf_dir, output).write_examples(output)
     return examples.select(*KEY, "split", "label", "features")
 
 
-def flower_classifier_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_classifier_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every measured flower's species according to a newly trained and reloaded classifier."""
-    output = new_folder(spark, "flower-model")
+    output = output or new_folder(spark, "flower-model")
     dataset = _dataset(spark, sf_dir, output)
     train_classifier(dataset, "flower", output)
     measured = dataset.rows.where(all_finite(FLOWER_FEATURES))
@@ -96,13 +102,16 @@ def flower_classifier_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select(*KEY, "species", "split", species)
 
 
-def flower_classifier_fine_tune(spark: SparkSession, sf_dir: str) -> DataFrame:
+def flower_classifier_fine_tune(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Loss and accuracy as the latest saved classifier takes 50 whole-table updates."""
+    output = output or new_folder(spark, "flower-model")
     start = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "flower")
     examples = _saved_class_examples(spark, sf_dir).withColumnRenamed("label", "target")
     tuned, history = fine_tune(examples, KEY, start)
     classes = small_table(spark, zip(SAVED_SPECIES, range(3)), "class_name string, label bigint")
-    ModelStore(spark, new_folder(spark, "flower-model")).save(tuned, classes)
+    ModelStore(spark, output).save(tuned, classes)
     schema = "n_updates int, n_examples bigint, loss double, accuracy double"
     return small_table(spark, history, schema)
 

@@ -31,9 +31,10 @@ def _accuracy() -> Column:
     return F.col("accuracy_percent").alias("accuracy")
 
 
-def review_cnn_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_cnn_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every review's sentiment according to a newly trained and reloaded network."""
-    corpus, output = Corpus(spark, sf_dir), new_folder(spark, "review-model")
+    output = output or new_folder(spark, "review-model")
+    corpus = Corpus(spark, sf_dir)
     texts = divide_texts(corpus.reviews(), KEY, "review", corpus.segmenter())
     text_models.train_text_classifier(spark, lambda: texts, KEY, "review", output)
     model = text_models.restore_text_classifier(ModelStore(spark, f"{output}/model"), "review")
@@ -54,9 +55,12 @@ def review_evaluation_by_hotel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("hotel_id", n_reviews, n_labelled, "n_correct", _accuracy(), "loss")
 
 
-def review_checkpoint_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_checkpoint_selection(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Every saved checkpoint's accuracy and loss on all labelled reviews; the best is published."""
-    corpus, store = Corpus(spark, sf_dir), ModelStore(spark, new_folder(spark, "review-model"))
+    output = output or new_folder(spark, "review-model")
+    corpus, store = Corpus(spark, sf_dir), ModelStore(spark, output)
     examples = corpus.sequences(corpus.reviews().dropna(subset="label"))
     tensors, vocabulary = corpus.table("saved_tensors"), corpus.table("saved_vocab")
     scores = text_models.publish_best_checkpoint(examples, tensors, vocabulary, "review", store)
@@ -89,9 +93,12 @@ def review_network_smoke_check(spark: SparkSession, sf_dir: str, n_inputs: int =
     return scored.select("epoch", "input_no", "inputs", n_logits, *_two_logits("outputs"))
 
 
-def checkpoint_store_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
+def checkpoint_store_restore(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Each network's latest checkpoint as it comes back from a store of all saved ones."""
-    store = ModelStore(spark, new_folder(spark, "model-store"))
+    output = output or new_folder(spark, "model-store")
+    store = ModelStore(spark, output)
     dictionaries = {"review": read_table(spark, sf_dir, "saved_vocab")}
     store.save_all(read_table(spark, sf_dir, "saved_tensors"), dictionaries)
     latest = store.latest().withColumnRenamed("dictionary_size", "vocab_size")

@@ -15,46 +15,59 @@ from trainframe.streaming.scalers import ScalerStatistics
 from trainframe.workspace import new_folder
 
 
-def stream_review_file_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_review_file_upsert(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The records of the current version of every labelled review file."""
+    output = output or new_folder(spark, "review-files")
     files = of_dataset(stream_table(spark, sf_dir, "csv_files"), "labelled_reviews")
-    return ReviewFileUpsert(spark, new_folder(spark, "review-files")).catch_up(files)
+    return ReviewFileUpsert(spark, output).catch_up(files)
 
 
-def stream_wine_file_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_wine_file_scoring(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """A predicted rating for every record of every wine file."""
+    output = output or new_folder(spark, "wine-scores")
     checkpoint = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "wine")
     files = of_dataset(stream_table(spark, sf_dir, "csv_files"), "wines")
-    return WineFileScoring(spark, new_folder(spark, "wine-scores"), checkpoint).catch_up(files)
+    return WineFileScoring(spark, output, checkpoint).catch_up(files)
 
 
-def stream_review_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_review_scoring(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The saved sentiment network's predictions and accuracy per day of posting."""
-    corpus, output = Corpus(spark, sf_dir), new_folder(spark, "review-scores")
+    output = output or new_folder(spark, "review-scores")
+    corpus = Corpus(spark, sf_dir)
     checkpoint = load_checkpoint(corpus.table("saved_tensors"), "review")
     job = ReviewScoring(spark, output, corpus.segmenter(), checkpoint, corpus.saved_vocabulary())
     return job.catch_up(stream_table(spark, sf_dir, "reviews"))
 
 
-def stream_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_token_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every token's count and first appearance."""
-    job = TokenCounts(spark, new_folder(spark, "token-counts"), Corpus(spark, sf_dir).segmenter())
+    output = output or new_folder(spark, "token-counts")
+    job = TokenCounts(spark, output, Corpus(spark, sf_dir).segmenter())
     return job.catch_up(stream_table(spark, sf_dir, "reviews"))
 
 
-def stream_scaler_statistics(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_scaler_statistics(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Every winery's feature and target scalers."""
-    job = ScalerStatistics(spark, new_folder(spark, "winery-scalers"), "winery_id", WINE_COLUMNS)
+    output = output or new_folder(spark, "winery-scalers")
+    job = ScalerStatistics(spark, output, "winery_id", WINE_COLUMNS)
     return job.catch_up(stream_table(spark, sf_dir, "wines"))
 
 
-def stream_epoch_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_epoch_history(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every logged epoch's losses and accuracy."""
-    job = EpochHistory(spark, new_folder(spark, "epoch-history"))
+    output = output or new_folder(spark, "epoch-history")
+    job = EpochHistory(spark, output)
     return job.catch_up(stream_table(spark, sf_dir, "batch_logs"))
 
 
-def stream_run_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_run_monitor(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every run's stop decision and best epochs."""
-    job = RunMonitor(spark, new_folder(spark, "run-status"))
+    output = output or new_folder(spark, "run-status")
+    job = RunMonitor(spark, output)
     return job.catch_up(stream_table(spark, sf_dir, "epoch_logs"))

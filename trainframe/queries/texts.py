@@ -66,11 +66,14 @@ def sentiment_label_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "reviews").select(*KEY, *labels)
 
 
-def review_stratified_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_stratified_split(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """An exact 80/10/10 split that keeps the share of every label as delivered."""
+    output = output or new_folder(spark, "review-split")
     reviews = read_table(spark, sf_dir, "reviews").select(*KEY, "label")
     divided = split_stratified_three_way(reviews, KEY, "label")
-    report_undivided(divided, KEY, "label", new_folder(spark, "review-split"))
+    report_undivided(divided, KEY, "label", output)
     return divided.where(F.col("split").isNotNull())
 
 
@@ -85,15 +88,17 @@ def review_stable_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return split_stable(read_table(spark, sf_dir, "reviews").select(*KEY, "label"), KEY)
 
 
-def review_split_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_split_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """What the train, test and val CSV folders hold after exporting the reviews."""
+    output = output or new_folder(spark, "review-export")
     reviews = read_table(spark, sf_dir, "reviews")
-    return export_review_splits(reviews, KEY, new_folder(spark, "review-export"))
+    return export_review_splits(reviews, KEY, output)
 
 
 def review_shuffled_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every review's place in batches of 32, shuffled anew for each of ten epochs."""
-    return batches_shuffled(read_table(spark, sf_dir, "reviews").select(*KEY), KEY, 32, epochs=10)
+    batches = batches_shuffled(read_table(spark, sf_dir, "reviews"), KEY, size=32, epochs=10)
+    return batches.select("epoch", *KEY, "batch_no", "batch_pos")
 
 
 def review_text_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -135,9 +140,10 @@ def review_vocab_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vocabulary.vocab_build(Corpus(spark, sf_dir).words(), KEY).frame
 
 
-def review_vocab_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_vocab_merge(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The saved vocabulary with the reviews' counts and new words, no index changed."""
-    corpus, output = Corpus(spark, sf_dir), new_folder(spark, "vocabulary")
+    output = output or new_folder(spark, "vocabulary")
+    corpus = Corpus(spark, sf_dir)
     return merge_vocabulary(corpus.table("saved_vocab"), corpus.words(), KEY, output)
 
 
@@ -171,15 +177,21 @@ def encoding_coverage_by_hotel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return totals.withColumnRenamed("n_texts", "n_reviews")
 
 
-def review_dataset_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+def review_dataset_prepare(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The stored train, validation and test sequences, all by the training vocabulary."""
+    output = output or new_folder(spark, "review-dataset")
     corpus = Corpus(spark, sf_dir)
     texts = text_data.divide_texts(corpus.reviews(), KEY, "review", corpus.segmenter())
-    return text_data.write_text_dataset(texts, KEY, new_folder(spark, "review-dataset")).examples
+    return text_data.write_text_dataset(texts, KEY, output).examples
 
 
-def _prepare_documents(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    key, output = ["doc_id"], new_folder(spark, "document-dataset")
+def _prepare_documents(
+    spark: SparkSession, sf_dir: str, output: str | None
+) -> tuple[DataFrame, DataFrame]:
+    output = output or new_folder(spark, "document-dataset")
+    key = ["doc_id"]
     quality = F.col("quality").cast("long").alias("label")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", quality).dropna()
     documents = read_table(spark, sf_dir, "documents").join(labels, key)
@@ -189,15 +201,19 @@ def _prepare_documents(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Dat
     return examples, write_table(totals.withColumnRenamed("n_texts", "n_docs"), f"{output}/totals")
 
 
-def document_dataset_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_dataset_prepare(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Each labelled document's split, and how much of it is cut, padded or unknown."""
-    examples, _ = _prepare_documents(spark, sf_dir)
+    examples, _ = _prepare_documents(spark, sf_dir, output)
     return text_data.with_coverage(examples).drop("indexes")
 
 
-def document_encoding_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_encoding_summary(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Per split and label: the documents, their tokens, and how much is cut, padded or unknown."""
-    _, totals = _prepare_documents(spark, sf_dir)
+    _, totals = _prepare_documents(spark, sf_dir, output)
     return totals
 
 

@@ -81,15 +81,15 @@ def embedding_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     return standardized.select("vec_id", "label", "features")
 
 
-def wine_dataset_prepare(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_dataset_prepare(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The stored train, validation and test examples, features and target standardized."""
-    output = new_folder(spark, "wine-dataset")
+    output = output or new_folder(spark, "wine-dataset")
     return _dataset(spark, sf_dir, output).write_examples(output)
 
 
-def wine_regressor_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_regressor_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every measured wine's rating according to a newly trained and reloaded regressor."""
-    output = new_folder(spark, "wine-model")
+    output = output or new_folder(spark, "wine-model")
     dataset = _dataset(spark, sf_dir, output)
     train_regressor(dataset, "wine", output)
     checkpoint = ModelStore(spark, f"{output}/model").restore("wine")
@@ -98,16 +98,19 @@ def wine_regressor_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select(*KEY, _quality(), "split", "prediction")
 
 
-def wine_regressor_per_winery(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_regressor_per_winery(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """The test error of a regressor of its own for each winery with at least 100 usable wines."""
-    wines, output = _wines(spark, sf_dir), new_folder(spark, "winery-models")
+    output = output or new_folder(spark, "winery-models")
+    wines = _wines(spark, sf_dir)
     report = train_group_regressors(wines, KEY, "winery_id", WINE_FEATURES, "quality", output)
     return report.withColumnRenamed("n_rows", "n_wines")
 
 
-def wine_settings_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+def wine_settings_search(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Validation loss under eight settings, and the test error of the one chosen by it."""
-    output = new_folder(spark, "wine-search")
+    output = output or new_folder(spark, "wine-search")
     return search_regressor_settings(_dataset(spark, sf_dir, output), "wine", output)
 
 

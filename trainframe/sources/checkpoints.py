@@ -32,12 +32,19 @@ class Checkpoint:
     epoch: int
     tensors: dict[str, np.ndarray]
 
+    @property
+    def n_inputs(self) -> int:
+        """Pooling can hide an odd length from the shapes; `input_length` then records it."""
+        return int(self.tensors.get("input_length", [network_of(self.tensors).inputs])[0])
+
     def weights(self) -> np.ndarray:
         """The layers' tensors as one flat vector of doubles."""
         names = network_of(self.tensors).shapes
         return np.concatenate([self.tensors[name].ravel() for name in names], dtype=float)
 
     def standardize(self, inputs: np.ndarray) -> np.ndarray:
+        if inputs.shape[1] != self.n_inputs:
+            raise ValueError(f"'{self.network}' takes {self.n_inputs} inputs, not {inputs.shape[1]}")
         centred = inputs.astype(float) - self.tensors.get("input_mean", 0)
         return centred / self.tensors.get("input_scale", 1)
 

@@ -8,16 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.splits import SPLITS
+from trainframe.sources.encodings import decoded, try_decode
 from trainframe.workspace import exists, rename
 
+# Left unset, `charToEscapeQuoteEscaping` is NUL, which the reader would then drop from quoted text.
 _QUOTING = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -48,6 +52,30 @@ def csv_scan_header(
     return spark.read.csv(path, schema, separator, header=True, **options, **_QUOTING)
 
 
+def csv_scan_fallback(spark: SparkSession, path: str, fallback: str = "GBK") -> DataFrame:
+    """Read files with the same header as text: each as UTF-8 if it is valid, else as `fallback`.
+
+    One scan finds each file's encoding. The other splits the records as Latin-1, which keeps every
+    byte, so that the fields can be decoded afterwards. A field valid in neither becomes null.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    verdicts = spark.read.text(path).select(file, F.is_valid_utf8("value").alias("_utf8"))
+    encodings = SizedTable.materialize(verdicts.groupBy("_file").agg(F.min("_utf8").alias("_utf8")))
+    raw = spark.read.csv(path, header=True, multiLine=True, encoding="ISO-8859-1", **_QUOTING)
+    fields = [f"_{place}" for place in range(len(raw.columns))]
+    records = lookup(raw.select("*", file).toDF(*fields, "_file"), encodings, "_file", fields)
+
+    def value(field: str) -> Column:
+        data = F.encode(field, "ISO-8859-1")
+        other = try_decode(F.when(~F.col("_utf8"), data), fallback)
+        return F.when(F.col("_utf8"), data.cast("string")).otherwise(other)
+
+    header = [name.encode("latin-1") for name in raw.columns]
+    is_utf8 = decoded(b",".join(header), "utf-8") is not None
+    names = [name.decode("utf-8-sig" if is_utf8 else fallback).strip('"') for name in header]
+    return records.select(*map(value, fields)).toDF(*names)
+
+
 def select_by_position(rows: DataFrame, names: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
     """Keep the key and the first of the other columns, under the given names."""
     others = [name for name in rows.columns if name not in key]

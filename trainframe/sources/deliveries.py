@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trainframe.functions import csv_text
 from trainframe.operators.distribution import lookup, use_all_cores
 from trainframe.operators.ranking import number_rows
+from trainframe.sources.encodings import try_decode
 from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import write_table
 
@@ -140,7 +141,7 @@ def _open(files: DataFrame, separator: str, fallback: str | None = None) -> Data
     files = files.withColumn("_utf8", F.when(is_utf8, content.cast("string")))
     other = F.lit(None)
     if fallback:
-        other = _decoder(fallback)(F.when(F.col("_utf8").isNull(), content))
+        other = try_decode(F.when(F.col("_utf8").isNull(), content), fallback)
     text = F.coalesce("_utf8", "_other")
     encoding = F.when(F.col("_utf8").isNotNull(), "UTF-8").when(text.isNotNull(), fallback)
     records = csv_text.records(F.regexp_replace(text, r"\A\x{FEFF}", ""), separator)
@@ -152,22 +153,6 @@ def _open(files: DataFrame, separator: str, fallback: str | None = None) -> Data
     )
 
 
-def _decoder(encoding: str):
-    """Spark's `decode` knows few charsets, and cannot answer a bad byte with null."""
-
-    def text(content: bytes | None) -> str | None:
-        try:
-            return None if content is None else content.decode(encoding)
-        except UnicodeDecodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array(map(text, contents.to_pylist()), pa.string())
-
-    return decode
-
-
 def _position(name: Column) -> Column:
     return (F.array_position("_header", name) - 1).cast("int")
 

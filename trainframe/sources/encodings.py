@@ -1,0 +1,24 @@
+"""Text in encodings that Spark's `decode` does not offer, with null for invalid bytes."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def decoded(data: bytes | None, encoding: str) -> str | None:
+    try:
+        return None if data is None else data.decode(encoding)
+    except UnicodeDecodeError:
+        return None
+
+
+def try_decode(data: Column, encoding: str) -> Column:
+    """Decode a binary column. Pass null for values that need no decoding, to keep them in the JVM."""
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([decoded(value, encoding) for value in values.to_pylist()], pa.string())
+
+    return decode(data)
