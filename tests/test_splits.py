@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.helpers import NO_BROADCASTS, assert_same_rows, configured, rows_of, table_rows
 from trainframe.operators import splits
+from trainframe.operators.quotas import Stratified
 from trainframe.queries import flowers, texts, wines
 
 
@@ -57,8 +58,9 @@ def test_both_wine_splits_hold_out_the_same_rows(spark, odd_dir):
 )
 def test_stratified_sizes_follow_largest_remainders(spark, sizes, either_way):
     labels = list(Counter(sizes).elements())
-    divided = splits.split_stratified_three_way(labelled(spark, sizes), ["id"], "label")
-    rows = divided.collect()
+    division = splits.divide(labelled(spark, sizes), ["id"], Stratified.three_way("label"), seed=0)
+    rows = division.rows.collect()
+    assert +Counter(division.sizes) == Counter(row.split for row in rows if row.split)
     assert len(rows) == len(labels)
     found = Counter((row.split, row.label) for row in rows if row.split)
     assert found == plain.stratified_sizes(labels, three_way=True)
@@ -123,8 +125,8 @@ def test_keys_may_be_several_columns_of_any_type(spark):
 
 @pytest.mark.parametrize("size, expected", [(0, 0), (30, 30), (100, 100), (500, 100)])
 def test_exact_sample(spark, size, expected):
-    sample = splits.sample_exact(spark.range(100), ["id"], size)
-    assert sample.columns == ["id"]
+    sample, population = splits.sample_exact(spark.range(100), ["id"], size)
+    assert sample.columns == ["id"] and population == 100
     assert len(set(rows_of(sample))) == expected
 
 

@@ -37,8 +37,10 @@ def test_cleaning_treats_every_code_point_as_python_does(spark):
     raw = ["x".join(map(chr, codes[start : start + 4096])) for start in range(0, len(codes), 4096)]
     raw += ["房间\u3000很好！ WiFi 5G", "good,bad", "café  über", " ! a ! ", None]
     rows = spark.createDataFrame(list(enumerate(raw)), "id int, text string")
-    cleaned = rows.select("id", text_clean("text"), text_clean(text_clean("text")))
-    assert_same_rows(cleaned, [(n, *[plain.clean(text)] * 2) for n, text in enumerate(raw)])
+    cut = word_segmenter(spark.createDataFrame([("房间", 1)], LEXICON))(rows, ["id"], "text")
+    ways = text_clean("text"), text_clean(text_clean("text")), F.array_join("tokens", "")
+    expected = [(n, *[plain.clean(text)] * len(ways)) for n, text in enumerate(raw)]
+    assert_same_rows(cut.select("id", *ways), expected)
 
 
 @settings(max_examples=300, deadline=None, database=None)

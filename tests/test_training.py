@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import plain
 from tests.helpers import assert_same_rows, configured, rows_of, table_rows
 from trainframe.functions.draws import standard_normal
-from trainframe.kernels.runs import Run, Shard
+from trainframe.kernels.runs import Run, Shard, visit
 from trainframe.operators import shards, training
 from trainframe.operators.group_training import fit_groups
 from trainframe.plans.group_models import train_group_regressors
@@ -36,8 +36,8 @@ def test_one_shard_is_sequential_training(spark):
     splits = {name: (np.stack(g.features).astype("f"), g.target.to_numpy()) for name, g in local}
     alone = Run.start(recipe, 120, 40, 1)
     while not alone.is_over:
-        alone.advance(alone.visit(Shard(0, splits)))
-    assert (training.fit(table, ["id"], recipe, shards=1).weights == alone.weights).all()
+        alone.advance(*visit([(alone, Shard(0, splits))]))
+    assert (training.fit(table, ["id"], recipe, shards=1).state == alone.state).all()
 
 
 def test_many_shards_learn_and_give_the_same_bits_on_any_layout(spark):
@@ -54,7 +54,7 @@ def test_many_shards_learn_and_give_the_same_bits_on_any_layout(spark):
 def test_runs_that_share_passes_do_not_affect_each_other(spark):
     table = examples(spark, 1000)
     recipes = [training.regressor_recipe(2, hidden, epochs=n) for hidden, n in ((4, 2), (8, 6))]
-    runs = training.start_runs(table, recipes, shards=2)
+    runs = training.start_runs({"train": 600, "val": 200}, recipes, shards=2)
     training.train(table, ["id"], runs)
     assert runs[0].last_epoch == 2
     assert runs[1].holdout_losses == training.fit(table, ["id"], recipes[1], 2).holdout_losses
@@ -64,7 +64,7 @@ def test_every_example_is_counted_once_when_tasks_hold_several_shards(spark, mon
     monkeypatch.setattr(shards, "MAX_TASKS", 3)
     table = examples(spark, 500).withColumn("target", F.col("id"))
     with shards.sharded(table, ["id"], 400) as dealt:
-        total = dealt.total(lambda shard: np.array([y.sum() for _, y in shard.splits.values()]))
+        total = dealt.total(lambda some: [y.sum(keepdims=True) for s in some for _, y in s.splits.values()])
     assert total.sum() == sum(range(500))
     assert not dealt.packed.storageLevel.useMemory
 
@@ -91,11 +91,11 @@ def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, eithe
     recipe = training.regressor_recipe(2, epochs=3)
     found = {row.group: row for row in fit_groups(table, ["id"], "group", recipe, 1000).collect()}
     assert {name: row.n_test for name, row in found.items()} == {"hot": 800, "cold": 40}
-    assert {name: row.run.n_shards for name, row in found.items()} == {"hot": 4, "cold": 1}
+    assert {name: row.n_shards for name, row in found.items()} == {"hot": 4, "cold": 1}
     for name, row in found.items():
-        alone = training.fit(table.where(F.col("group") == name), ["id"], recipe, row.run.n_shards)
-        assert row.run.holdout_losses == alone.holdout_losses
-        assert row.run.best_weights == alone.best_weights.tolist()
+        alone = training.fit(table.where(F.col("group") == name), ["id"], recipe, row.n_shards)
+        assert row.holdout_losses == alone.holdout_losses
+        assert row.best_weights == alone.best_weights.tolist()
 
 
 def test_group_models_are_independent_and_reload(spark, tmp_path):

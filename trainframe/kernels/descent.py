@@ -1,67 +1,161 @@
-"""Losses and Adam updates (Kingma and Ba, 2015) for the examples that one task holds."""
+"""Losses, Adam (Kingma and Ba, 2015) and one epoch of mini-batches within a task."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
+from trainframe.kernels.networks import Network
+
 # Adam's decay rates for the two moments, and the term that keeps its divisor above zero.
 BETA_1 = 0.9
 BETA_2 = 0.999
 EPSILON = 1e-8
 
+# Batches and dropout masks are prepared for this many steps at a time.
+_STEPS_AT_ONCE = 32
+
+
+class CrossEntropy:
+    """The loss for class numbers. The last axis of the outputs holds the logits."""
+
+    @staticmethod
+    def total(logits: np.ndarray, labels: np.ndarray) -> float:
+        shifted = logits - logits.max(1, keepdims=True)
+        own = shifted[np.arange(len(labels)), labels.astype(int)]
+        return (np.log(np.exp(shifted).sum(1)) - own).sum(dtype=float)
+
+    @staticmethod
+    def slope(logits: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        shares = np.exp(logits - np.maximum.reduce(logits, -1, keepdims=True))
+        shares /= np.add.reduce(shares, -1, keepdims=True)
+        shares -= labels[..., None] == np.arange(logits.shape[-1], dtype=labels.dtype)
+        return shares
+
+
+class SquaredError:
+    """The loss for one number per example."""
+
+    @staticmethod
+    def total(outputs: np.ndarray, targets: np.ndarray) -> float:
+        return np.square(outputs[:, 0] - targets, dtype=float).sum()
+
+    @staticmethod
+    def slope(outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        error = outputs - targets[..., None]
+        return error + error
+
+
+def adam_state(weights: np.ndarray) -> np.ndarray:
+    """The weights stacked on their first and second moments, which start at 0."""
+    return np.stack([weights, weights * 0, weights * 0])
+
+
+def adam_factors(step: np.ndarray | int, learning_rate: np.ndarray | float):
+    """The rate and epsilon of a step, counted from 1, with both bias corrections folded in."""
+    correction = np.sqrt(1 - BETA_2**step)
+    return learning_rate * correction / (1 - BETA_1**step), EPSILON * correction
+
+
+def adam_update(state: np.ndarray, gradient: np.ndarray, rate, epsilon) -> None:
+    """Take one step in place. `gradient` is used up as scratch space."""
+    weights, first, second = state
+    gradient *= 1 - BETA_1
+    first *= BETA_1
+    first += gradient
+    gradient *= gradient
+    gradient *= (1 - BETA_2) / (1 - BETA_1) ** 2
+    second *= BETA_2
+    second += gradient
+    move = np.sqrt(second, out=gradient)
+    move += epsilon
+    np.divide(first, move, out=move)
+    move *= rate
+    weights -= move
+
+
+class Lane(NamedTuple):
+    """One copy of a network for one epoch: its examples, its settings and its steps so far."""
+
+    inputs: np.ndarray
+    targets: np.ndarray
+    rng: np.random.Generator
+    step: int
+    learning_rate: float
+    weight_decay: float
+    dropout: float
+
+
+def train_epoch(
+    network: Network, loss: type, batch_size: int, state: np.ndarray, lanes: Sequence[Lane]
+) -> np.ndarray:
+    """Take every lane once through its reshuffled examples, and return each one's summed loss.
+
+    `state` is the lanes' Adam state, stacked on its second axis; longer lanes come first. A step
+    of a small network is mostly call overhead, so 16 lanes take only three to five times as long
+    as one. No lane's numbers depend on another's.
+    """
+    orders = [lane.rng.permutation(len(lane.targets)) for lane in lanes]
+    totals, rows_at_once = np.zeros(len(lanes)), _STEPS_AT_ONCE * batch_size
+    for start in range(0, len(orders[0]), rows_at_once):
+        picks = [order[start : start + rows_at_once] for order in orders if len(order) > start]
+        stretch = [
+            lane._replace(
+                inputs=lane.inputs.take(rows, axis=0),
+                targets=lane.targets[rows],
+                step=lane.step + start // batch_size,
+            )
+            for lane, rows in zip(lanes, picks)
+        ]
+        totals[: len(picks)] += _take_steps(network, loss, batch_size, state, stretch)
+    return totals
+
+
+def _take_steps(
+    network: Network, loss: type, batch_size: int, state: np.ndarray, lanes: Sequence[Lane]
+) -> list[float]:
+    n_steps = -(-len(lanes[0].targets) // batch_size)
+
+    def by_step(per_lane: Sequence[np.ndarray], kind: type = np.float32) -> np.ndarray:
+        """Rows of each lane as (step, lane, row of the batch), filled up with zeros."""
+        padded = np.zeros((len(lanes), n_steps * batch_size, *per_lane[0].shape[1:]), kind)
+        for slot, rows in zip(padded, per_lane):
+            slot[: len(rows)] = rows
+        return padded.reshape(len(lanes), n_steps, batch_size, *padded.shape[2:]).swapaxes(0, 1)
+
+    every = Lane(*zip(*lanes))
+    inputs, targets = by_step(every.inputs), by_step(every.targets)
+    present = by_step([np.ones((len(rows), 1), np.float32) for rows in every.targets])
+    shares = present / np.maximum(present.sum(2, keepdims=True), 1)
+    hidden = network.widths[1:-1] if any(every.dropout) else ()
+    boost = 1 / (1 - np.float32(every.dropout))[:, None, None]
+    masks = [by_step([_kept_units(lane, width) for lane in lanes], bool) * boost for width in hidden]
+    steps = np.arange(1, n_steps + 1)[:, None] + every.step
+    factors = np.float32(adam_factors(steps, np.array(every.learning_rate)))[..., None]
+    decay = np.float32(every.weight_decay)[:, None] if any(every.weight_decay) else None
+    outputs = np.empty((len(lanes), n_steps, batch_size, network.widths[-1]), np.float32)
+
+    busy = 0
+    for step, count in enumerate(np.count_nonzero(present[:, :, 0, 0], axis=1).tolist()):
+        if count != busy:
+            busy, gradient, own = count, np.empty_like(state[0, :count]), tuple(state[:, :count])
+            tensors, gradients = network.tensors(own[0]), network.tensors(gradient)
+        at = step, slice(busy)
+        result, trace = network.forward(tensors, inputs[at], [mask[at] for mask in masks])
+        outputs[:busy, step] = result
+        network.backward(tensors, trace, loss.slope(result, targets[at]) * shares[at], gradients)
+        if decay is not None:
+            gradient += decay[:busy] * own[0]
+        adam_update(own, gradient, factors[0][at], factors[1][at])
+    # Moments of silent units decay towards subnormal numbers, which are very slow on a CPU.
+    state[1:] *= np.abs(state[1:]) > 1e-30
+    outputs = outputs.reshape(len(lanes), n_steps * batch_size, -1)
+    return [loss.total(own[: len(rows)], rows) for own, rows in zip(outputs, every.targets)]
+
 
-def cross_entropy(logits: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Return the summed loss of a block and its slope at every logit."""
-    own = np.arange(len(labels)), labels
-    shifted = logits - np.maximum.reduce(logits, 1, keepdims=True)
-    slope = np.exp(shifted)
-    total = np.add.reduce(slope, 1)
-    loss = np.add.reduce(np.log(total) - shifted[own])
-    slope /= total[:, None]
-    slope[own] -= 1
-    return float(loss), slope
-
-
-def squared_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    """Return the summed loss of a block and its slope at every output."""
-    error = outputs - targets[:, None]
-    return float(np.vdot(error, error)), error + error
-
-
-@dataclass
-class Adam:
-    """Flat weights with their two moment estimates, updated in place."""
-
-    weights: np.ndarray
-    first_moment: np.ndarray
-    second_moment: np.ndarray
-    step: int = 0
-
-    @classmethod
-    def start(cls, weights: np.ndarray) -> Adam:
-        return cls(weights.copy(), np.zeros_like(weights), np.zeros_like(weights))
-
-    def update(self, gradient: np.ndarray, learning_rate: float) -> None:
-        """Take one step. `gradient` is used up as scratch space."""
-        self.step += 1
-        first, second = self.first_moment, self.second_moment
-        gradient *= 1 - BETA_1
-        first *= BETA_1
-        first += gradient
-        gradient *= gradient
-        gradient *= (1 - BETA_2) / (1 - BETA_1) ** 2
-        second *= BETA_2
-        second += gradient
-        correction = math.sqrt(1 - BETA_2**self.step)
-        move = np.sqrt(second, out=gradient)
-        move += EPSILON * correction
-        np.divide(first, move, out=move)
-        move *= learning_rate * correction / (1 - BETA_1**self.step)
-        self.weights -= move
-        # Moments of silent units decay towards subnormal numbers, which are very slow on a CPU.
-        if self.step % 64 == 0:
-            first *= np.abs(first) > 1e-25
-            second *= second > 1e-35
+def _kept_units(lane: Lane, width: int) -> np.ndarray:
+    size = len(lane.targets) * width
+    draws = lane.rng.bit_generator.random_raw(-(-size // 4)).view(np.uint16)[:size]
+    return (draws >= int(lane.dropout * 2**16)).reshape(-1, width)

@@ -1,27 +1,30 @@
 """The two network families, as outputs and gradients for one block of examples.
 
-Weights live in one flat vector, so that they can be broadcast, averaged and updated as a whole.
-`tensors` gives views of that vector: each layer's weight, then its bias.
+A network's weights are one flat vector, so that they can be sent, averaged and updated as a whole.
+`forward` and `backward` take a stack of such vectors, each with its own examples: the leading axis
+of all their arrays is that of these *lanes*.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import product
 
 import numpy as np
 
 KERNEL_SIZE = 3
 
-# Inference always multiplies blocks of this many rows. They fit the CPU cache, and a row's
-# result does not depend on where in a partition the row happens to lie.
-_BLOCK_ROWS = 96
-
 
 class Network:
-    """What the families share. Each adds `inputs`, `layers`, `forward` and `backward`."""
+    """What the families share. Each adds `inputs`, `layers`, `forward` and `backward`.
 
-    @property
+    `block_rows` is how many rows inference takes at a time, and `max_lanes` how many copies are
+    worth training side by side; both keep the arrays within the CPU's cache.
+    """
+
+    @cached_property
     def shapes(self) -> dict[str, tuple[int, ...]]:
         """Tensor names and shapes, in the order of the flat vector."""
         return {
@@ -30,10 +33,17 @@ class Network:
             for part, part_shape in (("weight", shape), ("bias", shape[:1]))
         }
 
+    @property
+    def size(self) -> int:
+        return sum(map(math.prod, self.shapes.values()))
+
     def tensors(self, flat: np.ndarray) -> list[np.ndarray]:
-        shapes = self.shapes.values()
-        ends = np.cumsum([math.prod(shape) for shape in shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), shapes)]
+        """Views of one flat vector, or of a stack of them: each layer's weight, then its bias."""
+        views, end = [], 0
+        for shape in self.shapes.values():
+            start, end = end, end + math.prod(shape)
+            views.append(flat[..., start:end].reshape(flat.shape[:-1] + shape))
+        return views
 
     def random_weights(self, rng: np.random.Generator) -> np.ndarray:
         """Draw every layer's weight and bias uniformly within 1 / sqrt(inputs per unit)."""
@@ -43,24 +53,29 @@ class Network:
             parts.append(rng.uniform(-1, 1, units * (fan_in + 1)) / math.sqrt(fan_in))
         return np.concatenate(parts).astype(np.float32)
 
-    def predict(self, flat: np.ndarray, inputs: np.ndarray) -> np.ndarray:
-        """Outputs without dropout, in the precision of the weights."""
-        tensors = self.tensors(flat)
-        block = np.zeros((_BLOCK_ROWS, inputs.shape[1]), flat.dtype)
-        outputs = np.empty((len(inputs), len(tensors[-1])), flat.dtype)
-        for start in range(0, len(inputs), _BLOCK_ROWS):
-            rows = inputs[start : start + _BLOCK_ROWS]
-            block[: len(rows)] = rows
-            outputs[start : start + len(rows)] = self.forward(tensors, block)[0][: len(rows)]
-        return outputs
+    def predict(self, weights: np.ndarray, inputs: np.ndarray, pad: bool = True) -> np.ndarray:
+        """Outputs without dropout for one flat vector, or for each of a stack, in its precision.
+
+        `pad` fills up the last block, so that a row gets the same bits wherever it happens to lie.
+        """
+        tensors, blocks = self.tensors(np.atleast_2d(weights)), []
+        for start in range(0, max(len(inputs), 1), self.block_rows):
+            rows = inputs[start : start + self.block_rows]
+            size = self.block_rows if pad else max(len(rows), 1)
+            block = np.zeros((len(tensors[0]), size, rows.shape[1]), weights.dtype)
+            block[:, : len(rows)] = rows
+            blocks.append(self.forward(tensors, block)[0][:, : len(rows)])
+        outputs = np.concatenate(blocks, axis=1)
+        return outputs if weights.ndim > 1 else outputs[0]
 
 
 @dataclass(frozen=True)
 class DenseNetwork(Network):
-    """Fully connected layers of the given widths, with ReLU and dropout between them."""
+    """Fully connected layers of the given widths, with ReLU between them."""
 
     widths: tuple[int, ...]
-    dropout: float = 0.0
+    block_rows = 384
+    max_lanes = 16
 
     @property
     def inputs(self) -> int:
@@ -71,29 +86,31 @@ class DenseNetwork(Network):
         pairs = zip(self.widths[1:], self.widths)
         return {f"dense{number}": shape for number, shape in enumerate(pairs, 1)}
 
-    def forward(self, tensors, x, rng=None):
-        """Return the outputs and each layer's input. Dropout applies only if `rng` is given."""
+    def forward(self, tensors, x, masks=()):
+        """Return the outputs and what `backward` needs. `masks` are dropout's, one per ReLU."""
         seen = [x]
-        for weight, bias in zip(tensors[:-2:2], tensors[1::2]):
-            x = x.dot(weight.T)
-            x += bias
+        for layer, (weight, bias) in enumerate(zip(tensors[:-2:2], tensors[1::2])):
+            x = x @ weight.mT
+            x += bias[:, None]
             np.maximum(x, 0, out=x)
-            if rng is not None and self.dropout:
-                x *= rng.random(x.shape, np.float32) >= self.dropout
-                x /= 1 - self.dropout
+            if masks:
+                x *= masks[layer]
             seen.append(x)
-        return x.dot(tensors[-2].T) + tensors[-1], seen
+        return x @ tensors[-2].mT + tensors[-1][:, None], (seen, masks)
 
-    def backward(self, tensors, seen, slope, gradients):
+    def backward(self, tensors, trace, slope, gradients):
         """Fill `gradients` from the loss's slope at the outputs; return it at the first layer."""
+        seen, masks = trace
+        ones = np.ones(slope.shape[1], slope.dtype)
         for layer in reversed(range(len(seen))):
-            slope.T.dot(seen[layer], out=gradients[2 * layer])
-            np.add.reduce(slope, out=gradients[2 * layer + 1])
+            np.matmul(slope.mT, seen[layer], out=gradients[2 * layer])
+            np.matmul(ones, slope, out=gradients[2 * layer + 1])
             if layer:
-                slope = slope.dot(tensors[2 * layer])
+                weight = tensors[2 * layer]
+                slope = slope * weight if weight.shape[1] == 1 else slope @ weight
                 slope *= seen[layer] > 0
-                if self.dropout:
-                    slope /= 1 - self.dropout
+                if masks:
+                    slope *= masks[layer - 1]
         return slope
 
 
@@ -105,59 +122,75 @@ class ConvNetwork(Network):
     classes: int = 2
     channels: tuple[int, ...] = (32, 64)
     hidden: int = 128
+    block_rows = 48
+    max_lanes = 1
 
     @property
-    def head(self) -> DenseNetwork:
-        positions = self.inputs >> len(self.channels)
-        return DenseNetwork((self.channels[-1] * positions, self.hidden, self.classes))
+    def widths(self) -> tuple[int, ...]:
+        """Those of the dense layers."""
+        return self.channels[-1] * (self.inputs >> len(self.channels)), self.hidden, self.classes
 
     @property
     def layers(self) -> dict[str, tuple[int, ...]]:
         pairs = enumerate(zip(self.channels, (1, *self.channels)), 1)
-        return {f"conv{number}": (*pair, KERNEL_SIZE) for number, pair in pairs} | self.head.layers
+        convolutions = {f"conv{number}": (*pair, KERNEL_SIZE) for number, pair in pairs}
+        return convolutions | DenseNetwork(self.widths).layers
 
-    def forward(self, tensors, x, rng=None):
-        """Return the logits and what `backward` needs. Activations are (row, position, channel)."""
-        rows, blocks = len(x), []
-        x = x[:, :, None]
+    def forward(self, tensors, x, masks=()):
+        """Return the logits and what `backward` needs.
+
+        Activations are (lane, channel, position, row). With the rows innermost, shifting or
+        pooling positions moves long stretches of memory.
+        """
+        (lanes, rows, _), blocks = x.shape, []
+        x = x.mT[:, None]
         for weight, bias in zip(tensors[:-4:2], tensors[1::2]):
-            pairs = x.shape[1] // 2
-            padded = np.zeros((rows, x.shape[1] + 2, x.shape[2]), x.dtype)
-            padded[:, 1:-1] = x
-            # The windows at even positions, then those at odd ones: pooling compares two halves.
-            row, position, channel = padded.strides
-            shape = (2, rows, pairs, KERNEL_SIZE * x.shape[2])
-            windows = np.ndarray(shape, x.dtype, padded, 0, (position, row, 2 * position, channel))
-            windows = windows.reshape(-1, shape[-1])
-            even, odd = windows.dot(weight.T.reshape(shape[-1], -1)).reshape(2, rows, pairs, -1)
-            x = np.maximum(even, odd)
-            x += bias
-            np.maximum(x, 0, out=x)
-            blocks.append((padded.shape, windows, even, odd, x))
-        logits, seen = self.head.forward(tensors[-4:], x.transpose(0, 2, 1).reshape(rows, -1))
-        return logits, (blocks, seen)
+            _, channels, length, _ = x.shape
+            windows = np.zeros((lanes, channels, KERNEL_SIZE, 2, length // 2, rows), x.dtype)
+            for tap, side, pairs, positions in _taps(length):
+                windows[:, :, tap, side, pairs] = x[:, :, positions]
+            flat = windows.reshape(lanes, channels * KERNEL_SIZE, -1)
+            summed = weight.reshape(*weight.shape[:2], -1) @ flat
+            summed = summed.reshape(*weight.shape[:2], 2, -1)
+            pooled = np.maximum(summed[:, :, 0], summed[:, :, 1])
+            pooled += bias[:, :, None]
+            np.maximum(pooled, 0, out=pooled)
+            blocks.append((x.shape, flat, summed, pooled))
+            x = pooled.reshape(*weight.shape[:2], -1, rows)
+        head = DenseNetwork(self.widths)
+        logits, trace = head.forward(tensors[-4:], x.reshape(lanes, -1, rows).mT, masks)
+        return logits, (blocks, trace)
 
     def backward(self, tensors, trace, slope, gradients):
         """Fill `gradients` from the loss's slope at the logits."""
-        blocks, seen = trace
-        slope = self.head.backward(tensors[-4:], seen, slope, gradients[-4:]).dot(tensors[-4])
-        slope = slope.reshape(len(slope), self.channels[-1], -1).transpose(0, 2, 1)
+        blocks, trace = trace
+        slope = DenseNetwork(self.widths).backward(tensors[-4:], trace, slope, gradients[-4:])
+        slope = tensors[-4].mT @ slope.mT
         for layer in reversed(range(len(blocks))):
-            padded_shape, windows, even, odd, output = blocks[layer]
+            shape, flat, summed, pooled = blocks[layer]
             weight = tensors[2 * layer]
-            slope = np.multiply(slope, output > 0, order="C")
-            to_odd = slope * (odd > even)
-            spread = np.concatenate([slope - to_odd, to_odd]).reshape(-1, len(weight))
-            gradients[2 * layer].T[:] = windows.T.dot(spread).reshape(weight.T.shape)
-            gradients[2 * layer + 1][:] = np.ones(len(spread), spread.dtype).dot(spread)
+            slope = slope.reshape(pooled.shape)
+            slope *= pooled > 0
+            gradients[2 * layer + 1][:] = slope @ np.ones(slope.shape[2], slope.dtype)
+            # The slope goes to the larger of each pair, and takes the place of the pair's values.
+            np.multiply(slope, summed[:, :, 1] > summed[:, :, 0], out=summed[:, :, 1])
+            np.subtract(slope, summed[:, :, 1], out=summed[:, :, 0])
+            spread = summed.reshape(*weight.shape[:2], -1)
+            gradients[2 * layer][:] = (spread @ flat.mT).reshape(weight.shape)
             if layer:
-                rows, pairs, _ = output.shape
-                taps = spread.dot(weight.T.reshape(-1, len(weight)).T)
-                taps = taps.reshape(2, rows, pairs, KERNEL_SIZE, -1)
-                slope = np.zeros(padded_shape, spread.dtype)
-                for parity, tap in np.ndindex(2, KERNEL_SIZE):
-                    slope[:, parity + tap :: 2][:, :pairs] += taps[parity, :, :, tap]
-                slope = slope[:, 1:-1]
+                windows = weight.reshape(*weight.shape[:2], -1).mT @ spread
+                windows = windows.reshape(*shape[:2], KERNEL_SIZE, 2, -1, shape[3])
+                slope = np.zeros(shape, spread.dtype)
+                for tap, side, pairs, positions in _taps(shape[2]):
+                    slope[:, :, positions] += windows[:, :, tap, side, pairs]
+
+
+def _taps(length: int):
+    """Per kernel tap and side of a pooled pair: the pairs it has an input for, and those inputs."""
+    for tap, side in product(range(KERNEL_SIZE), range(2)):
+        shift = tap + side - 1
+        first, last = int(shift < 0), min(length // 2, (length - shift + 1) // 2)
+        yield tap, side, slice(first, last), slice(2 * first + shift, 2 * last + shift, 2)
 
 
 def network_of(tensors: dict[str, np.ndarray]) -> Network:

@@ -1,35 +1,40 @@
 """A training run's settings and state, and what one shard of examples contributes to it.
 
-`Run.visit` runs in a task and returns a vector. Spark adds the vectors of all shards, and
-`Run.advance` turns that sum into the next state.
+`visit` runs in a task and returns a vector for each run and shard. Spark adds up a run's vectors,
+and `Run.advance` turns that sum into the next state.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any, Literal, NamedTuple
 
 import numpy as np
 
-from trainframe.kernels.descent import Adam, cross_entropy, squared_error
+from trainframe.kernels.descent import CrossEntropy, Lane, SquaredError, adam_state, train_epoch
 from trainframe.kernels.networks import Network
 
 # Training ends once more than PATIENCE epochs have passed without a gain of more than MIN_DELTA.
 PATIENCE = 15
 MIN_DELTA = 1e-4
 
+# Every task gets a whole model and sends one back, so a larger network is refused.
+MAX_WEIGHTS = 2**20
+
 # Shards are averaged after every epoch, unless an epoch is so short that starting a Spark job
 # would cost more than the epoch itself. Then a pass holds several, within these limits.
 _STEPS_PER_PASS = 2048
 _EPOCHS_PER_PASS = 16
 
+# The binary columns hold little-endian 32-bit floats.
 RUN_SCHEMA = (
-    "n_train bigint, n_holdout bigint, n_shards int, weights array<float>, "
-    "first_moment array<float>, second_moment array<float>, step bigint, "
-    "candidates array<array<float>>, train_losses array<double>, holdout_losses array<double>, "
-    "holdout_correct array<bigint>, best_epoch int, best_weights array<float>"
+    "n_train bigint, n_holdout bigint, n_shards int, state binary, step bigint, "
+    "candidates binary, train_losses array<double>, holdout_losses array<double>, "
+    "holdout_correct array<bigint>, best_epoch int, best_weights binary"
 )
+_VECTORS = ("state", "candidates", "best_weights")
 
 
 class Shard(NamedTuple):
@@ -38,6 +43,9 @@ class Shard(NamedTuple):
     number: int
     splits: dict[str, tuple[np.ndarray, np.ndarray]]
 
+    def rows(self, split: str) -> int:
+        return len(self.splits[split][1])
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -48,6 +56,7 @@ class Recipe:
         keep: the epoch whose weights are kept: the 'last', the earliest with the highest holdout
             'accuracy', or the best by holdout 'loss', which also ends training early.
         holdout: the split that is evaluated after every epoch.
+        dropout: the share of hidden dense units that each training example goes without.
         weight_decay: this multiple of every weight and bias is added to its gradient.
         input_size: the inputs' typical magnitude; the first layer starts that much smaller.
         stepwise: finish each epoch before the next begins, so that the state can be saved there.
@@ -60,6 +69,7 @@ class Recipe:
     epochs: int
     keep: Literal["last", "accuracy", "loss"]
     holdout: str = "val"
+    dropout: float = 0.0
     weight_decay: float = 0.0
     patience: int = PATIENCE
     min_delta: float = MIN_DELTA
@@ -67,70 +77,60 @@ class Recipe:
     stepwise: bool = False
     seed: int = 0
 
-    def evaluate(self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> list[float]:
-        """The summed loss and the number of right classes, without dropout."""
-        outputs = self.network.predict(weights, inputs).astype(float)
-        if self.task == "regress":
-            return [squared_error(outputs, targets)[0], 0]
-        labels = targets.astype(int)
-        return [cross_entropy(outputs, labels)[0], np.sum(outputs.argmax(1) == labels)]
-
-    def train_epoch(self, adam: Adam, shard: Shard, epoch: int) -> float:
-        """Update `adam` by each mini-batch of a shard; return the summed loss along the way."""
-        rng = np.random.default_rng([self.seed, epoch, shard.number])
-        inputs, targets = shard.splits["train"]
-        order = rng.permutation(len(inputs))
-        loss, kind = (squared_error, np.float32) if self.task == "regress" else (cross_entropy, int)
-        inputs, targets = inputs[order], targets[order].astype(kind)
-        gradient, total = np.empty_like(adam.weights), 0.0
-        tensors, gradients = self.network.tensors(adam.weights), self.network.tensors(gradient)
-        for start in range(0, len(inputs), self.batch_size):
-            batch = slice(start, start + self.batch_size)
-            outputs, trace = self.network.forward(tensors, inputs[batch], rng)
-            batch_loss, slope = loss(outputs, targets[batch])
-            self.network.backward(tensors, trace, slope / len(slope), gradients)
-            if self.weight_decay:
-                gradient += self.weight_decay * adam.weights
-            adam.update(gradient, self.learning_rate)
-            total += batch_loss
-        return total
+    def __post_init__(self):
+        if self.network.size > MAX_WEIGHTS:
+            raise ValueError(f"{self.network} has more than {MAX_WEIGHTS} weights")
+
+    @property
+    def loss(self) -> type:
+        return CrossEntropy if self.task == "classify" else SquaredError
+
+    def evaluate(self, candidates: Sequence[np.ndarray], shard: Shard, split: str) -> np.ndarray:
+        """Per candidate's weights: the summed loss, and how many largest outputs are the target."""
+        if not len(candidates):
+            return np.empty((0, 2))
+        inputs, targets = shard.splits[split]
+        outputs = self.network.predict(np.asarray(candidates), inputs, pad=False).astype(float)
+        losses = [self.loss.total(own, targets) for own in outputs]
+        return np.column_stack([losses, (outputs.argmax(2) == targets).sum(1)])
 
 
 @dataclass
 class Run:
-    """One model in training. `candidates` are epochs that are trained but not yet evaluated."""
+    """One model in training.
+
+    `state` is Adam's, and `candidates` are the weights of epochs trained but not yet evaluated.
+    """
 
     recipe: Recipe
     n_train: int
     n_holdout: int
     n_shards: int
-    weights: np.ndarray
-    first_moment: np.ndarray
-    second_moment: np.ndarray
+    state: np.ndarray
     step: int = 0
-    candidates: list[np.ndarray] = field(default_factory=list)
+    candidates: Sequence[np.ndarray] = ()
     train_losses: list[float] = field(default_factory=list)
     holdout_losses: list[float] = field(default_factory=list)
     holdout_correct: list[int] = field(default_factory=list)
     best_epoch: int | None = None
-    best_weights: np.ndarray | None = None
+    best_weights: np.ndarray | tuple = ()
 
     @classmethod
     def start(cls, recipe: Recipe, n_train: int, n_holdout: int, n_shards: int) -> Run:
         weights = recipe.network.random_weights(np.random.default_rng(recipe.seed))
         recipe.network.tensors(weights)[0] /= recipe.input_size
-        return cls(recipe, n_train, n_holdout, n_shards, weights, weights * 0, weights * 0)
+        return cls(recipe, n_train, n_holdout, n_shards, adam_state(weights))
 
     @classmethod
     def from_row(cls, recipe: Recipe, row: dict[str, Any]) -> Run:
-        vectors = ("weights", "first_moment", "second_moment", "best_weights")
-        arrays = {name: row[name] and np.array(row[name], np.float32) for name in vectors}
-        candidates = [np.array(weights, np.float32) for weights in row["candidates"]]
-        return cls(recipe, **row | arrays | {"candidates": candidates})
+        shapes = (3, -1), (-1, recipe.network.size), -1
+        arrays = {n: np.frombuffer(row[n], "<f4").reshape(s) for n, s in zip(_VECTORS, shapes)}
+        return cls(recipe, **row | arrays)
 
     def to_row(self) -> dict[str, Any]:
-        """The whole state, in the columns of `RUN_SCHEMA`."""
-        return {name: value for name, value in vars(self).items() if name != "recipe"}
+        """Everything but the recipe, in the columns of `RUN_SCHEMA`."""
+        row = {name: value for name, value in vars(self).items() if name != "recipe"}
+        return row | {name: np.asarray(row[name], "<f4").tobytes() for name in _VECTORS}
 
     @property
     def last_epoch(self) -> int:
@@ -140,70 +140,99 @@ class Run:
     def best_loss(self) -> float | None:
         return self.best_epoch and self.holdout_losses[self.best_epoch - 1]
 
+    @property
+    def final_epoch(self) -> int:
+        """Where the run ends unless an epoch before then improves."""
+        if self.recipe.keep != "loss":
+            return self.recipe.epochs
+        return min(self.recipe.epochs, (self.best_epoch or 1) + self.recipe.patience + 1)
+
     @property
     def is_over(self) -> bool:
-        waited = self.last_epoch - (self.best_epoch or 1)
-        out_of_patience = self.recipe.keep == "loss" and waited > self.recipe.patience
-        return out_of_patience or self.last_epoch >= self.recipe.epochs
+        return self.last_epoch >= self.final_epoch
+
+    @property
+    def steps_per_epoch(self) -> int:
+        return math.ceil(self.n_train / (self.n_shards * self.recipe.batch_size))
+
+    @property
+    def epochs_due(self) -> int:
+        """How many epochs the next pass trains."""
+        trained = len(self.train_losses)
+        limits = _STEPS_PER_PASS // self.steps_per_epoch, MAX_WEIGHTS // self.state.shape[1]
+        most = 1 if self.recipe.stepwise else max(1, min(_EPOCHS_PER_PASS, *limits))
+        if self.recipe.stepwise or self.n_shards == 1:
+            return 0 if len(self.candidates) else min(most, self.final_epoch - trained)
+        # The job that evaluates the candidates already trains on. Passes start short, since shards
+        # drift apart fastest while the weights are young.
+        return min(most, max(1, trained), self.recipe.epochs - trained)
 
     @property
     def visit_size(self) -> int:
         """The length of the vector that `visit` returns next."""
-        epochs = len(self._next_epochs())
-        vectors = epochs + 2 if epochs else 0
-        return 2 * len(self.candidates) + epochs + vectors * len(self.weights)
-
-    def visit(self, shard: Shard) -> np.ndarray:
-        """Evaluate the candidates on a shard, then train on it. The result adds up over shards."""
-        holdout = shard.splits[self.recipe.holdout]
-        scores = [self.recipe.evaluate(weights, *holdout) for weights in self.candidates]
-        state = (self.weights, self.first_moment, self.second_moment)
-        adam, losses, vectors = Adam(*map(np.copy, state), self.step), [], []
-        for epoch in self._next_epochs():
-            losses.append(self.recipe.train_epoch(adam, shard, epoch))
-            vectors.append(adam.weights.copy())
-        if vectors:
-            vectors += [adam.first_moment, adam.second_moment]
-        share = len(shard.splits["train"][0]) / self.n_train
-        return np.concatenate([*scores, losses, np.array(vectors, float).ravel() * share])
+        vectors = self.epochs_due + 2 if self.epochs_due else 0
+        return 2 * len(self.candidates) + self.epochs_due + vectors * self.state.shape[1]
 
     def advance(self, total: np.ndarray) -> None:
-        """Take in the sum of `visit` over all shards."""
-        epochs = len(self._next_epochs())
-        scores, losses, vectors = np.split(total, np.cumsum([2 * len(self.candidates), epochs]))
-        for weights, (loss, correct) in zip(self.candidates, scores.reshape(-1, 2).tolist()):
+        """Take in the sum of this run's vectors over all shards."""
+        epochs, n_scores = self.epochs_due, 2 * len(self.candidates)
+        scores = total[:n_scores].reshape(-1, 2).tolist()
+        for weights, (loss, correct) in zip(self.candidates, scores):
             if not self.is_over:
                 self._record(weights, loss / self.n_holdout, int(correct))
-        self.candidates = []
+        self.candidates = ()
         if self.is_over:
             del self.train_losses[self.last_epoch :]
         elif epochs:
-            averages = vectors.astype(np.float32).reshape(epochs + 2, -1)
-            *self.candidates, self.first_moment, self.second_moment = averages
-            self.weights = self.candidates[-1]
-            self.step += epochs * self._steps_per_epoch()
-            self.train_losses += (losses / self.n_train).tolist()
+            averages = total[n_scores + epochs :].astype(np.float32).reshape(epochs + 2, -1)
+            self.candidates, self.state = averages[:-2], averages[-3:]
+            self.step += epochs * self.steps_per_epoch
+            self.train_losses += (total[n_scores : n_scores + epochs] / self.n_train).tolist()
 
     def _record(self, weights: np.ndarray, loss: float, correct: int) -> None:
+        to_beat = self.best_loss if self.best_epoch else math.inf
         improves = {
             "last": True,
             "accuracy": correct > max(self.holdout_correct, default=0),
-            "loss": loss < (self.best_loss if self.best_epoch else math.inf) - self.recipe.min_delta,
+            "loss": loss < to_beat - self.recipe.min_delta,
         }
         self.holdout_losses.append(loss)
         self.holdout_correct.append(correct)
         if improves[self.recipe.keep]:
             self.best_epoch, self.best_weights = self.last_epoch, weights
 
-    def _steps_per_epoch(self) -> int:
-        return math.ceil(self.n_train / (self.n_shards * self.recipe.batch_size))
+    def lane(self, shard: Shard, ahead: int) -> Lane:
+        """A shard's part in the epoch that follows `ahead` others of the next pass."""
+        recipe, step = self.recipe, self.step + ahead * self.steps_per_epoch
+        rng = np.random.default_rng([recipe.seed, len(self.train_losses) + ahead + 1, shard.number])
+        settings = recipe.learning_rate, recipe.weight_decay, recipe.dropout
+        return Lane(*shard.splits["train"], rng, step, *settings)
 
-    def _next_epochs(self) -> range:
-        trained = len(self.train_losses)
-        if self.recipe.stepwise:
-            count = 0 if self.candidates else 1
-        else:
-            # Passes start short, since shards drift apart fastest while the weights are young.
-            fitting = _STEPS_PER_PASS // self._steps_per_epoch()
-            count = max(1, min(trained, fitting, _EPOCHS_PER_PASS))
-        return range(trained + 1, min(trained + count, self.recipe.epochs) + 1)
+
+def visit(pairs: Sequence[tuple[Run, Shard]]) -> list[np.ndarray]:
+    """Evaluate each run's candidates on its shard, then train it there for the epochs due.
+
+    A pair's vector holds the candidates' scores, each epoch's summed loss and, weighted by the
+    shard's share of the rows, the weights after each epoch and the final moments.
+    """
+    parts, alike = [], {}
+    for place, (run, shard) in enumerate(pairs):
+        recipe = run.recipe
+        parts.append([recipe.evaluate(run.candidates, shard, recipe.holdout).ravel()])
+        if run.epochs_due:
+            kind = recipe.network, recipe.loss, recipe.batch_size, run.epochs_due
+            alike.setdefault(kind, []).append(place)
+    for (network, loss, batch_size, epochs), places in alike.items():
+        places.sort(key=lambda place: -pairs[place][1].rows("train"))
+        for first in range(0, len(places), network.max_lanes):
+            stack = {place: pairs[place] for place in places[first : first + network.max_lanes]}
+            state, losses, vectors = np.stack([run.state for run, _ in stack.values()], 1), [], []
+            for ahead in range(epochs):
+                lanes = [run.lane(shard, ahead) for run, shard in stack.values()]
+                losses.append(train_epoch(network, loss, batch_size, state, lanes))
+                vectors.append(state[0].copy())
+            losses, vectors = np.stack(losses, 1), np.stack([*vectors, *state[1:]], 1, dtype=float)
+            for lane, (place, (run, shard)) in enumerate(stack.items()):
+                share = shard.rows("train") / run.n_train
+                parts[place] += [losses[lane], vectors[lane].ravel() * share]
+    return [np.concatenate(own) for own in parts]

@@ -1,16 +1,18 @@
-"""Likeliest word boundaries for a whole Arrow batch of cleaned texts at once.
+"""Likeliest word boundaries for many texts at once.
 
-The batch is treated as one array of characters, so no Python code runs per text. Tokens are new
+An Arrow batch is treated as one array of characters, so no Python code runs per text. Tokens are new
 offsets into the batch's own bytes.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Two readings whose log-probabilities differ by no more than this are equally likely.
 TIE = 1e-9
@@ -18,6 +20,13 @@ TIE = 1e-9
 # Cleaned text stays inside the Basic Multilingual Plane, so a code point takes 16 bits.
 _CODE_BITS = 16
 
+# About this much text is cut at a time, which bounds a task's memory whatever the batch size.
+_BYTES_AT_ONCE = 2**19
+
+# The rule of `text_clean` for Arrow's regular expressions, which apply it four times as fast.
+_WHITE_SPACE = r"\p{Z}\t-\r\x1C-\x1F\x85"
+_DELETED = rf"[^\x{{4E00}}-\x{{9FA5}}a-zA-Z{_WHITE_SPACE}]+"
+
 
 class WordTrie(NamedTuple):
     """A dictionary as a prefix tree. A node is its place in `edges`; the root is -1."""
@@ -68,17 +77,18 @@ def build_trie(words: pa.Array, log_prob: np.ndarray, unknown_log_prob: float) -
 def _find_words(trie: WordTrie, codes: np.ndarray, text_start: np.ndarray):
     """Return the start, length and log-probability of every dictionary word in the batch."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    starts, nodes, length = np.arange(len(codes)), -1, 0
+    # No word goes on into the next text, whose first character reads as 0 here.
+    following = np.append(codes, 0) * ~text_start
+    roots = trie.edges.get_indexer(np.arange(2**_CODE_BITS))
+    starts, nodes, length = np.arange(len(codes)), roots[codes], 1
     while len(starts):
-        nodes = trie.edges.get_indexer(_edge(nodes, codes[starts + length]))
-        length += 1
         known = np.flatnonzero(nodes >= 0)
         starts, nodes = starts[known], nodes[known]
         log_prob = trie.log_prob[nodes]
         whole = np.flatnonzero(log_prob > -np.inf)
         found.append((starts[whole], np.full(len(whole), length), log_prob[whole]))
-        text_goes_on = np.flatnonzero(~text_start[starts + length])
-        starts, nodes = starts[text_goes_on], nodes[text_goes_on]
+        nodes = trie.edges.get_indexer(_edge(nodes, following[starts + length]))
+        length += 1
     return (np.concatenate(part) for part in zip(*found))
 
 
@@ -104,10 +114,11 @@ def _piece_starts(trie: WordTrie, codes: np.ndarray, text_start: np.ndarray) ->
     log_probs = np.concatenate([alone, log_probs])
     distance = left.astype(np.min_scalar_type(left.max(initial=0)))[starts]
     order = np.argsort(distance, kind="stable")
-    starts, lengths, log_probs, distance = (a[order] for a in (starts, lengths, log_probs, distance))
-    steps = np.flatnonzero(np.diff(distance, prepend=0) | np.diff(lengths, prepend=0))
+    starts, lengths, log_probs = starts[order], lengths[order], log_probs[order]
+    distance = distance[order]
+    changes = np.flatnonzero((distance[1:] != distance[:-1]) | (lengths[1:] != lengths[:-1])) + 1
     best, choice = np.full(n, -np.inf), np.ones(n, np.int64)
-    for first, last in zip(steps, np.append(steps[1:], len(starts))):
+    for first, last in pairwise([0, *changes, len(starts)] if n else []):
         at, length, score = starts[first:last], lengths[first], log_probs[first:last]
         if length < distance[first]:
             score = score + best[at + length]
@@ -124,7 +135,15 @@ def _piece_starts(trie: WordTrie, codes: np.ndarray, text_start: np.ndarray) ->
 
 
 def cut_words(trie: WordTrie, texts: pa.Array) -> pa.ListArray:
-    """Cut cleaned, non-null texts into Latin words, spaces and their likeliest Han words."""
+    """Clean texts, and cut them into Latin words, spaces and their likeliest Han words."""
+    kept = pc.replace_substring_regex(texts.fill_null(""), _DELETED, "")
+    cleaned = pc.ascii_trim(pc.replace_substring_regex(kept, f"[{_WHITE_SPACE}]+", " "), " ")
+    portions = np.cumsum(pc.binary_length(cleaned).to_numpy()) // _BYTES_AT_ONCE
+    bounds = [0, *np.flatnonzero(np.diff(portions)) + 1, len(cleaned)]
+    return pa.concat_arrays([_cut(trie, cleaned[first:last]) for first, last in pairwise(bounds)])
+
+
+def _cut(trie: WordTrie, texts: pa.Array) -> pa.ListArray:
     chars = _characters(texts)
     text_start = np.zeros(len(chars.codes) + 1, bool)
     text_start[chars.text_offsets] = True

@@ -8,9 +8,10 @@ large groups advancing together.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -20,22 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard
+from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, visit
 from trainframe.operators.distribution import SizedTable, lookup, task_count
-from trainframe.operators.shards import (
-    FAN_IN,
-    add_neighbours,
-    cached,
-    deal,
-    pack,
-    shard_count,
-    unpack,
-)
-from trainframe.workspace import materialize, materialize_observing
+from trainframe.operators.shards import FAN_IN, add_neighbours, deal, pack, shard_count, unpack
+from trainframe.workspace import cached, materialize, materialize_observing
 
 # The most examples of a group that one task trains on alone.
 MAX_SOLO_ROWS = 2**15
 
+# How many runs a task holds in memory, to train them side by side.
+_RUNS_AT_ONCE = 128
+
 
 def fit_groups(
     examples: DataFrame,
@@ -46,8 +42,9 @@ def fit_groups(
 ) -> DataFrame:
     """Train and test a model on each group's own examples; every group needs all three splits.
 
-    One row per group: the finished `run`; `n_test`; `test_loss`, the kept weights' mean loss on
-    the test rows; and `zero_loss`, that of a network which always puts out 0.
+    One row per group: `n_shards`, `best_epoch`, `last_epoch`, `holdout_losses` and `best_weights`
+    as in `Run`; `n_test`; `test_loss`, the kept weights' mean loss on the test rows; and
+    `zero_loss`, that of a network which always puts out 0.
     """
     schema = f"`{group}` {examples.schema[group].dataType.simpleString()}"
     trainer = _GroupTrainer(key, group, schema, recipe)
@@ -78,15 +75,23 @@ def _map_rows(
     return rows.mapInArrow(per_task, schema)
 
 
-def _test_sums(run: Run, shard: Shard) -> np.ndarray:
-    inputs, targets = shard.splits["test"]
-    kept = run.weights * math.nan if run.best_epoch is None else run.best_weights
-    losses = [run.recipe.evaluate(w, inputs, targets)[0] for w in (kept, np.zeros_like(kept))]
-    return np.array([len(targets), *losses])
+def _in_chunks(items: Iterable) -> Iterator[list]:
+    items = iter(items)
+    while chunk := list(islice(items, _RUNS_AT_ONCE)):
+        yield chunk
+
+
+def _test_sums(pairs: Sequence[tuple[Run, Shard]]) -> Iterator[np.ndarray]:
+    for run, shard in pairs:
+        zeros = np.zeros_like(run.state[0])
+        kept = run.best_weights if run.best_epoch else zeros + math.nan
+        losses = run.recipe.evaluate([kept, zeros], shard, "test")[:, 0]
+        yield np.array([shard.rows("test"), *losses])
 
 
 def _tested(run: Run, sums: np.ndarray) -> tuple:
-    return run.to_row(), int(sums[0]), sums[1] / sums[0], sums[2] / sums[0]
+    epochs = run.n_shards, run.best_epoch, run.last_epoch
+    return *epochs, run.holdout_losses, run.best_weights, int(sums[0]), *sums[1:] / sums[0]
 
 
 def _advanced(run: Run, total: np.ndarray) -> tuple:
@@ -95,7 +100,10 @@ def _advanced(run: Run, total: np.ndarray) -> tuple:
 
 
 _RUN = f"run struct<{RUN_SCHEMA}>"
-_TESTED = f"{_RUN}, n_test bigint, test_loss double, zero_loss double"
+_TESTED = (
+    "n_shards int, best_epoch int, last_epoch int, holdout_losses array<double>, "
+    "best_weights array<float>, n_test bigint, test_loss double, zero_loss double"
+)
 
 
 @dataclass(frozen=True)
@@ -106,16 +114,19 @@ class _GroupTrainer:
     recipe: Recipe
 
     def fit_solo(self, examples: DataFrame) -> DataFrame:
-        # There is no job to save within one task, so no epoch is trained ahead.
-        recipe = replace(self.recipe, stepwise=True)
+        recipe = self.recipe
 
         def fit(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for name, shard in zip(batch[self.group], unpack(batch)):
-                sizes = (len(shard.splits[split][0]) for split in ("train", recipe.holdout))
-                run = Run.start(recipe, *sizes, n_shards=1)
-                while not run.is_over:
-                    run.advance(run.visit(shard))
-                yield name.as_py(), *_tested(run, _test_sums(run, shard))
+            for chunk in _in_chunks(zip(batch[self.group].to_pylist(), unpack(batch))):
+                pairs = [
+                    (Run.start(recipe, shard.rows("train"), shard.rows(recipe.holdout), 1), shard)
+                    for _, shard in chunk
+                ]
+                while going := [(run, shard) for run, shard in pairs if not run.is_over]:
+                    for (run, _), vector in zip(going, visit(going)):
+                        run.advance(vector)
+                for (name, _), (run, _), sums in zip(chunk, pairs, _test_sums(pairs)):
+                    yield name, *_tested(run, sums)
 
         shards = self._pack(deal(examples, self.key, 1, self.group))
         return _map_rows(shards, fit, f"{self.group_schema}, {_TESTED}")
@@ -137,7 +148,7 @@ class _GroupTrainer:
         packed = materialize(self._pack(deal(members, self.key, F.col("n_shards"), self.group)))
         with cached(self._by_shard(packed)) as shards:
             while found["runs"]:
-                runs = self._pass(going, shards, parts, Run.visit, _advanced, f"{_RUN}, over boolean")
+                runs = self._pass(going, shards, parts, visit, _advanced, f"{_RUN}, over boolean")
                 runs, found = materialize_observing(runs, runs=F.count_if(~F.col("over")))
                 over.append(runs.where("over"))
                 going = runs.where("not over")
@@ -160,15 +171,17 @@ class _GroupTrainer:
         runs: DataFrame,
         shards: DataFrame,
         parts: int,
-        work: Callable[[Run, Shard], np.ndarray],
+        work: Callable[[list[tuple[Run, Shard]]], Iterable[np.ndarray]],
         conclude: Callable[[Run, np.ndarray], tuple],
         schema: str,
     ) -> DataFrame:
         """Send each run to its shards, add up their `work`, and `conclude` from the sum."""
 
         def per_shard(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for (name, run), shard in zip(self._runs(batch), unpack(batch)):
-                yield name, shard.number, work(run, shard).tobytes()
+            for chunk in _in_chunks(zip(self._runs(batch), unpack(batch))):
+                vectors = work([(run, shard) for (_, run), shard in chunk])
+                for ((name, _), shard), vector in zip(chunk, vectors):
+                    yield name, shard.number, vector.tobytes()
 
         def per_run(batch: pa.RecordBatch) -> Iterator[tuple]:
             for (name, run), total in zip(self._runs(batch), batch["vector"]):

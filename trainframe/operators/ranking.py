@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainframe.operators.distribution import SizedTable, size_totals
-from trainframe.workspace import materialize
+from trainframe.workspace import materialize_observing
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
@@ -25,15 +25,15 @@ def number_rows(
     number is then its place in its partition plus the sizes of the partitions before it.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(ordered.withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = placed.groupBy(partition).agg(*size_totals(placed).values()).collect()
-    counts = {number: n_rows for number, n_rows, _ in sizes}
+    placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+    partition, size = F.shiftright("_place", _ROW_BITS).cast("int"), size_totals(placed)
+    placed, found = materialize_observing(placed, last=F.max(partition), **size)
+    counts = dict(placed.groupBy(partition).count().collect()) if found["last"] else {}
     before = (counts.get(number, 0) for number in range(max(counts, default=0)))
     firsts = F.from_json(F.lit(json.dumps([*accumulate(before, initial=start)])), "array<bigint>")
     number = firsts[partition] + F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
     numbered = placed.withColumn(name, number).drop("_place")
-    return SizedTable(numbered, sum(counts.values()), sum(n_bytes for *_, n_bytes in sizes))
+    return SizedTable(numbered, found["n_rows"], found["n_bytes"])
 
 
 def running_sums(

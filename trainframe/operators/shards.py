@@ -9,37 +9,46 @@ therefore gives the same numbers on any cluster and after the loss of any execut
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trainframe.functions.draws import draw
 from trainframe.functions.numbers import quotient
 from trainframe.kernels.runs import Shard
 from trainframe.operators.splits import SPLITS
-from trainframe.workspace import materialize
+from trainframe.workspace import cached, materialize
 
-MAX_SHARD_BYTES = 32 * 2**20
+MAX_SHARD_BYTES = 8 * 2**20
 MAX_TASKS = 2**15
 
 # No task, and no result handed back to the application, holds more vectors than this.
 FAN_IN = 32
 
+_VECTORS = StructType().add("part", "long").add("vector", "binary")
+
 
 def shard_count(n_rows: int, width: int) -> int:
     """Shards grow with the square root of the rows, until each is as large as a task may hold.
 
     More data then brings both more parallel work and more updates between two averages.
     """
-    balanced = 2 ** (max(1, math.isqrt(n_rows // 200)).bit_length() - 1)
+    balanced = _power_of_two(math.isqrt(n_rows // 200))
     return max(balanced, math.ceil(n_rows * (4 * width + 8) / MAX_SHARD_BYTES))
 
 
+def _power_of_two(limit: int) -> int:
+    """The greatest up to `limit`, or 1. Such counts share out evenly among cores."""
+    return 2 ** (max(1, limit).bit_length() - 1)
+
+
 def deal(examples: DataFrame, key: Sequence[str], count: Column | int, *by: str) -> DataFrame:
     """Give each example its `shard`, keeping only what `pack` needs."""
     return examples.select(
@@ -99,44 +108,42 @@ def add_neighbours(vectors: DataFrame, *by: str) -> DataFrame:
     return grouped.applyInArrow(add, vectors.schema)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class Shards:
-    """The packed examples of one dataset."""
+    """The packed examples of one dataset, `lanes` shards or more to each of `n_tasks` tasks."""
 
     packed: DataFrame
     n_tasks: int
+    lanes: int
 
-    def total(self, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """Apply `work` to every shard on the executors, and return the sum of its vectors."""
-        n_tasks = self.n_tasks
+    def total(self, work: Callable[[list[Shard]], Iterable[np.ndarray]]) -> np.ndarray:
+        """Sum the vectors that `work` gives, one per shard, for a few shards at a time."""
+        n_tasks, lanes = self.n_tasks, self.lanes
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part, total = None, 0.0
-            for batch in batches:
-                for shard in unpack(batch):
-                    part, total = shard.number % n_tasks, total + work(shard)
+            shards, part, total = chain.from_iterable(map(unpack, batches)), None, 0.0
+            while some := list(islice(shards, lanes)):
+                part, total = some[0].number % n_tasks, sum(work(some), total)
             if part is not None:
                 yield pa.record_batch({"part": [part], "vector": [total.tobytes()]})
 
-        vectors, parts = self.packed.mapInArrow(per_task, "part bigint, vector binary"), n_tasks
+        vectors, parts = self.packed.mapInArrow(per_task, _VECTORS), n_tasks
         while parts > FAN_IN:
             vectors, parts = add_neighbours(vectors), math.ceil(parts / FAN_IN)
         return add_in_order(vectors.toArrow())
 
 
 @contextmanager
-def sharded(examples: DataFrame, key: Sequence[str], count: int) -> Iterator[Shards]:
-    """Deal examples into `count` shards. A lost cache block is read back from the shared folder."""
-    n_tasks = min(count, MAX_TASKS)
+def sharded(
+    examples: DataFrame, key: Sequence[str], count: int, max_lanes: int = 1
+) -> Iterator[Shards]:
+    """Deal examples into `count` shards. A lost cache block is read back from the shared folder.
+
+    Where a task can train `max_lanes` shards side by side, more shards first go to both more lanes
+    and more tasks, and then to tasks alone.
+    """
+    lanes = min(max_lanes, _power_of_two(min(math.isqrt(count // 2), count // 8)))
+    n_tasks = min(math.ceil(count / lanes), MAX_TASKS)
     packed = pack(deal(examples, key, count).repartitionById(n_tasks, "shard"), key)
     with cached(materialize(packed)) as kept:
-        yield Shards(kept, n_tasks)
+        yield Shards(kept, n_tasks, lanes)

@@ -11,34 +11,44 @@ the executors and the last tickets reach the rows through a salted join.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from trainframe.functions.draws import draw, uniform
-from trainframe.functions.numbers import quotient
 from trainframe.operators.distribution import SizedTable, fan_out, lookup
-from trainframe.operators.ranking import leading_bits, number_rows
-from trainframe.workspace import materialize
+from trainframe.operators.quotas import Holdout, Rule, Sample, Stratified, exact_share
+from trainframe.operators.ranking import leading_bits
+from trainframe.workspace import materialize, materialize_observing
 
 SPLITS = ("train", "test", "val")
 
-# A class needs a row on either side of a stratified split.
-MIN_CLASS_ROWS = 2
+# So few last tickets go into the plan as constants, which spares every later action a broadcast.
+_MAX_CONSTANTS = 64
+
+
+@dataclass(frozen=True)
+class Division:
+    """All `rows` with their `split`, and what was counted on the way.
+
+    `sizes` are the rows per split. `classes` has each non-null class and its `n_rows`.
+    """
+
+    rows: DataFrame
+    sizes: dict[str, int]
+    classes: DataFrame
 
 
 def split_random(
     rows: DataFrame, key: Sequence[str], test: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Add `split`: exactly ceil(test * N) rows are 'test' and the others 'train'."""
-    return _divide(rows, key, seed, _Shares(("test", "train"), (_exact(test),)))
+    return divide(rows, key, Holdout.two_way(test), seed).rows
 
 
 def split_train_val_test(
@@ -53,8 +63,7 @@ def split_train_val_test(
 
     With `within`, each non-null value of that column is divided as if it were the whole table.
     """
-    shares = _Shares(("test", "val", "train"), (_exact(test), _exact(val)), within)
-    return _divide(rows, key, seed, shares)
+    return divide(rows, key, Holdout.three_way(test, val, within), seed).rows
 
 
 def split_stratified(
@@ -64,7 +73,7 @@ def split_stratified(
 
     Rows whose label is null or occurs once are set aside with a null `split`.
     """
-    return _divide(rows, key, seed, _ClassShares(("train", "test"), (1 - _exact(test),), label))
+    return divide(rows, key, Stratified.two_way(label, test), seed).rows
 
 
 def split_stratified_three_way(
@@ -76,14 +85,16 @@ def split_stratified_three_way(
     seed: int = 0,
 ) -> DataFrame:
     """Like `split_stratified`, with the held-out rows divided again; 'val' gets an odd row."""
-    shares = _ClassShares(SPLITS, (1 - _exact(holdout), 1 - _exact(val)), label)
-    return _divide(rows, key, seed, shares)
+    return divide(rows, key, Stratified.three_way(label, holdout, val), seed).rows
 
 
-def sample_exact(rows: DataFrame, key: Sequence[str], size: int, seed: int = 0) -> DataFrame:
-    """Draw exactly `size` rows without replacement, or all rows if there are no more."""
-    drawn = _divide(rows, key, seed, _Count(("drawn", "left"), size), "_sample")
-    return drawn.where(F.col("_sample") == "drawn").drop("_sample")
+def sample_exact(
+    rows: DataFrame, key: Sequence[str], size: int, seed: int = 0
+) -> tuple[DataFrame, int]:
+    """Draw exactly `size` rows, or all if there are no more; also tell how many there were."""
+    division = divide(rows, key, Sample(size), seed, output="_sample")
+    drawn = division.rows.where(F.col("_sample") == "drawn").drop("_sample")
+    return drawn, sum(division.sizes.values())
 
 
 def split_stable(
@@ -93,7 +104,7 @@ def split_stable(
 
     Sizes are only approximate, which is the price of that stability.
     """
-    if _exact(test) + _exact(val) >= 1:
+    if exact_share(test) + exact_share(val) >= 1:
         raise ValueError("test and val must leave a share for training")
     chance = uniform(seed, "stable split", *key)
     split = F.when(chance < test, "test").when(chance < test + val, "val").otherwise("train")
@@ -102,9 +113,8 @@ def split_stable(
 
 def split_counts(rows: DataFrame) -> DataFrame:
     """Count the divided rows per split, and in total under the split 'all'."""
-    counts = rows.where(F.col("split").isNotNull()).groupBy("split").count()
-    totals = counts.rollup("split").agg(F.sum("count").alias("n_rows"))
-    return totals.fillna("all", "split")
+    counts = rows.where(F.col("split").isNotNull()).rollup("split").count()
+    return counts.toDF("split", "n_rows").fillna("all", "split")
 
 
 def split_sizes(rows: DataFrame) -> dict[str, int]:
@@ -113,171 +123,116 @@ def split_sizes(rows: DataFrame) -> dict[str, int]:
     return rows.agg(*counts).collect()[0].asDict()
 
 
-def _exact(share: float) -> Fraction:
-    """The share as it was written. In floating point, ceil(100 * 0.07) would be 8."""
-    if not 0 < share < 1:
-        raise ValueError(f"a share must lie between 0 and 1, not {share}")
-    return Fraction(share).limit_denominator(10**9)
-
-
-def _wide(count: Column) -> Column:
-    """A count that may be multiplied by another without overflow."""
-    return count.cast("decimal(19,0)")
-
-
-# A quota rule says how many rows each class gives to every split but the last, which takes what is
-# left. `for_few` works on class sizes in label order, `for_many` on a table of them in `_left`.
-
-
-@dataclass(frozen=True)
-class _Shares:
-    """Each split takes its share, rounded up, of what its group has left."""
-
-    names: tuple[str, ...]
-    shares: tuple[Fraction, ...]
-    column: str | None = None
-    min_rows = 1
-
-    def for_few(self, stage: int, left: list[int]) -> list[int]:
-        return [math.ceil(n * self.shares[stage]) for n in left]
-
-    def for_many(self, stage: int, classes: DataFrame) -> DataFrame:
-        above, below = self.shares[stage].as_integer_ratio()
-        quota = quotient(_wide(F.col("_left")) * above + (below - 1), below)
-        return classes.withColumn("_quota", quota)
-
-
-@dataclass(frozen=True)
-class _Count:
-    """The first split takes a fixed number of rows."""
-
-    names: tuple[str, ...]
-    size: int
-    column = None
-    min_rows = 1
-
-    def for_few(self, stage: int, left: list[int]) -> list[int]:
-        return [min(n, self.size) for n in left]
-
-
-@dataclass(frozen=True)
-class _ClassShares:
-    """Each split takes its share, rounded down, of all rows left, by largest remainders."""
-
-    names: tuple[str, ...]
-    shares: tuple[Fraction, ...]
-    column: str
-    min_rows = MIN_CLASS_ROWS
-
-    def for_few(self, stage: int, left: list[int]) -> list[int]:
-        total = sum(left)
-        places = math.floor(total * self.shares[stage])
-        quotas = [places * n // total for n in left]
-        claims = sorted(range(len(left)), key=lambda i: -(places * left[i] % total))
-        for i in claims[: places - sum(quotas)]:
-            quotas[i] += 1
-        return quotas
-
-    def for_many(self, stage: int, classes: DataFrame) -> DataFrame:
-        total = classes.agg(F.sum("_left")).first()[0] or 1
-        places = math.floor(total * self.shares[stage])
-        due = _wide(F.col("_left")) * places
-        spare = places - (classes.agg(F.sum(quotient(due, total))).first()[0] or 0)
-        claims = number_rows(classes, [(due % total).desc(), self.column], "_claim").frame
-        quota = quotient(due, total) + (F.col("_claim") < spare).cast("long")
-        return claims.withColumn("_quota", quota).drop("_claim")
-
-
-_Rule = _Shares | _Count | _ClassShares
-
-
-def _divide(
-    rows: DataFrame, key: Sequence[str], seed: int, rule: _Rule, output: str = "split"
-) -> DataFrame:
-    by = [rule.column] if rule.column else []
+def divide(
+    rows: DataFrame,
+    key: Sequence[str],
+    rule: Rule,
+    seed: int,
+    eligible: Column | None = None,
+    output: str = "split",
+) -> Division:
+    """Add the name of each row's split by a quota `rule`.
+
+    It is null for a row that is not `eligible`, has no class, or is in too small a class.
+    """
+    spark, by = rows.sparkSession, [rule.column] if rule.column else []
     drawn = draw(seed, output, *key)
-    ticket_range = leading_bits(drawn, fan_out(rows.sparkSession))
-    tickets = rows.withColumns({"_ticket": F.struct(drawn, *key), "_range": ticket_range})
-    last_tickets = _last_tickets(tickets.select(*by, "_range", "_ticket"), by, rule)
+    ticket, ticket_range = F.struct(drawn.alias("_draw"), *key), leading_bits(drawn, fan_out(spark))
+    tickets = rows.withColumns({"_ticket": ticket, "_range": ticket_range})
+    eligible = F.lit(True) if eligible is None else eligible
     if by:
-        tickets = lookup(tickets, SizedTable.materialize(last_tickets), rule.column, key)
+        eligible &= F.col(rule.column).isNotNull()
+    counts = tickets.where(eligible).groupBy(*by, "_range").count()
+    cells = SizedTable.materialize(counts.toDF(*by, "_range", "_rows"))
+
+    if cells.is_small or not by:
+        few_ends, sizes = _ends_of_few(cells.frame.toArrow(), by, rule)
+        ends, n_ends = F.broadcast(spark.createDataFrame(few_ends)), len(few_ends)
     else:
-        found = zip(last_tickets.schema, last_tickets.collect()[0])
-        tickets = tickets.withColumns({f.name: _literal(v).cast(f.dataType) for f, v in found})
+        (ends, sizes), n_ends = _ends_of_many(cells.frame, rule), None
+    last_tickets = _last_tickets(tickets.where(eligible), by, ends, len(rule.names) - 1)
+    if n_ends is not None and n_ends <= _MAX_CONSTANTS:
+        tickets = _with_constants(tickets, rule.column, last_tickets)
+    else:
+        tickets = lookup(tickets, SizedTable.materialize(last_tickets), rule.column, key)
+
     *bounded, rest = rule.names
     within = [
-        F.when(F.col("_ticket") <= F.col(f"_last_{stage}"), name)
+        F.when(F.col("_ticket") <= F.col(f"_last.stage_{stage}"), name)
         for stage, name in enumerate(bounded)
     ]
-    split = F.coalesce(*within, F.when(F.col("_divided"), rest))
-    return tickets.select(*rows.drop(output).columns, split.alias(output))
-
-
-def _literal(value) -> Column:
-    return F.struct(*map(F.lit, value)) if isinstance(value, Row) else F.lit(value)
+    split = F.coalesce(*within, F.lit(rest))
+    split = F.when(eligible & F.col("_last").isNotNull(), split).alias(output)
+    classes = cells.frame.groupBy(*by).agg(F.sum("_rows").alias("n_rows"))
+    return Division(tickets.select(*rows.drop(output).columns, split), sizes, classes)
 
 
-def _last_tickets(tickets: DataFrame, by: list[str], rule: _Rule) -> DataFrame:
-    """One row per divided class, with the greatest ticket that each split reaches."""
-    counts = tickets.dropna(subset=[*by, "_range"]).groupBy(*by, "_range").count()
-    cells = SizedTable.materialize(counts.toDF(*by, "_range", "_rows"))
-    if cells.is_small or not by:
-        ends = _ends_of_few(cells.frame.toArrow(), by, rule)
-        ends = F.broadcast(tickets.sparkSession.createDataFrame(ends))
-    else:
-        ends = _ends_of_many(cells.frame, rule).hint("merge")
-    place = F.row_number().over(Window.partitionBy(*by, "_stage").orderBy("_ticket"))
-    reached = F.when(F.col("_end") > 0, F.col("_ticket"))
-    lasts = [
-        F.max(F.when(F.col("_stage") == stage, reached)).alias(f"_last_{stage}")
-        for stage in range(len(rule.names) - 1)
-    ]
-    return (
-        tickets.join(ends, [*by, "_range"])
-        .withColumn("_place", place)
-        .where(F.col("_place") == F.greatest("_end", F.lit(1)))
-        .groupBy(*by)
-        .agg(*lasts, F.lit(True).alias("_divided"))
-    )
-
-
-def _ends_of_few(cells: pa.Table, by: list[str], rule: _Rule) -> pa.Table:
-    """Per class and split: the ticket range in which the split ends, and after how many rows."""
+def _ends_of_few(cells: pa.Table, by: list[str], rule: Rule) -> tuple[pa.Table, dict[str, int]]:
+    """Per class and split, the ticket range in which it ends and after how many rows; and sizes."""
     cells = cells.sort_by([(name, "ascending") for name in (*by, "_range")])
     counts = cells["_rows"].to_numpy()
     before = np.concatenate([[0], np.cumsum(counts)])
     classes = cells[by[0]].combine_chunks().dictionary_encode().indices if by else counts * 0
     firsts = np.flatnonzero(np.diff(classes, prepend=-1))
-    sizes = np.diff(before[np.append(firsts, len(counts))])
-    firsts, left = firsts[sizes >= rule.min_rows], sizes[sizes >= rule.min_rows]
-    taken, stages = before[firsts], []
+    left = np.diff(before[np.append(firsts, len(counts))])
+    firsts, left = firsts[left >= rule.min_rows], left[left >= rule.min_rows]
+    taken, stages, sizes = before[firsts], [], []
     for stage in range(len(rule.names) - 1):
         quotas = np.array(rule.for_few(stage, left.tolist()), np.int64)
         taken, left = taken + quotas, left - quotas
         cell = np.maximum(np.searchsorted(before, taken) - 1, firsts)
         end = {"_stage": np.full(len(cell), stage), "_end": taken - before[cell]}
         stages.append(pa.table({name: cells[name].take(cell) for name in (*by, "_range")} | end))
-    return pa.concat_tables(stages)
+        sizes.append(int(quotas.sum()))
+    return pa.concat_tables(stages), dict(zip(rule.names, [*sizes, int(left.sum())]))
 
 
-def _ends_of_many(cells: DataFrame, rule: _Shares | _ClassShares) -> DataFrame:
-    """The rows of `_ends_of_few`, computed on the executors."""
-    stages = range(len(rule.names) - 1)
-    sizes = cells.groupBy(rule.column).agg(F.sum("_rows").alias("_size"))
-    classes = materialize(sizes.where(F.col("_size") >= rule.min_rows))
+def _ends_of_many(cells: DataFrame, rule: Holdout | Stratified) -> tuple[DataFrame, dict[str, int]]:
+    """What `_ends_of_few` returns, computed on the executors."""
+    stages, sizes = range(len(rule.names) - 1), []
+    classes = cells.groupBy(rule.column).agg(F.sum("_rows").alias("_size"))
+    classes = materialize(classes.where(F.col("_size") >= rule.min_rows))
     classes = classes.withColumn("_left", F.col("_size"))
     for stage in stages:
-        classes = (
+        classes, found = materialize_observing(
             rule.for_many(stage, classes)
             .withColumn("_left", F.col("_left") - F.col("_quota"))
-            .withColumn(f"_taken_{stage}", F.col("_size") - F.col("_left"))
+            .withColumn(f"_taken_{stage}", F.col("_size") - F.col("_left")),
+            taken=F.sum("_quota"),
+            left=F.sum("_left"),
         )
+        sizes.append(found["taken"] or 0)
     taken = F.posexplode(F.array(*[f"_taken_{stage}" for stage in stages]))
     so_far = F.sum("_rows").over(Window.partitionBy(rule.column).orderBy("_range"))
     end = F.col("_taken") - F.col("_before")
-    return (
+    ends = (
         cells.withColumn("_before", so_far - F.col("_rows"))
         .join(classes.select(rule.column, taken.alias("_stage", "_taken")), rule.column)
         .where((F.greatest("_taken", F.lit(1)) > F.col("_before")) & (end <= F.col("_rows")))
         .select(rule.column, "_range", "_stage", end.alias("_end"))
     )
+    return ends.hint("merge"), dict(zip(rule.names, [*sizes, found["left"] or 0]))
+
+
+def _last_tickets(tickets: DataFrame, by: list[str], ends: DataFrame, stages: int) -> DataFrame:
+    """One row per divided class, with the greatest ticket that each split reaches as `_last`."""
+    place = F.row_number().over(Window.partitionBy(*by, "_stage").orderBy("_ticket"))
+    reached = F.when(F.col("_end") > 0, F.col("_ticket"))
+    lasts = [
+        F.max(F.when(F.col("_stage") == stage, reached)).alias(f"stage_{stage}")
+        for stage in range(stages)
+    ]
+    return (
+        tickets.join(ends, [*by, "_range"])
+        .withColumn("_place", place)
+        .where(F.col("_place") == F.greatest("_end", F.lit(1)))
+        .groupBy(*by)
+        .agg(F.struct(*lasts).alias("_last"))
+    )
+
+
+def _with_constants(tickets: DataFrame, column: str | None, last_tickets: DataFrame) -> DataFrame:
+    found = ",".join(text for (text,) in last_tickets.select(F.to_json(F.struct("*"))).collect())
+    entries = F.from_json(F.lit(f"[{found}]"), ArrayType(last_tickets.schema))
+    place = (F.array_position(entries[column], F.col(column)) - 1).cast("int") if column else 0
+    return tickets.withColumn("_last", F.get(entries["_last"], place))

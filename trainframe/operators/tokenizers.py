@@ -60,11 +60,11 @@ def _broadcast_segmenter(entries: DataFrame) -> Tokenizer:
     shared = entries.sparkSession.sparkContext.broadcast(tuple(_trie(han_words, total)))
 
     @F.arrow_udf("array<string>")
-    def segment(cleaned: pa.Array) -> pa.Array:
-        return cut_words(WordTrie(*shared.value), cleaned)
+    def segment(texts: pa.Array) -> pa.Array:
+        return cut_words(WordTrie(*shared.value), texts)
 
     def tokenizer(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
-        return rows.withColumn("tokens", segment(text_clean(text)))
+        return rows.withColumn("tokens", segment(text))
 
     return tokenizer
 
@@ -76,9 +76,9 @@ def _joining_segmenter(entries: DataFrame) -> Tokenizer:
     total, lengths = int(total or 0), sorted(lengths) or [1]
 
     @F.arrow_udf("array<string>")
-    def segment(cleaned: pa.Array, own_words: pa.Array) -> pa.Array:
+    def segment(texts: pa.Array, own_words: pa.Array) -> pa.Array:
         found = _distinct_words(pa.Table.from_struct_array(own_words.flatten()))
-        return cut_words(_trie(found, total), cleaned)
+        return cut_words(_trie(found, total), texts)
 
     def tokenizer(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
         ahead = F.regexp_extract_all(text_clean(text), F.lit(f"(?=([{HAN}]{{1,{lengths[-1]}}}))"))
@@ -94,6 +94,6 @@ def _joining_segmenter(entries: DataFrame) -> Tokenizer:
             .agg(F.collect_set(F.struct("word", "freq")).alias("_words"))
         )
         joined = rows.join(own_words.hint("merge"), list(key), "left")
-        return joined.withColumn("tokens", segment(text_clean(text), "_words")).drop("_words")
+        return joined.withColumn("tokens", segment(text, "_words")).drop("_words")
 
     return tokenizer

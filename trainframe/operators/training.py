@@ -7,15 +7,15 @@ nearly all its time on scheduling.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.kernels.descent import Adam, cross_entropy
+from trainframe.kernels.descent import CrossEntropy, adam_factors, adam_state, adam_update
 from trainframe.kernels.networks import ConvNetwork, DenseNetwork, network_of
-from trainframe.kernels.runs import Recipe, Run, Shard
+from trainframe.kernels.runs import Recipe, Run, Shard, visit
 from trainframe.operators.shards import shard_count, sharded
 from trainframe.operators.splits import split_sizes
 from trainframe.sources.checkpoints import Checkpoint
@@ -33,8 +33,8 @@ def classifier_recipe(inputs: int, classes: int, hidden: int = 16, **settings) -
 def regressor_recipe(inputs: int, hidden: int = 32, dropout: float = 0.3, **settings) -> Recipe:
     """Two hidden layers with dropout and weight decay, stopped early by validation loss."""
     defaults = {"learning_rate": 0.001, "batch_size": 32, "epochs": 200, "weight_decay": 1e-4}
-    network = DenseNetwork((inputs, hidden, hidden, 1), dropout)
-    return Recipe(network, "regress", keep="loss", **defaults | settings)
+    network = DenseNetwork((inputs, hidden, hidden, 1))
+    return Recipe(network, "regress", keep="loss", dropout=dropout, **defaults | settings)
 
 
 def text_recipe(length: int, vocab_size: int, classes: int = 2, **settings) -> Recipe:
@@ -50,10 +50,10 @@ def text_recipe(length: int, vocab_size: int, classes: int = 2, **settings) -> R
 
 
 def start_runs(
-    examples: DataFrame, recipes: Sequence[Recipe], shards: int | None = None
+    sizes: Mapping[str, int], recipes: Sequence[Recipe], shards: int | None = None
 ) -> list[Run]:
-    """Untrained runs over the same examples. By default their number decides that of `shards`."""
-    sizes, holdout = split_sizes(examples), recipes[0].holdout
+    """Untrained runs over splits of the given `sizes`, which by default decide on the `shards`."""
+    holdout = recipes[0].holdout
     if not sizes["train"] or not sizes[holdout]:
         raise ValueError(f"training needs rows in 'train' and '{holdout}', found {sizes}")
     shards = shards or shard_count(sizes["train"] + sizes[holdout], recipes[0].network.inputs)
@@ -75,7 +75,8 @@ def train(
     if not going:
         return
     used = F.col("split").isin("train", *{run.recipe.holdout for run in runs})
-    with sharded(examples.where(used), key, going[0].n_shards) as shards:
+    lanes = going[0].recipe.network.max_lanes
+    with sharded(examples.where(used), key, going[0].n_shards, lanes) as shards:
         while going:
             total = shards.total(_visit_all(going))
             ends = np.cumsum([run.visit_size for run in going])
@@ -87,13 +88,23 @@ def train(
             going = [run for run in going if not run.is_over]
 
 
-def _visit_all(runs: Sequence[Run]) -> Callable[[Shard], np.ndarray]:
-    return lambda shard: np.concatenate([run.visit(shard) for run in runs])
+def _visit_all(runs: Sequence[Run]) -> Callable[[list[Shard]], list[np.ndarray]]:
+    def work(shards: list[Shard]) -> list[np.ndarray]:
+        vectors = iter(visit([(run, shard) for shard in shards for run in runs]))
+        return [np.concatenate([next(vectors) for _ in runs]) for _ in shards]
 
+    return work
 
-def fit(examples: DataFrame, key: Sequence[str], recipe: Recipe, shards: int | None = None) -> Run:
-    """Train one network from random weights."""
-    runs = start_runs(examples, [recipe], shards)
+
+def fit(
+    examples: DataFrame,
+    key: Sequence[str],
+    recipe: Recipe,
+    shards: int | None = None,
+    sizes: Mapping[str, int] | None = None,
+) -> Run:
+    """Train one network from random weights. The split `sizes` are counted unless given."""
+    runs = start_runs(sizes or split_sizes(examples), [recipe], shards)
     train(examples, key, runs)
     return runs[0]
 
@@ -124,28 +135,28 @@ def fine_tune(
     n_examples, network = examples.count(), network_of(start.tensors)
     if not n_examples:
         return start, []
-    adam, history = Adam.start(start.weights()), []
+    state, history = adam_state(start.weights()), []
 
-    def gradient_and_scores(shard: Shard) -> np.ndarray:
-        inputs, targets = shard.splits["train"]
-        total, block = np.zeros((2, len(adam.weights) + 2))
-        tensors, gradients = network.tensors(adam.weights), network.tensors(block[2:])
+    def scores_and_gradient(shard: Shard) -> np.ndarray:
+        inputs, labels = shard.splits["train"]
+        total, block = np.zeros((2, 2 + network.size))
+        tensors, gradients = network.tensors(state[:1]), network.tensors(block[None, 2:])
         for first in range(0, len(inputs), _GRADIENT_BLOCK_ROWS):
             rows = slice(first, first + _GRADIENT_BLOCK_ROWS)
-            labels = targets[rows].astype(int)
-            logits, trace = network.forward(tensors, start.standardize(inputs[rows]))
-            block[0], slope = cross_entropy(logits, labels)
-            block[1] = np.sum(logits.argmax(1) == labels)
-            network.backward(tensors, trace, slope, gradients)
+            logits, trace = network.forward(tensors, start.standardize(inputs[rows])[None])
+            block[0] = CrossEntropy.total(logits[0], labels[rows])
+            block[1] = np.count_nonzero(logits[0].argmax(1) == labels[rows])
+            network.backward(tensors, trace, CrossEntropy.slope(logits, labels[rows]), gradients)
             total += block
         return total
 
     everything = examples.withColumn("split", F.lit("train"))
-    with sharded(everything, key, shard_count(n_examples, network.inputs)) as shards:
+    count = shard_count(n_examples, network.inputs)
+    with sharded(everything, key, count, network.max_lanes) as shards:
         for done in range(updates + 1):
-            means = shards.total(gradient_and_scores) / n_examples
+            means = shards.total(lambda some: map(scores_and_gradient, some)) / n_examples
             history.append((done, n_examples, *means[:2].tolist()))
             if done < updates:
-                adam.update(means[2:], learning_rate)
-    tuned = dict(zip(network.shapes, network.tensors(adam.weights)))
+                adam_update(state, means[2:], *adam_factors(done + 1, learning_rate))
+    tuned = dict(zip(network.shapes, network.tensors(state[0])))
     return Checkpoint(start.network, start.epoch + updates, start.tensors | tuned), history

@@ -56,8 +56,9 @@ def token_statistics(texts: DataFrame, key: Sequence[str]) -> DataFrame:
         first = F.min(F.struct(*key, "position")).alias("first")
         return _occurrences(texts, key).groupBy("token").agg(freq, first)
     starts = texts.withColumn("_start", pack_place(*map(F.col, key)))
-    first = unpack_place(F.min(F.col("_start") + F.col("position")), key).alias("first")
-    return _occurrences(starts, ["_start"]).groupBy("token").agg(freq, first)
+    first = F.min(F.col("_start") + F.col("position")).alias("first")
+    packed = _occurrences(starts, ["_start"]).groupBy("token").agg(freq, first)
+    return packed.withColumn("first", unpack_place(F.col("first"), key))
 
 
 def vocab_build(texts: DataFrame, key: Sequence[str], min_freq: int = MIN_FREQ) -> SizedTable:

@@ -13,8 +13,9 @@ from trainframe.kernels.networks import Network
 from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.features import feature_vector
 from trainframe.operators.group_training import MAX_SOLO_ROWS, fit_groups
+from trainframe.operators.quotas import Holdout
 from trainframe.operators.scaling import standardized_vector, vector_scaler_fit
-from trainframe.operators.splits import split_train_val_test
+from trainframe.operators.splits import divide
 from trainframe.operators.training import regressor_recipe
 from trainframe.workspace import materialize, write_table
 
@@ -28,6 +29,7 @@ def train_group_regressors(
     output: str,
     min_rows: int = 100,
     max_solo_rows: int = MAX_SOLO_ROWS,
+    split_seed: int = 42,
     **settings,
 ) -> DataFrame:
     """Divide, standardize, train, stop and test within every group of `min_rows` complete rows.
@@ -41,9 +43,8 @@ def train_group_regressors(
     width = len(features)
     usable = rows.where(F.col(group).isNotNull() & all_finite([*features, target]))
     usable = usable.select(*key, group, feature_vector([*features, target]).alias("_values"))
-    sizes = SizedTable.materialize(usable.groupBy(group).agg(F.count("*").alias("n_rows")))
-    eligible = lookup(usable, sizes, group, key).where(F.col("n_rows") >= min_rows).drop("n_rows")
-    divided = split_train_val_test(eligible, key, within=group)
+    division = divide(usable, key, Holdout.three_way(within=group, min_rows=min_rows), split_seed)
+    divided = division.rows.where(F.col("split").isNotNull())
     scalers = _group_scalers(divided.where(F.col("split") == "train"), group)
 
     values = standardized_vector(F.col("_values"), F.col("means"), F.col("scales"))
@@ -53,15 +54,7 @@ def train_group_regressors(
         .withColumns({"features": F.slice("_values", 1, width), "target": F.get("_values", width)})
     )
     recipe = regressor_recipe(width, **settings)
-    runs = fit_groups(examples, key, group, recipe, max_solo_rows).select(
-        group,
-        "run.best_epoch",
-        "run.best_weights",
-        F.size("run.holdout_losses").alias("last_epoch"),
-        "n_test",
-        "test_loss",
-        "zero_loss",
-    )
+    runs = fit_groups(examples, key, group, recipe, max_solo_rows)
     fitted = materialize(runs.join(scalers.frame.hint("merge"), group))
 
     improved = F.col("best_epoch").isNotNull()
@@ -77,7 +70,7 @@ def train_group_regressors(
         F.when(improved, F.col("test_loss") * variance).alias("test_mse"),
         (F.col("zero_loss") * variance).alias("baseline_mse"),
     )
-    return sizes.frame.join(report, group, "left")
+    return division.classes.join(report, group, "left")
 
 
 def _group_scalers(train: DataFrame, group: str) -> SizedTable:

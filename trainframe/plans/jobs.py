@@ -41,7 +41,7 @@ def wine_regression(spark: SparkSession, source: str, output: str, **settings) -
     records = land(datasets.parse_wines(read_deliveries(spark, source, "wines")), output)
     dataset = prepare_regression(records, RECORD_KEY, WINE_FEATURES, "quality", output)
     run = train_regressor(dataset, "wine", output, **settings)
-    n_test, test_mse = held_out_error(dataset, "wine", output)
+    n_test, test_mse = dataset.sizes["test"], held_out_error(dataset, "wine", output)
     summary = (run.n_train, run.n_holdout, n_test, run.train_losses, run.holdout_losses)
     schema = (
         "n_train bigint, n_val bigint, n_test bigint, train_losses array<double>, "

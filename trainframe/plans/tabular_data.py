@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from trainframe.functions.numbers import all_finite
 from trainframe.operators.distribution import SizedTable
 from trainframe.operators.features import label_dictionary, label_encode
+from trainframe.operators.quotas import Holdout, Stratified
 from trainframe.operators.scaling import Scaler, scaler_fit
-from trainframe.operators.splits import split_stratified, split_train_val_test
+from trainframe.operators.splits import divide
 from trainframe.workspace import write_table
 
 
@@ -25,6 +26,7 @@ class TabularDataset:
     """
 
     rows: DataFrame
+    sizes: dict[str, int]
     key: Sequence[str]
     features: Sequence[str]
     target: str
@@ -47,7 +49,7 @@ class TabularDataset:
 
     def training_examples(self) -> DataFrame:
         """The examples behind the very scaler that a checkpoint stores, with a `target` column."""
-        if None in self.scaler.means.values():
+        if not self.sizes["train"]:
             raise ValueError("there are no complete rows to train on")
         examples = replace(self, scaler=self.scaler.in_single_precision()).examples()
         return examples.withColumnRenamed("label", "target")
@@ -75,12 +77,12 @@ def prepare_classification(
 
     Writes `scaler` and the report `set_aside` under `output`.
     """
-    classed = rows.withColumn("_class", F.when(all_finite(features), F.col(label)))
-    divided = split_stratified(classed, key, "_class", test, seed).drop("_class")
-    classes = label_dictionary(divided.where(F.col("split").isNotNull()), label)
+    division = divide(rows, key, Stratified.two_way(label, test), seed, all_finite(features))
+    kept = division.classes.where(F.col("n_rows") >= Stratified.min_rows)
+    divided, classes = division.rows, label_dictionary(kept, label)
     reason = F.when(F.col(label).isNull(), "no_label").otherwise("only_one_of_its_class")
     scaler = _fit_and_report(divided, key, features, features, reason, output)
-    return TabularDataset(divided, key, features, label, scaler, classes)
+    return TabularDataset(divided, division.sizes, key, features, label, scaler, classes)
 
 
 def prepare_regression(
@@ -98,10 +100,10 @@ def prepare_regression(
     Writes `scaler` and the report `set_aside` under `output`.
     """
     columns = [*features, target]
-    marked = rows.withColumn("_complete", F.when(all_finite(columns), 1))
-    divided = split_train_val_test(marked, key, test, val, seed, "_complete").drop("_complete")
+    division = divide(rows, key, Holdout.three_way(test, val), seed, all_finite(columns))
+    divided = division.rows
     scaler = _fit_and_report(divided, key, features, columns, F.lit("no_target"), output)
-    return TabularDataset(divided, key, features, target, scaler)
+    return TabularDataset(divided, division.sizes, key, features, target, scaler)
 
 
 def _fit_and_report(

@@ -39,7 +39,7 @@ def train_classifier(dataset: TabularDataset, name: str, output: str, **settings
     """
     spark = dataset.rows.sparkSession
     recipe = classifier_recipe(len(dataset.features), dataset.classes.n_rows, **settings)
-    run = fit(dataset.training_examples(), dataset.key, recipe)
+    run = fit(dataset.training_examples(), dataset.key, recipe, sizes=dataset.sizes)
     checkpoint = kept_checkpoint(run, name, **dataset.scaler_tensors())
     ModelStore(spark, f"{output}/model").publish(checkpoint, dataset.classes.frame)
     curves = [
@@ -68,20 +68,19 @@ def train_regressor(dataset: TabularDataset, name: str, output: str, **settings)
     """
     spark = dataset.rows.sparkSession
     recipe = regressor_recipe(len(dataset.features), **settings)
-    run = fit(dataset.training_examples(), dataset.key, recipe)
+    run = fit(dataset.training_examples(), dataset.key, recipe, sizes=dataset.sizes)
     write_table(small_table(spark, _loss_curves(run), _LOSS_CURVES), f"{output}/curves")
     checkpoint = kept_checkpoint(run, name, **dataset.scaler_tensors())
     ModelStore(spark, f"{output}/model").publish(checkpoint)
     return run
 
 
-def held_out_error(dataset: TabularDataset, name: str, output: str) -> tuple[int, float]:
-    """The number of test rows, and the stored regressor's mean squared error in original units."""
+def held_out_error(dataset: TabularDataset, name: str, output: str) -> float:
+    """The stored regressor's mean squared error on the test rows, in original units."""
     checkpoint = ModelStore(dataset.rows.sparkSession, f"{output}/model").restore(name)
     rows = dataset.rows.where(F.col("split") == "test").withColumn("target", F.col(dataset.target))
     scored = score_regressor(rows, feature_vector(dataset.features), checkpoint)
-    errors = regressor_metrics(scored).collect()[0]
-    return errors.n_examples + errors.n_skipped, errors.mse
+    return regressor_metrics(scored).collect()[0].mse
 
 
 def search_regressor_settings(
@@ -104,7 +103,7 @@ def search_regressor_settings(
         regressor_recipe(len(dataset.features), width, share, learning_rate=rate, **settings)
         for width, share, rate in grid
     ]
-    runs = start_runs(examples, recipes)
+    runs = start_runs(dataset.sizes, recipes)
     train(examples, dataset.key, runs)
     curves = [(*point, *row) for point, run in zip(grid, runs) for row in _loss_curves(run)]
     write_table(small_table(spark, curves, f"{_SETTINGS}, {_LOSS_CURVES}"), f"{output}/curves")
@@ -112,7 +111,7 @@ def search_regressor_settings(
     chosen = min(runs, key=lambda run: math.inf if run.best_loss is None else run.best_loss)
     checkpoint = kept_checkpoint(chosen, name, **dataset.scaler_tensors())
     ModelStore(spark, f"{output}/model").publish(checkpoint)
-    _, test_mse = held_out_error(dataset, name, output)
+    test_mse = held_out_error(dataset, name, output)
     outcomes = [
         (*point, run.n_train, run.best_epoch, run.last_epoch, run.best_loss)
         + ((True, test_mse) if run is chosen else (False, None))

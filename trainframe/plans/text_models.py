@@ -13,6 +13,7 @@ from trainframe.kernels.runs import Run
 from trainframe.operators.distribution import SizedTable
 from trainframe.operators.epoch_choice import best_checkpoints
 from trainframe.operators.scoring import evaluate_classifiers, score_classifier
+from trainframe.operators.splits import split_sizes
 from trainframe.operators.training import kept_checkpoint, start_runs, text_recipe, train
 from trainframe.operators.vocabulary import encode_sequences
 from trainframe.plans.text_data import TextDataset, write_text_dataset
@@ -49,12 +50,21 @@ def train_text_classifier(
         dataset = write_text_dataset(texts, key, output, length)
     examples = dataset.examples.withColumnsRenamed({"indexes": "features", "label": "target"})
     recipe = text_recipe(length, dataset.vocabulary.n_rows, **settings)
-    run, attempts = journal.restore(recipe) if resuming else (*start_runs(examples, [recipe]), 0)
+
+    def publish(run: Run) -> None:
+        store.publish(kept_checkpoint(run, name), dataset.vocabulary.frame.drop("freq"))
+
+    if resuming:
+        run, attempts = journal.restore(recipe)
+        # A stop can fall within a publication, or between it and the epoch's entry in the journal.
+        if run.best_epoch and store.epochs(name) != [run.best_epoch]:
+            publish(run)
+    else:
+        (run,), attempts = start_runs(split_sizes(examples), [recipe]), 0
 
     def save_epoch(run: Run) -> None:
-        # The journal comes last: after a stop in between, the epoch and its publication repeat.
         if run.best_epoch == run.last_epoch:
-            store.publish(kept_checkpoint(run, name), dataset.vocabulary.frame.drop("freq"))
+            publish(run)
         journal.record(run, attempts + 1)
 
     train(examples, key, [run], save_epoch)

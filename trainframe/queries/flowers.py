@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trainframe.functions.logits import predict_class
 from trainframe.functions.numbers import all_finite
 from trainframe.operators.batches import batches_ordered
-from trainframe.operators.distribution import small_table
+from trainframe.operators.distribution import small_table, use_all_cores
 from trainframe.operators.epoch_choice import best_checkpoints
 from trainframe.operators.features import (
     feature_vector,
@@ -127,7 +127,7 @@ def flower_classifier_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flower_checkpoint_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved checkpoint's accuracy and loss on all labelled flowers, the best one marked."""
-    examples = _saved_class_examples(spark, sf_dir)
+    examples = use_all_cores(_saved_class_examples(spark, sf_dir), KEY)
     tensors = read_table(spark, sf_dir, "saved_tensors")
     scores = evaluate_classifiers(examples, F.col("features"), tensors, "flower")
     flagged = best_checkpoints(scores, "accuracy", run="network")

@@ -73,11 +73,10 @@ def approx_checkpoint_accuracy(
 ) -> DataFrame:
     """Every saved checkpoint's accuracy on one random sample; only that sample is tokenized."""
     corpus = Corpus(spark, sf_dir)
-    labelled = corpus.reviews().dropna(subset="label")
-    sample = corpus.sequences(sample_exact(labelled, KEY, sample_size))
-    tensors = corpus.table("saved_tensors")
+    drawn, n_labelled = sample_exact(corpus.reviews().dropna(subset="label"), KEY, sample_size)
+    sample, tensors = corpus.sequences(drawn), corpus.table("saved_tensors")
     scores = scoring.evaluate_classifiers(sample, F.col("indexes"), tensors, "review")
-    n_examples = F.lit(labelled.count()).cast("long").alias("n_examples")
+    n_examples = F.lit(n_labelled).cast("long").alias("n_examples")
     return scores.select("epoch", n_examples, F.col("n_examples").alias("n_sampled"), _accuracy())
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import all_finite, finite_or_null
+from trainframe.operators.distribution import use_all_cores
 from trainframe.operators.features import feature_vector, select_all_but_target
 from trainframe.operators.scaling import Scaler, scaler_fit, vector_scaler_apply, vector_scaler_fit
 from trainframe.operators.scoring import evaluate_regressors, score_regressor
@@ -124,7 +125,7 @@ def wine_regressor_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 def wine_checkpoint_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved checkpoint's error on all rated wines, the best one marked."""
     rated = _wines(spark, sf_dir).where(all_finite(WINE_COLUMNS))
-    examples = rated.withColumnRenamed("quality", "target")
+    examples = use_all_cores(rated, KEY).withColumnRenamed("quality", "target")
     tensors = read_table(spark, sf_dir, "saved_tensors")
     errors = evaluate_regressors(examples, feature_vector(WINE_FEATURES), tensors, "wine")
     rank = F.row_number().over(Window.partitionBy("network").orderBy(F.asc_nulls_last("mse"), "epoch"))

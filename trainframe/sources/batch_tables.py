@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainframe.operators.distribution import small_table
+from trainframe.operators.distribution import SizedTable, small_table
 from trainframe.workspace import marked_folders, write_marked
 
 
@@ -91,18 +91,26 @@ class UpsertTable(AppendTable):
         self, spark: SparkSession, path: str, schema: str, key: Sequence[str], absorb_every: int = 16
     ):
         super().__init__(spark, path, schema, absorb_every)
-        self.key = key
+        self.key, self._new_key = key, [f"_new_{name}" for name in key]
 
     def merged_with(self, added: DataFrame, *totals: Column) -> DataFrame:
-        """For each key in `added`, the `totals` over its added rows and its stored one."""
-        added = added.withColumn("_added", F.lit(True))
-        both = added.unionByName(self.read(), allowMissingColumns=True)
-        merged = both.groupBy(*self.key).agg(*totals, F.max("_added").alias("_added"))
-        return merged.where("_added").drop("_added")
+        """For each key in `added`, the `totals` over its one added row and its stored one.
+
+        Unless the batch has too many keys to broadcast, the table is only scanned, not shuffled.
+        """
+        if self.last_batch() >= 0:
+            sized = SizedTable.materialize(added)
+            keys = sized.frame.select(*self.key).toDF(*self._new_key)
+            keys = F.broadcast(keys) if sized.is_small else keys
+            stored = self.read().join(keys, self._same_key(), "left_semi")
+            added = sized.frame.unionByName(stored.select(*added.columns))
+        return added.groupBy(*self.key).agg(*totals)
+
+    def _same_key(self) -> Column:
+        pairs = zip(self.key, self._new_key)
+        return reduce(operator.and_, [F.col(old).eqNullSafe(F.col(new)) for old, new in pairs])
 
     def _combine(self, rows: DataFrame, settled: int) -> DataFrame:
         newest = rows.where(F.col("_batch") > settled).groupBy(*self.key).agg(F.max("_batch"))
-        newest = newest.toDF(*[f"_new_{name}" for name in self.key], "_newest")
-        same_key = [F.col(name).eqNullSafe(F.col(f"_new_{name}")) for name in self.key]
-        replaced = reduce(operator.and_, same_key, F.col("_batch") < F.col("_newest"))
-        return rows.join(newest, replaced, "left_anti")
+        replaced = self._same_key() & (F.col("_batch") < F.col("_newest"))
+        return rows.join(newest.toDF(*self._new_key, "_newest"), replaced, "left_anti")

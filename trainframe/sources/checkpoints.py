@@ -6,10 +6,12 @@ too: `input_mean`, `input_scale`, `target_mean` and `target_scale`.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from trainframe.workspace import exists
 TENSOR_COLUMNS = ("network", "epoch", "tensor", "shape", "numbers")
 
 # Every task that scores needs one whole checkpoint in memory, so a larger one is refused.
-MAX_CHECKPOINT_BYTES = 512 * 2**20
+MAX_TENSORS = 32
+MAX_TENSOR_SIZE = 2**22
 
 
 @dataclass(frozen=True)
@@ -65,41 +68,48 @@ def as_table(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
 def load_checkpoint(tensors: DataFrame, network: str, epoch: int | None = None) -> Checkpoint:
     """Load a network's checkpoint of `epoch`, by default its latest. A missing one is an error."""
     chosen = tensors if epoch is None else tensors.where(F.col("epoch") == epoch)
-    sizes = _checkpoint_sizes(chosen, network).orderBy(F.desc("epoch")).take(1)
-    if not sizes:
+    rows = _bounded(chosen, network).orderBy(F.desc("epoch")).limit(MAX_TENSORS + 1).toArrow()
+    if not len(rows):
         at = "" if epoch is None else f" at epoch {epoch}"
         raise LookupError(f"there is no checkpoint of the network '{network}'{at}")
-    return _load(tensors, network, sizes)[0]
+    return _assemble(rows, network, rows["epoch"][0].as_py())
 
 
 def load_in_groups(tensors: DataFrame, network: str) -> Iterator[list[Checkpoint]]:
     """Load all checkpoints of a network by epoch, as many at a time as may be broadcast."""
-    limit, group = broadcast_limit(tensors.sparkSession), []
-    for size in sorted(_checkpoint_sizes(tensors, network).collect()):
-        if group and sum(n_bytes for _, n_bytes in (*group, size)) > limit:
-            yield _load(tensors, network, group)
-            group = []
-        group.append(size)
-    if not group:
+    limit, groups = broadcast_limit(tensors.sparkSession), []
+    for epoch, n_bytes in sorted(_checkpoint_sizes(tensors, network)):
+        if not groups or sum(groups[-1].values()) + n_bytes > limit:
+            groups.append({})
+        groups[-1][epoch] = n_bytes
+    if not groups:
         raise LookupError(f"there is no checkpoint of the network '{network}'")
-    yield _load(tensors, network, group)
+    for group in groups:
+        rows = _bounded(tensors, network).where(F.col("epoch").isin(*group)).toArrow()
+        yield [_assemble(rows, network, epoch) for epoch in group]
 
 
-def _checkpoint_sizes(tensors: DataFrame, network: str) -> DataFrame:
+def _checkpoint_sizes(tensors: DataFrame, network: str) -> list[tuple[int, int]]:
+    """The epoch and the bytes of each of a network's checkpoints."""
     own = tensors.where(F.col("network") == network)
-    return own.groupBy("epoch").agg(F.sum(F.size("numbers")) * 4)
+    return own.groupBy("epoch").agg(F.sum(F.size("numbers")) * 4).collect()
 
 
-def _load(tensors: DataFrame, network: str, sizes: Sequence[tuple[int, int]]) -> list[Checkpoint]:
-    if any(n_bytes > MAX_CHECKPOINT_BYTES for _, n_bytes in sizes):
-        raise ValueError(f"a checkpoint of '{network}' exceeds {MAX_CHECKPOINT_BYTES} bytes")
-    checkpoints = {epoch: Checkpoint(network, epoch, {}) for epoch, _ in sizes}
-    wanted = (F.col("network") == network) & F.col("epoch").isin(*checkpoints)
-    rows = tensors.where(wanted).select(*TENSOR_COLUMNS[1:]).toArrow()
-    for epoch, name, shape, numbers in zip(*rows.columns):
-        tensor = numbers.values.to_numpy().reshape(shape.as_py())
-        checkpoints[epoch.as_py()].tensors[name.as_py()] = tensor
-    return list(checkpoints.values())
+def _bounded(tensors: DataFrame, network: str) -> DataFrame:
+    """A network's tensors, with null in place of the numbers of an oversized one."""
+    numbers = F.when(F.size("numbers") <= MAX_TENSOR_SIZE, F.col("numbers"))
+    return tensors.where(F.col("network") == network).withColumn("numbers", numbers)
+
+
+def _assemble(rows: pa.Table, network: str, epoch: int) -> Checkpoint:
+    own = rows.filter(pc.equal(rows["epoch"], epoch))
+    if len(own) > MAX_TENSORS or own["numbers"].null_count:
+        raise ValueError(f"the checkpoint of '{network}' at epoch {epoch} is too large to load")
+    tensors = {
+        name.as_py(): numbers.values.to_numpy().reshape(shape.as_py())
+        for name, shape, numbers in zip(own["tensor"], own["shape"], own["numbers"])
+    }
+    return Checkpoint(network, epoch, tensors)
 
 
 class ModelStore:
@@ -119,7 +129,7 @@ class ModelStore:
         """
         rows = tensors.dropDuplicates(["network", "epoch", "tensor"])
         for network, dictionary in dictionaries.items():
-            epochs = [epoch for epoch, _ in _checkpoint_sizes(tensors, network).collect()]
+            epochs = [epoch for epoch, _ in _checkpoint_sizes(tensors, network)]
             rows = _with_dictionary(rows, dictionary, network, epochs)
         self._write(rows, "dynamic")
 
@@ -131,6 +141,12 @@ class ModelStore:
         """Make a checkpoint the only one in the store."""
         self._write(self._rows_of(checkpoint, dictionary), "static")
 
+    def epochs(self, network: str) -> list[int]:
+        """The epochs of which a network has a checkpoint here."""
+        if not exists(self.spark, self.path):
+            return []
+        return sorted(epoch for epoch, _ in _checkpoint_sizes(self.tensors(), network))
+
     def restore(self, network: str, epoch: int | None = None) -> Checkpoint:
         """Load one checkpoint, by default the latest. A missing one raises `LookupError`."""
         return load_checkpoint(self.tensors(), network, epoch)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,24 +181,31 @@ def _parse(
     has_header: bool = True,
 ) -> DataFrame:
     body = F.slice("_records", 2, F.size("_records")) if has_header else F.col("_records")
+    texts = [name for name in positions if name not in numbers]
     files = opened.select(
         *FILE_COLUMNS,
         _file_fault(faults).alias("reason"),
-        F.array(*positions.values()).alias("_positions"),
+        F.array(*map(positions.get, numbers)).cast("array<int>").alias("_number_at"),
+        F.array(*map(positions.get, texts)).alias("_text_at"),
         (F.size("_header") if has_header else F.lit(len(positions))).alias("_width"),
         body.alias("_body"),
     )
     lines = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_body")))
     too_wide = F.when(F.size("_fields") > F.col("_width"), "too_many_fields")
-    records = (
+    # One loop over all numbers keeps the generated code below the size that the JVM compiles.
+    floats = F.transform("_number_at", lambda at: csv_text.field_float(F.get("_fields", at)))
+    values = {name: F.col("_floats")[i] for i, name in enumerate(numbers)} | {
+        name: csv_text.field_value(F.get("_fields", F.col("_text_at")[i]))
+        for i, name in enumerate(texts)
+    }
+    return (
         files.select("*", lines.alias("_index", "_record"))
         .withColumn("_fields", csv_text.fields(F.col("_record"), separator))
+        .withColumn("_floats", floats)
         .select(
             *FILE_COLUMNS,
             (F.col("_index").cast("long") + 1).alias("record_no"),
             F.coalesce("reason", too_wide).alias("reason"),
-            *[F.expr(f"get(_fields, _positions[{i}])").alias(n) for i, n in enumerate(positions)],
+            *[values[name].alias(name) for name in positions],
         )
     )
-    texts = {n: csv_text.field_value(F.col(n)) for n in positions if n not in numbers}
-    return records.withColumns(texts | {n: csv_text.field_float(F.col(n)) for n in numbers})

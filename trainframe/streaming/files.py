@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainframe.functions.text import sentiment_label
+from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.features import feature_vector
 from trainframe.operators.scoring import score_regressor
 from trainframe.sources.batch_tables import AppendTable, UpsertTable
 from trainframe.sources.checkpoints import Checkpoint
 from trainframe.sources.datasets import parse_labelled_reviews, parse_wines
-from trainframe.sources.deliveries import FILE_COLUMNS, REJECTS_SCHEMA, accepted, rejected
+from trainframe.sources.deliveries import (
+    FILE_COLUMNS,
+    RECORD_KEY,
+    REJECTS_SCHEMA,
+    accepted,
+    rejected,
+)
 from trainframe.sources.tables import WINE_FEATURES
 from trainframe.streaming.job import StreamJob, for_all_cores
-from trainframe.workspace import materialize
+from trainframe.workspace import cached
 
 
 class ReviewFileUpsert(StreamJob):
@@ -33,20 +42,24 @@ class ReviewFileUpsert(StreamJob):
         self.reviews = UpsertTable(spark, f"{output}/reviews", records, ["file_name"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_labelled_reviews(for_all_cores(rows, "file_id")))
-        self.rejected.write(rejected(parsed), batch)
-        of_accepted_files = F.col("record_no").isNotNull() | F.col("reason").isNull()
-        arrived = parsed.where(of_accepted_files).select(*FILE_COLUMNS).distinct()
-        self.deliveries.write(arrived, batch)
-        current = (
-            self.deliveries.read()
-            .groupBy("file_name")
-            .agg(F.max(F.struct("modified_at", "file_id"))["file_id"].alias("file_id"))
-        )
-        # A row without a record number makes a delivery replace the others even if it is empty.
-        kept = parsed.where(F.col("reason").isNull()).unionByName(arrived, allowMissingColumns=True)
-        winners = kept.join(current, "file_id", "left_semi")
-        self.reviews.write(winners.withColumn("label", sentiment_label(F.col("label"))), batch)
+        with cached(parse_labelled_reviews(for_all_cores(rows, "file_id"))) as parsed:
+            self.rejected.write(rejected(parsed), batch)
+            of_accepted_file = F.col("record_no").isNotNull() | F.col("reason").isNull()
+            is_first_row = F.coalesce("record_no", F.lit(1)) == 1
+            arrived = parsed.where(of_accepted_file & is_first_row).select(*FILE_COLUMNS)
+            self.deliveries.write(arrived, batch)
+            # A row without a record number lets even an empty delivery replace the others.
+            versions = parsed.where(F.col("reason").isNull()).unionByName(arrived, True)
+            winners = lookup(versions, self._current(arrived), "file_id", RECORD_KEY, "left_semi")
+            self.reviews.write(winners.withColumn("label", sentiment_label(F.col("label"))), batch)
+
+    def _current(self, arrived: DataFrame) -> SizedTable:
+        """The `file_id` of the current delivery of each file name in `arrived`."""
+        names = SizedTable.materialize(arrived.select("file_name").distinct())
+        rivals = lookup(self.deliveries.read(), names, "file_name", ["file_id"], "left_semi")
+        latest = F.max(F.struct("modified_at", "file_id"))["file_id"].alias("file_id")
+        # One id for each name takes no more room than the names did.
+        return replace(names, frame=rivals.groupBy("file_name").agg(latest).drop("file_name"))
 
     def result(self) -> DataFrame:
         return self.reviews.read().where(F.col("record_no").isNotNull())
@@ -63,10 +76,10 @@ class WineFileScoring(StreamJob):
         self.predictions = AppendTable(spark, f"{output}/predictions", schema)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        parsed = materialize(parse_wines(for_all_cores(rows, "file_id")))
-        self.rejected.write(rejected(parsed), batch)
-        scored = score_regressor(accepted(parsed), feature_vector(WINE_FEATURES), self.checkpoint)
-        self.predictions.write(scored, batch)
+        with cached(parse_wines(for_all_cores(rows, "file_id"))) as parsed:
+            self.rejected.write(rejected(parsed), batch)
+            features = feature_vector(WINE_FEATURES)
+            self.predictions.write(score_regressor(accepted(parsed), features, self.checkpoint), batch)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

@@ -14,7 +14,7 @@ from trainframe.plans.text_models import classify_texts
 from trainframe.sources.batch_tables import AppendTable, UpsertTable
 from trainframe.sources.checkpoints import Checkpoint
 from trainframe.streaming.job import StreamJob, for_all_cores
-from trainframe.workspace import materialize
+from trainframe.workspace import cached
 
 _KEY = ["review_id"]
 _SECONDS_PER_DAY = 86_400
@@ -49,8 +49,11 @@ class ReviewScoring(StreamJob):
             sentiment_label(F.col("label")).alias("label"),
             "tokens",
         )
-        scored = materialize(classify_texts(texts, _KEY, self.checkpoint, self.vocabulary))
-        self.scores.write(scored, batch)
+        with cached(classify_texts(texts, _KEY, self.checkpoint, self.vocabulary)) as scored:
+            self.scores.write(scored, batch)
+            self.daily.write(self._new_totals(scored), batch)
+
+    def _new_totals(self, scored: DataFrame) -> DataFrame:
         counts = {
             "n_reviews": F.count("*"),
             "n_positive": F.count_if(F.col("predicted") == 1),
@@ -59,8 +62,7 @@ class ReviewScoring(StreamJob):
         }
         added = scored.groupBy("posted_on").agg(*[n.alias(name) for name, n in counts.items()])
         totals = self.daily.merged_with(added, *[F.sum(name).alias(name) for name in counts])
-        accuracy = percent(F.col("n_correct"), F.col("n_labelled"))
-        self.daily.write(totals.withColumn("accuracy", accuracy), batch)
+        return totals.withColumn("accuracy", percent(F.col("n_correct"), F.col("n_labelled")))
 
     def result(self) -> DataFrame:
         return self.daily.read()
