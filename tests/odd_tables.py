@@ -33,7 +33,8 @@ def _deliveries() -> list[tuple]:
             b"1,2,3,4,caf\xe9\n",
             b'\n\r\n""\n \n,,,,\n,,,,,\n1,2\n"1","2","3","4","a ""b"",\r\nc"',
             b"1e39,-1e-50,+.5,5.,x\n NaN,inf,0x10,1_0, x \n\t1,1 1,1e,.,NA\n",
-            '５,"5,1",5.1f," 5.1 ",\\\n1.00000005960464477539062500001,"1\n",-0,1E+2,\ufeff\n'.encode(),
+            '５,"5,1",5.1f," 5.1 ",\\\n'.encode(),
+            '1.00000005960464477539062500001,"1\n",-0,1E+2,\ufeff\n'.encode(),
             b'"5.1";"3,5";"1.4";"0.2";"olumira"\n5,1;3.5;1.4;0.2;olumira\n',
         ],
         "wines": [
@@ -46,7 +47,8 @@ def _deliveries() -> list[tuple]:
         "raw_reviews": [
             b"only\n1\n",
             b",\n1,a\n",
-            b'a,b,c\n1," x\r\n\r\ny\r",z\n"",""\n1\n0,NA,,\n0,null\n1,\\\n1,"\\"""\n#,\x00\n#,""""\n',
+            b'a,b,c\n1," x\r\n\r\ny\r",z\n"",""\n1\n0,NA,,\n0,null\n'
+            b'1,\\\n1,"\\"""\n#,\x00\n#,""""\n',
         ],
         "labelled_reviews": [
             None,
@@ -106,7 +108,8 @@ def _odd_rows(words: list[str]) -> dict[str, list[tuple]]:
         903: [nan] * 17 + [0.1],
         904: [inf, -inf, 0.0, None],
     }
-    logits = [[1, 3, 3], [-0.0, 0.0], [0.0, -0.0], [1000, 0], [], None, [1, None], [nan, 1], [-inf, 1]]
+    logits = [[1, 3, 3], [-0.0, 0.0], [0.0, -0.0], [1000, 0]]
+    logits += [[], None, [1, None], [nan, 1], [-inf, 1]]
     return {
         "reviews": [
             (LOWEST, "0", "first of all first", None, None),
@@ -170,7 +173,7 @@ def _odd_rows(words: list[str]) -> dict[str, list[tuple]]:
         ],
         "class_outputs": [
             *[(901, 1, n, "val", 1, scores) for n, scores in enumerate(logits)] * 2,
-            *[(902, 1, n, "test", label, [3e38, -3e38]) for n, label in enumerate([-1, 1, 2, None])],
+            *[(902, 1, n, "test", own, [3e38, -3e38]) for n, own in enumerate([-1, 1, 2, None])],
         ],
         "value_outputs": [
             (run, 1, n, split, target, 0.5)

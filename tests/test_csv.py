@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -50,9 +51,11 @@ def folder_records(folder: Path) -> list[tuple]:
 
 @pytest.mark.parametrize("dataset", READERS)
 def test_readers_agree_with_the_csv_module(spark, odd_dir, dataset, output):
-    assert_same_rows(READERS[dataset](spark, odd_dir, output), plain.csv_records(odd_dir, dataset), 0)
+    found = READERS[dataset](spark, odd_dir, output)
+    assert_same_rows(found, plain.csv_records(odd_dir, dataset), 0)
     report = spark.read.parquet(f"{output}/rejected").collect()
-    refused = {f["file_id"] for f in plain.deliveries(odd_dir, dataset) if plain.file_records(f) is None}
+    delivered = plain.deliveries(odd_dir, dataset)
+    refused = {file["file_id"] for file in delivered if plain.file_records(file) is None}
     assert {row.file_id for row in report if row.record_no is None} == refused
     assert {row.reason for row in report if row.record_no} == {"too_many_fields"}
 
@@ -67,8 +70,9 @@ def test_file_check(spark, odd_dir):
     for file in plain.deliveries(odd_dir, "labelled_reviews"):
         encoding, records = plain.open_csv(file["content"], encodings=("UTF-8", "GBK"))
         text, label = plain.alias_columns(records[0] if records else [])
-        needs = {"undecodable": encoding, "empty": records, "no_text_column": text}
-        status = next((s for s, met in (needs | {"no_label_column": label}).items() if not met), "ok")
+        needs = {"undecodable": encoding, "empty": records}
+        needs |= {"no_text_column": text, "no_label_column": label}
+        status = next((fault for fault, met in needs.items() if not met), "ok")
         good = plain.file_records(file)
         counts = (None, None) if good is None else (len(good), len(records) - 1 - len(good))
         expected.append((file["file_id"], encoding, text, label, status, *counts))
@@ -94,6 +98,17 @@ def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
     assert rows_of(deliveries.rejected(parsed)) == [(0, "0.csv", 2, "too_many_fields")]
 
 
+def test_the_records_of_a_long_file_are_shared_among_tasks(spark):
+    records = [(n % 2, f"{random.Random(n).getrandbits(256):x}\n") for n in range(80_000)]
+    content = as_csv([("a", "b"), *records]).encode()
+    assert len(content) > deliveries.LONG_FILE_BYTES
+    parsed = datasets.parse_raw_reviews(deliveries_of(spark, [content, b"a,b\n1,short"]))
+    found = rows_of(deliveries.accepted(parsed).withColumn("task", F.spark_partition_id()))
+    expected = [(0, n, str(label), text) for n, (label, text) in enumerate(records, 1)]
+    assert_same_rows([row[:-1] for row in found], [*expected, (1, 1, "1", "short")])
+    assert max(Counter(row[-1] for row in found).values()) < len(found) / 2
+
+
 def test_plain_files_are_numbered_in_path_order(spark, tmp_path, either_way):
     (tmp_path / "deeper").mkdir()
     (tmp_path / "b c.csv").write_bytes("评论,情感\n很差,负面\n".encode("gbk"))
@@ -116,7 +131,7 @@ def test_split_folders_give_back_every_awkward_text(spark, output):
     labels = random.Random(0).sample(values, len(values))
     rows = [(("train", "test")[n % 2], *pair) for n, pair in enumerate(zip(labels, values))]
     rows += [("train", "", None), ("train", "label", "review")]
-    frame = spark.createDataFrame([*rows, (None, "1", "set aside")], "split string, label string, review string")
+    frame = spark.createDataFrame([*rows, (None, "1", "set aside")], ["split", "label", "review"])
     csv_folders.split_csv_sink(frame, ["label", "review"], output)
 
     expected = [(split, label or None, text or None) for split, label, text in rows]

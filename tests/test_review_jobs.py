@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -27,7 +28,7 @@ def test_split_job_replaces_an_unfinished_export(spark, odd_dir, output):
     labels = [row[2] for row in plain.csv_records(odd_dir, "raw_reviews")]
     sizes = plain.stratified_sizes(labels, three_way=True)
     totals = Counter(split for split, _ in sizes.elements())
-    expected = [(split, label, n, totals[split], sizes.total()) for (split, label), n in sizes.items()]
+    expected = [(*group, n, totals[group[0]], sizes.total()) for group, n in sizes.items()]
     assert_same_rows(files.review_split_job(spark, odd_dir, output), expected)
     assert spark.read.parquet(f"{output}/set_aside").count() == len(labels) - sizes.total()
     assert Path(output, "notes.txt").exists()
@@ -41,7 +42,8 @@ def test_sentiment_job_is_the_same_with_and_without_a_stop(spark, medium_dir, ou
     assert {row[1:4] for row in epochs} == {(sizes["train"], sizes["val"], sizes["test"])}
     assert epochs[-1].train_loss < epochs[0].train_loss
     accuracies = [0] + [row.val_accuracy for row in epochs]
-    assert [row.saved for row in epochs] == [accuracies[n] > max(accuracies[:n]) for n in range(1, 11)]
+    new_bests = [accuracies[n] > max(accuracies[:n]) for n in range(1, 11)]
+    assert [row.saved for row in epochs] == new_bests
     store = ModelStore(spark, f"{output}/model")
     kept = store.restore("review")
     assert kept.epoch == accuracies.index(max(accuracies))
@@ -55,8 +57,8 @@ def test_sentiment_job_is_the_same_with_and_without_a_stop(spark, medium_dir, ou
 
 def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkeypatch):
     def run(name, source=table_path(small_dir, "csv_files"), **options):
-        output = str(tmp_path / name)
-        return rows_of(jobs.review_sentiment(spark, source, output, tokenize, **{"epochs": 3} | options))
+        output, options = str(tmp_path / name), {"epochs": 3} | options
+        return rows_of(jobs.review_sentiment(spark, source, output, tokenize, **options))
 
     def written(name):
         return {path: path.stat().st_mtime_ns for path in (tmp_path / name).rglob("*")}
@@ -80,6 +82,12 @@ def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkey
     with pytest.raises(ValueError, match="other settings"):
         run("stopped", resume=True, learning_rate=0.5)
     assert written("stopped") == before
+
+    store = ModelStore(spark, str(tmp_path / "stopped" / "model"))
+    best = store.restore("review")
+    store.publish(replace(best, epoch=99))
+    assert_same_rows(run("stopped", resume=True), undisturbed, 0)
+    assert store.epochs("review") == [best.epoch]
     assert len(run("stopped", epochs=1)) == 1
 
 
@@ -91,6 +99,7 @@ def test_network_beats_the_commoner_label(spark, medium_dir, output):
     texts = found.review_id.map(lambda review_id: reviews[review_id]["review"] or "")
     assert (found.predicted.groupby(texts).nunique() == 1).all()
     test = found[found.split == "test"]
-    assert (test.predicted == test.label).mean() >= test.label.value_counts(normalize=True).max() + 0.05
+    accuracy = (found.predicted == found.label).groupby(found.split).mean()
+    assert accuracy["test"] >= test.label.value_counts(normalize=True).max() + 0.05
     best = max(row.val_accuracy for row in EpochJournal(spark, output).history().collect())
-    assert 100 * (found.predicted == found.label)[found.split == "val"].mean() == pytest.approx(best)
+    assert 100 * accuracy["val"] == pytest.approx(best)

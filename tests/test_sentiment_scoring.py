@@ -59,7 +59,8 @@ def test_the_best_checkpoint_replaces_the_published_one(spark, odd_dir, logits,
     assert_same_rows(sentiment.review_checkpoint_selection(spark, odd_dir, output), expected)
     published = store.restore("review")
     assert published.epoch == saved[-1]
-    assert_same_rows(store.dictionary(published, "t", "i"), read_table(spark, odd_dir, "saved_vocab"))
+    vocabulary = store.dictionary(published, "token", "token_index")
+    assert_same_rows(vocabulary, read_table(spark, odd_dir, "saved_vocab"))
 
 
 def test_without_examples_nothing_is_published(spark, empty_dir, output):
@@ -122,10 +123,10 @@ def test_saving_replaces_only_that_checkpoint(spark, small_dir, output):
     latest = store.restore("flower")
     store.save(replace(latest, tensors={"only": np.ones(2)}), spark.createDataFrame([("new", 0)]))
 
-    is_latest = f"network = 'flower' and epoch = {latest.epoch}"
+    others = f"network <> 'flower' or epoch <> {latest.epoch}"
     assert list(store.restore("flower", latest.epoch).tensors) == ["only"]
     assert rows_of(store.dictionary(latest, "name", "number")) == [("new", 0)]
-    assert_same_rows(store.tensors().where(f"not ({is_latest})"), tensors.where(f"not ({is_latest})"), 0)
+    assert_same_rows(store.tensors().where(others), tensors.where(others), 0)
     for network, epoch in (("flower", 1000), ("review", None)):
         with pytest.raises(LookupError, match="no checkpoint"):
             store.restore(network, epoch)

@@ -100,7 +100,8 @@ def test_membership_depends_on_the_seed_alone(spark):
 
 def test_every_id_range_gets_its_share(spark):
     divided = splits.split_random(spark.range(20_000), ["id"])
-    shares = divided.groupBy(F.floor(F.col("id") / 1000)).agg(F.avg((F.col("split") == "test").cast("int")))
+    is_test = (F.col("split") == "test").cast("int")
+    shares = divided.groupBy(F.floor(F.col("id") / 1000)).agg(F.avg(is_test))
     assert all(abs(share - 0.2) < 0.07 for _, share in shares.collect())
 
 

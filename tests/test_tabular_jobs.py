@@ -1,4 +1,4 @@
-"""The flower and wine jobs from end to end, judged on rows they never trained on."""
+"""The flower and wine jobs from end to end, measured on rows they never trained on."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.tables import FLOWER_FEATURES, WINE_COLUMNS, WINE_FEATURES
 
 
+def complete_rows(folder, table, columns):
+    return [row for row in table_rows(folder, table) if plain.all_finite(row, columns)]
+
+
 def standardized(rows, columns, is_train):
     values = np.array([[row[name] for name in columns] for row in rows])
     train = values[np.array(is_train)]
@@ -31,13 +35,16 @@ def test_flower_dataset(spark, odd_dir, output):
     found = rows_of(flowers.flower_dataset_prepare(spark, odd_dir, output))
     split, everything = {row[0]: row[1] for row in found}, table_rows(odd_dir, "flowers")
     measured = [row for row in everything if plain.all_finite(row, FLOWER_FEATURES)]
-    kept = [row | {"split": split[row["flower_id"]]} for row in measured if row["flower_id"] in split]
+    kept = [r | {"split": split[r["flower_id"]]} for r in measured if r["flower_id"] in split]
     sizes = plain.stratified_sizes([row["species"] for row in measured], three_way=False)
     assert Counter((row["split"], row["species"]) for row in kept) == sizes
 
     names = sorted({row["species"] for row in kept})
     features = standardized(kept, FLOWER_FEATURES, [row["split"] == "train" for row in kept])
-    expected = [(r["flower_id"], r["split"], names.index(r["species"]), x) for r, x in zip(kept, features)]
+    expected = [
+        (row["flower_id"], row["split"], names.index(row["species"]), x)
+        for row, x in zip(kept, features)
+    ]
     assert_same_rows(found, expected)
     assert_same_rows(spark.read.parquet(f"{output}/classes"), zip(names, range(len(names))))
     assert spark.read.parquet(f"{output}/scaler").count() == 4
@@ -50,7 +57,8 @@ def test_wine_dataset(spark, odd_dir, output):
     kept = [row for row in everything if plain.all_finite(row, WINE_COLUMNS)]
     assert Counter(split.values()) == three_way_sizes(len(kept))
     values = standardized(kept, WINE_COLUMNS, [split[row["wine_id"]] == "train" for row in kept])
-    assert_same_rows(found, [(r["wine_id"], split[r["wine_id"]], x[:-1], x[-1]) for r, x in zip(kept, values)])
+    expected = [(r["wine_id"], split[r["wine_id"]], x[:-1], x[-1]) for r, x in zip(kept, values)]
+    assert_same_rows(found, expected)
     reasons = [
         (row["wine_id"], "no_target" if plain.all_finite(row, WINE_FEATURES) else "missing_feature")
         for row in everything
@@ -86,23 +94,24 @@ def test_wine_job_tests_its_best_epoch(spark, medium_dir, output):
     assert (result.best_epoch, result.last_epoch) == (best, stop or 200)
     assert len(result.train_losses) == len(result.val_losses) == result.last_epoch
     assert result.test_mse <= 0.65 * np.var(quality)
-    assert rows_of(spark.read.parquet(f"{output}/curves").where("is_best").select("epoch")) == [(best,)]
+    marked = spark.read.parquet(f"{output}/curves").where("is_best")
+    assert rows_of(marked.select("epoch")) == [(best,)]
     assert ModelStore(spark, f"{output}/model").restore("wine").epoch == best
 
 
 def test_reloaded_classifier_scores_as_it_did_in_training(spark, medium_dir, output):
     found = flowers.flower_classifier_fit(spark, medium_dir, output).toPandas()
-    measured = [r for r in table_rows(medium_dir, "flowers") if plain.all_finite(r, FLOWER_FEATURES)]
+    measured = complete_rows(medium_dir, "flowers", FLOWER_FEATURES)
     assert sorted(found.flower_id) == sorted(row["flower_id"] for row in measured)
     assert found.predicted_species.notna().all() and found.split[found.species.isna()].isna().all()
     accuracy = (found.species == found.predicted_species)[found.split == "test"].mean()
     assert accuracy >= 0.88
-    assert accuracy == spark.read.parquet(f"{output}/curves").where("epoch = 50").first().test_accuracy
+    assert accuracy == max(spark.read.parquet(f"{output}/curves").collect()).test_accuracy
 
 
 def test_reloaded_regressor_is_the_best_epoch_and_not_the_last(spark, medium_dir, output):
     found = wines.wine_regressor_fit(spark, medium_dir, output).toPandas()
-    assert len(found) == sum(plain.all_finite(r, WINE_FEATURES) for r in table_rows(medium_dir, "wines"))
+    assert len(found) == len(complete_rows(medium_dir, "wines", WINE_FEATURES))
     assert found.prediction.notna().all() and (found.split.isna() == found.quality.isna()).all()
     errors = ((found.prediction - found.quality) ** 2).groupby(found.split).mean()
     variances = found.quality.astype(float).groupby(found.split).var(ddof=0)
@@ -126,7 +135,7 @@ def test_search_tests_only_the_lowest_validation_loss(spark, medium_dir, output)
 
 def test_wineries_beat_their_own_mean(spark, medium_dir):
     found = wines.wine_regressor_per_winery(spark, medium_dir).toPandas()
-    usable = [r for r in table_rows(medium_dir, "wines") if plain.all_finite(r, [*WINE_COLUMNS, "winery_id"])]
+    usable = complete_rows(medium_dir, "wines", [*WINE_COLUMNS, "winery_id"])
     assert dict(zip(found.winery_id, found.n_wines)) == Counter(row["winery_id"] for row in usable)
     assert found[found.n_wines < 100].iloc[:, 2:].isna().all(axis=None)
     big = found[found.n_wines >= 100]

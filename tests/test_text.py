@@ -54,13 +54,15 @@ def test_cuts_are_the_likeliest_of_all_readings(lexicon, runs):
     trie = build_trie(pa.array(list(lexicon), pa.string()), log_prob, -math.log(rule.total))
     # Arrow hands over slices, so the batch does not start at its buffer's first byte.
     batch = pa.array(["skipped", *runs], pa.string())[1:]
-    assert cut_words(trie, batch).to_pylist() == [rule.likeliest(rule.all_readings(r)) for r in runs]
+    expected = [rule.likeliest(rule.all_readings(run)) for run in runs]
+    assert cut_words(trie, batch).to_pylist() == expected
 
 
 def test_words_and_runs_have_no_length_limit(spark, either_way):
     long_word = "".join(map(chr, range(0x5000, 0x5000 + 300)))
     lexicon = spark.createDataFrame([(long_word, 1), ("哈哈", 9)], LEXICON)
-    rows = spark.createDataFrame([(1, "哈" * 5001), (2, f"ab{long_word}c"), (3, "d")], ["id", "text"])
+    raw = [(1, "哈" * 5001), (2, f"ab{long_word}c"), (3, "d")]
+    rows = spark.createDataFrame(raw, ["id", "text"])
     cut = word_segmenter(lexicon)(rows, ["id"], "text").select("id", "tokens")
     assert_same_rows(cut, [(1, ["哈哈"] * 2500 + ["哈"]), (2, ["ab", long_word, "c"]), (3, ["d"])])
 
@@ -127,8 +129,9 @@ def test_document_dataset_and_its_summary(spark, odd_dir):
     found = rows_of(texts.document_dataset_prepare(spark, odd_dir))
     split = {row[0]: row[1] for row in found}
     tokens = {d["doc_id"]: plain.characters(d["text"]) for d in table_rows(odd_dir, "documents")}
-    labels = {r["doc_id"]: r["quality"] for r in table_rows(odd_dir, "labels") if r["doc_id"] in tokens}
-    assert Counter(row[1:3] for row in found) == plain.stratified_sizes(labels.values(), True)
+    labels = {r["doc_id"]: r["quality"] for r in table_rows(odd_dir, "labels")}
+    sizes = plain.stratified_sizes(map(labels.get, tokens), three_way=True)
+    assert Counter(row[1:3] for row in found) == sizes
     numbers = plain.vocabulary(tokens[doc] for doc in split if split[doc] == "train")
     expected, totals = [], {}
     for doc in split:
@@ -172,8 +175,8 @@ def test_withheld_words_are_found_again(spark):
 def test_new_words_are_missing_from_the_lexicon_and_lose_no_text(spark, odd_dir):
     found = {row.word for row in texts.review_new_words(spark, odd_dir).collect()}
     assert found and not found & plain.segmenter(odd_dir).freq.keys()
-    cut = {row[0]: row.tokens for row in texts.review_unknown_word_segment(spark, odd_dir).collect()}
-    cleaned = {review["review_id"]: plain.clean(review["review"]) for review in plain.reviews(odd_dir)}
+    cut = dict(rows_of(texts.review_unknown_word_segment(spark, odd_dir).drop("n_tokens")))
+    cleaned = {r["review_id"]: plain.clean(r["review"]) for r in plain.reviews(odd_dir)}
     assert {review_id: "".join(tokens) for review_id, tokens in cut.items()} == cleaned
     used = {token for tokens in cut.values() for token in tokens}
     assert len(found & used) > 0.9 * len(found)

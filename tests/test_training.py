@@ -41,16 +41,27 @@ def test_one_shard_is_sequential_training(spark):
 
 
 def test_many_shards_learn_and_give_the_same_bits_on_any_layout(spark):
-    recipe, table = training.regressor_recipe(2, epochs=4, learning_rate=0.01), examples(spark, 20_000)
+    recipe = training.regressor_recipe(2, epochs=4, learning_rate=0.01)
+    table = examples(spark, 20_000)
     first = training.fit(table, ["id"], recipe, shards=shards.FAN_IN + 3)
     assert first.best_loss < 0.2
-    other = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    other = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
     with configured(spark, other):
         second = training.fit(table.repartition(5), ["id"], recipe, shards=shards.FAN_IN + 3)
     assert first.train_losses == second.train_losses
     assert (first.best_weights == second.best_weights).all()
 
 
+def test_losing_every_cached_shard_after_each_epoch_changes_nothing(spark):
+    recipe, table = training.regressor_recipe(2, epochs=3, stepwise=True), examples(spark, 1000)
+    runs = training.start_runs({"train": 600, "val": 200}, [recipe], shards=4)
+    training.train(table, ["id"], runs, on_progress=lambda run: spark.catalog.clearCache())
+    assert (runs[0].state == training.fit(table, ["id"], recipe, shards=4).state).all()
+
+
 def test_runs_that_share_passes_do_not_affect_each_other(spark):
     table = examples(spark, 1000)
     recipes = [training.regressor_recipe(2, hidden, epochs=n) for hidden, n in ((4, 2), (8, 6))]
@@ -61,10 +72,14 @@ def test_runs_that_share_passes_do_not_affect_each_other(spark):
 
 
 def test_every_example_is_counted_once_when_tasks_hold_several_shards(spark, monkeypatch):
-    monkeypatch.setattr(shards, "MAX_TASKS", 3)
+    monkeypatch.setattr(shards, "MAX_TASKS", shards.FAN_IN + 3)
     table = examples(spark, 500).withColumn("target", F.col("id"))
+
+    def sum_targets(some):
+        return [y.sum(keepdims=True) for shard in some for _, y in shard.splits.values()]
+
     with shards.sharded(table, ["id"], 400) as dealt:
-        total = dealt.total(lambda some: [y.sum(keepdims=True) for s in some for _, y in s.splits.values()])
+        total = dealt.total(sum_targets)
     assert total.sum() == sum(range(500))
     assert not dealt.packed.storageLevel.useMemory
 
@@ -87,7 +102,7 @@ def test_training_refuses_unusable_examples(spark):
 
 
 def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, either_way):
-    table = examples(spark, 4200).withColumn("group", F.when(F.col("id") < 4000, "hot").otherwise("cold"))
+    table = examples(spark, 4200).withColumn("group", F.expr("if(id < 4000, 'hot', 'cold')"))
     recipe = training.regressor_recipe(2, epochs=3)
     found = {row.group: row for row in fit_groups(table, ["id"], "group", recipe, 1000).collect()}
     assert {name: row.n_test for name, row in found.items()} == {"hot": 800, "cold": 40}
@@ -138,8 +153,9 @@ def test_fine_tuning_follows_whole_table_adam(spark, odd_dir, empty_dir, output)
         softmax = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
         slope = (softmax - np.eye(3)[labels]) / len(raw)
         for n in (3, 2, 1):
-            gradients = {f"dense{n}_weight": slope.T @ layers[n - 1], f"dense{n}_bias": slope.sum(0)}
-            slope = slope @ tensors[f"dense{n}_weight"] * (layers[n - 1] > 0)
+            weight, bias = f"dense{n}_weight", f"dense{n}_bias"
+            gradients = {weight: slope.T @ layers[n - 1], bias: slope.sum(0)}
+            slope = slope @ tensors[weight] * (layers[n - 1] > 0)
             for name, g in gradients.items():
                 m, v = moments.get(name, (0, 0))
                 m, v = moments[name] = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g

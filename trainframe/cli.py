@@ -66,7 +66,9 @@ def _run_query(spark: SparkSession, name: str, tables: str, output: str) -> Data
     return query(spark, tables, output) if stores else query(spark, tables)
 
 
-def _run_job(spark: SparkSession, job: Callable, lexicon: str | None = None, **options) -> DataFrame:
+def _run_job(
+    spark: SparkSession, job: Callable, lexicon: str | None = None, **options
+) -> DataFrame:
     if job is jobs.review_sentiment:
         options["tokenizer"] = word_segmenter(spark.read.parquet(lexicon)) if lexicon else tokenize
     return job(spark, **options)

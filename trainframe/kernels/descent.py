@@ -131,7 +131,7 @@ def _take_steps(
     shares = present / np.maximum(present.sum(2, keepdims=True), 1)
     hidden = network.widths[1:-1] if any(every.dropout) else ()
     boost = 1 / (1 - np.float32(every.dropout))[:, None, None]
-    masks = [by_step([_kept_units(lane, width) for lane in lanes], bool) * boost for width in hidden]
+    masks = [by_step([_kept_units(lane, n) for lane in lanes], bool) * boost for n in hidden]
     steps = np.arange(1, n_steps + 1)[:, None] + every.step
     factors = np.float32(adam_factors(steps, np.array(every.learning_rate)))[..., None]
     decay = np.float32(every.weight_decay)[:, None] if any(every.weight_decay) else None

@@ -28,6 +28,8 @@ MAX_WEIGHTS = 2**20
 _STEPS_PER_PASS = 2048
 _EPOCHS_PER_PASS = 16
 
+_EVALUATION_ROWS = 1536
+
 # The binary columns hold little-endian 32-bit floats.
 RUN_SCHEMA = (
     "n_train bigint, n_holdout bigint, n_shards int, state binary, step bigint, "
@@ -87,12 +89,13 @@ class Recipe:
 
     def evaluate(self, candidates: Sequence[np.ndarray], shard: Shard, split: str) -> np.ndarray:
         """Per candidate's weights: the summed loss, and how many largest outputs are the target."""
-        if not len(candidates):
-            return np.empty((0, 2))
-        inputs, targets = shard.splits[split]
-        outputs = self.network.predict(np.asarray(candidates), inputs, pad=False).astype(float)
-        losses = [self.loss.total(own, targets) for own in outputs]
-        return np.column_stack([losses, (outputs.argmax(2) == targets).sum(1)])
+        scores = np.zeros((len(candidates), 2))
+        for start in range(0, shard.rows(split) if len(candidates) else 0, _EVALUATION_ROWS):
+            inputs, targets = (part[start:][:_EVALUATION_ROWS] for part in shard.splits[split])
+            outputs = self.network.predict(np.asarray(candidates), inputs, pad=False).astype(float)
+            scores[:, 0] += [self.loss.total(own, targets) for own in outputs]
+            scores[:, 1] += (outputs.argmax(2) == targets).sum(1)
+        return scores
 
 
 @dataclass

@@ -1,7 +1,7 @@
 """Likeliest word boundaries for many texts at once.
 
-An Arrow batch is treated as one array of characters, so no Python code runs per text. Tokens are new
-offsets into the batch's own bytes.
+An Arrow batch is treated as one array of characters, so no Python code runs per text. Tokens are
+new offsets into the bytes of the cleaned batch.
 """
 
 from __future__ import annotations

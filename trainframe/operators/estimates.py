@@ -39,7 +39,8 @@ def vocabulary_size(
             hashes, places = np.unique(np.append(hashes, new), return_inverse=True)
             counts = np.bincount(places, np.append(counts, np.ones_like(new))).astype(np.int64)
             if len(hashes) > sketch_size:
-                limit, hashes, counts = hashes[sketch_size], hashes[:sketch_size], counts[:sketch_size]
+                limit = hashes[sketch_size]
+                hashes, counts = hashes[:sketch_size], counts[:sketch_size]
         row = [[n_texts], [n_tokens], [limit], [hashes], [counts]]
         yield pa.record_batch(row, ["n_texts", "n_tokens", "bound", "hash", "freq"])
 
@@ -69,7 +70,7 @@ def vocabulary_size(
 def length_quantiles(
     texts: DataFrame, by: Sequence[str], percents: Sequence[int], rank_error: float = 1e-4
 ) -> DataFrame:
-    """Per group and `percent`: the exact `n_texts`, and the length `n_tokens` at about that rank."""
+    """Per group and `percent`: the exact `n_texts`, and the length `n_tokens` near that rank."""
     shares, accuracy = [percent / 100 for percent in percents], int(1 / rank_error)
     groups = texts.groupBy(*by).agg(
         F.count("*").alias("n_texts"),

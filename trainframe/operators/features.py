@@ -12,7 +12,7 @@ from trainframe.operators.ranking import number_rows
 
 
 def feature_vector(names: Sequence[str]) -> Column:
-    """The named columns as 32-bit floats in one list. Nulls, NaN and infinities keep their place."""
+    """The named columns as 32-bit floats in one list, with nulls, NaN and infinities in place."""
     return F.array(*[F.col(name).cast("float") for name in names])
 
 
@@ -59,4 +59,5 @@ def label_decode(
 ) -> DataFrame:
     """Add the name of the class that `label` numbers as `output`."""
     names = dictionary.select(_label="label", **{output: "class_name"})
-    return lookup(rows.withColumn("_label", label.cast("long")), names, "_label", key).drop("_label")
+    numbered = rows.withColumn("_label", label.cast("long"))
+    return lookup(numbered, names, "_label", key).drop("_label")

@@ -15,7 +15,7 @@ from trainframe.functions.logits import example_loss, predict_class
 from trainframe.functions.numbers import finite_or_null, percent
 
 
-def judge_logits(scored: DataFrame) -> DataFrame:
+def grade_logits(scored: DataFrame) -> DataFrame:
     """Replace `logits` by the `predicted` class, whether that is `correct`, and the `loss`.
 
     The last two are null unless all logits are finite and `label` is one of their positions.
@@ -31,10 +31,10 @@ def judge_logits(scored: DataFrame) -> DataFrame:
     return predicted.withColumns(verdicts).drop("logits", "_largest")
 
 
-def classifier_metrics(judged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, accuracy and mean cross-entropy of the rows of `judge_logits`, in one pass."""
+def classifier_metrics(graded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Counts, accuracy and mean cross-entropy of the rows of `grade_logits`, in one pass."""
     usable, correct = F.count("correct"), F.count_if("correct")
-    return judged.groupBy(*by).agg(
+    return graded.groupBy(*by).agg(
         usable.alias("n_examples"),
         (F.count("*") - usable).alias("n_skipped"),
         correct.alias("n_correct"),

@@ -12,22 +12,22 @@ from trainframe.functions.numbers import finite_or_null, unscaled
 from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.epoch_choice import best_accuracy, early_stopping
 from trainframe.operators.logs import EPOCH_KEY
-from trainframe.operators.metrics import classifier_metrics, judge_logits, regressor_metrics
+from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
 from trainframe.workspace import materialize
 
 OUTPUT_KEY = (*EPOCH_KEY, "example_id")
 SPLIT_KEY = (*EPOCH_KEY, "split")
 
 
-def judged_outputs(class_outputs: DataFrame) -> DataFrame:
-    """Each output's prediction and loss. Judging comes first, so no logits are shuffled."""
+def graded_outputs(class_outputs: DataFrame) -> DataFrame:
+    """Each output's prediction and loss. Grading comes first, so no logits are shuffled."""
     verdicts = [F.max(name).alias(name) for name in ("predicted", "correct", "loss")]
-    return judge_logits(class_outputs).groupBy(*OUTPUT_KEY, "split").agg(*verdicts)
+    return grade_logits(class_outputs).groupBy(*OUTPUT_KEY, "split").agg(*verdicts)
 
 
 def classifier_scores(class_outputs: DataFrame) -> DataFrame:
     """Accuracy and cross-entropy per run, epoch and split."""
-    return classifier_metrics(judged_outputs(class_outputs), SPLIT_KEY)
+    return classifier_metrics(graded_outputs(class_outputs), SPLIT_KEY)
 
 
 def regressor_scores(value_outputs: DataFrame, runs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainframe.functions.draws import standard_normal
-from trainframe.operators.metrics import classifier_metrics, judge_logits, regressor_metrics
+from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
 from trainframe.sources.checkpoints import Checkpoint, load_in_groups
 from trainframe.workspace import materialize
 
@@ -88,8 +88,8 @@ def evaluate_classifiers(
 
     def evaluate(checkpoints: list[Checkpoint]) -> DataFrame:
         scored = score_each(examples, features, checkpoints).withColumnRenamed("outputs", "logits")
-        judged = judge_logits(scored).select("epoch", "correct", "loss")
-        return classifier_metrics(_with_every_epoch(judged, checkpoints), ["epoch"])
+        graded = grade_logits(scored).select("epoch", "correct", "loss")
+        return classifier_metrics(_with_every_epoch(graded, checkpoints), ["epoch"])
 
     return for_all_checkpoints(tensors, network, evaluate).drop("n_skipped")
 

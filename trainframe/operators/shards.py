@@ -29,8 +29,9 @@ from trainframe.workspace import cached, materialize
 MAX_SHARD_BYTES = 8 * 2**20
 MAX_TASKS = 2**15
 
-# No task, and no result handed back to the application, holds more vectors than this.
+# How many vectors one task adds up, and how many at most come back to the application.
 FAN_IN = 32
+_MAX_COLLECTED = 8
 
 _VECTORS = StructType().add("part", "long").add("vector", "binary")
 
@@ -128,7 +129,7 @@ class Shards:
                 yield pa.record_batch({"part": [part], "vector": [total.tobytes()]})
 
         vectors, parts = self.packed.mapInArrow(per_task, _VECTORS), n_tasks
-        while parts > FAN_IN:
+        while parts > _MAX_COLLECTED:
             vectors, parts = add_neighbours(vectors), math.ceil(parts / FAN_IN)
         return add_in_order(vectors.toArrow())
 

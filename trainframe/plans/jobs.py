@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trainframe.functions.text import sentiment_label
 from trainframe.operators.distribution import small_table
-from trainframe.operators.metrics import classifier_metrics, judge_logits
+from trainframe.operators.metrics import classifier_metrics, grade_logits
 from trainframe.operators.scoring import score_classifier
 from trainframe.operators.splits import SPLITS, split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer
@@ -67,7 +67,8 @@ def report_undivided(divided: DataFrame, key: tuple[str, ...], label: str, outpu
 
 def review_split(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Split raw review files. Returns the written records per split and label, with subtotals."""
-    records = land(datasets.parse_raw_reviews(read_deliveries(spark, source, "raw_reviews")), output)
+    files = read_deliveries(spark, source, "raw_reviews")
+    records = land(datasets.parse_raw_reviews(files), output)
     written = export_review_splits(records, RECORD_KEY, output)
     counts = materialize(written.groupBy("split", "label").agg(F.count("*").alias("n_rows")))
     sizes = dict.fromkeys(SPLITS, 0) | dict(counts.groupBy("split").sum("n_rows").collect())
@@ -107,7 +108,7 @@ def review_sentiment(
     dataset = train_sentiment(spark, source, output, tokenizer, **settings)
     kept = ModelStore(spark, f"{output}/model").restore("review")
     scored = score_classifier(dataset.examples.where("split = 'test'"), F.col("indexes"), kept)
-    test = classifier_metrics(judge_logits(scored)).collect()[0]
+    test = classifier_metrics(grade_logits(scored)).collect()[0]
     is_kept, history = F.col("epoch") == kept.epoch, EpochJournal(spark, output).history()
     return history.select(
         "epoch",

@@ -18,7 +18,7 @@ from trainframe.workspace import materialize, write_table
 
 @dataclass(frozen=True)
 class TextDataset:
-    """Stored `examples` of key, `split`, `label`, `n_tokens` and `indexes`, and their vocabulary."""
+    """Stored `examples` (key, `split`, `label`, `n_tokens`, `indexes`) and their vocabulary."""
 
     examples: DataFrame
     key: Sequence[str]

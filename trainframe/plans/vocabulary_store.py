@@ -24,5 +24,6 @@ def merge_vocabulary(
     table = UpsertTable(texts.sparkSession, f"{output}/vocabulary", schema, ["token"])
     merges = table.last_batch() + 1
     known = table.read() if merges else original.withColumn("is_new", F.lit(False))
-    table.write(vocab_extend(known, texts, key).fillna(True, "is_new"), merges)
+    merged = vocab_extend(known, texts, key).fillna(True, "is_new")
+    table.write(merged.join(known, ["token", "freq"], "left_anti") if merges else merged, merges)
     return table.read()

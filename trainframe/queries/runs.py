@@ -20,8 +20,8 @@ def _regression_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, Dat
 
 def predicted_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class that each stored list of logits predicts, and whether it is the right one."""
-    judged = run_outputs.judged_outputs(read_table(spark, sf_dir, "class_outputs"))
-    return judged.select(*run_outputs.OUTPUT_KEY, "predicted", "correct")
+    graded = run_outputs.graded_outputs(read_table(spark, sf_dir, "class_outputs"))
+    return graded.select(*run_outputs.OUTPUT_KEY, "predicted", "correct")
 
 
 def accuracy_by_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:

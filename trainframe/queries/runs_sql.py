@@ -26,7 +26,7 @@ history AS (
                / sum(n_rows) FILTER (has_accuracy) AS eval_accuracy
     FROM batch_lines GROUP BY ALL)"""
 
-_JUDGED = """
+_GRADED = """
 predictions AS (
     SELECT *, list_max(logits)::DOUBLE AS largest,
            CASE WHEN len(logits) > 0
@@ -34,7 +34,7 @@ predictions AS (
                 THEN list_position(list_transform(logits, lambda z: z = list_max(logits)), true) - 1
            END AS predicted
     FROM (SELECT DISTINCT ON (run_id, epoch, example_id) * FROM class_outputs)),
-judged AS (
+graded AS (
     SELECT *, CASE WHEN label BETWEEN 0 AND len(logits) - 1 THEN predicted = label END AS correct,
            CASE WHEN correct IS NOT NULL THEN largest - logits[label + 1]
                 + ln(list_sum(list_transform(logits, lambda z: exp(z - largest)))) END AS own_loss
@@ -44,7 +44,7 @@ class_scores AS (
            count(*) - count(correct) AS n_skipped, count(*) FILTER (correct) AS n_correct,
            n_correct / nullif(n_examples, 0) AS accuracy,
            100 * n_correct / nullif(n_examples, 0) AS accuracy_percent, avg(own_loss) AS loss
-    FROM judged GROUP BY run_id, epoch, split)"""
+    FROM graded GROUP BY run_id, epoch, split)"""
 
 _VALUES = """
 outputs AS (
@@ -90,15 +90,15 @@ most_accurate AS (
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY eval_accuracy DESC, epoch) = 1)"""
 
 
-PREDICTED_CLASS = f"WITH {_JUDGED} SELECT run_id, epoch, example_id, predicted, correct FROM judged"
+PREDICTED_CLASS = f"WITH {_GRADED} SELECT run_id, epoch, example_id, predicted, correct FROM graded"
 
-ACCURACY_BY_EPOCH = f"WITH {_JUDGED} SELECT * EXCLUDE (loss) FROM class_scores"
+ACCURACY_BY_EPOCH = f"WITH {_GRADED} SELECT * EXCLUDE (loss) FROM class_scores"
 
 CROSS_ENTROPY_BY_EPOCH = f"""
-WITH {_JUDGED} SELECT run_id, epoch, split, n_examples, loss FROM class_scores"""
+WITH {_GRADED} SELECT run_id, epoch, split, n_examples, loss FROM class_scores"""
 
 BEST_EPOCH_TEST_ACCURACY = f"""
-WITH {_JUDGED},
+WITH {_GRADED},
 validation AS (SELECT *, accuracy_percent AS eval_accuracy FROM class_scores WHERE split = 'val'),
 {_most_accurate("validation")}
 SELECT runs.run_id, best_accuracy_epoch AS best_epoch, best_accuracy AS val_accuracy,

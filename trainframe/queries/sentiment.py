@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trainframe.functions.text import SEQUENCE_LENGTH
 from trainframe.operators import scoring
-from trainframe.operators.metrics import classifier_metrics, judge_logits
+from trainframe.operators.metrics import classifier_metrics, grade_logits
 from trainframe.operators.splits import sample_exact
 from trainframe.plans import text_models
 from trainframe.plans.text_data import divide_texts
@@ -49,7 +49,7 @@ def review_cnn_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def review_evaluation_by_hotel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest saved network's accuracy, in percent, and loss for each hotel."""
-    scores = classifier_metrics(judge_logits(_scored(spark, sf_dir)), ["hotel_id"])
+    scores = classifier_metrics(grade_logits(_scored(spark, sf_dir)), ["hotel_id"])
     n_reviews = (F.col("n_examples") + F.col("n_skipped")).alias("n_reviews")
     n_labelled = F.col("n_examples").alias("n_labelled")
     return scores.select("hotel_id", n_reviews, n_labelled, "n_correct", _accuracy(), "loss")

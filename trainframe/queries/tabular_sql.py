@@ -36,7 +36,8 @@ def _dense_outputs(network: str, rows: str, key: str, vector: str) -> str:
 
     def dense(layer: int, x: str) -> str:
         weights = f"dense{layer}_weight[(unit - 1) * len({x}) + 1 : unit * len({x})]"
-        return f"list_transform(dense{layer}_bias, lambda b, unit: b + list_dot_product({weights}, {x}))"
+        unit = f"lambda bias, unit: bias + list_dot_product({weights}, {x})"
+        return f"list_transform(dense{layer}_bias, {unit})"
 
     return f"""
 checkpoints AS (

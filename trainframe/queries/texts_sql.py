@@ -56,11 +56,11 @@ walk(run, place, sizes) AS (
     WHERE place + sizes[1] <= length(run)),
 tokens AS (
     SELECT review_id, coalesce(substr(run, place, sizes[1]), run) AS token,
-           (row_number() OVER (PARTITION BY review_id ORDER BY piece_no, place) - 1)::INT AS position
+           row_number() OVER (PARTITION BY review_id ORDER BY piece_no, place) - 1 AS position
     FROM pieces LEFT JOIN walk USING (run)),
 counts AS (
     SELECT token, count(*) AS freq, min(review_id) AS first_review_id,
-           arg_min(position, (review_id, position)) AS first_position
+           arg_min(position, (review_id, position))::INT AS first_position
     FROM tokens GROUP BY token)"""
 
 _ENCODED = f"""{_TOKENS},

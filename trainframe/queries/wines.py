@@ -128,6 +128,6 @@ def wine_checkpoint_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     examples = use_all_cores(rated, KEY).withColumnRenamed("quality", "target")
     tensors = read_table(spark, sf_dir, "saved_tensors")
     errors = evaluate_regressors(examples, feature_vector(WINE_FEATURES), tensors, "wine")
-    rank = F.row_number().over(Window.partitionBy("network").orderBy(F.asc_nulls_last("mse"), "epoch"))
-    is_best = ((rank == 1) & F.col("mse").isNotNull()).alias("is_best")
+    by_error = Window.partitionBy("network").orderBy(F.asc_nulls_last("mse"), "epoch")
+    is_best = ((F.row_number().over(by_error) == 1) & F.col("mse").isNotNull()).alias("is_best")
     return errors.select("epoch", "n_examples", "mse", "scaled_mse", is_best)

@@ -5,7 +5,7 @@ see half a batch, and writing a batch again after a restart changes nothing.
 
 Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. A table
 is therefore read from a few folders however long it has run, and a row is rewritten only a few
-times. Absorbed folders are no longer read; they stay until the operator's retention removes them.
+times. Nothing is deleted here: `absorbed_folders` names what may go once old readers are done.
 """
 
 from __future__ import annotations
@@ -36,6 +36,11 @@ class AppendTable:
         """The number of the last complete batch, or -1."""
         return max((last for _, last in self._spans()), default=-1)
 
+    def absorbed_folders(self) -> list[str]:
+        """The folders that are no longer part of the table."""
+        written = {f"{self.path}/{name}" for name in marked_folders(self.spark, self.path)}
+        return sorted(written - {self._folder(*span) for span in self._spans()})
+
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Write a batch, or return False if it is there already. Batches count up from 0."""
         spans = self._spans()
@@ -88,7 +93,12 @@ class UpsertTable(AppendTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], absorb_every: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        absorb_every: int = 16,
     ):
         super().__init__(spark, path, schema, absorb_every)
         self.key, self._new_key = key, [f"_new_{name}" for name in key]

@@ -47,7 +47,7 @@ class Checkpoint:
 
     def standardize(self, inputs: np.ndarray) -> np.ndarray:
         if inputs.shape[1] != self.n_inputs:
-            raise ValueError(f"'{self.network}' takes {self.n_inputs} inputs, not {inputs.shape[1]}")
+            raise ValueError(f"{self.network} takes {self.n_inputs} inputs, not {inputs.shape[1]}")
         centred = inputs.astype(float) - self.tensors.get("input_mean", 0)
         return centred / self.tensors.get("input_scale", 1)
 
@@ -59,7 +59,7 @@ class Checkpoint:
 
 def as_table(spark: SparkSession, checkpoint: Checkpoint) -> DataFrame:
     rows = [
-        (checkpoint.network, checkpoint.epoch, name, tensor.shape, tensor.astype(np.float32).ravel())
+        (checkpoint.network, checkpoint.epoch, name, tensor.shape, np.float32(tensor).ravel())
         for name, tensor in checkpoint.tensors.items()
     ]
     return small_table(spark, rows, SCHEMAS["saved_tensors"])

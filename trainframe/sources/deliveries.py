@@ -1,8 +1,8 @@
 """Raw CSV files that each bring their own encoding, header and faults.
 
 A *delivery* is a row of `file_id`, `file_name`, `modified_at` and the file's bytes as `content`.
-The readers turn deliveries into a *parsed* table without a shuffle. It holds every outcome, so one
-pass over the bytes gives both the data and the report:
+The readers turn deliveries into a *parsed* table, shuffling only the records of very long files. It
+holds every outcome, so parsing once gives both the data and the report:
 
     record_no   reason    meaning
     set         null      an accepted record, with its values
@@ -29,6 +29,9 @@ FILE_COLUMNS = ("file_id", "file_name", "modified_at")
 RECORD_KEY = ("file_id", "record_no")
 REJECTS_SCHEMA = "file_id bigint, file_name string, record_no bigint, reason string"
 
+# The records of a longer file are dealt out to many tasks before their fields are parsed.
+LONG_FILE_BYTES = 4 * 2**20
+
 
 def read_deliveries(spark: SparkSession, location: str, dataset: str) -> DataFrame:
     """Load the deliveries at `location`; a missing location is an error.
@@ -147,7 +150,8 @@ def _open(files: DataFrame, separator: str, fallback: str | None = None) -> Data
     header = F.transform(csv_text.fields(F.get("_records", 0), separator), csv_text.field_value)
     return (
         files.withColumn("_other", other)
-        .select(*FILE_COLUMNS, encoding.alias("encoding"), records.alias("_records"))
+        .withColumn("_is_long", F.octet_length(content) > LONG_FILE_BYTES)
+        .select(*FILE_COLUMNS, "_is_long", encoding.alias("encoding"), records.alias("_records"))
         .withColumn("_header", header)
     )
 
@@ -184,13 +188,16 @@ def _parse(
     texts = [name for name in positions if name not in numbers]
     files = opened.select(
         *FILE_COLUMNS,
+        "_is_long",
         _file_fault(faults).alias("reason"),
         F.array(*map(positions.get, numbers)).cast("array<int>").alias("_number_at"),
         F.array(*map(positions.get, texts)).alias("_text_at"),
         (F.size("_header") if has_header else F.lit(len(positions))).alias("_width"),
         body.alias("_body"),
     )
-    lines = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_body")))
+    each = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_body")))
+    records = files.select("*", each.alias("_index", "_record")).drop("_body")
+    dealt = records.where("_is_long").repartition("file_id", "_index")
     too_wide = F.when(F.size("_fields") > F.col("_width"), "too_many_fields")
     # One loop over all numbers keeps the generated code below the size that the JVM compiles.
     floats = F.transform("_number_at", lambda at: csv_text.field_float(F.get("_fields", at)))
@@ -199,7 +206,8 @@ def _parse(
         for i, name in enumerate(texts)
     }
     return (
-        files.select("*", lines.alias("_index", "_record"))
+        records.where("not _is_long")
+        .union(dealt)
         .withColumn("_fields", csv_text.fields(F.col("_record"), separator))
         .withColumn("_floats", floats)
         .select(

@@ -15,7 +15,7 @@ def decoded(data: bytes | None, encoding: str) -> str | None:
 
 
 def try_decode(data: Column, encoding: str) -> Column:
-    """Decode a binary column. Pass null for values that need no decoding, to keep them in the JVM."""
+    """Decode a binary column. Pass null for what needs no decoding, to keep it in the JVM."""
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:

@@ -49,7 +49,8 @@ class ReviewFileUpsert(StreamJob):
             arrived = parsed.where(of_accepted_file & is_first_row).select(*FILE_COLUMNS)
             self.deliveries.write(arrived, batch)
             # A row without a record number lets even an empty delivery replace the others.
-            versions = parsed.where(F.col("reason").isNull()).unionByName(arrived, True)
+            records = parsed.where(F.col("reason").isNull() & F.col("record_no").isNotNull())
+            versions = records.unionByName(arrived, allowMissingColumns=True)
             winners = lookup(versions, self._current(arrived), "file_id", RECORD_KEY, "left_semi")
             self.reviews.write(winners.withColumn("label", sentiment_label(F.col("label"))), batch)
 
@@ -79,7 +80,8 @@ class WineFileScoring(StreamJob):
         with cached(parse_wines(for_all_cores(rows, "file_id"))) as parsed:
             self.rejected.write(rejected(parsed), batch)
             features = feature_vector(WINE_FEATURES)
-            self.predictions.write(score_regressor(accepted(parsed), features, self.checkpoint), batch)
+            scored = score_regressor(accepted(parsed), features, self.checkpoint)
+            self.predictions.write(scored, batch)
 
     def result(self) -> DataFrame:
         return self.predictions.read()

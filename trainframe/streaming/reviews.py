@@ -21,7 +21,7 @@ _SECONDS_PER_DAY = 86_400
 
 
 class ReviewScoring(StreamJob):
-    """Appends each review's logits to `scores`, and keeps `daily` accuracy by UTC date of posting."""
+    """Appends each review's logits to `scores`, and keeps `daily` accuracy by UTC posting date."""
 
     def __init__(
         self,
@@ -33,7 +33,9 @@ class ReviewScoring(StreamJob):
     ):
         super().__init__(output)
         self.tokenizer, self.checkpoint, self.vocabulary = tokenizer, checkpoint, vocabulary
-        scores = "review_id bigint, posted_on date, label bigint, logits array<double>, predicted bigint"
+        scores = (
+            "review_id bigint, posted_on date, label bigint, logits array<double>, predicted bigint"
+        )
         daily = (
             "posted_on date, n_reviews bigint, n_positive bigint, n_labelled bigint, "
             "n_correct bigint, accuracy double"
