@@ -3,7 +3,7 @@
 Examples have a key, `split`, a `features` list and a numeric `target`. They are shuffled once,
 packed into one row per shard and cached, so a pass over them moves nothing but model-sized vectors.
 The shards, and the order in which their vectors are added, follow from the data alone. Training
-therefore gives the same numbers on any cluster and after the loss of any executor.
+therefore gives the same numbers on any number of like executors, and after the loss of any.
 """
 
 from __future__ import annotations
