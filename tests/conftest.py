@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     session = start_session("trainframe tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

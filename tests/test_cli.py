@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,9 +16,14 @@ def test_split_folders_feed_the_sentiment_job(spark, tmp_path):
     (tmp_path / "reviews.csv").write_text("\n".join(["y,body", *lines]), "utf-8")
     main(["review-split", str(tmp_path / "reviews.csv"), str(tmp_path / "split")])
     folders = str(tmp_path / "split" / "splits")
-    main(["review-sentiment", folders, str(tmp_path / "model"), "--epochs", "2"])
+    Path(folders, "val", "extra.csv").write_bytes("情感,评论\n正面,很好\n中性,一般\n".encode("gbk"))
+    command = ["review-sentiment", folders, str(tmp_path / "model"), "--split-by-folder"]
+    main([*command, "--epochs", "2"])
     result = spark.read.parquet(str(tmp_path / "model" / "result")).collect()
-    assert sorted(row[:4] for row in result) == [(1, 48, 6, 6), (2, 48, 6, 6)]
+    assert sorted(row[:4] for row in result) == [(1, 48, 7, 6), (2, 48, 7, 6)]
+    Path(folders, "stray.csv").write_text("label,text\n1,a\n")
+    with pytest.raises(ValueError, match="'splits' is none of"):
+        main(command)
 
 
 def test_queries_are_listed_and_run(spark, small_dir, output, capsys):

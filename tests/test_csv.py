@@ -159,6 +159,7 @@ def test_scan_without_a_header(spark, tmp_path):
     assert_same_rows(inferred, [(5.5, "a, b"), (4.0, "c")])
     typed = csv_folders.csv_scan_named(spark, str(tmp_path), ["size", "kind"], "a float, b string")
     assert typed.dtypes[0] == ("size", "float")
+    assert csv_folders.with_row_key(typed.union(typed)).select("row_id").distinct().count() == 4
 
 
 def test_scan_with_a_header(spark, tmp_path):

@@ -200,6 +200,7 @@ def test_a_large_vocabulary_is_sized_within_five_percent(spark, repeated):
     assert size.n_tokens == 2 * (300_000 + repeated)
     assert size.n_distinct == pytest.approx(300_001, rel=0.05)
     assert size.vocab_size == pytest.approx(repeated + 3, rel=0.05)
+    assert estimates.vocabulary_size(corpus.coalesce(3), sketch_size=8192).first() == size
 
 
 def test_length_quantiles_keep_their_rank_error(spark, odd_dir):

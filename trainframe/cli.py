@@ -52,6 +52,9 @@ def _parser() -> argparse.ArgumentParser:
         if job is jobs.review_sentiment:
             command.add_argument("--lexicon", help="Parquet of word and freq; else by character")
             command.add_argument("--resume", action="store_true", help="go on after a stop")
+            command.add_argument(
+                "--split-by-folder", action="store_true", help="the source has train, test and val"
+            )
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of the standard tables.")
     query.add_argument("name", choices=named_queries(), metavar="name")

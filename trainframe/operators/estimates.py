@@ -11,58 +11,61 @@ from pyspark.sql import functions as F
 
 from trainframe.operators.distribution import small_table
 from trainframe.operators.vocabulary import MIN_FREQ
-from trainframe.workspace import materialize
 
-_HASHES = 2**62
+_HASH_BITS = 62
+
+# The exact totals travel under this hash, which has more bits than any token's.
+_TOTALS = -1
 
 # With this many tokens behind an estimate, its standard error is 1%.
 _ENOUGH_TOKENS = 10_000
 
 
 def vocabulary_size(
-    texts: DataFrame, min_freq: int = MIN_FREQ, sketch_size: int = 2**15
+    texts: DataFrame, min_freq: int = MIN_FREQ, sketch_size: int = 2**16
 ) -> DataFrame:
     """One row: exact `n_texts` and `n_tokens`, estimated `n_distinct` tokens and `vocab_size`.
 
-    HyperLogLog cannot tell which tokens repeat, so this is a distinct sample (Gibbons, 2001). Each
-    task counts only its `sketch_size` tokens with the lowest hashes. Below the lowest hash that
-    any task let go, all counts are complete, and they scale up by that share of the hash range.
-    Should hardly any token repeat, the sample is drawn again with a larger sketch.
+    HyperLogLog cannot tell which tokens repeat, so this is a distinct sample (Gibbons, 2001): the
+    hash range is halved until at most `sketch_size` tokens lie in it, and their number scales up.
+    A task need only count its own lowest hashes for that, and the sample is the same however the
+    texts are partitioned. Should hardly any token in it repeat, a larger one is drawn.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_texts, n_tokens, limit = 0, 0, _HASHES
-        hashes, counts = np.empty((2, 0), np.int64)
+        n_texts, n_tokens, (hashes, counts) = 0, 0, np.empty((2, 0), np.int64)
         for batch in batches:
             new = batch[0].flatten().to_numpy()
-            n_texts, n_tokens, new = n_texts + len(batch), n_tokens + len(new), new[new < limit]
+            n_texts, n_tokens = n_texts + len(batch), n_tokens + len(new)
+            if len(hashes) > sketch_size:
+                new = new[new <= hashes[-1]]
             hashes, places = np.unique(np.append(hashes, new), return_inverse=True)
             counts = np.bincount(places, np.append(counts, np.ones_like(new))).astype(np.int64)
-            if len(hashes) > sketch_size:
-                limit = hashes[sketch_size]
-                hashes, counts = hashes[:sketch_size], counts[:sketch_size]
-        row = [[n_texts], [n_tokens], [limit], [hashes], [counts]]
-        yield pa.record_batch(row, ["n_texts", "n_tokens", "bound", "hash", "freq"])
+            hashes, counts = hashes[: sketch_size + 1], counts[: sketch_size + 1]
+        yield pa.record_batch({"hash": hashes, "freq": counts, "n_texts": np.zeros_like(counts)})
+        yield pa.record_batch({"hash": [_TOTALS], "freq": [n_tokens], "n_texts": [n_texts]})
 
-    hashed = texts.select(F.transform("tokens", lambda t: F.shiftrightunsigned(F.xxhash64(t), 2)))
-    schema = "n_texts bigint, n_tokens bigint, bound bigint, hash array<bigint>, freq array<bigint>"
-    sketches = materialize(hashed.toDF("hashes").mapInArrow(sketch, schema))
-    n_texts, n_tokens, bound = sketches.agg(
-        F.zeroifnull(F.sum("n_texts")),
-        F.zeroifnull(F.sum("n_tokens")),
-        F.coalesce(F.min("bound"), F.lit(_HASHES)),
-    ).collect()[0]
-    distinct, frequent = (
-        sketches.select(F.inline(F.arrays_zip("hash", "freq")))
-        .where(F.col("hash") < bound)
+    hashes = F.transform("tokens", lambda t: F.shiftrightunsigned(F.xxhash64(t), 64 - _HASH_BITS))
+    sums = F.sum("freq").alias("freq"), F.sum("n_texts").alias("n_texts")
+    levels = (
+        texts.select(hashes.alias("hashes"))
+        .mapInArrow(sketch, "hash bigint, freq bigint, n_texts bigint")
         .groupBy("hash")
-        .agg(F.sum("freq").alias("freq"))
-        .agg(F.count("*"), F.count_if(F.col("freq") >= min_freq))
-        .collect()[0]
+        .agg(*sums)
+        .groupBy(F.length(F.bin("hash")).alias("bits"))
+        .agg(F.count("*").alias("distinct"), F.count_if(F.col("freq") >= min_freq), *sums)
+        .collect()
     )
-    if bound < _HASHES and frequent < _ENOUGH_TOKENS:
+    *levels, (*_, n_tokens, n_texts) = sorted(levels) or [(0, 0)]
+    distinct, frequent, scale = 0, 0, 1
+    for bits, more_distinct, more_frequent, *_ in levels:
+        if distinct + more_distinct > sketch_size:
+            scale = 2 ** (_HASH_BITS - bits + 1)
+            break
+        distinct, frequent = distinct + more_distinct, frequent + more_frequent
+    if scale > 1 and frequent < _ENOUGH_TOKENS:
         return vocabulary_size(texts, min_freq, sketch_size * 16)
-    sizes = (n_texts, n_tokens, distinct * _HASHES // bound, frequent * _HASHES // bound + 2)
+    sizes = n_texts, n_tokens, distinct * scale, frequent * scale + 2
     schema = "n_texts bigint, n_tokens bigint, n_distinct bigint, vocab_size bigint"
     return small_table(texts.sparkSession, [sizes], schema)
 

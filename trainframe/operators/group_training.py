@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, visit
 from trainframe.operators.distribution import SizedTable, lookup, task_count
-from trainframe.operators.shards import FAN_IN, add_neighbours, deal, pack, shard_count, unpack
+from trainframe.operators.shards import add_in_tree, deal, pack, shard_count, unpack
 from trainframe.workspace import cached, materialize, materialize_observing
 
 # The most examples of a group that one task trains on alone.
@@ -190,8 +190,6 @@ class _GroupTrainer:
         numbers = F.sequence(F.lit(0), F.col("run.n_shards") - 1)
         copies = self._by_shard(runs.withColumn("shard", F.explode(numbers)))
         visits = shards.join(copies.hint("merge"), [self.group, "shard"])
-        vectors = _map_rows(visits, per_shard, f"{self.group_schema}, part bigint, vector binary")
-        while parts > 1:
-            vectors, parts = add_neighbours(vectors, self.group), math.ceil(parts / FAN_IN)
-        totals = vectors.join(runs.hint("merge"), self.group)
+        vectors = _map_rows(visits, per_shard, f"{self.group_schema}, part int, vector binary")
+        totals = add_in_tree(vectors, parts, 1, self.group).join(runs.hint("merge"), self.group)
         return _map_rows(totals, per_run, f"{self.group_schema}, {schema}")

@@ -33,7 +33,7 @@ MAX_TASKS = 2**15
 FAN_IN = 32
 _MAX_COLLECTED = 8
 
-_VECTORS = StructType().add("part", "long").add("vector", "binary")
+_VECTORS = StructType().add("part", "integer").add("vector", "binary")
 
 
 def shard_count(n_rows: int, width: int) -> int:
@@ -98,15 +98,19 @@ def add_in_order(vectors: pa.Table) -> np.ndarray:
     return sum(np.frombuffer(vectors["vector"][int(row)].as_buffer()) for row in order)
 
 
-def add_neighbours(vectors: DataFrame, *by: str) -> DataFrame:
-    """One level of a tree of sums: every `FAN_IN` consecutive parts of a group become one."""
+def add_in_tree(vectors: DataFrame, parts: int, until: int, *by: str) -> DataFrame:
+    """Add every `FAN_IN` consecutive parts of a group, again and again, `until` so few are left."""
 
     def add(rows: pa.Table) -> pa.Table:
         total = {"part": rows["_above"][:1], "vector": [add_in_order(rows).tobytes()]}
         return pa.table({name: rows[name][:1] for name in by} | total)
 
-    grouped = vectors.withColumn("_above", quotient(F.col("part"), FAN_IN)).groupBy(*by, "_above")
-    return grouped.applyInArrow(add, vectors.schema)
+    while parts > until:
+        parts = math.ceil(parts / FAN_IN)
+        level = vectors.withColumn("_above", quotient(F.col("part"), FAN_IN).cast("int"))
+        level = level if by else level.repartitionById(parts, "_above")
+        vectors = level.groupBy(*by, "_above").applyInArrow(add, vectors.schema)
+    return vectors
 
 
 @dataclass(frozen=True)
@@ -126,12 +130,10 @@ class Shards:
             while some := list(islice(shards, lanes)):
                 part, total = some[0].number % n_tasks, sum(work(some), total)
             if part is not None:
-                yield pa.record_batch({"part": [part], "vector": [total.tobytes()]})
+                yield pa.record_batch({"part": np.int32([part]), "vector": [total.tobytes()]})
 
-        vectors, parts = self.packed.mapInArrow(per_task, _VECTORS), n_tasks
-        while parts > _MAX_COLLECTED:
-            vectors, parts = add_neighbours(vectors), math.ceil(parts / FAN_IN)
-        return add_in_order(vectors.toArrow())
+        vectors = self.packed.mapInArrow(per_task, _VECTORS)
+        return add_in_order(add_in_tree(vectors, n_tasks, _MAX_COLLECTED).toArrow())
 
 
 @contextmanager

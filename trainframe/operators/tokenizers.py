@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trainframe.functions.text import HAN, char_tokens, text_clean
 from trainframe.kernels.word_cuts import WordTrie, build_trie, cut_words
 from trainframe.operators.distribution import SizedTable, lookup
+from trainframe.workspace import materialize
 
 Tokenizer = Callable[[DataFrame, Sequence[str], str], DataFrame]
 
@@ -70,28 +71,42 @@ def _broadcast_segmenter(entries: DataFrame) -> Tokenizer:
 
 
 def _joining_segmenter(entries: DataFrame) -> Tokenizer:
+    """Two joins give each text the words that occur in it, and tasks cut by those alone.
+
+    The first tells which word lengths can follow from two characters, so that the second looks up
+    about one substring per word of the text rather than every substring.
+    """
     words = SizedTable.materialize(entries.groupBy("word").agg(F.max("freq").alias("freq")))
-    han_lengths = F.collect_set(F.when(F.col("word").rlike(_HAN_WORD), F.length("word")))
-    total, lengths = words.frame.agg(F.sum(F.col("freq").cast("decimal(38)")), han_lengths).first()
-    total, lengths = int(total or 0), sorted(lengths) or [1]
+    total = int(words.frame.agg(F.sum(F.col("freq").cast("decimal(38)"))).first()[0] or 0)
+    han_words = words.frame.where(F.col("word").rlike(_HAN_WORD))
+    beginnings = SizedTable.materialize(
+        han_words.where(F.length("word") > 1)
+        .groupBy(F.substring("word", 1, 2).alias("_beginning"))
+        .agg(F.collect_set(F.length("word")).alias("_lengths"))
+    )
+    longest = beginnings.frame.agg(F.max(F.array_max("_lengths"))).first()[0] or 2
+    # However large the lexicon, there are only 20,902 Han characters.
+    characters = han_words.where(F.length("word") == 1).toArrow()
 
     @F.arrow_udf("array<string>")
     def segment(texts: pa.Array, own_words: pa.Array) -> pa.Array:
-        found = _distinct_words(pa.Table.from_struct_array(own_words.flatten()))
-        return cut_words(_trie(found, total), texts)
+        found = pa.Table.from_struct_array(own_words.flatten())
+        known = pa.concat_tables([characters, found], promote_options="permissive")
+        return cut_words(_trie(_distinct_words(known), total), texts)
 
     def tokenizer(rows: DataFrame, key: Sequence[str], text: str) -> DataFrame:
-        ahead = F.regexp_extract_all(text_clean(text), F.lit(f"(?=([{HAN}]{{1,{lengths[-1]}}}))"))
-        substrings = (
-            rows.select(*key, F.explode(ahead).alias("_ahead"))
-            .withColumn("_length", F.explode(F.lit(lengths)))
-            .where(F.col("_length") <= F.length("_ahead"))
+        ahead = F.regexp_extract_all(text_clean(text), F.lit(f"(?=([{HAN}]{{2,{longest}}}))"))
+        places = rows.select(*key, F.explode(ahead).alias("_ahead"))
+        places = places.withColumn("_beginning", F.substring("_ahead", 1, 2))
+        substrings = materialize(
+            lookup(places, beginnings, "_beginning", key, "inner")
+            .withColumn("_length", F.explode("_lengths"))
             .select(*key, F.left("_ahead", "_length").alias("word"))
         )
         own_words = (
             lookup(substrings, words, "word", key, "inner")
             .groupBy(*key)
-            .agg(F.collect_set(F.struct("word", "freq")).alias("_words"))
+            .agg(F.collect_list(F.struct("word", "freq")).alias("_words"))
         )
         joined = rows.join(own_words.hint("merge"), list(key), "left")
         return joined.withColumn("tokens", segment(text, "_words")).drop("_words")

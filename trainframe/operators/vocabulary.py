@@ -113,8 +113,13 @@ def encode_sequences(
     texts: DataFrame, key: Sequence[str], vocabulary: SizedTable, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """Replace `tokens` by their number, `n_tokens`, and the `length` floats a network reads."""
-    sequence = {"n_tokens": F.size("indexes"), "indexes": pad_truncate("indexes", length)}
-    return tokens_to_ids(texts, key, vocabulary).drop("tokens").withColumns(sequence)
+    if vocabulary.is_small:
+        # With no step in between, Spark runs the lookup in the segmenter's own Python worker.
+        indexed = tokens_to_ids(texts, key, vocabulary).withColumn("n_tokens", F.size("indexes"))
+    else:
+        kept = {"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, length)}
+        indexed = tokens_to_ids(texts.withColumns(kept), key, vocabulary)
+    return indexed.drop("tokens").withColumn("indexes", pad_truncate("indexes", length))
 
 
 def _translate(

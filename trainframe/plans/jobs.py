@@ -16,9 +16,10 @@ from trainframe.operators.metrics import classifier_metrics, grade_logits
 from trainframe.operators.scoring import score_classifier
 from trainframe.operators.splits import SPLITS, split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer
+from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.tabular_data import prepare_classification, prepare_regression
 from trainframe.plans.tabular_models import held_out_error, train_classifier, train_regressor
-from trainframe.plans.text_data import TextDataset, divide_texts
+from trainframe.plans.text_data import TextDataset, divide_texts, tokenized
 from trainframe.plans.text_models import train_text_classifier
 from trainframe.sources import datasets
 from trainframe.sources.checkpoints import ModelStore
@@ -26,7 +27,7 @@ from trainframe.sources.csv_folders import read_split_folders, split_csv_sink
 from trainframe.sources.deliveries import RECORD_KEY, land, read_deliveries
 from trainframe.sources.epoch_journal import EpochJournal
 from trainframe.sources.tables import FLOWER_FEATURES, WINE_FEATURES
-from trainframe.workspace import materialize, write_table
+from trainframe.workspace import materialize
 
 
 def flower_classification(spark: SparkSession, source: str, output: str, **settings) -> DataFrame:
@@ -53,18 +54,11 @@ def wine_regression(spark: SparkSession, source: str, output: str, **settings) -
 def export_review_splits(reviews: DataFrame, key: tuple[str, ...], output: str) -> DataFrame:
     """Divide reviews 80/10/10 by their verbatim label into CSV folders, and read those back."""
     divided = split_stratified_three_way(reviews, key, "label")
-    report_undivided(divided, key, "label", output)
+    report_set_aside(divided, key, label_fault("label"), output)
     split_csv_sink(divided, ["label", "review"], output)
     return read_split_folders(reviews.sparkSession, ["label", "review"], output)
 
 
-def report_undivided(divided: DataFrame, key: tuple[str, ...], label: str, output: str) -> None:
-    """Write the rows that a stratified split left out, with the reason, as `set_aside`."""
-    reason = F.when(F.col(label).isNull(), "no_label").otherwise("only_one_of_its_class")
-    undivided = divided.where(F.col("split").isNull()).select(*key, label, reason.alias("reason"))
-    write_table(undivided, f"{output}/set_aside")
-
-
 def review_split(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Split raw review files. Returns the written records per split and label, with subtotals."""
     files = read_deliveries(spark, source, "raw_reviews")
@@ -78,22 +72,37 @@ def review_split(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 
 def labelled_reviews(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """The records of labelled review files, with `label` mapped to 0, 1 or null."""
-    files = read_deliveries(spark, source, "labelled_reviews")
-    records = land(datasets.parse_labelled_reviews(files), output)
+    """The records of labelled review files, with their `folder` and `label` as 0, 1 or null."""
+    parsed = datasets.parse_labelled_reviews(read_deliveries(spark, source, "labelled_reviews"))
+    folder = F.split_part("file_name", F.lit("/"), F.lit(-2))
+    records = land(parsed.withColumn("folder", folder), output)
     # A file is one value of under 2 GiB, so an int numbers its records and keeps the key packable.
     narrow = {"record_no": F.col("record_no").cast("int"), "label": sentiment_label(F.col("label"))}
     return records.withColumns(narrow)
 
 
 def train_sentiment(
-    spark: SparkSession, source: str, output: str, tokenizer: Tokenizer, **settings
+    spark: SparkSession,
+    source: str,
+    output: str,
+    tokenizer: Tokenizer,
+    split_by_folder: bool = False,
+    **settings,
 ) -> TextDataset:
-    """Train the sentiment classifier, or with `resume=True` go on with a run that stopped."""
+    """Train the sentiment classifier, or with `resume=True` go on with a run that stopped.
+
+    The records are divided 80/10/10, unless `split_by_folder` says that their files already lie in
+    folders named train, test and val, as `review_split` leaves them.
+    """
 
     def divided_texts() -> DataFrame:
         records = labelled_reviews(spark, source, output)
-        return divide_texts(records, RECORD_KEY, "review", tokenizer)
+        if not split_by_folder:
+            return divide_texts(records, RECORD_KEY, "review", tokenizer)
+        if stray := records.where(~F.col("folder").isin(*SPLITS)).first():
+            raise ValueError(f"the folder '{stray.folder}' is none of {SPLITS}")
+        divided = records.withColumn("split", F.when(F.col("label").isNotNull(), F.col("folder")))
+        return materialize(tokenized(divided, RECORD_KEY, "review", tokenizer))
 
     return train_text_classifier(spark, divided_texts, RECORD_KEY, "review", output, **settings)
 

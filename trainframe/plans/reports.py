@@ -1,0 +1,21 @@
+"""The report of rows that a job could read but not use."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.workspace import write_table
+
+
+def label_fault(label: str) -> Column:
+    """Why a stratified split leaves out a row."""
+    return F.when(F.col(label).isNull(), "no_label").otherwise("only_one_of_its_class")
+
+
+def report_set_aside(divided: DataFrame, key: Sequence[str], reason: Column, output: str) -> None:
+    """Write the key and `reason` of every row without a split to `set_aside` under `output`."""
+    left_out = divided.where(F.col("split").isNull())
+    write_table(left_out.select(*key, reason.alias("reason")), f"{output}/set_aside")

@@ -15,6 +15,7 @@ from trainframe.operators.features import label_dictionary, label_encode
 from trainframe.operators.quotas import Holdout, Stratified
 from trainframe.operators.scaling import Scaler, scaler_fit
 from trainframe.operators.splits import divide
+from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.workspace import write_table
 
 
@@ -80,8 +81,7 @@ def prepare_classification(
     division = divide(rows, key, Stratified.two_way(label, test), seed, all_finite(features))
     kept = division.classes.where(F.col("n_rows") >= Stratified.min_rows)
     divided, classes = division.rows, label_dictionary(kept, label)
-    reason = F.when(F.col(label).isNull(), "no_label").otherwise("only_one_of_its_class")
-    scaler = _fit_and_report(divided, key, features, features, reason, output)
+    scaler = _fit_and_report(divided, key, features, features, label_fault(label), output)
     return TabularDataset(divided, division.sizes, key, features, label, scaler, classes)
 
 
@@ -114,7 +114,7 @@ def _fit_and_report(
     other_reason: Column,
     output: str,
 ) -> Scaler:
-    reason = F.when(all_finite(features), other_reason).otherwise("missing_feature").alias("reason")
-    write_table(divided.where(F.col("split").isNull()).select(*key, reason), f"{output}/set_aside")
+    reason = F.when(all_finite(features), other_reason).otherwise("missing_feature")
+    report_set_aside(divided, key, reason, output)
     statistics = scaler_fit(divided.where(F.col("split") == "train"), scaled)
     return Scaler.of(write_table(statistics, f"{output}/scaler"))

@@ -13,6 +13,7 @@ from trainframe.operators.distribution import SizedTable, use_all_cores
 from trainframe.operators.splits import split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer
 from trainframe.operators.vocabulary import encode_sequences, vocab_build
+from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.workspace import materialize, write_table
 
 
@@ -64,12 +65,10 @@ def write_text_dataset(
 
     Writes `examples` by split, `vocabulary` and the report `set_aside` under `output`.
     """
-    divided = F.col("split").isNotNull()
-    reason = F.when(F.col("label").isNull(), "no_label").otherwise("only_one_of_its_class")
-    write_table(texts.where(~divided).select(*key, reason.alias("reason")), f"{output}/set_aside")
+    report_set_aside(texts, key, label_fault("label"), output)
     vocabulary = vocab_build(texts.where(F.col("split") == "train"), key)
     write_table(vocabulary.frame, f"{output}/vocabulary")
-    encoded = encode_sequences(texts.where(divided), key, vocabulary, length)
+    encoded = encode_sequences(texts.where(F.col("split").isNotNull()), key, vocabulary, length)
     examples = encoded.select(*key, "split", "label", "n_tokens", "indexes")
     return TextDataset(write_table(examples, f"{output}/examples", "split"), key, vocabulary)
 

@@ -21,7 +21,7 @@ from trainframe.operators.features import (
 from trainframe.operators.scoring import evaluate_classifiers, score_classifier
 from trainframe.operators.splits import split_stratified
 from trainframe.operators.training import fine_tune
-from trainframe.plans.jobs import report_undivided
+from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.tabular_data import TabularDataset, prepare_classification
 from trainframe.plans.tabular_models import predict_classes, train_classifier
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
@@ -62,7 +62,7 @@ def flower_stratified_split(
     """An exact 80/20 split that keeps every species' share."""
     output = output or new_folder(spark, "flower-split")
     divided = split_stratified(_flowers(spark, sf_dir).select(*KEY, "species"), KEY, "species")
-    report_undivided(divided, KEY, "species", output)
+    report_set_aside(divided, KEY, label_fault("species"), output)
     return divided.where(F.col("split").isNotNull())
 
 

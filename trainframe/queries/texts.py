@@ -18,7 +18,8 @@ from trainframe.operators.distribution import SizedTable, use_all_cores
 from trainframe.operators.splits import split_counts, split_stable, split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer, tokenize, word_segmenter
 from trainframe.plans import text_data
-from trainframe.plans.jobs import export_review_splits, report_undivided
+from trainframe.plans.jobs import export_review_splits
+from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.vocabulary_store import merge_vocabulary
 from trainframe.sources.tables import read_table
 from trainframe.workspace import new_folder, write_table
@@ -73,7 +74,7 @@ def review_stratified_split(
     output = output or new_folder(spark, "review-split")
     reviews = read_table(spark, sf_dir, "reviews").select(*KEY, "label")
     divided = split_stratified_three_way(reviews, KEY, "label")
-    report_undivided(divided, KEY, "label", output)
+    report_set_aside(divided, KEY, label_fault("label"), output)
     return divided.where(F.col("split").isNotNull())
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.splits import SPLITS
 from trainframe.sources.encodings import decoded, try_decode
-from trainframe.workspace import exists, rename
+from trainframe.workspace import exists, materialize, rename
 
 # Left unset, `charToEscapeQuoteEscaping` is NUL, which the reader would then drop from quoted text.
 _QUOTING = {
@@ -76,6 +76,11 @@ def csv_scan_fallback(spark: SparkSession, path: str, fallback: str = "GBK") ->
     return records.select(*map(value, fields)).toDF(*names)
 
 
+def with_row_key(rows: DataFrame, name: str = "row_id") -> DataFrame:
+    """Give scanned rows the key that the operators need, and materialize them to keep it fixed."""
+    return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))
+
+
 def select_by_position(rows: DataFrame, names: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
     """Keep the key and the first of the other columns, under the given names."""
     others = [name for name in rows.columns if name not in key]
