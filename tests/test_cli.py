@@ -34,6 +34,23 @@ def test_queries_are_listed_and_run(spark, small_dir, output, capsys):
     assert spark.read.parquet(f"{output}/result").first().n_classes == classes
 
 
+@pytest.mark.parametrize(
+    "query, folder",
+    [
+        ("species_label_encode", "classes"),
+        ("review_split_export", "splits"),
+        ("checkpoint_store_restore", "checkpoints"),
+    ],
+)
+def test_a_folder_that_others_wrote_is_never_replaced(spark, small_dir, output, query, folder):
+    precious = Path(output, folder, "precious.txt")
+    precious.parent.mkdir(parents=True)
+    precious.write_text("keep")
+    with pytest.raises(FileExistsError, match="not written by this library"):
+        main(["query", query, small_dir, output])
+    assert precious.read_text() == "keep"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert workspace.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -20,9 +20,10 @@ from trainframe.sources.tables import table_path
 HISTORY = ["epoch", "n_train", "train_loss", "val_loss", "val_accuracy", "saved"]
 
 
-def test_split_job_replaces_an_unfinished_export(spark, odd_dir, output):
+def test_split_job_replaces_an_unfinished_export(spark, small_dir, odd_dir, output):
+    files.review_split_job(spark, small_dir, output)
     for leftover in ("train", "split=val"):
-        Path(output, "splits", leftover).mkdir(parents=True)
+        Path(output, "splits", leftover).mkdir(exist_ok=True)
         Path(output, "splits", leftover, "part-old.csv").write_text("label,review\n1,stale\n")
     Path(output, "notes.txt").write_text("not the job's")
     labels = [row[2] for row in plain.csv_records(odd_dir, "raw_reviews")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trainframe.operators.distribution import SizedTable, small_table
-from trainframe.workspace import marked_folders, write_marked
+from trainframe.workspace import claim, marked_folders, write_marked
 
 
 class AppendTable:
@@ -46,6 +46,7 @@ class AppendTable:
         spans = self._spans()
         if spans and batch <= spans[0][1]:
             return False
+        claim(self.spark, self.path)
         reach = 1
         while (batch + 1) % (reach * self.absorb_every) == 0:
             reach *= self.absorb_every

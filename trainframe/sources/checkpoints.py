@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trainframe.kernels.networks import network_of
 from trainframe.operators.distribution import broadcast_limit, small_table
 from trainframe.sources.tables import SCHEMAS
-from trainframe.workspace import exists
+from trainframe.workspace import claim, exists
 
 TENSOR_COLUMNS = ("network", "epoch", "tensor", "shape", "numbers")
 
@@ -183,6 +183,7 @@ class ModelStore:
         return _with_dictionary(rows, dictionary, checkpoint.network, [checkpoint.epoch])
 
     def _write(self, rows: DataFrame, overwrite: str) -> None:
+        claim(self.spark, self.path)
         writer = rows.write.partitionBy("network", "epoch")
         writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
 

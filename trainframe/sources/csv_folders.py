@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.splits import SPLITS
 from trainframe.sources.encodings import decoded, try_decode
-from trainframe.workspace import exists, materialize, rename
+from trainframe.workspace import claim, exists, materialize, rename
 
 # Left unset, `charToEscapeQuoteEscaping` is NUL, which the reader would then drop from quoted text.
 _QUOTING = {
@@ -111,6 +111,7 @@ def split_csv_sink(rows: DataFrame, columns: Sequence[str], output: str) -> None
     an earlier export, whole or unfinished.
     """
     spark, root = rows.sparkSession, f"{output}/splits"
+    claim(spark, root)
     divided = rows.where(F.col("split").isNotNull()).select(*columns, "split")
     writer = divided.write.partitionBy("split").option("partitionOverwriteMode", "static")
     writer.csv(root, mode="overwrite", emptyValue="", **_SPLIT_FORMAT)

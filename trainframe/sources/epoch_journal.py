@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run
 from trainframe.operators.distribution import small_table
-from trainframe.workspace import exists, marked_folders, write_marked
+from trainframe.workspace import claim, exists, marked_folders, write_marked
 
 _HISTORY = (
     "epoch int, attempt int, n_train bigint, n_val bigint, "
@@ -30,7 +30,8 @@ class EpochJournal:
         return not self._folders()
 
     def start_over(self) -> None:
-        """Put an empty journal in the place of an earlier run's."""
+        """Begin a journal, in the place of an earlier run's if there is one."""
+        claim(self.spark, self.path)
         if exists(self.spark, self.path):
             write_marked(small_table(self.spark, [], _SCHEMA), self.path)
 

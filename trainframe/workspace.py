@@ -1,7 +1,8 @@
 """The cluster's shared folder, and the few file operations that Spark's readers do not offer.
 
 Intermediate results go to the folder named by `spark.checkpoint.dir`, where they outlive any
-executor. Nothing here deletes files: the folder's retention is the operator's choice.
+executor; how long they stay there is the operator's choice. A job's results take the place of
+earlier ones only where this library wrote those too.
 """
 
 from __future__ import annotations
@@ -65,6 +66,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a job's result as Parquet, in place of an earlier one, and return a scan of it."""
+    claim(rows.sparkSession, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -80,6 +82,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def claim(spark: SparkSession, path: str) -> None:
+    """Note beside `path` that this library writes there, and refuse a place that others filled.
+
+    Every writer calls this first, so a mistyped output folder cannot cost anyone their files.
+    """
+    parent, _, name = path.rpartition("/")
+    files, note = _locate(spark, f"{parent}/_trainframe_{name}")
+    if files.exists(note):
+        return
+    if exists(spark, path):
+        raise FileExistsError(f"{path} was not written by this library and will not be replaced")
+    files.createNewFile(note)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     files, location = _locate(spark, path)
     return files.getFileStatus(location).getLen()
