@@ -86,5 +86,5 @@ def test_packed_places_sort_and_unpack_at_the_extremes(spark):
     ]
     rows = spark.createDataFrame(places[::-1], "major bigint, minor int, position int")
     packed = pack_place(F.col("major"), F.col("minor")) + F.col("position")
-    unpacked = rows.orderBy(packed).select(unpack_place(packed, ["major", "minor"]).alias("place"))
-    assert rows_of(unpacked.select("place.*")) == places
+    unpacked = unpack_place(packed, F.col("major"), ["major", "minor"]).alias("place")
+    assert rows_of(rows.orderBy(packed).select(unpacked).select("place.*")) == places

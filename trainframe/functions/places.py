@@ -10,23 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trainframe.functions.numbers import quotient
-
-_POSITIONS = 2**31
+_POSITION_BITS = 31
 _INTS = 2**32
 
 
-def pack_place(major: Column, minor: Column | None = None) -> Column:
+def pack_place(major: Column, minor: Column | int = 0) -> Column:
     """The place of a text's first token. Adding a position gives the place of any other."""
-    minor = F.lit(0) if minor is None else minor
-    return (major.cast("decimal(19)") * _INTS + minor + _INTS // 2) * _POSITIONS
+    return (major.cast("decimal(19)") * _INTS + minor + _INTS // 2) * 2**_POSITION_BITS
+
 
+def unpack_place(place: Column, major: Column, key: Sequence[str]) -> Column:
+    """A struct of the one or two key columns and `position`.
 
-def unpack_place(place: Column, key: Sequence[str]) -> Column:
-    """A struct of the one or two key columns and `position`."""
-    per_major = F.lit(_INTS).cast("decimal(10)") * _POSITIONS
-    within = F.pmod(place, per_major)
-    major = quotient(place - within, per_major)
-    minor = (quotient(within, _POSITIONS) - _INTS // 2).cast("int")
-    position = (within % _POSITIONS).cast("int").alias("position")
+    Being told the place's `major` spares the decimal divisions, which are very slow.
+    """
+    rest = (place - pack_place(major, -_INTS // 2)).cast("long")
+    minor = (F.shiftright(rest, _POSITION_BITS) - _INTS // 2).cast("int")
+    position = rest.bitwiseAND(2**_POSITION_BITS - 1).cast("int").alias("position")
     return F.struct(*[part.alias(name) for name, part in zip(key, (major, minor))], position)

@@ -39,9 +39,10 @@ _VECTORS = StructType().add("part", "integer").add("vector", "binary")
 def shard_count(n_rows: int, width: int) -> int:
     """Shards grow with the square root of the rows, until each is as large as a task may hold.
 
-    More data then brings both more parallel work and more updates between two averages.
+    More data then brings both more parallel work and more updates between two averages. The first
+    eight shards come sooner, as soon as each has a thousand rows.
     """
-    balanced = _power_of_two(math.isqrt(n_rows // 200))
+    balanced = _power_of_two(max(math.isqrt(n_rows // 200), min(8, n_rows // 1024)))
     return max(balanced, math.ceil(n_rows * (4 * width + 8) / MAX_SHARD_BYTES))
 
 

@@ -57,8 +57,12 @@ def token_statistics(texts: DataFrame, key: Sequence[str]) -> DataFrame:
         return _occurrences(texts, key).groupBy("token").agg(freq, first)
     starts = texts.withColumn("_start", pack_place(*map(F.col, key)))
     first = F.min(F.col("_start") + F.col("position")).alias("first")
-    packed = _occurrences(starts, ["_start"]).groupBy("token").agg(freq, first)
-    return packed.withColumn("first", unpack_place(F.col("first"), key))
+    return (
+        _occurrences(starts, ["_start", key[0]])
+        .groupBy("token")
+        .agg(freq, first, F.min(key[0]).alias("_major"))
+        .select("token", "freq", unpack_place(F.col("first"), F.col("_major"), key).alias("first"))
+    )
 
 
 def vocab_build(texts: DataFrame, key: Sequence[str], min_freq: int = MIN_FREQ) -> SizedTable:
