@@ -113,6 +113,24 @@ def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, eithe
         assert row.best_weights == alone.best_weights.tolist()
 
 
+def test_a_group_that_never_improves_leaves_the_others_alone(spark):
+    hopeless = F.expr("if(id < 50 and split = 'val', double('inf'), target)")
+    table = examples(spark, 100).withColumns({"group": F.col("id") < 50, "target": hopeless})
+    runs = fit_groups(table, ["id"], "group", training.regressor_recipe(2, epochs=20))
+    found = {row.group: row for row in runs.collect()}
+    assert (found[True].best_epoch, found[True].last_epoch) == (None, 17)
+    assert found[False].best_epoch and np.isfinite(found[False].test_loss)
+
+
+def test_a_checkpoint_remembers_a_length_that_pooling_hides(spark, output):
+    table = examples(spark, 50).withColumn("target", (F.col("target") > 0).cast("int"))
+    table = table.withColumn("features", F.array_repeat(F.col("target") * 5.0, 10))
+    run = training.fit(table, ["id"], training.text_recipe(10, vocab_size=8, epochs=3))
+    store = ModelStore(spark, output)
+    store.save(training.kept_checkpoint(run, "short"))
+    assert store.restore("short").predict(np.ones((1, 10))).shape == (1, 2)
+
+
 def test_group_models_are_independent_and_reload(spark, tmp_path):
     group = F.when(F.col("id") < 600, F.col("id") % 2).when(F.col("id") < 699, 2)
     rows = measurements(spark, 720).withColumn("group", group)

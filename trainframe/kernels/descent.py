@@ -116,6 +116,7 @@ def train_epoch(
 def _take_steps(
     network: Network, loss: type, batch_size: int, state: np.ndarray, lanes: Sequence[Lane]
 ) -> list[float]:
+    """Take each lane through its rows in order. Lanes that run out drop off the stack's end."""
     n_steps = -(-len(lanes[0].targets) // batch_size)
 
     def by_step(per_lane: Sequence[np.ndarray], kind: type = np.float32) -> np.ndarray:

@@ -37,6 +37,8 @@ class WordTrie(NamedTuple):
 
 
 class _Characters(NamedTuple):
+    """Texts end to end: their bytes and code points, and where each character and text starts."""
+
     data: pa.Buffer
     codes: np.ndarray
     byte_offsets: np.ndarray

@@ -27,7 +27,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """The session's number of shuffle tasks, but at least one for every core."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -15,6 +15,7 @@ class ScalerStatistics(StreamJob):
     """Keeps the count, mean and scale of each group's columns in `scalers`.
 
     Spark's state store holds the running moments, and hands over only those that a batch changed.
+    The `group` column must hold whole numbers.
     """
 
     output_mode = "update"
