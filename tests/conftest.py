@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
-from tests.helpers import NO_BROADCASTS, configured
+from tests.helpers import NO_BROADCASTS
 from trainframe.session import start_session
+from trainframe.workspace import configured
 
 
 @pytest.fixture(scope="session")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tests.helpers import NO_BROADCASTS, configured
+from tests.helpers import NO_BROADCASTS
 from trainframe.operators.distribution import use_all_cores
 from trainframe.operators.splits import split_stratified_three_way
 from trainframe.operators.vocabulary import token_statistics
@@ -14,6 +14,7 @@ from trainframe.plans.text_models import classify_texts
 from trainframe.queries import flowers, runs, texts, wines
 from trainframe.queries.texts import KEY, Corpus
 from trainframe.sources.checkpoints import load_checkpoint
+from trainframe.workspace import configured
 
 
 @pytest.fixture

@@ -7,13 +7,14 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCASTS, assert_same_rows, configured, rows_of, table_rows
+from tests.helpers import NO_BROADCASTS, assert_same_rows, rows_of, table_rows
 from tests.odd_tables import HIGHEST, LOWEST
 from trainframe.functions.places import pack_place, unpack_place
 from trainframe.operators.batches import batches_ordered, batches_shuffled
 from trainframe.operators.distribution import BROADCAST_SETTING, SizedTable, lookup
 from trainframe.operators.ranking import number_rows, running_sums
 from trainframe.queries import texts
+from trainframe.workspace import configured
 
 UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import NO_BROADCASTS, assert_same_rows, configured, rows_of, table_rows
+from tests.helpers import NO_BROADCASTS, assert_same_rows, rows_of, table_rows
 from trainframe.operators import splits
 from trainframe.operators.quotas import Stratified
 from trainframe.queries import flowers, texts, wines
+from trainframe.workspace import configured
 
 
 def labelled(spark, sizes):

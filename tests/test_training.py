@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, configured, rows_of, table_rows
+from tests.helpers import assert_same_rows, rows_of, table_rows
 from trainframe.functions.draws import standard_normal
 from trainframe.kernels.runs import Run, Shard, visit
 from trainframe.operators import shards, training
@@ -16,6 +16,7 @@ from trainframe.plans.group_models import train_group_regressors
 from trainframe.queries import flowers
 from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.tables import FLOWER_FEATURES
+from trainframe.workspace import configured
 
 
 def measurements(spark, n):

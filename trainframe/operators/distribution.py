@@ -94,14 +94,23 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has at most one row per value of `on`, whatever the skew.
 
-    A small table is broadcast. Otherwise the rows are salted by the `spread_by` columns, and each
-    table row is copied only to the salts that ask for it: a hot value spreads over many tasks
-    while a rare one is not copied at all.
+    A small table is broadcast, and any other goes through `salted_join`.
     """
     if table.is_small:
         return rows.join(F.broadcast(table.frame), on, how)
+    return salted_join(rows, table.frame, on, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join `rows`, of which any share may have one value of `on`, to a `table` of any size.
+
+    The rows are salted by the `spread_by` columns, and each table row is copied only to the salts
+    that ask for it: a hot value spreads over many tasks while a rare one is not copied at all.
+    """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), fan_out(rows.sparkSession)))
-    copies = salted.select(on, "_salt").distinct().join(table.frame.hint("merge"), on)
+    copies = salted.select(on, "_salt").distinct().join(table.hint("merge"), on)
     return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, and make it Spark's checkpoint folder.
@@ -55,6 +57,34 @@ def materialize_observing(rows: DataFrame, **totals: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder, and return a scan of it.
+
+    Unlike a checkpoint, the table is compressed and its readers skip what they do not need. The
+    shuffle files behind it are released at once, so a chain of steps needs the disk of only one.
+    """
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, purpose)
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=list(partition_by))
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost ones are computed again."""
