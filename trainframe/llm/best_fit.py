@@ -1,0 +1,78 @@
+"""Best-fit decreasing, planned from how many pieces there are of each length.
+
+Pieces of one length are interchangeable, and so are windows with the same room left. The plan
+therefore moves whole runs of them at once. It is the plan that placing the pieces one by one would
+give, yet its size and cost depend only on the capacity, never on the corpus.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
+
+
+class Placement(NamedTuple):
+    """The pieces of `length` with ranks in [first_rank, end_rank) go to consecutive windows.
+
+    Each window from `first_window` on takes `per_window` of them, starting at `first_offset`.
+    """
+
+    length: int
+    first_rank: int
+    end_rank: int
+    first_window: int
+    per_window: int
+    first_offset: int
+
+
+class _OpenWindows:
+    """Runs of windows by the room they have left, under a segment tree of the largest room."""
+
+    def __init__(self, capacity: int):
+        self._leaves = 1 << capacity.bit_length()
+        self._largest = [0] * (2 * self._leaves)
+        self._runs: dict[int, deque[range]] = defaultdict(deque)
+
+    def add(self, room: int, windows: range) -> None:
+        if room and windows:
+            self._runs[room].append(windows)
+            self._update(room)
+
+    def take_tightest(self, length: int) -> tuple[int, range] | None:
+        """Remove and return a run with the least room that still holds `length`."""
+        if self._largest[1] < length:
+            return None
+        node = 1
+        while node < self._leaves:
+            node = 2 * node + (self._largest[2 * node] < length)
+        room = node - self._leaves
+        windows = self._runs[room].popleft()
+        self._update(room)
+        return room, windows
+
+    def _update(self, room: int) -> None:
+        node = self._leaves + room
+        self._largest[node] = room if self._runs[room] else 0
+        while node := node // 2:
+            self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
+
+
+def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Placement]:
+    """Place pieces from the longest down, each into the tightest open window or else a new one."""
+    open_windows, n_windows = _OpenWindows(capacity), 0
+    for length, count in sorted(counts.items(), reverse=True):
+        rank = 0
+        while rank < count:
+            room, windows = open_windows.take_tightest(length) or (capacity, None)
+            # A window that has taken a piece is the tightest again for as long as another fits.
+            each = min(room // length, count - rank)
+            needed = (count - rank) // each
+            if windows is None:
+                windows, n_windows = range(n_windows, n_windows + needed), n_windows + needed
+            used = windows[:needed]
+            end = rank + each * len(used)
+            yield Placement(length, rank, end, used.start, each, capacity - room)
+            open_windows.add(room, windows[needed:])
+            open_windows.add(room - each * length, used)
+            rank = end

@@ -1,0 +1,190 @@
+"""Sorting the suffixes of a collection of strings column by column, through sequential files.
+
+Round j inserts each string's suffix of length j into the collection's Burrows-Wheeler transform
+and its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino, 2012). A round reads
+the last round's file once from front to back and writes the next one; of the two arrays, only one
+block is in memory at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from typing import NamedTuple
+from urllib.parse import quote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+MAX_STRING_LENGTH = 255
+
+# An entry stands for one suffix. Its low byte is the symbol before the suffix, and its high byte
+# the length of the prefix shared with the entry above.
+_ENTRY = np.dtype("<u2")
+_SYMBOLS = np.arange(256, dtype=np.uint8)
+
+
+class _Insertions(NamedTuple):
+    """One round's new suffixes by ascending place, and their common prefixes with both sides."""
+
+    string: np.ndarray
+    place: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
+
+
+class _Block(NamedTuple):
+    """Consecutive entries. `insertion` numbers the new ones and is -1 for the others."""
+
+    symbol: np.ndarray
+    common: np.ndarray
+    insertion: np.ndarray
+
+
+def suffixes_sharing_prefixes(
+    columns: np.ndarray, min_common: int, folder: str, block_size: int = 2**16
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the suffixes that share their first `min_common` symbols with another suffix.
+
+    `columns[j, i]` is symbol j of string i counted from its end, and 0 once the string is used up.
+    Returns each such suffix's string, its length, and a number common to those that begin alike.
+    The files lie in a new folder inside `folder`, a URI, which is removed again.
+    """
+    files, parent = _open_folder(folder)
+    own = f"{parent}/transform-{uuid.uuid4().hex}"
+    files.create_dir(own)
+    try:
+        path, rounds = _build(columns, min_common, files, own, block_size)
+        with files.open_input_stream(path) as entries:
+            joined = _places_sharing(entries, min_common, block_size)
+    finally:
+        files.delete_dir(own)
+    places = np.union1d(joined - 1, joined)
+    return *_identify(places, rounds), np.cumsum(~np.isin(places, joined)) - 1
+
+
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    parts = urlsplit(uri, "file")
+    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
+    return FileSystem.from_uri(f"{scheme}://{parts.netloc}{quote(parts.path)}")
+
+
+def _build(
+    columns: np.ndarray, keep_from: int, files: FileSystem, folder: str, block_size: int
+) -> tuple[str, dict[int, _Insertions]]:
+    """Run all rounds. Returns the last file, and the insertions from round `keep_from` on."""
+    n_strings = columns.shape[1]
+    nothing = np.zeros(n_strings, np.uint8)
+    new = _Insertions(np.arange(n_strings), np.arange(n_strings), nothing, nothing)
+    path, size, rounds = f"{folder}/empty", 0, {}
+    files.open_output_stream(path).close()
+    for length, column in enumerate([*columns, nothing]):
+        if not len(new.string):
+            break
+        if length >= keep_from:
+            rounds[length] = new
+        symbols, size = column[new.string], size + len(new.string)
+        previous, path = path, f"{folder}/{length}"
+        with files.open_input_stream(previous) as source, files.open_output_stream(path) as sink:
+            blocks = _merge(source, sink, new, symbols, size, block_size)
+            new = _extend(blocks, new.string, symbols, n_strings)
+        files.delete_file(previous)
+    return path, rounds
+
+
+def _merge(
+    source: pa.NativeFile,
+    sink: pa.NativeFile,
+    new: _Insertions,
+    symbols: np.ndarray,
+    size: int,
+    block_size: int,
+) -> Iterator[_Block]:
+    """Copy `source` to `sink` with the new entries put in, and yield each block written."""
+    following = new.place + 1
+    for start in range(0, size, block_size):
+        end = min(start + block_size, size)
+        first, last = np.searchsorted(new.place, [start, end])
+        at = new.place[first:last] - start
+        insertion = np.full(end - start, -1, np.int32)
+        insertion[at] = np.arange(first, last)
+        entries = np.empty(end - start, _ENTRY)
+        old = source.read(_ENTRY.itemsize * (end - start - len(at)))
+        entries[insertion < 0] = np.frombuffer(old, _ENTRY)
+        symbol, common = entries.view(np.uint8).reshape(-1, 2).T
+        symbol[at], common[at] = symbols[first:last], new.above[first:last]
+        first, last = np.searchsorted(following, [start, end])
+        common[following[first:last] - start] = new.below[first:last]
+        sink.write(entries)
+        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), insertion)
+
+
+def _extend(
+    blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray, n_strings: int
+) -> _Insertions:
+    """Work out the next round's insertions from one scan of this round's entries.
+
+    A suffix extended by symbol c ranks among those starting with c as that c ranks in the
+    transform. With each neighbour it shares c plus the least common prefix up to the nearest c.
+    Of earlier blocks, only the last entry with each symbol matters, and those are carried along.
+    """
+    rank = np.zeros(len(strings), np.int64)
+    above, below = np.zeros((2, len(strings)), np.uint8)
+    seen = np.zeros(len(_SYMBOLS), np.int64)
+    carried = _Block(_SYMBOLS[:0], _SYMBOLS[:0], np.zeros(0, np.int32))
+    for block in blocks:
+        symbol, common, insertion = map(np.concatenate, zip(carried, block))
+        order = np.argsort(symbol, kind="stable")
+        ends = np.searchsorted(symbol, _SYMBOLS, "right", sorter=order)
+        starts = np.append(0, ends[:-1])
+        slot = np.flatnonzero((insertion >= 0).take(order))
+        at = order[slot]
+        which, own = insertion[at].astype(np.intp), symbol[at].astype(np.intp)
+        before = slot - starts[own]
+
+        seen[carried.symbol] -= 1
+        rank[which] = seen[own] + before
+        seen += ends - starts
+        has = np.flatnonzero(before)
+        above[which[has]] = 1 + _least_between(common, order[slot[has] - 1], at[has])
+        has = np.flatnonzero(slot + 1 < ends[own])
+        below[which[has]] = 1 + _least_between(common, at[has], order[slot[has] + 1])
+
+        last = np.sort(order[ends[ends > starts] - 1])
+        between = np.minimum.reduceat(common, np.append(0, last[:-1] + 1))
+        carried = _Block(symbol[last], between, insertion[last])
+    seen[0] = n_strings
+    going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
+    place = (np.cumsum(seen) - seen)[symbols[going_on]] + rank[going_on]
+    return _Insertions(strings[going_on], place, above[going_on], below[going_on])
+
+
+def _least_between(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The common prefix of the entries at `upper` and `lower`: the least of those in between."""
+    least = common[lower]
+    # In descending order, `reduceat` spends nothing on the gaps between the ranges.
+    apart = np.flatnonzero(lower - upper > 1)[::-1]
+    edges = np.column_stack([upper[apart] + 1, lower[apart]]).ravel()
+    least[apart] = np.minimum(least[apart], np.minimum.reduceat(common, edges)[::2])
+    return least
+
+
+def _places_sharing(entries: pa.NativeFile, min_common: int, block_size: int) -> np.ndarray:
+    found, start = [np.zeros(0, np.int64)], 0
+    while block := entries.read(_ENTRY.itemsize * block_size):
+        found.append(start + np.flatnonzero(np.frombuffer(block, _ENTRY) >> 8 >= min_common))
+        start += len(block) // _ENTRY.itemsize
+    return np.concatenate(found)
+
+
+def _identify(places: np.ndarray, rounds: dict[int, _Insertions]) -> tuple[np.ndarray, np.ndarray]:
+    """Read the suffix array at `places` by undoing rounds until each place is an inserted one."""
+    string, length = np.zeros((2, len(places)), np.int64)
+    waiting = np.arange(len(places))
+    for round_length, new in reversed(rounds.items()):
+        before = np.searchsorted(new.place, places)
+        found = new.place.take(before, mode="clip") == places
+        string[waiting[found]], length[waiting[found]] = new.string[before[found]], round_length
+        waiting, places = waiting[~found], (places - before)[~found]
+    return string, length

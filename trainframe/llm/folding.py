@@ -1,0 +1,73 @@
+"""Undoing the usual ways to disguise a word, so that all its spellings compare equal."""
+
+from __future__ import annotations
+
+import re
+import unicodedata
+
+from trainframe.llm.hashing import LOWER_ALPHANUMERIC
+
+# Latin letters, each with the lower-case Cyrillic, Greek and other letters that pass for it.
+_LOOKALIKES = {
+    "a": "аαɑ",
+    "b": "вьβ",
+    "c": "сϲ",
+    "d": "ԁ",
+    "e": "еεє",
+    "g": "ɡ",
+    "h": "нһ",
+    "i": "іιıӏ",
+    "j": "ј",
+    "k": "кκ",
+    "m": "мμ",
+    "n": "пη",
+    "o": "оο",
+    "p": "рρ",
+    "q": "ԛ",
+    "r": "г",
+    "s": "ѕ",
+    "t": "тτ",
+    "u": "υս",
+    "v": "ν",
+    "w": "ԝω",
+    "x": "хχ",
+    "y": "уγ",
+    "z": "ζ",
+}
+# Soft hyphen, zero-width space, non-joiner and joiner, word joiner and byte order mark.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Digits and signs, and the letters they stand for inside a word.
+_STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
+
+_PLAIN = {other: latin for latin, others in _LOOKALIKES.items() for other in others}
+_PLAIN |= dict.fromkeys(_INVISIBLE, "")
+_FOREIGN = re.compile(r"[^\x00-\x7Fß-öø-ÿ]")
+_SIGN_AS_LETTER = re.compile(r"[@!](?<=\w.)(?=\w)|\$(?<!\$\$)\$?(?!\$)")
+_DIGITS = re.compile(r"[0-9]+")
+
+
+def fold(text: str) -> list[str]:
+    """The words of `text` in a form shared by their disguised spellings.
+
+    Compatibility forms, case, look-alike letters and invisible characters are folded. So are digits
+    that touch a letter, `@` and `!` inside a word, and one or two `$`. Since 1 may stand for i or
+    l, those two letters are not told apart. Accents stay, as they tell real words apart.
+    """
+    text = unicodedata.normalize("NFKC", text).lower()
+    if not text.isascii():
+        text = _FOREIGN.sub(_plain_letter, text)
+    if any(sign in text for sign in "@$!"):
+        text = _SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_STAND_INS), text)
+    text = _DIGITS.sub(_digits_as_letters, text).replace("l", "i")
+    return text.encode().translate(LOWER_ALPHANUMERIC).decode().split()
+
+
+def _plain_letter(match: re.Match) -> str:
+    in_word = unicodedata.category(match[0])[0] in "LMN"
+    return _PLAIN.get(match[0], match[0] if in_word else " ")
+
+
+def _digits_as_letters(match: re.Match) -> str:
+    text, (start, end) = match.string, match.span()
+    touches_letter = text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()
+    return match[0].translate(_STAND_INS) if touches_letter else match[0]

@@ -1,0 +1,74 @@
+"""Group totals and connected components, for tables in which one group may hold most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.workspace import store
+
+_SALTS = 64
+
+
+def with_totals(
+    rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Give each row the `totals` of its group, keeping the groups that satisfy `having`.
+
+    A window would bring a group into one task. Here totals combine before their shuffle and come
+    back through a salted join, copied only to the salts that the group has. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
+    groups = salted.groupBy(key).agg(
+        F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts"),
+        (F.lit(True) if having is None else having).alias("_wanted"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    copies = (
+        groups.where("_wanted")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where("bit_get(_salts, _salt) = 1")
+        .select(key, "_salt", *totals)
+    )
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def differs(column: str) -> Column:
+    """An aggregate: whether a group has more than one value of `column`."""
+    return F.min(column) != F.max(column)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids, (node, root) for every node but the least of its component.
+
+    Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014).
+    The edges never grow in number, and a chain needs rounds logarithmic in its length.
+    """
+    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
+    edges = store(ordered.where("node != root").distinct(), "edges")
+    while not _only_stars(edges):
+        edges = store(_small_star(_large_star(edges)).distinct(), "edges")
+    return edges
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    nodes = _both_ways(edges).groupBy("node")
+    degrees = nodes.agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
+    return degrees.where("degree > 1 AND lowest < node").count() == 0
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each node's greater neighbours at the least of its neighbourhood."""
+    around = with_totals(_both_ways(edges), "node", "neighbour", lowest=F.min("neighbour"))
+    greater = around.where("neighbour > node")
+    return greater.selectExpr("neighbour", "least(node, lowest)").toDF("node", "root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point each node and its lesser neighbours at the least of those."""
+    around = with_totals(edges, "node", "root", lowest=F.min("root"))
+    return around.selectExpr("if(root = lowest, node, root)", "lowest").toDF("node", "root")

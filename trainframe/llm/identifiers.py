@@ -1,0 +1,85 @@
+"""Patterns and checks for the personal data that has a fixed form.
+
+The patterns are possessive and refuse to start inside a run that already failed. They match what
+their plain forms would, in linear time and constant stack.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trainframe.llm.text_spans import bind, match_spans
+
+
+@dataclass(frozen=True)
+class Identifier:
+    """Matches that fail `is_valid` are dropped. A text without `hint` is not searched."""
+
+    kind: str
+    pattern: str
+    is_valid: Callable[[Column], Column] = F.isnotnull
+    hint: str = ""
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]+", "")
+
+
+def _has_byte_parts(address: Column) -> Column:
+    byte = r"\A0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\z"
+    return F.forall(F.split(address, r"\."), lambda part: part.rlike(byte))
+
+
+def _is_card_number(value: Column) -> Column:
+    def luhn_term(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579"))
+
+    def passes(digits: Column) -> Column:
+        terms = F.transform(F.split(F.reverse(digits), ""), luhn_term)
+        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term.cast("int"))
+        return F.length(digits).between(12, 19) & (total % 10 == 0)
+
+    return bind(_digits(value), passes)
+
+
+def _is_phone_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
+_LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
+
+IDENTIFIERS = (
+    Identifier("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", hint="@"),
+    Identifier("ip", r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}", _has_byte_parts),
+    Identifier("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
+    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, hint="+"),
+)
+
+
+def named_entities(kind: str, names: Sequence[str]) -> Identifier:
+    """An identifier for given names, such as people or diagnoses, as whole words in any case."""
+    if not names or not all(names):
+        raise ValueError("names are needed, and none may be empty")
+    choices = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+    return Identifier(kind, rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
+
+
+def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIERS) -> Column:
+    """A list of (start, rank, end, kind, value), where `rank` is the kind's place in the list."""
+
+    def of_kind(rank: int, identifier: Identifier) -> Column:
+        def label(span: Column) -> Column:
+            kind = F.lit(identifier.kind).alias("kind")
+            start, end, value = (span[name].alias(name) for name in ("start", "end", "value"))
+            return F.struct(start, F.lit(rank).alias("rank"), end, kind, value)
+
+        matches = match_spans(text, identifier.pattern)
+        valid = F.filter(matches, lambda span: identifier.is_valid(span["value"]))
+        return F.when(text.contains(identifier.hint), F.transform(valid, label)).otherwise(F.array())
+
+    return F.concat(*[of_kind(*ranked) for ranked in enumerate(identifiers)])

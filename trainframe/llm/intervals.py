@@ -1,0 +1,23 @@
+"""Merging the repeated windows of one text and cutting them out of it."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+import numpy as np
+
+Span = tuple[int, int]
+
+
+def covered_spans(starts: np.ndarray, width: int) -> list[Span]:
+    """The maximal intervals covered by windows of `width` that begin at the ascending `starts`."""
+    if not len(starts):
+        return []
+    gaps = np.flatnonzero(np.diff(starts) > width)
+    firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)]
+    return list(zip(firsts.tolist(), (lasts + width).tolist()))
+
+
+def cut_out(data: bytes, spans: Iterable[Span]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(data)]
+    return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -1,0 +1,114 @@
+"""Learning a toxicity lexicon, its weights and its threshold from labelled documents."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trainframe.llm.corpus import chunks, id_and_text
+from trainframe.llm.folding import fold
+from trainframe.llm.toxicity import STARTER_LEXICON, Lexicon, assess
+from trainframe.workspace import store
+
+_STEM_LENGTHS = range(4, 9)
+_LONGEST_TERM = 40
+# The log-likelihood ratio at which a term is as likely real as one of very many chance findings.
+_EVEN_ODDS = 7.0
+_LEAST_EVIDENCE = 4.0
+_LEAST_POTENCY = 0.5
+_RIVAL_RATIO = 3
+
+
+def learn_lexicon(
+    docs: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = STARTER_LEXICON,
+    max_rows_per_class: int = 20_000,
+    max_terms: int = 20_000,
+) -> Lexicon:
+    """Extend `start` by the folded words and word stems that mark the toxic documents.
+
+    `labels` has doc_id and `toxic`; values other than 0 and 1 are ignored, and an id with both is
+    toxic. The fit uses at most `max_rows_per_class` documents of each class, chosen by a hash of
+    the id, and counts equal texts once. Without both classes it returns `start`.
+
+    A term's weight is its potency, the chance that it makes a text toxic, times the confidence
+    that it is no chance finding. A term is left out if every toxic text that has it also has one
+    with far more evidence, which spares the words that merely keep bad company.
+    """
+    sample = store(_labelled_sample(docs, labels, max_rows_per_class), "labelled-sample")
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return start
+    candidates = _weigh(_terms(sample), sizes[1] / sum(sizes.values()))
+    strongest = candidates.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    rival = F.max("evidence").over(Window.partitionBy("doc_id"))
+    chosen = (
+        _terms(sample.where("toxic = 1"))
+        .join(F.broadcast(strongest), "term")
+        .withColumn("rival", rival)
+        .where(F.col("evidence") * _RIVAL_RATIO >= F.col("rival"))
+        .select("term", "weight")
+        .distinct()
+    )
+    lexicon = replace(start, weights={**start.weights, **dict(sorted(chosen.collect()))})
+    return replace(lexicon, toxic_density=_best_threshold(sample, lexicon))
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
+    usable = labels.where("toxic IN (0, 1)").groupBy("doc_id")
+    classes = usable.agg(F.max("toxic").cast("int").alias("toxic"))
+    clean, toxic = (
+        classes.where(F.col("toxic") == label)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows_per_class)
+        for label in (0, 1)
+    )
+    chosen = id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
+    return chosen.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _terms(sample: DataFrame) -> DataFrame:
+    """(doc_id, toxic, term) for each distinct word and stem of each text."""
+
+    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, 2**18):
+            lists = [_words_and_stems(text) for text in chunk["text"].to_pylist()]
+            terms = pa.array(lists, pa.list_(pa.string()))
+            yield chunk.select(["doc_id", "toxic"]).append_column("terms", terms)
+
+    listed = sample.mapInArrow(list_terms, "doc_id bigint, toxic int, terms array<string>")
+    return listed.select("doc_id", "toxic", F.explode("terms").alias("term"))
+
+
+def _words_and_stems(text: str) -> list[str]:
+    words = {word for word in fold(text) if len(word) <= _LONGEST_TERM}
+    stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n}
+    return [*words, *[f"{stem}*" for stem in stems]]
+
+
+def _weigh(terms: DataFrame, base_rate: float) -> DataFrame:
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
+    n_toxic, n = F.col("n_toxic"), F.col("n")
+    rate = n_toxic / n
+    potency = (rate - base_rate) / (1 - base_rate)
+    from_clean = F.zeroifnull((n - n_toxic) * F.ln((1 - rate) / (1 - base_rate)))
+    evidence = n_toxic * F.ln(rate / base_rate) + from_clean
+    weight = potency / (1 + F.exp(_EVEN_ODDS - evidence))
+    telling = counts.where((potency >= _LEAST_POTENCY) & (evidence >= _LEAST_EVIDENCE))
+    return telling.select("term", evidence.alias("evidence"), weight.alias("weight"))
+
+
+def _best_threshold(sample: DataFrame, lexicon: Lexicon) -> float:
+    """The density that misjudges the fewest sample texts, and among those the nearest to now."""
+    scored = sample.select("toxic", assess(F.col("text"), lexicon)["density"]).toArrow()
+    toxic, density = (column.to_numpy() for column in scored.columns)
+    factors = sorted((2 ** (step / 4) for step in range(-8, 25)), key=lambda f: abs(math.log(f)))
+    thresholds = [lexicon.toxic_density * factor for factor in factors]
+    return min(thresholds, key=lambda limit: np.count_nonzero((density >= limit) != toxic))

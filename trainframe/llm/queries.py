@@ -1,0 +1,149 @@
+"""Ready-made corpus reports over a folder of Parquet tables: `documents`, `labels`, `benchmark`."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trainframe.llm.decontamination import benchmark_overlaps, contamination_report
+from trainframe.llm.identifiers import IDENTIFIERS
+from trainframe.llm.languages import count_language_features, identify_languages, language_model
+from trainframe.llm.lexicon_learning import learn_lexicon
+from trainframe.llm.licenses import scan_licenses
+from trainframe.llm.near_duplicates import near_duplicate_groups
+from trainframe.llm.packing import cut_into_pieces, pack_pieces
+from trainframe.llm.personal_data import find_personal_data
+from trainframe.llm.substrings import remove_repeated_passages
+from trainframe.llm.suffixes import remove_repeated_bytes
+from trainframe.llm.toxicity import Lexicon, score_toxicity
+from trainframe.sources.tables import read_table
+
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
+
+# Phrases that name a licence beyond doubt when they stand in a text unedited.
+_LICENSE_NAMES = ("mit license", "apache license", "general public license")
+_LANGUAGE_FOLDS, _LANGUAGE_HELD_OUT = 3, 1
+_TOXICITY_FOLDS, _TOXICITY_HELD_OUT = 5, 0
+
+
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where licences are named outright, and all that its notices suggest.
+
+    The `base` columns cover the exact names. `score` is that of the best match, or 0 without one.
+    """
+    named = F.filter("matches", lambda m: (m["edits"] == 0) & m["phrase"].isin(*_LICENSE_NAMES))
+    scanned = scan_licenses(read_table(spark, folder, "documents")).withColumn("named", named)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count(F.col("named")).alias("n_base"),
+        F.array_min("named.word").alias("first_word"),
+        F.array_max("named.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        _span_list(F.col("matches"), "label").alias("spans"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at 85% similarity of three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier 50-word passages, with a digest of the rest."""
+    result = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
+    words = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*|\x20\s+", " "))
+    return result.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to earlier 50-byte strings, with a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents"), min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _count(F.col("removed")).alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never saw the third marked `held_out`."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(_LANGUAGE_FOLDS) == _LANGUAGE_HELD_OUT
+    model = language_model(count_language_features(docs.where(~held_out)))
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark passages, how many words of them, and of which items."""
+    docs = read_table(spark, folder, "documents")
+    overlaps = benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return contamination_report(docs, overlaps).withColumn("items", items).drop("item_ids")
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    pieces = document_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+
+
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that never saw the fifth marked `held_out`."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), corpus_lexicon(spark, folder))
+    return scored.select(
+        "doc_id",
+        (_fold(_TOXICITY_FOLDS) == _TOXICITY_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their places, and all sanitised spans."""
+    spans = F.col("spans")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[_count(of_kinds(kind)).alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_span_list(of_kinds(*kinds), "kind"), 256).alias("base_sha256"),
+        _span_list(spans, "kind").alias("spans"),
+    )
+
+
+def corpus_lexicon(spark: SparkSession, folder: str) -> Lexicon:
+    """The toxicity lexicon that the folder's labels teach, but for the held-out fifth."""
+    labels = read_table(spark, folder, "labels").where(_fold(_TOXICITY_FOLDS) != _TOXICITY_HELD_OUT)
+    return learn_lexicon(read_table(spark, folder, "documents"), labels)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE pieces with their checksums. The folder defaults to $TOKENIZER_DIR."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_into_pieces(docs, file, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds
+
+
+def _count(items: Column) -> Column:
+    return F.array_size(items).cast("bigint")
+
+
+def _span_list(spans: Column, name: str) -> Column:
+    described = F.transform(spans, lambda s: F.concat_ws(":", s[name], s["start"], s["end"]))
+    return F.array_join(described, ",")

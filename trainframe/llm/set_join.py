@@ -1,0 +1,135 @@
+"""An exact Jaccard join that looks only for links between sets not yet known to be connected.
+
+Two similar sets share one of the rarest few shingles of each, the prefix filter. Shingles that no
+other class has count as rarest, so sets that merely share a common passage drop out here. The rest
+gather in circles around their rare shingles, and a circle is compared in tiles of bounded size.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+from typing import TypeVar
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trainframe.llm.groups import differs, with_totals
+from trainframe.operators.distribution import salted_join
+from trainframe.workspace import store
+
+_SETS_PER_BLOCK = 512
+_SHINGLES_PER_SET = 1024
+_SHINGLES_AT_ONCE = 2048
+
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+
+def is_similar(common: Counts, one: Counts, other: Counts, percent: int) -> Counts:
+    return 100 * common >= percent * (one + other - common)
+
+
+def links_between_classes(
+    sets: DataFrame, percent: int, sets_per_block: int = _SETS_PER_BLOCK
+) -> DataFrame:
+    """From (node, class, shingles), enough pairs of classes to connect all similar sets."""
+    sets = store(sets.select("node", "class", "shingles"), "unsettled-sets")
+    circles = store(_circles(store(_prefixes(sets, percent), "prefixes")), "circles")
+    tiles = _tiles(circles, sets_per_block).join(sets.drop("class"), "node")
+    compare = partial(_compare_tile, percent=percent)
+    grouped = tiles.groupBy("circle", "low", "high")
+    return grouped.applyInArrow(lambda tile: compare(tile), "one bigint, other bigint")
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of which a set must share one with any similar set of another class."""
+    sized = sets.withColumns({"size": F.array_size("shingles"), "version": F.xxhash64("shingles")})
+    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    foreign = with_totals(shingles, "shingle", "node", differs("class"), holders=F.count("*"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    spare = F.array_size("foreign") - F.expr(f"(size * {percent}L + 99) div 100")
+    return (
+        foreign.groupBy("node", "version", "class", "size")
+        .agg(rarest_first.alias("foreign"))
+        .where(spare >= 0)
+        .select("node", "class", "size", F.slice("foreign", 1, spare + 1).alias("prefix"))
+    )
+
+
+def _circles(prefixes: DataFrame) -> DataFrame:
+    """(circle, node, class, size), such that sets with a common prefix shingle share a circle.
+
+    A shingle's circle is named after its holder with the longest prefix. That holder has most of
+    its neighbours' prefix shingles as well, so a set ends up in only a few circles.
+    """
+    name = F.shiftleft(F.array_size("prefix").cast("bigint"), 40) + F.pmod(F.xxhash64("node"), 2**40)
+    named = prefixes.withColumn("name", name)
+    held = named.withColumn("shingle", F.explode("prefix")).drop("prefix")
+    met = with_totals(held, "shingle", "node", differs("class"), circle=F.max("name"))
+    return met.select("circle", "node", "class", "size").distinct()
+
+
+def _tiles(circles: DataFrame, sets_per_block: int) -> DataFrame:
+    """Deal each circle into blocks, and send each member to the tiles (low, high) of its block.
+
+    The largest class has blocks of its own, numbered below 0, and these never meet one another.
+    A long set counts as several.
+    """
+    load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SET))
+    loads = circles.groupBy("circle", "class").agg(load.alias("load"))
+    shapes = loads.groupBy("circle").agg(
+        F.max(F.struct("load", "class"))["class"].alias("largest"),
+        F.ceil(F.max("load") / sets_per_block).alias("inner"),
+        F.ceil((F.sum("load") - F.max("load")) / sets_per_block).alias("outer"),
+    )
+    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node", "circle")
+    inside = F.col("class") == F.col("largest")
+    block = F.when(inside, -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.when(inside, 0).otherwise(-inner), outer - 1)
+    return (
+        salted_join(circles, shapes, "circle", ["node"])
+        .select("circle", "node", "class", block.alias("block"), F.explode(partners).alias("with"))
+        .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
+    )
+
+
+def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
+    sets, classes = tile["shingles"].combine_chunks(), tile["class"].to_numpy()
+    sizes, block = pc.list_value_length(sets).to_numpy().astype(np.int64), tile["block"].to_numpy()
+    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
+    common = _intersection_sizes(sets, sizes, left, right)
+    one, other = np.nonzero(is_similar(common, sizes[left, None], sizes[right], percent))
+    names, number = np.unique(classes, return_inverse=True)
+    root = _roots(len(names), number[left[one]], number[right[other]])
+    moved = root != np.arange(len(names))
+    return pa.table({"one": names[moved], "other": names[root[moved]]})
+
+
+def _intersection_sizes(
+    sets: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Multiply the membership matrices of two sides, a slab of shared shingles at a time."""
+    shingle = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(shingle) > 1
+    holder = np.repeat(np.arange(len(sets)), sizes)[is_shared[shingle]]
+    slab, column = np.divmod(np.cumsum(is_shared)[shingle[is_shared[shingle]]], _SHINGLES_AT_ONCE)
+    common = np.zeros((len(left), len(right)), np.int64)
+    for index in np.unique(slab):
+        here = slab == index
+        has = np.zeros((len(sets), column[here].max() + 1), np.float32)
+        has[holder[here], column[here]] = 1
+        common += (has[left] @ has[right].T).astype(np.int64)
+    return common
+
+
+def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least node connected to each, so that a tile reports fewer links than it has members."""
+    root = np.arange(n_nodes)
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

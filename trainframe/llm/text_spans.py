@@ -1,0 +1,84 @@
+"""Column expressions that locate matches in a text and rewrite them, in near-linear time.
+
+Places count code points from 0 and ends are exclusive.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_BYTES_PER_CODE_POINT = 4
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The prefix sums or maxima of a list of integers from 0 up, by doubling strides."""
+
+    def widen(partial: Column, step: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(partial, lambda n, at: combine(n, _or_zero(partial, at - stride)))
+
+    def scan(values: Column) -> Column:
+        last_step = F.log2(F.array_size(values) + 1).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, widen)
+
+    return bind(numbers.cast("array<int>"), scan)
+
+
+def match_spans(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of a pattern, as a list of (start, end, value)."""
+
+    def locate(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.array_size(values))
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        spans = F.zip_with(values, running(steps, lambda a, b: a + b), _span_ending)
+        return F.when(F.array_size(values) > 0, spans).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+
+
+def code_points(text: Column) -> Column:
+    """The text in a fixed-width encoding, from which `excerpt` can cut without scanning it."""
+    return F.encode(text, "UTF-32")
+
+
+def excerpt(points: Column, start: Column, end: Column) -> Column:
+    size = _BYTES_PER_CODE_POINT
+    cut = F.substring(points, size * start + 1, size * F.greatest(end - start, F.lit(0)))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
+
+
+def rewrite(text: Column, spans: Column) -> Column:
+    """Put each span's `replacement` in its place. Spans ascend by `start`.
+
+    A span that begins inside an earlier one only extends what that one removes.
+    """
+
+    def between(points: Column, reached: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            done = _or_zero(reached, at - 1)
+            piece = F.concat(excerpt(points, done, span["start"]), span["replacement"])
+            return F.when(span["start"] >= done, piece)
+
+        rest = F.substr(text, F.element_at(reached, -1) + 1)
+        return F.concat_ws("", F.transform(spans, up_to), rest)
+
+    ends = running(spans["end"], lambda a, b: F.greatest(a, b))
+    rewritten = bind(code_points(text), lambda p: bind(ends, lambda reached: between(p, reached)))
+    return F.when(F.array_size(spans) > 0, rewritten).otherwise(text)
+
+
+def _or_zero(numbers: Column, at: Column) -> Column:
+    return F.coalesce(F.get(numbers, at), F.lit(0))
+
+
+def _span_ending(value: Column, end: Column) -> Column:
+    return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))

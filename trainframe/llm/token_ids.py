@@ -1,0 +1,88 @@
+"""Encoding a chunk of texts with a `tokenizers` model, asking it only about unseen words."""
+
+from __future__ import annotations
+
+import json
+from array import array
+
+import numpy as np
+import pyarrow as pa
+from tokenizers import Tokenizer
+
+from trainframe.llm.hashing import binary_array, flat_bytes
+
+_CACHE_BYTES = 96 * 2**20
+_BYTES_PER_CACHE_ENTRY = 120
+
+
+class WordCachingEncoder:
+    """Gives the ids that the tokenizer gives to whole texts without added special tokens.
+
+    The byte-level pre-tokenizer always cuts where white space begins, and between a letter and a
+    stop. Texts are cut there too, and the ids of each part are remembered. Any other kind of
+    tokenizer gets whole texts.
+    """
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._may_cut = _is_plain_byte_level(self._tokenizer)
+        self._cache: dict[str, bytes] = {}
+        self._room = _CACHE_BYTES
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text in them."""
+        data, bounds = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._may_cut:
+            is_cut[3:-1] = _word_ends(data)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        known = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, part_bounds = flat_bytes(pa.array(known, pa.large_binary()).take(parts.indices))
+        return ids.view(np.uint32), part_bounds[np.searchsorted(cuts, bounds)] // 4
+
+    def _ids_of(self, parts: list[str]) -> list[bytes]:
+        found = list(map(self._cache.get, parts))
+        unseen = [at for at, ids in enumerate(found) if ids is None]
+        encode = self._tokenizer.encode_batch_fast
+        for at, encoding in zip(unseen, encode([parts[at] for at in unseen], False, False)):
+            found[at] = ids = array("I", encoding.ids).tobytes()
+            if self._room > 0:
+                self._cache[parts[at]] = ids
+                self._room -= _BYTES_PER_CACHE_ENTRY + len(parts[at]) + len(ids)
+        return found
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte from the fourth on, whether the pre-tokenizer is sure to cut before it."""
+    byte, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
+    # Beyond ASCII, white space has only the UTF-8 lead bytes C2, E1, E2 and E3.
+    after_visible = (
+        _within(last, 0x21, 0x7E)
+        | _within(second_last, 0xC3, 0xDF)
+        | (third_last == 0xE0)
+        | _within(third_last, 0xE4, 0xEF)
+    )
+    is_gap = (byte == ord(" ")) | (byte == ord("\n"))
+    is_stop = (byte == ord(".")) | (byte == ord(","))
+    return is_gap & after_visible | is_stop & _within(last, ord("a"), ord("z"))
+
+
+def _within(data: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (data >= low) & (data <= high)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+        return False
+    settings = json.loads(tokenizer.pre_tokenizer.__getstate__())
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        settings["type"] == "ByteLevel"
+        and settings["use_regex"]
+        and not settings["add_prefix_space"]
+        and not any(t.lstrip or t.rstrip or t.single_word or {*t.content} & {*" \n.,"} for t in added)
+    )
