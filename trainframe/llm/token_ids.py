@@ -3,57 +3,89 @@
 from __future__ import annotations
 
 import json
-from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trainframe.llm.hashing import binary_array, flat_bytes
+from trainframe.llm.hashing import binary_array, bounds_of, flat_bytes
 
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_CACHE_ENTRY = 120
+_CACHE_BYTES = 16 * 2**20
+_WORDS_PER_CALL = 16
+_LATIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
+# A byte-level vocabulary writes each byte as one character: the visible ones of Latin-1 as
+# themselves, and the others as the code points from 256 on.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_SPELLING = np.array([256 + _HIDDEN.index(b) if b in _HIDDEN else b for b in range(256)], "<u2")
 
 
 class WordCachingEncoder:
     """Gives the ids that the tokenizer gives to whole texts without added special tokens.
 
     The byte-level pre-tokenizer always cuts where white space begins, and between a letter and a
-    stop. Texts are cut there too, and the ids of each part are remembered. Any other kind of
-    tokenizer gets whole texts.
+    stop. Texts are cut there too, and the ids of the first parts met are remembered. Any other
+    kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
         self._may_cut = _is_plain_byte_level(self._tokenizer)
-        self._cache: dict[str, bytes] = {}
-        self._room = _CACHE_BYTES
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text in them."""
+        if not self._may_cut:
+            ids, bounds = flat_bytes(self._encode_each(texts))
+            return ids.view(np.uint32), bounds // 4
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._may_cut:
-            is_cut[3:-1] = _word_ends(data)
+        is_cut[3:-1] = _word_ends(data)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
-        known = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, part_bounds = flat_bytes(pa.array(known, pa.large_binary()).take(parts.indices))
+        ids, part_bounds = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
         return ids.view(np.uint32), part_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, parts: list[str]) -> list[bytes]:
-        found = list(map(self._cache.get, parts))
-        unseen = [at for at, ids in enumerate(found) if ids is None]
-        encode = self._tokenizer.encode_batch_fast
-        for at, encoding in zip(unseen, encode([parts[at] for at in unseen], False, False)):
-            found[at] = ids = array("I", encoding.ids).tobytes()
-            if self._room > 0:
-                self._cache[parts[at]] = ids
-                self._room -= _BYTES_PER_CACHE_ENTRY + len(parts[at]) + len(ids)
-        return found
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        place = pc.index_in(parts, self._known_parts).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
+        is_word = np.asarray(pc.match_substring_regex(parts.take(new), _LATIN_WORD))
+        words, others = new[is_word], new[~is_word]
+        new = np.append(words, others)
+        place[new] = len(self._known_parts) + np.arange(len(new))
+        new_ids = self._encode_words(parts.take(words)), self._encode_each(parts.take(others))
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if self._known_parts.nbytes + all_ids.nbytes <= _CACHE_BYTES:
+            self._known_parts = pa.concat_arrays([self._known_parts, parts.take(new)])
+            self._known_ids = all_ids
+        return all_ids.take(place)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
+        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no pre-tokenizer, and no merge joins two, so several share a call."""
+        data, bounds = flat_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        starts = bounds[::_WORDS_PER_CALL].tolist()
+        calls = [spelled[start:end] for start, end in zip(starts, [*starts[1:], len(data)])]
+        found = self._bare_model.encode_batch_fast(calls)
+        ids = np.array([token for encoding in found for token in encoding.ids], np.uint32)
+        token_bounds = bounds_of(self._token_bytes[ids])
+        first_token = np.searchsorted(token_bounds, bounds)
+        if not np.array_equal(token_bounds.take(first_token, mode="clip"), bounds):
+            return self._encode_each(words)
+        return binary_array(ids, first_token)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
