@@ -8,8 +8,10 @@ overlapping fragments of the documents, dealt into many collections that are sor
    a fragment whose anchor occurs in no other document cannot hold a repeat.
 2. All other fragments go to their anchor's collection. Under a crowded anchor, each window is a
    fragment of its own and goes by its own hash, so no collection outgrows a task.
-3. In a collection's suffix array, a run of long common prefixes is a set of equal windows. All
-   but those of its first document are repeats.
+3. A collection has one string for all equal fragments, held by the first of their documents. In
+   its suffix array, a run of long common prefixes is a set of equal windows, and all but those of
+   the run's first holder are repeats. A string alone under its anchor is in no run and is not
+   inserted.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from trainframe.llm.packets import (
 from trainframe.workspace import shared_folder, store
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
-_MAX_FRAGMENT_WINDOWS = 26
+_MAX_FRAGMENT_WINDOWS = 22
 _MAX_CROWDED_ANCHORS = 2**20
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _FRAGMENTS_PER_COLLECTION = 2**17
@@ -90,10 +92,11 @@ def remove_repeated_bytes(
     crowded = spark.sparkContext.broadcast(_crowded_anchors(shared, crowded_from))
 
     note_bytes = shared.agg(F.sum(F.octet_length("notes"))).first()[0]
+    longest = _longest_fragment(min_length)
     repeats = compare_in_buckets(
         with_notes(texts, shared, "inner"),
         bucket_count(spark, note_bytes, _FRAGMENTS_PER_COLLECTION * _SHARED_ANCHOR.itemsize),
-        np.dtype([("doc_id", "<i8"), ("symbols", "u1", _longest_fragment(min_length))]),
+        np.dtype([("doc_id", "<i8"), ("route", "<u4"), ("symbols", "u1", (longest,))]),
         _REPEAT,
         partial(_distinct_fragments, width=min_length, crowded=crowded),
         partial(_repeats_in_collection, width=min_length, scratch=scratch),
@@ -228,7 +231,7 @@ def _distinct_fragments(
     strings = sliding_window_view(backwards, longest)[len(symbols) - ends]
     strings *= np.tri(longest + 1, longest, -1, np.uint8)[lengths]
     routes = np.where(_among(anchor[example], crowded.value), digest[example], anchor[example])
-    return routes, {"doc_id": least, "symbols": strings}, notes
+    return routes, {"doc_id": least, "route": mix(routes) >> 32, "symbols": strings}, notes
 
 
 def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Columns:
@@ -237,7 +240,10 @@ def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Column
     number, example, least = first_holders(whole, doc_ids)
     strings = records["symbols"][example]
     lengths = np.count_nonzero(strings, axis=1)
-    string, suffix_length, run = suffixes_sharing_prefixes(strings.T.copy(), width, scratch)
+    route, _, _ = first_holders(pa.array(records["route"][example]), least)
+    inserted = np.flatnonzero(np.bincount(route)[route] > 1)
+    string, suffix_length, run = suffixes_sharing_prefixes(strings[inserted].T.copy(), width, scratch)
+    string = inserted[string]
 
     first_of_run = np.full(len(run), np.iinfo(np.int64).max)
     np.minimum.at(first_of_run, run, least[string])
