@@ -8,7 +8,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks, id_and_text
@@ -39,22 +39,28 @@ def learn_lexicon(
     the id, and counts equal texts once. Without both classes it returns `start`.
 
     A term's weight is its potency, the chance that it makes a text toxic, times the confidence
-    that it is no chance finding. A term is left out if every toxic text that has it also has one
-    with far more evidence, which spares the words that merely keep bad company.
+    that it is no chance finding. A word enters as its heaviest form: itself where it was seen often
+    enough, else a stem. It is left out if every toxic text that has it also has a word with far
+    more evidence, which spares the words that merely keep bad company.
     """
     sample = store(_labelled_sample(docs, labels, max_rows_per_class), "labelled-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return start
-    candidates = _weigh(_terms(sample), sizes[1] / sum(sizes.values()))
+    words = store(_distinct_words(sample), "sample-words")
+    terms = F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("term")
+    candidates = _weigh(words.select("toxic", terms), sizes[1] / sum(sizes.values()))
     strongest = candidates.orderBy(F.desc("evidence"), "term").limit(max_terms)
-    rival = F.max("evidence").over(Window.partitionBy("doc_id"))
     chosen = (
-        _terms(sample.where("toxic = 1"))
+        words.where("toxic = 1")
+        .select("doc_id", F.explode("words").alias("word"))
+        .select("doc_id", "word", F.posexplode(_forms(F.col("word"))).alias("narrowness", "term"))
         .join(F.broadcast(strongest), "term")
-        .withColumn("rival", rival)
-        .where(F.col("evidence") * _RIVAL_RATIO >= F.col("rival"))
-        .select("term", "weight")
+        .groupBy("doc_id", "word")
+        .agg(F.expr("max(struct(weight, narrowness, term)) AS best"), F.expr("max(evidence) AS own"))
+        .withColumn("rival", F.max("own").over(Window.partitionBy("doc_id")))
+        .where(F.col("own") * _RIVAL_RATIO >= F.col("rival"))
+        .select("best.term", "best.weight")
         .distinct()
     )
     lexicon = replace(start, weights={**start.weights, **dict(sorted(chosen.collect()))})
@@ -74,23 +80,24 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
     return chosen.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _terms(sample: DataFrame) -> DataFrame:
-    """(doc_id, toxic, term) for each distinct word and stem of each text."""
+def _distinct_words(sample: DataFrame) -> DataFrame:
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            distinct = ({*fold(text)} for text in chunk["text"].to_pylist())
+            lists = [[word for word in words if len(word) <= _LONGEST_TERM] for words in distinct]
+            column = pa.array(lists, pa.list_(pa.string()))
+            yield chunk.select(["doc_id", "toxic"]).append_column("words", column)
 
-    def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 2**18):
-            lists = [_words_and_stems(text) for text in chunk["text"].to_pylist()]
-            terms = pa.array(lists, pa.list_(pa.string()))
-            yield chunk.select(["doc_id", "toxic"]).append_column("terms", terms)
+    return sample.mapInArrow(list_words, "doc_id bigint, toxic int, words array<string>")
 
-    listed = sample.mapInArrow(list_terms, "doc_id bigint, toxic int, terms array<string>")
-    return listed.select("doc_id", "toxic", F.explode("terms").alias("term"))
 
-
-def _words_and_stems(text: str) -> list[str]:
-    words = {word for word in fold(text) if len(word) <= _LONGEST_TERM}
-    stems = {word[:n] for n in _STEM_LENGTHS for word in words if len(word) >= n}
-    return [*words, *[f"{stem}*" for stem in stems]]
+def _forms(word: Column) -> Column:
+    """The terms that would match a word, from its shortest stem to the word itself."""
+    stems = [
+        F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*")))
+        for n in _STEM_LENGTHS
+    ]
+    return F.array_compact(F.array(*stems, word))
 
 
 def _weigh(terms: DataFrame, base_rate: float) -> DataFrame:
