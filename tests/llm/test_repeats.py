@@ -18,6 +18,7 @@ from trainframe.llm.column_bwt import suffixes_sharing_prefixes
 from trainframe.llm.queries import repeated_bytes_report, repeated_passage_report
 from trainframe.llm.substrings import remove_repeated_passages
 from trainframe.llm.suffixes import remove_repeated_bytes
+from trainframe.workspace import configured
 
 
 def repetitive_rows() -> list[tuple[int, str]]:
@@ -51,6 +52,14 @@ def test_passages_equal_brute_force(spark, rows, window):
     assert_same_rows(actual, outcomes(as_words(rows), window))
 
 
+def test_records_relayed_over_several_hops_give_the_same_result(spark, monkeypatch):
+    docs = corpus(spark, repetitive_rows())
+    direct = remove_repeated_passages(docs, 7).collect()
+    monkeypatch.setattr("trainframe.llm.packets.MAX_FAN_OUT", 3)
+    with configured(spark, {"spark.sql.shuffle.partitions": "19"}):
+        assert_same_rows(remove_repeated_passages(docs, 7), direct)
+
+
 def test_the_remaining_text_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "Title\n\tx a  b\nc y.\n")]
     found = remove_repeated_passages(corpus(spark, rows), 3).select("doc_id", "text")

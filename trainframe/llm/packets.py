@@ -2,16 +2,20 @@
 
 As Spark rows, such records would take several times the corpus in shuffle files. So a task puts
 all its records for one hash bucket into a single compressed row, a packet, and Spark groups the
-packets by bucket. The number of buckets grows with the corpus, which keeps each one small.
+packets by bucket. The number of buckets grows with the corpus, which keeps each one small. Packets
+stay full all the same: a sender addresses a bounded number of groups, which pass the records on,
+as in a butterfly network. Two hops serve about 250 TB of text.
 
 A task also sends each key only once per chunk of text, however hot it is. What it thereby learns
-about the chunk's other documents travels as finished notes, under a negative bucket.
+about the chunk's other documents travels along as finished notes, under negative addresses.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +28,18 @@ from trainframe.llm.corpus import chunks
 from trainframe.llm.hashing import binary_array, mix
 from trainframe.operators.distribution import task_count
 
+MAX_FAN_OUT = 8192
+
 _CHUNK_BYTES = 4 * 2**20
-_BUCKETS_PER_TASK = 4
+_PACKETS = "address int, payload binary"
 
 Columns = dict[str, np.ndarray]
 
 
 def bucket_count(spark: SparkSession, amount: int | None, per_bucket: int) -> int:
-    return max(_BUCKETS_PER_TASK * task_count(spark), -(-(amount or 0) // per_bucket))
+    """Enough buckets for the `amount`, and equally many for every task."""
+    n_tasks = task_count(spark)
+    return n_tasks * max(1, math.ceil((amount or 0) / per_bucket / n_tasks))
 
 
 def compare_in_buckets(
@@ -42,34 +50,52 @@ def compare_in_buckets(
     emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns, Columns]],
     compare: Callable[[Columns], Columns],
 ) -> DataFrame:
-    """Bring records with equal routes together, and return (doc_id, notes) on what they show.
+    """Bring records with equal routes together, and return what they show as (doc_id, notes).
 
     `emit` turns a chunk of `texts` into routes, records and finished notes, and `compare` turns a
-    bucket's records into notes. Notes have the columns `doc_id` and `note`.
+    bucket's records into notes. Notes have the columns `doc_id` and `note`. The result has one row
+    for each document with notes, whose number is bounded by its length.
     """
-    addressed = np.dtype([("doc_id", "<i8"), ("note", note_type)])
+    records_layout = np.dtype([*record_type.descr, ("bucket", "<i4")])
+    notes_layout = np.dtype([("doc_id", "<i8"), ("note", note_type), ("bucket", "<i4")])
+    first_stride, *later_strides = _strides(n_buckets)
+
+    def pack_notes(notes: Columns, origin: int) -> pa.RecordBatch:
+        addressed = notes | {"bucket": ~_buckets(notes["doc_id"], n_buckets)}
+        return _pack(addressed, notes_layout, first_stride, origin)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             routes, records, notes = emit(chunk)
-            yield _pack(records, record_type, _buckets(routes, n_buckets))
-            yield _pack(notes, addressed, ~_buckets(notes["doc_id"], n_buckets))
-
-    def receive(packets: pa.Table) -> pa.Table:
-        if packets["bucket"][0].as_py() < 0:
-            return _by_document(_unpack(packets, addressed))
-        return _by_document(compare(_unpack(packets, record_type)))
+            origin = _buckets(chunk["doc_id"].to_numpy(), n_buckets)[0]
+            addressed = records | {"bucket": _buckets(routes, n_buckets)}
+            yield _pack(addressed, records_layout, first_stride, origin)
+            yield pack_notes(notes, origin)
+
+    def relay(address: int, packets: pa.Table, stride: int) -> pa.RecordBatch:
+        layout = notes_layout if address < 0 else records_layout
+        return _pack(_unpack(packets, layout), layout, stride, address)
+
+    def judge(address: int, packets: pa.Table) -> pa.RecordBatch:
+        if address < 0:
+            return pack_notes(_unpack(packets, notes_layout), address)
+        return pack_notes(compare(_unpack(packets, records_layout)), address)
+
+    def deliver(_: int, packets: pa.Table) -> pa.RecordBatch:
+        notes = _unpack(packets, notes_layout)
+        order, doc_ids, bounds = _runs(notes["doc_id"])
+        joined = binary_array(notes["note"][order], bounds)
+        return pa.record_batch({"doc_id": doc_ids, "notes": joined})
+
+    def travel(packets: DataFrame) -> DataFrame:
+        for stride in later_strides:
+            packets = _per_address(packets, partial(relay, stride=stride), _PACKETS)
+        return packets
 
     # Sorted input makes a task that is run again cut the same chunks and send the same packets.
     ordered = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
-    packets = ordered.mapInArrow(send, "bucket bigint, payload binary")
-    return packets.groupBy("bucket").applyInArrow(receive, "doc_id bigint, notes binary")
-
-
-def with_notes(texts: DataFrame, notes: DataFrame, how: str) -> DataFrame:
-    """Join each text to its notes, whose number is bounded by the text's length."""
-    gathered = notes.groupBy("doc_id").agg(F.listagg("notes").alias("notes"))
-    return texts.join(gathered.hint("merge"), "doc_id", how)
+    judged = _per_address(travel(ordered.mapInArrow(send, _PACKETS)), judge, _PACKETS)
+    return _per_address(travel(judged), deliver, "doc_id bigint, notes binary")
 
 
 def first_holders(keys: pa.Array, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,8 +109,24 @@ def first_holders(keys: pa.Array, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
     return number, example, least
 
 
+def _strides(n_buckets: int) -> list[int]:
+    """For each hop, how many buckets share the groups that it leads to; the last is 1."""
+    n_hops = next(n for n in count(1) if MAX_FAN_OUT**n >= n_buckets)
+    return [math.ceil(n_buckets ** (1 / n_hops)) ** left for left in reversed(range(n_hops))]
+
+
+def _per_address(
+    packets: DataFrame, handle: Callable[[int, pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    def apply(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([handle(group["address"][0].as_py(), group)])
+
+    dealt = packets.repartitionById(task_count(packets.sparkSession), "address")
+    return dealt.groupBy("address").applyInArrow(apply, schema)
+
+
 def _buckets(routes: np.ndarray, n_buckets: int) -> np.ndarray:
-    return (mix(routes.view(np.uint64)) % n_buckets).view(np.int64)
+    return (mix(routes.view(np.uint64)) % n_buckets).astype(np.int32)
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,15 +137,16 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, keys[starts], np.append(starts, len(keys))
 
 
-def _pack(columns: Columns, layout: np.dtype, buckets: np.ndarray) -> pa.RecordBatch:
-    order, distinct, bounds = _runs(buckets)
+def _pack(columns: Columns, layout: np.dtype, stride: int, origin: int) -> pa.RecordBatch:
+    """One packet for each `stride` buckets, addressed to the one among them that `origin` picks."""
+    order, addresses, bounds = _runs(columns["bucket"] // stride * stride + origin % stride)
     fields = [columns[name][order].astype(layout[name].base, copy=False) for name in layout.names]
     compress = zstandard.ZstdCompressor(level=1).compress
     payloads = [
         compress(b"".join(field[start:end].tobytes() for field in fields))
         for start, end in pairwise(bounds.tolist())
     ]
-    return pa.record_batch({"bucket": distinct, "payload": pa.array(payloads, pa.binary())})
+    return pa.record_batch({"address": addresses, "payload": pa.array(payloads, pa.binary())})
 
 
 def _unpack(packets: pa.Table, layout: np.dtype) -> Columns:
@@ -115,8 +158,3 @@ def _unpack(packets: pa.Table, layout: np.dtype) -> Columns:
         parts = (p[n * offset : n * (offset + kind.itemsize)] for p, n in zip(payloads, counts))
         columns[name] = np.frombuffer(b"".join(parts), kind)
     return columns
-
-
-def _by_document(notes: Columns) -> pa.Table:
-    order, doc_ids, bounds = _runs(notes["doc_id"])
-    return pa.table({"doc_id": doc_ids, "notes": binary_array(notes["note"][order], bounds)})

@@ -31,13 +31,7 @@ from trainframe.llm.column_bwt import MAX_STRING_LENGTH, suffixes_sharing_prefix
 from trainframe.llm.corpus import SPANS, arrow_schema, batch_of, chunks, id_and_text
 from trainframe.llm.hashing import RabinKarp, binary_array, flat_bytes, mix, unroll
 from trainframe.llm.intervals import covered_spans, cut_out
-from trainframe.llm.packets import (
-    Columns,
-    bucket_count,
-    compare_in_buckets,
-    first_holders,
-    with_notes,
-)
+from trainframe.llm.packets import Columns, bucket_count, compare_in_buckets, first_holders
 from trainframe.workspace import shared_folder, store
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
@@ -94,14 +88,14 @@ def remove_repeated_bytes(
     note_bytes = shared.agg(F.sum(F.octet_length("notes"))).first()[0]
     longest = _longest_fragment(min_length)
     repeats = compare_in_buckets(
-        with_notes(texts, shared, "inner"),
+        texts.join(shared.hint("merge"), "doc_id"),
         bucket_count(spark, note_bytes, _FRAGMENTS_PER_COLLECTION * _SHARED_ANCHOR.itemsize),
         np.dtype([("doc_id", "<i8"), ("route", "<u4"), ("symbols", "u1", (longest,))]),
         _REPEAT,
         partial(_distinct_fragments, width=min_length, crowded=crowded),
         partial(_repeats_in_collection, width=min_length, scratch=scratch),
     )
-    noted = with_notes(texts, store(repeats, "repeated-fragments"), "left")
+    noted = texts.join(store(repeats, "repeated-fragments").hint("merge"), "doc_id", "left")
     remove = partial(_remove, width=min_length, crowded=crowded, schema=arrow_schema(_RESULT))
     return noted.mapInArrow(remove, _RESULT)
 
