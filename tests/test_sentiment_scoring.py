@@ -130,3 +130,19 @@ def test_saving_replaces_only_that_checkpoint(spark, small_dir, output):
     for network, epoch in (("flower", 1000), ("review", None)):
         with pytest.raises(LookupError, match="no checkpoint"):
             store.restore(network, epoch)
+
+
+def test_publishing_spares_other_networks_and_survives_a_failure(spark, small_dir, output):
+    store, tensors = ModelStore(spark, output), read_table(spark, small_dir, "saved_tensors")
+    store.save_all(tensors, {})
+    first = store.restore("review", store.epochs("review")[0])
+    store.publish(first)
+    left = tensors.where(f"network <> 'review' OR epoch = {first.epoch}")
+    assert_same_rows(store.tensors(), left, 0)
+    assert store.latest().where("network = 'review'").first().epoch == first.epoch
+
+    failing = spark.range(1).select(F.raise_error("disk full").cast("string"), "id")
+    for epoch in (first.epoch, 99):
+        with pytest.raises(Exception, match="disk full"):
+            store.publish(replace(first, epoch=epoch), failing)
+    assert_same_rows(store.tensors(), left, 0)

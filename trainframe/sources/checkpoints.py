@@ -72,7 +72,7 @@ def load_checkpoint(tensors: DataFrame, network: str, epoch: int | None = None)
     if not len(rows):
         at = "" if epoch is None else f" at epoch {epoch}"
         raise LookupError(f"there is no checkpoint of the network '{network}'{at}")
-    return _assemble(rows, network, rows["epoch"][0].as_py())
+    return assemble(rows, network, rows["epoch"][0].as_py())
 
 
 def load_in_groups(tensors: DataFrame, network: str) -> Iterator[list[Checkpoint]]:
@@ -86,7 +86,7 @@ def load_in_groups(tensors: DataFrame, network: str) -> Iterator[list[Checkpoint
         raise LookupError(f"there is no checkpoint of the network '{network}'")
     for group in groups:
         rows = _bounded(tensors, network).where(F.col("epoch").isin(*group)).toArrow()
-        yield [_assemble(rows, network, epoch) for epoch in group]
+        yield [assemble(rows, network, epoch) for epoch in group]
 
 
 def _checkpoint_sizes(tensors: DataFrame, network: str) -> list[tuple[int, int]]:
@@ -101,7 +101,8 @@ def _bounded(tensors: DataFrame, network: str) -> DataFrame:
     return tensors.where(F.col("network") == network).withColumn("numbers", numbers)
 
 
-def _assemble(rows: pa.Table, network: str, epoch: int) -> Checkpoint:
+def assemble(rows: pa.Table, network: str, epoch: int) -> Checkpoint:
+    """The checkpoint that the rows of one `epoch` make up."""
     own = rows.filter(pc.equal(rows["epoch"], epoch))
     if len(own) > MAX_TENSORS or own["numbers"].null_count:
         raise ValueError(f"the checkpoint of '{network}' at epoch {epoch} is too large to load")
@@ -131,15 +132,23 @@ class ModelStore:
         for network, dictionary in dictionaries.items():
             epochs = [epoch for epoch, _ in _checkpoint_sizes(tensors, network)]
             rows = _with_dictionary(rows, dictionary, network, epochs)
-        self._write(rows, "dynamic")
+        self._write(rows)
 
     def save(self, checkpoint: Checkpoint, dictionary: DataFrame | None = None) -> None:
         """Save one checkpoint beside the others."""
-        self._write(self._rows_of(checkpoint, dictionary), "dynamic")
+        self._write(self._rows_of(checkpoint, dictionary))
 
     def publish(self, checkpoint: Checkpoint, dictionary: DataFrame | None = None) -> None:
-        """Make a checkpoint the only one in the store."""
-        self._write(self._rows_of(checkpoint, dictionary), "static")
+        """Make a checkpoint its network's only one. Other networks keep theirs.
+
+        The network's other partitions are emptied only once the new one is complete, so a failure
+        at any point leaves a checkpoint to load.
+        """
+        outdated = set(self.epochs(checkpoint.network)) - {checkpoint.epoch}
+        self.save(checkpoint, dictionary)
+        if outdated:
+            blanks = [(checkpoint.network, epoch, None, None, None) for epoch in outdated]
+            self._write(small_table(self.spark, blanks, SCHEMAS["saved_tensors"]))
 
     def epochs(self, network: str) -> list[int]:
         """The epochs of which a network has a checkpoint here."""
@@ -163,7 +172,7 @@ class ModelStore:
 
     def latest(self) -> DataFrame:
         """The tensors of each network's latest checkpoint, with its `dictionary_size` or null."""
-        rows = self._read()
+        rows = self._read().dropna(how="all", subset=["tensor", "entry"])
         sizes = rows.groupBy("network", "epoch").agg(F.nullifzero(F.count("entry")).alias("size"))
         latest = sizes.groupBy("network").agg(
             F.max("epoch").alias("epoch"), F.max_by("size", "epoch").alias("dictionary_size")
@@ -182,10 +191,10 @@ class ModelStore:
             return rows
         return _with_dictionary(rows, dictionary, checkpoint.network, [checkpoint.epoch])
 
-    def _write(self, rows: DataFrame, overwrite: str) -> None:
+    def _write(self, rows: DataFrame) -> None:
         claim(self.spark, self.path)
         writer = rows.write.partitionBy("network", "epoch")
-        writer.option("partitionOverwriteMode", overwrite).parquet(self.path, mode="overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
 
 def _with_dictionary(
