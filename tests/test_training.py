@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
-from trainframe.functions.draws import standard_normal
+from trainframe.functions.draws import draw, standard_normal
+from trainframe.kernels.descent import Lane, train_epoch
 from trainframe.kernels.runs import Run, Shard, visit
 from trainframe.operators import shards, training
 from trainframe.operators.group_training import fit_groups
@@ -41,6 +42,36 @@ def test_one_shard_is_sequential_training(spark):
     assert (training.fit(table, ["id"], recipe, shards=1).state == alone.state).all()
 
 
+@pytest.mark.parametrize("max_solo_rows", [0, 10_000])
+def test_four_shards_are_averaged_after_every_epoch(spark, max_solo_rows):
+    recipe, table = training.regressor_recipe(2, epochs=8, shards=4), examples(spark, 1000)
+    dealt = table.where("split = 'train'").withColumn("shard", F.pmod(draw(0, "shard", "id"), 4))
+    state, losses = Run.start(recipe, 600, 200, 4).state, []
+    for epoch in range(1, 9):
+        average, loss = 0.0, 0.0
+        for number, rows in dealt.orderBy("id").toPandas().groupby("shard"):
+            own, rng = state[:, None].copy(), np.random.default_rng([0, epoch, number])
+            data = np.stack(rows.features).astype("f"), rows.target.to_numpy()
+            lane = Lane(*data, rng, 5 * (epoch - 1), 0.001, 1e-4, 0.3)
+            loss += train_epoch(recipe.network, recipe.loss, 32, own, [lane])[0]
+            average += own[:, 0].astype(float) * (len(rows) / 600)
+        state, losses = average.astype("f"), [*losses, loss / 600]
+    run = training.fit(table, ["id"], recipe, max_solo_rows=max_solo_rows)
+    assert run.train_losses == losses and (run.state == state).all()
+
+
+def test_a_pass_reads_only_the_splits_it_needs(spark):
+    run = Run.start(training.text_recipe(8, vocab_size=80, input_size=1.0), 60, 20, 2)
+    assert run.recipe.input_size == 1 and run.splits_due == {"train"}
+    run.advance(np.ones(run.visit_size))
+
+    def count_rows(some):
+        return [np.array([sum(map(shard.rows, shard.splits))], float) for shard in some]
+
+    with shards.sharded(examples(spark, 100), ["id"], 2) as dealt:
+        assert dealt.total(count_rows, run.splits_due) == 20
+
+
 def test_many_shards_learn_and_give_the_same_bits_on_any_layout(spark):
     recipe = training.regressor_recipe(2, epochs=4, learning_rate=0.01)
     table = examples(spark, 20_000)
@@ -107,9 +138,10 @@ def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, eithe
     recipe = training.regressor_recipe(2, epochs=3)
     found = {row.group: row for row in fit_groups(table, ["id"], "group", recipe, 1000).collect()}
     assert {name: row.n_test for name, row in found.items()} == {"hot": 800, "cold": 40}
-    assert {name: row.n_shards for name, row in found.items()} == {"hot": 4, "cold": 1}
+    assert {name: row.n_shards for name, row in found.items()} == {"hot": 2, "cold": 1}
+    assert_same_rows(fit_groups(table, ["id"], "group", recipe, 32_768), found.values(), 0)
     for name, row in found.items():
-        alone = training.fit(table.where(F.col("group") == name), ["id"], recipe, row.n_shards)
+        alone = training.fit(table.where(F.col("group") == name), ["id"], recipe)
         assert row.holdout_losses == alone.holdout_losses
         assert row.best_weights == alone.best_weights.tolist()
 

@@ -1,20 +1,20 @@
 """A training run's settings and state, and what one shard of examples contributes to it.
 
 `visit` runs in a task and returns a vector for each run and shard. Spark adds up a run's vectors,
-and `Run.advance` turns that sum into the next state.
+and `Run.advance` turns that sum into the next state. Shards are thus averaged after every epoch.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any, Literal, NamedTuple
 
 import numpy as np
 
 from trainframe.kernels.descent import CrossEntropy, Lane, SquaredError, adam_state, train_epoch
-from trainframe.kernels.networks import Network
+from trainframe.kernels.networks import DenseNetwork, Network
 
 # Training ends once more than PATIENCE epochs have passed without a gain of more than MIN_DELTA.
 PATIENCE = 15
@@ -23,11 +23,6 @@ MIN_DELTA = 1e-4
 # Every task gets a whole model and sends one back, so a larger network is refused.
 MAX_WEIGHTS = 2**20
 
-# Shards are averaged after every epoch, unless an epoch is so short that starting a Spark job
-# would cost more than the epoch itself. Then a pass holds several, within these limits.
-_STEPS_PER_PASS = 2048
-_EPOCHS_PER_PASS = 16
-
 _EVALUATION_ROWS = 1536
 
 # The binary columns hold little-endian 32-bit floats.
@@ -62,6 +57,8 @@ class Recipe:
         weight_decay: this multiple of every weight and bias is added to its gradient.
         input_size: the inputs' typical magnitude; the first layer starts that much smaller.
         stepwise: finish each epoch before the next begins, so that the state can be saved there.
+            Otherwise one pass evaluates an epoch and trains the next. The numbers are the same.
+        shards: how many copies train side by side; by default `shard_count` of the examples.
     """
 
     network: Network
@@ -77,12 +74,19 @@ class Recipe:
     min_delta: float = MIN_DELTA
     input_size: float = 1.0
     stepwise: bool = False
+    shards: int | None = None
     seed: int = 0
 
     def __post_init__(self):
         if self.network.size > MAX_WEIGHTS:
             raise ValueError(f"{self.network} has more than {MAX_WEIGHTS} weights")
 
+    def with_inputs(self, width: int) -> Recipe:
+        """The same recipe for a dense network with another number of inputs."""
+        if width == self.network.inputs:
+            return self
+        return replace(self, network=DenseNetwork((width, *self.network.widths[1:])))
+
     @property
     def loss(self) -> type:
         return CrossEntropy if self.task == "classify" else SquaredError
@@ -102,7 +106,7 @@ class Recipe:
 class Run:
     """One model in training.
 
-    `state` is Adam's, and `candidates` are the weights of epochs trained but not yet evaluated.
+    `state` is Adam's, and `candidates` holds the weights of an epoch that is not yet evaluated.
     """
 
     recipe: Recipe
@@ -159,38 +163,33 @@ class Run:
         return math.ceil(self.n_train / (self.n_shards * self.recipe.batch_size))
 
     @property
-    def epochs_due(self) -> int:
-        """How many epochs the next pass trains."""
-        trained = len(self.train_losses)
-        limits = _STEPS_PER_PASS // self.steps_per_epoch, MAX_WEIGHTS // self.state.shape[1]
-        most = 1 if self.recipe.stepwise else max(1, min(_EPOCHS_PER_PASS, *limits))
-        if self.recipe.stepwise or self.n_shards == 1:
-            return 0 if len(self.candidates) else min(most, self.final_epoch - trained)
-        # The job that evaluates the candidates already trains on. Passes start short, since shards
-        # drift apart fastest while the weights are young.
-        return min(most, max(1, trained), self.recipe.epochs - trained)
+    def trains_next(self) -> bool:
+        """Whether the next pass trains an epoch."""
+        waits = self.recipe.stepwise and len(self.candidates) > 0
+        return not waits and len(self.train_losses) < self.recipe.epochs
+
+    @property
+    def splits_due(self) -> set[str]:
+        """The splits that the next pass reads."""
+        due = {"train": self.trains_next, self.recipe.holdout: len(self.candidates)}
+        return {split for split, is_read in due.items() if is_read}
 
     @property
     def visit_size(self) -> int:
         """The length of the vector that `visit` returns next."""
-        vectors = self.epochs_due + 2 if self.epochs_due else 0
-        return 2 * len(self.candidates) + self.epochs_due + vectors * self.state.shape[1]
+        return 2 * len(self.candidates) + self.trains_next * (1 + self.state.size)
 
     def advance(self, total: np.ndarray) -> None:
         """Take in the sum of this run's vectors over all shards."""
-        epochs, n_scores = self.epochs_due, 2 * len(self.candidates)
-        scores = total[:n_scores].reshape(-1, 2).tolist()
-        for weights, (loss, correct) in zip(self.candidates, scores):
-            if not self.is_over:
-                self._record(weights, loss / self.n_holdout, int(correct))
+        trained, n_scores = self.trains_next, 2 * len(self.candidates)
+        for weights, (loss, correct) in zip(self.candidates, total[:n_scores].reshape(-1, 2)):
+            self._record(weights, float(loss) / self.n_holdout, int(correct))
         self.candidates = ()
-        if self.is_over:
-            del self.train_losses[self.last_epoch :]
-        elif epochs:
-            averages = total[n_scores + epochs :].astype(np.float32).reshape(epochs + 2, -1)
-            self.candidates, self.state = averages[:-2], averages[-3:]
-            self.step += epochs * self.steps_per_epoch
-            self.train_losses += (total[n_scores : n_scores + epochs] / self.n_train).tolist()
+        if trained and not self.is_over:
+            self.state = total[n_scores + 1 :].astype(np.float32).reshape(3, -1)
+            self.candidates = self.state[:1]
+            self.step += self.steps_per_epoch
+            self.train_losses.append(float(total[n_scores]) / self.n_train)
 
     def _record(self, weights: np.ndarray, loss: float, correct: int) -> None:
         to_beat = self.best_loss if self.best_epoch else math.inf
@@ -204,38 +203,42 @@ class Run:
         if improves[self.recipe.keep]:
             self.best_epoch, self.best_weights = self.last_epoch, weights
 
-    def lane(self, shard: Shard, ahead: int) -> Lane:
-        """A shard's part in the epoch that follows `ahead` others of the next pass."""
-        recipe, step = self.recipe, self.step + ahead * self.steps_per_epoch
-        rng = np.random.default_rng([recipe.seed, len(self.train_losses) + ahead + 1, shard.number])
+    def lane(self, shard: Shard) -> Lane:
+        """A shard's part in the next epoch."""
+        recipe = self.recipe
+        rng = np.random.default_rng([recipe.seed, len(self.train_losses) + 1, shard.number])
         settings = recipe.learning_rate, recipe.weight_decay, recipe.dropout
-        return Lane(*shard.splits["train"], rng, step, *settings)
+        return Lane(*shard.splits["train"], rng, self.step, *settings)
 
 
 def visit(pairs: Sequence[tuple[Run, Shard]]) -> list[np.ndarray]:
-    """Evaluate each run's candidates on its shard, then train it there for the epochs due.
+    """Evaluate each run's candidate on its shard, then train it there for an epoch if one is due.
 
-    A pair's vector holds the candidates' scores, each epoch's summed loss and, weighted by the
-    shard's share of the rows, the weights after each epoch and the final moments.
+    A pair's vector holds the candidate's scores, the epoch's summed loss and, weighted by the
+    shard's share of the rows, the weights and moments after it.
     """
     parts, alike = [], {}
     for place, (run, shard) in enumerate(pairs):
         recipe = run.recipe
         parts.append([recipe.evaluate(run.candidates, shard, recipe.holdout).ravel()])
-        if run.epochs_due:
-            kind = recipe.network, recipe.loss, recipe.batch_size, run.epochs_due
-            alike.setdefault(kind, []).append(place)
-    for (network, loss, batch_size, epochs), places in alike.items():
+        if run.trains_next:
+            alike.setdefault((recipe.network, recipe.loss, recipe.batch_size), []).append(place)
+    for (network, loss, batch_size), places in alike.items():
         places.sort(key=lambda place: -pairs[place][1].rows("train"))
         for first in range(0, len(places), network.max_lanes):
             stack = {place: pairs[place] for place in places[first : first + network.max_lanes]}
-            state, losses, vectors = np.stack([run.state for run, _ in stack.values()], 1), [], []
-            for ahead in range(epochs):
-                lanes = [run.lane(shard, ahead) for run, shard in stack.values()]
-                losses.append(train_epoch(network, loss, batch_size, state, lanes))
-                vectors.append(state[0].copy())
-            losses, vectors = np.stack(losses, 1), np.stack([*vectors, *state[1:]], 1, dtype=float)
+            state = np.stack([run.state for run, _ in stack.values()], 1)
+            lanes = [run.lane(shard) for run, shard in stack.values()]
+            losses = train_epoch(network, loss, batch_size, state, lanes)
             for lane, (place, (run, shard)) in enumerate(stack.items()):
                 share = shard.rows("train") / run.n_train
-                parts[place] += [losses[lane], vectors[lane].ravel() * share]
+                parts[place] += [losses[[lane]], state[:, lane].astype(float).ravel() * share]
     return [np.concatenate(own) for own in parts]
+
+
+def finish(runs: Sequence[tuple[Run, Sequence[Shard]]]) -> None:
+    """Take runs to their end within a task that holds all their shards, in order."""
+    while going := [(run, shards) for run, shards in runs if not run.is_over]:
+        vectors = iter(visit([(run, shard) for run, shards in going for shard in shards]))
+        for run, shards in going:
+            run.advance(sum(next(vectors) for _ in shards))

@@ -37,6 +37,11 @@ def fan_out(spark: SparkSession) -> int:
     return max(64, task_count(spark))
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    """The Arrow form of a list of columns and their Spark types."""
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of the application's own, such as a run's history, as a one-partition table."""
     fields = StructType.fromDDL(schema)

@@ -1,8 +1,8 @@
 """One model per group, for any number of groups of any size.
 
-The runs are rows of a table and never leave the executors. A group that fits one task is trained
-there from start to end. A larger one is dealt into shards and trained by parameter averaging, all
-large groups advancing together.
+The runs are rows of a table and never leave the executors. Every group is dealt into shards and
+trained exactly as a table of its own would be. Its size decides only where: the shards of a small
+group stay in one task from start to end, and all large groups advance together, epoch by epoch.
 """
 
 from __future__ import annotations
@@ -11,24 +11,20 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, visit
-from trainframe.operators.distribution import SizedTable, lookup, task_count
-from trainframe.operators.shards import add_in_tree, deal, pack, shard_count, unpack
+from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, finish, visit
+from trainframe.operators.distribution import SizedTable, arrow_schema, lookup, task_count
+from trainframe.operators.shards import MAX_SOLO_ROWS, add_in_tree, deal, pack, shard_count, unpack
 from trainframe.workspace import cached, materialize, materialize_observing
 
-# The most examples of a group that one task trains on alone.
-MAX_SOLO_ROWS = 2**15
-
 # How many runs a task holds in memory, to train them side by side.
 _RUNS_AT_ONCE = 128
 
@@ -42,39 +38,53 @@ def fit_groups(
 ) -> DataFrame:
     """Train and test a model on each group's own examples; every group needs all three splits.
 
-    One row per group: `n_shards`, `best_epoch`, `last_epoch`, `holdout_losses` and `best_weights`
-    as in `Run`; `n_test`; `test_loss`, the kept weights' mean loss on the test rows; and
-    `zero_loss`, that of a network which always puts out 0.
+    Groups may differ in their number of features; the recipe's network is sized to each.
+
+    One row per group: `n_shards`, `best_epoch`, `last_epoch`, `train_losses`, `holdout_losses` and
+    `best_weights` as in `Run`; `n_test`; `test_loss`, the kept weights' mean loss on the test rows;
+    and `zero_loss`, that of a network which always puts out 0.
     """
     schema = f"`{group}` {examples.schema[group].dataType.simpleString()}"
     trainer = _GroupTrainer(key, group, schema, recipe)
-    sizes = examples.groupBy(group).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == recipe.holdout).alias("n_holdout"),
+
+    @F.arrow_udf("int")
+    def shard_counts(n_rows: pa.Array, widths: pa.Array) -> pa.Array:
+        sizes = zip(n_rows.to_pylist(), widths.to_pylist())
+        return pa.array([recipe.shards or shard_count(*size) for size in sizes], pa.int32())
+
+    counted = examples.groupBy(group).agg(
+        F.max(F.array_size("features")).alias("_inputs"),
+        F.count_if(F.col("split") == "train").alias("_n_train"),
+        F.count_if(F.col("split") == recipe.holdout).alias("_n_holdout"),
     )
-    large = SizedTable.materialize(sizes.where(F.col("n_rows") > max_solo_rows))
-    if not large.n_rows:
-        return trainer.fit_solo(examples)
-    marked = lookup(examples, large.select(**{group: group, "_large": "n_rows"}), group, key)
-    solo = trainer.fit_solo(marked.where(F.col("_large").isNull()))
-    return solo.unionByName(trainer.fit_sharded(examples, large.frame))
+    n_rows = F.col("_n_train") + F.col("_n_holdout")
+    sizes = SizedTable.materialize(counted.withColumn("_shards", shard_counts(n_rows, "_inputs")))
+    sized, is_large = lookup(examples, sizes, group, key, "inner"), n_rows > max_solo_rows
+    solo, large = trainer.fit_solo(sized.where(~is_large)), sizes.frame.where(is_large)
+    if large.isEmpty():
+        return solo
+    return solo.unionByName(trainer.fit_sharded(sized.where(is_large), large))
 
 
-def _map_rows(
-    rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str
+def _map_task(
+    rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """Apply `produce` to each Arrow batch, sending on every row as soon as it is yielded."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Apply `produce` to each task's batches, sending on every row as soon as it is yielded."""
+    fields = arrow_schema(schema)
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in produce(batch):
-                yield pa.record_batch([[value] for value in row], schema=arrow_schema)
+        for row in produce(batches):
+            yield pa.record_batch([[value] for value in row], schema=fields)
 
     return rows.mapInArrow(per_task, schema)
 
 
+def _map_rows(
+    rows: DataFrame, produce: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str
+) -> DataFrame:
+    return _map_task(rows, lambda batches: chain.from_iterable(map(produce, batches)), schema)
+
+
 def _in_chunks(items: Iterable) -> Iterator[list]:
     items = iter(items)
     while chunk := list(islice(items, _RUNS_AT_ONCE)):
@@ -91,18 +101,20 @@ def _test_sums(pairs: Sequence[tuple[Run, Shard]]) -> Iterator[np.ndarray]:
 
 def _tested(run: Run, sums: np.ndarray) -> tuple:
     epochs = run.n_shards, run.best_epoch, run.last_epoch
-    return *epochs, run.holdout_losses, run.best_weights, int(sums[0]), *sums[1:] / sums[0]
+    kept = run.train_losses, run.holdout_losses, run.best_weights
+    return *epochs, *kept, int(sums[0]), *sums[1:] / sums[0]
 
 
 def _advanced(run: Run, total: np.ndarray) -> tuple:
     run.advance(total)
-    return run.to_row(), run.is_over
+    return run.recipe.network.inputs, run.to_row(), run.is_over
 
 
-_RUN = f"run struct<{RUN_SCHEMA}>"
+_RUN = f"_inputs int, run struct<{RUN_SCHEMA}>"
 _TESTED = (
-    "n_shards int, best_epoch int, last_epoch int, holdout_losses array<double>, "
-    "best_weights array<float>, n_test bigint, test_loss double, zero_loss double"
+    "n_shards int, best_epoch int, last_epoch int, "
+    "train_losses array<double>, holdout_losses array<double>, best_weights array<float>, "
+    "n_test bigint, test_loss double, zero_loss double"
 )
 
 
@@ -114,28 +126,33 @@ class _GroupTrainer:
     recipe: Recipe
 
     def fit_solo(self, examples: DataFrame) -> DataFrame:
-        recipe = self.recipe
-
-        def fit(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for chunk in _in_chunks(zip(batch[self.group].to_pylist(), unpack(batch))):
-                pairs = [
-                    (Run.start(recipe, shard.rows("train"), shard.rows(recipe.holdout), 1), shard)
-                    for _, shard in chunk
-                ]
-                while going := [(run, shard) for run, shard in pairs if not run.is_over]:
-                    for (run, _), vector in zip(going, visit(going)):
-                        run.advance(vector)
-                for (name, _), (run, _), sums in zip(chunk, pairs, _test_sums(pairs)):
-                    yield name, *_tested(run, sums)
-
-        shards = self._pack(deal(examples, self.key, 1, self.group))
-        return _map_rows(shards, fit, f"{self.group_schema}, {_TESTED}")
+        def start(shards: list[Shard], count: int) -> Run:
+            recipe = self.recipe.with_inputs(shards[0].splits["train"][0].shape[1])
+            sizes = [sum(s.rows(split) for s in shards) for split in ("train", recipe.holdout)]
+            return Run.start(recipe, *sizes, count)
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+            rows = chain.from_iterable(
+                zip(batch[self.group].to_pylist(), batch["_shards"].to_pylist(), unpack(batch))
+                for batch in batches
+            )
+            groups = ((*of, [row[2] for row in own]) for of, own in groupby(rows, itemgetter(0, 1)))
+            for chunk in _in_chunks(groups):
+                runs = [(start(shards, count), shards) for _, count, shards in chunk]
+                finish(runs)
+                for (name, *_), (run, shards) in zip(chunk, runs):
+                    yield name, *_tested(run, sum(_test_sums([(run, shard) for shard in shards])))
+
+        by = self.group, "_shards"
+        dealt = deal(examples, self.key, F.col("_shards"), *by)
+        together = dealt.repartition(task_count(examples.sparkSession), self.group)
+        shards = pack(together, self.key, *by).sortWithinPartitions(self.group, "shard")
+        return _map_task(shards, fit, f"{self.group_schema}, {_TESTED}")
 
     def fit_sharded(self, examples: DataFrame, sizes: DataFrame) -> DataFrame:
         def start(batch: pa.RecordBatch) -> Iterator[tuple]:
-            for name, n_rows, n_train, n_holdout in zip(*batch.to_pydict().values()):
-                n_shards = max(2, shard_count(n_rows, self.recipe.network.inputs))
-                yield name, Run.start(self.recipe, n_train, n_holdout, n_shards).to_row()
+            for name, width, *counts in zip(*batch.to_pydict().values()):
+                yield name, width, Run.start(self.recipe.with_inputs(width), *counts).to_row()
 
         going, found = materialize_observing(
             _map_rows(sizes, start, f"{self.group_schema}, {_RUN}"),
@@ -143,9 +160,8 @@ class _GroupTrainer:
             parts=F.max("run.n_shards"),
         )
         parts, over = found["parts"], []
-        counts = SizedTable.measure(going.select(self.group, "run.n_shards"))
-        members = lookup(examples, counts, self.group, self.key, "inner")
-        packed = materialize(self._pack(deal(members, self.key, F.col("n_shards"), self.group)))
+        dealt = self._by_shard(deal(examples, self.key, F.col("_shards"), self.group))
+        packed = materialize(pack(dealt, self.key, self.group))
         with cached(self._by_shard(packed)) as shards:
             while found["runs"]:
                 runs = self._pass(going, shards, parts, visit, _advanced, f"{_RUN}, over boolean")
@@ -159,12 +175,9 @@ class _GroupTrainer:
         # A stated number keeps Spark from merging partitions that are small but take long.
         return rows.repartition(task_count(rows.sparkSession), self.group, "shard")
 
-    def _pack(self, dealt: DataFrame) -> DataFrame:
-        return pack(self._by_shard(dealt), self.key, self.group)
-
     def _runs(self, batch: pa.RecordBatch) -> Iterator[tuple[Any, Run]]:
-        for name, row in zip(batch[self.group], batch["run"]):
-            yield name.as_py(), Run.from_row(self.recipe, row.as_py())
+        for name, width, row in zip(batch[self.group], batch["_inputs"], batch["run"]):
+            yield name.as_py(), Run.from_row(self.recipe.with_inputs(width.as_py()), row.as_py())
 
     def _pass(
         self,

@@ -29,6 +29,13 @@ from trainframe.workspace import cached, materialize
 MAX_SHARD_BYTES = 8 * 2**20
 MAX_TASKS = 2**15
 
+# Up to this many examples, one task may run all shards of a small network from start to end. That
+# spares a Spark job per epoch and changes no number.
+MAX_SOLO_ROWS = 2**15
+
+_ROWS_OF_LONE_SHARD = 1200
+_MAX_SHARDS_PER_TASK = 16
+
 # How many vectors one task adds up, and how many at most come back to the application.
 FAN_IN = 32
 _MAX_COLLECTED = 8
@@ -37,13 +44,18 @@ _VECTORS = StructType().add("part", "integer").add("vector", "binary")
 
 
 def shard_count(n_rows: int, width: int) -> int:
-    """Shards grow with the square root of the rows, until each is as large as a task may hold.
+    """The default number of shards.
 
-    More data then brings both more parallel work and more updates between two averages. The first
-    eight shards come sooner, as soon as each has a thousand rows.
+    Through the square root, more data brings both more parallel work and more updates between two
+    averages. The linear term keeps every shard within what a task may hold.
     """
-    balanced = _power_of_two(max(math.isqrt(n_rows // 200), min(8, n_rows // 1024)))
-    return max(balanced, math.ceil(n_rows * (4 * width + 8) / MAX_SHARD_BYTES))
+    n_bytes = n_rows * (4 * width + 8)
+    return 1 + int(math.sqrt(n_rows / _ROWS_OF_LONE_SHARD) + n_bytes / MAX_SHARD_BYTES)
+
+
+def shards_per_task(count: int) -> int:
+    """A task adds up its shards' vectors, so with several there is less to shuffle."""
+    return min(_MAX_SHARDS_PER_TASK, _power_of_two(min(math.isqrt(count // 2), count // 8)))
 
 
 def _power_of_two(limit: int) -> int:
@@ -64,7 +76,7 @@ def deal(examples: DataFrame, key: Sequence[str], count: Column | int, *by: str)
 
 
 def pack(dealt: DataFrame, key: Sequence[str], *by: str) -> DataFrame:
-    """One row per shard, holding its examples as dense arrays in the order of split and key."""
+    """One row per shard, with a column per split: its targets, then its inputs, in key order."""
     names, order = [*by, "shard"], [(name, "ascending") for name in ("_split", *key)]
 
     def pack_shard(rows: pa.Table) -> pa.Table:
@@ -73,24 +85,28 @@ def pack(dealt: DataFrame, key: Sequence[str], *by: str) -> DataFrame:
         targets = rows["target"].to_numpy()
         if np.isnan(inputs).any() or np.isnan(targets).any():
             raise ValueError("an example has a missing feature or target")
-        sizes = np.bincount(rows["_split"].to_numpy(), minlength=len(SPLITS))
-        packed = {"sizes": [sizes], "inputs": [inputs.tobytes()], "targets": [targets.tobytes()]}
-        return pa.table({name: rows[name][:1] for name in names} | packed)
+        ends = np.cumsum(np.bincount(rows["_split"].to_numpy(), minlength=len(SPLITS)))
+        pieces = zip(SPLITS, np.split(targets, ends), np.split(inputs.reshape(len(rows), -1), ends))
+        packed = {f"_{split}": [own.tobytes() + given.tobytes()] for split, own, given in pieces}
+        shape = {"_width": np.int32([len(inputs) // len(rows)])}
+        return pa.table({name: rows[name][:1] for name in names} | shape | packed)
 
-    schema = dealt.select(*names).schema.toDDL()
-    schema += ", sizes array<bigint>, inputs binary, targets binary"
-    return dealt.groupBy(*names).applyInArrow(pack_shard, schema)
+    columns = [dealt.select(*names).schema.toDDL(), "_width int", *map("_{} binary".format, SPLITS)]
+    return dealt.groupBy(*names).applyInArrow(pack_shard, ", ".join(columns))
 
 
 def unpack(batch: pa.RecordBatch) -> Iterator[Shard]:
-    """The shards in a batch of `pack`, without copying their examples."""
-    columns = (batch[name] for name in ("shard", "sizes", "inputs", "targets"))
-    for number, sizes, inputs, targets in zip(*columns):
-        targets = np.frombuffer(targets.as_buffer())
-        inputs = np.frombuffer(inputs.as_buffer(), np.float32).reshape(len(targets), -1)
-        ends = np.cumsum(sizes.as_py())
-        splits = zip(np.split(inputs, ends), np.split(targets, ends))
-        yield Shard(number.as_py(), dict(zip(SPLITS, splits)))
+    """The shards in a batch of `pack`, with the splits that it has, without copying them."""
+    present = [split for split in SPLITS if f"_{split}" in batch.schema.names]
+    numbers, widths = batch["shard"].to_pylist(), batch["_width"].to_pylist()
+    for row, (number, width) in enumerate(zip(numbers, widths)):
+        yield Shard(number, {s: _examples(batch[f"_{s}"][row].as_buffer(), width) for s in present})
+
+
+def _examples(packed: pa.Buffer, width: int) -> tuple[np.ndarray, np.ndarray]:
+    n_rows = len(packed) // (4 * width + 8)
+    inputs = np.frombuffer(packed[8 * n_rows :], np.float32).reshape(n_rows, width)
+    return inputs, np.frombuffer(packed[: 8 * n_rows])
 
 
 def add_in_order(vectors: pa.Table) -> np.ndarray:
@@ -122,8 +138,10 @@ class Shards:
     n_tasks: int
     lanes: int
 
-    def total(self, work: Callable[[list[Shard]], Iterable[np.ndarray]]) -> np.ndarray:
-        """Sum the vectors that `work` gives, one per shard, for a few shards at a time."""
+    def total(
+        self, work: Callable[[list[Shard]], Iterable[np.ndarray]], splits: Iterable[str] = SPLITS
+    ) -> np.ndarray:
+        """Sum the vectors that `work` gives, one per shard. Only the named `splits` are read."""
         n_tasks, lanes = self.n_tasks, self.lanes
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,20 +151,15 @@ class Shards:
             if part is not None:
                 yield pa.record_batch({"part": np.int32([part]), "vector": [total.tobytes()]})
 
-        vectors = self.packed.mapInArrow(per_task, _VECTORS)
+        read = self.packed.select("shard", "_width", *[f"_{split}" for split in sorted(splits)])
+        vectors = read.mapInArrow(per_task, _VECTORS)
         return add_in_order(add_in_tree(vectors, n_tasks, _MAX_COLLECTED).toArrow())
 
 
 @contextmanager
-def sharded(
-    examples: DataFrame, key: Sequence[str], count: int, max_lanes: int = 1
-) -> Iterator[Shards]:
-    """Deal examples into `count` shards. A lost cache block is read back from the shared folder.
-
-    Where a task can train `max_lanes` shards side by side, more shards first go to both more lanes
-    and more tasks, and then to tasks alone.
-    """
-    lanes = min(max_lanes, _power_of_two(min(math.isqrt(count // 2), count // 8)))
+def sharded(examples: DataFrame, key: Sequence[str], count: int) -> Iterator[Shards]:
+    """Deal examples into `count` shards. A lost cache block is read back from the shared folder."""
+    lanes = shards_per_task(count)
     n_tasks = min(math.ceil(count / lanes), MAX_TASKS)
     packed = pack(deal(examples, key, count).repartitionById(n_tasks, "shard"), key)
     with cached(materialize(packed)) as kept:

@@ -1,22 +1,33 @@
 """Data-parallel training by parameter averaging (McDonald, Hall and Mann, 2010).
 
-Every shard runs mini-batch Adam from the same weights, and Spark averages the outcomes by row
-count. With one shard this is plain sequential training. A Spark job per mini-batch would spend
-nearly all its time on scheduling.
+In every epoch, each shard runs mini-batch Adam from the same weights, and the outcomes are averaged
+by row count. With one shard this is plain sequential training. A Spark job per mini-batch would
+spend nearly all its time on scheduling.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.kernels.descent import CrossEntropy, adam_factors, adam_state, adam_update
 from trainframe.kernels.networks import ConvNetwork, DenseNetwork, network_of
-from trainframe.kernels.runs import Recipe, Run, Shard, visit
-from trainframe.operators.shards import shard_count, sharded
+from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, finish, visit
+from trainframe.operators.distribution import arrow_schema
+from trainframe.operators.shards import (
+    MAX_SOLO_ROWS,
+    deal,
+    pack,
+    shard_count,
+    sharded,
+    shards_per_task,
+    unpack,
+)
 from trainframe.operators.splits import split_sizes
 from trainframe.sources.checkpoints import Checkpoint
 
@@ -40,13 +51,12 @@ def regressor_recipe(inputs: int, hidden: int = 32, dropout: float = 0.3, **sett
 def text_recipe(length: int, vocab_size: int, classes: int = 2, **settings) -> Recipe:
     """The convolutional network, kept at its best validation accuracy.
 
-    It reads token indexes as magnitudes, most of them low since common tokens appear early.
+    It reads token indexes as magnitudes, most of them low since common tokens appear early. Its
+    `input_size` is therefore an eighth of the vocabulary; 1 gives the usual starting weights.
     """
     defaults = {"learning_rate": 0.001, "batch_size": 32, "epochs": 10}
-    network, size = ConvNetwork(length, classes), max(1.0, vocab_size / 8)
-    return Recipe(
-        network, "classify", keep="accuracy", input_size=size, stepwise=True, **defaults | settings
-    )
+    defaults |= {"input_size": max(1.0, vocab_size / 8), "stepwise": True}
+    return Recipe(ConvNetwork(length, classes), "classify", keep="accuracy", **defaults | settings)
 
 
 def start_runs(
@@ -56,6 +66,7 @@ def start_runs(
     holdout = recipes[0].holdout
     if not sizes["train"] or not sizes[holdout]:
         raise ValueError(f"training needs rows in 'train' and '{holdout}', found {sizes}")
+    shards = shards or recipes[0].shards
     shards = shards or shard_count(sizes["train"] + sizes[holdout], recipes[0].network.inputs)
     return [Run.start(recipe, sizes["train"], sizes[recipe.holdout], shards) for recipe in recipes]
 
@@ -65,20 +76,24 @@ def train(
     key: Sequence[str],
     runs: Sequence[Run],
     on_progress: Callable[[Run], None] | None = None,
+    max_solo_rows: int = MAX_SOLO_ROWS,
 ) -> None:
     """Advance the runs until all are over. They share every pass over the examples.
 
-    `on_progress` is called whenever a run has finished further epochs, so after each epoch of a
-    stepwise recipe.
+    `on_progress` is called whenever a run has finished an epoch. Without it, a run on at most
+    `max_solo_rows` examples stays in one task, with the same shards and the same numbers.
     """
     going = [run for run in runs if not run.is_over]
     if not going:
         return
-    used = F.col("split").isin("train", *{run.recipe.holdout for run in runs})
-    lanes = going[0].recipe.network.max_lanes
-    with sharded(examples.where(used), key, going[0].n_shards, lanes) as shards:
+    used = examples.where(F.col("split").isin("train", *{run.recipe.holdout for run in runs}))
+    count, n_rows = going[0].n_shards, going[0].n_train + going[0].n_holdout
+    fits_one_task = n_rows <= max_solo_rows and count <= going[0].recipe.network.max_lanes
+    if fits_one_task and shards_per_task(count) == 1 and not on_progress:
+        return _train_solo(used, key, going)
+    with sharded(used, key, count) as shards:
         while going:
-            total = shards.total(_visit_all(going))
+            total = shards.total(_visit_all(going), set().union(*[r.splits_due for r in going]))
             ends = np.cumsum([run.visit_size for run in going])
             for run, own in zip(going, np.split(total, ends)):
                 finished = run.last_epoch
@@ -88,6 +103,24 @@ def train(
             going = [run for run in going if not run.is_over]
 
 
+def _train_solo(examples: DataFrame, key: Sequence[str], runs: Sequence[Run]) -> None:
+    """Give each run a task of its own with a copy of all shards."""
+    columns = f"place int, {RUN_SCHEMA}"
+    schema = arrow_schema(columns)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            place = batches[0]["place"][0].as_py()
+            finish([(runs[place], sorted(chain.from_iterable(map(unpack, batches))))])
+            yield pa.RecordBatch.from_pylist([{"place": place} | runs[place].to_row()], schema)
+
+    copies = examples.withColumn("place", F.explode(F.lit(list(range(len(runs))))))
+    dealt = deal(copies, key, runs[0].n_shards, "place").repartitionById(len(runs), "place")
+    for row in pack(dealt, key, "place").mapInArrow(per_task, columns).toArrow().to_pylist():
+        run = runs[row.pop("place")]
+        vars(run).update(vars(Run.from_row(run.recipe, row)))
+
+
 def _visit_all(runs: Sequence[Run]) -> Callable[[list[Shard]], list[np.ndarray]]:
     def work(shards: list[Shard]) -> list[np.ndarray]:
         vectors = iter(visit([(run, shard) for shard in shards for run in runs]))
@@ -102,10 +135,11 @@ def fit(
     recipe: Recipe,
     shards: int | None = None,
     sizes: Mapping[str, int] | None = None,
+    max_solo_rows: int = MAX_SOLO_ROWS,
 ) -> Run:
     """Train one network from random weights. The split `sizes` are counted unless given."""
     runs = start_runs(sizes or split_sizes(examples), [recipe], shards)
-    train(examples, key, runs)
+    train(examples, key, runs, max_solo_rows=max_solo_rows)
     return runs[0]
 
 
@@ -152,7 +186,7 @@ def fine_tune(
 
     everything = examples.withColumn("split", F.lit("train"))
     count = shard_count(n_examples, network.inputs)
-    with sharded(everything, key, count, network.max_lanes) as shards:
+    with sharded(everything, key, count) as shards:
         for done in range(updates + 1):
             means = shards.total(lambda some: map(scores_and_gradient, some)) / n_examples
             history.append((done, n_examples, *means[:2].tolist()))

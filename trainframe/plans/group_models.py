@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +15,54 @@ from trainframe.functions.numbers import all_finite
 from trainframe.kernels.networks import Network
 from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.features import feature_vector
-from trainframe.operators.group_training import MAX_SOLO_ROWS, fit_groups
+from trainframe.operators.group_training import fit_groups
 from trainframe.operators.quotas import Holdout
 from trainframe.operators.scaling import standardized_vector, vector_scaler_fit
-from trainframe.operators.splits import divide
+from trainframe.operators.shards import MAX_SOLO_ROWS
+from trainframe.operators.splits import Division, divide
 from trainframe.operators.training import regressor_recipe
+from trainframe.sources.checkpoints import assemble
 from trainframe.workspace import materialize, write_table
 
+_ROWS_PER_PIECE = 2**15
+
+
+@dataclass(frozen=True)
+class GroupModels:
+    """The `division` of the rows, the stored `tensors` of all groups, and their `report`.
+
+    The report has a row per group with `n_rows` and, if it was trained, `n_test`, `best_epoch`,
+    `last_epoch`, `test_mse` and the `baseline_mse` of always predicting its training mean.
+    """
+
+    group: str
+    division: Division
+    tensors: DataFrame
+    report: DataFrame
+
+    def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add each row's `prediction` from its `features`; null if its group has no model.
+
+        A group's rows are cut into pieces of bounded size, and its model is copied to each piece.
+        """
+
+        def score(piece: pa.Table, tensors: pa.Table) -> pa.Table:
+            predictions = pa.nulls(len(piece), pa.float64())
+            if len(piece) and len(tensors):
+                inputs = np.asarray(piece["features"].combine_chunks().flatten())
+                model = assemble(tensors, "group", tensors["epoch"][0].as_py())
+                predictions = pa.array(model.predict(inputs.reshape(len(piece), -1))[:, 0])
+            return piece.drop_columns("_piece").append_column("prediction", predictions)
+
+        group, n_pieces = self.group, F.ceil(F.col("n_rows") / _ROWS_PER_PIECE).alias("_pieces")
+        counts = SizedTable.materialize(self.division.classes.select(group, n_pieces))
+        piece = F.pmod(F.xxhash64(*key), F.coalesce("_pieces", F.lit(_ROWS_PER_PIECE)))
+        pieces = lookup(rows, counts, group, key).select(*rows.columns, piece.alias("_piece"))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
+        copies = lookup(self.tensors, counts, group, ["tensor"]).withColumn("_piece", every_piece)
+        paired = pieces.groupBy(group, "_piece").cogroup(copies.groupBy(group, "_piece"))
+        return paired.applyInArrow(score, f"{rows.schema.toDDL()}, prediction double")
+
 
 def train_group_regressors(
     rows: DataFrame,
@@ -28,39 +72,55 @@ def train_group_regressors(
     target: str,
     output: str,
     min_rows: int = 100,
+    **settings,
+) -> DataFrame:
+    """The report of `fit_group_models` on the rows that are complete in the named columns."""
+    usable = rows.where(F.col(group).isNotNull() & all_finite([*features, target]))
+    examples = usable.select(*key, group, feature_vector(features), F.col(target).cast("float"))
+    examples = examples.toDF(*key, group, "features", "target")
+    return fit_group_models(examples, key, group, output, min_rows, **settings).report
+
+
+def fit_group_models(
+    rows: DataFrame,
+    key: Sequence[str],
+    group: str,
+    output: str,
+    min_rows: int = 3,
     max_solo_rows: int = MAX_SOLO_ROWS,
     split_seed: int = 42,
     **settings,
-) -> DataFrame:
+) -> GroupModels:
     """Divide, standardize, train, stop and test within every group of `min_rows` complete rows.
 
-    Writes `models`: each group's best tensors and scalers. Returns one row per group with
-    `n_rows` and, if it was trained, `n_test`, `best_epoch`, `last_epoch`, `test_mse` and the
-    `baseline_mse` of always predicting its training mean.
+    Rows have a `target` and a list of `features`, whose length may differ between groups. Writes
+    `models`, each group's best tensors and scalers, and `curves`, its losses by epoch. `settings`
+    are those of `regressor_recipe`.
     """
     if min_rows < 3:
         raise ValueError("a group needs a row in each of the three splits")
-    width = len(features)
-    usable = rows.where(F.col(group).isNotNull() & all_finite([*features, target]))
-    usable = usable.select(*key, group, feature_vector([*features, target]).alias("_values"))
-    division = divide(usable, key, Holdout.three_way(within=group, min_rows=min_rows), split_seed)
+    rule = Holdout.three_way(within=group, min_rows=min_rows)
+    division = divide(rows, key, rule, split_seed, is_complete())
     divided = division.rows.where(F.col("split").isNotNull())
+    divided = divided.withColumn("_values", F.array_append("features", F.col("target")))
     scalers = _group_scalers(divided.where(F.col("split") == "train"), group)
 
     values = standardized_vector(F.col("_values"), F.col("means"), F.col("scales"))
+    width = F.array_size("means") - 1
     examples = (
         lookup(divided, scalers, group, key)
         .withColumn("_values", values)
         .withColumns({"features": F.slice("_values", 1, width), "target": F.get("_values", width)})
     )
-    recipe = regressor_recipe(width, **settings)
+    recipe = regressor_recipe(1, **settings)
     runs = fit_groups(examples, key, group, recipe, max_solo_rows)
     fitted = materialize(runs.join(scalers.frame.hint("merge"), group))
 
     improved = F.col("best_epoch").isNotNull()
-    tensors = F.inline(_tensors(recipe.network))
+    tensors = F.inline(_tensors(recipe.network, width))
     models = fitted.where(improved).select(group, F.col("best_epoch").alias("epoch"), tensors)
-    write_table(models, f"{output}/models")
+    models = write_table(models, f"{output}/models")
+    write_table(_curves(fitted, group), f"{output}/curves")
     variance = F.get("scales", width) ** 2
     report = fitted.select(
         group,
@@ -70,7 +130,11 @@ def train_group_regressors(
         F.when(improved, F.col("test_loss") * variance).alias("test_mse"),
         (F.col("zero_loss") * variance).alias("baseline_mse"),
     )
-    return division.classes.join(report, group, "left")
+    return GroupModels(group, division, models, division.classes.join(report, group, "left"))
+
+
+def is_complete() -> Column:
+    return F.col("target").isNotNull() & F.forall("features", F.isnotnull)
 
 
 def _group_scalers(train: DataFrame, group: str) -> SizedTable:
@@ -84,20 +148,33 @@ def _group_scalers(train: DataFrame, group: str) -> SizedTable:
     return SizedTable.materialize(statistics.groupBy(group).agg(*lists))
 
 
-def _tensors(network: Network) -> Column:
+def _curves(fitted: DataFrame, group: str) -> DataFrame:
+    losses = F.posexplode(F.arrays_zip("train_losses", "holdout_losses")).alias("_index", "_losses")
+    return fitted.select(group, "best_epoch", losses).selectExpr(
+        f"`{group}`",
+        "_index + 1 AS epoch",
+        "_losses.train_losses AS train_loss",
+        "_losses.holdout_losses AS val_loss",
+        "_index + 1 <=> best_epoch AS is_best",
+    )
+
+
+def _tensors(network: Network, width: Column) -> Column:
     """A fitted row's flat weights and scalers as a list of (`tensor`, `shape`, `numbers`)."""
-    slices, start = [], 0
-    for name, shape in network.shapes.items():
+    shapes = {name: [*map(F.lit, shape)] for name, shape in network.shapes.items()}
+    shapes["dense1_weight"][1] = width
+    slices, start = [], F.lit(0)
+    for name, shape in shapes.items():
         slices.append((name, shape, "best_weights", start))
         start += math.prod(shape)
     for statistic in ("mean", "scale"):
-        slices.append((f"input_{statistic}", (network.inputs,), f"{statistic}s", 0))
-        slices.append((f"target_{statistic}", (1,), f"{statistic}s", network.inputs))
+        slices.append((f"input_{statistic}", [width], f"{statistic}s", 0))
+        slices.append((f"target_{statistic}", [F.lit(1)], f"{statistic}s", width))
     return F.array(
         *[
             F.struct(
                 F.lit(name).alias("tensor"),
-                F.lit(list(shape)).alias("shape"),
+                F.array(*shape).alias("shape"),
                 F.slice(source, first + 1, math.prod(shape)).cast("array<float>").alias("numbers"),
             )
             for name, shape, source, first in slices
