@@ -11,12 +11,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
 from trainframe.queries import files, texts
-from trainframe.sources import csv_folders, datasets, deliveries
+from trainframe.sources import csv_folders, datasets, deliveries, file_parts
+from trainframe.workspace import configured
 
 READERS = {
     "flowers": files.flower_csv_read,
@@ -98,15 +98,50 @@ def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
     assert rows_of(deliveries.rejected(parsed)) == [(0, "0.csv", 2, "too_many_fields")]
 
 
-def test_the_records_of_a_long_file_are_shared_among_tasks(spark):
+def in_ranges_of(spark, n_bytes):
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes)})
+
+
+def test_a_long_file_is_read_by_many_tasks_and_is_never_one_value(spark, tmp_path):
     records = [(n % 2, f"{random.Random(n).getrandbits(256):x}\n") for n in range(80_000)]
     content = as_csv([("a", "b"), *records]).encode()
-    assert len(content) > deliveries.LONG_FILE_BYTES
-    parsed = datasets.parse_raw_reviews(deliveries_of(spark, [content, b"a,b\n1,short"]))
-    found = rows_of(deliveries.accepted(parsed).withColumn("task", F.spark_partition_id()))
+    (tmp_path / "long.csv").write_bytes(content)
     expected = [(0, n, str(label), text) for n, (label, text) in enumerate(records, 1)]
-    assert_same_rows([row[:-1] for row in found], [*expected, (1, 1, "1", "short")])
-    assert max(Counter(row[-1] for row in found).values()) < len(found) / 2
+    with in_ranges_of(spark, 2 * 2**20):
+        lines = deliveries.read_deliveries(spark, str(tmp_path), "raw_reviews", first_id=0)
+        assert lines.select("range_start").distinct().count() >= 3
+        parts = file_parts.whole_record_parts(lines, ",")
+        assert parts.selectExpr("max(length(content))").first()[0] < len(content) / 4
+        for route in (lines, deliveries_of(spark, [content])):
+            found = deliveries.accepted(datasets.parse_raw_reviews(route))
+            assert sorted(rows_of(found)) == expected
+
+
+def test_plain_files_and_deliveries_give_the_same_records_and_reports(spark, tmp_path, either_way):
+    awkward = [("1", 'a\r\nb,"c"\n\n' * 9), ("0", "很差"), ("1", "x", "too wide"), ("0",)] * 3
+    contents = [
+        as_csv([("label", "review"), *awkward]).encode("utf-8-sig"),
+        as_csv([("评论", "情感"), *[record[1::-1] for record in awkward]]).encode("gbk"),
+        as_csv([("label", "text"), *[("1", "plain")] * 20, ("0", "很差")]).encode("gbk"),
+        b"\n" * 200 + b'label,text\n1,a 5" pipe\r0,"b"c"\n1,"two\nlines"\n1,"never closed\n0,d',
+        b"label,text\n" + b"1,fine\n" * 30 + b"0,\xff\xff",
+        b"stars,text\n" + b"1,fine\n" * 30,
+        b"label,text\n",
+        b"\r\n\n",
+    ]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    whole = deliveries_of(spark, contents)
+    expected = datasets.parse_labelled_reviews(whole).drop("file_name", "modified_at").collect()
+    assert {(0, 1, None, *awkward[0]), (1, 2, None, "0", "很差")} <= set(map(tuple, expected))
+    faults = {None, "too_many_fields", "undecodable", "no_label_column", "empty"}
+    assert {row.reason for row in expected} == faults
+    with in_ranges_of(spark, 47):
+        lines = deliveries.read_deliveries(spark, str(tmp_path), "labelled_reviews", first_id=0)
+        parsed = datasets.parse_labelled_reviews(lines)
+        checks = [deliveries.check_by_alias(f, datasets.REVIEW_ALIASES) for f in (lines, whole)]
+    assert_same_rows(parsed.drop("file_name", "modified_at"), expected)
+    assert_same_rows(*checks)
 
 
 def test_plain_files_are_numbered_in_path_order(spark, tmp_path, either_way):
@@ -152,45 +187,26 @@ def test_exporting_twice_gives_the_divided_reviews_once(spark, odd_dir, output):
     assert_same_rows(texts.review_split_export(spark, odd_dir, output), first)
 
 
-def test_scan_without_a_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('5.5,"a, b"\n4,c\n\n')
-    inferred = csv_folders.csv_scan_named(spark, str(tmp_path), ["size", "kind"])
-    assert inferred.dtypes == [("size", "double"), ("kind", "string")]
-    assert_same_rows(inferred, [(5.5, "a, b"), (4.0, "c")])
-    typed = csv_folders.csv_scan_named(spark, str(tmp_path), ["size", "kind"], "a float, b string")
-    assert typed.dtypes[0] == ("size", "float")
-    assert csv_folders.with_row_key(typed.union(typed)).select("row_id").distinct().count() == 4
-
-
-def test_scan_with_a_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('ph;note\n3.5;"two\nlines ""quoted"" \\"\n')
-    rows = csv_folders.csv_scan_header(spark, str(tmp_path), ";", multi_line=True)
-    assert rows.columns == ["ph", "note"]
-    assert rows_of(rows) == [(3.5, 'two\nlines "quoted" \\')]
-    (tmp_path / "b.csv").write_text("note;ph\nx;1\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_folders.csv_scan_header(spark, str(tmp_path), ";", "ph float, note string").collect()
-
-
-@pytest.mark.parametrize("encodings", [("utf-8-sig", "gbk"), ("gbk", "utf-8")])
-def test_scan_chooses_each_files_encoding(spark, tmp_path, encodings, either_way):
-    # The GBK bytes of the first text happen to be valid UTF-8, so only the whole file can decide.
-    records = [("1", "联通"[1]), ("负面", '房間,\n"很"差癨')]
-    for padding, encoding in zip((9, 0), encodings):
-        text = as_csv([("情感", "评论"), *records, *[("0", "x")] * padding], quoting=csv.QUOTE_ALL)
-        (tmp_path / f"{encoding}.csv").write_bytes(text.encode(encoding))
-    rows = csv_folders.csv_scan_fallback(spark, str(tmp_path))
-    assert rows.columns == ["情感", "评论"]
-    assert_same_rows(rows, records * 2 + [("0", "x")] * 9)
-
-
-def test_columns_by_position_and_by_alias(spark):
-    rows = spark.createDataFrame([(7, "a", "b", "c", "d")], ["id", "内容", "Text", "text", "label"])
-    first_two = csv_folders.select_by_position(rows, ["label", "review"], ["id"])
-    assert first_two.first().asDict() == {"id": 7, "label": "a", "review": "b"}
-    resolved = csv_folders.resolve_columns(rows, datasets.REVIEW_ALIASES)
-    assert resolved.first().asDict() == {"text": "c", "label": "d"}
-    with pytest.raises(ValueError, match="need 2 columns"):
-        csv_folders.select_by_position(rows.select("id"), ["label", "review"])
-    with pytest.raises(ValueError, match="no label column"):
-        csv_folders.resolve_columns(rows.drop("label"), datasets.REVIEW_ALIASES)
+def test_a_file_without_a_header_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('5.5,"two\nlines"\n4,c\n\n1,2,3\n')
+    lines = file_parts.read_lines(spark, str(tmp_path))
+    parsed = deliveries.parse_named(lines, ["size", "kind"], numbers=["size"])
+    assert_same_rows(deliveries.accepted(parsed), [(1, 1, 5.5, "two\nlines"), (1, 2, 4.0, "c")])
+    assert_same_rows(deliveries.rejected(parsed).drop("file_name"), [(1, 3, "too_many_fields")])
+
+
+def test_features_are_whatever_else_a_header_names(spark):
+    contents = [b"y,pH,a.b\n1,2,3\n4,x", b"a.b,y,pH\n3,1,2\n1,2,3,4"]
+    delivered = deliveries_of(spark, [*contents, b"y\n1", b"Y,pH\n1,2", b"y,k\n1,2"])
+    own = deliveries.parse_features(delivered, "y")
+    expected = [
+        (0, 1, ["a.b", "pH"], [3, 2], 1),
+        (0, 2, ["a.b", "pH"], [None, None], 4),
+        (1, 1, ["a.b", "pH"], [3, 2], 1),
+        (4, 1, ["k"], [2], 1),
+    ]
+    assert_same_rows(deliveries.accepted(own), expected)
+    reasons = [(1, "too_many_fields"), (2, "no_feature_column"), (3, "no_target_column")]
+    assert_same_rows(deliveries.rejected(own).select("file_id", "reason"), reasons)
+    chosen = deliveries.accepted(deliveries.parse_features(delivered, "y", ["pH"]))
+    assert_same_rows(chosen.select("file_id", "features"), [(0, [2]), (0, [None]), (1, [2])])

@@ -14,6 +14,9 @@ from trainframe.plans.text_models import classify_texts
 from trainframe.queries import flowers, runs, texts, wines
 from trainframe.queries.texts import KEY, Corpus
 from trainframe.sources.checkpoints import load_checkpoint
+from trainframe.sources.datasets import parse_labelled_reviews
+from trainframe.sources.deliveries import read_deliveries
+from trainframe.sources.tables import table_path
 from trainframe.workspace import configured
 
 
@@ -70,6 +73,12 @@ def test_scans_read_only_what_they_need(spark, small_dir, plan_of):
     assert "ReadSchema: struct<review_id:bigint,label:string>" in split
 
 
+def test_deliveries_are_scanned_and_decoded_once(spark, small_dir, plan_of):
+    files = read_deliveries(spark, table_path(small_dir, "csv_files"), "labelled_reviews")
+    plan = plan_of(parse_labelled_reviews(files))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir, plan_of):
     queries = flowers.flower_stratified_split, runs.mse_by_epoch, texts.review_word_segment
     with configured(spark, NO_BROADCASTS):

@@ -1,11 +1,12 @@
 """Parquet tables that take numbered batches exactly once, such as those of `foreachBatch`.
 
-A batch goes to a folder of its own and counts once its success marker is there. Readers thus never
-see half a batch, and writing a batch again after a restart changes nothing.
+A batch goes to a folder of its own and counts only once that is complete. Readers thus never see
+half a batch, and writing a batch again after a restart changes nothing.
 
 Every 16th batch also absorbs the 15 before it, every 256th the 255 before it, and so on. A table
 is therefore read from a few folders however long it has run, and a row is rewritten only a few
 times. Nothing is deleted here: `absorbed_folders` names what may go once old readers are done.
+A small manifest names the folders in use, so the others are listed only to recover from its loss.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trainframe.operators.distribution import SizedTable, small_table
-from trainframe.workspace import claim, marked_folders, write_marked
+from trainframe.workspace import claim, marked_folders, read_note, write_marked, write_note
 
 
 class AppendTable:
@@ -27,6 +28,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str, absorb_every: int = 16):
         self.spark, self.path, self.schema, self.absorb_every = spark, path, schema, absorb_every
+        self._manifest = f"{path}/_manifest.json"
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -55,7 +57,9 @@ class AppendTable:
         rows = rows.select(*columns, F.lit(batch).cast("long").alias("_batch"))
         if absorbed:
             rows = self._combine(self._scan(absorbed).unionByName(rows), absorbed[-1][1])
-        write_marked(rows, self._folder(absorbed[-1][0] if absorbed else batch, batch))
+        span = absorbed[-1][0] if absorbed else batch, batch
+        write_marked(rows, self._folder(*span))
+        write_note(self.spark, self._manifest, [span, *spans[len(absorbed) :]])
         return True
 
     def _combine(self, rows: DataFrame, settled: int) -> DataFrame:
@@ -77,6 +81,8 @@ class AppendTable:
 
     def _spans(self) -> list[tuple[int, int]]:
         """The first and last batch of every folder in use, newest first."""
+        if noted := read_note(self.spark, self._manifest):
+            return list(map(tuple, noted))
         names = marked_folders(self.spark, self.path)
         written = [tuple(map(int, name.split("-")[1:])) for name in names]
         spans = []

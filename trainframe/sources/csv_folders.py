@@ -1,131 +1,47 @@
-"""CSV folders of one dialect, read and written by Spark's own CSV source.
+"""The train, test and val folders of a split, written and read by Spark's own CSV source.
 
-Unlike deliveries, these files are streamed rather than loaded whole, so they may be of any size.
 Fields are quoted with doubled quotes, backslashes are ordinary and no value is trimmed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trainframe.operators.distribution import SizedTable, lookup
 from trainframe.operators.splits import SPLITS
-from trainframe.sources.encodings import decoded, try_decode
-from trainframe.workspace import claim, exists, materialize, rename
+from trainframe.workspace import claim
 
 # Left unset, `charToEscapeQuoteEscaping` is NUL, which the reader would then drop from quoted text.
-_QUOTING = {
+# With the record end left to detection, it would turn CRLF inside quotes into LF.
+VERBATIM = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
 }
 
-# With the record end left to detection, the reader would turn CRLF inside quotes into LF.
-_SPLIT_FORMAT = {**_QUOTING, "header": True, "encoding": "UTF-8", "lineSep": "\n"}
-
-
-def csv_scan_named(
-    spark: SparkSession, path: str, names: Sequence[str], schema: StructType | str | None = None
-) -> DataFrame:
-    """Read files without a header. Without a `schema`, inferring the types costs a further scan."""
-    return spark.read.csv(path, schema, inferSchema=schema is None, **_QUOTING).toDF(*names)
-
-
-def csv_scan_header(
-    spark: SparkSession,
-    path: str,
-    separator: str = ",",
-    schema: StructType | str | None = None,
-    multi_line: bool = False,
-) -> DataFrame:
-    """Read files that all have the same header; a file with another one fails the scan.
-
-    `multi_line` allows line breaks in quoted text, at the price of one task per file.
-    """
-    options = {"inferSchema": schema is None, "enforceSchema": False, "multiLine": multi_line}
-    return spark.read.csv(path, schema, separator, header=True, **options, **_QUOTING)
-
-
-def csv_scan_fallback(spark: SparkSession, path: str, fallback: str = "GBK") -> DataFrame:
-    """Read files with the same header as text: each as UTF-8 if it is valid, else as `fallback`.
-
-    One scan finds each file's encoding. The other splits the records as Latin-1, which keeps every
-    byte, so that the fields can be decoded afterwards. A field valid in neither becomes null.
-    """
-    file = F.col("_metadata.file_path").alias("_file")
-    verdicts = spark.read.text(path).select(file, F.is_valid_utf8("value").alias("_utf8"))
-    encodings = SizedTable.materialize(verdicts.groupBy("_file").agg(F.min("_utf8").alias("_utf8")))
-    raw = spark.read.csv(path, header=True, multiLine=True, encoding="ISO-8859-1", **_QUOTING)
-    fields = [f"_{place}" for place in range(len(raw.columns))]
-    records = lookup(raw.select("*", file).toDF(*fields, "_file"), encodings, "_file", fields)
-
-    def value(field: str) -> Column:
-        data = F.encode(field, "ISO-8859-1")
-        other = try_decode(F.when(~F.col("_utf8"), data), fallback)
-        return F.when(F.col("_utf8"), data.cast("string")).otherwise(other)
-
-    header = [name.encode("latin-1") for name in raw.columns]
-    is_utf8 = decoded(b",".join(header), "utf-8") is not None
-    names = [name.decode("utf-8-sig" if is_utf8 else fallback).strip('"') for name in header]
-    return records.select(*map(value, fields)).toDF(*names)
-
-
-def with_row_key(rows: DataFrame, name: str = "row_id") -> DataFrame:
-    """Give scanned rows the key that the operators need, and materialize them to keep it fixed."""
-    return materialize(rows.select(F.monotonically_increasing_id().alias(name), "*"))
-
-
-def select_by_position(rows: DataFrame, names: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
-    """Keep the key and the first of the other columns, under the given names."""
-    others = [name for name in rows.columns if name not in key]
-    if len(others) < len(names):
-        raise ValueError(f"need {len(names)} columns for {list(names)}, found {others}")
-    return resolve_columns(rows, {new: [old] for new, old in zip(names, others)}, key)
-
-
-def resolve_columns(
-    rows: DataFrame, aliases: Mapping[str, Sequence[str]], key: Sequence[str] = ()
-) -> DataFrame:
-    """Keep the key and, for each wanted column, the first of its aliases that is there verbatim."""
-    places = [rows.columns.index(name) for name in key]
-    for name, candidates in aliases.items():
-        present = [candidate for candidate in candidates if candidate in rows.columns]
-        if not present:
-            raise ValueError(f"no {name} column: none of {list(candidates)} is in {rows.columns}")
-        places.append(rows.columns.index(present[0]))
-    # Spark resolves names without regard to case, so the columns are picked by number.
-    numbered = rows.toDF(*[f"_{place}" for place in range(len(rows.columns))])
-    return numbered.select(*[f"_{place}" for place in places]).toDF(*key, *aliases)
-
 
 def split_csv_sink(rows: DataFrame, columns: Sequence[str], output: str) -> None:
     """Write each split's `columns` to splits/train, splits/test and splits/val under `output`.
 
-    One partitioned write covers all three, so the rows are computed once. It takes the place of
-    an earlier export, whole or unfinished.
+    Each goes straight to its own folder, in the place of an earlier export's, whole or unfinished.
+    `rows` is scanned once per split, so it should be cheap to compute.
     """
-    spark, root = rows.sparkSession, f"{output}/splits"
-    claim(spark, root)
-    divided = rows.where(F.col("split").isNotNull()).select(*columns, "split")
-    writer = divided.write.partitionBy("split").option("partitionOverwriteMode", "static")
-    writer.csv(root, mode="overwrite", emptyValue="", **_SPLIT_FORMAT)
+    root = f"{output}/splits"
+    claim(rows.sparkSession, root)
     for split in SPLITS:
-        if exists(spark, f"{root}/split={split}"):
-            rename(spark, f"{root}/split={split}", f"{root}/{split}")
-        else:
-            divided.drop("split").limit(0).write.csv(f"{root}/{split}", **_SPLIT_FORMAT)
+        own = rows.where(F.col("split") == split).select(*columns)
+        own.write.csv(f"{root}/{split}", mode="overwrite", header=True, emptyValue="", **VERBATIM)
 
 
 def read_split_folders(spark: SparkSession, columns: Sequence[str], output: str) -> DataFrame:
     """Read what `split_csv_sink` wrote, as text, with each record's `split` from its folder."""
     schema = ", ".join(f"`{name}` string" for name in columns)
     folders = [f"{output}/splits/{split}" for split in SPLITS]
-    records = spark.read.csv(folders, schema, multiLine=True, **_SPLIT_FORMAT)
+    records = spark.read.csv(folders, schema, header=True, multiLine=True, **VERBATIM)
     split = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     return records.select(split.alias("split"), *columns)

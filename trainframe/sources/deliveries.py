@@ -1,8 +1,9 @@
 """Raw CSV files that each bring their own encoding, header and faults.
 
 A *delivery* is a row of `file_id`, `file_name`, `modified_at` and the file's bytes as `content`.
-The readers turn deliveries into a *parsed* table, shuffling only the records of very long files. It
-holds every outcome, so parsing once gives both the data and the report:
+Plain files come as their lines instead, so that none is ever one value or one task. The readers
+turn either into a *parsed* table. It holds every outcome, so parsing once gives both the data and
+the report:
 
     record_no   reason    meaning
     set         null      an accepted record, with its values
@@ -15,37 +16,35 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.functions import csv_text
-from trainframe.operators.distribution import lookup, use_all_cores
-from trainframe.operators.ranking import number_rows
+from trainframe.operators.distribution import SizedTable, lookup, use_all_cores
 from trainframe.sources.encodings import try_decode
+from trainframe.sources.file_parts import FILE_COLUMNS, read_lines, whole_record_parts
 from trainframe.sources.tables import SCHEMAS
-from trainframe.workspace import write_table
+from trainframe.workspace import store, write_table
 
-FILE_COLUMNS = ("file_id", "file_name", "modified_at")
 RECORD_KEY = ("file_id", "record_no")
 REJECTS_SCHEMA = "file_id bigint, file_name string, record_no bigint, reason string"
 
-# The records of a longer file are dealt out to many tasks before their fields are parsed.
-LONG_FILE_BYTES = 4 * 2**20
+_OUTCOME = (*FILE_COLUMNS, "record_no", "reason")
 
 
-def read_deliveries(spark: SparkSession, location: str, dataset: str) -> DataFrame:
-    """Load the deliveries at `location`; a missing location is an error.
+def read_deliveries(
+    spark: SparkSession, location: str, dataset: str, first_id: int = 1
+) -> DataFrame:
+    """Load the files at `location` for the readers here; a missing location is an error.
 
     A location ending in '.parquet' is a table of deliveries, of which those of `dataset` are taken.
-    Any other is a CSV file, or a folder or pattern of them; these are numbered in path order.
+    Any other is a CSV file of any size, or a folder or pattern of them; these are numbered in path
+    order from `first_id`.
     """
     if location.rstrip("/").endswith(".parquet"):
         table = spark.read.schema(SCHEMAS["csv_files"]).parquet(location)
         return use_all_cores(of_dataset(table, dataset), ["file_id"])
-    files = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    files = files.withColumnsRenamed({"path": "file_name", "modificationTime": "modified_at"})
-    numbers = number_rows(files.select("file_name"), ["file_name"], "file_id", start=1)
-    return lookup(files, numbers, "file_name", ["file_name"]).select(*FILE_COLUMNS, "content")
+    return read_lines(spark, location, first_id)
 
 
 def of_dataset(table: DataFrame, dataset: str) -> DataFrame:
@@ -70,6 +69,30 @@ def parse_by_header(
     return _parse(_open(files, separator), separator, positions, numbers, [fault])
 
 
+def parse_features(
+    files: DataFrame, target: str, features: Sequence[str] | None = None, separator: str = ","
+) -> DataFrame:
+    """Parse UTF-8 files into the float `target`, a list of `features` and their sorted `names`.
+
+    Without given `features`, they are all the other columns of each file's own header.
+    """
+    header = F.transform("_header", lambda name: F.coalesce(name, F.lit("")))
+    wanted = header if features is None else F.lit(list(features)).cast("array<string>")
+    names = F.sort_array(F.array_except(wanted, F.array(F.lit(target))))
+    places = F.transform(F.array_prepend(names, target), lambda n: F.array_position(header, n) - 1)
+    opened = _open(files, separator).withColumns({"names": names, "_at": places.cast("array<int>")})
+    faults = [
+        F.when(F.col("_at")[0] < 0, "no_target_column"),
+        F.when((F.size("names") == 0) | F.array_contains("_at", -1), "no_feature_column"),
+    ]
+    return _each_record(opened, separator, faults, F.col("_at")).select(
+        *_OUTCOME,
+        "names",
+        F.slice("_floats", 2, F.size("names")).alias("features"),
+        F.col("_floats")[0].alias("target"),
+    )
+
+
 def parse_by_position(files: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
     """Parse the first columns of UTF-8 files as `names`, whatever their header calls them."""
     positions = {name: F.lit(position) for position, name in enumerate(names)}
@@ -99,17 +122,15 @@ def check_by_alias(
     status = F.coalesce(_file_fault(_missing_columns(aliases)), F.lit("ok"))
     width = F.size("_header")
     too_wide = F.filter("_records", lambda line: F.size(csv_text.fields(line, separator)) > width)
+    found = {f"{name}_column": _first_present(names) for name, names in aliases.items()}
     return (
         _open(files, separator, fallback)
-        .withColumn("status", status)
-        .withColumn("n_rejected", F.when(F.col("status") == "ok", F.size(too_wide)).cast("long"))
-        .select(
-            "file_id",
-            "encoding",
-            *[_first_present(names).alias(f"{name}_column") for name, names in aliases.items()],
-            "status",
-            (F.size("_records") - 1 - F.col("n_rejected")).alias("n_records"),
-            "n_rejected",
+        .withColumns({**found, "status": status})
+        .withColumn("_too_wide", F.when(F.col("status") == "ok", F.size(too_wide)))
+        .groupBy("file_id", "encoding", *found, "status")
+        .agg(
+            (F.sum(F.size("_records") - F.col("_too_wide")) - 1).alias("n_records"),
+            F.sum("_too_wide").alias("n_rejected"),
         )
     )
 
@@ -137,25 +158,73 @@ def land(parsed: DataFrame, output: str) -> DataFrame:
 
 
 def _open(files: DataFrame, separator: str, fallback: str | None = None) -> DataFrame:
-    """Add each file's `encoding`, records and header fields; all are null if it is undecodable."""
-    content = F.coalesce("content", F.lit(b""))
-    is_utf8 = F.is_valid_utf8(content.cast("string"))
-    files = files.withColumn("_utf8", F.when(is_utf8, content.cast("string")))
-    other = F.lit(None)
-    if fallback:
-        other = try_decode(F.when(F.col("_utf8").isNull(), content), fallback)
-    text = F.coalesce("_utf8", "_other")
-    encoding = F.when(F.col("_utf8").isNotNull(), "UTF-8").when(text.isNotNull(), fallback)
-    records = csv_text.records(F.regexp_replace(text, r"\A\x{FEFF}", ""), separator)
-    header = F.transform(csv_text.fields(F.get("_records", 0), separator), csv_text.field_value)
+    """One row per part of a file, with its `_records` and the number of those `_before` it.
+
+    A delivery is a single part. `encoding` and `_header` are the file's, and null if it is
+    undecodable; a file without records has no header either.
+    """
+    if "line" in files.columns:
+        return _open_parts(whole_record_parts(files, separator), separator, fallback)
+    files = files.withColumn("content", F.coalesce("content", F.lit(b"")))
+    texts = _decode(files.withColumn("_is_utf8", _is_utf8()), fallback)
+    records = csv_text.records(F.regexp_replace("_text", r"\A\x{FEFF}", ""), separator)
+    return (
+        texts.select(*FILE_COLUMNS, "encoding", records.alias("_records"))
+        .withColumn("_before", F.lit(0).cast("long"))
+        .withColumn("_header", _header_fields(F.get("_records", 0), separator))
+    )
+
+
+def _open_parts(parts: DataFrame, separator: str, fallback: str | None) -> DataFrame:
+    """Only a few numbers per part meet in a file's task. Spark's reader has dropped any BOM."""
+    parts = store(parts.withColumn("_valid", _is_utf8()), "csv-parts")
+    verdicts = parts.groupBy("file_id").agg(F.bool_and("_valid").alias("_is_utf8"))
+    judged = lookup(parts, SizedTable.materialize(verdicts), "file_id", ["part_no"])
+    cut = (
+        _decode(judged, fallback)
+        .withColumn("_records", csv_text.records(F.col("_text"), separator))
+        .select(*FILE_COLUMNS, "part_no", "encoding", "_records")
+        .withColumns({"_count": F.array_size("_records"), "_first": F.get("_records", 0)})
+    )
+    cut = store(cut, "csv-records").withColumn("_part", F.struct("file_id", "part_no"))
+
+    earlier = Window.partitionBy("file_id").orderBy("part_no")
+    before = F.sum("_count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = SizedTable.materialize(cut.select("_part", F.zeroifnull(before).alias("_before")))
+    filled = F.when(F.col("_count") > 0, F.col("part_no"))
+    decodable = F.count("encoding") == F.count("*")
+    files = cut.groupBy("file_id").agg(
+        F.when(decodable, F.min("encoding")).alias("encoding"),
+        F.when(decodable, F.min_by("_first", filled)).alias("_first"),
+        F.zeroifnull(F.min(filled)).alias("_lead"),
+    )
+    numbered = lookup(cut.drop("encoding", "_first"), offsets, "_part", ["part_no"])
     return (
-        files.withColumn("_other", other)
-        .withColumn("_is_long", F.octet_length(content) > LONG_FILE_BYTES)
-        .select(*FILE_COLUMNS, "_is_long", encoding.alias("encoding"), records.alias("_records"))
-        .withColumn("_header", header)
+        lookup(numbered, SizedTable.materialize(files), "file_id", ["part_no"])
+        .where("_count > 0 OR part_no = _lead")
+        .withColumn("_header", _header_fields(F.col("_first"), separator))
+        .select(*FILE_COLUMNS, "encoding", "_records", "_before", "_header")
     )
 
 
+def _is_utf8() -> Column:
+    return F.is_valid_utf8(F.col("content").cast("string"))
+
+
+def _decode(files: DataFrame, fallback: str | None) -> DataFrame:
+    """Add the `_text` of `content` and its `encoding`: UTF-8 if `_is_utf8`, else the fallback."""
+    is_utf8, other = F.col("_is_utf8"), F.lit(None)
+    if fallback:
+        other = try_decode(F.when(~is_utf8, F.col("content")), fallback)
+    text = F.when(is_utf8, F.col("content").cast("string")).otherwise(F.col("_other"))
+    encoding = F.when(is_utf8, "UTF-8").when(F.col("_other").isNotNull(), fallback)
+    return files.withColumn("_other", other).withColumns({"_text": text, "encoding": encoding})
+
+
+def _header_fields(record: Column, separator: str) -> Column:
+    return F.transform(csv_text.fields(record, separator), csv_text.field_value)
+
+
 def _position(name: Column) -> Column:
     return (F.array_position("_header", name) - 1).cast("int")
 
@@ -173,7 +242,7 @@ def _missing_columns(aliases: Mapping[str, Sequence[str]]) -> list[Column]:
 
 def _file_fault(header_faults: Sequence[Column]) -> Column:
     undecodable = F.when(F.col("encoding").isNull(), "undecodable")
-    return F.coalesce(undecodable.when(F.size("_records") == 0, "empty"), *header_faults)
+    return F.coalesce(undecodable.when(F.col("_header").isNull(), "empty"), *header_faults)
 
 
 def _parse(
@@ -184,36 +253,49 @@ def _parse(
     faults: Sequence[Column] = (),
     has_header: bool = True,
 ) -> DataFrame:
-    body = F.slice("_records", 2, F.size("_records")) if has_header else F.col("_records")
     texts = [name for name in positions if name not in numbers]
-    files = opened.select(
-        *FILE_COLUMNS,
-        "_is_long",
-        _file_fault(faults).alias("reason"),
-        F.array(*map(positions.get, numbers)).cast("array<int>").alias("_number_at"),
-        F.array(*map(positions.get, texts)).alias("_text_at"),
-        (F.size("_header") if has_header else F.lit(len(positions))).alias("_width"),
-        body.alias("_body"),
-    )
-    each = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("_body")))
-    records = files.select("*", each.alias("_index", "_record")).drop("_body")
-    dealt = records.where("_is_long").repartition("file_id", "_index")
-    too_wide = F.when(F.size("_fields") > F.col("_width"), "too_many_fields")
-    # One loop over all numbers keeps the generated code below the size that the JVM compiles.
-    floats = F.transform("_number_at", lambda at: csv_text.field_float(F.get("_fields", at)))
+    number_at = F.array(*map(positions.get, numbers)).cast("array<int>")
+    opened = opened.withColumn("_text_at", F.array(*map(positions.get, texts)))
+    width = None if has_header else len(positions)
     values = {name: F.col("_floats")[i] for i, name in enumerate(numbers)} | {
         name: csv_text.field_value(F.get("_fields", F.col("_text_at")[i]))
         for i, name in enumerate(texts)
     }
+    records = _each_record(opened, separator, faults, number_at, width)
+    return records.select(*_OUTCOME, *[values[name].alias(name) for name in positions])
+
+
+def _each_record(
+    opened: DataFrame,
+    separator: str,
+    faults: Sequence[Column],
+    number_at: Column,
+    width: int | None = None,
+) -> DataFrame:
+    """Add `record_no`, `reason`, `_fields` and the `_floats` at `number_at`, a row per outcome.
+
+    Files have a header unless their `width` is given.
+    """
+    n_headers, leads = int(width is None), F.col("_before") == 0
+    parts = opened.withColumns(
+        {
+            "reason": _file_fault(faults),
+            "_number_at": number_at,
+            "_width": F.size("_header") if width is None else F.lit(width),
+            "_skipped": F.when(leads, n_headers).otherwise(0),
+        }
+    )
+    body = F.slice("_records", F.col("_skipped") + 1, F.size("_records"))
+    # A file's first part stands for a rejected or empty file with a null record.
+    is_filled = F.col("reason").isNull() & (F.size("_records") > F.col("_skipped"))
+    each = F.when(is_filled, body).when(leads, F.array(F.lit(None).cast("string")))
+    number = F.col("_before") + F.col("_skipped") + F.col("_index") + 1 - n_headers
+    too_wide = F.when(F.size("_fields") > F.col("_width"), "too_many_fields")
+    # One loop over all numbers keeps the generated code below the size that the JVM compiles.
+    floats = F.transform("_number_at", lambda at: csv_text.field_float(F.get("_fields", at)))
     return (
-        records.where("not _is_long")
-        .union(dealt)
+        parts.select("*", F.posexplode(each).alias("_index", "_record"))
         .withColumn("_fields", csv_text.fields(F.col("_record"), separator))
-        .withColumn("_floats", floats)
-        .select(
-            *FILE_COLUMNS,
-            (F.col("_index").cast("long") + 1).alias("record_no"),
-            F.coalesce("reason", too_wide).alias("reason"),
-            *[values[name].alias(name) for name in positions],
-        )
+        .withColumn("record_no", F.when(F.col("_record").isNotNull(), number))
+        .withColumns({"_floats": floats, "reason": F.coalesce("reason", too_wide)})
     )

@@ -14,13 +14,8 @@ from trainframe.operators.scoring import score_regressor
 from trainframe.sources.batch_tables import AppendTable, UpsertTable
 from trainframe.sources.checkpoints import Checkpoint
 from trainframe.sources.datasets import parse_labelled_reviews, parse_wines
-from trainframe.sources.deliveries import (
-    FILE_COLUMNS,
-    RECORD_KEY,
-    REJECTS_SCHEMA,
-    accepted,
-    rejected,
-)
+from trainframe.sources.deliveries import RECORD_KEY, REJECTS_SCHEMA, accepted, rejected
+from trainframe.sources.file_parts import FILE_COLUMNS
 from trainframe.sources.tables import WINE_FEATURES
 from trainframe.streaming.job import StreamJob, for_all_cores
 from trainframe.workspace import cached

@@ -7,13 +7,15 @@ earlier ones only where this library wrote those too.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -131,10 +133,21 @@ def file_size(spark: SparkSession, path: str) -> int:
     return files.getFileStatus(location).getLen()
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    files, location = _locate(spark, source)
-    if not files.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    """Put a small JSON value in a file, in the place of an earlier one."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value that `write_note` wrote, or None if the file is missing or only half written."""
+    files, location = _locate(spark, path)
+    try:
+        with closing(files.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    except (Py4JJavaError, ValueError):
+        return None
 
 
 def write_marked(rows: DataFrame, path: str) -> None:
