@@ -120,9 +120,12 @@ def test_groups_are_divided_as_if_alone(spark, either_way):
     assert sizes_of(together.where("label is distinct from 'a'"), "label") == expected
 
 
-def test_keys_may_be_several_columns_of_any_type(spark):
-    rows = spark.range(50).select((F.col("id") % 5).cast("string").alias("file"), "id")
-    assert sizes_of(splits.split_random(rows, ["file", "id"])) == {"train": 40, "test": 10}
+@pytest.mark.parametrize(
+    "key", ["id", "timestamp_micros(id * 1001)", "id / 7", "binary(string(id))", "decimal(id)"]
+)
+def test_keys_may_be_several_columns_of_any_type(spark, key, either_way):
+    rows = spark.range(100).selectExpr("string(id % 5) AS file", f"{key} AS key")
+    assert sizes_of(splits.split_random(rows, ["file", "key"])) == {"train": 80, "test": 20}
 
 
 @pytest.mark.parametrize("size, expected", [(0, 0), (30, 30), (100, 100), (500, 100)])

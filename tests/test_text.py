@@ -196,11 +196,11 @@ def test_a_large_vocabulary_is_sized_within_five_percent(spark, repeated):
     corpus = spark.range(0, 300_000 + repeated, 1, 8).select(
         F.array((F.col("id") % 300_000).cast("string"), F.lit(" ")).alias("tokens")
     )
-    size = estimates.vocabulary_size(corpus, sketch_size=8192).first()
+    size = estimates.vocabulary_size(corpus).first()
     assert size.n_tokens == 2 * (300_000 + repeated)
     assert size.n_distinct == pytest.approx(300_001, rel=0.05)
     assert size.vocab_size == pytest.approx(repeated + 3, rel=0.05)
-    assert estimates.vocabulary_size(corpus.coalesce(3), sketch_size=8192).first() == size
+    assert estimates.vocabulary_size(corpus.coalesce(3)).first() == size
 
 
 def test_length_quantiles_keep_their_rank_error(spark, odd_dir):

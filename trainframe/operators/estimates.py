@@ -1,73 +1,32 @@
-"""Sizing a corpus with sketches, before a vocabulary is built or a sequence length is chosen."""
+"""Sizing a corpus, before a vocabulary is built or a sequence length is chosen."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.operators.distribution import small_table
 from trainframe.operators.vocabulary import MIN_FREQ
 
-_HASH_BITS = 62
 
-# The exact totals travel under this hash, which has more bits than any token's.
-_TOTALS = -1
-
-# With this many tokens behind an estimate, its standard error is 1%.
-_ENOUGH_TOKENS = 10_000
-
-
-def vocabulary_size(
-    texts: DataFrame, min_freq: int = MIN_FREQ, sketch_size: int = 2**16
-) -> DataFrame:
+def vocabulary_size(texts: DataFrame, min_freq: int = MIN_FREQ) -> DataFrame:
     """One row: exact `n_texts` and `n_tokens`, estimated `n_distinct` tokens and `vocab_size`.
 
-    HyperLogLog cannot tell which tokens repeat, so this is a distinct sample (Gibbons, 2001): the
-    hash range is halved until at most `sketch_size` tokens lie in it, and their number scales up.
-    A task need only count its own lowest hashes for that, and the sample is the same however the
-    texts are partitioned. Should hardly any token in it repeat, a larger one is drawn.
+    Tokens are counted by a 64-bit hash in one pass, so no token is shuffled, placed or sorted, and
+    only collisions blur the result. A sketch of fixed size cannot do this: where few tokens repeat,
+    it would see too few of them.
     """
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_texts, n_tokens, (hashes, counts) = 0, 0, np.empty((2, 0), np.int64)
-        for batch in batches:
-            new = batch[0].flatten().to_numpy()
-            n_texts, n_tokens = n_texts + len(batch), n_tokens + len(new)
-            if len(hashes) > sketch_size:
-                new = new[new <= hashes[-1]]
-            hashes, places = np.unique(np.append(hashes, new), return_inverse=True)
-            counts = np.bincount(places, np.append(counts, np.ones_like(new))).astype(np.int64)
-            hashes, counts = hashes[: sketch_size + 1], counts[: sketch_size + 1]
-        yield pa.record_batch({"hash": hashes, "freq": counts, "n_texts": np.zeros_like(counts)})
-        yield pa.record_batch({"hash": [_TOTALS], "freq": [n_tokens], "n_texts": [n_texts]})
-
-    hashes = F.transform("tokens", lambda t: F.shiftrightunsigned(F.xxhash64(t), 64 - _HASH_BITS))
-    sums = F.sum("freq").alias("freq"), F.sum("n_texts").alias("n_texts")
-    levels = (
-        texts.select(hashes.alias("hashes"))
-        .mapInArrow(sketch, "hash bigint, freq bigint, n_texts bigint")
-        .groupBy("hash")
-        .agg(*sums)
-        .groupBy(F.length(F.bin("hash")).alias("bits"))
-        .agg(F.count("*").alias("distinct"), F.count_if(F.col("freq") >= min_freq), *sums)
-        .collect()
+    hashes = texts.select(F.posexplode_outer("tokens")).groupBy(F.xxhash64("col"))
+    counts = hashes.agg(
+        F.count("col").alias("freq"), F.count_if(F.zeroifnull("pos") == 0).alias("starts")
+    )
+    return counts.agg(
+        F.zeroifnull(F.sum("starts")).alias("n_texts"),
+        F.zeroifnull(F.sum("freq")).alias("n_tokens"),
+        F.count_if(F.col("freq") > 0).alias("n_distinct"),
+        (F.count_if(F.col("freq") >= min_freq) + 2).alias("vocab_size"),
     )
-    *levels, (*_, n_tokens, n_texts) = sorted(levels) or [(0, 0)]
-    distinct, frequent, scale = 0, 0, 1
-    for bits, more_distinct, more_frequent, *_ in levels:
-        if distinct + more_distinct > sketch_size:
-            scale = 2 ** (_HASH_BITS - bits + 1)
-            break
-        distinct, frequent = distinct + more_distinct, frequent + more_frequent
-    if scale > 1 and frequent < _ENOUGH_TOKENS:
-        return vocabulary_size(texts, min_freq, sketch_size * 16)
-    sizes = n_texts, n_tokens, distinct * scale, frequent * scale + 2
-    schema = "n_texts bigint, n_tokens bigint, n_distinct bigint, vocab_size bigint"
-    return small_table(texts.sparkSession, [sizes], schema)
 
 
 def length_quantiles(

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from trainframe.functions.draws import draw, uniform
 from trainframe.operators.distribution import SizedTable, fan_out, lookup
@@ -29,7 +29,9 @@ from trainframe.workspace import materialize, materialize_observing
 SPLITS = ("train", "test", "val")
 
 # So few last tickets go into the plan as constants, which spares every later action a broadcast.
+# They travel as JSON, so their key and class must be of a type that it holds exactly.
 _MAX_CONSTANTS = 64
+_EXACT_IN_JSON = (IntegralType, StringType)
 
 
 @dataclass(frozen=True)
@@ -151,8 +153,11 @@ def divide(
     else:
         (ends, sizes), n_ends = _ends_of_many(cells.frame, rule), None
     last_tickets = _last_tickets(tickets.where(eligible), by, ends, len(rule.names) - 1)
-    if n_ends is not None and n_ends <= _MAX_CONSTANTS:
+    exact = all(isinstance(rows.schema[name].dataType, _EXACT_IN_JSON) for name in (*key, *by))
+    if exact and n_ends is not None and n_ends <= _MAX_CONSTANTS:
         tickets = _with_constants(tickets, rule.column, last_tickets)
+    elif not by:
+        tickets = tickets.withColumn("_last", materialize(last_tickets).scalar())
     else:
         tickets = lookup(tickets, SizedTable.materialize(last_tickets), rule.column, key)
 
