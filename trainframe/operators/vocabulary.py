@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.functions.places import pack_place, unpack_place
@@ -119,7 +121,10 @@ def encode_sequences(
     """Replace `tokens` by their number, `n_tokens`, and the `length` floats a network reads."""
     if vocabulary.is_small:
         # With no step in between, Spark runs the lookup in the segmenter's own Python worker.
-        indexed = tokens_to_ids(texts, key, vocabulary).withColumn("n_tokens", F.size("indexes"))
+        pairs = vocabulary.select(element="token", _value="token_index")
+        found = _translated(F.col("tokens"), pairs, UNKNOWN_INDEX, length)
+        columns = {"indexes": F.col("_found.values"), "n_tokens": F.col("_found.size")}
+        indexed = texts.withColumn("_found", found).withColumns(columns).drop("_found")
     else:
         kept = {"n_tokens": F.size("tokens"), "tokens": F.slice("tokens", 1, length)}
         indexed = tokens_to_ids(texts.withColumns(kept), key, vocabulary)
@@ -142,14 +147,28 @@ def _translate(
             return lookup(elements, pairs, "element", key).withColumn("element", value)
 
         return map_elements(rows, key, column, with_values, output)
-
-    shared = rows.sparkSession.sparkContext.broadcast(pairs.frame.toArrow().combine_chunks())
-
-    @F.arrow_udf(f"array<{pairs.frame.schema['_value'].dataType.simpleString()}>")
-    def translate(lists: pa.Array) -> pa.Array:
-        places = pc.index_in(lists.flatten(), shared.value["element"])
-        values = shared.value["_value"].take(places).fill_null(default).combine_chunks()
-        offsets = pc.subtract(lists.offsets, lists.offsets[0])
-        return pa.ListArray.from_arrays(offsets, values, mask=lists.is_null())
-
-    return rows.withColumn(output, translate(column))
+    return rows.withColumn(output, _translated(F.col(column), pairs, default)["values"])
+
+
+def _translated(
+    lists: Column, pairs: SizedTable, default: int | str, limit: int | None = None
+) -> Column:
+    """A list's `size`, and the `values` of its first `limit` elements in a small table of pairs."""
+    elements, values = pairs.frame.toArrow().columns
+    choices = pa.concat_arrays([values.combine_chunks(), pa.array([default], values.type)])
+    # A worker keeps a broadcast value, and an index keeps the hash table of its first lookup.
+    index = pd.Index(elements.to_numpy())
+    shared = pairs.frame.sparkSession.sparkContext.broadcast((index, choices))
+
+    @F.arrow_udf(f"size int, values array<{pairs.frame.schema['_value'].dataType.simpleString()}>")
+    def translate(whole: pa.Array) -> pa.Array:
+        known, found = shared.value
+        kept = whole if limit is None else pc.list_slice(whole, 0, limit)
+        distinct = kept.flatten().dictionary_encode(null_encoding="encode")
+        places = known.get_indexer(distinct.dictionary.to_numpy(zero_copy_only=False))
+        translated = found.take(np.where(places < 0, len(known), places)).take(distinct.indices)
+        offsets = pc.subtract(kept.offsets, kept.offsets[0])
+        result = pa.ListArray.from_arrays(offsets, translated, mask=whole.is_null())
+        return pa.StructArray.from_arrays([pc.list_value_length(whole), result], ["size", "values"])
+
+    return translate(lists)

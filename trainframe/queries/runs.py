@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trainframe.functions.numbers import is_finite
 from trainframe.operators import epoch_choice, logs, run_outputs
 from trainframe.sources.tables import read_table
+from trainframe.workspace import materialize
 
 
 def _epoch_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def running_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 def best_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The epochs at which each run saves a checkpoint, and the one it keeps."""
     lines = _epoch_lines(spark, sf_dir).select(*logs.EPOCH_KEY, "eval_accuracy")
-    return epoch_choice.best_checkpoints(lines.where(is_finite("eval_accuracy")), "eval_accuracy")
+    history = materialize(lines.where(is_finite("eval_accuracy")))
+    return epoch_choice.best_checkpoints(history, "eval_accuracy")
 
 
 def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
