@@ -26,6 +26,31 @@ def test_split_folders_feed_the_sentiment_job(spark, tmp_path):
         main(command)
 
 
+def test_regression_on_a_file_with_its_own_column_names(spark, tmp_path, output):
+    lines = [f"{n % 7},{n % 7 * 2 + 1},note" for n in range(200)]
+    (tmp_path / "red.csv").write_text("\n".join(["fixed acidity,pH,remark", *lines]))
+    columns = ["--separator", ",", "--target", "pH", "--features", "fixed acidity"]
+    settings = ["--hidden", "8", "--dropout", "0", "--weight-decay", "0", "--patience", "3"]
+    main(["own-columns-regression", str(tmp_path / "red.csv"), output, *columns, *settings])
+    result = spark.read.parquet(f"{output}/result").collect()
+    assert len(result) == 200 and result[0].n_features == 1 and result[0].test_mse < 1
+    assert spark.read.parquet(f"{output}/models").where("shape = array(8, 1)").count() == 1
+
+
+def test_a_training_file_and_a_test_file(spark, tmp_path, output):
+    lines = [f"{n % 2},{'很好 nice' if n % 2 else '太差'}" for n in range(60)]
+    (tmp_path / "a.csv").write_text("\n".join(["label,text", *lines]), "utf-8")
+    (tmp_path / "b.csv").write_bytes("评论,情感\n太差,负面\n新新,正面\n一般,中性\n".encode("gbk"))
+    train, settings = str(tmp_path / "a.csv"), ["--length", "9", "--epochs", "3", "--shards", "2"]
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        main(["review-train-test", train, str(tmp_path / "none.csv"), output])
+    assert not Path(output).exists()
+    main(["review-train-test", train, str(tmp_path / "b.csv"), output, *settings])
+    sizes = spark.read.parquet(f"{output}/result").groupBy("file_id", "split", "vocab_size").count()
+    assert sorted(sizes.collect()) == [(1, "train", 8, 48), (1, "val", 8, 12), (2, "test", 8, 2)]
+    assert spark.read.parquet(f"{output}/test_files/set_aside").count() == 1
+
+
 def test_queries_are_listed_and_run(spark, small_dir, output, capsys):
     main(["list"])
     assert "early_stopping" in capsys.readouterr().out

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from tests import plain
@@ -20,6 +21,15 @@ from trainframe.sources.tables import table_path
 HISTORY = ["epoch", "n_train", "train_loss", "val_loss", "val_accuracy", "saved"]
 
 
+def modification_times(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*")}
+
+
+def loss_and_accuracy(logits, labels) -> tuple[float, float]:
+    labels = np.asarray(labels)
+    return plain.losses(logits, labels).mean(), 100 * np.mean(logits.argmax(1) == labels)
+
+
 def test_split_job_replaces_an_unfinished_export(spark, small_dir, odd_dir, output):
     files.review_split_job(spark, small_dir, output)
     for leftover in ("train", "split=val"):
@@ -51,9 +61,40 @@ def test_sentiment_job_is_the_same_with_and_without_a_stop(spark, medium_dir, ou
     assert [row.epoch for row in epochs if row.test_accuracy is not None] == [kept.epoch]
     assert store.dictionary(kept, "token", "index").count() == epochs[0].vocab_size
 
-    resumed = files.review_sentiment_job_resume(spark, medium_dir)
+    test = spark.read.parquet(f"{output}/examples").where("split = 'test'").toPandas()
+    tensors = {name: tensor.astype(float) for name, tensor in kept.tensors.items()}
+    logits = plain.conv_logits(tensors, np.stack(test.indexes).astype(float))
+    assert epochs[kept.epoch - 1][-2:] == pytest.approx(loss_and_accuracy(logits, test.label))
+
+    resumed = files.review_sentiment_job_resume(spark, medium_dir, f"{output}-resumed")
     assert_same_rows(resumed.select(HISTORY), whole.select(HISTORY), 0)
     assert [row.attempt for row in sorted(resumed.collect())] == [1] * 4 + [2] * 6
+    before = modification_times(Path(f"{output}-resumed"))
+    again = files.review_sentiment_job_resume(spark, medium_dir, f"{output}-resumed")
+    assert_same_rows(again, resumed, 0)
+    assert modification_times(Path(f"{output}-resumed")) == before
+
+
+def test_ten_thousand_records_beat_the_commoner_label_by_eight_points(spark, large_dir, output):
+    kept = files.review_sentiment_job(spark, large_dir, output).dropna().first()
+    labels = spark.read.parquet(f"{output}/examples").where("split = 'test'").toPandas().label
+    assert kept.n_train + kept.n_val + kept.n_test >= 10_000
+    assert kept.test_accuracy >= 100 * labels.value_counts(normalize=True).max() + 8
+
+
+def test_separate_test_files_are_scored_by_the_kept_checkpoint(spark, medium_dir, output):
+    found = files.review_train_test_files_job(spark, medium_dir, output).toPandas()
+    labels = [plain.SENTIMENT.get(r[2]) for r in plain.csv_records(medium_dir, "labelled_reviews")]
+    own, test = found[found.split != "test"], found[found.split == "test"]
+    sizes = Counter(zip(own.split.replace("val", "test"), own.label))
+    assert sizes == plain.stratified_sizes(labels, three_way=False)
+    assert {*test.file_id} <= {f["file_id"] for f in plain.deliveries(medium_dir, "raw_reviews")}
+    for _, rows in found.groupby("split"):
+        expected = loss_and_accuracy(rows[["logit_0", "logit_1"]].to_numpy(), rows.label)
+        assert_same_rows({*zip(rows.loss, rows.accuracy)}, [expected])
+    best = max(row.val_accuracy for row in EpochJournal(spark, output).history().collect())
+    assert found[found.split == "val"].accuracy.iloc[0] == pytest.approx(best)
+    assert test.accuracy.iloc[0] >= 100 * test.label.value_counts(normalize=True).max() + 8
 
 
 def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkeypatch):
@@ -61,9 +102,6 @@ def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkey
         output, options = str(tmp_path / name), {"epochs": 3} | options
         return rows_of(jobs.review_sentiment(spark, source, output, tokenize, **options))
 
-    def written(name):
-        return {path: path.stat().st_mtime_ns for path in (tmp_path / name).rglob("*")}
-
     def crash_in_second_epoch(journal, state, attempt, record=EpochJournal.record):
         if state.last_epoch < 2:
             return record(journal, state, attempt)
@@ -78,11 +116,11 @@ def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkey
     undisturbed = run("undisturbed")
     assert_same_rows(run("stopped", source="is not read again", resume=True), undisturbed, 0)
 
-    before = written("stopped")
+    before = modification_times(tmp_path / "stopped")
     assert_same_rows(run("stopped", resume=True), undisturbed, 0)
     with pytest.raises(ValueError, match="other settings"):
         run("stopped", resume=True, learning_rate=0.5)
-    assert written("stopped") == before
+    assert modification_times(tmp_path / "stopped") == before
 
     store = ModelStore(spark, str(tmp_path / "stopped" / "model"))
     best = store.restore("review")

@@ -7,9 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
+from trainframe.plans.group_models import fit_group_models
 from trainframe.queries import files, flowers, wines
 from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.tables import FLOWER_FEATURES, WINE_COLUMNS, WINE_FEATURES
@@ -99,6 +101,39 @@ def test_wine_job_tests_its_best_epoch(spark, medium_dir, output):
     assert ModelStore(spark, f"{output}/model").restore("wine").epoch == best
 
 
+def test_each_set_of_columns_gets_its_own_regressor(spark, medium_dir, output):
+    found = files.wine_own_columns_job(spark, medium_dir, output).toPandas()
+    headers = {
+        file["file_id"]: frozenset(records[0])
+        for file in plain.deliveries(medium_dir, "wines")
+        if (records := plain.open_csv(file["content"], ";")[1])
+    }
+    groups = [rows for _, rows in found.groupby(found.file_id.map(headers), sort=False)]
+    for rows in groups:
+        assert {*rows.n_features} == {len(headers[rows.file_id.iloc[0]]) - 1}
+        assert Counter(rows.split) == three_way_sizes(len(rows))
+        test = rows[rows.split == "test"]
+        error = ((test.prediction - test.target) ** 2).mean()
+        assert rows.test_mse.tolist() == pytest.approx([error] * len(rows))
+        assert len(rows) < 700 or error <= 0.75 * test.target.var(ddof=0)
+    assert max(map(len, groups)) >= 700
+    assert spark.read.parquet(f"{output}/curves").where("is_best").count() == len(groups)
+
+
+def test_groups_may_differ_in_width(spark, output):
+    rows = spark.range(402).selectExpr("id", "id div 200 AS kind", "float(id % 9) AS target")
+    rows = rows.withColumn("features", F.array_repeat("target", F.col("kind").cast("int") + 1))
+    reports = []
+    for limit in (0, 1000):
+        settings = {"max_solo_rows": limit, "epochs": 6, "learning_rate": 0.02, "shards": 2}
+        models = fit_group_models(rows, ["id"], "kind", output, **settings)
+        reports.append(models.report.collect())
+    assert_same_rows(*reports, 0)
+    tested = models.predict(models.division.rows, ["id"]).where("split = 'test' OR kind = 2")
+    errors = tested.groupBy("kind").agg(F.expr("avg(pow(prediction - target, 2))"))
+    assert_same_rows(errors, [(row.kind, row.test_mse) for row in reports[0]], 1e-4)
+
+
 def test_reloaded_classifier_scores_as_it_did_in_training(spark, medium_dir, output):
     found = flowers.flower_classifier_fit(spark, medium_dir, output).toPandas()
     measured = complete_rows(medium_dir, "flowers", FLOWER_FEATURES)

@@ -17,9 +17,13 @@ from trainframe.workspace import write_table
 _JOBS = {
     "flower-classification": jobs.flower_classification,
     "wine-regression": jobs.wine_regression,
+    "own-columns-regression": jobs.own_columns_regression,
     "review-split": jobs.review_split,
     "review-sentiment": jobs.review_sentiment,
+    "review-train-test": jobs.review_train_test,
 }
+_REGRESSION_JOBS = jobs.wine_regression, jobs.own_columns_regression
+_TEXT_JOBS = jobs.review_sentiment, jobs.review_train_test
 _ROWS_SHOWN = 50
 
 
@@ -37,24 +41,44 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    add = command.add_argument
+    add("source", help="CSV files, or a .parquet table of deliveries")
+    if job is jobs.review_train_test:
+        add("test_source", help="the files to test on")
+    add("output", help="the folder for the job's tables")
+    if job is jobs.review_split:
+        return
+    add("--epochs", type=int)
+    add("--learning-rate", type=float)
+    add("--batch-size", type=int)
+    add("--weight-decay", type=float)
+    add("--shards", type=int, help="how many copies of the network train side by side")
+    add("--seed", type=int, help="for the weights and the batches")
+    if job in _TEXT_JOBS:
+        add("--lexicon", help="Parquet of word and freq; else by character")
+        add("--length", type=int, help="tokens per sequence")
+        add("--input-size", type=float, help="the first layer starts this much smaller")
+        add("--resume", action="store_true", help="go on after a stop")
+    else:
+        add("--hidden", type=int, help="the width of both hidden layers")
+        add("--dropout", type=float)
+    if job in _REGRESSION_JOBS:
+        add("--patience", type=int, help="how many epochs may pass without a gain")
+    if job is jobs.own_columns_regression:
+        add("--target", help="the column to predict; quality by default")
+        add("--features", nargs="+", help="by default, all other columns")
+        add("--separator", help="a semicolon by default")
+    if job is jobs.review_sentiment:
+        add("--split-by-folder", action="store_true", help="the source has train, test and val")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("trainframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in _JOBS.items():
         command = commands.add_parser(name, help=_summary(job), argument_default=argparse.SUPPRESS)
-        command.add_argument("source", help="CSV files, or a .parquet table of deliveries")
-        command.add_argument("output", help="the folder for the job's tables")
-        if job is not jobs.review_split:
-            command.add_argument("--epochs", type=int)
-            command.add_argument("--learning-rate", type=float)
-            command.add_argument("--batch-size", type=int)
-            command.add_argument("--seed", type=int, help="for the weights and the batches")
-        if job is jobs.review_sentiment:
-            command.add_argument("--lexicon", help="Parquet of word and freq; else by character")
-            command.add_argument("--resume", action="store_true", help="go on after a stop")
-            command.add_argument(
-                "--split-by-folder", action="store_true", help="the source has train, test and val"
-            )
+        _add_job_arguments(command, job)
     commands.add_parser("list", help="List the queries.")
     query = commands.add_parser("query", help="Run a query on a folder of the standard tables.")
     query.add_argument("name", choices=named_queries(), metavar="name")
@@ -72,7 +96,7 @@ def _run_query(spark: SparkSession, name: str, tables: str, output: str) -> Data
 def _run_job(
     spark: SparkSession, job: Callable, lexicon: str | None = None, **options
 ) -> DataFrame:
-    if job is jobs.review_sentiment:
+    if job in _TEXT_JOBS:
         options["tokenizer"] = word_segmenter(spark.read.parquet(lexicon)) if lexicon else tokenize
     return job(spark, **options)
 

@@ -1,4 +1,4 @@
-"""The four jobs that start from raw CSV files.
+"""The jobs that start from raw CSV files.
 
 Each takes a `source` that `read_deliveries` understands and a folder `output`. All write `parsed`,
 the report `rejected` of files and records that could not be read, and the report `set_aside` of
@@ -7,27 +7,30 @@ records that could not be used. A rerun replaces the tables of the run before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainframe.functions.text import sentiment_label
-from trainframe.operators.distribution import small_table
-from trainframe.operators.metrics import classifier_metrics, grade_logits
+from trainframe.operators.distribution import SizedTable, lookup, small_table
+from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
 from trainframe.operators.scoring import score_classifier
-from trainframe.operators.splits import SPLITS, split_stratified_three_way
+from trainframe.operators.splits import SPLITS, split_stratified, split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer
+from trainframe.plans.group_models import fit_group_models, is_complete
 from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.tabular_data import prepare_classification, prepare_regression
 from trainframe.plans.tabular_models import held_out_error, train_classifier, train_regressor
-from trainframe.plans.text_data import TextDataset, divide_texts, tokenized
-from trainframe.plans.text_models import train_text_classifier
+from trainframe.plans.text_data import TextDataset, text_examples
+from trainframe.plans.text_models import restore_text_classifier, train_text_classifier
 from trainframe.sources import datasets
 from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.csv_folders import read_split_folders, split_csv_sink
-from trainframe.sources.deliveries import RECORD_KEY, land, read_deliveries
+from trainframe.sources.deliveries import RECORD_KEY, land, parse_features, read_deliveries
 from trainframe.sources.epoch_journal import EpochJournal
 from trainframe.sources.tables import FLOWER_FEATURES, WINE_FEATURES
-from trainframe.workspace import materialize
+from trainframe.workspace import materialize, write_table
 
 
 def flower_classification(spark: SparkSession, source: str, output: str, **settings) -> DataFrame:
@@ -51,6 +54,38 @@ def wine_regression(spark: SparkSession, source: str, output: str, **settings) -
     return small_table(spark, [(*summary, run.best_epoch, run.last_epoch, test_mse)], schema)
 
 
+def own_columns_regression(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    target: str = "quality",
+    features: Sequence[str] | None = None,
+    separator: str = ";",
+    **settings,
+) -> DataFrame:
+    """Train the regressor on whatever columns the files have, and predict their `target`.
+
+    All other columns are features, unless `features` names some. Files with the same feature names
+    form a group, and each group of three or more complete records is divided, standardized and
+    trained alone. Writes `models`, `curves` and `predictions`. Returns every used record with its
+    split, its prediction and its group's `test_mse`.
+    """
+    files = read_deliveries(spark, source, "wines")
+    records = land(parse_features(files, target, features, separator), output)
+    records = records.withColumn("feature_names", F.to_json("names")).drop("names")
+    models = fit_group_models(records, RECORD_KEY, "feature_names", output, **settings)
+    reason = F.when(is_complete(), "too_few_in_group").otherwise("missing_value")
+    report_set_aside(models.division.rows, RECORD_KEY, reason, output)
+
+    predicted = models.predict(models.division.rows.dropna(subset="split"), RECORD_KEY)
+    predicted = predicted.withColumn("n_features", F.size("features")).drop("features")
+    predicted = write_table(predicted, f"{output}/predictions")
+    errors = regressor_metrics(predicted.where("split = 'test'"), ["feature_names"])
+    errors = SizedTable.materialize(errors.select("feature_names", F.col("mse").alias("test_mse")))
+    scored = lookup(predicted, errors, "feature_names", RECORD_KEY)
+    return scored.select(*RECORD_KEY, "n_features", "target", "split", "prediction", "test_mse")
+
+
 def export_review_splits(reviews: DataFrame, key: tuple[str, ...], output: str) -> DataFrame:
     """Divide reviews 80/10/10 by their verbatim label into CSV folders, and read those back."""
     divided = split_stratified_three_way(reviews, key, "label")
@@ -73,10 +108,13 @@ def review_split(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def labelled_reviews(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The records of labelled review files, with their `folder` and `label` as 0, 1 or null."""
-    parsed = datasets.parse_labelled_reviews(read_deliveries(spark, source, "labelled_reviews"))
+    return _land_reviews(read_deliveries(spark, source, "labelled_reviews"), output)
+
+
+def _land_reviews(files: DataFrame, output: str) -> DataFrame:
     folder = F.split_part("file_name", F.lit("/"), F.lit(-2))
-    records = land(parsed.withColumn("folder", folder), output)
-    # A file is one value of under 2 GiB, so an int numbers its records and keeps the key packable.
+    records = land(datasets.parse_labelled_reviews(files).withColumn("folder", folder), output)
+    # An int keeps the key packable. A file of more than two billion records fails this cast.
     narrow = {"record_no": F.col("record_no").cast("int"), "label": sentiment_label(F.col("label"))}
     return records.withColumns(narrow)
 
@@ -95,16 +133,17 @@ def train_sentiment(
     folders named train, test and val, as `review_split` leaves them.
     """
 
-    def divided_texts() -> DataFrame:
+    def divided() -> DataFrame:
         records = labelled_reviews(spark, source, output)
         if not split_by_folder:
-            return divide_texts(records, RECORD_KEY, "review", tokenizer)
+            return split_stratified_three_way(records, RECORD_KEY, "label")
         if stray := records.where(~F.col("folder").isin(*SPLITS)).first():
             raise ValueError(f"the folder '{stray.folder}' is none of {SPLITS}")
-        divided = records.withColumn("split", F.when(F.col("label").isNotNull(), F.col("folder")))
-        return materialize(tokenized(divided, RECORD_KEY, "review", tokenizer))
+        return records.withColumn("split", F.when(F.col("label").isNotNull(), F.col("folder")))
 
-    return train_text_classifier(spark, divided_texts, RECORD_KEY, "review", output, **settings)
+    return train_text_classifier(
+        spark, divided, RECORD_KEY, "review", tokenizer, "review", output, **settings
+    )
 
 
 def review_sentiment(
@@ -132,3 +171,54 @@ def review_sentiment(
         F.when(is_kept, test.loss).cast("double").alias("test_loss"),
         F.when(is_kept, test.accuracy_percent).cast("double").alias("test_accuracy"),
     )
+
+
+def review_train_test(
+    spark: SparkSession,
+    source: str,
+    test_source: str,
+    output: str,
+    tokenizer: Tokenizer,
+    test_dataset: str = "raw_reviews",
+    **settings,
+) -> DataFrame:
+    """Train the sentiment classifier on one set of files and test it on another.
+
+    A fifth of the training records, by label, chooses the checkpoint. The test files are parsed
+    only afterwards, with their own reports under `test_files`; in a table of deliveries they are
+    those of `test_dataset`. Writes `predictions`, and returns every labelled record with the
+    reloaded checkpoint's logits and its split's loss and accuracy.
+    """
+    # Listing the test files now lets a missing location fail the job before it trains.
+    read_deliveries(spark, test_source, test_dataset)
+
+    def divided() -> DataFrame:
+        halves = split_stratified(labelled_reviews(spark, source, output), RECORD_KEY, "label")
+        return halves.replace("test", "val", "split")
+
+    dataset = train_text_classifier(
+        spark, divided, RECORD_KEY, "review", tokenizer, "review", output, **settings
+    )
+    kept, vocabulary = restore_text_classifier(ModelStore(spark, f"{output}/model"), "review")
+
+    next_id = dataset.examples.agg(F.max("file_id")).first()[0] + 1
+    reports = f"{output}/test_files"
+    tests = _land_reviews(read_deliveries(spark, test_source, test_dataset, next_id), reports)
+    tests = tests.withColumn("split", F.when(F.col("label").isNotNull(), "test")).drop("folder")
+    report_set_aside(tests, RECORD_KEY, label_fault("label"), reports)
+    tests, _ = text_examples(
+        tests.dropna(subset="split"), RECORD_KEY, "review", tokenizer, vocabulary, kept.n_inputs
+    )
+    scored = score_classifier(dataset.examples.unionByName(tests), F.col("indexes"), kept)
+    scored = write_table(scored.drop("indexes", "n_tokens"), f"{output}/predictions")
+    per_split = classifier_metrics(grade_logits(scored), ["split"])
+    return scored.join(F.broadcast(per_split), "split").select(
+        "file_id",
+        F.col("record_no").cast("long"),
+        "label",
+        "split",
+        F.lit(vocabulary.n_rows).cast("long").alias("vocab_size"),
+        *[F.get("logits", position).alias(f"logit_{position}") for position in (0, 1)],
+        "loss",
+        F.col("accuracy_percent").alias("accuracy"),
+    )

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from trainframe.functions.text import PAD_INDEX, SEQUENCE_LENGTH, UNKNOWN_INDEX, occurrences
 from trainframe.operators.distribution import SizedTable, use_all_cores
-from trainframe.operators.splits import split_stratified_three_way
 from trainframe.operators.tokenizers import Tokenizer
 from trainframe.operators.vocabulary import encode_sequences, vocab_build
 from trainframe.plans.reports import label_fault, report_set_aside
-from trainframe.workspace import materialize, write_table
+from trainframe.workspace import store, write_table
 
 
 @dataclass(frozen=True)
@@ -42,33 +41,42 @@ def text_examples(
     """Replace `text` by `n_tokens` and `indexes`. A vocabulary is fitted only if none is given."""
     texts = tokenized(rows, key, text, tokenizer)
     if vocabulary is None:
-        texts = materialize(texts)
+        texts = store(texts, "tokens")
         vocabulary = vocab_build(texts, key)
     return encode_sequences(texts, key, vocabulary, length), vocabulary
 
 
-def divide_texts(
-    rows: DataFrame, key: Sequence[str], text: str, tokenizer: Tokenizer, seed: int = 0
-) -> DataFrame:
-    """Every row's key, `label`, `tokens` and 80/10/10 `split`, which is null if it is set aside.
-
-    The result is materialized: tokenizing costs more than storing the tokens for their two uses.
-    """
-    divided = split_stratified_three_way(rows.select(*key, "label", text), key, "label", seed=seed)
-    return materialize(tokenized(divided, key, text, tokenizer))
+def write_text_dataset(
+    divided: DataFrame,
+    key: Sequence[str],
+    text: str,
+    tokenizer: Tokenizer,
+    output: str,
+    length: int = SEQUENCE_LENGTH,
+) -> TextDataset:
+    """Report the rows without a split as `set_aside`, and `write_examples` of the others."""
+    report_set_aside(divided, key, label_fault("label"), output)
+    return write_examples(divided, key, text, tokenizer, output, length)
 
 
-def write_text_dataset(
-    texts: DataFrame, key: Sequence[str], output: str, length: int = SEQUENCE_LENGTH
+def write_examples(
+    divided: DataFrame,
+    key: Sequence[str],
+    text: str,
+    tokenizer: Tokenizer,
+    output: str,
+    length: int = SEQUENCE_LENGTH,
 ) -> TextDataset:
-    """Encode the result of `divide_texts` by the vocabulary of its training rows.
+    """Encode rows with a `label` and a `split` by the vocabulary of the training rows.
 
-    Writes `examples` by split, `vocabulary` and the report `set_aside` under `output`.
+    Writes `examples` by split and `vocabulary` under `output`. The rows are read once, and their
+    tokens stored by split, which costs less than cutting them again.
     """
-    report_set_aside(texts, key, label_fault("label"), output)
+    used = divided.where(F.col("split").isNotNull()).select(*key, "split", "label", text)
+    texts = store(tokenized(used, key, text, tokenizer), "tokens", "split")
     vocabulary = vocab_build(texts.where(F.col("split") == "train"), key)
     write_table(vocabulary.frame, f"{output}/vocabulary")
-    encoded = encode_sequences(texts.where(F.col("split").isNotNull()), key, vocabulary, length)
+    encoded = encode_sequences(texts, key, vocabulary, length)
     examples = encoded.select(*key, "split", "label", "n_tokens", "indexes")
     return TextDataset(write_table(examples, f"{output}/examples", "split"), key, vocabulary)
 

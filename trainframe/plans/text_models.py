@@ -14,6 +14,7 @@ from trainframe.operators.distribution import SizedTable
 from trainframe.operators.epoch_choice import best_checkpoints
 from trainframe.operators.scoring import evaluate_classifiers, score_classifier
 from trainframe.operators.splits import split_sizes
+from trainframe.operators.tokenizers import Tokenizer
 from trainframe.operators.training import kept_checkpoint, start_runs, text_recipe, train
 from trainframe.operators.vocabulary import encode_sequences
 from trainframe.plans.text_data import TextDataset, write_text_dataset
@@ -24,8 +25,10 @@ from trainframe.workspace import materialize_observing
 
 def train_text_classifier(
     spark: SparkSession,
-    divided_texts: Callable[[], DataFrame],
+    divided_rows: Callable[[], DataFrame],
     key: Sequence[str],
+    text: str,
+    tokenizer: Tokenizer,
     name: str,
     output: str,
     resume: bool = False,
@@ -36,7 +39,7 @@ def train_text_classifier(
 
     Every epoch's state and history row go to the journal `epochs`. With `resume`, a run that has
     finished an epoch under `output` goes on from there with its stored dataset, and ends with the
-    same numbers as if it had never stopped; `divided_texts` is then not called. `settings` are
+    same numbers as if it had never stopped; `divided_rows` is then not called. `settings` are
     those of `text_recipe`. It is an error if no epoch gets an example right.
     """
     journal, store = EpochJournal(spark, output), ModelStore(spark, f"{output}/model")
@@ -45,9 +48,9 @@ def train_text_classifier(
         vocabulary = SizedTable.measure(spark.read.parquet(f"{output}/vocabulary"))
         dataset = TextDataset(spark.read.parquet(f"{output}/examples"), key, vocabulary)
     else:
-        texts = divided_texts()
+        divided = divided_rows()
         journal.start_over()
-        dataset = write_text_dataset(texts, key, output, length)
+        dataset = write_text_dataset(divided, key, text, tokenizer, output, length)
     examples = dataset.examples.withColumnsRenamed({"indexes": "features", "label": "target"})
     recipe = text_recipe(length, dataset.vocabulary.n_rows, **settings)
 

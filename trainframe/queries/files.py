@@ -82,6 +82,14 @@ def wine_regression_job(spark: SparkSession, sf_dir: str, output: str | None = N
     return jobs.wine_regression(spark, _source(sf_dir), output)
 
 
+def wine_own_columns_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, target: str = "alcohol"
+) -> DataFrame:
+    """Every wine record's predicted `target`, from whatever other columns its file has."""
+    output = output or new_folder(spark, "wine-job")
+    return jobs.own_columns_regression(spark, _source(sf_dir), output, target)
+
+
 def review_split_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The sizes of the train, test and val folders made from the raw review files."""
     output = output or new_folder(spark, "review-split")
@@ -95,13 +103,25 @@ def review_sentiment_job(spark: SparkSession, sf_dir: str, output: str | None =
     return jobs.review_sentiment(spark, _source(sf_dir), output, segmenter)
 
 
+def review_train_test_files_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """The logits of a classifier trained on the labelled files and tested on the raw ones."""
+    output = output or new_folder(spark, "review-job")
+    segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
+    return jobs.review_train_test(spark, _source(sf_dir), _source(sf_dir), output, segmenter)
+
+
 def review_sentiment_job_resume(
     spark: SparkSession, sf_dir: str, output: str | None = None, stop_after: int = 4
 ) -> DataFrame:
-    """The history of a sentiment run that ends after `stop_after` epochs and is started again."""
+    """The history of a sentiment run that ends after `stop_after` epochs and is started again.
+
+    Both starts go on from what `output` holds, so calling this again changes nothing.
+    """
     output = output or new_folder(spark, "review-job")
     source = _source(sf_dir)
     segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
-    jobs.train_sentiment(spark, source, output, segmenter, epochs=stop_after)
+    jobs.train_sentiment(spark, source, output, segmenter, resume=True, epochs=stop_after)
     jobs.train_sentiment(spark, source, output, segmenter, resume=True)
     return EpochJournal(spark, output).history().drop("n_val")

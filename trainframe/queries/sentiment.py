@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from trainframe.functions.text import SEQUENCE_LENGTH
 from trainframe.operators import scoring
 from trainframe.operators.metrics import classifier_metrics, grade_logits
-from trainframe.operators.splits import sample_exact
+from trainframe.operators.splits import sample_exact, split_stratified_three_way
 from trainframe.plans import text_models
-from trainframe.plans.text_data import divide_texts
+from trainframe.plans.text_data import tokenized
 from trainframe.queries.texts import KEY, Corpus
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
 from trainframe.sources.tables import read_table
@@ -35,9 +35,13 @@ def review_cnn_fit(spark: SparkSession, sf_dir: str, output: str | None = None)
     """Every review's sentiment according to a newly trained and reloaded network."""
     output = output or new_folder(spark, "review-model")
     corpus = Corpus(spark, sf_dir)
-    texts = divide_texts(corpus.reviews(), KEY, "review", corpus.segmenter())
-    text_models.train_text_classifier(spark, lambda: texts, KEY, "review", output)
+    reviews, segmenter = corpus.reviews().select(*KEY, "label", "review"), corpus.segmenter()
+    divided = split_stratified_three_way(reviews, KEY, "label")
+    text_models.train_text_classifier(
+        spark, lambda: divided, KEY, "review", segmenter, "review", output
+    )
     model = text_models.restore_text_classifier(ModelStore(spark, f"{output}/model"), "review")
+    texts = tokenized(divided, KEY, "review", segmenter)
     predicted = text_models.classify_texts(texts, KEY, *model)
     return predicted.select(*KEY, "label", "split", "predicted")
 

@@ -22,7 +22,7 @@ from trainframe.plans.jobs import export_review_splits
 from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.vocabulary_store import merge_vocabulary
 from trainframe.sources.tables import read_table
-from trainframe.workspace import new_folder, write_table
+from trainframe.workspace import materialize, new_folder, write_table
 
 KEY = ("review_id",)
 LENGTH_PERCENTS = (25, 50, 75, 90, 95, 99)
@@ -184,8 +184,8 @@ def review_dataset_prepare(
     """The stored train, validation and test sequences, all by the training vocabulary."""
     output = output or new_folder(spark, "review-dataset")
     corpus = Corpus(spark, sf_dir)
-    texts = text_data.divide_texts(corpus.reviews(), KEY, "review", corpus.segmenter())
-    return text_data.write_text_dataset(texts, KEY, output).examples
+    divided = split_stratified_three_way(corpus.reviews(), KEY, "label")
+    return text_data.write_text_dataset(divided, KEY, "review", corpus.segmenter(), output).examples
 
 
 def _prepare_documents(
@@ -195,9 +195,12 @@ def _prepare_documents(
     key = ["doc_id"]
     quality = F.col("quality").cast("long").alias("label")
     labels = read_table(spark, sf_dir, "labels").select("doc_id", quality).dropna()
-    documents = read_table(spark, sf_dir, "documents").join(labels, key)
-    texts = text_data.divide_texts(documents, key, "text", tokenize)
-    examples = text_data.write_text_dataset(texts, key, output).examples
+    documents = read_table(spark, sf_dir, "documents")
+    labelled = materialize(labels.join(documents, key, "left_semi"))
+    splits = split_stratified_three_way(labelled, key, "label")
+    report_set_aside(splits, key, label_fault("label"), output)
+    divided = documents.join(splits, key)
+    examples = text_data.write_examples(divided, key, "text", tokenize, output).examples
     totals = text_data.coverage_totals(examples, ["split", "label"])
     return examples, write_table(totals.withColumnRenamed("n_texts", "n_docs"), f"{output}/totals")
 
