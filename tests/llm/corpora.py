@@ -18,8 +18,8 @@ CLASHING_COLUMNS = (
 
 
 def prose(n_words: int, seed: int) -> list[str]:
-    draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(n_words)]
+    draw, letters = random.Random(seed), string.ascii_lowercase
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words)]
 
 
 def text_of(n_words: int, seed: int) -> str:

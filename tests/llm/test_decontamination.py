@@ -23,12 +23,14 @@ def test_any_three_substitutions_are_found_and_four_are_not(spark):
     changes = [*combinations(range(13), 3), *combinations(range(13), 4)]
     texts = [" ".join("x" if p in at else w for p, w in enumerate(item)) for at in changes]
     found = overlaps(spark, enumerate(texts), [(1, " ".join(item))]).collect()
-    assert sorted(row.doc_id for row in found) == [n for n, at in enumerate(changes) if len(at) == 3]
+    tolerated = [doc_id for doc_id, at in enumerate(changes) if len(at) == 3]
+    assert sorted(row.doc_id for row in found) == tolerated
 
 
 def test_spans_equal_those_of_all_alignments(spark):
     draw = random.Random(5)
-    items, texts = ([draw.choices("abc", k=draw.randint(13, 50)) for _ in range(n)] for n in (4, 60))
+    drawn = [draw.choices("abc", k=draw.randint(13, 50)) for _ in range(64)]
+    items, texts = drawn[:4], drawn[4:]
     expected = []
     for doc_id, words in enumerate(texts):
         covered = set()

@@ -33,7 +33,8 @@ def test_identifiers_equal_the_plain_patterns(spark):
     rows += [(2000, "a@b.c " * 5000), (2001, "a@b" + ".c" * 20_000), *ODD_ROWS]
     found = find_personal_data(corpus(spark, rows)).selectExpr("doc_id", "inline(spans)")
     expected = [(doc_id, *span) for doc_id, text in rows for span in plain.identifiers(text)]
-    assert_same_rows(found.where("kind != 'term'").select("doc_id", "kind", "start", "end"), expected)
+    places = found.where("kind != 'term'").select("doc_id", "kind", "start", "end")
+    assert_same_rows(places, expected)
 
 
 def test_only_disclosing_terms_are_removed(spark):

@@ -29,10 +29,11 @@ def repetitive_rows() -> list[tuple[int, str]]:
 
 def outcomes(rows: list[tuple], width: int) -> list[tuple]:
     """(doc_id, size, number removed, removed intervals, remaining items) per row."""
-    return [
-        (i, len(items), len(gone), plain.runs(gone), [x for p, x in enumerate(items) if p not in gone])
-        for (i, items), gone in zip(rows, plain.repeated_places(rows, width))
-    ]
+    found = []
+    for (doc_id, items), gone in zip(rows, plain.repeated_places(rows, width)):
+        remaining = [item for place, item in enumerate(items) if place not in gone]
+        found.append((doc_id, len(items), len(gone), plain.runs(gone), remaining))
+    return found
 
 
 def as_words(rows: list[tuple]) -> list[tuple]:

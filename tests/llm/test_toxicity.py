@@ -15,7 +15,14 @@ from trainframe.operators.distribution import small_table
 
 @pytest.mark.parametrize(
     "disguised",
-    ["IDIOT, loser!", "1d10t l053r", "іdіоt lоsеr", "ｉｄｉｏｔ 1oser", "id!ot “lo$er”", "id\u200biot loser$$$"],
+    [
+        "IDIOT, loser!",
+        "1d10t l053r",
+        "іdіоt lоsеr",
+        "ｉｄｉｏｔ 1oser",
+        "id!ot “lo$er”",
+        "id\u200biot loser$$$",
+    ],
 )
 def test_disguises_fold_to_one_form(disguised):
     assert fold(disguised) == fold("idiot loser")
@@ -26,7 +33,8 @@ def test_numbers_and_accents_stay():
 
 
 def test_weights_length_and_exceptions(spark):
-    lexicon = Lexicon({"trash": 0.5, "dolt*": 0.25, "dolts": 1.0, "go away": 1.0}, ("trash can",), 0.01)
+    weights = {"trash": 0.5, "dolt*": 0.25, "dolts": 1.0, "go away": 1.0}
+    lexicon = Lexicon(weights, ("trash can",), 0.01)
     cases = {
         "tra5h, trash": 1 / 52,
         "the Trash can is trash": 0.5 / 55,
@@ -35,7 +43,7 @@ def test_weights_length_and_exceptions(spark):
         "trash" + " fine" * 949: 0.5 / 1000,
     }
     found = score_toxicity(corpus(spark, enumerate(cases)), lexicon)
-    expected = [(n, density, density / (density + 0.01)) for n, density in enumerate(cases.values())]
+    expected = [(n, share, share / (share + 0.01)) for n, share in enumerate(cases.values())]
     assert_same_rows(found.select("doc_id", "density", "score"), expected)
 
 
@@ -46,8 +54,8 @@ def test_learning_finds_stems_and_spares_bystanders(spark):
     labels = [(n, int(n < 48)) for n in range(300)] + [(0, 0), (None, 1), (9008, None), (9000, 0)]
     labelled = small_table(spark, labels, "doc_id bigint, toxic int")
     lexicon = learn_lexicon(corpus(spark, rows + ODD_ROWS), labelled, Lexicon({}))
-    kept = drop_toxic(corpus(spark, [(1, "a gr4wlixz"), (2, "a bystander"), (3, "gravel")]), lexicon)
-    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+    unseen = corpus(spark, [(1, "a gr4wlixz"), (2, "a bystander"), (3, "gravel")])
+    assert sorted(row.doc_id for row in drop_toxic(unseen, lexicon).collect()) == [2, 3]
 
 
 def test_odd_rows_and_empty_tables(spark):

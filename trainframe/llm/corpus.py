@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -40,9 +38,5 @@ def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**20) -> Iterator[
             yield batch.slice(start, end - start)
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(columns))
-
-
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -80,6 +80,7 @@ def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIE
 
         matches = match_spans(text, identifier.pattern)
         valid = F.filter(matches, lambda span: identifier.is_valid(span["value"]))
-        return F.when(text.contains(identifier.hint), F.transform(valid, label)).otherwise(F.array())
+        is_hinted = text.contains(identifier.hint)
+        return F.when(is_hinted, F.transform(valid, label)).otherwise(F.array())
 
     return F.concat(*[of_kind(*ranked) for ranked in enumerate(identifiers)])

@@ -51,13 +51,14 @@ def learn_lexicon(
     terms = F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("term")
     candidates = _weigh(words.select("toxic", terms), sizes[1] / sum(sizes.values()))
     strongest = candidates.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    heaviest = F.max(F.struct("weight", "narrowness", "term"))
     chosen = (
         words.where("toxic = 1")
         .select("doc_id", F.explode("words").alias("word"))
         .select("doc_id", "word", F.posexplode(_forms(F.col("word"))).alias("narrowness", "term"))
         .join(F.broadcast(strongest), "term")
         .groupBy("doc_id", "word")
-        .agg(F.expr("max(struct(weight, narrowness, term)) AS best"), F.expr("max(evidence) AS own"))
+        .agg(heaviest.alias("best"), F.max("evidence").alias("own"))
         .withColumn("rival", F.max("own").over(Window.partitionBy("doc_id")))
         .where(F.col("own") * _RIVAL_RATIO >= F.col("rival"))
         .select("best.term", "best.weight")

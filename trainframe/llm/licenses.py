@@ -18,8 +18,9 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from trainframe.llm.corpus import arrow_schema, batch_of, chunks, id_and_text
+from trainframe.llm.corpus import batch_of, chunks, id_and_text
 from trainframe.llm.hashing import LOWER_ALPHANUMERIC
+from trainframe.operators.distribution import arrow_schema
 
 
 class Notice(NamedTuple):
@@ -54,8 +55,8 @@ NOTICES = (
     Notice("public-domain", "released into the public domain", 3),
 )
 
-_RESULT = """doc_id bigint, n_words bigint, matches array<struct<
-    label: string, phrase: string, word: bigint, start: int, end: int, edits: int, score: double>>"""
+_MATCH = "label string, phrase string, word bigint, start int, end int, edits int, score double"
+_RESULT = f"doc_id bigint, n_words bigint, matches array<struct<{_MATCH}>>"
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 

@@ -22,7 +22,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks
 from trainframe.llm.hashing import binary_array, mix

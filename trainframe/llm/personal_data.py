@@ -112,7 +112,7 @@ def _distinct_terms(text: Column) -> Column:
 
 
 def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(doc_id, entity, terms): the whole terms within reach of a document's mentions of an entity."""
+    """(doc_id, entity, terms): the whole terms within reach of each entity's mentions."""
     margin = policy.reach + 1
 
     def surround(points: Column, span: Column) -> Column:

@@ -51,7 +51,8 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, at 85% similarity of three-word shingles."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+    docs = read_table(spark, folder, "documents")
+    return near_duplicate_groups(docs, shingle_words=3, percent=85)
 
 
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +83,7 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark passages, how many words of them, and of which items."""
+    """Whether each document holds benchmark passages, how many words, and of which items."""
     docs = read_table(spark, folder, "documents")
     overlaps = benchmark_overlaps(docs, read_table(spark, folder, "benchmark"))
     items = F.array_join(F.col("item_ids").cast("array<string>"), ",")

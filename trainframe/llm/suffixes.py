@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.llm.column_bwt import MAX_STRING_LENGTH, suffixes_sharing_prefixes
-from trainframe.llm.corpus import SPANS, arrow_schema, batch_of, chunks, id_and_text
+from trainframe.llm.corpus import SPANS, batch_of, chunks, id_and_text
 from trainframe.llm.hashing import RabinKarp, binary_array, flat_bytes, mix, unroll
 from trainframe.llm.intervals import covered_spans, cut_out
 from trainframe.llm.packets import Columns, bucket_count, compare_in_buckets, first_holders
+from trainframe.operators.distribution import arrow_schema
 from trainframe.workspace import shared_folder, store
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
@@ -198,7 +199,7 @@ def _crowded_anchors(shared: DataFrame, crowded_from: int) -> np.ndarray:
         for batch in batches:
             notes = flat_bytes(batch["notes"])[0].view(_SHARED_ANCHOR)
             notes = notes[notes["variants"] >= crowded_from]
-            yield pa.record_batch({name: notes[name].astype(np.int64) for name in notes.dtype.names})
+            yield pa.record_batch({n: notes[n].astype(np.int64) for n in _SHARED_ANCHOR.names})
 
     crowded = shared.select("notes").mapInArrow(select, "anchor bigint, variants bigint")
     most = crowded.orderBy(F.desc("variants"), "anchor").limit(_MAX_CROWDED_ANCHORS)
@@ -236,7 +237,8 @@ def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Column
     lengths = np.count_nonzero(strings, axis=1)
     route, _, _ = first_holders(pa.array(records["route"][example]), least)
     inserted = np.flatnonzero(np.bincount(route)[route] > 1)
-    string, suffix_length, run = suffixes_sharing_prefixes(strings[inserted].T.copy(), width, scratch)
+    columns = np.ascontiguousarray(strings[inserted].T)
+    string, suffix_length, run = suffixes_sharing_prefixes(columns, width, scratch)
     string = inserted[string]
 
     first_of_run = np.full(len(run), np.iinfo(np.int64).max)

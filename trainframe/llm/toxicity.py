@@ -1,4 +1,4 @@
-"""Scoring toxicity with a weighted lexicon, matched by one Aho-Corasick automaton on folded text."""
+"""Scoring toxicity with a weighted lexicon, matched by Aho-Corasick on folded text."""
 
 from __future__ import annotations
 
@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import arrow_schema, id_and_text, whole_text
+from trainframe.llm.corpus import id_and_text, whole_text
 from trainframe.llm.folding import fold
+from trainframe.operators.distribution import arrow_schema
 
 _ASSESSMENT = "n_words bigint, terms array<string>, density double, score double"
 # Added to every text's length, so that a few words do not make a short text extreme.
