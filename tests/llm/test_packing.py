@@ -20,7 +20,7 @@ from trainframe.llm.queries import document_pieces, packing_report
 from trainframe.llm.token_ids import WordCachingEncoder
 from trainframe.operators.distribution import small_table
 
-TRICKY = [*" \n\t\xa0 \u3000\x85\x1c.,'aZé酒1😀", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*" \n\t\xa0 \u3000\x85\x1c.,$|'aZé×÷酒1😀", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 def load(name: str = "byte_bpe_50k.json") -> Tokenizer:

@@ -37,7 +37,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in chunks(batches, 2**21):
+        for chunk in chunks(batches, 2**22):
             encoder = encoder or WordCachingEncoder(definition.value)
             ids, bounds = encoder.encode(chunk["text"])
             totals = np.diff(bounds) + 1
@@ -79,8 +79,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         order=["draw"],
         rank=F.lit(1),
     )
-    placed = ranked.join(F.broadcast(plan), "length").where("rank > first_rank AND rank <= end_rank")
-    return placed.selectExpr(
+    offered = ranked.join(F.broadcast(plan), "length")
+    return offered.where("rank > first_rank AND rank <= end_rank").selectExpr(
         "piece.*",
         "first_window + (rank - 1 - first_rank) div per_window AS sequence_id",
         "first_offset + (rank - 1 - first_rank) % per_window * length AS offset",

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
+import string
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from trainframe.llm.hashing import binary_array, bounds_of, flat_bytes
 
@@ -24,17 +27,24 @@ _SPELLING = np.array([256 + _HIDDEN.index(b) if b in _HIDDEN else b for b in ran
 class WordCachingEncoder:
     """Gives the ids that the tokenizer gives to whole texts without added special tokens.
 
-    The byte-level pre-tokenizer always cuts where white space begins, and between a letter and a
-    stop. Texts are cut there too, and the ids of the first parts met are remembered. Any other
-    kind of tokenizer gets whole texts.
+    The byte-level pre-tokenizer always cuts where white space begins, and between a letter and
+    punctuation. Texts are cut there too, and the ids of the first parts met are remembered. Any
+    other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the model's own cache would outlive it in each thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._bare_model = Tokenizer(self._tokenizer.model)
         self._may_cut = _is_plain_byte_level(self._tokenizer)
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        stops = set(string.punctuation) - {"'", *added}
+        self._stops = bytes(chr(byte) in stops for byte in range(256))
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -47,7 +57,7 @@ class WordCachingEncoder:
             return ids.view(np.uint32), bounds // 4
         data, bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[3:-1] = _word_ends(data)
+        is_cut[3:-1] = _word_ends(data, self._stops)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
@@ -88,7 +98,7 @@ class WordCachingEncoder:
         return binary_array(ids, first_token)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def _word_ends(data: np.ndarray, stops: bytes) -> np.ndarray:
     """For each byte from the fourth on, whether the pre-tokenizer is sure to cut before it."""
     byte, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
     # Beyond ASCII, white space has only the UTF-8 lead bytes C2, E1, E2 and E3.
@@ -99,8 +109,11 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
         | _within(third_last, 0xE4, 0xEF)
     )
     is_gap = (byte == ord(" ")) | (byte == ord("\n"))
-    is_stop = (byte == ord(".")) | (byte == ord(","))
-    return is_gap & after_visible | is_stop & _within(last, ord("a"), ord("z"))
+    is_stop = np.frombuffer(byte.tobytes().translate(stops), bool)
+    # The characters from C3 80 to C3 BF are letters, but for the signs times and divide.
+    after_accented = (second_last == 0xC3) & (last | 0x20 != 0xB7)
+    after_letter = _within(last | 0x20, ord("a"), ord("z")) | after_accented
+    return is_gap & after_visible | is_stop & after_letter
 
 
 def _within(data: np.ndarray, low: int, high: int) -> np.ndarray:
@@ -116,5 +129,5 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         settings["type"] == "ByteLevel"
         and settings["use_regex"]
         and not settings["add_prefix_space"]
-        and not any(t.lstrip or t.rstrip or t.single_word or {*t.content} & {*" \n.,"} for t in added)
+        and not any(t.lstrip or t.rstrip or t.single_word or {*t.content} & {*" \n"} for t in added)
     )
