@@ -109,13 +109,13 @@ def test_bytes_report(spark, medium_dir, documents):
 def test_the_transform_groups_suffixes_as_sorting_does(
     tmp_path_factory, strings, min_common, block_size
 ):
-    columns = np.zeros((12, len(strings)), np.uint8)
+    rows = np.zeros((len(strings), 12), np.uint8)
     expected, actual = defaultdict(set), defaultdict(set)
     for number, string in enumerate(strings):
-        columns[: len(string), number] = string[::-1]
+        rows[number, : len(string)] = string[::-1]
         for at in range(len(string) - min_common + 1):
             expected[tuple(string[at : at + min_common])].add((number, len(string) - at))
     folder = str(tmp_path_factory.getbasetemp())
-    for *suffix, run in zip(*suffixes_sharing_prefixes(columns, min_common, folder, block_size)):
+    for *suffix, run in zip(*suffixes_sharing_prefixes(rows, min_common, folder, block_size)):
         actual[run].add(tuple(suffix))
     assert [*actual.values()] == [group for _, group in sorted(expected.items()) if len(group) > 1]

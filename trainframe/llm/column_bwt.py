@@ -1,9 +1,9 @@
 """Sorting the suffixes of a collection of strings column by column, through sequential files.
 
-Round j inserts each string's suffix of length j into the collection's Burrows-Wheeler transform
+Each round inserts one more suffix of every string into the collection's Burrows-Wheeler transform
 and its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino, 2012). A round reads
 the last round's file once from front to back and writes the next one; of the two arrays, only one
-block is in memory at a time.
+block is in memory at a time. Shorter strings join later, which keeps the early files small.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem
 
 MAX_STRING_LENGTH = 255
@@ -35,33 +36,38 @@ class _Insertions(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Consecutive entries. `insertion` numbers the new ones and is -1 for the others."""
+    """Consecutive entries. `insertion` has the number of each new one within its round."""
 
     symbol: np.ndarray
     common: np.ndarray
+    is_new: np.ndarray
     insertion: np.ndarray
 
 
 def suffixes_sharing_prefixes(
-    columns: np.ndarray, min_common: int, folder: str, block_size: int = 2**16
+    strings: np.ndarray, min_common: int, folder: str, block_size: int = 2**16
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Find the suffixes that share their first `min_common` symbols with another suffix.
 
-    `columns[j, i]` is symbol j of string i counted from its end, and 0 once the string is used up.
+    Row i of `strings` holds string i from its last symbol to its first, filled up with zeros.
     Returns each such suffix's string, its length, and a number common to those that begin alike.
     The files lie in a new folder inside `folder`, a URI, which is removed again.
     """
+    first_round = strings.shape[1] - np.count_nonzero(strings, axis=1)
     files, parent = _open_folder(folder)
     own = f"{parent}/transform-{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
-        path, rounds = _build(columns, min_common, files, own, block_size)
+        path, rounds = _build(strings, first_round, min_common, files, own, block_size)
         with files.open_input_stream(path) as entries:
             joined = _places_sharing(entries, min_common, block_size)
     finally:
         files.delete_dir(own)
-    places = np.union1d(joined - 1, joined)
-    return *_identify(places, rounds), np.cumsum(~np.isin(places, joined)) - 1
+    opening = np.flatnonzero(np.diff(joined, prepend=-1) > 1)
+    places = np.insert(joined, opening, joined[opening] - 1)
+    string, last_round = _identify(places, rounds)
+    run = np.searchsorted(joined[opening] - 1, places, "right") - 1
+    return string, last_round - first_round[string], run
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -71,28 +77,44 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def _build(
-    columns: np.ndarray, keep_from: int, files: FileSystem, folder: str, block_size: int
+    strings: np.ndarray,
+    first_round: np.ndarray,
+    keep_from: int,
+    files: FileSystem,
+    folder: str,
+    block_size: int,
 ) -> tuple[str, dict[int, _Insertions]]:
     """Run all rounds. Returns the last file, and the insertions from round `keep_from` on."""
-    n_strings = columns.shape[1]
-    nothing = np.zeros(n_strings, np.uint8)
-    new = _Insertions(np.arange(n_strings), np.arange(n_strings), nothing, nothing)
-    path, size, rounds = f"{folder}/empty", 0, {}
+    width = strings.shape[1]
+    shifts = sliding_window_view(np.pad(strings, [(0, 0), (width, 1)]), width + 1, axis=1)
+    columns = shifts[np.arange(len(strings)), width - first_round].T.copy()
+    path, size, n_started, rounds = f"{folder}/empty", 0, 0, {}
     files.open_output_stream(path).close()
-    for length, column in enumerate([*columns, nothing]):
-        if not len(new.string):
-            break
-        if length >= keep_from:
-            rounds[length] = new
-        symbols, size = column[new.string], size + len(new.string)
-        previous, path = path, f"{folder}/{length}"
+    extended = _empty_suffixes(first_round[:0], 0)
+    for number, column in enumerate(columns):
+        joining = _empty_suffixes(np.flatnonzero(first_round == number), n_started)
+        n_started += len(joining.string)
+        extended = extended._replace(place=extended.place + n_started)
+        new = _Insertions(*map(np.concatenate, zip(joining, extended)))
+        if not n_started:
+            continue
+        if number >= keep_from:
+            rounds[number] = new
+        symbols, size = column.take(new.string), size + len(new.string)
+        previous, path = path, f"{folder}/{number}"
         with files.open_input_stream(previous) as source, files.open_output_stream(path) as sink:
             blocks = _merge(source, sink, new, symbols, size, block_size)
-            new = _extend(blocks, new.string, symbols, n_strings)
+            extended = _extend(blocks, new.string, symbols)
         files.delete_file(previous)
     return path, rounds
 
 
+def _empty_suffixes(strings: np.ndarray, first_place: int) -> _Insertions:
+    """These sort before all others, and share nothing."""
+    nothing = np.zeros(len(strings), np.uint8)
+    return _Insertions(strings, first_place + np.arange(len(strings)), nothing, nothing)
+
+
 def _merge(
     source: pa.NativeFile,
     sink: pa.NativeFile,
@@ -102,28 +124,25 @@ def _merge(
     block_size: int,
 ) -> Iterator[_Block]:
     """Copy `source` to `sink` with the new entries put in, and yield each block written."""
-    following = new.place + 1
+    fresh, following = new.above.astype(_ENTRY) << 8 | symbols, new.place + 1
     for start in range(0, size, block_size):
         end = min(start + block_size, size)
         first, last = np.searchsorted(new.place, [start, end])
         at = new.place[first:last] - start
-        insertion = np.full(end - start, -1, np.int32)
-        insertion[at] = np.arange(first, last)
+        is_new, insertion = np.zeros(end - start, bool), np.arange(first, last)
+        is_new[at] = True
         entries = np.empty(end - start, _ENTRY)
         old = source.read(_ENTRY.itemsize * (end - start - len(at)))
-        entries[insertion < 0] = np.frombuffer(old, _ENTRY)
-        symbol, common = entries.view(np.uint8).reshape(-1, 2).T
-        symbol[at], common[at] = symbols[first:last], new.above[first:last]
+        entries[~is_new] = np.frombuffer(old, _ENTRY)
+        entries[at] = fresh[first:last]
         first, last = np.searchsorted(following, [start, end])
-        common[following[first:last] - start] = new.below[first:last]
+        entries.view(np.uint8)[1::2][following[first:last] - start] = new.below[first:last]
         sink.write(entries)
-        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), insertion)
+        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), is_new, insertion)
 
 
-def _extend(
-    blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray, n_strings: int
-) -> _Insertions:
-    """Work out the next round's insertions from one scan of this round's entries.
+def _extend(blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray) -> _Insertions:
+    """From one scan of a round's entries, the next round's, placed among the non-empty suffixes.
 
     A suffix extended by symbol c ranks among those starting with c as that c ranks in the
     transform. With each neighbour it shares c plus the least common prefix up to the nearest c.
@@ -132,29 +151,32 @@ def _extend(
     rank = np.zeros(len(strings), np.int64)
     above, below = np.zeros((2, len(strings)), np.uint8)
     seen = np.zeros(len(_SYMBOLS), np.int64)
-    carried = _Block(_SYMBOLS[:0], _SYMBOLS[:0], np.zeros(0, np.int32))
+    carried = _Block(_SYMBOLS[:0], _SYMBOLS[:0], np.zeros(0, bool), rank[:0])
     for block in blocks:
-        symbol, common, insertion = map(np.concatenate, zip(carried, block))
+        symbol, common, is_new, insertion = map(np.concatenate, zip(carried, block))
         order = np.argsort(symbol, kind="stable")
         ends = np.searchsorted(symbol, _SYMBOLS, "right", sorter=order)
         starts = np.append(0, ends[:-1])
-        slot = np.flatnonzero((insertion >= 0).take(order))
-        at = order[slot]
-        which, own = insertion[at].astype(np.intp), symbol[at].astype(np.intp)
+        slot = np.flatnonzero(is_new.take(order, mode="wrap"))
+        which = insertion[np.argsort(symbols[insertion], kind="stable")]
+        at, own = order[slot], symbols[which].astype(np.intp)
         before = slot - starts[own]
 
         seen[carried.symbol] -= 1
         rank[which] = seen[own] + before
         seen += ends - starts
-        has = np.flatnonzero(before)
+        has = np.flatnonzero(before > 0)
         above[which[has]] = 1 + _least_between(common, order[slot[has] - 1], at[has])
-        has = np.flatnonzero(slot + 1 < ends[own])
+        has_next = slot + 1 < ends[own]
+        has = np.flatnonzero(has_next)
         below[which[has]] = 1 + _least_between(common, at[has], order[slot[has] + 1])
 
         last = np.sort(order[ends[ends > starts] - 1])
         between = np.minimum.reduceat(common, np.append(0, last[:-1] + 1))
-        carried = _Block(symbol[last], between, insertion[last])
-    seen[0] = n_strings
+        waiting = np.flatnonzero(~has_next)
+        waiting = which[waiting[np.argsort(at[waiting])]]
+        carried = _Block(symbol[last], between, is_new[last], waiting)
+    seen[0] = 0
     going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
     place = (np.cumsum(seen) - seen)[symbols[going_on]] + rank[going_on]
     return _Insertions(strings[going_on], place, above[going_on], below[going_on])
@@ -179,12 +201,12 @@ def _places_sharing(entries: pa.NativeFile, min_common: int, block_size: int) ->
 
 
 def _identify(places: np.ndarray, rounds: dict[int, _Insertions]) -> tuple[np.ndarray, np.ndarray]:
-    """Read the suffix array at `places` by undoing rounds until each place is an inserted one."""
-    string, length = np.zeros((2, len(places)), np.int64)
+    """The string and round of the suffixes at `places`, found by undoing the rounds in turn."""
+    string, inserted_in = np.zeros((2, len(places)), np.int64)
     waiting = np.arange(len(places))
-    for round_length, new in reversed(rounds.items()):
+    for number, new in reversed(rounds.items()):
         before = np.searchsorted(new.place, places)
         found = new.place.take(before, mode="clip") == places
-        string[waiting[found]], length[waiting[found]] = new.string[before[found]], round_length
+        string[waiting[found]], inserted_in[waiting[found]] = new.string[before[found]], number
         waiting, places = waiting[~found], (places - before)[~found]
-    return string, length
+    return string, inserted_in

@@ -66,16 +66,26 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return span_hashes(data, bounds[:-1], bounds[1:])
 
 
+class Powers:
+    """The powers of an odd base and of its inverse modulo 2**64, computed once for many hashes."""
+
+    def __init__(self, base: int = MULTIPLIERS[0]):
+        self._bases = np.array([[base], [pow(base, -1, 2**64)]], np.uint64)
+        self._table = self._bases
+
+    def first(self, count: int) -> np.ndarray:
+        if self._table.shape[1] < count:
+            self._table = np.cumprod(np.broadcast_to(self._bases, (2, count + 2**14)), axis=1)
+        return self._table[:, :count]
+
+
 class RabinKarp:
     """Polynomial hashes modulo 2**64 of any stretch of `values`, each from two prefix sums."""
 
-    def __init__(self, values: np.ndarray, base: int = MULTIPLIERS[0]):
-        size = len(values) + 1
-        self._powers = np.cumprod(np.full(size, base, np.uint64))
-        self._sums = np.zeros(size, np.uint64)
-        weighted = np.cumprod(np.full(size - 1, pow(base, -1, 2**64), np.uint64))
-        weighted *= values
-        np.cumsum(weighted, out=self._sums[1:])
+    def __init__(self, values: np.ndarray, powers: Powers | None = None):
+        self._powers, inverses = (powers or Powers()).first(len(values) + 1)
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(inverses[:-1] * values, out=self._sums[1:])
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self._sums[ends] - self._sums[starts]) * self._powers[ends]

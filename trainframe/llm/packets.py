@@ -18,6 +18,7 @@ from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -97,11 +98,10 @@ def compare_in_buckets(
     return _per_address(travel(judged), deliver, "doc_id bigint, notes binary")
 
 
-def first_holders(keys: pa.Array, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def first_holders(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
     """Number the distinct keys. Returns each row's number, and a row and the least id per key."""
-    encoded = keys.dictionary_encode()
-    number = encoded.indices.to_numpy()
-    example = np.empty(len(encoded.dictionary), np.int64)
+    number, distinct = pd.factorize(keys)
+    example = np.empty(len(distinct), np.int64)
     example[number] = np.arange(len(number))
     least = doc_ids[example]
     np.minimum.at(least, number, doc_ids)

@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from trainframe.llm.column_bwt import MAX_STRING_LENGTH, suffixes_sharing_prefixes
 from trainframe.llm.corpus import SPANS, batch_of, chunks, id_and_text
-from trainframe.llm.hashing import RabinKarp, binary_array, flat_bytes, mix, unroll
+from trainframe.llm.hashing import Powers, RabinKarp, flat_bytes, mix, unroll
 from trainframe.llm.intervals import covered_spans, cut_out
 from trainframe.llm.packets import Columns, bucket_count, compare_in_buckets, first_holders
 from trainframe.operators.distribution import arrow_schema
@@ -42,9 +43,10 @@ _TEXT_BYTES_PER_BUCKET = 8 * 2**20
 _FRAGMENTS_PER_COLLECTION = 2**17
 _HASHED_BYTES_AT_ONCE = 2**16
 
-_ANCHOR = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("variants", "<u4"), ("shared", "?")])
-# `variants` counts the anchor's different fragments in one of its notes, and is 0 in the others.
-_SHARED_ANCHOR = np.dtype([("anchor", "<u8"), ("variants", "<u4")])
+# Anchors are routed by their whole hash but named by half of it. Taking two for one does no harm.
+_ANCHOR = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("variants", "<u4"), ("shared", "?")])
+# One of an anchor's notes has the bit length of its number of different fragments, the others 0.
+_SHARED_ANCHOR = np.dtype([("anchor", "<u4"), ("variant_bits", "u1")])
 # Bit i of `windows` says that the fragment's window i is a repeat.
 _REPEAT = np.dtype([("fragment", "<u8"), ("windows", "<u4")])
 
@@ -55,6 +57,7 @@ class _Fragments(NamedTuple):
     row: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
+    route: np.ndarray
     anchor: np.ndarray
     digest: np.ndarray
 
@@ -69,9 +72,9 @@ def remove_repeated_bytes(
     shorter than `min_length` stays whole. Rows that share an id never remove from each other, and
     a row without an id neither loses nor causes anything.
 
-    An anchor is crowded from `crowded_from` different fragments, which changes no result. Tasks
-    keep their sequential files under `scratch`, a URI that PyArrow can open; by default that is
-    the cluster's shared folder.
+    An anchor is crowded from `crowded_from` different fragments, rounded down to a power of two;
+    this changes no result. Tasks keep their sequential files under `scratch`, a URI that PyArrow
+    can open; by default that is the cluster's shared folder.
     """
     if not 1 <= min_length <= MAX_STRING_LENGTH - _MAX_FRAGMENT_WINDOWS:
         raise ValueError(f"min_length must be 1 to {MAX_STRING_LENGTH - _MAX_FRAGMENT_WINDOWS}")
@@ -117,17 +120,17 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _fragments(chunk: pa.RecordBatch, width: int, crowded: np.ndarray) -> _Fragments:
     """Cut a chunk's texts a few at a time, so that the hashes of their bytes stay in the cache."""
-    parts, first_row = [], 0
+    parts, first_row, powers = [], 0, Powers()
     for few in chunks([chunk], _HASHED_BYTES_AT_ONCE):
-        part = _cut(few["text"], width, crowded)
+        part = _cut(few["text"], width, crowded, powers)
         parts.append(part._replace(row=part.row + first_row))
         first_row += len(few)
     return _Fragments(*map(np.concatenate, zip(*parts)))
 
 
-def _cut(texts: pa.Array, width: int, crowded: np.ndarray) -> _Fragments:
+def _cut(texts: pa.Array, width: int, crowded: np.ndarray, powers: Powers) -> _Fragments:
     symbols, bounds = _symbols(texts)
-    reach, hashes = _fragment_windows(width), RabinKarp(symbols)
+    reach, hashes = _fragment_windows(width), RabinKarp(symbols, powers)
     anchors = _sliding_minimum(hashes.windows(width - reach + 1), reach)
     limits = np.maximum(bounds[1:] - width + 1, bounds[:-1])
     is_edge = np.zeros(len(symbols) + 1, bool)
@@ -136,14 +139,17 @@ def _cut(texts: pa.Array, width: int, crowded: np.ndarray) -> _Fragments:
     edges = np.flatnonzero(is_edge)
     row = np.searchsorted(bounds, edges[:-1], "right") - 1
     inside = np.flatnonzero(edges[:-1] < limits[row])
-    row, first, last, anchor = row[inside], edges[inside], edges[inside + 1], anchors[edges[inside]]
+    row, first, last = row[inside], edges[inside], edges[inside + 1]
+    route = mix(anchors[first])
+    anchor = route.astype(np.uint32)
 
     step = np.where(_among(anchor, crowded), 1, reach)
     run, place = unroll(-((first - last) // step))
     start = first[run] + place * step[run]
     n_windows = np.minimum(step[run], last[run] - start)
     digest = hashes.spans(start, start + n_windows + width - 1)
-    return _Fragments(row[run], start - bounds[row[run]], n_windows, anchor[run], digest)
+    row = row[run]
+    return _Fragments(row, start - bounds[row], n_windows, route[run], anchor[run], digest)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -168,42 +174,43 @@ def _notes(doc_ids: np.ndarray, layout: np.dtype, *fields: np.ndarray | int) ->
 
 
 def _distinct_anchors(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
-    fragments = _fragments(chunk, width, np.zeros(0, np.uint64))
+    fragments = _fragments(chunk, width, np.zeros(0, np.uint32))
     doc_ids = chunk["doc_id"].to_numpy()[fragments.row]
-    number, example, least = first_holders(pa.array(fragments.anchor), doc_ids)
-    _, different, _ = first_holders(pa.array(fragments.digest), doc_ids)
+    number, example, least = first_holders(fragments.route, doc_ids)
+    unlike = np.flatnonzero(fragments.digest != fragments.digest[example][number])
+    further = unlike[first_holders(fragments.digest[unlike], doc_ids[unlike])[1]]
     later = doc_ids > least[number]
     records = {
         "anchor": fragments.anchor[example],
         "doc_id": least,
-        "variants": np.bincount(number[different], minlength=len(least)),
+        "variants": 1 + np.bincount(number[further], minlength=len(least)),
         "shared": np.bincount(number[later], minlength=len(least)) > 0,
     }
     notes = _notes(doc_ids[later], _SHARED_ANCHOR, fragments.anchor[later], 0)
-    return records["anchor"], records, notes
+    return fragments.route[example], records, notes
 
 
 def _shared_anchors(records: Columns) -> Columns:
     anchors, doc_ids = records["anchor"], records["doc_id"]
-    number, example, least = first_holders(pa.array(anchors), doc_ids)
+    number, example, least = first_holders(anchors, doc_ids)
     shared = np.bincount(number, records["shared"] | (doc_ids > least[number]))[number] > 0
-    variants = np.zeros(len(number), np.uint32)
-    variants[example] = np.minimum(np.bincount(number, records["variants"]), 2**32 - 1)
-    return _notes(doc_ids[shared], _SHARED_ANCHOR, anchors[shared], variants[shared])
+    bits = np.zeros(len(number), np.uint8)
+    bits[example] = np.frexp(np.bincount(number, records["variants"]))[1]
+    return _notes(doc_ids[shared], _SHARED_ANCHOR, anchors[shared], bits[shared])
 
 
 def _crowded_anchors(shared: DataFrame, crowded_from: int) -> np.ndarray:
-    """The most crowded anchors in ascending order; 8 MiB at most."""
+    """The most crowded anchors in ascending order; 4 MiB at most."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             notes = flat_bytes(batch["notes"])[0].view(_SHARED_ANCHOR)
-            notes = notes[notes["variants"] >= crowded_from]
+            notes = notes[notes["variant_bits"] >= crowded_from.bit_length()]
             yield pa.record_batch({n: notes[n].astype(np.int64) for n in _SHARED_ANCHOR.names})
 
-    crowded = shared.select("notes").mapInArrow(select, "anchor bigint, variants bigint")
-    most = crowded.orderBy(F.desc("variants"), "anchor").limit(_MAX_CROWDED_ANCHORS)
-    return np.sort(most.toArrow()["anchor"].to_numpy().view(np.uint64))
+    crowded = shared.select("notes").mapInArrow(select, "anchor bigint, variant_bits bigint")
+    most = crowded.orderBy(F.desc("variant_bits"), "anchor").limit(_MAX_CROWDED_ANCHORS)
+    return np.sort(most.toArrow()["anchor"].to_numpy().astype(np.uint32))
 
 
 def _distinct_fragments(
@@ -211,11 +218,11 @@ def _distinct_fragments(
 ) -> tuple[np.ndarray, Columns, Columns]:
     """The fragments with a shared anchor, each as its symbols from last to first."""
     fragments = _fragments(chunk, width, crowded.value)
-    shared = np.sort(flat_bytes(chunk["notes"])[0].view(_SHARED_ANCHOR)["anchor"])
-    wanted = np.flatnonzero(_among(fragments.anchor, shared))
-    row, start, n_windows, anchor, digest = (column[wanted] for column in fragments)
+    shared = flat_bytes(chunk["notes"])[0].view(_SHARED_ANCHOR)["anchor"].copy()
+    wanted = np.flatnonzero(pc.is_in(fragments.anchor, pa.array(shared)))
+    row, start, n_windows, route, anchor, digest = (column[wanted] for column in fragments)
     doc_ids = chunk["doc_id"].to_numpy()[row]
-    number, example, least = first_holders(pa.array(digest ^ mix(anchor)), doc_ids)
+    number, example, least = first_holders(digest, doc_ids)
     later = doc_ids > least[number]
     notes = _notes(doc_ids[later], _REPEAT, digest[later], (1 << n_windows[later]) - 1)
 
@@ -225,20 +232,19 @@ def _distinct_fragments(
     ends = bounds[row[example]] + start[example] + lengths
     strings = sliding_window_view(backwards, longest)[len(symbols) - ends]
     strings *= np.tri(longest + 1, longest, -1, np.uint8)[lengths]
-    routes = np.where(_among(anchor[example], crowded.value), digest[example], anchor[example])
-    return routes, {"doc_id": least, "route": mix(routes) >> 32, "symbols": strings}, notes
+    routes = np.where(_among(anchor[example], crowded.value), digest[example], route[example])
+    return routes, {"doc_id": least, "route": routes >> 32, "symbols": strings}, notes
 
 
 def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Columns:
     doc_ids, longest = records["doc_id"], _longest_fragment(width)
-    whole = binary_array(records["symbols"].ravel(), np.arange(len(doc_ids) + 1) * longest)
+    whole = records["symbols"].view(f"S{longest}").ravel().astype(object)
     number, example, least = first_holders(whole, doc_ids)
     strings = records["symbols"][example]
     lengths = np.count_nonzero(strings, axis=1)
-    route, _, _ = first_holders(pa.array(records["route"][example]), least)
+    route, _, _ = first_holders(records["route"][example], least)
     inserted = np.flatnonzero(np.bincount(route)[route] > 1)
-    columns = np.ascontiguousarray(strings[inserted].T)
-    string, suffix_length, run = suffixes_sharing_prefixes(columns, width, scratch)
+    string, suffix_length, run = suffixes_sharing_prefixes(strings[inserted], width, scratch)
     string = inserted[string]
 
     first_of_run = np.full(len(run), np.iinfo(np.int64).max)
