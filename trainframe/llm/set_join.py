@@ -3,11 +3,13 @@
 Two similar sets share one of the rarest few shingles of each, the prefix filter. Shingles that no
 other class has count as rarest, so sets that merely share a common passage drop out here. The rest
 gather in circles around their rare shingles, and a circle is compared in tiles of bounded size.
+
+A first pass takes only one tile per block. That settles a small circle, and draws most of a large
+one into its largest class. Only the sets still outside that class then meet all the others.
 """
 
 from __future__ import annotations
 
-from functools import partial
 from typing import TypeVar
 
 import numpy as np
@@ -37,10 +39,16 @@ def links_between_classes(
     """From (node, class, shingles), enough pairs of classes to connect all similar sets."""
     sets = store(sets.select("node", "class", "shingles"), "unsettled-sets")
     circles = store(_circles(store(_prefixes(sets, percent), "prefixes")), "circles")
-    tiles = _tiles(circles, sets_per_block).join(sets.drop("class"), "node")
-    compare = partial(_compare_tile, percent=percent)
-    grouped = tiles.groupBy("circle", "low", "high")
-    return grouped.applyInArrow(lambda tile: compare(tile), "one bigint, other bigint")
+    blocks = store(_deal(circles, sets_per_block), "blocks")
+    first = store(_compare(blocks, _one_tile_each(), sets, percent), "first-links")
+
+    absorbed = first.where("is_largest").selectExpr("array(circle, one) AS part", "other")
+    large = blocks.where("n_inner + n_outer > 2").withColumn("part", F.array("circle", "class"))
+    unfinished = salted_join(large, absorbed.distinct(), "part", ["node"], "left").selectExpr(
+        "circle", "node", "coalesce(other, class) AS class", "size"
+    )
+    blocks = _deal(store(unfinished, "large-circles"), sets_per_block)
+    return first.union(_compare(blocks, _all_tiles(), sets, percent)).select("one", "other")
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -64,63 +72,80 @@ def _circles(prefixes: DataFrame) -> DataFrame:
     A shingle's circle is named after its holder with the longest prefix. That holder has most of
     its neighbours' prefix shingles as well, so a set ends up in only a few circles.
     """
-    name = F.shiftleft(F.array_size("prefix").cast("bigint"), 40) + F.pmod(F.xxhash64("node"), 2**40)
-    named = prefixes.withColumn("name", name)
+    longest_first = F.shiftleft(F.array_size("prefix").cast("bigint"), 40)
+    named = prefixes.withColumn("name", longest_first + F.pmod(F.xxhash64("node"), 2**40))
     held = named.withColumn("shingle", F.explode("prefix")).drop("prefix")
     met = with_totals(held, "shingle", "node", differs("class"), circle=F.max("name"))
     return met.select("circle", "node", "class", "size").distinct()
 
 
-def _tiles(circles: DataFrame, sets_per_block: int) -> DataFrame:
-    """Deal each circle into blocks, and send each member to the tiles (low, high) of its block.
+def _deal(circles: DataFrame, sets_per_block: int) -> DataFrame:
+    """Give each member of a circle with several classes its `block`. A long set counts as several.
 
-    The largest class has blocks of its own, numbered below 0, and these never meet one another.
-    A long set counts as several.
+    The `largest` class has `n_inner` blocks of its own, numbered down from -1, which need never
+    meet one another. All other classes share `n_outer` blocks, numbered up from 0.
     """
     load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SET))
     loads = circles.groupBy("circle", "class").agg(load.alias("load"))
     shapes = loads.groupBy("circle").agg(
         F.max(F.struct("load", "class"))["class"].alias("largest"),
-        F.ceil(F.max("load") / sets_per_block).alias("inner"),
-        F.ceil((F.sum("load") - F.max("load")) / sets_per_block).alias("outer"),
-    )
-    inner, outer, draw = F.col("inner"), F.col("outer"), F.xxhash64("node", "circle")
-    inside = F.col("class") == F.col("largest")
-    block = F.when(inside, -1 - F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
-    partners = F.sequence(F.when(inside, 0).otherwise(-inner), outer - 1)
-    return (
-        salted_join(circles, shapes, "circle", ["node"])
-        .select("circle", "node", "class", block.alias("block"), F.explode(partners).alias("with"))
-        .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")})
+        F.ceil(F.max("load") / sets_per_block).alias("n_inner"),
+        F.ceil((F.sum("load") - F.max("load")) / sets_per_block).alias("n_outer"),
     )
+    inner, outer = (F.pmod(F.xxhash64("node", "circle"), F.col(n)) for n in ("n_inner", "n_outer"))
+    block = F.when(F.col("class") == F.col("largest"), -1 - inner).otherwise(outer)
+    members = salted_join(circles, shapes.where("n_outer > 0"), "circle", ["node"])
+    return members.withColumn("block", block)
+
+
+def _one_tile_each() -> Column:
+    """The blocks that a block meets when each outer one is paired with a single inner one."""
+    return F.expr("""CASE
+        WHEN block >= 0 THEN array(-1 - block % n_inner)
+        WHEN -1 - block < n_outer THEN sequence(-1 - block, n_outer - 1, n_inner)
+    END""")
+
+
+def _all_tiles() -> Column:
+    return F.expr("array_remove(sequence(if(block < 0, 0, -n_inner), n_outer - 1), block)")
+
+
+def _compare(blocks: DataFrame, partners: Column, sets: DataFrame, percent: int) -> DataFrame:
+    sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    members = blocks.join(sets.drop("class"), "node").withColumn("partner", F.explode(partners))
+    tiles = members.withColumns(sides).groupBy("circle", "low", "high")
+    columns = "circle bigint, one bigint, other bigint, is_largest boolean"
+    return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), columns)
 
 
 def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Compare the high block with the whole tile, and link each class to one that it reaches."""
     sets, classes = tile["shingles"].combine_chunks(), tile["class"].to_numpy()
-    sizes, block = pc.list_value_length(sets).to_numpy().astype(np.int64), tile["block"].to_numpy()
-    left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("low", "high"))
-    common = _intersection_sizes(sets, sizes, left, right)
-    one, other = np.nonzero(is_similar(common, sizes[left, None], sizes[right], percent))
-    names, number = np.unique(classes, return_inverse=True)
-    root = _roots(len(names), number[left[one]], number[right[other]])
-    moved = root != np.arange(len(names))
-    return pa.table({"one": names[moved], "other": names[root[moved]]})
-
-
-def _intersection_sizes(
-    sets: pa.Array, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    """Multiply the membership matrices of two sides, a slab of shared shingles at a time."""
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    high = np.flatnonzero(pc.equal(tile["block"], tile["high"]))
+    common = _intersection_sizes(sets, sizes, high)
+    one, other = np.nonzero(is_similar(common, sizes[:, None], sizes[high], percent))
+    # The largest class gets the number 0, so it is the root of all that reach it.
+    numbered = pa.array(np.append(tile["largest"][0].as_py(), classes)).dictionary_encode()
+    names, number = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()[1:]
+    root = _roots(len(names), number[one], number[high[other]])
+    moved = np.flatnonzero(root != np.arange(len(names)))
+    links = {"one": names[moved], "other": names[root[moved]], "is_largest": root[moved] == 0}
+    return pa.table({"circle": np.full(len(moved), tile["circle"][0].as_py()), **links})
+
+
+def _intersection_sizes(sets: pa.Array, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Every set against the chosen ones: membership matrices multiplied, a slab at a time."""
     shingle = sets.flatten().dictionary_encode().indices.to_numpy()
     is_shared = np.bincount(shingle) > 1
     holder = np.repeat(np.arange(len(sets)), sizes)[is_shared[shingle]]
     slab, column = np.divmod(np.cumsum(is_shared)[shingle[is_shared[shingle]]], _SHINGLES_AT_ONCE)
-    common = np.zeros((len(left), len(right)), np.int64)
+    common = np.zeros((len(sets), len(chosen)), np.int64)
     for index in np.unique(slab):
         here = slab == index
         has = np.zeros((len(sets), column[here].max() + 1), np.float32)
         has[holder[here], column[here]] = 1
-        common += (has[left] @ has[right].T).astype(np.int64)
+        common += (has @ has[chosen].T).astype(np.int64)
     return common
 
 
