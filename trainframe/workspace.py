@@ -20,7 +20,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,9 +67,10 @@ def store(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
 
     Unlike a checkpoint, the table is compressed and its readers skip what they do not need. The
     shuffle files behind it are released at once, so a chain of steps needs the disk of only one.
+    Python steps get small batches meanwhile, which keeps long texts from swelling their workers.
     """
     spark, path = rows.sparkSession, new_folder(rows.sparkSession, purpose)
-    with configured(spark, _RELEASE_SHUFFLES):
+    with configured(spark, _WHILE_STORING):
         rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
