@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
 from hashlib import sha256
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus
-from trainframe.llm.column_bwt import suffixes_sharing_prefixes
+from trainframe.llm.anchors import Limits
+from trainframe.llm.column_bwt import sort_suffixes
 from trainframe.llm.queries import repeated_bytes_report, repeated_passage_report
 from trainframe.llm.substrings import remove_repeated_passages
 from trainframe.llm.suffixes import remove_repeated_bytes
@@ -76,22 +77,29 @@ def test_passage_report(spark, medium_dir, documents):
 
 
 @pytest.mark.parametrize(
-    ("rows", "min_length", "crowded_from"),
+    ("rows", "min_length", "limits"),
     [
-        (ODD_ROWS, 50, 1000),
-        (repetitive_rows(), 20, 1000),
-        (repetitive_rows(), 20, 3),
-        (repetitive_rows(), 1, 1000),
-        ([], 50, 1000),
+        (ODD_ROWS, 50, Limits()),
+        (ODD_ROWS, 50, Limits(hot_from=2)),
+        (repetitive_rows(), 20, Limits()),
+        (repetitive_rows(), 20, Limits(hot_from=4, crowded_from=9)),
+        (repetitive_rows(), 1, Limits()),
+        ([], 50, Limits()),
     ],
 )
-def test_bytes_equal_brute_force(spark, tmp_path, rows, min_length, crowded_from):
-    found = remove_repeated_bytes(corpus(spark, rows), min_length, crowded_from, str(tmp_path))
+def test_bytes_equal_brute_force(spark, tmp_path, rows, min_length, limits):
+    found = remove_repeated_bytes(corpus(spark, rows), min_length, limits, str(tmp_path))
     expected = [(*row[:4], bytes(row[4])) for row in outcomes(as_bytes(rows), min_length)]
     assert_same_rows(found, expected)
     assert not list(tmp_path.iterdir())
 
 
+def test_overlapping_strings_and_short_copies(spark):
+    rows = [(1, "abcd"), (2, "xbcdey"), (3, "-abcdey-"), (4, "ab"), (5, "ab"), (6, "abcd")]
+    found = remove_repeated_bytes(corpus(spark, rows), 3).select("doc_id", "kept")
+    assert dict(found.collect()) == {1: b"abcd", 2: b"xey", 3: b"--", 4: b"ab", 5: b"ab", 6: b""}
+
+
 def test_bytes_report(spark, medium_dir, documents):
     expected = [
         (doc_id, size, n_removed, len(spans), sha256(bytes(kept)).hexdigest())
@@ -103,19 +111,18 @@ def test_bytes_report(spark, medium_dir, documents):
 @settings(max_examples=150, deadline=None)
 @given(
     strings=st.lists(st.lists(st.sampled_from([1, 2, 255]), max_size=12), min_size=1, max_size=9),
-    min_common=st.integers(1, 6),
     block_size=st.sampled_from([1, 3, 16, 1000]),
 )
-def test_the_transform_groups_suffixes_as_sorting_does(
-    tmp_path_factory, strings, min_common, block_size
-):
-    rows = np.zeros((len(strings), 12), np.uint8)
-    expected, actual = defaultdict(set), defaultdict(set)
-    for number, string in enumerate(strings):
-        rows[number, : len(string)] = string[::-1]
-        for at in range(len(string) - min_common + 1):
-            expected[tuple(string[at : at + min_common])].add((number, len(string) - at))
-    folder = str(tmp_path_factory.getbasetemp())
-    for *suffix, run in zip(*suffixes_sharing_prefixes(rows, min_common, folder, block_size)):
-        actual[run].add(tuple(suffix))
-    assert [*actual.values()] == [group for _, group in sorted(expected.items()) if len(group) > 1]
+def test_the_transform_orders_suffixes_as_sorting_does(tmp_path_factory, strings, block_size):
+    rows = np.array([(string[::-1] + [0] * 12)[:12] for string in strings], np.uint8)
+    suffixes = sorted(
+        (string[at:], -len(string), number, at)
+        for number, string in enumerate(strings)
+        for at in range(len(string) + 1)
+    )
+    expected = [
+        (number, at, len(commonprefix([above, suffix])))
+        for (above, *_), (suffix, _, number, at) in zip([([],), *suffixes], suffixes)
+    ]
+    found = sort_suffixes(rows, str(tmp_path_factory.getbasetemp()), block_size)
+    assert list(zip(*found)) == expected

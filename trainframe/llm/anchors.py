@@ -1,0 +1,171 @@
+"""Routing a corpus's byte windows so that equal ones meet and neighbouring ones stay together.
+
+A window's anchor is the least hash of the shorter strings inside it. Equal windows have equal
+anchors, so a window whose anchor occurs in no other document cannot be a repeat. Every other
+anchor gets a route: normally the kilobyte of text in which it first occurs, which a copied passage
+then shares from end to end.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from trainframe.llm.corpus import chunks
+from trainframe.llm.hashing import Powers, RabinKarp, flat_bytes, mix
+from trainframe.llm.packets import (
+    Columns,
+    bucket_count,
+    compare_in_buckets,
+    first_holders,
+    notes_for,
+)
+
+ROUTE = np.dtype([("anchor", "<u8"), ("route", "<u4")])
+# Routes with a meaning of their own. A hot anchor's windows go by the anchor, and each of a crowded
+# anchor's by its own hash.
+UNSHARED, HOT, CROWDED = 0, 1, 2
+
+_MAX_WINDOWS_PER_ANCHOR = 22
+_ROUTE_BYTES = 1024
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_HASHED_BYTES_AT_ONCE = 2**16
+
+_COUNTS = [("uses", "<u4"), ("variants", "<u4"), ("later_holders", "<u4")]
+_SIGHTING = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("place", "<u4"), *_COUNTS])
+_RELAYED = np.dtype([*ROUTE.descr, ("recipient", "<i8")])
+
+Rows = TypeVar("Rows", bound=tuple)
+
+
+class Limits(NamedTuple):
+    """An anchor is hot from so many uses, and crowded from so many different surroundings."""
+
+    hot_from: int = 2**10
+    crowded_from: int = 2**15
+
+
+class Runs(NamedTuple):
+    """Stretches of windows with one anchor. `first` and `end` count bytes across the texts."""
+
+    row: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+
+
+class _Uses(NamedTuple):
+    row: np.ndarray
+    place: np.ndarray
+    anchor: np.ndarray
+    digest: np.ndarray
+
+
+def route_shared_anchors(texts: DataFrame, n_bytes: int, width: int, limits: Limits) -> DataFrame:
+    """(doc_id, notes): a `ROUTE` for each of a document's anchors that another one has too."""
+    return compare_in_buckets(
+        texts,
+        bucket_count(texts.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET),
+        _SIGHTING,
+        _RELAYED,
+        partial(_sightings, width=width),
+        partial(_choose_routes, limits=limits),
+        forward=(_pass_on, ROUTE),
+    )
+
+
+def routes_of(anchor: np.ndarray, notes: pa.Array) -> np.ndarray:
+    """Look anchors up in the notes of the documents that hold them."""
+    known = flat_bytes(notes)[0].view(ROUTE)
+    order = np.argsort(known["anchor"])
+    nearest = order.take(np.searchsorted(known["anchor"][order], anchor), mode="clip")
+    return known["route"][nearest] * (known["anchor"][nearest] == anchor)
+
+
+def map_hashed(
+    chunk: pa.RecordBatch, work: Callable[[pa.RecordBatch, RabinKarp, np.ndarray], Rows]
+) -> Rows:
+    """Run `work` on a few texts at a time, so that the hashes of their bytes stay in the cache."""
+    parts, first_row, powers = [], 0, Powers()
+    for few in chunks([chunk], _HASHED_BYTES_AT_ONCE):
+        data, bounds = flat_bytes(few["text"])
+        part = work(few, RabinKarp(data + 1, powers), bounds)
+        parts.append(part._replace(row=part.row + first_row))
+        first_row += len(few)
+    return parts[0]._make(map(np.concatenate, zip(*parts)))
+
+
+def anchor_runs(hashes: RabinKarp, bounds: np.ndarray, width: int) -> Runs:
+    reach = min(_MAX_WINDOWS_PER_ANCHOR, width // 2 + 1)
+    least = _sliding_minimum(hashes.windows(width - reach + 1), reach)
+    limits = np.maximum(bounds[1:] - width + 1, bounds[:-1])
+    is_edge = np.zeros(bounds[-1] + 1, bool)
+    is_edge[1 : max(len(least), 1)] = least[1:] != least[:-1]
+    is_edge[bounds] = is_edge[limits] = True
+    edges = np.flatnonzero(is_edge)
+    row = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(edges, bounds)))
+    inside = np.flatnonzero(edges[:-1] < limits[row])
+    return Runs(row[inside], edges[inside], edges[inside + 1], least[edges[inside]])
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _sightings(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
+    """An anchor's first holder in the chunk asks for its route and passes it on to the others."""
+
+    def find(_: pa.RecordBatch, hashes: RabinKarp, bounds: np.ndarray) -> _Uses:
+        row, first, end, anchor = anchor_runs(hashes, bounds, width)
+        digest = hashes.spans(first, end + width - 1)
+        return _Uses(row, (first - bounds[row]) // _ROUTE_BYTES, anchor, digest)
+
+    row, place, anchor, digest = map_hashed(chunk, find)
+    doc_ids = chunk["doc_id"].to_numpy()[row]
+    number, first, least = first_holders(anchor, doc_ids)
+    unlike = np.flatnonzero(digest != digest[first][number])
+    further = unlike[first_holders(digest[unlike], doc_ids[unlike])[1]]
+    later = np.flatnonzero(doc_ids > least[number])
+    records = {
+        "anchor": anchor[first],
+        "doc_id": least,
+        "place": place[first],
+        "uses": np.bincount(number),
+        "variants": 1 + np.bincount(number[further], minlength=len(first)),
+        "later_holders": np.bincount(number[later], minlength=len(first)),
+    }
+    requests = notes_for(least[number[later]], _RELAYED, anchor[later], UNSHARED, doc_ids[later])
+    return records["anchor"], records, requests
+
+
+def _choose_routes(sightings: Columns, limits: Limits) -> Columns:
+    anchor, doc_ids = sightings["anchor"], sightings["doc_id"]
+    number, _, least = first_holders(anchor, doc_ids)
+    uses, variants, later = (np.bincount(number, sightings[name]) for name, _ in _COUNTS)
+    is_first = doc_ids == least[number]
+    shared = np.flatnonzero((later + np.bincount(number, ~is_first))[number])
+    place = np.zeros(len(least), np.uint32)
+    np.maximum.at(place, number, sightings["place"] * is_first)
+
+    own = number[shared]
+    origin = mix(mix(least[own].view(np.uint64)) + place[own]).astype(np.uint32)
+    kinds = [variants[own] >= limits.crowded_from, uses[own] >= limits.hot_from]
+    route = np.select(kinds, np.uint32([CROWDED, HOT]), np.maximum(origin, CROWDED + 1))
+    return notes_for(doc_ids[shared], _RELAYED, anchor[shared], route, doc_ids[shared])
+
+
+def _pass_on(arrived: Columns) -> Columns:
+    anchor, route, recipient = (arrived["note"][name].copy() for name in _RELAYED.names)
+    number, first, _ = first_holders(anchor, recipient)
+    chosen = np.zeros(len(first), np.uint32)
+    np.maximum.at(chosen, number, route)
+    return notes_for(recipient, ROUTE, anchor, chosen[number])

@@ -2,8 +2,8 @@
 
 Each round inserts one more suffix of every string into the collection's Burrows-Wheeler transform
 and its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino, 2012). A round reads
-the last round's file once from front to back and writes the next one; of the two arrays, only one
-block is in memory at a time. Shorter strings join later, which keeps the early files small.
+the last round's file once from front to back and writes the next one, with one block of the two
+arrays in memory at a time. Shorter strings join later, which keeps the early files small.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ MAX_STRING_LENGTH = 255
 # An entry stands for one suffix. Its low byte is the symbol before the suffix, and its high byte
 # the length of the prefix shared with the entry above.
 _ENTRY = np.dtype("<u2")
-_SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
 class _Insertions(NamedTuple):
@@ -44,30 +43,25 @@ class _Block(NamedTuple):
     insertion: np.ndarray
 
 
-def suffixes_sharing_prefixes(
-    strings: np.ndarray, min_common: int, folder: str, block_size: int = 2**16
+def sort_suffixes(
+    strings: np.ndarray, folder: str, block_size: int = 2**18
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Find the suffixes that share their first `min_common` symbols with another suffix.
+    """All suffixes in order: their strings, offsets, and prefixes in common with the one above.
 
-    Row i of `strings` holds string i from its last symbol to its first, filled up with zeros.
-    Returns each such suffix's string, its length, and a number common to those that begin alike.
-    The files lie in a new folder inside `folder`, a URI, which is removed again.
+    Row i of `strings` holds string i from its last symbol to its first, filled up with zeros. Of
+    equal suffixes, that of the longer string comes first. The files lie in a new folder inside
+    `folder`, a URI, and that new folder is removed again.
     """
-    first_round = strings.shape[1] - np.count_nonzero(strings, axis=1)
+    lengths = np.count_nonzero(strings, axis=1)
     files, parent = _open_folder(folder)
     own = f"{parent}/transform-{uuid.uuid4().hex}"
     files.create_dir(own)
     try:
-        path, rounds = _build(strings, first_round, min_common, files, own, block_size)
-        with files.open_input_stream(path) as entries:
-            joined = _places_sharing(entries, min_common, block_size)
+        with files.open_input_stream(_build(strings, lengths, files, own, block_size)) as finished:
+            entries = np.frombuffer(finished.read(), _ENTRY)
     finally:
         files.delete_dir(own)
-    opening = np.flatnonzero(np.diff(joined, prepend=-1) > 1)
-    places = np.insert(joined, opening, joined[opening] - 1)
-    string, last_round = _identify(places, rounds)
-    run = np.searchsorted(joined[opening] - 1, places, "right") - 1
-    return string, last_round - first_round[string], run
+    return *_suffix_array(entries.astype(np.uint8), lengths), entries >> 8
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -77,36 +71,31 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def _build(
-    strings: np.ndarray,
-    first_round: np.ndarray,
-    keep_from: int,
-    files: FileSystem,
-    folder: str,
-    block_size: int,
-) -> tuple[str, dict[int, _Insertions]]:
-    """Run all rounds. Returns the last file, and the insertions from round `keep_from` on."""
+    strings: np.ndarray, lengths: np.ndarray, files: FileSystem, folder: str, block_size: int
+) -> str:
+    """Run all rounds and return the last file."""
     width = strings.shape[1]
-    shifts = sliding_window_view(np.pad(strings, [(0, 0), (width, 1)]), width + 1, axis=1)
-    columns = shifts[np.arange(len(strings)), width - first_round].T.copy()
-    path, size, n_started, rounds = f"{folder}/empty", 0, 0, {}
+    in_use = np.bincount(np.append(strings, np.uint8(0))) > 0
+    dense, n_symbols = (np.cumsum(in_use) - 1).astype(np.uint8)[strings], np.count_nonzero(in_use)
+    shifts = sliding_window_view(np.pad(dense, [(0, 0), (width, 1)]), width + 1, axis=1)
+    columns = shifts[np.arange(len(strings)), lengths].T.copy()
+    path, size, n_started = f"{folder}/empty", 0, 0
     files.open_output_stream(path).close()
-    extended = _empty_suffixes(first_round[:0], 0)
+    extended = _empty_suffixes(lengths[:0], 0)
     for number, column in enumerate(columns):
-        joining = _empty_suffixes(np.flatnonzero(first_round == number), n_started)
+        joining = _empty_suffixes(np.flatnonzero(lengths == width - number), n_started)
         n_started += len(joining.string)
         extended = extended._replace(place=extended.place + n_started)
         new = _Insertions(*map(np.concatenate, zip(joining, extended)))
         if not n_started:
             continue
-        if number >= keep_from:
-            rounds[number] = new
         symbols, size = column.take(new.string), size + len(new.string)
         previous, path = path, f"{folder}/{number}"
         with files.open_input_stream(previous) as source, files.open_output_stream(path) as sink:
             blocks = _merge(source, sink, new, symbols, size, block_size)
-            extended = _extend(blocks, new.string, symbols)
+            extended = _extend(blocks, new.string, symbols, n_symbols)
         files.delete_file(previous)
-    return path, rounds
+    return path
 
 
 def _empty_suffixes(strings: np.ndarray, first_place: int) -> _Insertions:
@@ -141,7 +130,9 @@ def _merge(
         yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), is_new, insertion)
 
 
-def _extend(blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray) -> _Insertions:
+def _extend(
+    blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray, n_symbols: int
+) -> _Insertions:
     """From one scan of a round's entries, the next round's, placed among the non-empty suffixes.
 
     A suffix extended by symbol c ranks among those starting with c as that c ranks in the
@@ -150,26 +141,24 @@ def _extend(blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray)
     """
     rank = np.zeros(len(strings), np.int64)
     above, below = np.zeros((2, len(strings)), np.uint8)
-    seen = np.zeros(len(_SYMBOLS), np.int64)
-    carried = _Block(_SYMBOLS[:0], _SYMBOLS[:0], np.zeros(0, bool), rank[:0])
+    seen, alphabet = np.zeros(n_symbols, np.int64), np.arange(n_symbols, dtype=np.uint8)
+    carried = _Block(alphabet[:0], alphabet[:0], np.zeros(0, bool), rank[:0])
     for block in blocks:
         symbol, common, is_new, insertion = map(np.concatenate, zip(carried, block))
         order = np.argsort(symbol, kind="stable")
-        ends = np.searchsorted(symbol, _SYMBOLS, "right", sorter=order)
+        ends = np.searchsorted(symbol, alphabet, "right", sorter=order)
         starts = np.append(0, ends[:-1])
         slot = np.flatnonzero(is_new.take(order, mode="wrap"))
-        which = insertion[np.argsort(symbols[insertion], kind="stable")]
-        at, own = order[slot], symbols[which].astype(np.intp)
-        before = slot - starts[own]
+        which = insertion.take(np.argsort(symbols.take(insertion), kind="stable"))
+        at, per_symbol = order.take(slot), np.diff(np.searchsorted(slot, ends), prepend=0)
 
         seen[carried.symbol] -= 1
-        rank[which] = seen[own] + before
+        rank[which] = np.repeat(seen - starts, per_symbol) + slot
         seen += ends - starts
-        has = np.flatnonzero(before > 0)
-        above[which[has]] = 1 + _least_between(common, order[slot[has] - 1], at[has])
-        has_next = slot + 1 < ends[own]
-        has = np.flatnonzero(has_next)
-        below[which[has]] = 1 + _least_between(common, at[has], order[slot[has] + 1])
+        has_previous = slot > np.repeat(starts, per_symbol)
+        has_next = slot < np.repeat(ends - 1, per_symbol)
+        above[which] |= _extended(common, order.take(slot - 1), at, has_previous)
+        below[which] = _extended(common, at, order.take(slot + 1, mode="clip"), has_next)
 
         last = np.sort(order[ends[ends > starts] - 1])
         between = np.minimum.reduceat(common, np.append(0, last[:-1] + 1))
@@ -178,35 +167,31 @@ def _extend(blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray)
         carried = _Block(symbol[last], between, is_new[last], waiting)
     seen[0] = 0
     going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
-    place = (np.cumsum(seen) - seen)[symbols[going_on]] + rank[going_on]
-    return _Insertions(strings[going_on], place, above[going_on], below[going_on])
+    place = (np.cumsum(seen) - seen).take(symbols) + rank
+    return _Insertions(*[column.take(going_on) for column in (strings, place, above, below)])
 
 
-def _least_between(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The common prefix of the entries at `upper` and `lower`: the least of those in between."""
-    least = common[lower]
+def _extended(
+    common: np.ndarray, upper: np.ndarray, lower: np.ndarray, alike: np.ndarray
+) -> np.ndarray:
+    """What two entries share once extended: if `alike`, their symbol and common prefix."""
+    least = common.take(lower)
     # In descending order, `reduceat` spends nothing on the gaps between the ranges.
-    apart = np.flatnonzero(lower - upper > 1)[::-1]
+    apart = np.flatnonzero(alike & (lower - upper > 1))[::-1]
     edges = np.column_stack([upper[apart] + 1, lower[apart]]).ravel()
     least[apart] = np.minimum(least[apart], np.minimum.reduceat(common, edges)[::2])
-    return least
-
-
-def _places_sharing(entries: pa.NativeFile, min_common: int, block_size: int) -> np.ndarray:
-    found, start = [np.zeros(0, np.int64)], 0
-    while block := entries.read(_ENTRY.itemsize * block_size):
-        found.append(start + np.flatnonzero(np.frombuffer(block, _ENTRY) >> 8 >= min_common))
-        start += len(block) // _ENTRY.itemsize
-    return np.concatenate(found)
-
-
-def _identify(places: np.ndarray, rounds: dict[int, _Insertions]) -> tuple[np.ndarray, np.ndarray]:
-    """The string and round of the suffixes at `places`, found by undoing the rounds in turn."""
-    string, inserted_in = np.zeros((2, len(places)), np.int64)
-    waiting = np.arange(len(places))
-    for number, new in reversed(rounds.items()):
-        before = np.searchsorted(new.place, places)
-        found = new.place.take(before, mode="clip") == places
-        string[waiting[found]], inserted_in[waiting[found]] = new.string[before[found]], number
-        waiting, places = waiting[~found], (places - before)[~found]
-    return string, inserted_in
+    return (least + 1) * alike
+
+
+def _suffix_array(transform: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Follow each string through the finished transform, from its empty suffix to the whole."""
+    longer = np.empty(len(transform), np.int32)
+    longer[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
+    string, offset = np.empty(len(transform), np.int32), np.empty(len(transform), np.uint8)
+    going, places = np.argsort(-lengths, kind="stable"), np.arange(len(lengths))
+    left = lengths[going]
+    while len(going):
+        string[places], offset[places] = going, left
+        more = slice(np.count_nonzero(left))
+        going, places, left = going[more], longer[places[more]].astype(np.intp), left[more] - 1
+    return string, offset

@@ -49,20 +49,22 @@ def compare_in_buckets(
     note_type: np.dtype,
     emit: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns, Columns]],
     compare: Callable[[Columns], Columns],
+    forward: tuple[Callable[[Columns], Columns], np.dtype] | None = None,
 ) -> DataFrame:
     """Bring records with equal routes together, and return what they show as (doc_id, notes).
 
-    `emit` turns a chunk of `texts` into routes, records and finished notes, and `compare` turns a
-    bucket's records into notes. Notes have the columns `doc_id` and `note`. The result has one row
-    for each document with notes, whose number is bounded by its length.
+    `emit` turns a chunk of `texts`, in the order of their ids, into routes, records and finished
+    notes, and `compare` turns a bucket's records into notes. Notes have the columns `doc_id` and
+    `note`. With `forward`, a function and a type, those that arrive make further notes, which are
+    delivered in their place. The result has one row for each document with notes.
     """
     records_layout = np.dtype([*record_type.descr, ("bucket", "<i4")])
-    notes_layout = np.dtype([("doc_id", "<i8"), ("note", note_type), ("bucket", "<i4")])
+    notes_layout = _addressed(note_type)
     first_stride, *later_strides = _strides(n_buckets)
 
     def pack_notes(notes: Columns, origin: int) -> pa.RecordBatch:
         addressed = notes | {"bucket": ~_buckets(notes["doc_id"], n_buckets)}
-        return _pack(addressed, notes_layout, first_stride, origin)
+        return _pack(addressed, _addressed(notes["note"].dtype), first_stride, origin)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
@@ -72,40 +74,62 @@ def compare_in_buckets(
             yield _pack(addressed, records_layout, first_stride, origin)
             yield pack_notes(notes, origin)
 
-    def relay(address: int, packets: pa.Table, stride: int) -> pa.RecordBatch:
-        layout = notes_layout if address < 0 else records_layout
-        return _pack(_unpack(packets, layout), layout, stride, address)
-
     def judge(address: int, packets: pa.Table) -> pa.RecordBatch:
         if address < 0:
             return pack_notes(_unpack(packets, notes_layout), address)
         return pack_notes(compare(_unpack(packets, records_layout)), address)
 
-    def deliver(_: int, packets: pa.Table) -> pa.RecordBatch:
-        notes = _unpack(packets, notes_layout)
-        order, doc_ids, bounds = _runs(notes["doc_id"])
-        joined = binary_array(notes["note"][order], bounds)
-        return pa.record_batch({"doc_id": doc_ids, "notes": joined})
+    def pass_on(address: int, packets: pa.Table) -> pa.RecordBatch:
+        return pack_notes(forward[0](_unpack(packets, notes_layout)), address)
 
-    def travel(packets: DataFrame) -> DataFrame:
+    def travel(packets: DataFrame, notes: np.dtype) -> DataFrame:
         for stride in later_strides:
-            packets = _per_address(packets, partial(relay, stride=stride), _PACKETS)
+            relay = partial(_relay, records=records_layout, notes=notes, stride=stride)
+            packets = _per_address(packets, relay)
         return packets
 
     # Sorted input makes a task that is run again cut the same chunks and send the same packets.
     ordered = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
-    judged = _per_address(travel(ordered.mapInArrow(send, _PACKETS)), judge, _PACKETS)
-    return _per_address(travel(judged), deliver, "doc_id bigint, notes binary")
+    packets = _per_address(travel(ordered.mapInArrow(send, _PACKETS), notes_layout), judge)
+    last_layout = _addressed(forward[1]) if forward else notes_layout
+    if forward:
+        packets = _per_address(travel(packets, notes_layout), pass_on)
+    deliver = partial(_deliver, layout=last_layout)
+    return _per_address(travel(packets, last_layout), deliver, "doc_id bigint, notes binary")
+
+
+def notes_for(doc_ids: np.ndarray, note_type: np.dtype, *fields: np.ndarray | int) -> Columns:
+    notes = np.empty(len(doc_ids), note_type)
+    for name, values in zip(note_type.names, fields, strict=True):
+        notes[name] = values
+    return {"doc_id": doc_ids, "note": notes}
 
 
 def first_holders(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Number the distinct keys. Returns each row's number, and a row and the least id per key."""
-    number, distinct = pd.factorize(keys)
-    example = np.empty(len(distinct), np.int64)
-    example[number] = np.arange(len(number))
-    least = doc_ids[example]
+    """Number the distinct keys. Gives each row's number, and each key's first row and least id."""
+    number = pd.factorize(keys)[0]
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(number), prepend=-1) > 0)
+    least = doc_ids[first]
     np.minimum.at(least, number, doc_ids)
-    return number, example, least
+    return number, first, least
+
+
+def _addressed(note_type: np.dtype) -> np.dtype:
+    return np.dtype([("doc_id", "<i8"), ("note", note_type), ("bucket", "<i4")])
+
+
+def _relay(
+    address: int, packets: pa.Table, records: np.dtype, notes: np.dtype, stride: int
+) -> pa.RecordBatch:
+    layout = notes if address < 0 else records
+    return _pack(_unpack(packets, layout), layout, stride, address)
+
+
+def _deliver(_: int, packets: pa.Table, layout: np.dtype) -> pa.RecordBatch:
+    notes = _unpack(packets, layout)
+    order, doc_ids, bounds = _runs(notes["doc_id"])
+    joined = binary_array(notes["note"].take(order), bounds)
+    return pa.record_batch({"doc_id": doc_ids, "notes": joined})
 
 
 def _strides(n_buckets: int) -> list[int]:
@@ -115,7 +139,7 @@ def _strides(n_buckets: int) -> list[int]:
 
 
 def _per_address(
-    packets: DataFrame, handle: Callable[[int, pa.Table], pa.RecordBatch], schema: str
+    packets: DataFrame, handle: Callable[[int, pa.Table], pa.RecordBatch], schema: str = _PACKETS
 ) -> DataFrame:
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([handle(group["address"][0].as_py(), group)])
@@ -139,7 +163,7 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _pack(columns: Columns, layout: np.dtype, stride: int, origin: int) -> pa.RecordBatch:
     """One packet for each `stride` buckets, addressed to the one among them that `origin` picks."""
     order, addresses, bounds = _runs(columns["bucket"] // stride * stride + origin % stride)
-    fields = [columns[name][order].astype(layout[name].base, copy=False) for name in layout.names]
+    fields = [columns[n].astype(layout[n].base, copy=False).take(order, 0) for n in layout.names]
     compress = zstandard.ZstdCompressor(level=1).compress
     payloads = [
         compress(b"".join(field[start:end].tobytes() for field in fields))

@@ -1,17 +1,12 @@
 """Removing byte strings that an earlier document already holds, by sorting suffixes.
 
 Column-wise suffix sorting takes one round per symbol of the longest string, so it is given short
-overlapping fragments of the documents, dealt into many collections that are sorted independently:
-
-1. Each window of the length sought has an anchor, the least hash of the shorter strings inside
-   it. Neighbouring windows with one anchor make a fragment. Equal windows have equal anchors, so
-   a fragment whose anchor occurs in no other document cannot hold a repeat.
-2. All other fragments go to their anchor's collection. Under a crowded anchor, each window is a
-   fragment of its own and goes by its own hash, so no collection outgrows a task.
-3. A collection has one string for all equal fragments, held by the first of their documents. In
-   its suffix array, a run of long common prefixes is a set of equal windows, and all but those of
-   the run's first holder are repeats. A string alone under its anchor is in no run and is not
-   inserted.
+overlapping strings cut from the documents. `anchors` routes them into many collections such that
+equal windows always meet, and each collection is sorted on its own. In its suffix array, a run of
+long common prefixes is a set of equal windows, and all but those of its first document are repeats.
+
+Two kinds of large groups are combined beforehand: of identical texts only the first takes part,
+and under a hot anchor a chunk sends each different string once.
 """
 
 from __future__ import annotations
@@ -22,48 +17,53 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
-from trainframe.llm.column_bwt import MAX_STRING_LENGTH, suffixes_sharing_prefixes
+from trainframe.llm import anchors
+from trainframe.llm.column_bwt import MAX_STRING_LENGTH, sort_suffixes
 from trainframe.llm.corpus import SPANS, batch_of, chunks, id_and_text
-from trainframe.llm.hashing import Powers, RabinKarp, flat_bytes, mix, unroll
+from trainframe.llm.groups import differs, with_totals
+from trainframe.llm.hashing import RabinKarp, flat_bytes, unroll
 from trainframe.llm.intervals import covered_spans, cut_out
-from trainframe.llm.packets import Columns, bucket_count, compare_in_buckets, first_holders
+from trainframe.llm.packets import (
+    Columns,
+    bucket_count,
+    compare_in_buckets,
+    first_holders,
+    notes_for,
+)
 from trainframe.operators.distribution import arrow_schema
 from trainframe.workspace import shared_folder, store
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
-_MAX_FRAGMENT_WINDOWS = 22
-_MAX_CROWDED_ANCHORS = 2**20
-_TEXT_BYTES_PER_BUCKET = 8 * 2**20
-_FRAGMENTS_PER_COLLECTION = 2**17
-_HASHED_BYTES_AT_ONCE = 2**16
+_WINDOWS_PER_STRING = 64
+_ANCHORS_PER_COLLECTION = 2**17
 
-# Anchors are routed by their whole hash but named by half of it. Taking two for one does no harm.
-_ANCHOR = np.dtype([("anchor", "<u4"), ("doc_id", "<i8"), ("variants", "<u4"), ("shared", "?")])
-# One of an anchor's notes has the bit length of its number of different fragments, the others 0.
-_SHARED_ANCHOR = np.dtype([("anchor", "<u4"), ("variant_bits", "u1")])
-# Bit i of `windows` says that the fragment's window i is a repeat.
-_REPEAT = np.dtype([("fragment", "<u8"), ("windows", "<u4")])
+# `version` tells apart the texts of rows that share an id. Bit i of `windows` marks the window at
+# `start` + i as a repeat. A string that was not sent shares the fate of the one at `like`.
+_REPEAT = np.dtype([("version", "<u4"), ("start", "<u4"), ("like", "<u4"), ("windows", "<u8")])
+_ORIGIN = [("doc_id", "<i8"), ("version", "<u4"), ("start", "<u4"), ("route", "<u4")]
 
 
-class _Fragments(NamedTuple):
-    """Fragments in text order. `start` counts bytes within the text of `row`."""
+class _Strings(NamedTuple):
+    """`start` counts bytes within the text of `row`."""
 
     row: np.ndarray
     start: np.ndarray
     n_windows: np.ndarray
     route: np.ndarray
-    anchor: np.ndarray
+    is_hot: np.ndarray
     digest: np.ndarray
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 50, crowded_from: int = 2**15, scratch: str | None = None
+    docs: DataFrame,
+    min_length: int = 50,
+    limits: anchors.Limits = anchors.Limits(),
+    scratch: str | None = None,
 ) -> DataFrame:
     """Remove every byte covered by `min_length` bytes that also stand in a document of smaller id.
 
@@ -72,218 +72,142 @@ def remove_repeated_bytes(
     shorter than `min_length` stays whole. Rows that share an id never remove from each other, and
     a row without an id neither loses nor causes anything.
 
-    An anchor is crowded from `crowded_from` different fragments, rounded down to a power of two;
-    this changes no result. Tasks keep their sequential files under `scratch`, a URI that PyArrow
-    can open; by default that is the cluster's shared folder.
+    The `limits` balance the work and change no result. Tasks keep their sequential files under
+    `scratch`, a URI that PyArrow can open; by default that is the cluster's shared folder.
     """
-    if not 1 <= min_length <= MAX_STRING_LENGTH - _MAX_FRAGMENT_WINDOWS:
-        raise ValueError(f"min_length must be 1 to {MAX_STRING_LENGTH - _MAX_FRAGMENT_WINDOWS}")
+    if not 1 <= min_length <= MAX_STRING_LENGTH - _WINDOWS_PER_STRING:
+        raise ValueError(f"min_length must be 1 to {MAX_STRING_LENGTH - _WINDOWS_PER_STRING}")
     spark, texts = docs.sparkSession, id_and_text(docs)
     shared_folder(spark)
     scratch = scratch or spark.sparkContext.getCheckpointDir()
 
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_buckets = bucket_count(spark, n_bytes, _TEXT_BYTES_PER_BUCKET)
-    emit = partial(_distinct_anchors, width=min_length)
-    shared = compare_in_buckets(texts, n_buckets, _ANCHOR, _SHARED_ANCHOR, emit, _shared_anchors)
-    shared = store(shared, "shared-anchors")
-    crowded = spark.sparkContext.broadcast(_crowded_anchors(shared, crowded_from))
-
-    note_bytes = shared.agg(F.sum(F.octet_length("notes"))).first()[0]
-    longest = _longest_fragment(min_length)
+    texts, n_bytes = _mark_copies(texts)
+    originals = texts.where("NOT is_copy").drop("is_copy")
+    routes = store(anchors.route_shared_anchors(originals, n_bytes, min_length, limits), "routes")
+    route_bytes = routes.agg(F.sum(F.octet_length("notes"))).first()[0]
     repeats = compare_in_buckets(
-        texts.join(shared.hint("merge"), "doc_id"),
-        bucket_count(spark, note_bytes, _FRAGMENTS_PER_COLLECTION * _SHARED_ANCHOR.itemsize),
-        np.dtype([("doc_id", "<i8"), ("route", "<u4"), ("symbols", "u1", (longest,))]),
+        originals.join(routes.hint("merge"), "doc_id"),
+        bucket_count(spark, route_bytes, _ANCHORS_PER_COLLECTION * anchors.ROUTE.itemsize),
+        np.dtype([*_ORIGIN, ("symbols", "u1", (_longest_string(min_length),))]),
         _REPEAT,
-        partial(_distinct_fragments, width=min_length, crowded=crowded),
+        partial(_candidate_strings, width=min_length),
         partial(_repeats_in_collection, width=min_length, scratch=scratch),
     )
-    noted = texts.join(store(repeats, "repeated-fragments").hint("merge"), "doc_id", "left")
-    remove = partial(_remove, width=min_length, crowded=crowded, schema=arrow_schema(_RESULT))
+    noted = texts.join(store(repeats, "repeated-windows").hint("merge"), "doc_id", "left")
+    remove = partial(_remove, width=min_length, schema=arrow_schema(_RESULT))
     return noted.mapInArrow(remove, _RESULT)
 
 
-def _fragment_windows(width: int) -> int:
-    return min(_MAX_FRAGMENT_WINDOWS, width // 2 + 1)
-
-
-def _longest_fragment(width: int) -> int:
-    return width + _fragment_windows(width) - 1
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes plus one. UTF-8 has no byte 255, so this leaves 0 free to mark a fragment's end."""
-    data, bounds = flat_bytes(texts)
-    return data + 1, bounds
-
-
-def _fragments(chunk: pa.RecordBatch, width: int, crowded: np.ndarray) -> _Fragments:
-    """Cut a chunk's texts a few at a time, so that the hashes of their bytes stay in the cache."""
-    parts, first_row, powers = [], 0, Powers()
-    for few in chunks([chunk], _HASHED_BYTES_AT_ONCE):
-        part = _cut(few["text"], width, crowded, powers)
-        parts.append(part._replace(row=part.row + first_row))
-        first_row += len(few)
-    return _Fragments(*map(np.concatenate, zip(*parts)))
-
-
-def _cut(texts: pa.Array, width: int, crowded: np.ndarray, powers: Powers) -> _Fragments:
-    symbols, bounds = _symbols(texts)
-    reach, hashes = _fragment_windows(width), RabinKarp(symbols, powers)
-    anchors = _sliding_minimum(hashes.windows(width - reach + 1), reach)
-    limits = np.maximum(bounds[1:] - width + 1, bounds[:-1])
-    is_edge = np.zeros(len(symbols) + 1, bool)
-    is_edge[1 : max(len(anchors), 1)] = anchors[1:] != anchors[:-1]
-    is_edge[bounds] = is_edge[limits] = True
-    edges = np.flatnonzero(is_edge)
-    row = np.searchsorted(bounds, edges[:-1], "right") - 1
-    inside = np.flatnonzero(edges[:-1] < limits[row])
-    row, first, last = row[inside], edges[inside], edges[inside + 1]
-    route = mix(anchors[first])
-    anchor = route.astype(np.uint32)
-
-    step = np.where(_among(anchor, crowded), 1, reach)
-    run, place = unroll(-((first - last) // step))
-    start = first[run] + place * step[run]
-    n_windows = np.minimum(step[run], last[run] - start)
+def _mark_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """Add whether a text `is_copy` of one with a smaller id, and count the bytes of all."""
+    digest = F.sha2("text", 256)
+    digests = texts.select("doc_id", digest.alias("digest"), F.octet_length("text").alias("size"))
+    digests = store(digests, "digests")
+    groups = with_totals(digests, "digest", "doc_id", differs("doc_id"), first=F.min("doc_id"))
+    later = groups.where("doc_id > first").groupBy("doc_id")
+    copies = store(later.agg(F.collect_set("digest").alias("copied")), "copies")
+    is_copy = F.array_contains("copied", digest).eqNullSafe(True).alias("is_copy")
+    marked = texts.join(copies.hint("merge"), "doc_id", "left").select("doc_id", "text", is_copy)
+    return marked, digests.agg(F.sum("size")).first()[0] or 0
+
+
+def _longest_string(width: int) -> int:
+    return width + _WINDOWS_PER_STRING - 1
+
+
+def _cut(few: pa.RecordBatch, hashes: RabinKarp, bounds: np.ndarray, width: int) -> _Strings:
+    """Join neighbouring windows that have one route, and cut such stretches into strings."""
+    runs = anchors.anchor_runs(hashes, bounds, width)
+    route = anchors.routes_of(runs.anchor, few["notes"])
+    shared = np.flatnonzero(route != anchors.UNSHARED)
+    row, first, end, anchor, route = (column[shared] for column in (*runs, route))
+    is_hot = route <= anchors.CROWDED
+    follows = (route == np.roll(route, 1)) & (first == np.roll(end, 1)) & (row == np.roll(row, 1))
+    opens = np.flatnonzero(is_hot | ~follows)
+    sizes = np.add.reduceat(end - first, opens)
+    step = np.where(route[opens] == anchors.CROWDED, 1, _WINDOWS_PER_STRING)
+
+    stretch, place = unroll(-(-sizes // step))
+    run, skipped = opens[stretch], place * step[stretch]
+    start, n_windows = first[run] + skipped, np.minimum(step[stretch], sizes[stretch] - skipped)
     digest = hashes.spans(start, start + n_windows + width - 1)
-    row = row[run]
-    return _Fragments(row, start - bounds[row], n_windows, route[run], anchor[run], digest)
-
-
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
-    if not len(ascending):
-        return np.zeros(len(values), bool)
-    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
-
-
-def _notes(doc_ids: np.ndarray, layout: np.dtype, *fields: np.ndarray | int) -> Columns:
-    notes = np.empty(len(doc_ids), layout)
-    for name, values in zip(layout.names, fields, strict=True):
-        notes[name] = values
-    return {"doc_id": doc_ids, "note": notes}
-
-
-def _distinct_anchors(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
-    fragments = _fragments(chunk, width, np.zeros(0, np.uint32))
-    doc_ids = chunk["doc_id"].to_numpy()[fragments.row]
-    number, example, least = first_holders(fragments.route, doc_ids)
-    unlike = np.flatnonzero(fragments.digest != fragments.digest[example][number])
-    further = unlike[first_holders(fragments.digest[unlike], doc_ids[unlike])[1]]
-    later = doc_ids > least[number]
-    records = {
-        "anchor": fragments.anchor[example],
-        "doc_id": least,
-        "variants": 1 + np.bincount(number[further], minlength=len(least)),
-        "shared": np.bincount(number[later], minlength=len(least)) > 0,
-    }
-    notes = _notes(doc_ids[later], _SHARED_ANCHOR, fragments.anchor[later], 0)
-    return fragments.route[example], records, notes
-
-
-def _shared_anchors(records: Columns) -> Columns:
-    anchors, doc_ids = records["anchor"], records["doc_id"]
-    number, example, least = first_holders(anchors, doc_ids)
-    shared = np.bincount(number, records["shared"] | (doc_ids > least[number]))[number] > 0
-    bits = np.zeros(len(number), np.uint8)
-    bits[example] = np.frexp(np.bincount(number, records["variants"]))[1]
-    return _notes(doc_ids[shared], _SHARED_ANCHOR, anchors[shared], bits[shared])
-
-
-def _crowded_anchors(shared: DataFrame, crowded_from: int) -> np.ndarray:
-    """The most crowded anchors in ascending order; 4 MiB at most."""
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            notes = flat_bytes(batch["notes"])[0].view(_SHARED_ANCHOR)
-            notes = notes[notes["variant_bits"] >= crowded_from.bit_length()]
-            yield pa.record_batch({n: notes[n].astype(np.int64) for n in _SHARED_ANCHOR.names})
-
-    crowded = shared.select("notes").mapInArrow(select, "anchor bigint, variant_bits bigint")
-    most = crowded.orderBy(F.desc("variant_bits"), "anchor").limit(_MAX_CROWDED_ANCHORS)
-    return np.sort(most.toArrow()["anchor"].to_numpy().astype(np.uint32))
-
-
-def _distinct_fragments(
-    chunk: pa.RecordBatch, width: int, crowded: Broadcast
-) -> tuple[np.ndarray, Columns, Columns]:
-    """The fragments with a shared anchor, each as its symbols from last to first."""
-    fragments = _fragments(chunk, width, crowded.value)
-    shared = flat_bytes(chunk["notes"])[0].view(_SHARED_ANCHOR)["anchor"].copy()
-    wanted = np.flatnonzero(pc.is_in(fragments.anchor, pa.array(shared)))
-    row, start, n_windows, route, anchor, digest = (column[wanted] for column in fragments)
-    doc_ids = chunk["doc_id"].to_numpy()[row]
-    number, example, least = first_holders(digest, doc_ids)
-    later = doc_ids > least[number]
-    notes = _notes(doc_ids[later], _REPEAT, digest[later], (1 << n_windows[later]) - 1)
-
-    symbols, bounds = _symbols(chunk["text"])
-    longest, lengths = _longest_fragment(width), n_windows[example] + width - 1
-    backwards = np.concatenate([symbols[::-1], np.zeros(longest, np.uint8)])
-    ends = bounds[row[example]] + start[example] + lengths
-    strings = sliding_window_view(backwards, longest)[len(symbols) - ends]
+    kinds = [route[run] == anchors.HOT, route[run] == anchors.CROWDED]
+    way = np.select(kinds, [anchor[run], digest], route[run])
+    return _Strings(row[run], start - bounds[row[run]], n_windows, way, is_hot[run], digest)
+
+
+def _candidate_strings(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
+    strings = anchors.map_hashed(chunk, partial(_cut, width=width))
+    data, bounds = flat_bytes(chunk["text"])
+    versions = np.array([xxh32_intdigest(data[a:b]) for a, b in zip(bounds, bounds[1:])])
+    doc_ids, versions = chunk["doc_id"].to_numpy()[strings.row], versions[strings.row]
+
+    hot, model = np.flatnonzero(strings.is_hot), np.arange(len(doc_ids))
+    number, first, _ = first_holders(strings.digest[hot], doc_ids[hot])
+    model[hot] = hot[first[number]]
+    sent = model == np.arange(len(doc_ids))
+    every_window = ~np.uint64(0) >> (_WINDOWS_PER_STRING - strings.n_windows).astype(np.uint64)
+    is_later = doc_ids > doc_ids[model]
+    like = np.where(is_later, strings.start, strings.start[model])
+    fields = versions, strings.start, like, every_window * is_later
+    notes = notes_for(doc_ids[~sent], _REPEAT, *[field[~sent] for field in fields])
+
+    lengths = strings.n_windows[sent] + width - 1
+    ends = bounds[strings.row[sent]] + strings.start[sent] + lengths
+    origin = doc_ids, versions, strings.start, strings.route
+    records = {name: column[sent] for (name, _), column in zip(_ORIGIN, origin)}
+    records["symbols"] = _backwards(data, ends, lengths, _longest_string(width))
+    return strings.route[sent], records, notes
+
+
+def _backwards(data: np.ndarray, ends: np.ndarray, lengths: np.ndarray, longest: int) -> np.ndarray:
+    """Strings from last byte to first. UTF-8 has no byte 255, so adding 1 frees 0 for the end."""
+    symbols = np.concatenate([data[::-1] + 1, np.zeros(longest, np.uint8)])
+    strings = sliding_window_view(symbols, longest)[len(data) - ends]
     strings *= np.tri(longest + 1, longest, -1, np.uint8)[lengths]
-    routes = np.where(_among(anchor[example], crowded.value), digest[example], route[example])
-    return routes, {"doc_id": least, "route": routes >> 32, "symbols": strings}, notes
+    return strings
 
 
 def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Columns:
-    doc_ids, longest = records["doc_id"], _longest_fragment(width)
-    whole = records["symbols"].view(f"S{longest}").ravel().astype(object)
-    number, example, least = first_holders(whole, doc_ids)
-    strings = records["symbols"][example]
-    lengths = np.count_nonzero(strings, axis=1)
-    route, _, _ = first_holders(records["route"][example], least)
-    inserted = np.flatnonzero(np.bincount(route)[route] > 1)
-    string, suffix_length, run = suffixes_sharing_prefixes(strings[inserted], width, scratch)
-    string = inserted[string]
-
-    first_of_run = np.full(len(run), np.iinfo(np.int64).max)
-    np.minimum.at(first_of_run, run, least[string])
-    first_holder = np.tile(least, (_fragment_windows(width), 1))
-    first_holder[lengths[string] - suffix_length, string] = first_of_run[run]
-    windows = sum((doc_ids > first[number]) << place for place, first in enumerate(first_holder))
-    windows &= (1 << (lengths[number] - width + 1)) - 1
-    ends = np.arange(1, len(strings) + 1) * longest
-    digests = RabinKarp(strings[:, ::-1].ravel()).spans(ends - lengths, ends)
+    # A route that only one document takes has nothing to compare.
+    route, _, least = first_holders(records["route"], records["doc_id"])
+    contested = np.bincount(route, records["doc_id"] > least[route])[route] > 0
+    names = "doc_id", "version", "start", "symbols"
+    doc_ids, versions, starts, strings = (records[name][contested] for name in names)
+    string, offset, common = sort_suffixes(strings, scratch)
+
+    opens, holder = np.flatnonzero(common < width), doc_ids.take(string)
+    first_of_run = np.minimum.reduceat(holder, opens)
+    repeats = np.flatnonzero(holder > np.repeat(first_of_run, np.diff(opens, append=len(holder))))
+    windows = np.zeros(len(strings), np.uint64)
+    np.add.at(windows, string[repeats], np.uint64(1) << offset[repeats])
     found = np.flatnonzero(windows)
-    return _notes(doc_ids[found], _REPEAT, digests[number[found]], windows[found])
+    fields = versions, starts, starts, windows
+    return notes_for(doc_ids[found], _REPEAT, *[field[found] for field in fields])
 
 
 def _remove(
-    batches: Iterator[pa.RecordBatch], width: int, crowded: Broadcast, schema: pa.Schema
+    batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        starts = _repeated_windows(chunk.filter(chunk["notes"].is_valid()), width, crowded.value)
         results = []
         for row in chunk.to_pylist():
             data = row["text"].encode()
-            spans = covered_spans(next(starts), width) if row["notes"] else []
+            spans = covered_spans(_repeats(data, row["notes"]), width) if row["notes"] else []
+            if row["is_copy"] and len(data) >= width:
+                spans = [(0, len(data))]
             kept = cut_out(data, spans)
             results.append((row["doc_id"], len(data), len(data) - len(kept), spans, kept))
         yield batch_of(results, schema)
 
 
-def _repeated_windows(
-    noted: pa.RecordBatch, width: int, crowded: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each text, where the windows start that its notes call repeats."""
-    fragments = _fragments(noted, width, crowded)
-    bounds = np.searchsorted(fragments.row, np.arange(len(noted) + 1))
-    bits = 1 << np.arange(_fragment_windows(width), dtype=np.uint32)
-    for packed, first, last in zip(noted["notes"].to_pylist(), bounds, bounds[1:]):
-        notes, digests = np.frombuffer(packed, _REPEAT), fragments.digest[first:last]
-        order = np.argsort(notes["fragment"])
-        nearest = order.take(np.searchsorted(notes["fragment"][order], digests), mode="clip")
-        found = np.flatnonzero(notes["fragment"][nearest] == digests)
-        fragment, place = np.nonzero(notes["windows"][nearest[found], None] & bits)
-        yield fragments.start[first + found[fragment]] + place
+def _repeats(data: bytes, packed: bytes) -> np.ndarray:
+    """Where the windows start that a text's notes call repeats, in ascending order."""
+    notes = np.frombuffer(packed, _REPEAT)
+    notes = notes[notes["version"] == xxh32_intdigest(data)]
+    starts, which = np.unique(notes["start"], return_index=True)
+    like = notes["like"][which]
+    model = np.searchsorted(starts, like)
+    windows = notes["windows"][which][model] * (starts[model] == like)
+    marked = np.flatnonzero(np.unpackbits(windows.view(np.uint8), bitorder="little"))
+    return starts[marked // _WINDOWS_PER_STRING] + marked % _WINDOWS_PER_STRING
