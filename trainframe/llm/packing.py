@@ -37,7 +37,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for chunk in chunks(batches, 2**22):
+        for chunk in chunks(batches):
             encoder = encoder or WordCachingEncoder(definition.value)
             ids, bounds = encoder.encode(chunk["text"])
             totals = np.diff(bounds) + 1
@@ -53,6 +53,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                     "ids": binary_array(ended, bounds_of(lengths)),
                 }
             )
+        # The worker lives on, so give the tokenizer's memory back to the system.
+        del encoder
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     return id_and_text(docs).mapInArrow(cut, _PIECES)
 

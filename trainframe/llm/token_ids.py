@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from tokenizers.models import BPE
 
 from trainframe.llm.hashing import binary_array, bounds_of, flat_bytes
 
-_CACHE_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 16
+_CACHE_BYTES = 6 * 2**20
+_WORDS_PER_CALL = 64
 _LATIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 # A byte-level vocabulary writes each byte as one character: the visible ones of Latin-1 as
@@ -45,9 +46,8 @@ class WordCachingEncoder:
         added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
         stops = set(string.punctuation) - {"'", *added}
         self._stops = bytes(chr(byte) in stops for byte in range(256))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
         self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,9 +89,9 @@ class WordCachingEncoder:
         spelled = _SPELLING[data].tobytes().decode("utf-16-le")
         starts = bounds[::_WORDS_PER_CALL].tolist()
         calls = [spelled[start:end] for start, end in zip(starts, [*starts[1:], len(data)])]
-        found = self._bare_model.encode_batch_fast(calls)
-        ids = np.array([token for encoding in found for token in encoding.ids], np.uint32)
-        token_bounds = bounds_of(self._token_bytes[ids])
+        found = (self._bare_model.encode_batch_fast([call])[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        token_bounds = bounds_of(self._token_bytes.take(ids, mode="clip"))
         first_token = np.searchsorted(token_bounds, bounds)
         if not np.array_equal(token_bounds.take(first_token, mode="clip"), bounds):
             return self._encode_each(words)
