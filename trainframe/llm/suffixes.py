@@ -174,15 +174,19 @@ def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Column
     contested = np.bincount(route, records["doc_id"] > least[route])[route] > 0
     names = "doc_id", "version", "start", "symbols"
     doc_ids, versions, starts, strings = (records[name][contested] for name in names)
-    string, offset, common = sort_suffixes(strings, scratch)
+    # The holders of a string after its first all fare alike, so one of them stands for the others.
+    whole = strings.view(f"S{_longest_string(width)}").ravel().astype(object)
+    content, _, least = first_holders(whole, doc_ids)
+    case, inserted, _ = first_holders(2 * content + (doc_ids > least[content]), doc_ids)
+    string, offset, common = sort_suffixes(strings[inserted], scratch)
 
-    opens, holder = np.flatnonzero(common < width), doc_ids.take(string)
+    opens, holder = np.flatnonzero(common < width), doc_ids[inserted].take(string)
     first_of_run = np.minimum.reduceat(holder, opens)
     repeats = np.flatnonzero(holder > np.repeat(first_of_run, np.diff(opens, append=len(holder))))
-    windows = np.zeros(len(strings), np.uint64)
+    windows = np.zeros(len(inserted), np.uint64)
     np.add.at(windows, string[repeats], np.uint64(1) << offset[repeats])
-    found = np.flatnonzero(windows)
-    fields = versions, starts, starts, windows
+    found = np.flatnonzero(windows[case])
+    fields = versions, starts, starts, windows[case]
     return notes_for(doc_ids[found], _REPEAT, *[field[found] for field in fields])
 
 
