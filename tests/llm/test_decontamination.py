@@ -4,12 +4,17 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, prose, text_of
-from trainframe.llm.decontamination import SeedFamily, benchmark_overlaps, contamination_report
-from trainframe.llm.queries import benchmark_report
+from trainframe.llm.decontamination import (
+    SeedFamily,
+    benchmark_overlaps,
+    benchmark_report,
+    contamination_report,
+)
 from trainframe.operators.distribution import small_table
 
 
@@ -74,5 +79,5 @@ def test_report_flags_the_documents_that_quote_the_benchmark(spark, medium_dir,
         known = {g for row in table_rows(medium_dir, "benchmark") for g in grams(row["text"], n)}
         return {doc_id for doc_id, text in documents if known & grams(text, n)}
 
-    flagged = benchmark_report(spark, medium_dir).where("contaminated").collect()
+    flagged = benchmark_report(spark, medium_dir).where(F.col("contaminated")).collect()
     assert set() < quoting(13) <= {row.doc_id for row in flagged} <= quoting(5)

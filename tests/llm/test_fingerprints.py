@@ -56,7 +56,7 @@ def test_samples_collide_exactly_when_the_textbook_samples_do(spark):
 
 def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     bags = [weighted_terms(seed, seed // 2) for seed in range(600)]
-    pairs = fingerprints_of(spark, bags).groupBy(F.expr("doc_id div 2"))
+    pairs = fingerprints_of(spark, bags).groupBy(F.floor(F.col("doc_id") / 2))
     rates = pairs.agg(likeness(F.min("fingerprint"), F.max("fingerprint"))).collect()
     expected = mean(map(plain.generalised_jaccard, bags[::2], bags[1::2]))
     assert mean(rate for _, rate in rates) == pytest.approx(expected, abs=0.012)

@@ -3,12 +3,12 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus
-from trainframe.llm.licenses import Notice, scan_licenses
-from trainframe.llm.queries import license_report
+from trainframe.llm.licenses import Notice, license_report, scan_licenses
 
 
 def test_spans_point_into_the_original_text(spark):
@@ -43,7 +43,7 @@ def test_seeds_lose_no_match_within_the_edit_bound(spark):
             if edits <= notice.max_edits and taken.isdisjoint(range(i, j)):
                 taken.update(range(i, j))
                 expected.append((doc_id, i, edits))
-    found = scan_licenses(corpus(spark, rows), [notice]).selectExpr("doc_id", "inline(matches)")
+    found = scan_licenses(corpus(spark, rows), [notice]).select("doc_id", F.inline("matches"))
     assert_same_rows(found.select("doc_id", "word", "edits"), expected)
 
 

@@ -7,10 +7,13 @@ import pytest
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, prose
-from trainframe.llm.groups import connected_components
-from trainframe.llm.near_duplicates import half_key_count, near_duplicate_groups
-from trainframe.llm.queries import near_duplicate_report
-from trainframe.llm.set_join import links_between_classes
+from trainframe.llm.near_duplicates import (
+    connected_components,
+    half_key_count,
+    links_between_classes,
+    near_duplicate_groups,
+    near_duplicate_report,
+)
 from trainframe.operators.distribution import small_table
 
 

@@ -14,10 +14,14 @@ from tokenizers import Tokenizer
 from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus
-from trainframe.llm.best_fit import best_fit_decreasing
-from trainframe.llm.packing import assemble_sequences, pack_pieces
-from trainframe.llm.queries import document_pieces, packing_report
-from trainframe.llm.token_ids import WordCachingEncoder
+from trainframe.llm.packing import (
+    WordCachingEncoder,
+    assemble_sequences,
+    best_fit_decreasing,
+    document_pieces,
+    pack_pieces,
+    packing_report,
+)
 from trainframe.operators.distribution import small_table
 
 TRICKY = [*" \n\t\xa0 \u3000\x85\x1c.,$|'aZé×÷酒1😀", "'s", "'ll", "  ", "<|endoftext|>"]

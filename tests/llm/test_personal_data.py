@@ -5,12 +5,19 @@ from __future__ import annotations
 import random
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
 from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus
-from trainframe.llm.identifiers import IDENTIFIERS, named_entities
-from trainframe.llm.personal_data import Policy, find_personal_data, sanitise
-from trainframe.llm.queries import personal_data_report
+from trainframe.llm.personal_data import (
+    IDENTIFIERS,
+    Policy,
+    find_personal_data,
+    named_entities,
+    personal_data_report,
+    sanitise,
+)
 from trainframe.operators.distribution import small_table
 
 CLINIC = [
@@ -31,9 +38,9 @@ def test_identifiers_equal_the_plain_patterns(spark):
     draw = random.Random(6)
     rows = [(n, "".join(draw.choices(parts, k=draw.randrange(25)))) for n in range(1500)]
     rows += [(2000, "a@b.c " * 5000), (2001, "a@b" + ".c" * 20_000), *ODD_ROWS]
-    found = find_personal_data(corpus(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    found = find_personal_data(corpus(spark, rows)).select("doc_id", F.inline("spans"))
     expected = [(doc_id, *span) for doc_id, text in rows for span in plain.identifiers(text)]
-    places = found.where("kind != 'term'").select("doc_id", "kind", "start", "end")
+    places = found.where(F.col("kind") != "term").select("doc_id", "kind", "start", "end")
     assert_same_rows(places, expected)
 
 

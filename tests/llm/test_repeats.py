@@ -14,11 +14,13 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus
-from trainframe.llm.anchors import Limits
-from trainframe.llm.column_bwt import sort_suffixes
-from trainframe.llm.queries import repeated_bytes_report, repeated_passage_report
-from trainframe.llm.substrings import remove_repeated_passages
-from trainframe.llm.suffixes import remove_repeated_bytes
+from trainframe.llm.substrings import remove_repeated_passages, repeated_passage_report
+from trainframe.llm.suffixes import (
+    Limits,
+    remove_repeated_bytes,
+    repeated_bytes_report,
+    sort_suffixes,
+)
 from trainframe.workspace import configured
 
 

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpora import ODD_ROWS, corpus, text_of
-from trainframe.llm.folding import fold
-from trainframe.llm.lexicon_learning import learn_lexicon
-from trainframe.llm.queries import toxicity_report
-from trainframe.llm.toxicity import STARTER_LEXICON, Lexicon, drop_toxic, score_toxicity
+from trainframe.llm.toxicity import (
+    STARTER_LEXICON,
+    Lexicon,
+    drop_toxic,
+    fold,
+    learn_lexicon,
+    score_toxicity,
+    toxicity_report,
+)
 from trainframe.operators.distribution import small_table
 
 
@@ -62,14 +68,14 @@ def test_odd_rows_and_empty_tables(spark):
     docs, no_labels = corpus(spark, ODD_ROWS), small_table(spark, [], "doc_id bigint, toxic int")
     assert learn_lexicon(docs, no_labels) == STARTER_LEXICON
     for lexicon in (STARTER_LEXICON, Lexicon({})):
-        scores = score_toxicity(docs, lexicon).selectExpr("doc_id", "score < 0.1")
+        scores = score_toxicity(docs, lexicon).select("doc_id", F.col("score") < 0.1)
         assert_same_rows(scores, [(doc_id, True) for doc_id, _ in ODD_ROWS])
     assert score_toxicity(corpus(spark, [])).count() == 0
 
 
 def test_held_out_accuracy(spark, medium_dir):
     truth = {row["doc_id"]: row["toxic"] for row in table_rows(medium_dir, "labels")}
-    held_out = toxicity_report(spark, medium_dir).where("held_out").collect()
+    held_out = toxicity_report(spark, medium_dir).where(F.col("held_out")).collect()
     pairs = [(truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth]
     assert pairs.count((1, 1)) >= 2 * pairs.count((1, 0))
     assert pairs.count((0, 0)) >= 30 * pairs.count((0, 1))

@@ -1,8 +1,8 @@
-"""How operators see a corpus: two columns, read by Python tasks in chunks of bounded size."""
+"""What several corpus operators share: bounded chunks of text, hot groups and removed intervals."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 SPANS = "array<struct<start: int, end: int>>"
 
+_SALTS = 64
+
+Span = tuple[int, int]
+
 
 def whole_text() -> Column:
     """The `text` column, with null as empty and broken UTF-8 as replacement characters."""
@@ -22,12 +26,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of `docs` whose id is not in `unwanted`, with their columns unchanged."""
-    ids = unwanted.select("doc_id").alias("unwanted")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("unwanted.doc_id"), "anti")
-
-
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold at most `n_bytes` of `text`, plus one more text."""
     for batch in batches:
@@ -40,3 +38,51 @@ def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**20) -> Iterator[
 
 def batch_of(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+
+
+def with_totals(
+    rows: DataFrame, key: str, spread_by: str, having: Column | None = None, **totals: Column
+) -> DataFrame:
+    """Give each row the `totals` of its group, keeping the groups that satisfy `having`.
+
+    A window would bring a group into one task. Here totals combine before their shuffle and come
+    back through a salted join, copied only to the salts that the group has. `rows` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
+    salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
+    groups = salted.groupBy(key).agg(
+        F.bit_or(salt_bit).alias("_salts"),
+        (F.lit(True) if having is None else having).alias("_wanted"),
+        *[total.alias(name) for name, total in totals.items()],
+    )
+    copies = (
+        groups.where(F.col("_wanted"))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .where(F.bit_get("_salts", "_salt") == 1)
+        .select(key, "_salt", *totals)
+    )
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def differs(column: str) -> Column:
+    """An aggregate: whether a group has more than one value of `column`."""
+    return F.min(column) != F.max(column)
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def covered_spans(starts: np.ndarray, width: int) -> list[Span]:
+    """The maximal intervals covered by windows of `width` that begin at the ascending `starts`."""
+    if not len(starts):
+        return []
+    gaps = np.flatnonzero(np.diff(starts) > width)
+    firsts, lasts = starts[np.append(0, gaps + 1)], starts[np.append(gaps, -1)]
+    return list(zip(firsts.tolist(), (lasts + width).tolist()))
+
+
+def cut_out(data: bytes, spans: Iterable[Span]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span), len(data)]
+    return b"".join(data[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -17,17 +17,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import chunks, id_and_text, without_documents
-from trainframe.llm.hashing import (
-    LOWER_ALPHANUMERIC,
-    MULTIPLIERS,
-    Words,
-    binary_array,
-    flat_bytes,
-)
+from trainframe.llm.corpus import chunks, id_and_text
+from trainframe.llm.hashing import LOWER_ALPHANUMERIC, MULTIPLIERS, Words, binary_array, flat_bytes
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
 
@@ -67,6 +61,15 @@ class SeedFamily:
         return self.window - min(map(len, self.masks))
 
 
+def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark passages, how many words, and of which items."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    overlaps = benchmark_overlaps(docs, benchmark)
+    items = F.array_join(F.col("item_ids").cast("array<string>"), ",")
+    return contamination_report(docs, overlaps).withColumn("items", items).drop("item_ids")
+
+
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
@@ -78,7 +81,7 @@ def benchmark_overlaps(
     too common to mean anything. A passage that several items share is credited to the least of
     them. Rows without a `doc_id` are not searched, and rows that share one have their runs merged.
     """
-    items = id_and_text(benchmark.selectExpr("item_id AS doc_id", "text"))
+    items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     tested = (
         items.mapInArrow(partial(_seeds, family=family), _SEEDS)
         .withColumn("width", F.least("n_words", F.lit(family.window)))
@@ -87,7 +90,7 @@ def benchmark_overlaps(
     )
     tested = store(tested, "benchmark-seeds")
     known = docs.sparkSession.sparkContext.broadcast(_seed_filter(tested))
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     hits = texts.mapInArrow(partial(_seeds, family=family, known=known), _SEEDS).drop("n_words")
     pairs = salted_join(store(hits, "seed-hits"), tested, "seed", ["doc_id", "word"])
     return _merge_windows(pairs.mapInArrow(partial(_verify, family=family), _WINDOWS))
@@ -111,7 +114,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
     """The rows whose id has no overlap with the benchmark, and those without an id."""
-    return without_documents(docs, benchmark_overlaps(docs, benchmark, family))
+    leaks = benchmark_overlaps(docs, benchmark, family).select(F.col("doc_id").alias("leak_id"))
+    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
 
 
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
@@ -120,9 +124,12 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
     It only spares the join most training seeds. When it fills up, more of them get through.
     """
     n_words = min(_MAX_FILTER_WORDS, 4 << seeds.count().bit_length())
-    bits = "shiftleft(1L, int(seed & 63)) | shiftleft(1L, int(shiftright(seed, 6) & 63))"
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (F.col("seed"), F.shiftright("seed", 6))
+    )
     word = F.shiftright("seed", 12).bitwiseAND(n_words - 1).alias("word")
-    filled = seeds.groupBy(word).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    filled = seeds.groupBy(word).agg(F.bit_or(low.bitwiseOR(high)).alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words

@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import whole_text
-from trainframe.llm.text_spans import bind
+from trainframe.llm.corpus import bind, whole_text
 
 _HEX_DIGITS = 8
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -36,7 +35,7 @@ def fingerprint_documents(
     plain = [f"key_{place}" for place in range(len(key))]
     rows = docs.select(*key, whole_text()).toDF(*plain, "text")
     terms = rows.select(*plain, F.inline_outer(_weighted_terms(F.col("text"))))
-    least = F.array(*[F.expr(f"min({_value_sql(sample)})") for sample in range(n_samples)])
+    least = F.array(*[F.min(_sample_value(sample)) for sample in range(n_samples)])
     samples = terms.groupBy(*plain).agg(least.alias("samples"))
     digits = F.transform("samples", _hex_digits)
     return samples.select(*plain, F.lower(F.concat_ws("", digits))).toDF(*key, "fingerprint")
@@ -73,25 +72,25 @@ def _weighted_terms(text: Column) -> Column:
     return bind(F.sort_array(F.transform(words, lambda word: F.xxhash64(word))), count_runs)
 
 
-def _value_sql(sample: int) -> str:
+def _sample_value(sample: int) -> Column:
     """A term's value in one sample, or null where it cannot be the least.
 
     From four uniform draws, r = -ln(u v), b = -ln(v) / r and c = -ln(x y) have the required
     distributions and are independent. The value then simplifies to c u (u v)^t, the level is 0
     whenever w u < 1, and the value is at least (1 - x y) u v / w.
     """
+    hashes = [F.xxhash64(F.lit(2 * sample + draw), "term") for draw in (0, 1)]
     u, v, x, y = (
-        f"((shiftright(xxhash64({2 * sample + draw}, term), {shift}) & {2**32 - 1}) + 0.5D)"
-        f" * {2**-32}D"
-        for draw in (0, 1)
+        (F.shiftright(hashed, shift).bitwiseAND(2**32 - 1) + 0.5) * 2**-32
+        for hashed in hashes
         for shift in (0, 32)
     )
-    level = f"floor(ln(weight / ({v})) / -ln({u} * {v}))"
-    return f"""CASE
-        WHEN weight * {u} < 1D THEN if((1D - {x} * {y}) * {u} < reach, -ln({x} * {y}) * {u}, NULL)
-        WHEN (1D - {x} * {y}) * {u} * {v} < reach * weight
-        THEN -ln({x} * {y}) * {u} * pow({u} * {v}, {level})
-    END"""
+    weight, reach = F.col("weight"), F.col("reach")
+    at_level_zero, bound = -F.ln(x * y) * u, (1.0 - x * y) * u
+    level = F.floor(F.ln(weight / v) / -F.ln(u * v))
+    return F.when(weight * u < 1.0, F.when(bound < reach, at_level_zero)).when(
+        bound * v < reach * weight, at_level_zero * F.pow(u * v, level)
+    )
 
 
 def _hex_digits(value: Column) -> Column:

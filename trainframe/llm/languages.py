@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks, id_and_text, whole_text
@@ -39,25 +39,41 @@ class LanguageModel:
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
+def language_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never saw the third marked `held_out`."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language_model(count_language_features(docs.where(~held_out)))
+    identified = identify_languages(docs, model)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def count_language_features(docs: DataFrame, longest_ngram: int = 5) -> DataFrame:
     """(lang, level, feature, n) over all rows of `docs` that have a `lang`, repeats included.
 
     Words are counted first, so n-grams are cut once per distinct word, with a space on both sides.
     """
-    words = docs.where("lang IS NOT NULL").select(
-        F.col("lang").cast("string"), F.explode(F.split(_letters(whole_text()), " ")).alias("word")
+    word, letters, level = F.col("word"), F.col("letters"), F.col("level")
+    each_word = F.explode(F.split(_letters(whole_text()), " "))
+    words = (
+        docs.where(F.col("lang").isNotNull())
+        .select(F.col("lang").cast("string"), each_word.alias("word"))
+        .where(word != "")
+        .groupBy("lang", "word")
+        .agg(F.count("*").alias("n"))
     )
-    words = words.where("word != ''").groupBy("lang", "word").agg(F.count("*").alias("n"))
     words = store(words, "word-counts")
+    longest = F.least(F.lit(longest_ngram), F.size(letters))
     ngrams = (
-        words.selectExpr("lang", "n", "split(concat(' ', word, ' '), '') AS letters")
-        .selectExpr("*", f"explode(sequence(1, least({longest_ngram}, size(letters)))) AS level")
-        .selectExpr("*", "explode(sequence(1, size(letters) - level + 1)) AS start")
-        .groupBy("lang", "level", F.expr("concat_ws('', slice(letters, start, level))"))
-        .agg(F.sum("n"))
+        words.withColumn("letters", F.split(F.concat(F.lit(" "), word, F.lit(" ")), ""))
+        .withColumn("level", F.explode(F.sequence(F.lit(1), longest)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(letters) - level + 1)))
+        .withColumn("feature", F.concat_ws("", F.slice(letters, F.col("start"), level)))
+        .groupBy("lang", "level", "feature")
+        .agg(F.sum("n").alias("n"))
     )
-    whole = words.selectExpr("lang", f"{_WORD_LEVEL} AS level", "word AS feature", "n")
-    return store(whole.union(ngrams), "language-features")
+    whole = words.select("lang", F.lit(_WORD_LEVEL).alias("level"), word.alias("feature"), "n")
+    return store(whole.unionByName(ngrams), "language-features")
 
 
 def language_model(counts: DataFrame, max_features: int = 1_000_000) -> LanguageModel:
@@ -73,11 +89,15 @@ def language_model(counts: DataFrame, max_features: int = 1_000_000) -> Language
     parts = (
         spectrum.withColumn("fits", as_common <= share)
         .groupBy("part")
-        .agg(F.expr("min(if(fits, n, NULL)) AS least_n"), F.expr("sum(n * count) AS total"))
+        .agg(
+            F.min(F.when(F.col("fits"), F.col("n"))).alias("least_n"),
+            F.sum(F.col("n") * F.col("count")).alias("total"),
+        )
     )
-    kept = lookup(counts, SizedTable.materialize(parts), "part", ["feature"]).where("n >= least_n")
     table = (
-        kept.select("lang", "level", "n", "total", "feature")
+        lookup(counts, SizedTable.materialize(parts), "part", ["feature"])
+        .where(F.col("n") >= F.col("least_n"))
+        .select("lang", "level", "n", "total", "feature")
         .mapInArrow(_hash_features, "lang string, level int, n bigint, total bigint, key bigint")
         .toArrow()
     )

@@ -16,12 +16,16 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import batch_of, chunks, id_and_text
 from trainframe.llm.hashing import LOWER_ALPHANUMERIC
 from trainframe.operators.distribution import arrow_schema
 
+# Phrases that name a licence beyond doubt when they stand in a text unedited.
+_LICENSE_NAMES = ("mit license", "apache license", "general public license")
+
 
 class Notice(NamedTuple):
     label: str
@@ -60,6 +64,28 @@ _RESULT = f"doc_id bigint, n_words bigint, matches array<struct<{_MATCH}>>"
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 
+def license_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, where licences are named outright, and all that its notices suggest.
+
+    The `base` columns cover the exact names. `score` is that of the best match, or 0 without one.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    named = F.filter("matches", lambda m: (m["edits"] == 0) & m["phrase"].isin(*_LICENSE_NAMES))
+    spans = F.transform("matches", lambda m: F.concat_ws(":", m["label"], m["start"], m["end"]))
+    scanned = scan_licenses(docs).withColumn("named", named)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.array_size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.word").alias("first_word"),
+        F.array_max("named.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("named.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_distinct("matches.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
 def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """Find the runs of whole words that are within a notice's edits of its phrase.
 

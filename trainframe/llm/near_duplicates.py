@@ -13,22 +13,35 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import count, pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import chunks, id_and_text, without_documents
-from trainframe.llm.groups import connected_components, differs, with_totals
+from trainframe.functions.numbers import quotient
+from trainframe.llm.corpus import chunks, differs, id_and_text, with_totals
 from trainframe.llm.hashing import LOWER_BETWEEN_SPACES, RabinKarp, Words, bounds_of, mix, unroll
-from trainframe.llm.set_join import is_similar, links_between_classes
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
 
 _MINHASHES_PER_HALF_KEY = 3
 
+_SETS_PER_BLOCK = 512
+_SHINGLES_PER_SET = 1024
+_SHINGLES_AT_ONCE = 2048
+
+Counts = TypeVar("Counts", Column, np.ndarray)
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at 85% similarity of three-word shingles."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return near_duplicate_groups(docs, shingle_words=3, percent=85)
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss_rate: float = 1e-6
@@ -51,10 +64,10 @@ def near_duplicate_groups(
     columns = "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>"
     sketches = store(texts.mapInArrow(sketch, columns), "sketches")
 
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     equal = with_totals(linkable, "digest", "doc_id", node=F.min("doc_id"), copies=F.count("*"))
     equal = store(equal.select("doc_id", "node", "copies", "halves"), "equal-sets")
-    buckets = store(_shared_buckets(equal.where("doc_id = node")), "buckets")
+    buckets = store(_shared_buckets(equal.where(F.col("doc_id") == F.col("node"))), "buckets")
     sets = store(_candidate_sets(texts, buckets, shingle_words), "shingle-sets")
     classes = store(_verify_against_leaders(sets, percent), "classes")
 
@@ -74,7 +87,9 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document of least id from each group, and one of any rows equal in id and text."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
-    return without_documents(docs, groups.where("NOT kept")).dropDuplicates(["doc_id", "text"])
+    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
+    firsts = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    return firsts.dropDuplicates(["doc_id", "text"])
 
 
 def half_key_count(percent: int, miss_rate: float) -> int:
@@ -143,8 +158,8 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     )
     keys = (
         store(candidates, "half-keys")
-        .selectExpr("*", "posexplode(halves) AS (place, one)")
-        .selectExpr("node", "standing", "one", "explode(slice(halves, 1, place)) AS other")
+        .select("*", F.posexplode("halves").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("halves", 1, F.col("place"))))
         .select(F.xxhash64("one", "other").alias("key"), "node", "standing")
     )
     shared = with_totals(keys, "key", "node", F.count("*") > 1, leader=F.max("standing"))
@@ -168,9 +183,185 @@ def _candidate_sets(texts: DataFrame, buckets: DataFrame, width: int) -> DataFra
 def _verify_against_leaders(sets: DataFrame, percent: int) -> DataFrame:
     """(node, class): the class is the node's leader if the two are linked, else the node itself."""
     theirs = sets.select(F.col("node").alias("leader"), F.col("shingles").alias("theirs"))
-    pairs = salted_join(sets.where("node != leader"), theirs, "leader", ["node"])
+    leads = F.col("node") == F.col("leader")
+    pairs = salted_join(sets.where(~leads), theirs, "leader", ["node"])
     sizes = F.array_intersect("shingles", "theirs"), "shingles", "theirs"
     linked = is_similar(*[F.array_size(size).cast("bigint") for size in sizes], percent)
     followers = pairs.select("node", F.when(linked, F.col("leader")).alias("leader"))
-    everyone = followers.union(sets.where("node = leader").select("node", "leader"))
+    everyone = followers.union(sets.where(leads).select("node", "leader"))
     return everyone.groupBy("node").agg(F.coalesce(F.max("leader"), "node").alias("class"))
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """From two columns of linked ids, (node, root) for every node but the least of its component.
+
+    Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014).
+    The edges never grow in number, and a chain needs rounds logarithmic in its length.
+    """
+    ordered = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "root")
+    node, root, neighbour, lowest = map(F.col, ("node", "root", "neighbour", "lowest"))
+    edges = store(ordered.where(node != root).distinct(), "edges")
+    while True:
+        both_ways = edges.select(F.stack(F.lit(2), node, root, root, node))
+        both_ways = both_ways.toDF("node", "neighbour")
+        outside_stars = (
+            both_ways.groupBy("node")
+            .agg(F.count("*").alias("degree"), F.min(neighbour).alias("lowest"))
+            .where((F.col("degree") > 1) & (lowest < node))
+        )
+        if outside_stars.count() == 0:
+            return edges
+        # Point each node's greater neighbours at the least of its neighbourhood.
+        large_stars = (
+            with_totals(both_ways, "node", "neighbour", lowest=F.min(neighbour))
+            .where(neighbour > node)
+            .select(neighbour.alias("node"), F.least(node, lowest).alias("root"))
+        )
+        # Point each node and its lesser neighbours at the least of those.
+        small_stars = with_totals(large_stars, "node", "root", lowest=F.min(root)).select(
+            F.when(root == lowest, node).otherwise(root).alias("node"), lowest.alias("root")
+        )
+        edges = store(small_stars.distinct(), "edges")
+
+
+def is_similar(common: Counts, one: Counts, other: Counts, percent: int) -> Counts:
+    return 100 * common >= percent * (one + other - common)
+
+
+def links_between_classes(
+    sets: DataFrame, percent: int, sets_per_block: int = _SETS_PER_BLOCK
+) -> DataFrame:
+    """From (node, class, shingles), enough pairs of classes to connect all similar sets.
+
+    Two similar sets share one of the rarest few shingles of each, the prefix filter. Shingles that
+    no other class has count as rarest, so sets that merely share a common passage drop out here.
+    The rest gather in circles around their rare shingles, and are compared in bounded tiles.
+
+    A first pass takes only one tile per block. That settles a small circle, and draws most of a
+    large one into its largest class. Only the sets still outside that class then meet all others.
+    """
+    sets = store(sets.select("node", "class", "shingles"), "unsettled-sets")
+    circles = store(_circles(store(_prefixes(sets, percent), "prefixes")), "circles")
+    blocks = store(_deal(circles, sets_per_block), "blocks")
+    first = store(_compare(blocks, _one_tile_each(), sets, percent), "first-links")
+
+    absorbed = first.where(F.col("is_largest"))
+    absorbed = absorbed.select(F.array("circle", "one").alias("part"), "other").distinct()
+    large = blocks.where(F.col("n_inner") + F.col("n_outer") > 2)
+    large = large.withColumn("part", F.array("circle", "class"))
+    unfinished = salted_join(large, absorbed, "part", ["node"], "left").select(
+        "circle", "node", F.coalesce("other", "class").alias("class"), "size"
+    )
+    blocks = _deal(store(unfinished, "large-circles"), sets_per_block)
+    return first.union(_compare(blocks, _all_tiles(), sets, percent)).select("one", "other")
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of which a set must share one with any similar set of another class."""
+    sized = sets.withColumns({"size": F.array_size("shingles"), "version": F.xxhash64("shingles")})
+    shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    foreign = with_totals(shingles, "shingle", "node", differs("class"), holders=F.count("*"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    least_common = quotient(F.col("size").cast("bigint") * percent + 99, 100)
+    spare = F.array_size("foreign") - least_common
+    return (
+        foreign.groupBy("node", "version", "class", "size")
+        .agg(rarest_first.alias("foreign"))
+        .where(spare >= 0)
+        .select("node", "class", "size", F.slice("foreign", 1, spare + 1).alias("prefix"))
+    )
+
+
+def _circles(prefixes: DataFrame) -> DataFrame:
+    """(circle, node, class, size), such that sets with a common prefix shingle share a circle.
+
+    A shingle's circle is named after its holder with the longest prefix. That holder has most of
+    its neighbours' prefix shingles as well, so a set ends up in only a few circles.
+    """
+    longest_first = F.shiftleft(F.array_size("prefix").cast("bigint"), 40)
+    named = prefixes.withColumn("name", longest_first + F.pmod(F.xxhash64("node"), 2**40))
+    held = named.withColumn("shingle", F.explode("prefix")).drop("prefix")
+    met = with_totals(held, "shingle", "node", differs("class"), circle=F.max("name"))
+    return met.select("circle", "node", "class", "size").distinct()
+
+
+def _deal(circles: DataFrame, sets_per_block: int) -> DataFrame:
+    """Give each member of a circle with several classes its `block`. A long set counts as several.
+
+    The `largest` class has `n_inner` blocks of its own, numbered down from -1, which need never
+    meet one another. All other classes share `n_outer` blocks, numbered up from 0.
+    """
+    load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_SET))
+    loads = circles.groupBy("circle", "class").agg(load.alias("load"))
+    shapes = loads.groupBy("circle").agg(
+        F.max(F.struct("load", "class"))["class"].alias("largest"),
+        F.ceil(F.max("load") / sets_per_block).alias("n_inner"),
+        F.ceil((F.sum("load") - F.max("load")) / sets_per_block).alias("n_outer"),
+    )
+    inner, outer = (F.pmod(F.xxhash64("node", "circle"), F.col(n)) for n in ("n_inner", "n_outer"))
+    block = F.when(F.col("class") == F.col("largest"), -1 - inner).otherwise(outer)
+    members = salted_join(circles, shapes.where(F.col("n_outer") > 0), "circle", ["node"])
+    return members.withColumn("block", block)
+
+
+def _one_tile_each() -> Column:
+    """The blocks that a block meets when each outer one is paired with a single inner one."""
+    block, n_inner, n_outer = F.col("block"), F.col("n_inner"), F.col("n_outer")
+    of_outer, of_inner = F.array(-1 - block % n_inner), F.sequence(-1 - block, n_outer - 1, n_inner)
+    return F.when(block >= 0, of_outer).when(-1 - block < n_outer, of_inner)
+
+
+def _all_tiles() -> Column:
+    """An inner block meets all outer ones, and an outer block all but itself."""
+    lowest = F.when(F.col("block") < 0, 0).otherwise(-F.col("n_inner"))
+    return F.array_remove(F.sequence(lowest, F.col("n_outer") - 1), F.col("block"))
+
+
+def _compare(blocks: DataFrame, partners: Column, sets: DataFrame, percent: int) -> DataFrame:
+    sides = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    members = blocks.join(sets.drop("class"), "node").withColumn("partner", F.explode(partners))
+    tiles = members.withColumns(sides).groupBy("circle", "low", "high")
+    columns = "circle bigint, one bigint, other bigint, is_largest boolean"
+    return tiles.applyInArrow(lambda tile: _compare_tile(tile, percent), columns)
+
+
+def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Compare the high block with the whole tile, and link each class to one that it reaches."""
+    sets, classes = tile["shingles"].combine_chunks(), tile["class"].to_numpy()
+    sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    high = np.flatnonzero(pc.equal(tile["block"], tile["high"]))
+    common = _intersection_sizes(sets, sizes, high)
+    one, other = np.nonzero(is_similar(common, sizes[:, None], sizes[high], percent))
+    # The largest class gets the number 0, so it is the root of all that reach it.
+    numbered = pa.array(np.append(tile["largest"][0].as_py(), classes)).dictionary_encode()
+    names, number = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()[1:]
+    root = _roots(len(names), number[one], number[high[other]])
+    moved = np.flatnonzero(root != np.arange(len(names)))
+    links = {"one": names[moved], "other": names[root[moved]], "is_largest": root[moved] == 0}
+    return pa.table({"circle": np.full(len(moved), tile["circle"][0].as_py()), **links})
+
+
+def _intersection_sizes(sets: pa.Array, sizes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Every set against the chosen ones: membership matrices multiplied, a slab at a time."""
+    shingle = sets.flatten().dictionary_encode().indices.to_numpy()
+    is_shared = np.bincount(shingle) > 1
+    holder = np.repeat(np.arange(len(sets)), sizes)[is_shared[shingle]]
+    slab, column = np.divmod(np.cumsum(is_shared)[shingle[is_shared[shingle]]], _SHINGLES_AT_ONCE)
+    common = np.zeros((len(sets), len(chosen)), np.int64)
+    for index in np.unique(slab):
+        here = slab == index
+        has = np.zeros((len(sets), column[here].max() + 1), np.float32)
+        has[holder[here], column[here]] = 1
+        common += (has @ has[chosen].T).astype(np.int64)
+    return common
+
+
+def _roots(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The least node connected to each, so that a tile reports fewer links than it has members."""
+    root = np.arange(n_nodes)
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

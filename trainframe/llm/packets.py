@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks
 from trainframe.llm.hashing import binary_array, mix
@@ -89,7 +90,7 @@ def compare_in_buckets(
         return packets
 
     # Sorted input makes a task that is run again cut the same chunks and send the same packets.
-    ordered = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
+    ordered = texts.where(F.col("doc_id").isNotNull()).sortWithinPartitions("doc_id", "text")
     packets = _per_address(travel(ordered.mapInArrow(send, _PACKETS), notes_layout), judge)
     last_layout = _addressed(forward[1]) if forward else notes_layout
     if forward:

@@ -6,18 +6,26 @@ corpus are then packed together, under one plan made from the counts of their le
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+import os
+import string
+from collections import defaultdict, deque
+from collections.abc import Iterator, Mapping
+from itertools import chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from trainframe.llm.best_fit import Placement, best_fit_decreasing
+from trainframe.functions.numbers import quotient
 from trainframe.llm.corpus import chunks, id_and_text
-from trainframe.llm.hashing import binary_array, bounds_of, unroll
-from trainframe.llm.token_ids import WordCachingEncoder
+from trainframe.llm.hashing import binary_array, bounds_of, flat_bytes, unroll
 from trainframe.operators.distribution import fan_out, small_table
 from trainframe.operators.ranking import leading_bits, running_sums
 from trainframe.workspace import store
@@ -25,6 +33,32 @@ from trainframe.workspace import store
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _ID = np.dtype("<u4")
 
+_CACHE_BYTES = 6 * 2**20
+_WORDS_PER_CALL = 64
+_LATIN_WORD = r"\A [A-Za-zÀ-ÖØ-öø-ÿ]+\z"
+
+# A byte-level vocabulary writes each byte as one character: the visible ones of Latin-1 as
+# themselves, and the others as the code points from 256 on.
+_HIDDEN = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+_SPELLING = np.array([256 + _HIDDEN.index(b) if b in _HIDDEN else b for b in range(256)], "<u2")
+
+SEQUENCE_LENGTH = 2048
+END_OF_DOCUMENT = 1
+
+
+def packing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pack_pieces(document_pieces(docs).drop("ids"), SEQUENCE_LENGTH)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Byte-level BPE pieces with their checksums. The folder defaults to $TOKENIZER_DIR."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = cut_into_pieces(docs, file, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Encode each row's text, append `end_id`, and cut the ids after every `capacity` of them.
@@ -83,11 +117,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         order=["draw"],
         rank=F.lit(1),
     )
-    offered = ranked.join(F.broadcast(plan), "length")
-    return offered.where("rank > first_rank AND rank <= end_rank").selectExpr(
-        "piece.*",
-        "first_window + (rank - 1 - first_rank) div per_window AS sequence_id",
-        "first_offset + (rank - 1 - first_rank) % per_window * length AS offset",
+    place, per_window = F.col("rank") - 1 - F.col("first_rank"), F.col("per_window")
+    return (
+        ranked.join(F.broadcast(plan), "length")
+        .where((F.col("rank") > F.col("first_rank")) & (F.col("rank") <= F.col("end_rank")))
+        .select(
+            "piece.*",
+            (F.col("first_window") + quotient(place, per_window)).alias("sequence_id"),
+            (F.col("first_offset") + place % per_window * F.col("length")).alias("offset"),
+        )
     )
 
 
@@ -109,3 +147,182 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
         F.col("pieces.length").alias("piece_lengths"),
         F.rpad(joined, (size * _ID.itemsize).cast("int"), padding).alias("ids"),
     )
+
+
+class Placement(NamedTuple):
+    """The pieces of `length` with ranks in [first_rank, end_rank) go to consecutive windows.
+
+    Each window from `first_window` on takes `per_window` of them, starting at `first_offset`.
+    """
+
+    length: int
+    first_rank: int
+    end_rank: int
+    first_window: int
+    per_window: int
+    first_offset: int
+
+
+class _OpenWindows:
+    """Runs of windows by the room they have left, under a segment tree of the largest room."""
+
+    def __init__(self, capacity: int):
+        self._leaves = 1 << capacity.bit_length()
+        self._largest = [0] * (2 * self._leaves)
+        self._runs: dict[int, deque[range]] = defaultdict(deque)
+
+    def add(self, room: int, windows: range) -> None:
+        if room and windows:
+            self._runs[room].append(windows)
+            self._update(room)
+
+    def take_tightest(self, length: int) -> tuple[int, range] | None:
+        """Remove and return a run with the least room that still holds `length`."""
+        if self._largest[1] < length:
+            return None
+        node = 1
+        while node < self._leaves:
+            node = 2 * node + (self._largest[2 * node] < length)
+        room = node - self._leaves
+        windows = self._runs[room].popleft()
+        self._update(room)
+        return room, windows
+
+    def _update(self, room: int) -> None:
+        node = self._leaves + room
+        self._largest[node] = room if self._runs[room] else 0
+        while node := node // 2:
+            self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
+
+
+def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> Iterator[Placement]:
+    """Place pieces from the longest down, each into the tightest open window or else a new one.
+
+    Pieces of one length are interchangeable, and so are windows with the same room left. The plan
+    therefore moves whole runs of them at once. It is the plan that placing the pieces one by one
+    would give, yet its size and cost depend only on the capacity, never on the corpus.
+    """
+    open_windows, n_windows = _OpenWindows(capacity), 0
+    for length, count in sorted(counts.items(), reverse=True):
+        rank = 0
+        while rank < count:
+            room, windows = open_windows.take_tightest(length) or (capacity, None)
+            # A window that has taken a piece is the tightest again for as long as another fits.
+            each = min(room // length, count - rank)
+            needed = (count - rank) // each
+            if windows is None:
+                windows, n_windows = range(n_windows, n_windows + needed), n_windows + needed
+            used = windows[:needed]
+            end = rank + each * len(used)
+            yield Placement(length, rank, end, used.start, each, capacity - room)
+            open_windows.add(room, windows[needed:])
+            open_windows.add(room - each * length, used)
+            rank = end
+
+
+class WordCachingEncoder:
+    """Gives the ids that the tokenizer gives to whole texts without added special tokens.
+
+    The byte-level pre-tokenizer always cuts where white space begins, and between a letter and
+    punctuation. Texts are cut there too, and the ids of the first parts met are remembered. Any
+    other kind of tokenizer gets whole texts.
+    """
+
+    def __init__(self, definition: str):
+        # A task has one core, and the model's own cache would outlive it in each thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self._tokenizer = Tokenizer.from_str(definition)
+        if isinstance(self._tokenizer.model, BPE):
+            self._tokenizer.model._resize_cache(0)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        self._may_cut = _is_plain_byte_level(self._tokenizer)
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        stops = set(string.punctuation) - {"'", *added}
+        self._stops = bytes(chr(byte) in stops for byte in range(256))
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._known_parts, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds of each text in them."""
+        if not self._may_cut:
+            ids, bounds = flat_bytes(self._encode_each(texts))
+            return ids.view(np.uint32), bounds // 4
+        data, bounds = flat_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[3:-1] = _word_ends(data, self._stops)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = binary_array(data, cuts).view(pa.string()).dictionary_encode()
+        ids, part_bounds = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
+        return ids.view(np.uint32), part_bounds[np.searchsorted(cuts, bounds)] // 4
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        place = pc.index_in(parts, self._known_parts).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(place < 0)
+        is_word = np.asarray(pc.match_substring_regex(parts.take(new), _LATIN_WORD))
+        words, others = new[is_word], new[~is_word]
+        new = np.append(words, others)
+        place[new] = len(self._known_parts) + np.arange(len(new))
+        new_ids = self._encode_words(parts.take(words)), self._encode_each(parts.take(others))
+        all_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        if self._known_parts.nbytes + all_ids.nbytes <= _CACHE_BYTES:
+            self._known_parts = pa.concat_arrays([self._known_parts, parts.take(new)])
+            self._known_ids = all_ids
+        return all_ids.take(place)
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in found], pa.list_(pa.uint32()))
+        return binary_array(lists.values.to_numpy(), lists.offsets.to_numpy())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no pre-tokenizer, and no merge joins two, so several share a call."""
+        data, bounds = flat_bytes(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        starts = bounds[::_WORDS_PER_CALL].tolist()
+        calls = [spelled[start:end] for start, end in zip(starts, [*starts[1:], len(data)])]
+        found = (self._bare_model.encode_batch_fast([call])[0].ids for call in calls)
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
+        token_bounds = bounds_of(self._token_bytes.take(ids, mode="clip"))
+        first_token = np.searchsorted(token_bounds, bounds)
+        if not np.array_equal(token_bounds.take(first_token, mode="clip"), bounds):
+            return self._encode_each(words)
+        return binary_array(ids, first_token)
+
+
+def _word_ends(data: np.ndarray, stops: bytes) -> np.ndarray:
+    """For each byte from the fourth on, whether the pre-tokenizer is sure to cut before it."""
+    byte, last, second_last, third_last = data[3:], data[2:-1], data[1:-2], data[:-3]
+    # Beyond ASCII, white space has only the UTF-8 lead bytes C2, E1, E2 and E3.
+    after_visible = (
+        _within(last, 0x21, 0x7E)
+        | _within(second_last, 0xC3, 0xDF)
+        | (third_last == 0xE0)
+        | _within(third_last, 0xE4, 0xEF)
+    )
+    is_gap = (byte == ord(" ")) | (byte == ord("\n"))
+    is_stop = np.frombuffer(byte.tobytes().translate(stops), bool)
+    # The characters from C3 80 to C3 BF are letters, but for the signs times and divide.
+    after_accented = (second_last == 0xC3) & (last | 0x20 != 0xB7)
+    after_letter = _within(last | 0x20, ord("a"), ord("z")) | after_accented
+    return is_gap & after_visible | is_stop & after_letter
+
+
+def _within(data: np.ndarray, low: int, high: int) -> np.ndarray:
+    return (data >= low) & (data <= high)
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is not None or tokenizer.pre_tokenizer is None:
+        return False
+    settings = json.loads(tokenizer.pre_tokenizer.__getstate__())
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        settings["type"] == "ByteLevel"
+        and settings["use_regex"]
+        and not settings["add_prefix_space"]
+        and not any(t.lstrip or t.rstrip or t.single_word or {*t.content} & {*" \n"} for t in added)
+    )

@@ -8,16 +8,14 @@ that does not, or else removed (Sanchez and Batet, 2016). Everything here is bui
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import id_and_text, whole_text
-from trainframe.llm.groups import with_totals
-from trainframe.llm.identifiers import IDENTIFIERS, Identifier, find_identifiers
-from trainframe.llm.text_spans import bind, code_points, excerpt, match_spans, rewrite
+from trainframe.llm.corpus import bind, id_and_text, whole_text, with_totals
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
 
@@ -26,6 +24,81 @@ REMOVED = "[REDACTED]"
 _LETTER = r"[a-z\p{L}\p{M}]"
 _TERM = f"{_LETTER}++"
 
+_BYTES_PER_CODE_POINT = 4
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
+
+@dataclass(frozen=True)
+class Identifier:
+    """Matches that fail `is_valid` are dropped. A text without `hint` is not searched."""
+
+    kind: str
+    pattern: str
+    is_valid: Callable[[Column], Column] = F.isnotnull
+    hint: str = ""
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]+", "")
+
+
+def _has_byte_parts(address: Column) -> Column:
+    byte = r"\A0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\z"
+    return F.forall(F.split(address, r"\."), lambda part: part.rlike(byte))
+
+
+def _is_card_number(value: Column) -> Column:
+    def luhn_term(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579"))
+
+    def passes(digits: Column) -> Column:
+        terms = F.transform(F.split(F.reverse(digits), ""), luhn_term)
+        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term.cast("int"))
+        return F.length(digits).between(12, 19) & (total % 10 == 0)
+
+    return bind(_digits(value), passes)
+
+
+def _is_phone_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
+_LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]++"
+
+# The patterns are possessive and refuse to start inside a run that already failed. They match what
+# their plain forms would, in linear time and constant stack.
+IDENTIFIERS = (
+    Identifier("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", hint="@"),
+    Identifier("ip", r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}", _has_byte_parts),
+    Identifier("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
+    Identifier("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, hint="+"),
+)
+
+
+def named_entities(kind: str, names: Sequence[str]) -> Identifier:
+    """An identifier for given names, such as people or diagnoses, as whole words in any case."""
+    if not names or not all(names):
+        raise ValueError("names are needed, and none may be empty")
+    choices = "|".join(map(re.escape, sorted(names, key=len, reverse=True)))
+    return Identifier(kind, rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
+
+
+def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIERS) -> Column:
+    """A list of (start, rank, end, kind, value), where `rank` is the kind's place in the list."""
+
+    def of_kind(rank: int, identifier: Identifier) -> Column:
+        def label(span: Column) -> Column:
+            kind = F.lit(identifier.kind).alias("kind")
+            start, end, value = (span[name].alias(name) for name in ("start", "end", "value"))
+            return F.struct(start, F.lit(rank).alias("rank"), end, kind, value)
+
+        matches = match_spans(text, identifier.pattern)
+        valid = F.filter(matches, lambda span: identifier.is_valid(span["value"]))
+        is_hinted = text.contains(identifier.hint)
+        return F.when(is_hinted, F.transform(valid, label)).otherwise(F.array())
+
+    return F.concat(*[of_kind(*ranked) for ranked in enumerate(identifiers)])
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -42,6 +115,26 @@ class Policy:
     min_documents: int = 2
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its identifiers by kind, a digest of their places, and all sanitised spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return find_personal_data(docs).select(
+        "doc_id",
+        *[F.array_size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def find_personal_data(
     docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFrame | None = None
 ) -> DataFrame:
@@ -80,7 +173,7 @@ def disclosing_terms(
     docs: DataFrame, policy: Policy = Policy(), taxonomy: DataFrame | None = None
 ) -> DataFrame:
     """(doc_id, term, replacement) for each lower-case term that gives away an entity there."""
-    texts = id_and_text(docs).where("doc_id IS NOT NULL")
+    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     supported = F.count("*") >= policy.min_documents
     mentions = store(_mentions(texts, policy), "mentions")
     mentions = with_totals(mentions, "entity", "doc_id", supported, n_entity=F.count("*"))
@@ -175,3 +268,68 @@ def _with_spans(
     spans = F.sort_array(F.concat(identifiers, terms.otherwise(F.array())))
     joined = rows.join(store(risky, "risky-terms").hint("merge"), "doc_id", "left")
     return joined.withColumn("spans", spans)
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The prefix sums or maxima of a list of integers from 0 up, by doubling strides."""
+
+    def widen(partial: Column, step: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(partial, lambda n, at: combine(n, _or_zero(partial, at - stride)))
+
+    def scan(values: Column) -> Column:
+        last_step = F.log2(F.array_size(values) + 1).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_step), values, widen)
+
+    return bind(numbers.cast("array<int>"), scan)
+
+
+def match_spans(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of a pattern, as a list of (start, end, value)."""
+
+    def locate(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.array_size(values))
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+        spans = F.zip_with(values, running(steps, lambda a, b: a + b), _span_ending)
+        return F.when(F.array_size(values) > 0, spans).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+
+
+def code_points(text: Column) -> Column:
+    """The text in a fixed-width encoding, from which `excerpt` can cut without scanning it."""
+    return F.encode(text, "UTF-32")
+
+
+def excerpt(points: Column, start: Column, end: Column) -> Column:
+    size = _BYTES_PER_CODE_POINT
+    cut = F.substring(points, size * start + 1, size * F.greatest(end - start, F.lit(0)))
+    return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), cut), "UTF-32")
+
+
+def rewrite(text: Column, spans: Column) -> Column:
+    """Put each span's `replacement` in its place. Spans ascend by `start`.
+
+    A span that begins inside an earlier one only extends what that one removes.
+    """
+
+    def between(points: Column, reached: Column) -> Column:
+        def up_to(span: Column, at: Column) -> Column:
+            done = _or_zero(reached, at - 1)
+            piece = F.concat(excerpt(points, done, span["start"]), span["replacement"])
+            return F.when(span["start"] >= done, piece)
+
+        rest = F.substr(text, F.element_at(reached, -1) + 1)
+        return F.concat_ws("", F.transform(spans, up_to), rest)
+
+    ends = running(spans["end"], lambda a, b: F.greatest(a, b))
+    rewritten = bind(code_points(text), lambda p: bind(ends, lambda reached: between(p, reached)))
+    return F.when(F.array_size(spans) > 0, rewritten).otherwise(text)
+
+
+def _or_zero(numbers: Column, at: Column) -> Column:
+    return F.coalesce(F.get(numbers, at), F.lit(0))
+
+
+def _span_ending(value: Column, end: Column) -> Column:
+    return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))

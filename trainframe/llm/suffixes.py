@@ -1,7 +1,7 @@
 """Removing byte strings that an earlier document already holds, by sorting suffixes.
 
 Column-wise suffix sorting takes one round per symbol of the longest string, so it is given short
-overlapping strings cut from the documents. `anchors` routes them into many collections such that
+overlapping strings cut from the documents. Anchors route them into many collections such that
 equal windows always meet, and each collection is sorted on its own. In its suffix array, a run of
 long common prefixes is a set of equal windows, and all but those of its first document are repeats.
 
@@ -11,23 +11,31 @@ and under a hot anchor a chunk sends each different string once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
+from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from trainframe.llm import anchors
-from trainframe.llm.column_bwt import MAX_STRING_LENGTH, sort_suffixes
-from trainframe.llm.corpus import SPANS, batch_of, chunks, id_and_text
-from trainframe.llm.groups import differs, with_totals
-from trainframe.llm.hashing import RabinKarp, flat_bytes, unroll
-from trainframe.llm.intervals import covered_spans, cut_out
+from trainframe.llm.corpus import (
+    SPANS,
+    batch_of,
+    chunks,
+    covered_spans,
+    cut_out,
+    differs,
+    id_and_text,
+    with_totals,
+)
+from trainframe.llm.hashing import Powers, RabinKarp, flat_bytes, mix, unroll
 from trainframe.llm.packets import (
     Columns,
     bucket_count,
@@ -47,6 +55,28 @@ _ANCHORS_PER_COLLECTION = 2**17
 _REPEAT = np.dtype([("version", "<u4"), ("start", "<u4"), ("like", "<u4"), ("windows", "<u8")])
 _ORIGIN = [("doc_id", "<i8"), ("version", "<u4"), ("start", "<u4"), ("route", "<u4")]
 
+ROUTE = np.dtype([("anchor", "<u8"), ("route", "<u4")])
+# Routes with a meaning of their own. A hot anchor's windows go by the anchor, and each of a crowded
+# anchor's by its own hash.
+UNSHARED, HOT, CROWDED = 0, 1, 2
+
+_MAX_WINDOWS_PER_ANCHOR = 22
+_ROUTE_BYTES = 1024
+_TEXT_BYTES_PER_BUCKET = 8 * 2**20
+_HASHED_BYTES_AT_ONCE = 2**16
+
+_COUNTS = [("uses", "<u4"), ("variants", "<u4"), ("later_holders", "<u4")]
+_SIGHTING = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("place", "<u4"), *_COUNTS])
+_RELAYED = np.dtype([*ROUTE.descr, ("recipient", "<i8")])
+
+Rows = TypeVar("Rows", bound=tuple)
+
+MAX_STRING_LENGTH = 255
+
+# An entry stands for one suffix. Its low byte is the symbol before the suffix, and its high byte
+# the length of the prefix shared with the entry above.
+_ENTRY = np.dtype("<u2")
+
 
 class _Strings(NamedTuple):
     """`start` counts bytes within the text of `row`."""
@@ -59,10 +89,29 @@ class _Strings(NamedTuple):
     digest: np.ndarray
 
 
+class Limits(NamedTuple):
+    """An anchor is hot from so many uses, and crowded from so many different surroundings."""
+
+    hot_from: int = 2**10
+    crowded_from: int = 2**15
+
+
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to earlier 50-byte strings, with a digest of the rest."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return remove_repeated_bytes(docs, min_length=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def remove_repeated_bytes(
     docs: DataFrame,
     min_length: int = 50,
-    limits: anchors.Limits = anchors.Limits(),
+    limits: Limits = Limits(),
     scratch: str | None = None,
 ) -> DataFrame:
     """Remove every byte covered by `min_length` bytes that also stand in a document of smaller id.
@@ -82,12 +131,12 @@ def remove_repeated_bytes(
     scratch = scratch or spark.sparkContext.getCheckpointDir()
 
     texts, n_bytes = _mark_copies(texts)
-    originals = texts.where("NOT is_copy").drop("is_copy")
-    routes = store(anchors.route_shared_anchors(originals, n_bytes, min_length, limits), "routes")
+    originals = texts.where(~F.col("is_copy")).drop("is_copy")
+    routes = store(route_shared_anchors(originals, n_bytes, min_length, limits), "routes")
     route_bytes = routes.agg(F.sum(F.octet_length("notes"))).first()[0]
     repeats = compare_in_buckets(
         originals.join(routes.hint("merge"), "doc_id"),
-        bucket_count(spark, route_bytes, _ANCHORS_PER_COLLECTION * anchors.ROUTE.itemsize),
+        bucket_count(spark, route_bytes, _ANCHORS_PER_COLLECTION * ROUTE.itemsize),
         np.dtype([*_ORIGIN, ("symbols", "u1", (_longest_string(min_length),))]),
         _REPEAT,
         partial(_candidate_strings, width=min_length),
@@ -104,7 +153,7 @@ def _mark_copies(texts: DataFrame) -> tuple[DataFrame, int]:
     digests = texts.select("doc_id", digest.alias("digest"), F.octet_length("text").alias("size"))
     digests = store(digests, "digests")
     groups = with_totals(digests, "digest", "doc_id", differs("doc_id"), first=F.min("doc_id"))
-    later = groups.where("doc_id > first").groupBy("doc_id")
+    later = groups.where(F.col("doc_id") > F.col("first")).groupBy("doc_id")
     copies = store(later.agg(F.collect_set("digest").alias("copied")), "copies")
     is_copy = F.array_contains("copied", digest).eqNullSafe(True).alias("is_copy")
     marked = texts.join(copies.hint("merge"), "doc_id", "left").select("doc_id", "text", is_copy)
@@ -117,27 +166,27 @@ def _longest_string(width: int) -> int:
 
 def _cut(few: pa.RecordBatch, hashes: RabinKarp, bounds: np.ndarray, width: int) -> _Strings:
     """Join neighbouring windows that have one route, and cut such stretches into strings."""
-    runs = anchors.anchor_runs(hashes, bounds, width)
-    route = anchors.routes_of(runs.anchor, few["notes"])
-    shared = np.flatnonzero(route != anchors.UNSHARED)
+    runs = anchor_runs(hashes, bounds, width)
+    route = routes_of(runs.anchor, few["notes"])
+    shared = np.flatnonzero(route != UNSHARED)
     row, first, end, anchor, route = (column[shared] for column in (*runs, route))
-    is_hot = route <= anchors.CROWDED
+    is_hot = route <= CROWDED
     follows = (route == np.roll(route, 1)) & (first == np.roll(end, 1)) & (row == np.roll(row, 1))
     opens = np.flatnonzero(is_hot | ~follows)
     sizes = np.add.reduceat(end - first, opens)
-    step = np.where(route[opens] == anchors.CROWDED, 1, _WINDOWS_PER_STRING)
+    step = np.where(route[opens] == CROWDED, 1, _WINDOWS_PER_STRING)
 
     stretch, place = unroll(-(-sizes // step))
     run, skipped = opens[stretch], place * step[stretch]
     start, n_windows = first[run] + skipped, np.minimum(step[stretch], sizes[stretch] - skipped)
     digest = hashes.spans(start, start + n_windows + width - 1)
-    kinds = [route[run] == anchors.HOT, route[run] == anchors.CROWDED]
+    kinds = [route[run] == HOT, route[run] == CROWDED]
     way = np.select(kinds, [anchor[run], digest], route[run])
     return _Strings(row[run], start - bounds[row[run]], n_windows, way, is_hot[run], digest)
 
 
 def _candidate_strings(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
-    strings = anchors.map_hashed(chunk, partial(_cut, width=width))
+    strings = map_hashed(chunk, partial(_cut, width=width))
     data, bounds = flat_bytes(chunk["text"])
     versions = np.array([xxh32_intdigest(data[a:b]) for a, b in zip(bounds, bounds[1:])])
     doc_ids, versions = chunk["doc_id"].to_numpy()[strings.row], versions[strings.row]
@@ -215,3 +264,307 @@ def _repeats(data: bytes, packed: bytes) -> np.ndarray:
     windows = notes["windows"][which][model] * (starts[model] == like)
     marked = np.flatnonzero(np.unpackbits(windows.view(np.uint8), bitorder="little"))
     return starts[marked // _WINDOWS_PER_STRING] + marked % _WINDOWS_PER_STRING
+
+
+class Runs(NamedTuple):
+    """Stretches of windows with one anchor. `first` and `end` count bytes across the texts."""
+
+    row: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+
+
+class _Uses(NamedTuple):
+    row: np.ndarray
+    place: np.ndarray
+    anchor: np.ndarray
+    digest: np.ndarray
+
+
+def route_shared_anchors(texts: DataFrame, n_bytes: int, width: int, limits: Limits) -> DataFrame:
+    """(doc_id, notes): a `ROUTE` for each of a document's anchors that another one has too.
+
+    A window's anchor is the least hash of the shorter strings inside it. Equal windows have equal
+    anchors, so a window whose anchor occurs in no other document cannot be a repeat. Every other
+    anchor gets a route: normally the kilobyte of text in which it first occurs, which a copied
+    passage then shares from end to end.
+    """
+    return compare_in_buckets(
+        texts,
+        bucket_count(texts.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET),
+        _SIGHTING,
+        _RELAYED,
+        partial(_sightings, width=width),
+        partial(_choose_routes, limits=limits),
+        forward=(_pass_on, ROUTE),
+    )
+
+
+def routes_of(anchor: np.ndarray, notes: pa.Array) -> np.ndarray:
+    """Look anchors up in the notes of the documents that hold them."""
+    known = flat_bytes(notes)[0].view(ROUTE)
+    order = np.argsort(known["anchor"])
+    nearest = order.take(np.searchsorted(known["anchor"][order], anchor), mode="clip")
+    return known["route"][nearest] * (known["anchor"][nearest] == anchor)
+
+
+def map_hashed(
+    chunk: pa.RecordBatch, work: Callable[[pa.RecordBatch, RabinKarp, np.ndarray], Rows]
+) -> Rows:
+    """Run `work` on a few texts at a time, so that the hashes of their bytes stay in the cache."""
+    parts, first_row, powers = [], 0, Powers()
+    for few in chunks([chunk], _HASHED_BYTES_AT_ONCE):
+        data, bounds = flat_bytes(few["text"])
+        part = work(few, RabinKarp(data + 1, powers), bounds)
+        parts.append(part._replace(row=part.row + first_row))
+        first_row += len(few)
+    return parts[0]._make(map(np.concatenate, zip(*parts)))
+
+
+def anchor_runs(hashes: RabinKarp, bounds: np.ndarray, width: int) -> Runs:
+    reach = min(_MAX_WINDOWS_PER_ANCHOR, width // 2 + 1)
+    least = _sliding_minimum(hashes.windows(width - reach + 1), reach)
+    limits = np.maximum(bounds[1:] - width + 1, bounds[:-1])
+    is_edge = np.zeros(bounds[-1] + 1, bool)
+    is_edge[1 : max(len(least), 1)] = least[1:] != least[:-1]
+    is_edge[bounds] = is_edge[limits] = True
+    edges = np.flatnonzero(is_edge)
+    row = np.repeat(np.arange(len(limits)), np.diff(np.searchsorted(edges, bounds)))
+    inside = np.flatnonzero(edges[:-1] < limits[row])
+    return Runs(row[inside], edges[inside], edges[inside + 1], least[edges[inside]])
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _sightings(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, Columns, Columns]:
+    """An anchor's first holder in the chunk asks for its route and passes it on to the others."""
+
+    def find(_: pa.RecordBatch, hashes: RabinKarp, bounds: np.ndarray) -> _Uses:
+        row, first, end, anchor = anchor_runs(hashes, bounds, width)
+        digest = hashes.spans(first, end + width - 1)
+        return _Uses(row, (first - bounds[row]) // _ROUTE_BYTES, anchor, digest)
+
+    row, place, anchor, digest = map_hashed(chunk, find)
+    doc_ids = chunk["doc_id"].to_numpy()[row]
+    number, first, least = first_holders(anchor, doc_ids)
+    unlike = np.flatnonzero(digest != digest[first][number])
+    further = unlike[first_holders(digest[unlike], doc_ids[unlike])[1]]
+    later = np.flatnonzero(doc_ids > least[number])
+    records = {
+        "anchor": anchor[first],
+        "doc_id": least,
+        "place": place[first],
+        "uses": np.bincount(number),
+        "variants": 1 + np.bincount(number[further], minlength=len(first)),
+        "later_holders": np.bincount(number[later], minlength=len(first)),
+    }
+    requests = notes_for(least[number[later]], _RELAYED, anchor[later], UNSHARED, doc_ids[later])
+    return records["anchor"], records, requests
+
+
+def _choose_routes(sightings: Columns, limits: Limits) -> Columns:
+    anchor, doc_ids = sightings["anchor"], sightings["doc_id"]
+    number, _, least = first_holders(anchor, doc_ids)
+    uses, variants, later = (np.bincount(number, sightings[name]) for name, _ in _COUNTS)
+    is_first = doc_ids == least[number]
+    shared = np.flatnonzero((later + np.bincount(number, ~is_first))[number])
+    place = np.zeros(len(least), np.uint32)
+    np.maximum.at(place, number, sightings["place"] * is_first)
+
+    own = number[shared]
+    origin = mix(mix(least[own].view(np.uint64)) + place[own]).astype(np.uint32)
+    kinds = [variants[own] >= limits.crowded_from, uses[own] >= limits.hot_from]
+    route = np.select(kinds, np.uint32([CROWDED, HOT]), np.maximum(origin, CROWDED + 1))
+    return notes_for(doc_ids[shared], _RELAYED, anchor[shared], route, doc_ids[shared])
+
+
+def _pass_on(arrived: Columns) -> Columns:
+    anchor, route, recipient = (arrived["note"][name].copy() for name in _RELAYED.names)
+    number, first, _ = first_holders(anchor, recipient)
+    chosen = np.zeros(len(first), np.uint32)
+    np.maximum.at(chosen, number, route)
+    return notes_for(recipient, ROUTE, anchor, chosen[number])
+
+
+class _Insertions(NamedTuple):
+    """One round's new suffixes by ascending place, and their common prefixes with both sides."""
+
+    string: np.ndarray
+    place: np.ndarray
+    above: np.ndarray
+    below: np.ndarray
+
+
+class _Block(NamedTuple):
+    """Consecutive entries. `insertion` has the number of each new one within its round."""
+
+    symbol: np.ndarray
+    common: np.ndarray
+    is_new: np.ndarray
+    insertion: np.ndarray
+
+
+def sort_suffixes(
+    strings: np.ndarray, folder: str, block_size: int = 2**18
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All suffixes in order: their strings, offsets, and prefixes in common with the one above.
+
+    Each round inserts one more suffix of every string into the collection's Burrows-Wheeler
+    transform and its array of longest common prefixes (Bauer, Cox, Rosone and Sciortino, 2012). A
+    round reads the last one's file from front to back and writes the next, with one block of the
+    two arrays in memory at a time. Shorter strings join later, which keeps the early files small.
+
+    Row i of `strings` holds string i from its last symbol to its first, filled up with zeros. Of
+    equal suffixes, that of the longer string comes first. The files lie in a new folder inside
+    `folder`, a URI, and that new folder is removed again.
+    """
+    lengths = np.count_nonzero(strings, axis=1)
+    files, parent = _open_folder(folder)
+    own = f"{parent}/transform-{uuid.uuid4().hex}"
+    files.create_dir(own)
+    try:
+        with files.open_input_stream(_build(strings, lengths, files, own, block_size)) as finished:
+            entries = np.frombuffer(finished.read(), _ENTRY)
+    finally:
+        files.delete_dir(own)
+    return *_suffix_array(entries.astype(np.uint8), lengths), entries >> 8
+
+
+def _open_folder(uri: str) -> tuple[FileSystem, str]:
+    parts = urlsplit(uri, "file")
+    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
+    return FileSystem.from_uri(f"{scheme}://{parts.netloc}{quote(parts.path)}")
+
+
+def _build(
+    strings: np.ndarray, lengths: np.ndarray, files: FileSystem, folder: str, block_size: int
+) -> str:
+    """Run all rounds and return the last file."""
+    width = strings.shape[1]
+    in_use = np.bincount(np.append(strings, np.uint8(0))) > 0
+    dense, n_symbols = (np.cumsum(in_use) - 1).astype(np.uint8)[strings], np.count_nonzero(in_use)
+    shifts = sliding_window_view(np.pad(dense, [(0, 0), (width, 1)]), width + 1, axis=1)
+    columns = shifts[np.arange(len(strings)), lengths].T.copy()
+    path, size, n_started = f"{folder}/empty", 0, 0
+    files.open_output_stream(path).close()
+    extended = _empty_suffixes(lengths[:0], 0)
+    for number, column in enumerate(columns):
+        joining = _empty_suffixes(np.flatnonzero(lengths == width - number), n_started)
+        n_started += len(joining.string)
+        extended = extended._replace(place=extended.place + n_started)
+        new = _Insertions(*map(np.concatenate, zip(joining, extended)))
+        if not n_started:
+            continue
+        symbols, size = column.take(new.string), size + len(new.string)
+        previous, path = path, f"{folder}/{number}"
+        with files.open_input_stream(previous) as source, files.open_output_stream(path) as sink:
+            blocks = _merge(source, sink, new, symbols, size, block_size)
+            extended = _extend(blocks, new.string, symbols, n_symbols)
+        files.delete_file(previous)
+    return path
+
+
+def _empty_suffixes(strings: np.ndarray, first_place: int) -> _Insertions:
+    """These sort before all others, and share nothing."""
+    nothing = np.zeros(len(strings), np.uint8)
+    return _Insertions(strings, first_place + np.arange(len(strings)), nothing, nothing)
+
+
+def _merge(
+    source: pa.NativeFile,
+    sink: pa.NativeFile,
+    new: _Insertions,
+    symbols: np.ndarray,
+    size: int,
+    block_size: int,
+) -> Iterator[_Block]:
+    """Copy `source` to `sink` with the new entries put in, and yield each block written."""
+    fresh, following = new.above.astype(_ENTRY) << 8 | symbols, new.place + 1
+    for start in range(0, size, block_size):
+        end = min(start + block_size, size)
+        first, last = np.searchsorted(new.place, [start, end])
+        at = new.place[first:last] - start
+        is_new, insertion = np.zeros(end - start, bool), np.arange(first, last)
+        is_new[at] = True
+        entries = np.empty(end - start, _ENTRY)
+        old = source.read(_ENTRY.itemsize * (end - start - len(at)))
+        entries[~is_new] = np.frombuffer(old, _ENTRY)
+        entries[at] = fresh[first:last]
+        first, last = np.searchsorted(following, [start, end])
+        entries.view(np.uint8)[1::2][following[first:last] - start] = new.below[first:last]
+        sink.write(entries)
+        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), is_new, insertion)
+
+
+def _extend(
+    blocks: Iterator[_Block], strings: np.ndarray, symbols: np.ndarray, n_symbols: int
+) -> _Insertions:
+    """From one scan of a round's entries, the next round's, placed among the non-empty suffixes.
+
+    A suffix extended by symbol c ranks among those starting with c as that c ranks in the
+    transform. With each neighbour it shares c plus the least common prefix up to the nearest c.
+    Of earlier blocks, only the last entry with each symbol matters, and those are carried along.
+    """
+    rank = np.zeros(len(strings), np.int64)
+    above, below = np.zeros((2, len(strings)), np.uint8)
+    seen, alphabet = np.zeros(n_symbols, np.int64), np.arange(n_symbols, dtype=np.uint8)
+    carried = _Block(alphabet[:0], alphabet[:0], np.zeros(0, bool), rank[:0])
+    for block in blocks:
+        symbol, common, is_new, insertion = map(np.concatenate, zip(carried, block))
+        order = np.argsort(symbol, kind="stable")
+        ends = np.searchsorted(symbol, alphabet, "right", sorter=order)
+        starts = np.append(0, ends[:-1])
+        slot = np.flatnonzero(is_new.take(order, mode="wrap"))
+        which = insertion.take(np.argsort(symbols.take(insertion), kind="stable"))
+        at, per_symbol = order.take(slot), np.diff(np.searchsorted(slot, ends), prepend=0)
+
+        seen[carried.symbol] -= 1
+        rank[which] = np.repeat(seen - starts, per_symbol) + slot
+        seen += ends - starts
+        has_previous = slot > np.repeat(starts, per_symbol)
+        has_next = slot < np.repeat(ends - 1, per_symbol)
+        above[which] |= _extended(common, order.take(slot - 1), at, has_previous)
+        below[which] = _extended(common, at, order.take(slot + 1, mode="clip"), has_next)
+
+        last = np.sort(order[ends[ends > starts] - 1])
+        between = np.minimum.reduceat(common, np.append(0, last[:-1] + 1))
+        waiting = np.flatnonzero(~has_next)
+        waiting = which[waiting[np.argsort(at[waiting])]]
+        carried = _Block(symbol[last], between, is_new[last], waiting)
+    seen[0] = 0
+    going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
+    place = (np.cumsum(seen) - seen).take(symbols) + rank
+    return _Insertions(*[column.take(going_on) for column in (strings, place, above, below)])
+
+
+def _extended(
+    common: np.ndarray, upper: np.ndarray, lower: np.ndarray, alike: np.ndarray
+) -> np.ndarray:
+    """What two entries share once extended: if `alike`, their symbol and common prefix."""
+    least = common.take(lower)
+    # In descending order, `reduceat` spends nothing on the gaps between the ranges.
+    apart = np.flatnonzero(alike & (lower - upper > 1))[::-1]
+    edges = np.column_stack([upper[apart] + 1, lower[apart]]).ravel()
+    least[apart] = np.minimum(least[apart], np.minimum.reduceat(common, edges)[::2])
+    return (least + 1) * alike
+
+
+def _suffix_array(transform: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Follow each string through the finished transform, from its empty suffix to the whole."""
+    longer = np.empty(len(transform), np.int32)
+    longer[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
+    string, offset = np.empty(len(transform), np.int32), np.empty(len(transform), np.uint8)
+    going, places = np.argsort(-lengths, kind="stable"), np.arange(len(lengths))
+    left = lengths[going]
+    while len(going):
+        string[places], offset[places] = going, left
+        more = slice(np.count_nonzero(left))
+        going, places, left = going[more], longer[places[more]].astype(np.intp), left[more] - 1
+    return string, offset

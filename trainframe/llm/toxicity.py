@@ -1,23 +1,78 @@
-"""Scoring toxicity with a weighted lexicon, matched by Aho-Corasick on folded text."""
+"""Scoring toxicity with a weighted lexicon, matched by Aho-Corasick on folded text.
+
+Folding undoes the usual ways to disguise a word, so that all its spellings compare equal. The
+lexicon's terms, their weights and its threshold can be learned from labelled documents.
+"""
 
 from __future__ import annotations
 
+import math
+import re
+import unicodedata
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import id_and_text, whole_text
-from trainframe.llm.folding import fold
+from trainframe.llm.corpus import chunks, id_and_text, whole_text
+from trainframe.llm.hashing import LOWER_ALPHANUMERIC
 from trainframe.operators.distribution import arrow_schema
+from trainframe.workspace import store
 
 _ASSESSMENT = "n_words bigint, terms array<string>, density double, score double"
 # Added to every text's length, so that a few words do not make a short text extreme.
 _PRIOR_WORDS = 50
 
+# Latin letters, each with the lower-case Cyrillic, Greek and other letters that pass for it.
+_LOOKALIKES = {
+    "a": "аαɑ",
+    "b": "вьβ",
+    "c": "сϲ",
+    "d": "ԁ",
+    "e": "еεє",
+    "g": "ɡ",
+    "h": "нһ",
+    "i": "іιıӏ",
+    "j": "ј",
+    "k": "кκ",
+    "m": "мμ",
+    "n": "пη",
+    "o": "оο",
+    "p": "рρ",
+    "q": "ԛ",
+    "r": "г",
+    "s": "ѕ",
+    "t": "тτ",
+    "u": "υս",
+    "v": "ν",
+    "w": "ԝω",
+    "x": "хχ",
+    "y": "уγ",
+    "z": "ζ",
+}
+# Soft hyphen, zero-width space, non-joiner and joiner, word joiner and byte order mark.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# Digits and signs, and the letters they stand for inside a word.
+_STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
+
+_PLAIN = {other: latin for latin, others in _LOOKALIKES.items() for other in others}
+_PLAIN |= dict.fromkeys(_INVISIBLE, "")
+_FOREIGN = re.compile(r"[^\x00-\x7Fß-öø-ÿ]")
+_SIGN_AS_LETTER = re.compile(r"[@!](?<=\w.)(?=\w)|\$(?<!\$\$)\$?(?!\$)")
+_DIGITS = re.compile(r"[0-9]+")
+
+_STEM_LENGTHS = range(4, 9)
+_LONGEST_TERM = 40
+# The log-likelihood ratio at which a term is as likely real as one of very many chance findings.
+_EVEN_ODDS = 7.0
+_LEAST_EVIDENCE = 4.0
+_LEAST_POTENCY = 0.5
+_RIVAL_RATIO = 3
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -56,6 +111,24 @@ STARTER_LEXICON = Lexicon(
 )
 
 
+def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, by a lexicon that never saw the fifth marked `held_out`."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    lexicon = learn_lexicon(docs, labels.where(~is_held_out()))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def is_held_out() -> Column:
+    """Marks the fixed fifth of all ids whose labels serve only to measure a lexicon."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def assess(text: Column, lexicon: Lexicon) -> Column:
     """A struct of n_words, the distinct `terms` found, their `density` and a `score` below 1.
 
@@ -110,3 +183,127 @@ class _Matcher:
         density = sum(heaviest.values()) / (len(words) + _PRIOR_WORDS)
         terms = sorted({term for _, term, _, _ in hits})
         return len(words), terms, density, density / (density + self._toxic_density)
+
+
+def fold(text: str) -> list[str]:
+    """The words of `text` in a form shared by their disguised spellings.
+
+    Compatibility forms, case, look-alike letters and invisible characters are folded. So are digits
+    that touch a letter, `@` and `!` inside a word, and one or two `$`. Since 1 may stand for i or
+    l, those two letters are not told apart. Accents stay, as they tell real words apart.
+    """
+    text = unicodedata.normalize("NFKC", text).lower()
+    if not text.isascii():
+        text = _FOREIGN.sub(_plain_letter, text)
+    if any(sign in text for sign in "@$!"):
+        text = _SIGN_AS_LETTER.sub(lambda signs: signs[0].translate(_STAND_INS), text)
+    text = _DIGITS.sub(_digits_as_letters, text).replace("l", "i")
+    return text.encode().translate(LOWER_ALPHANUMERIC).decode().split()
+
+
+def _plain_letter(match: re.Match) -> str:
+    in_word = unicodedata.category(match[0])[0] in "LMN"
+    return _PLAIN.get(match[0], match[0] if in_word else " ")
+
+
+def _digits_as_letters(match: re.Match) -> str:
+    text, (start, end) = match.string, match.span()
+    touches_letter = text[start - 1 : start].isalpha() or text[end : end + 1].isalpha()
+    return match[0].translate(_STAND_INS) if touches_letter else match[0]
+
+
+def learn_lexicon(
+    docs: DataFrame,
+    labels: DataFrame,
+    start: Lexicon = STARTER_LEXICON,
+    max_rows_per_class: int = 20_000,
+    max_terms: int = 20_000,
+) -> Lexicon:
+    """Extend `start` by the folded words and word stems that mark the toxic documents.
+
+    `labels` has doc_id and `toxic`; values other than 0 and 1 are ignored, and an id with both is
+    toxic. The fit uses at most `max_rows_per_class` documents of each class, chosen by a hash of
+    the id, and counts equal texts once. Without both classes it returns `start`.
+
+    A term's weight is its potency, the chance that it makes a text toxic, times the confidence
+    that it is no chance finding. A word enters as its heaviest form: itself where it was seen often
+    enough, else a stem. It is left out if every toxic text that has it also has a word with far
+    more evidence, which spares the words that merely keep bad company.
+    """
+    sample = store(_labelled_sample(docs, labels, max_rows_per_class), "labelled-sample")
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return start
+    words = store(_distinct_words(sample), "sample-words")
+    terms = F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("term")
+    candidates = _weigh(words.select("toxic", terms), sizes[1] / sum(sizes.values()))
+    strongest = candidates.orderBy(F.desc("evidence"), "term").limit(max_terms)
+    heaviest = F.max(F.struct("weight", "narrowness", "term"))
+    chosen = (
+        words.where(F.col("toxic") == 1)
+        .select("doc_id", F.explode("words").alias("word"))
+        .select("doc_id", "word", F.posexplode(_forms(F.col("word"))).alias("narrowness", "term"))
+        .join(F.broadcast(strongest), "term")
+        .groupBy("doc_id", "word")
+        .agg(heaviest.alias("best"), F.max("evidence").alias("own"))
+        .withColumn("rival", F.max("own").over(Window.partitionBy("doc_id")))
+        .where(F.col("own") * _RIVAL_RATIO >= F.col("rival"))
+        .select("best.term", "best.weight")
+        .distinct()
+    )
+    lexicon = replace(start, weights={**start.weights, **dict(sorted(chosen.collect()))})
+    return replace(lexicon, toxic_density=_best_threshold(sample, lexicon))
+
+
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int) -> DataFrame:
+    usable = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    classes = usable.agg(F.max("toxic").cast("int").alias("toxic"))
+    clean, toxic = (
+        classes.where(F.col("toxic") == label)
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows_per_class)
+        for label in (0, 1)
+    )
+    chosen = id_and_text(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
+    return chosen.groupBy("toxic", "text").agg(F.min("doc_id").alias("doc_id"))
+
+
+def _distinct_words(sample: DataFrame) -> DataFrame:
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            distinct = ({*fold(text)} for text in chunk["text"].to_pylist())
+            lists = [[word for word in words if len(word) <= _LONGEST_TERM] for words in distinct]
+            column = pa.array(lists, pa.list_(pa.string()))
+            yield chunk.select(["doc_id", "toxic"]).append_column("words", column)
+
+    return sample.mapInArrow(list_words, "doc_id bigint, toxic int, words array<string>")
+
+
+def _forms(word: Column) -> Column:
+    """The terms that would match a word, from its shortest stem to the word itself."""
+    stems = [
+        F.when(F.length(word) >= n, F.concat(F.substring(word, 1, n), F.lit("*")))
+        for n in _STEM_LENGTHS
+    ]
+    return F.array_compact(F.array(*stems, word))
+
+
+def _weigh(terms: DataFrame, base_rate: float) -> DataFrame:
+    counts = terms.groupBy("term").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
+    n_toxic, n = F.col("n_toxic"), F.col("n")
+    rate = n_toxic / n
+    potency = (rate - base_rate) / (1 - base_rate)
+    from_clean = F.zeroifnull((n - n_toxic) * F.ln((1 - rate) / (1 - base_rate)))
+    evidence = n_toxic * F.ln(rate / base_rate) + from_clean
+    weight = potency / (1 + F.exp(_EVEN_ODDS - evidence))
+    telling = counts.where((potency >= _LEAST_POTENCY) & (evidence >= _LEAST_EVIDENCE))
+    return telling.select("term", evidence.alias("evidence"), weight.alias("weight"))
+
+
+def _best_threshold(sample: DataFrame, lexicon: Lexicon) -> float:
+    """The density that misjudges the fewest sample texts, and among those the nearest to now."""
+    scored = sample.select("toxic", assess(F.col("text"), lexicon)["density"]).toArrow()
+    toxic, density = (column.to_numpy() for column in scored.columns)
+    factors = sorted((2 ** (step / 4) for step in range(-8, 25)), key=lambda f: abs(math.log(f)))
+    thresholds = [lexicon.toxic_density * factor for factor in factors]
+    return min(thresholds, key=lambda limit: np.count_nonzero((density >= limit) != toxic))
