@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from trainframe.llm.decontamination import drop_contaminated
 from trainframe.llm.near_duplicates import drop_near_duplicates
-from trainframe.llm.packing import pack_pieces
+from trainframe.llm.packing import SEQUENCE_LENGTH, document_pieces, pack_pieces
 from trainframe.llm.personal_data import sanitise
-from trainframe.llm.queries import SEQUENCE_LENGTH, corpus_lexicon, document_pieces
-from trainframe.llm.toxicity import drop_toxic
-from trainframe.sources.tables import read_table
+from trainframe.llm.toxicity import drop_toxic, is_held_out, learn_lexicon
 from trainframe.workspace import store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is toxic by the lexicon that the folder's labelled documents teach."""
-    return drop_toxic(docs, corpus_lexicon(spark, sf_dir))
+    corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return drop_toxic(docs, learn_lexicon(corpus, labels.where(~is_held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages on the folder's documents, each result passing through the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
