@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.helpers import NO_BROADCASTS
-from trainframe.session import start_session
 from trainframe.workspace import configured
 
 
@@ -23,7 +22,17 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
-    session = start_session("trainframe tests", "local[*]", settings)
+    session = (
+        SparkSession.builder.appName("trainframe tests")
+        .master("local[*]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=settings)
+        .getOrCreate()
+    )
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

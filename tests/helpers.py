@@ -9,13 +9,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from trainframe.operators.distribution import BROADCAST_SETTING
-from trainframe.sources.tables import table_path
 
 NO_BROADCASTS = {BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def table_rows(folder: str, name: str) -> list[dict]:
-    return pq.read_table(table_path(folder, name)).to_pylist()
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

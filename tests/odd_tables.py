@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from trainframe.sources.tables import SCHEMAS, WINE_COLUMNS, table_path
+from trainframe.sources.tables import SCHEMAS, WINE_COLUMNS
 
 FILES_PER_TABLE = 3
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -184,13 +184,13 @@ def _odd_rows(words: list[str]) -> dict[str, list[tuple]]:
 
 
 def write_odd(source: str, folder: Path) -> str:
-    tables = {name: pq.read_table(table_path(source, name)) for name in SCHEMAS}
+    tables = {name: pq.read_table(f"{source}/{name}.parquet") for name in SCHEMAS}
     added = _odd_rows(tables["lexicon"]["word"][:200].to_pylist())
     for name, table in tables.items():
         rows = [dict(zip(table.column_names, row, strict=True)) for row in added.get(name, [])]
         table = pa.concat_tables([table, pa.Table.from_pylist(rows, table.schema)])
         order = random.Random(name).sample(range(len(table)), len(table))
-        path = Path(table_path(str(folder), name))
+        path = Path(f"{folder}/{name}.parquet")
         path.mkdir()
         for part in range(FILES_PER_TABLE):
             pq.write_table(table.take(order[part::FILES_PER_TABLE]), path / f"part-{part}.parquet")
@@ -199,7 +199,7 @@ def write_odd(source: str, folder: Path) -> str:
 
 def write_empty(source: str, folder: Path) -> str:
     for name in SCHEMAS:
-        table = pq.read_table(table_path(source, name))
+        table = pq.read_table(f"{source}/{name}.parquet")
         kept = table if name in ("lexicon", "saved_vocab", "saved_tensors") else table[:0]
-        pq.write_table(kept, table_path(str(folder), name))
+        pq.write_table(kept, f"{folder}/{name}.parquet")
     return str(folder)

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from trainframe import workspace
 from trainframe.cli import main
@@ -34,7 +35,8 @@ def test_regression_on_a_file_with_its_own_column_names(spark, tmp_path, output)
     main(["own-columns-regression", str(tmp_path / "red.csv"), output, *columns, *settings])
     result = spark.read.parquet(f"{output}/result").collect()
     assert len(result) == 200 and result[0].n_features == 1 and result[0].test_mse < 1
-    assert spark.read.parquet(f"{output}/models").where("shape = array(8, 1)").count() == 1
+    models = spark.read.parquet(f"{output}/models")
+    assert models.where(F.col("shape") == F.lit([8, 1])).count() == 1
 
 
 def test_a_training_file_and_a_test_file(spark, tmp_path, output):

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -111,7 +112,7 @@ def test_a_long_file_is_read_by_many_tasks_and_is_never_one_value(spark, tmp_pat
         lines = deliveries.read_deliveries(spark, str(tmp_path), "raw_reviews", first_id=0)
         assert lines.select("range_start").distinct().count() >= 3
         parts = file_parts.whole_record_parts(lines, ",")
-        assert parts.selectExpr("max(length(content))").first()[0] < len(content) / 4
+        assert parts.agg(F.max(F.length("content"))).first()[0] < len(content) / 4
         for route in (lines, deliveries_of(spark, [content])):
             found = deliveries.accepted(datasets.parse_raw_reviews(route))
             assert sorted(rows_of(found)) == expected

@@ -5,18 +5,20 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import NO_BROADCASTS
-from trainframe.operators.distribution import use_all_cores
+from trainframe.functions.text import sentiment_label
+from trainframe.operators.distribution import SizedTable, use_all_cores
 from trainframe.operators.splits import split_stratified_three_way
+from trainframe.operators.tokenizers import word_segmenter
 from trainframe.operators.vocabulary import token_statistics
 from trainframe.plans.text_models import classify_texts
 from trainframe.queries import flowers, runs, texts, wines
-from trainframe.queries.texts import KEY, Corpus
+from trainframe.queries.texts import KEY
 from trainframe.sources.checkpoints import load_checkpoint
 from trainframe.sources.datasets import parse_labelled_reviews
 from trainframe.sources.deliveries import read_deliveries
-from trainframe.sources.tables import table_path
 from trainframe.workspace import configured
 
 
@@ -51,18 +53,23 @@ def test_no_step_takes_one_task_all_pairs_or_single_rows(
 
 
 def test_raw_text_is_split_and_scored_without_a_shuffle(spark, small_dir, plan_of):
-    corpus = Corpus(spark, small_dir)
-    divided = split_stratified_three_way(corpus.reviews(), KEY, "label")
-    checkpoint = load_checkpoint(corpus.table("saved_tensors"), "review")
-    words = corpus.segmenter()(divided, KEY, "review")
-    plan = plan_of(classify_texts(words, KEY, checkpoint, corpus.saved_vocabulary()))
+    reviews, lexicon, saved, tensors = (
+        spark.read.parquet(f"{small_dir}/{name}.parquet")
+        for name in ("reviews", "lexicon", "saved_vocab", "saved_tensors")
+    )
+    labelled = reviews.withColumn("label", sentiment_label(F.col("label")))
+    divided = split_stratified_three_way(labelled, KEY, "label")
+    checkpoint = load_checkpoint(tensors, "review")
+    words = word_segmenter(lexicon)(divided, KEY, "review")
+    plan = plan_of(classify_texts(words, KEY, checkpoint, SizedTable.measure(saved)))
     assert "Exchange" not in plan
     assert plan.count("segment(") == plan.count("predict(") == 1
 
 
 def test_tokens_are_counted_in_hash_tables_before_their_one_shuffle(spark, small_dir, plan_of):
-    corpus = Corpus(spark, small_dir)
-    plan = plan_of(token_statistics(corpus.segmenter()(corpus.reviews(), KEY, "review"), KEY))
+    reviews = spark.read.parquet(f"{small_dir}/reviews.parquet")
+    segment = word_segmenter(spark.read.parquet(f"{small_dir}/lexicon.parquet"))
+    plan = plan_of(token_statistics(segment(reviews, KEY, "review"), KEY))
     assert "SortAggregate" not in plan and "partial_count" in plan
     assert plan.count("Exchange") == plan.count("segment(") == 1
 
@@ -74,7 +81,7 @@ def test_scans_read_only_what_they_need(spark, small_dir, plan_of):
 
 
 def test_deliveries_are_scanned_and_decoded_once(spark, small_dir, plan_of):
-    files = read_deliveries(spark, table_path(small_dir, "csv_files"), "labelled_reviews")
+    files = read_deliveries(spark, f"{small_dir}/csv_files.parquet", "labelled_reviews")
     plan = plan_of(parse_labelled_reviews(files))
     assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
 

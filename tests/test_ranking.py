@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import NO_BROADCASTS, assert_same_rows, rows_of, table_rows
 from tests.odd_tables import HIGHEST, LOWEST
-from trainframe.functions.places import pack_place, unpack_place
 from trainframe.operators.batches import batches_ordered, batches_shuffled
 from trainframe.operators.distribution import BROADCAST_SETTING, SizedTable, lookup
 from trainframe.operators.ranking import number_rows, running_sums
+from trainframe.operators.vocabulary import pack_place, unpack_place
 from trainframe.queries import texts
 from trainframe.workspace import configured
 
@@ -61,7 +61,8 @@ def test_shuffled_batches_ignore_partitioning(spark):
 
 
 def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
-    rows = spark.range(30_000).selectExpr("id", "if(id % 3 > 0, 0, id) as k")
+    mostly_zero = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(30_000).withColumn("k", mostly_zero)
     names = spark.range(20_000).select(F.col("id").alias("k"), (F.col("id") + 1).alias("name"))
     with configured(spark, NO_BROADCASTS | UNMERGED_PARTITIONS):
         joined = lookup(rows, SizedTable.measure(names), "k", ["id"])
@@ -72,7 +73,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
 
 
 def test_size_counts_bytes_and_not_only_rows(spark):
-    one_long_row = spark.range(1).selectExpr("struct(repeat('好', 1000) as text) as nested")
+    one_long_row = spark.range(1).select(F.struct(F.lit("好" * 1000).alias("text")).alias("nested"))
     with configured(spark, {BROADCAST_SETTING: "2000"}):
         assert SizedTable.measure(spark.range(50)).is_small
         assert not SizedTable.materialize(one_long_row).is_small

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -16,7 +17,6 @@ from trainframe.plans import jobs
 from trainframe.queries import files, sentiment
 from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.epoch_journal import EpochJournal
-from trainframe.sources.tables import table_path
 
 HISTORY = ["epoch", "n_train", "train_loss", "val_loss", "val_accuracy", "saved"]
 
@@ -61,7 +61,7 @@ def test_sentiment_job_is_the_same_with_and_without_a_stop(spark, medium_dir, ou
     assert [row.epoch for row in epochs if row.test_accuracy is not None] == [kept.epoch]
     assert store.dictionary(kept, "token", "index").count() == epochs[0].vocab_size
 
-    test = spark.read.parquet(f"{output}/examples").where("split = 'test'").toPandas()
+    test = spark.read.parquet(f"{output}/examples").where(F.col("split") == "test").toPandas()
     tensors = {name: tensor.astype(float) for name, tensor in kept.tensors.items()}
     logits = plain.conv_logits(tensors, np.stack(test.indexes).astype(float))
     assert epochs[kept.epoch - 1][-2:] == pytest.approx(loss_and_accuracy(logits, test.label))
@@ -77,7 +77,8 @@ def test_sentiment_job_is_the_same_with_and_without_a_stop(spark, medium_dir, ou
 
 def test_ten_thousand_records_beat_the_commoner_label_by_eight_points(spark, large_dir, output):
     kept = files.review_sentiment_job(spark, large_dir, output).dropna().first()
-    labels = spark.read.parquet(f"{output}/examples").where("split = 'test'").toPandas().label
+    examples = spark.read.parquet(f"{output}/examples")
+    labels = examples.where(F.col("split") == "test").toPandas().label
     assert kept.n_train + kept.n_val + kept.n_test >= 10_000
     assert kept.test_accuracy >= 100 * labels.value_counts(normalize=True).max() + 8
 
@@ -98,7 +99,7 @@ def test_separate_test_files_are_scored_by_the_kept_checkpoint(spark, medium_dir
 
 
 def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkeypatch):
-    def run(name, source=table_path(small_dir, "csv_files"), **options):
+    def run(name, source=f"{small_dir}/csv_files.parquet", **options):
         output, options = str(tmp_path / name), {"epochs": 3} | options
         return rows_of(jobs.review_sentiment(spark, source, output, tokenize, **options))
 

@@ -14,7 +14,6 @@ from tests.helpers import assert_same_rows, rows_of, table_rows
 from trainframe.operators.scoring import score_classifier
 from trainframe.queries import sentiment
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
-from trainframe.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +48,10 @@ def test_evaluation_by_hotel(spark, odd_dir, logits):
 
 
 def test_the_best_checkpoint_replaces_the_published_one(spark, odd_dir, logits, output):
+    tensors = spark.read.parquet(f"{odd_dir}/saved_tensors.parquet")
+    saved_vocab = spark.read.parquet(f"{odd_dir}/saved_vocab.parquet")
     store = ModelStore(spark, output)
-    older = load_checkpoint(read_table(spark, odd_dir, "saved_tensors"), "review")
+    older = load_checkpoint(tensors, "review")
     store.publish(replace(older, epoch=99))
     results = {epoch: scores(plain.reviews(odd_dir), z) for epoch, z in logits.items()}
     correct = {epoch: result[1] for epoch, result in results.items()}
@@ -60,7 +61,7 @@ def test_the_best_checkpoint_replaces_the_published_one(spark, odd_dir, logits,
     published = store.restore("review")
     assert published.epoch == saved[-1]
     vocabulary = store.dictionary(published, "token", "token_index")
-    assert_same_rows(vocabulary, read_table(spark, odd_dir, "saved_vocab"))
+    assert_same_rows(vocabulary, saved_vocab)
 
 
 def test_without_examples_nothing_is_published(spark, empty_dir, output):
@@ -95,13 +96,15 @@ def test_random_inputs_give_two_finite_logits(spark, odd_dir, either_way):
 
 
 def test_vectors_that_do_not_fit_the_network(spark, small_dir):
-    checkpoint = load_checkpoint(read_table(spark, small_dir, "saved_tensors"), "flower")
+    tensors = spark.read.parquet(f"{small_dir}/saved_tensors.parquet")
+    checkpoint = load_checkpoint(tensors, "flower")
     vectors = [(None,), ([1.0, None, 1.0, 1.0],), ([1.0] * 4,), ([1.0],)]
     rows = spark.createDataFrame(vectors, "x array<float>")
-    scored = score_classifier(rows.where("x is null or size(x) = 4"), F.col("x"), checkpoint)
+    fitting = rows.where(F.col("x").isNull() | (F.size("x") == 4))
+    scored = score_classifier(fitting, F.col("x"), checkpoint)
     assert [row.logits is None for row in scored.collect()] == [True, True, False]
     with pytest.raises(Exception, match="takes 4 inputs"):
-        score_classifier(rows.where("size(x) = 1"), F.col("x"), checkpoint).collect()
+        score_classifier(rows.where(F.size("x") == 1), F.col("x"), checkpoint).collect()
 
 
 def test_checkpoints_come_back_bit_for_bit(spark, odd_dir, output):
@@ -117,8 +120,9 @@ def test_checkpoints_come_back_bit_for_bit(spark, odd_dir, output):
 
 
 def test_saving_replaces_only_that_checkpoint(spark, small_dir, output):
-    store, tensors = ModelStore(spark, output), read_table(spark, small_dir, "saved_tensors")
-    tensors = tensors.where("network <> 'review'")
+    tensors = spark.read.parquet(f"{small_dir}/saved_tensors.parquet")
+    store = ModelStore(spark, output)
+    tensors = tensors.where(F.col("network") != "review")
     store.save_all(tensors, {"flower": spark.createDataFrame([("old", 0)])})
     latest = store.restore("flower")
     store.save(replace(latest, tensors={"only": np.ones(2)}), spark.createDataFrame([("new", 0)]))
@@ -133,13 +137,14 @@ def test_saving_replaces_only_that_checkpoint(spark, small_dir, output):
 
 
 def test_publishing_spares_other_networks_and_survives_a_failure(spark, small_dir, output):
-    store, tensors = ModelStore(spark, output), read_table(spark, small_dir, "saved_tensors")
+    tensors = spark.read.parquet(f"{small_dir}/saved_tensors.parquet")
+    store = ModelStore(spark, output)
     store.save_all(tensors, {})
     first = store.restore("review", store.epochs("review")[0])
     store.publish(first)
-    left = tensors.where(f"network <> 'review' OR epoch = {first.epoch}")
+    left = tensors.where((F.col("network") != "review") | (F.col("epoch") == first.epoch))
     assert_same_rows(store.tensors(), left, 0)
-    assert store.latest().where("network = 'review'").first().epoch == first.epoch
+    assert store.latest().where(F.col("network") == "review").first().epoch == first.epoch
 
     failing = spark.range(1).select(F.raise_error("disk full").cast("string"), "id")
     for epoch in (first.epoch, 99):

@@ -20,7 +20,7 @@ def labelled(spark, sizes):
 
 
 def sizes_of(divided, *columns) -> Counter:
-    rows = divided.where("split is not null").select("split", *columns).collect()
+    rows = divided.where(F.col("split").isNotNull()).select("split", *columns).collect()
     return Counter(tuple(row) if columns else row.split for row in rows)
 
 
@@ -107,24 +107,30 @@ def test_every_id_range_gets_its_share(spark):
 
 
 def test_a_split_can_be_split_again_with_the_same_seed(spark):
-    train = splits.split_random(spark.range(1000), ["id"]).where("split = 'train'")
+    train = splits.split_random(spark.range(1000), ["id"]).where(F.col("split") == "train")
     assert sizes_of(splits.split_random(train, ["id"])) == {"train": 640, "test": 160}
 
 
 def test_groups_are_divided_as_if_alone(spark, either_way):
     rows = labelled(spark, {"a": 101, "b": 7, "c": 1, None: 2})
     together = splits.split_train_val_test(rows, ["id"], within="label")
-    alone = splits.split_train_val_test(rows.where("label = 'a'"), ["id"])
-    assert_same_rows(together.where("label = 'a'"), alone)
+    alone = splits.split_train_val_test(rows.where(F.col("label") == "a"), ["id"])
+    assert_same_rows(together.where(F.col("label") == "a"), alone)
     expected = {("test", "b"): 2, ("val", "b"): 1, ("train", "b"): 4, ("test", "c"): 1}
-    assert sizes_of(together.where("label is distinct from 'a'"), "label") == expected
-
-
-@pytest.mark.parametrize(
-    "key", ["id", "timestamp_micros(id * 1001)", "id / 7", "binary(string(id))", "decimal(id)"]
-)
-def test_keys_may_be_several_columns_of_any_type(spark, key, either_way):
-    rows = spark.range(100).selectExpr("string(id % 5) AS file", f"{key} AS key")
+    assert sizes_of(together.where(~F.col("label").eqNullSafe("a")), "label") == expected
+
+
+@pytest.mark.parametrize("kind", ["long", "timestamp", "double", "binary", "decimal"])
+def test_keys_may_be_several_columns_of_any_type(spark, kind, either_way):
+    number = F.col("id")
+    key = {
+        "long": number,
+        "timestamp": F.timestamp_micros(number * 1001),
+        "double": number / 7,
+        "binary": number.cast("string").cast("binary"),
+        "decimal": number.cast("decimal"),
+    }[kind]
+    rows = spark.range(100).select((number % 5).cast("string").alias("file"), key.alias("key"))
     assert sizes_of(splits.split_random(rows, ["file", "key"])) == {"train": 80, "test": 20}
 
 
@@ -141,5 +147,5 @@ def test_stable_split_ignores_other_rows(spark, medium_dir):
     for split, share in {"train": 0.8, "test": 0.1, "val": 0.1}.items():
         n = sizes.total()
         assert abs(sizes[split] - n * share) <= 5 * math.sqrt(n * share * (1 - share))
-    some = whole.where("label = '1'")
+    some = whole.where(F.col("label") == "1")
     assert_same_rows(splits.split_stable(some.drop("split").repartition(3), ["review_id"]), some)

@@ -96,7 +96,7 @@ def test_wine_job_tests_its_best_epoch(spark, medium_dir, output):
     assert (result.best_epoch, result.last_epoch) == (best, stop or 200)
     assert len(result.train_losses) == len(result.val_losses) == result.last_epoch
     assert result.test_mse <= 0.65 * np.var(quality)
-    marked = spark.read.parquet(f"{output}/curves").where("is_best")
+    marked = spark.read.parquet(f"{output}/curves").where(F.col("is_best"))
     assert rows_of(marked.select("epoch")) == [(best,)]
     assert ModelStore(spark, f"{output}/model").restore("wine").epoch == best
 
@@ -117,11 +117,13 @@ def test_each_set_of_columns_gets_its_own_regressor(spark, medium_dir, output):
         assert rows.test_mse.tolist() == pytest.approx([error] * len(rows))
         assert len(rows) < 700 or error <= 0.75 * test.target.var(ddof=0)
     assert max(map(len, groups)) >= 700
-    assert spark.read.parquet(f"{output}/curves").where("is_best").count() == len(groups)
+    assert spark.read.parquet(f"{output}/curves").where(F.col("is_best")).count() == len(groups)
 
 
 def test_groups_may_differ_in_width(spark, output):
-    rows = spark.range(402).selectExpr("id", "id div 200 AS kind", "float(id % 9) AS target")
+    rows = spark.range(402).withColumns(
+        {"kind": F.floor(F.col("id") / 200), "target": (F.col("id") % 9).cast("float")}
+    )
     rows = rows.withColumn("features", F.array_repeat("target", F.col("kind").cast("int") + 1))
     reports = []
     for limit in (0, 1000):
@@ -129,8 +131,9 @@ def test_groups_may_differ_in_width(spark, output):
         models = fit_group_models(rows, ["id"], "kind", output, **settings)
         reports.append(models.report.collect())
     assert_same_rows(*reports, 0)
-    tested = models.predict(models.division.rows, ["id"]).where("split = 'test' OR kind = 2")
-    errors = tested.groupBy("kind").agg(F.expr("avg(pow(prediction - target, 2))"))
+    predicted = models.predict(models.division.rows, ["id"])
+    tested = predicted.where((F.col("split") == "test") | (F.col("kind") == 2))
+    errors = tested.groupBy("kind").agg(F.avg((F.col("prediction") - F.col("target")) ** 2))
     assert_same_rows(errors, [(row.kind, row.test_mse) for row in reports[0]], 1e-4)
 
 
@@ -151,7 +154,7 @@ def test_reloaded_regressor_is_the_best_epoch_and_not_the_last(spark, medium_dir
     errors = ((found.prediction - found.quality) ** 2).groupby(found.split).mean()
     variances = found.quality.astype(float).groupby(found.split).var(ddof=0)
     assert errors["test"] <= 0.65 * variances["test"]
-    best = spark.read.parquet(f"{output}/curves").where("is_best").first()
+    best = spark.read.parquet(f"{output}/curves").where(F.col("is_best")).first()
     assert errors["val"] / variances["train"] == pytest.approx(best.val_loss, rel=1e-5)
 
 

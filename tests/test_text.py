@@ -18,10 +18,10 @@ from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
 from trainframe.functions.text import text_clean
 from trainframe.kernels.word_cuts import build_trie, cut_words
-from trainframe.operators import estimates, vocabulary
+from trainframe.operators import vocabulary
 from trainframe.operators.new_words import segment_with_new_words
 from trainframe.operators.tokenizers import word_segmenter
-from trainframe.plans.vocabulary_store import merge_vocabulary
+from trainframe.plans.text_data import merge_vocabulary
 from trainframe.queries import files, texts
 
 LEXICON = "word string, freq bigint"
@@ -196,11 +196,11 @@ def test_a_large_vocabulary_is_sized_within_five_percent(spark, repeated):
     corpus = spark.range(0, 300_000 + repeated, 1, 8).select(
         F.array((F.col("id") % 300_000).cast("string"), F.lit(" ")).alias("tokens")
     )
-    size = estimates.vocabulary_size(corpus).first()
+    size = vocabulary.vocabulary_size(corpus).first()
     assert size.n_tokens == 2 * (300_000 + repeated)
     assert size.n_distinct == pytest.approx(300_001, rel=0.05)
     assert size.vocab_size == pytest.approx(repeated + 3, rel=0.05)
-    assert estimates.vocabulary_size(corpus.coalesce(3)).first() == size
+    assert vocabulary.vocabulary_size(corpus.coalesce(3)).first() == size
 
 
 def test_length_quantiles_keep_their_rank_error(spark, odd_dir):

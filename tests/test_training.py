@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
-from trainframe.functions.draws import draw, standard_normal
+from trainframe.functions.numbers import draw, standard_normal
 from trainframe.kernels.descent import Lane, train_epoch
 from trainframe.kernels.runs import Run, Shard, visit
 from trainframe.operators import shards, training
@@ -45,7 +45,8 @@ def test_one_shard_is_sequential_training(spark):
 @pytest.mark.parametrize("max_solo_rows", [0, 10_000])
 def test_four_shards_are_averaged_after_every_epoch(spark, max_solo_rows):
     recipe, table = training.regressor_recipe(2, epochs=8, shards=4), examples(spark, 1000)
-    dealt = table.where("split = 'train'").withColumn("shard", F.pmod(draw(0, "shard", "id"), 4))
+    dealt = table.where(F.col("split") == "train")
+    dealt = dealt.withColumn("shard", F.pmod(draw(0, "shard", "id"), 4))
     state, losses = Run.start(recipe, 600, 200, 4).state, []
     for epoch in range(1, 9):
         average, loss = 0.0, 0.0
@@ -124,7 +125,7 @@ def test_shards_stay_bounded(n_rows):
 def test_training_refuses_unusable_examples(spark):
     recipe, table = training.regressor_recipe(2, epochs=20), examples(spark, 50)
     with pytest.raises(ValueError, match="needs rows"):
-        training.fit(table.where("split <> 'val'"), ["id"], recipe)
+        training.fit(table.where(F.col("split") != "val"), ["id"], recipe)
     with pytest.raises(Exception, match="missing feature or target"):
         training.fit(table.withColumn("target", F.nullif("id", F.lit(7))), ["id"], recipe)
     hopeless = F.when(F.col("split") == "val", float("inf")).otherwise(F.col("target"))
@@ -134,7 +135,8 @@ def test_training_refuses_unusable_examples(spark):
 
 
 def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, either_way):
-    table = examples(spark, 4200).withColumn("group", F.expr("if(id < 4000, 'hot', 'cold')"))
+    mostly_hot = F.when(F.col("id") < 4000, "hot").otherwise("cold")
+    table = examples(spark, 4200).withColumn("group", mostly_hot)
     recipe = training.regressor_recipe(2, epochs=3)
     found = {row.group: row for row in fit_groups(table, ["id"], "group", recipe, 1000).collect()}
     assert {name: row.n_test for name, row in found.items()} == {"hot": 800, "cold": 40}
@@ -147,7 +149,8 @@ def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, eithe
 
 
 def test_a_group_that_never_improves_leaves_the_others_alone(spark):
-    hopeless = F.expr("if(id < 50 and split = 'val', double('inf'), target)")
+    is_spoiled = (F.col("id") < 50) & (F.col("split") == "val")
+    hopeless = F.when(is_spoiled, float("inf")).otherwise(F.col("target"))
     table = examples(spark, 100).withColumns({"group": F.col("id") < 50, "target": hopeless})
     runs = fit_groups(table, ["id"], "group", training.regressor_recipe(2, epochs=20))
     found = {row.group: row for row in runs.collect()}
@@ -176,9 +179,9 @@ def test_group_models_are_independent_and_reload(spark, tmp_path):
     assert tuple(found[2]) == (2, 99, None, None, None, None, None)
     assert [(found[g].n_rows, found[g].n_test) for g in (0, 1)] == [(299, 60), (300, 60)]
     assert len(found) == 3 and all(found[g].test_mse < 0.2 * found[g].baseline_mse for g in (0, 1))
-    assert rows_of(report(rows.where("group = 1"), "one")) == [tuple(found[1])]
+    assert rows_of(report(rows.where(F.col("group") == 1), "one")) == [tuple(found[1])]
 
-    stored = spark.read.parquet(str(tmp_path / "all" / "models")).where("group = 1").collect()
+    stored = spark.read.parquet(f"{tmp_path}/all/models").where(F.col("group") == 1).collect()
     tensors = {row.tensor: np.reshape(row.numbers, row.shape) for row in stored}
     assert plain.dense_outputs(tensors, [[1.0, 0.0]]).item() == pytest.approx(110, abs=3)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
 from trainframe.operators import epoch_choice, logs
@@ -60,7 +61,8 @@ def test_epoch_loss_is_weighted_by_batch_size(spark):
 
 def test_a_tie_saves_no_checkpoint(spark):
     flagged = epoch_choice.best_checkpoints(one_run(spark, [0, 50, 50, 70, 60]), "value")
-    assert_same_rows(flagged.where("saved").select("epoch", "is_best"), [(2, False), (4, True)])
+    saved = flagged.where(F.col("saved")).select("epoch", "is_best")
+    assert_same_rows(saved, [(2, False), (4, True)])
 
 
 @pytest.mark.parametrize(
@@ -73,8 +75,10 @@ def test_patience(spark, losses, best, stop):
 
 
 def test_patience_carries_over_the_blocks_of_a_very_long_run(spark):
-    history = spark.range(1, 300_000).selectExpr(
-        "1L as run_id", "int(id) as epoch", "if(id <= 131070 or id > 200000, -id, 0) as value"
+    history = spark.range(1, 300_000).select(
+        F.lit(1).cast("long").alias("run_id"),
+        F.col("id").cast("int").alias("epoch"),
+        F.when(F.col("id").between(131_071, 200_000), 0).otherwise(-F.col("id")).alias("value"),
     )
     found = epoch_choice.early_stopping(history, "value").drop("n_losses")
     assert rows_of(found) == [(1, 131_070, -131_070, 131_086, 131_086)]

@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows
 from trainframe.operators.distribution import arrow_schema, small_table
 from trainframe.queries import flowers, runs, texts, wines
 from trainframe.sources.checkpoints import Checkpoint, as_table
-from trainframe.sources.tables import SCHEMAS, table_path
+from trainframe.sources.tables import SCHEMAS
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def folder_of(spark, tmp_path):
         for name, rows in tables.items():
             width = len(arrow_schema(SCHEMAS[name]))
             filled = [(*row, *[None] * (width - len(row))) for row in rows]
-            small_table(spark, filled, SCHEMAS[name]).write.parquet(table_path(str(tmp_path), name))
+            small_table(spark, filled, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trainframe.operators.tokenizers import tokenize, word_segmenter
 from trainframe.plans import jobs
-from trainframe.queries import files, flowers, runs, sentiment, streams, texts, wines
-from trainframe.session import start_session
+from trainframe.queries import files, flowers, runs, sentiment, texts, wines
+from trainframe.streaming import streams
 from trainframe.workspace import write_table
 
 _JOBS = {
@@ -109,7 +109,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:34}{_summary(query)}")
         return
-    spark = start_session(f"trainframe {command}")
+    spark = (
+        SparkSession.builder.appName(f"trainframe {command}")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     if command == "query":
         result = _run_query(spark, **options)
     else:

@@ -1,4 +1,4 @@
-"""Finite values, whole-number arithmetic and changes of scale."""
+"""Column arithmetic: finite values, changes of scale, logits and seeded draws."""
 
 from __future__ import annotations
 
@@ -43,3 +43,34 @@ def standardized(value: Column, mean: Column | float, scale: Column | float) ->
 def unscaled(value: Column, mean: Column | float, scale: Column | float) -> Column:
     """The inverse of `standardized`; null unless the value is finite."""
     return finite_or_null(value).cast("double") * scale + mean
+
+
+def predict_class(logits: Column) -> Column:
+    """The position, from 0, of the first largest logit; null unless there are only finite ones."""
+    sound = (F.size(logits) > 0) & F.forall(logits, is_finite)
+    return F.when(sound, F.array_position(logits, F.array_max(logits)) - 1).cast("int")
+
+
+def example_loss(logits: Column, label: Column, largest: Column) -> Column:
+    """Cross-entropy of one example. Shifting by the `largest` logit keeps exp from overflowing."""
+    total = F.aggregate(logits, F.lit(0.0), lambda so_far, logit: so_far + F.exp(logit - largest))
+    return F.log(total) + (largest - F.get(logits, label.cast("int")))
+
+
+def draw(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A 64-bit number per key. Draws for different purposes are independent.
+
+    Unlike `rand`, it does not change with row order, partitioning or a retried task.
+    """
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+
+
+def uniform(seed: int, purpose: str, *key: Column | str) -> Column:
+    """A double per key, at least 0 and below 1."""
+    return F.shiftrightunsigned(draw(seed, purpose, *key), 11) / float(2**53)
+
+
+def standard_normal(seed: int, *key: Column | str) -> Column:
+    """A standard-normal double per key, by the Box-Muller transform."""
+    radius = F.sqrt(F.log1p(-uniform(seed, "radius", *key)) * -2)
+    return radius * F.cos(uniform(seed, "angle", *key) * math.tau)

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.functions.draws import draw
-from trainframe.functions.numbers import quotient
+from trainframe.functions.numbers import draw, quotient
 from trainframe.operators.distribution import fan_out
 from trainframe.operators.ranking import leading_bits, number_rows, running_sums
 

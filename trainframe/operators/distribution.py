@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from trainframe.workspace import file_size, materialize_observing
+from trainframe.workspace import file_size, materialize, materialize_observing
 
 BROADCAST_SETTING = "spark.trainframe.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -52,18 +52,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def size_totals(table: DataFrame) -> dict[str, Column]:
     """Aggregates for a table's rows and bytes. Its lists must be lists of numbers."""
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in table.schema)
-    return {"n_rows": F.count("*"), "n_bytes": F.expr(f"coalesce(sum(16L + {row_bytes}), 0)")}
+    sizes = [_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
+    row_bytes = sum(sizes, F.lit(16).cast("bigint"))
+    return {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(row_bytes), F.lit(0))}
 
 
-def _bytes_sql(name: str, kind: DataType) -> str:
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
-        return " + ".join(_bytes_sql(f"{name}.`{field.name}`", field.dataType) for field in kind)
+        return sum(_value_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
-        return f"16 + 8L * coalesce(array_size({name}), 0)"
+        return 16 + 8 * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
     if isinstance(kind, (StringType, BinaryType)):
-        return f"8 + coalesce(octet_length({name}), 0)"
-    return "8"
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
+    return 8
 
 
 @dataclass(frozen=True)
@@ -133,3 +134,24 @@ def use_all_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if sum(file_size(spark, unquote(file)) for file in files) >= cores * _BYTES_PER_SCAN_TASK:
         return rows
     return rows.repartition(cores, *key)
+
+
+def map_elements(
+    rows: DataFrame,
+    key: Sequence[str],
+    column: str,
+    replace: Callable[[DataFrame], DataFrame],
+    output: str,
+) -> DataFrame:
+    """Replace every element of a list by way of a table too large to broadcast.
+
+    `replace` gets one row per key, `position` and `element`, and returns them with a new
+    `element`. Each regrouped list is as long as the one it came from; null lists stay null.
+    """
+    rows = materialize(rows)
+    elements = replace(rows.select(*key, F.posexplode(column).alias("position", "element")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "element")))["element"]
+    lists = elements.groupBy(*key).agg(in_order.alias("_list"))
+    replaced = F.when(F.col(column).isNotNull(), F.coalesce("_list", F.array()))
+    joined = rows.join(lists.hint("merge"), list(key), "left")
+    return joined.withColumn(output, replaced).drop("_list")

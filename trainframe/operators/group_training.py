@@ -166,8 +166,8 @@ class _GroupTrainer:
             while found["runs"]:
                 runs = self._pass(going, shards, parts, visit, _advanced, f"{_RUN}, over boolean")
                 runs, found = materialize_observing(runs, runs=F.count_if(~F.col("over")))
-                over.append(runs.where("over"))
-                going = runs.where("not over")
+                over.append(runs.where(F.col("over")))
+                going = runs.where(~F.col("over"))
             finished = reduce(DataFrame.union, over)
             return materialize(self._pass(finished, shards, parts, _test_sums, _tested, _TESTED))
 

@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.functions.logits import example_loss, predict_class
-from trainframe.functions.numbers import finite_or_null, percent
+from trainframe.functions.numbers import example_loss, finite_or_null, percent, predict_class
 
 
 def grade_logits(scored: DataFrame) -> DataFrame:

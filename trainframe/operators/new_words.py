@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.functions.text import HAN
-from trainframe.operators.distribution import SizedTable, lookup
-from trainframe.operators.lists import map_elements
+from trainframe.operators.distribution import SizedTable, lookup, map_elements
 from trainframe.operators.tokenizers import word_segmenter
 from trainframe.workspace import materialize, materialize_observing
 

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import finite_or_null, standardized, unscaled
-from trainframe.operators.distribution import SizedTable, lookup
-from trainframe.operators.lists import map_elements
+from trainframe.operators.distribution import SizedTable, lookup, map_elements
 
 SCALER_SCHEMA = "column_name string, n bigint, mean double, scale double"
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions.draws import standard_normal
+from trainframe.functions.numbers import standard_normal
 from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
 from trainframe.sources.checkpoints import Checkpoint, load_in_groups
 from trainframe.workspace import materialize

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trainframe.functions.draws import draw
-from trainframe.functions.numbers import quotient
+from trainframe.functions.numbers import draw, quotient
 from trainframe.kernels.runs import Shard
 from trainframe.operators.splits import SPLITS
 from trainframe.workspace import cached, materialize

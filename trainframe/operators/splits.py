@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
-from trainframe.functions.draws import draw, uniform
+from trainframe.functions.numbers import draw, uniform
 from trainframe.operators.distribution import SizedTable, fan_out, lookup
 from trainframe.operators.quotas import Holdout, Rule, Sample, Stratified, exact_share
 from trainframe.operators.ranking import leading_bits
-from trainframe.workspace import materialize, materialize_observing
+from trainframe.workspace import materialize, materialize_observing, write_table
 
 SPLITS = ("train", "test", "val")
 
@@ -241,3 +241,14 @@ def _with_constants(tickets: DataFrame, column: str | None, last_tickets: DataFr
     entries = F.from_json(F.lit(f"[{found}]"), ArrayType(last_tickets.schema))
     place = (F.array_position(entries[column], F.col(column)) - 1).cast("int") if column else 0
     return tickets.withColumn("_last", F.get(entries["_last"], place))
+
+
+def label_fault(label: str) -> Column:
+    """Why a stratified split leaves out a row."""
+    return F.when(F.col(label).isNull(), "no_label").otherwise("only_one_of_its_class")
+
+
+def report_set_aside(divided: DataFrame, key: Sequence[str], reason: Column, output: str) -> None:
+    """Write the key and `reason` of every row without a split to `set_aside` under `output`."""
+    left_out = divided.where(F.col("split").isNull())
+    write_table(left_out.select(*key, reason.alias("reason")), f"{output}/set_aside")

@@ -15,7 +15,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.functions.places import pack_place, unpack_place
 from trainframe.functions.text import (
     PAD_INDEX,
     PAD_TOKEN,
@@ -24,8 +23,7 @@ from trainframe.functions.text import (
     UNKNOWN_TOKEN,
     pad_truncate,
 )
-from trainframe.operators.distribution import SizedTable, lookup, small_table
-from trainframe.operators.lists import map_elements
+from trainframe.operators.distribution import SizedTable, lookup, map_elements, small_table
 from trainframe.operators.ranking import number_rows
 from trainframe.workspace import materialize_observing
 
@@ -34,6 +32,9 @@ VOCABULARY_SCHEMA = "token string, token_index bigint, freq bigint"
 # A token needs this many occurrences to get an index of its own.
 MIN_FREQ = 2
 
+_POSITION_BITS = 31
+_INTS = 2**32
+
 
 def _occurrences(texts: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     # A plain explode would add a filter on the list's size, which tokenizes every text twice.
@@ -172,3 +173,42 @@ def _translated(
         return pa.StructArray.from_arrays([pc.list_value_length(whole), result], ["size", "values"])
 
     return translate(lists)
+
+
+def vocabulary_size(texts: DataFrame, min_freq: int = MIN_FREQ) -> DataFrame:
+    """One row: exact `n_texts` and `n_tokens`, estimated `n_distinct` tokens and `vocab_size`.
+
+    Tokens are counted by a 64-bit hash in one pass, so no token is shuffled, placed or sorted, and
+    only collisions blur the result. A sketch of fixed size cannot do this: where few tokens repeat,
+    it would see too few of them.
+    """
+    hashes = texts.select(F.posexplode_outer("tokens")).groupBy(F.xxhash64("col"))
+    counts = hashes.agg(
+        F.count("col").alias("freq"), F.count_if(F.zeroifnull("pos") == 0).alias("starts")
+    )
+    return counts.agg(
+        F.zeroifnull(F.sum("starts")).alias("n_texts"),
+        F.zeroifnull(F.sum("freq")).alias("n_tokens"),
+        F.count_if(F.col("freq") > 0).alias("n_distinct"),
+        (F.count_if(F.col("freq") >= min_freq) + 2).alias("vocab_size"),
+    )
+
+
+def pack_place(major: Column, minor: Column | int = 0) -> Column:
+    """The place of a text's first token. Adding a position gives the place of any other.
+
+    A place is one decimal that sorts like (text key, position in the text). A bigint, an optional
+    int and a list position take 127 bits, which 38 digits just hold.
+    """
+    return (major.cast("decimal(19)") * _INTS + minor + _INTS // 2) * 2**_POSITION_BITS
+
+
+def unpack_place(place: Column, major: Column, key: Sequence[str]) -> Column:
+    """A struct of the one or two key columns and `position`.
+
+    Being told the place's `major` spares the decimal divisions, which are very slow.
+    """
+    rest = (place - pack_place(major, -_INTS // 2)).cast("long")
+    minor = (F.shiftright(rest, _POSITION_BITS) - _INTS // 2).cast("int")
+    position = rest.bitwiseAND(2**_POSITION_BITS - 1).cast("int").alias("position")
+    return F.struct(*[part.alias(name) for name, part in zip(key, (major, minor))], position)

@@ -150,12 +150,13 @@ def _group_scalers(train: DataFrame, group: str) -> SizedTable:
 
 def _curves(fitted: DataFrame, group: str) -> DataFrame:
     losses = F.posexplode(F.arrays_zip("train_losses", "holdout_losses")).alias("_index", "_losses")
-    return fitted.select(group, "best_epoch", losses).selectExpr(
-        f"`{group}`",
-        "_index + 1 AS epoch",
-        "_losses.train_losses AS train_loss",
-        "_losses.holdout_losses AS val_loss",
-        "_index + 1 <=> best_epoch AS is_best",
+    epoch = F.col("_index") + 1
+    return fitted.select(group, "best_epoch", losses).select(
+        group,
+        epoch.alias("epoch"),
+        F.col("_losses.train_losses").alias("train_loss"),
+        F.col("_losses.holdout_losses").alias("val_loss"),
+        epoch.eqNullSafe(F.col("best_epoch")).alias("is_best"),
     )
 
 

@@ -16,10 +16,15 @@ from trainframe.functions.text import sentiment_label
 from trainframe.operators.distribution import SizedTable, lookup, small_table
 from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
 from trainframe.operators.scoring import score_classifier
-from trainframe.operators.splits import SPLITS, split_stratified, split_stratified_three_way
+from trainframe.operators.splits import (
+    SPLITS,
+    label_fault,
+    report_set_aside,
+    split_stratified,
+    split_stratified_three_way,
+)
 from trainframe.operators.tokenizers import Tokenizer
 from trainframe.plans.group_models import fit_group_models, is_complete
-from trainframe.plans.reports import label_fault, report_set_aside
 from trainframe.plans.tabular_data import prepare_classification, prepare_regression
 from trainframe.plans.tabular_models import held_out_error, train_classifier, train_regressor
 from trainframe.plans.text_data import TextDataset, text_examples
@@ -80,7 +85,7 @@ def own_columns_regression(
     predicted = models.predict(models.division.rows.dropna(subset="split"), RECORD_KEY)
     predicted = predicted.withColumn("n_features", F.size("features")).drop("features")
     predicted = write_table(predicted, f"{output}/predictions")
-    errors = regressor_metrics(predicted.where("split = 'test'"), ["feature_names"])
+    errors = regressor_metrics(predicted.where(F.col("split") == "test"), ["feature_names"])
     errors = SizedTable.materialize(errors.select("feature_names", F.col("mse").alias("test_mse")))
     scored = lookup(predicted, errors, "feature_names", RECORD_KEY)
     return scored.select(*RECORD_KEY, "n_features", "target", "split", "prediction", "test_mse")
@@ -155,7 +160,8 @@ def review_sentiment(
     """
     dataset = train_sentiment(spark, source, output, tokenizer, **settings)
     kept = ModelStore(spark, f"{output}/model").restore("review")
-    scored = score_classifier(dataset.examples.where("split = 'test'"), F.col("indexes"), kept)
+    held_out = dataset.examples.where(F.col("split") == "test")
+    scored = score_classifier(held_out, F.col("indexes"), kept)
     test = classifier_metrics(grade_logits(scored)).collect()[0]
     is_kept, history = F.col("epoch") == kept.epoch, EpochJournal(spark, output).history()
     return history.select(

@@ -14,8 +14,7 @@ from trainframe.operators.distribution import SizedTable
 from trainframe.operators.features import label_dictionary, label_encode
 from trainframe.operators.quotas import Holdout, Stratified
 from trainframe.operators.scaling import Scaler, scaler_fit
-from trainframe.operators.splits import divide
-from trainframe.plans.reports import label_fault, report_set_aside
+from trainframe.operators.splits import divide, label_fault, report_set_aside
 from trainframe.workspace import write_table
 
 

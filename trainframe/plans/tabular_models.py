@@ -9,7 +9,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trainframe.functions.logits import predict_class
+from trainframe.functions.numbers import predict_class
 from trainframe.kernels.runs import Run
 from trainframe.operators.distribution import SizedTable, small_table
 from trainframe.operators.features import feature_vector, label_decode

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from trainframe.functions.text import PAD_INDEX, SEQUENCE_LENGTH, UNKNOWN_INDEX, occurrences
 from trainframe.operators.distribution import SizedTable, use_all_cores
+from trainframe.operators.splits import label_fault, report_set_aside
 from trainframe.operators.tokenizers import Tokenizer
-from trainframe.operators.vocabulary import encode_sequences, vocab_build
-from trainframe.plans.reports import label_fault, report_set_aside
+from trainframe.operators.vocabulary import (
+    VOCABULARY_SCHEMA,
+    encode_sequences,
+    vocab_build,
+    vocab_extend,
+)
+from trainframe.sources.batch_tables import UpsertTable
 from trainframe.workspace import store, write_table
 
 
@@ -105,3 +111,21 @@ def coverage_totals(encoded: DataFrame, by: Sequence[str]) -> DataFrame:
             F.sum("n_unk").alias("n_unk"),
         )
     )
+
+
+def merge_vocabulary(
+    original: DataFrame, texts: DataFrame, key: Sequence[str], output: str
+) -> DataFrame:
+    """Merge a tokenized corpus into the table `vocabulary` under `output`, and return the table.
+
+    It starts from the `original` vocabulary, and `is_new` marks what that lacks. Known tokens get
+    their count in this corpus and frequent others are appended. A merge takes effect whole or not
+    at all, and repeating it changes nothing.
+    """
+    schema = f"{VOCABULARY_SCHEMA}, is_new boolean"
+    table = UpsertTable(texts.sparkSession, f"{output}/vocabulary", schema, ["token"])
+    merges = table.last_batch() + 1
+    known = table.read() if merges else original.withColumn("is_new", F.lit(False))
+    merged = vocab_extend(known, texts, key).fillna(True, "is_new")
+    table.write(merged.join(known, ["token", "freq"], "left_anti") if merges else merged, merges)
+    return table.read()

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions.logits import predict_class
+from trainframe.functions.numbers import predict_class
 from trainframe.functions.text import SEQUENCE_LENGTH
 from trainframe.kernels.runs import Run
 from trainframe.operators.distribution import SizedTable

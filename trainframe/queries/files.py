@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,56 +11,54 @@ from trainframe.plans.text_data import text_examples
 from trainframe.sources import datasets
 from trainframe.sources.deliveries import RECORD_KEY, check_by_alias, land, read_deliveries
 from trainframe.sources.epoch_journal import EpochJournal
-from trainframe.sources.tables import read_table, table_path
+from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import new_folder
 
 
-def _source(sf_dir: str) -> str:
-    return table_path(sf_dir, "csv_files")
-
-
-def _records(
-    spark: SparkSession, sf_dir: str, output: str | None, dataset: str, parse: Callable
-) -> DataFrame:
-    output = output or new_folder(spark, dataset)
-    return land(parse(read_deliveries(spark, _source(sf_dir), dataset)), output)
-
-
 def flower_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all headerless flower files."""
-    return _records(spark, sf_dir, output, "flowers", datasets.parse_flowers)
+    output = output or new_folder(spark, "flowers")
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "flowers")
+    return land(datasets.parse_flowers(files), output)
 
 
 def wine_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all wine files, their columns matched by each file's own header."""
-    return _records(spark, sf_dir, output, "wines", datasets.parse_wines)
+    output = output or new_folder(spark, "wines")
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "wines")
+    return land(datasets.parse_wines(files), output)
 
 
 def review_csv_read_by_position(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """The first two columns of all raw review files, as label and review."""
-    return _records(spark, sf_dir, output, "raw_reviews", datasets.parse_raw_reviews)
+    output = output or new_folder(spark, "raw_reviews")
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "raw_reviews")
+    return land(datasets.parse_raw_reviews(files), output)
 
 
 def review_csv_read_by_alias(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
     """The label and review of all labelled review files, whatever their encoding and header."""
-    return _records(spark, sf_dir, output, "labelled_reviews", datasets.parse_labelled_reviews)
+    output = output or new_folder(spark, "labelled_reviews")
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "labelled_reviews")
+    return land(datasets.parse_labelled_reviews(files), output)
 
 
 def review_file_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each labelled review file's encoding, columns, status and number of records."""
-    files = read_deliveries(spark, _source(sf_dir), "labelled_reviews")
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "labelled_reviews")
     return check_by_alias(files, datasets.REVIEW_ALIASES)
 
 
 def review_file_examples(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every record of the labelled review files as a sequence, by a vocabulary of all of them."""
     output = output or new_folder(spark, "review-examples")
-    records = jobs.labelled_reviews(spark, _source(sf_dir), output)
-    segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    records = jobs.labelled_reviews(spark, f"{sf_dir}/csv_files.parquet", output)
+    segmenter = word_segmenter(lexicon)
     examples, vocabulary = text_examples(records, RECORD_KEY, "review", segmenter)
     size = F.lit(vocabulary.n_rows).cast("long").alias("vocab_size")
     return examples.select("file_id", F.col("record_no").cast("long"), "label", "indexes", size)
@@ -73,13 +69,13 @@ def flower_classification_job(
 ) -> DataFrame:
     """The species classifier's training loss and test accuracy per epoch, from raw files."""
     output = output or new_folder(spark, "flower-job")
-    return jobs.flower_classification(spark, _source(sf_dir), output)
+    return jobs.flower_classification(spark, f"{sf_dir}/csv_files.parquet", output)
 
 
 def wine_regression_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The rating regressor's losses, best epoch and test error, from raw files."""
     output = output or new_folder(spark, "wine-job")
-    return jobs.wine_regression(spark, _source(sf_dir), output)
+    return jobs.wine_regression(spark, f"{sf_dir}/csv_files.parquet", output)
 
 
 def wine_own_columns_job(
@@ -87,20 +83,21 @@ def wine_own_columns_job(
 ) -> DataFrame:
     """Every wine record's predicted `target`, from whatever other columns its file has."""
     output = output or new_folder(spark, "wine-job")
-    return jobs.own_columns_regression(spark, _source(sf_dir), output, target)
+    return jobs.own_columns_regression(spark, f"{sf_dir}/csv_files.parquet", output, target)
 
 
 def review_split_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The sizes of the train, test and val folders made from the raw review files."""
     output = output or new_folder(spark, "review-split")
-    return jobs.review_split(spark, _source(sf_dir), output)
+    return jobs.review_split(spark, f"{sf_dir}/csv_files.parquet", output)
 
 
 def review_sentiment_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The sentiment classifier's history, and its best checkpoint's test result, from raw files."""
     output = output or new_folder(spark, "review-job")
-    segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
-    return jobs.review_sentiment(spark, _source(sf_dir), output, segmenter)
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    segmenter = word_segmenter(lexicon)
+    return jobs.review_sentiment(spark, f"{sf_dir}/csv_files.parquet", output, segmenter)
 
 
 def review_train_test_files_job(
@@ -108,8 +105,10 @@ def review_train_test_files_job(
 ) -> DataFrame:
     """The logits of a classifier trained on the labelled files and tested on the raw ones."""
     output = output or new_folder(spark, "review-job")
-    segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
-    return jobs.review_train_test(spark, _source(sf_dir), _source(sf_dir), output, segmenter)
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    segmenter = word_segmenter(lexicon)
+    source = f"{sf_dir}/csv_files.parquet"
+    return jobs.review_train_test(spark, source, source, output, segmenter)
 
 
 def review_sentiment_job_resume(
@@ -120,8 +119,9 @@ def review_sentiment_job_resume(
     Both starts go on from what `output` holds, so calling this again changes nothing.
     """
     output = output or new_folder(spark, "review-job")
-    source = _source(sf_dir)
-    segmenter = word_segmenter(read_table(spark, sf_dir, "lexicon"))
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    source = f"{sf_dir}/csv_files.parquet"
+    segmenter = word_segmenter(lexicon)
     jobs.train_sentiment(spark, source, output, segmenter, resume=True, epochs=stop_after)
     jobs.train_sentiment(spark, source, output, segmenter, resume=True)
     return EpochJournal(spark, output).history().drop("n_val")

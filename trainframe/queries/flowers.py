@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions.logits import predict_class
-from trainframe.functions.numbers import all_finite
+from trainframe.functions.numbers import all_finite, predict_class
 from trainframe.operators.batches import batches_ordered
 from trainframe.operators.distribution import small_table, use_all_cores
 from trainframe.operators.epoch_choice import best_checkpoints
@@ -19,13 +18,12 @@ from trainframe.operators.features import (
     select_features,
 )
 from trainframe.operators.scoring import evaluate_classifiers, score_classifier
-from trainframe.operators.splits import split_stratified
+from trainframe.operators.splits import label_fault, report_set_aside, split_stratified
 from trainframe.operators.training import fine_tune
-from trainframe.plans.reports import label_fault, report_set_aside
-from trainframe.plans.tabular_data import TabularDataset, prepare_classification
+from trainframe.plans.tabular_data import prepare_classification
 from trainframe.plans.tabular_models import predict_classes, train_classifier
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
-from trainframe.sources.tables import FLOWER_FEATURES, read_table
+from trainframe.sources.tables import FLOWER_FEATURES, SCHEMAS
 from trainframe.workspace import new_folder, write_table
 
 KEY = ("flower_id",)
@@ -34,18 +32,10 @@ KEY = ("flower_id",)
 SAVED_SPECIES = ["brevanta", "olumira", "tessavel"]
 
 
-def _flowers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "flowers")
-
-
-def _dataset(spark: SparkSession, sf_dir: str, output: str) -> TabularDataset:
-    return prepare_classification(_flowers(spark, sf_dir), KEY, FLOWER_FEATURES, "species", output)
-
-
-def _saved_class_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _saved_class_examples(flowers: DataFrame) -> DataFrame:
     usable = all_finite(FLOWER_FEATURES) & F.col("species").isin(SAVED_SPECIES)
     label = F.array_position(F.lit(SAVED_SPECIES), F.col("species")) - 1
-    labelled = _flowers(spark, sf_dir).where(usable).withColumn("label", label)
+    labelled = flowers.where(usable).withColumn("label", label)
     return select_features(labelled, KEY, FLOWER_FEATURES, "label")
 
 
@@ -53,7 +43,8 @@ def flower_feature_vectors(
     spark: SparkSession, sf_dir: str, features: Sequence[str] = FLOWER_FEATURES
 ) -> DataFrame:
     """Each flower's measurements as one vector, with its species."""
-    return select_features(_flowers(spark, sf_dir), KEY, features, "species")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    return select_features(flowers, KEY, features, "species")
 
 
 def flower_stratified_split(
@@ -61,20 +52,23 @@ def flower_stratified_split(
 ) -> DataFrame:
     """An exact 80/20 split that keeps every species' share."""
     output = output or new_folder(spark, "flower-split")
-    divided = split_stratified(_flowers(spark, sf_dir).select(*KEY, "species"), KEY, "species")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    divided = split_stratified(flowers.select(*KEY, "species"), KEY, "species")
     report_set_aside(divided, KEY, label_fault("species"), output)
     return divided.where(F.col("split").isNotNull())
 
 
 def flower_ordered_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every flower's place in evaluation batches of 16, in id order."""
-    return batches_ordered(_flowers(spark, sf_dir).select(*KEY), KEY, 16)
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    return batches_ordered(flowers.select(*KEY), KEY, 16)
 
 
 def species_label_encode(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each flower's species as a number, in the sorted order of the names."""
     output = output or new_folder(spark, "species")
-    flowers = _flowers(spark, sf_dir).select(*KEY, "species")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    flowers = flowers.select(*KEY, "species")
     dictionary = label_dictionary(flowers, "species")
     write_table(dictionary.frame, f"{output}/classes")
     encoded = label_encode(flowers, KEY, "species", dictionary)
@@ -86,14 +80,17 @@ def flower_dataset_prepare(
 ) -> DataFrame:
     """The stored train and test examples: numbered species and standardized measurements."""
     output = output or new_folder(spark, "flower-dataset")
-    examples = _dataset(spark, sf_dir, output).write_examples(output)
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    dataset = prepare_classification(flowers, KEY, FLOWER_FEATURES, "species", output)
+    examples = dataset.write_examples(output)
     return examples.select(*KEY, "split", "label", "features")
 
 
 def flower_classifier_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every measured flower's species according to a newly trained and reloaded classifier."""
     output = output or new_folder(spark, "flower-model")
-    dataset = _dataset(spark, sf_dir, output)
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    dataset = prepare_classification(flowers, KEY, FLOWER_FEATURES, "species", output)
     train_classifier(dataset, "flower", output)
     measured = dataset.rows.where(all_finite(FLOWER_FEATURES))
     store = ModelStore(spark, f"{output}/model")
@@ -107,8 +104,10 @@ def flower_classifier_fine_tune(
 ) -> DataFrame:
     """Loss and accuracy as the latest saved classifier takes 50 whole-table updates."""
     output = output or new_folder(spark, "flower-model")
-    start = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "flower")
-    examples = _saved_class_examples(spark, sf_dir).withColumnRenamed("label", "target")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    start = load_checkpoint(tensors, "flower")
+    examples = _saved_class_examples(flowers).withColumnRenamed("label", "target")
     tuned, history = fine_tune(examples, KEY, start)
     classes = small_table(spark, zip(SAVED_SPECIES, range(3)), "class_name string, label bigint")
     ModelStore(spark, output).save(tuned, classes)
@@ -118,8 +117,10 @@ def flower_classifier_fine_tune(
 
 def flower_classifier_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every flower's logits and species according to the latest saved classifier."""
-    checkpoint = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "flower")
-    scored = score_classifier(_flowers(spark, sf_dir), feature_vector(FLOWER_FEATURES), checkpoint)
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    checkpoint = load_checkpoint(tensors, "flower")
+    scored = score_classifier(flowers, feature_vector(FLOWER_FEATURES), checkpoint)
     logits = [F.get("logits", i).alias(f"logit_{i}") for i in range(len(SAVED_SPECIES))]
     species = F.get(F.lit(SAVED_SPECIES), predict_class(F.col("logits")))
     return scored.select(*KEY, *logits, species.alias("predicted_species"))
@@ -127,8 +128,9 @@ def flower_classifier_score(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def flower_checkpoint_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved checkpoint's accuracy and loss on all labelled flowers, the best one marked."""
-    examples = use_all_cores(_saved_class_examples(spark, sf_dir), KEY)
-    tensors = read_table(spark, sf_dir, "saved_tensors")
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(f"{sf_dir}/flowers.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    examples = use_all_cores(_saved_class_examples(flowers), KEY)
     scores = evaluate_classifiers(examples, F.col("features"), tensors, "flower")
     flagged = best_checkpoints(scores, "accuracy", run="network")
     return flagged.select("epoch", "n_examples", "n_correct", "accuracy", "loss", "is_best")

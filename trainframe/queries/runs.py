@@ -5,87 +5,142 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions.numbers import is_finite
-from trainframe.operators import epoch_choice, logs, run_outputs
-from trainframe.sources.tables import read_table
+from trainframe.functions.numbers import finite_or_null, is_finite, unscaled
+from trainframe.operators import epoch_choice, logs
+from trainframe.operators.distribution import SizedTable, lookup
+from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
+from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import materialize
 
-
-def _epoch_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return logs.latest_epoch_lines(read_table(spark, sf_dir, "epoch_logs"))
-
-
-def _regression_tables(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, sf_dir, "value_outputs"), read_table(spark, sf_dir, "training_runs")
+# Stored outputs that are equal in this key are copies, and count once.
+OUTPUT_KEY = ("run_id", "epoch", "example_id")
+SPLIT_KEY = ("run_id", "epoch", "split")
 
 
 def predicted_class(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class that each stored list of logits predicts, and whether it is the right one."""
-    graded = run_outputs.graded_outputs(read_table(spark, sf_dir, "class_outputs"))
-    return graded.select(*run_outputs.OUTPUT_KEY, "predicted", "correct")
+    outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")
+    return _graded(outputs).select(*OUTPUT_KEY, "predicted", "correct")
 
 
 def accuracy_by_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each classifier run's accuracy per epoch and split."""
-    return run_outputs.classifier_scores(read_table(spark, sf_dir, "class_outputs")).drop("loss")
+    outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")
+    return classifier_metrics(_graded(outputs), SPLIT_KEY).drop("loss")
 
 
 def cross_entropy_by_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each classifier run's mean cross-entropy per epoch and split."""
-    scores = run_outputs.classifier_scores(read_table(spark, sf_dir, "class_outputs"))
-    return scores.select(*run_outputs.SPLIT_KEY, "n_examples", "loss")
+    outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")
+    return classifier_metrics(_graded(outputs), SPLIT_KEY).select(*SPLIT_KEY, "n_examples", "loss")
 
 
 def best_epoch_test_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each classifier run's test result at the epoch with its best validation accuracy."""
-    return run_outputs.classifiers_at_best_epoch(read_table(spark, sf_dir, "class_outputs"))
+    outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")
+    is_val, is_test = F.col("split") == "val", F.col("split") == "test"
+    epochs = (
+        classifier_metrics(_graded(outputs), SPLIT_KEY)
+        .groupBy("run_id", "epoch")
+        .agg(
+            F.max(F.when(is_val, F.col("accuracy_percent"))).alias("val_accuracy"),
+            F.max(F.when(is_test, F.col("accuracy_percent"))).alias("test_accuracy"),
+            F.max(F.when(is_test, F.col("loss"))).alias("test_loss"),
+        )
+    )
+    best = epoch_choice.best_accuracy("val_accuracy", "test_accuracy", "test_loss")
+    scores = [best[name].alias(name) for name in ("val_accuracy", "test_accuracy", "test_loss")]
+    return epochs.groupBy("run_id").agg(best["epoch"].alias("best_epoch"), *scores)
 
 
 def prediction_unscale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each regression run's stored targets and predictions in original units."""
-    return run_outputs.target_unscale(*_regression_tables(spark, sf_dir))
+    outputs = spark.read.schema(SCHEMAS["value_outputs"]).parquet(f"{sf_dir}/value_outputs.parquet")
+    runs = spark.read.schema(SCHEMAS["training_runs"]).parquet(f"{sf_dir}/training_runs.parquet")
+    mean, scale = F.col("target_mean"), F.col("target_scale")
+    original = {name: unscaled(F.col(name), mean, scale) for name in ("target", "prediction")}
+    scaled = _with_run_scaler(outputs.distinct(), OUTPUT_KEY, runs)
+    return scaled.withColumns(original).select(*outputs.columns)
 
 
 def mse_by_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each regression run's mean squared error per epoch and split, in both units."""
-    return run_outputs.regressor_scores(*_regression_tables(spark, sf_dir))
+    outputs = spark.read.schema(SCHEMAS["value_outputs"]).parquet(f"{sf_dir}/value_outputs.parquet")
+    runs = spark.read.schema(SCHEMAS["training_runs"]).parquet(f"{sf_dir}/training_runs.parquet")
+    errors = regressor_metrics(outputs.distinct(), SPLIT_KEY).withColumnRenamed("mse", "scaled_mse")
+    return (
+        _with_run_scaler(errors, SPLIT_KEY, runs)
+        .withColumn("mse", F.col("scaled_mse") * F.col("target_scale") ** 2)
+        .drop("target_mean", "target_scale")
+    )
 
 
 def best_epoch_test_mse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each regression run's test error at the epoch that early stopping keeps."""
-    return run_outputs.regressors_at_best_epoch(*_regression_tables(spark, sf_dir))
+    epochs = materialize(
+        mse_by_epoch(spark, sf_dir)
+        .groupBy("run_id", "epoch")
+        .agg(
+            F.max(F.when(F.col("split") == "val", F.col("scaled_mse"))).alias("val"),
+            F.max(F.when(F.col("split") == "test", F.col("mse"))).alias("test_mse"),
+        )
+    )
+    return (
+        epoch_choice.early_stopping(epochs, "val")
+        .join(epochs.withColumnRenamed("epoch", "best_epoch"), ["run_id", "best_epoch"], "left")
+        .withColumnRenamed("best_loss", "val_loss")
+        .select("run_id", "best_epoch", "val_loss", "stop_epoch", "test_mse")
+    )
 
 
 def epoch_loss(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The logged batch losses as one loss per epoch and phase, weighted by batch size."""
-    return logs.epoch_loss(read_table(spark, sf_dir, "batch_logs"))
+    lines = spark.read.schema(SCHEMAS["batch_logs"]).parquet(f"{sf_dir}/batch_logs.parquet")
+    return logs.epoch_loss(lines)
 
 
 def running_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cumulative accuracy after each logged evaluation batch."""
-    return logs.running_accuracy(read_table(spark, sf_dir, "batch_logs"))
+    lines = spark.read.schema(SCHEMAS["batch_logs"]).parquet(f"{sf_dir}/batch_logs.parquet")
+    return logs.running_accuracy(lines)
 
 
 def best_checkpoints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The epochs at which each run saves a checkpoint, and the one it keeps."""
-    lines = _epoch_lines(spark, sf_dir).select(*logs.EPOCH_KEY, "eval_accuracy")
-    history = materialize(lines.where(is_finite("eval_accuracy")))
+    lines = spark.read.schema(SCHEMAS["epoch_logs"]).parquet(f"{sf_dir}/epoch_logs.parquet")
+    latest = logs.latest_epoch_lines(lines).select("run_id", "epoch", "eval_accuracy")
+    history = materialize(latest.where(is_finite("eval_accuracy")))
     return epoch_choice.best_checkpoints(history, "eval_accuracy")
 
 
 def early_stopping(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best and the stopping epoch of each run that logs a validation loss."""
-    stops = epoch_choice.early_stopping(_epoch_lines(spark, sf_dir), "eval_loss")
+    lines = spark.read.schema(SCHEMAS["epoch_logs"]).parquet(f"{sf_dir}/epoch_logs.parquet")
+    stops = epoch_choice.early_stopping(logs.latest_epoch_lines(lines), "eval_loss")
     return stops.where(F.col("n_losses") > 0).drop("n_losses")
 
 
 def learning_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every run's loss and accuracy series for plotting, with the best epoch marked."""
-    return epoch_choice.learning_curves(_epoch_lines(spark, sf_dir))
+    lines = spark.read.schema(SCHEMAS["epoch_logs"]).parquet(f"{sf_dir}/epoch_logs.parquet")
+    return epoch_choice.learning_curves(logs.latest_epoch_lines(lines))
 
 
 def run_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each run in the batch logs, the epoch whose weights its job keeps."""
-    history = logs.epoch_history(read_table(spark, sf_dir, "batch_logs"))
-    kept = epoch_choice.kept_epochs(history, read_table(spark, sf_dir, "training_runs"))
+    lines = spark.read.schema(SCHEMAS["batch_logs"]).parquet(f"{sf_dir}/batch_logs.parquet")
+    runs = spark.read.schema(SCHEMAS["training_runs"]).parquet(f"{sf_dir}/training_runs.parquet")
+    kept = epoch_choice.kept_epochs(logs.epoch_history(lines), runs)
     return kept.withColumnRenamed("eval_accuracy", "accuracy")
+
+
+def _graded(class_outputs: DataFrame) -> DataFrame:
+    """Each output's prediction and loss. Grading comes first, so no logits are shuffled."""
+    verdicts = [F.max(name).alias(name) for name in ("predicted", "correct", "loss")]
+    return grade_logits(class_outputs).groupBy(*OUTPUT_KEY, "split").agg(*verdicts)
+
+
+def _with_run_scaler(rows: DataFrame, key: tuple[str, ...], runs: DataFrame) -> DataFrame:
+    scaler = [finite_or_null(F.col(name)).alias(name) for name in ("target_mean", "target_scale")]
+    scaled_runs = runs.where(F.col("target_scale").isNotNull()).select("run_id", *scaler)
+    return lookup(rows, SizedTable.measure(scaled_runs), "run_id", key)

@@ -5,37 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions.text import SEQUENCE_LENGTH
+from trainframe.functions.text import SEQUENCE_LENGTH, sentiment_label
 from trainframe.operators import scoring
+from trainframe.operators.distribution import SizedTable
 from trainframe.operators.metrics import classifier_metrics, grade_logits
 from trainframe.operators.splits import sample_exact, split_stratified_three_way
+from trainframe.operators.tokenizers import word_segmenter
+from trainframe.operators.vocabulary import encode_sequences
 from trainframe.plans import text_models
 from trainframe.plans.text_data import tokenized
-from trainframe.queries.texts import KEY, Corpus
+from trainframe.queries.texts import KEY
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
-from trainframe.sources.tables import read_table
+from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import new_folder
 
 
-def _scored(spark: SparkSession, sf_dir: str) -> DataFrame:
-    corpus = Corpus(spark, sf_dir)
-    checkpoint = load_checkpoint(corpus.table("saved_tensors"), "review")
-    return text_models.classify_texts(corpus.words(), KEY, checkpoint, corpus.saved_vocabulary())
-
-
 def _two_logits(logits: str) -> list[Column]:
     return [F.get(logits, position).alias(f"logit_{position}") for position in (0, 1)]
 
 
-def _accuracy() -> Column:
-    return F.col("accuracy_percent").alias("accuracy")
-
-
 def review_cnn_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every review's sentiment according to a newly trained and reloaded network."""
     output = output or new_folder(spark, "review-model")
-    corpus = Corpus(spark, sf_dir)
-    reviews, segmenter = corpus.reviews().select(*KEY, "label", "review"), corpus.segmenter()
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    reviews = reviews.select(*KEY, sentiment_label(F.col("label")).alias("label"), "review")
+    segmenter = word_segmenter(lexicon)
     divided = split_stratified_three_way(reviews, KEY, "label")
     text_models.train_text_classifier(
         spark, lambda: divided, KEY, "review", segmenter, "review", output
@@ -48,15 +43,34 @@ def review_cnn_fit(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 def review_cnn_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every review's logits and sentiment according to the latest saved network."""
-    return _scored(spark, sf_dir).select(*KEY, *_two_logits("logits"), "predicted")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    words = tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    checkpoint = load_checkpoint(tensors, "review")
+    scored = text_models.classify_texts(words, KEY, checkpoint, SizedTable.measure(saved))
+    return scored.select(*KEY, *_two_logits("logits"), "predicted")
 
 
 def review_evaluation_by_hotel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The latest saved network's accuracy, in percent, and loss for each hotel."""
-    scores = classifier_metrics(grade_logits(_scored(spark, sf_dir)), ["hotel_id"])
-    n_reviews = (F.col("n_examples") + F.col("n_skipped")).alias("n_reviews")
-    n_labelled = F.col("n_examples").alias("n_labelled")
-    return scores.select("hotel_id", n_reviews, n_labelled, "n_correct", _accuracy(), "loss")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    words = tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    checkpoint = load_checkpoint(tensors, "review")
+    scored = text_models.classify_texts(words, KEY, checkpoint, SizedTable.measure(saved))
+    return classifier_metrics(grade_logits(scored), ["hotel_id"]).select(
+        "hotel_id",
+        (F.col("n_examples") + F.col("n_skipped")).alias("n_reviews"),
+        F.col("n_examples").alias("n_labelled"),
+        "n_correct",
+        F.col("accuracy_percent").alias("accuracy"),
+        "loss",
+    )
 
 
 def review_checkpoint_selection(
@@ -64,31 +78,45 @@ def review_checkpoint_selection(
 ) -> DataFrame:
     """Every saved checkpoint's accuracy and loss on all labelled reviews; the best is published."""
     output = output or new_folder(spark, "review-model")
-    corpus, store = Corpus(spark, sf_dir), ModelStore(spark, output)
-    examples = corpus.sequences(corpus.reviews().dropna(subset="label"))
-    tensors, vocabulary = corpus.table("saved_tensors"), corpus.table("saved_vocab")
-    scores = text_models.publish_best_checkpoint(examples, tensors, vocabulary, "review", store)
-    counts = "epoch", "n_examples", "n_correct"
-    return scores.select(*counts, _accuracy(), "loss", "saved", "is_best")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    words = tokenized(reviews.dropna(subset="label"), KEY, "review", word_segmenter(lexicon))
+    examples = encode_sequences(words, KEY, SizedTable.measure(saved))
+    store = ModelStore(spark, output)
+    scores = text_models.publish_best_checkpoint(examples, tensors, saved, "review", store)
+    accuracy = F.col("accuracy_percent").alias("accuracy")
+    return scores.select("epoch", "n_examples", "n_correct", accuracy, "loss", "saved", "is_best")
 
 
 def approx_checkpoint_accuracy(
     spark: SparkSession, sf_dir: str, sample_size: int = 20_000
 ) -> DataFrame:
     """Every saved checkpoint's accuracy on one random sample; only that sample is tokenized."""
-    corpus = Corpus(spark, sf_dir)
-    drawn, n_labelled = sample_exact(corpus.reviews().dropna(subset="label"), KEY, sample_size)
-    sample, tensors = corpus.sequences(drawn), corpus.table("saved_tensors")
-    scores = scoring.evaluate_classifiers(sample, F.col("indexes"), tensors, "review")
-    n_examples = F.lit(n_labelled).cast("long").alias("n_examples")
-    return scores.select("epoch", n_examples, F.col("n_examples").alias("n_sampled"), _accuracy())
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    drawn, n_labelled = sample_exact(reviews.dropna(subset="label"), KEY, sample_size)
+    words = tokenized(drawn, KEY, "review", word_segmenter(lexicon))
+    sample = encode_sequences(words, KEY, SizedTable.measure(saved))
+    return scoring.evaluate_classifiers(sample, F.col("indexes"), tensors, "review").select(
+        "epoch",
+        F.lit(n_labelled).cast("long").alias("n_examples"),
+        F.col("n_examples").alias("n_sampled"),
+        F.col("accuracy_percent").alias("accuracy"),
+    )
 
 
 def review_network_smoke_check(spark: SparkSession, sf_dir: str, n_inputs: int = 20) -> DataFrame:
     """What every saved sentiment checkpoint makes of the same random inputs."""
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
     inputs = scoring.random_tensors(spark, n_inputs, SEQUENCE_LENGTH)
     scored = scoring.for_all_checkpoints(
-        read_table(spark, sf_dir, "saved_tensors"),
+        tensors,
         "review",
         lambda checkpoints: scoring.score_each(inputs, F.col("inputs"), checkpoints),
     )
@@ -101,8 +129,10 @@ def checkpoint_store_restore(
 ) -> DataFrame:
     """Each network's latest checkpoint as it comes back from a store of all saved ones."""
     output = output or new_folder(spark, "model-store")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
     store = ModelStore(spark, output)
-    dictionaries = {"review": read_table(spark, sf_dir, "saved_vocab")}
-    store.save_all(read_table(spark, sf_dir, "saved_tensors"), dictionaries)
+    dictionaries = {"review": saved}
+    store.save_all(tensors, dictionaries)
     latest = store.latest().withColumnRenamed("dictionary_size", "vocab_size")
     return latest.select("network", "tensor", "epoch", "shape", "numbers", "vocab_size")

@@ -12,59 +12,33 @@ from trainframe.functions.text import (
     sentiment_label,
     text_clean,
 )
-from trainframe.operators import estimates, new_words, vocabulary
+from trainframe.operators import new_words, vocabulary
 from trainframe.operators.batches import batches_shuffled
 from trainframe.operators.distribution import SizedTable, use_all_cores
-from trainframe.operators.splits import split_counts, split_stable, split_stratified_three_way
-from trainframe.operators.tokenizers import Tokenizer, tokenize, word_segmenter
+from trainframe.operators.splits import (
+    label_fault,
+    report_set_aside,
+    split_counts,
+    split_stable,
+    split_stratified_three_way,
+)
+from trainframe.operators.tokenizers import tokenize, word_segmenter
 from trainframe.plans import text_data
 from trainframe.plans.jobs import export_review_splits
-from trainframe.plans.reports import label_fault, report_set_aside
-from trainframe.plans.vocabulary_store import merge_vocabulary
-from trainframe.sources.tables import read_table
+from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import materialize, new_folder, write_table
 
 KEY = ("review_id",)
 LENGTH_PERCENTS = (25, 50, 75, 90, 95, 99)
-
-
-class Corpus:
-    """The review tables of one folder, at the stages that queries start from."""
-
-    def __init__(self, spark: SparkSession, sf_dir: str):
-        self.spark, self.sf_dir = spark, sf_dir
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.sf_dir, name)
-
-    def reviews(self) -> DataFrame:
-        """All reviews, their `label` mapped to 0, 1 or null."""
-        return self.table("reviews").withColumn("label", sentiment_label(F.col("label")))
-
-    def segmenter(self) -> Tokenizer:
-        return word_segmenter(self.table("lexicon"))
-
-    def saved_vocabulary(self) -> SizedTable:
-        return SizedTable.measure(self.table("saved_vocab"))
-
-    def words(self) -> DataFrame:
-        """All reviews with their `tokens`."""
-        return text_data.tokenized(self.reviews(), KEY, "review", self.segmenter())
-
-    def sequences(self, reviews: DataFrame) -> DataFrame:
-        """The given reviews as the saved network reads them."""
-        texts = text_data.tokenized(reviews, KEY, "review", self.segmenter())
-        return vocabulary.encode_sequences(texts, KEY, self.saved_vocabulary())
-
-
-def _with_token_count(texts: DataFrame) -> DataFrame:
-    return texts.select(*KEY, "tokens", F.size("tokens").alias("n_tokens"))
+# An estimated quantile is off by at most one rank in this many.
+_QUANTILE_ACCURACY = 10_000
 
 
 def sentiment_label_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review's label as delivered, and as 0, 1 or null."""
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
     labels = F.col("label").alias("raw_label"), sentiment_label(F.col("label")).alias("label")
-    return read_table(spark, sf_dir, "reviews").select(*KEY, *labels)
+    return reviews.select(*KEY, *labels)
 
 
 def review_stratified_split(
@@ -72,7 +46,8 @@ def review_stratified_split(
 ) -> DataFrame:
     """An exact 80/10/10 split that keeps the share of every label as delivered."""
     output = output or new_folder(spark, "review-split")
-    reviews = read_table(spark, sf_dir, "reviews").select(*KEY, "label")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    reviews = reviews.select(*KEY, "label")
     divided = split_stratified_three_way(reviews, KEY, "label")
     report_set_aside(divided, KEY, label_fault("label"), output)
     return divided.where(F.col("split").isNotNull())
@@ -80,101 +55,134 @@ def review_stratified_split(
 
 def review_split_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many reviews the stratified split gives to each side, and in all."""
-    reviews = read_table(spark, sf_dir, "reviews")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
     return split_counts(split_stratified_three_way(reviews, KEY, "label"))
 
 
 def review_stable_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A split of about 80/10/10 in which no review moves when others arrive."""
-    return split_stable(read_table(spark, sf_dir, "reviews").select(*KEY, "label"), KEY)
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    return split_stable(reviews.select(*KEY, "label"), KEY)
 
 
 def review_split_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """What the train, test and val CSV folders hold after exporting the reviews."""
     output = output or new_folder(spark, "review-export")
-    reviews = read_table(spark, sf_dir, "reviews")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
     return export_review_splits(reviews, KEY, output)
 
 
 def review_shuffled_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every review's place in batches of 32, shuffled anew for each of ten epochs."""
-    batches = batches_shuffled(read_table(spark, sf_dir, "reviews"), KEY, size=32, epochs=10)
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    batches = batches_shuffled(reviews, KEY, size=32, epochs=10)
     return batches.select("epoch", *KEY, "batch_no", "batch_pos")
 
 
 def review_text_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review reduced to Han characters, ASCII letters and single spaces."""
-    return read_table(spark, sf_dir, "reviews").select(*KEY, text_clean("review").alias("cleaned"))
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    return reviews.select(*KEY, text_clean("review").alias("cleaned"))
 
 
 def review_char_tokenize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review as Latin words, spaces and single Han characters."""
-    reviews = read_table(spark, sf_dir, "reviews")
-    return _with_token_count(text_data.tokenized(reviews, KEY, "review", tokenize))
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", tokenize)
+    return words.select(*KEY, "tokens", F.size("tokens").alias("n_tokens"))
 
 
 def review_word_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review as Latin words, spaces and the likeliest words of the lexicon."""
-    return _with_token_count(Corpus(spark, sf_dir).words())
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return words.select(*KEY, "tokens", F.size("tokens").alias("n_tokens"))
 
 
 def review_new_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that reviews use and the lexicon lacks, ready to be added to it."""
-    corpus = Corpus(spark, sf_dir)
-    return new_words.discover_words(corpus.words(), corpus.table("lexicon"))
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return new_words.discover_words(words, lexicon)
 
 
 def review_unknown_word_segment(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review in words, with those missing from the lexicon kept whole."""
-    reviews = use_all_cores(read_table(spark, sf_dir, "reviews"), KEY)
-    lexicon = read_table(spark, sf_dir, "lexicon")
-    return _with_token_count(new_words.segment_with_new_words(reviews, KEY, "review", lexicon))
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = new_words.segment_with_new_words(use_all_cores(reviews, KEY), KEY, "review", lexicon)
+    return words.select(*KEY, "tokens", F.size("tokens").alias("n_tokens"))
 
 
 def review_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each token occurs in all reviews."""
-    return vocabulary.token_counts(Corpus(spark, sf_dir).words())
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return vocabulary.token_counts(words)
 
 
 def review_vocab_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vocabulary of all reviews, in order of first appearance."""
-    return vocabulary.vocab_build(Corpus(spark, sf_dir).words(), KEY).frame
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return vocabulary.vocab_build(words, KEY).frame
 
 
 def review_vocab_merge(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The saved vocabulary with the reviews' counts and new words, no index changed."""
     output = output or new_folder(spark, "vocabulary")
-    corpus = Corpus(spark, sf_dir)
-    return merge_vocabulary(corpus.table("saved_vocab"), corpus.words(), KEY, output)
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return text_data.merge_vocabulary(saved, words, KEY, output)
 
 
 def review_tokens_to_indexes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each whole review as indexes of the saved vocabulary, and how many tokens that lacks."""
-    corpus = Corpus(spark, sf_dir)
-    indexed = vocabulary.tokens_to_ids(corpus.words(), KEY, corpus.saved_vocabulary())
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    indexed = vocabulary.tokens_to_ids(words, KEY, SizedTable.measure(saved))
     return indexed.select(*KEY, "indexes", occurrences("indexes", UNKNOWN_INDEX).alias("n_unknown"))
 
 
 def review_padded_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review as the 60 numbers that the saved network reads, and whether it was cut."""
-    corpus = Corpus(spark, sf_dir)
-    sequences = text_data.with_coverage(corpus.sequences(corpus.reviews()))
-    return sequences.select(*KEY, "indexes", "truncated")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    sequences = vocabulary.encode_sequences(words, KEY, SizedTable.measure(saved))
+    return text_data.with_coverage(sequences).select(*KEY, "indexes", "truncated")
 
 
 def review_indexes_to_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each review's sequence turned back into tokens and text: what the network really sees."""
-    corpus = Corpus(spark, sf_dir)
-    saved = corpus.saved_vocabulary()
-    sequences = vocabulary.encode_sequences(corpus.words(), KEY, saved)
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    known = SizedTable.measure(saved)
+    sequences = vocabulary.encode_sequences(words, KEY, known)
     decoded = F.array_join(F.array_remove("tokens", PAD_TOKEN), "").alias("decoded")
-    return vocabulary.ids_to_tokens(sequences, KEY, saved).select(*KEY, "tokens", decoded)
+    return vocabulary.ids_to_tokens(sequences, KEY, known).select(*KEY, "tokens", decoded)
 
 
 def encoding_coverage_by_hotel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hotel and label, how much text the saved encoding cuts, pads or does not know."""
-    corpus = Corpus(spark, sf_dir)
-    totals = text_data.coverage_totals(corpus.sequences(corpus.reviews()), ["hotel_id", "label"])
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    saved = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{sf_dir}/saved_vocab.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    sequences = vocabulary.encode_sequences(words, KEY, SizedTable.measure(saved))
+    totals = text_data.coverage_totals(sequences, ["hotel_id", "label"])
     return totals.withColumnRenamed("n_texts", "n_reviews")
 
 
@@ -183,19 +191,23 @@ def review_dataset_prepare(
 ) -> DataFrame:
     """The stored train, validation and test sequences, all by the training vocabulary."""
     output = output or new_folder(spark, "review-dataset")
-    corpus = Corpus(spark, sf_dir)
-    divided = split_stratified_three_way(corpus.reviews(), KEY, "label")
-    return text_data.write_text_dataset(divided, KEY, "review", corpus.segmenter(), output).examples
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    divided = split_stratified_three_way(reviews, KEY, "label")
+    dataset = text_data.write_text_dataset(divided, KEY, "review", word_segmenter(lexicon), output)
+    return dataset.examples
 
 
 def _prepare_documents(
     spark: SparkSession, sf_dir: str, output: str | None
 ) -> tuple[DataFrame, DataFrame]:
     output = output or new_folder(spark, "document-dataset")
+    labels = spark.read.schema(SCHEMAS["labels"]).parquet(f"{sf_dir}/labels.parquet")
+    documents = spark.read.schema(SCHEMAS["documents"]).parquet(f"{sf_dir}/documents.parquet")
     key = ["doc_id"]
     quality = F.col("quality").cast("long").alias("label")
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", quality).dropna()
-    documents = read_table(spark, sf_dir, "documents")
+    labels = labels.select("doc_id", quality).dropna()
     labelled = materialize(labels.join(documents, key, "left_semi"))
     splits = split_stratified_three_way(labelled, key, "label")
     report_set_aside(splits, key, label_fault("label"), output)
@@ -223,11 +235,23 @@ def document_encoding_summary(
 
 def approx_vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of the corpus, and an estimate of its vocabulary's."""
-    sizes = estimates.vocabulary_size(Corpus(spark, sf_dir).words())
-    return sizes.withColumnRenamed("n_texts", "n_reviews")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    return vocabulary.vocabulary_size(words).withColumnRenamed("n_texts", "n_reviews")
 
 
 def approx_review_length_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated quantiles of review length in tokens, per label."""
-    lengths = estimates.length_quantiles(Corpus(spark, sf_dir).words(), ["label"], LENGTH_PERCENTS)
-    return lengths.select("label", "percent", F.col("n_texts").alias("n_reviews"), "n_tokens")
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(f"{sf_dir}/reviews.parquet")
+    lexicon = spark.read.schema(SCHEMAS["lexicon"]).parquet(f"{sf_dir}/lexicon.parquet")
+    reviews = reviews.withColumn("label", sentiment_label(F.col("label")))
+    words = text_data.tokenized(reviews, KEY, "review", word_segmenter(lexicon))
+    shares = [percent / 100 for percent in LENGTH_PERCENTS]
+    quantiles = words.groupBy("label").agg(
+        F.count("*").alias("n_reviews"),
+        F.lit(list(LENGTH_PERCENTS)).alias("percent"),
+        F.percentile_approx(F.size("tokens"), shares, _QUANTILE_ACCURACY).alias("n_tokens"),
+    )
+    lengths = quantiles.select("label", "n_reviews", F.inline(F.arrays_zip("percent", "n_tokens")))
+    return lengths.select("label", "percent", "n_reviews", "n_tokens")

@@ -14,10 +14,10 @@ from trainframe.operators.scaling import Scaler, scaler_fit, vector_scaler_apply
 from trainframe.operators.scoring import evaluate_regressors, score_regressor
 from trainframe.operators.splits import split_random, split_train_val_test
 from trainframe.plans.group_models import train_group_regressors
-from trainframe.plans.tabular_data import TabularDataset, prepare_regression
+from trainframe.plans.tabular_data import prepare_regression
 from trainframe.plans.tabular_models import search_regressor_settings, train_regressor
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
-from trainframe.sources.tables import WINE_COLUMNS, WINE_FEATURES, read_table, table_path
+from trainframe.sources.tables import SCHEMAS, WINE_COLUMNS, WINE_FEATURES
 from trainframe.workspace import new_folder
 
 KEY = ("wine_id",)
@@ -26,14 +26,6 @@ KEY = ("wine_id",)
 TRAINING_ENDS = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
 
-def _wines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "wines")
-
-
-def _dataset(spark: SparkSession, sf_dir: str, output: str) -> TabularDataset:
-    return prepare_regression(_wines(spark, sf_dir), KEY, WINE_FEATURES, "quality", output)
-
-
 def _is_train() -> Column:
     return F.col("measured_at") < TRAINING_ENDS
 
@@ -44,29 +36,33 @@ def _quality() -> Column:
 
 def wine_feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each wine's quality, and a vector of however many measurements the files hold."""
-    wines = spark.read.parquet(table_path(sf_dir, "wines"))
+    wines = spark.read.parquet(f"{sf_dir}/wines.parquet")
     return select_all_but_target(wines, KEY, "quality", ignore=("winery_id", "measured_at"))
 
 
 def wine_holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact, reproducible 80/20 split of all wines."""
-    return split_random(_wines(spark, sf_dir).select(*KEY), KEY)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    return split_random(wines.select(*KEY), KEY)
 
 
 def wine_three_way_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """An exact 64/16/20 split with the same test rows as the 80/20 one."""
-    return split_train_val_test(_wines(spark, sf_dir).select(*KEY), KEY)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    return split_train_val_test(wines.select(*KEY), KEY)
 
 
 def wine_scaler_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each column's mean and scale over the wines measured before training ends."""
-    return scaler_fit(_wines(spark, sf_dir).where(_is_train()), WINE_COLUMNS)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    return scaler_fit(wines.where(_is_train()), WINE_COLUMNS)
 
 
 def wine_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All wines standardized by the statistics of those measured before training ends."""
-    scaler = Scaler.of(wine_scaler_fit(spark, sf_dir))
-    return _wines(spark, sf_dir).select(
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    scaler = Scaler.of(scaler_fit(wines.where(_is_train()), WINE_COLUMNS))
+    return wines.select(
         *KEY,
         _is_train().eqNullSafe(True).alias("is_train"),
         scaler.apply_all(WINE_FEATURES).alias("features"),
@@ -76,7 +72,7 @@ def wine_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def embedding_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All embeddings, standardized position by position."""
-    vectors = read_table(spark, sf_dir, "embeddings")
+    vectors = spark.read.schema(SCHEMAS["embeddings"]).parquet(f"{sf_dir}/embeddings.parquet")
     scaler = vector_scaler_fit(vectors, "embedding")
     standardized = vector_scaler_apply(vectors, ["vec_id"], "embedding", scaler)
     return standardized.select("vec_id", "label", "features")
@@ -85,13 +81,16 @@ def embedding_standardize(spark: SparkSession, sf_dir: str) -> DataFrame:
 def wine_dataset_prepare(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The stored train, validation and test examples, features and target standardized."""
     output = output or new_folder(spark, "wine-dataset")
-    return _dataset(spark, sf_dir, output).write_examples(output)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    dataset = prepare_regression(wines, KEY, WINE_FEATURES, "quality", output)
+    return dataset.write_examples(output)
 
 
 def wine_regressor_fit(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every measured wine's rating according to a newly trained and reloaded regressor."""
     output = output or new_folder(spark, "wine-model")
-    dataset = _dataset(spark, sf_dir, output)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    dataset = prepare_regression(wines, KEY, WINE_FEATURES, "quality", output)
     train_regressor(dataset, "wine", output)
     checkpoint = ModelStore(spark, f"{output}/model").restore("wine")
     measured = dataset.rows.where(all_finite(WINE_FEATURES))
@@ -104,7 +103,7 @@ def wine_regressor_per_winery(
 ) -> DataFrame:
     """The test error of a regressor of its own for each winery with at least 100 usable wines."""
     output = output or new_folder(spark, "winery-models")
-    wines = _wines(spark, sf_dir)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
     report = train_group_regressors(wines, KEY, "winery_id", WINE_FEATURES, "quality", output)
     return report.withColumnRenamed("n_rows", "n_wines")
 
@@ -112,21 +111,26 @@ def wine_regressor_per_winery(
 def wine_settings_search(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Validation loss under eight settings, and the test error of the one chosen by it."""
     output = output or new_folder(spark, "wine-search")
-    return search_regressor_settings(_dataset(spark, sf_dir, output), "wine", output)
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    dataset = prepare_regression(wines, KEY, WINE_FEATURES, "quality", output)
+    return search_regressor_settings(dataset, "wine", output)
 
 
 def wine_regressor_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every wine's rating according to the latest saved regressor."""
-    checkpoint = load_checkpoint(read_table(spark, sf_dir, "saved_tensors"), "wine")
-    scored = score_regressor(_wines(spark, sf_dir), feature_vector(WINE_FEATURES), checkpoint)
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    checkpoint = load_checkpoint(tensors, "wine")
+    scored = score_regressor(wines, feature_vector(WINE_FEATURES), checkpoint)
     return scored.select(*KEY, _quality(), "prediction")
 
 
 def wine_checkpoint_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every saved checkpoint's error on all rated wines, the best one marked."""
-    rated = _wines(spark, sf_dir).where(all_finite(WINE_COLUMNS))
+    wines = spark.read.schema(SCHEMAS["wines"]).parquet(f"{sf_dir}/wines.parquet")
+    tensors = spark.read.schema(SCHEMAS["saved_tensors"]).parquet(f"{sf_dir}/saved_tensors.parquet")
+    rated = wines.where(all_finite(WINE_COLUMNS))
     examples = use_all_cores(rated, KEY).withColumnRenamed("quality", "target")
-    tensors = read_table(spark, sf_dir, "saved_tensors")
     errors = evaluate_regressors(examples, feature_vector(WINE_FEATURES), tensors, "wine")
     by_error = Window.partitionBy("network").orderBy(F.asc_nulls_last("mse"), "epoch")
     is_best = ((F.row_number().over(by_error) == 1) & F.col("mse").isNotNull()).alias("is_best")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trainframe.operators.distribution import SizedTable, small_table
-from trainframe.workspace import claim, marked_folders, read_note, write_marked, write_note
+from trainframe.workspace import MARK_SUCCESS, claim, marked_folders, read_note, write_note
 
 
 class AppendTable:
@@ -58,7 +58,7 @@ class AppendTable:
         if absorbed:
             rows = self._combine(self._scan(absorbed).unionByName(rows), absorbed[-1][1])
         span = absorbed[-1][0] if absorbed else batch, batch
-        write_marked(rows, self._folder(*span))
+        rows.write.option(MARK_SUCCESS, True).parquet(self._folder(*span), mode="overwrite")
         write_note(self.spark, self._manifest, [span, *spans[len(absorbed) :]])
         return True
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.functions import csv_text
 from trainframe.operators.distribution import SizedTable, lookup, use_all_cores
-from trainframe.sources.encodings import try_decode
 from trainframe.sources.file_parts import FILE_COLUMNS, read_lines, whole_record_parts
 from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import store, write_table
@@ -201,7 +201,7 @@ def _open_parts(parts: DataFrame, separator: str, fallback: str | None) -> DataF
     numbered = lookup(cut.drop("encoding", "_first"), offsets, "_part", ["part_no"])
     return (
         lookup(numbered, SizedTable.materialize(files), "file_id", ["part_no"])
-        .where("_count > 0 OR part_no = _lead")
+        .where((F.col("_count") > 0) | (F.col("part_no") == F.col("_lead")))
         .withColumn("_header", _header_fields(F.col("_first"), separator))
         .select(*FILE_COLUMNS, "encoding", "_records", "_before", "_header")
     )
@@ -215,7 +215,7 @@ def _decode(files: DataFrame, fallback: str | None) -> DataFrame:
     """Add the `_text` of `content` and its `encoding`: UTF-8 if `_is_utf8`, else the fallback."""
     is_utf8, other = F.col("_is_utf8"), F.lit(None)
     if fallback:
-        other = try_decode(F.when(~is_utf8, F.col("content")), fallback)
+        other = _try_decode(F.when(~is_utf8, F.col("content")), fallback)
     text = F.when(is_utf8, F.col("content").cast("string")).otherwise(F.col("_other"))
     encoding = F.when(is_utf8, "UTF-8").when(F.col("_other").isNotNull(), fallback)
     return files.withColumn("_other", other).withColumns({"_text": text, "encoding": encoding})
@@ -299,3 +299,20 @@ def _each_record(
         .withColumn("record_no", F.when(F.col("_record").isNotNull(), number))
         .withColumns({"_floats": floats, "reason": F.coalesce("reason", too_wide)})
     )
+
+
+def _decoded(data: bytes | None, encoding: str) -> str | None:
+    try:
+        return None if data is None else data.decode(encoding)
+    except UnicodeDecodeError:
+        return None
+
+
+def _try_decode(data: Column, encoding: str) -> Column:
+    """Decode a binary column. Pass null for what needs no decoding, to keep it in the JVM."""
+
+    @F.arrow_udf("string")
+    def decode(values: pa.Array) -> pa.Array:
+        return pa.array([_decoded(value, encoding) for value in values.to_pylist()], pa.string())
+
+    return decode(data)

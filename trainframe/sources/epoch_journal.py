@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run
 from trainframe.operators.distribution import small_table
-from trainframe.workspace import claim, exists, marked_folders, write_marked
+from trainframe.workspace import MARK_SUCCESS, claim, exists, marked_folders
 
 _HISTORY = (
     "epoch int, attempt int, n_train bigint, n_val bigint, "
@@ -33,7 +33,7 @@ class EpochJournal:
         """Begin a journal, in the place of an earlier run's if there is one."""
         claim(self.spark, self.path)
         if exists(self.spark, self.path):
-            write_marked(small_table(self.spark, [], _SCHEMA), self.path)
+            small_table(self.spark, [], _SCHEMA).write.parquet(self.path, mode="overwrite")
 
     def record(self, run: Run, attempt: int) -> None:
         """Write the epoch that `run` has just finished."""
@@ -41,7 +41,8 @@ class EpochJournal:
         line = (epoch, attempt, run.n_train, run.n_holdout, run.train_losses[-1])
         line += (run.holdout_losses[-1], accuracy, run.best_epoch == epoch)
         rows = small_table(self.spark, [(*line, _identity(run.recipe), run.to_row())], _SCHEMA)
-        write_marked(rows, f"{self.path}/epoch-{epoch:06}")
+        folder = f"{self.path}/epoch-{epoch:06}"
+        rows.write.option(MARK_SUCCESS, True).parquet(folder, mode="overwrite")
 
     def restore(self, recipe: Recipe) -> tuple[Run, int]:
         """The run after its last complete epoch, and the attempt that trained that epoch."""

@@ -68,11 +68,19 @@ def whole_record_parts(lines: DataFrame, separator: str) -> DataFrame:
     summaries = blocks.select("file_id", "block", "head_bytes", "ends_quoted").groupBy("file_id")
     columns = f"{blocks.select('block').schema.toDDL()}, part_no bigint, head int"
     cuts = SizedTable.materialize(summaries.applyInArrow(_walk, columns))
-    head, rest = "substring(content, 1, head)", "substring(content, head + 1)"
-    halves = f"stack(2, part_no - 1, {head}, part_no, {rest}) AS (part_no, piece)"
-    pieces = lookup(blocks, cuts, "block", ["line"]).selectExpr(*FILE_COLUMNS, "block", halves)
-    joined = F.expr("listagg(piece) WITHIN GROUP (ORDER BY block) AS content")
-    return pieces.where("length(piece) > 0").groupBy(*FILE_COLUMNS, "part_no").agg(joined)
+    content, part_no = F.col("content"), F.col("part_no")
+    head, rest = F.substr(content, F.lit(1), F.col("head")), F.substr(content, F.col("head") + 1)
+    halves = F.stack(F.lit(2), part_no - 1, head, part_no, rest).alias("part_no", "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
+    # Casts between binary and string leave the bytes as they are, whatever their encoding.
+    joined = F.concat_ws("", in_order.cast("array<string>")).cast("binary")
+    return (
+        lookup(blocks, cuts, "block", ["line"])
+        .select(*FILE_COLUMNS, "block", halves)
+        .where(F.length("piece") > 0)
+        .groupBy(*FILE_COLUMNS, "part_no")
+        .agg(joined.alias("content"))
+    )
 
 
 def _glue(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,9 @@
-"""The Parquet tables of the three learning tasks, with their schemas."""
+"""The schemas of the Parquet tables, each of which is a file or folder named `<table>.parquet`.
 
-from __future__ import annotations
+Streams need a declared schema, and it saves a batch read the job that would infer it.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from __future__ import annotations
 
 FLOWER_FEATURES = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 WINE_FEATURES = (
@@ -62,24 +63,3 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
-
-
-def table_path(folder: str, name: str) -> str:
-    """A table is one Parquet file or a folder of them."""
-    return f"{folder}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a table's files as they arrive."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream refuses the path of a single file, but takes a pattern that matches just that path.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))

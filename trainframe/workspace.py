@@ -19,6 +19,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The writer option that asks for a success marker, also where the cluster turns markers off.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -154,13 +156,7 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
 
 
-def write_marked(rows: DataFrame, path: str) -> None:
-    """Write Parquet followed by a success marker, also where the cluster turns markers off."""
-    marked = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    marked.parquet(path, mode="overwrite")
-
-
 def marked_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in `parent` that `write_marked` finished."""
+    """Names of the folders in `parent` that hold a success marker."""
     files, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
     return [status.getPath().getParent().getName() for status in files.globStatus(pattern) or ()]
