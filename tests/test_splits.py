@@ -99,6 +99,19 @@ def test_membership_depends_on_the_seed_alone(spark):
     assert set(rows_of(other)) != set(first)
 
 
+def test_cutting_large_ranges_again_moves_no_row(spark, monkeypatch, either_way):
+    rows = labelled(spark, {"hot": 5000, "rare": 2, "some": 70, None: 3})
+
+    def both_splits():
+        stratified = splits.split_stratified_three_way(rows, ["id"], "label")
+        return rows_of(stratified), rows_of(splits.split_train_val_test(rows, ["id"]))
+
+    uncut = both_splits()
+    monkeypatch.setattr(splits, "MAX_SORTED_TICKETS", 4)
+    for actual, expected in zip(both_splits(), uncut):
+        assert_same_rows(actual, expected)
+
+
 def test_every_id_range_gets_its_share(spark):
     divided = splits.split_random(spark.range(20_000), ["id"])
     is_test = (F.col("split") == "test").cast("int")

@@ -5,12 +5,14 @@ first split. Membership therefore never depends on row order or on the cluster.
 
 The rows themselves are not shuffled. Counting them per class and ticket range shows in which range
 each split ends; only those ranges are sorted, to find each split's last ticket, and a comparison
-with that ticket does the rest. With too many classes to broadcast, the quotas are worked out on
-the executors and the last tickets reach the rows through a salted join.
+with that ticket does the rest. A range too large for one task is first cut and counted again. With
+too many classes to broadcast, the quotas are worked out on the executors and the last tickets reach
+the rows through a salted join.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from trainframe.functions.numbers import draw, uniform
-from trainframe.operators.distribution import SizedTable, fan_out, lookup
+from trainframe.operators.distribution import SizedTable, fan_out, lookup, size_totals
 from trainframe.operators.quotas import Holdout, Rule, Sample, Stratified, exact_share
 from trainframe.operators.ranking import leading_bits
 from trainframe.workspace import materialize, materialize_observing, write_table
 
 SPLITS = ("train", "test", "val")
 
+# One task sorts about this many tickets at most. The limit shapes the plan, never the split.
+MAX_SORTED_TICKETS = 2**20
+
 # So few last tickets go into the plan as constants, which spares every later action a broadcast.
 # They travel as JSON, so their key and class must be of a type that it holds exactly.
 _MAX_CONSTANTS = 64
@@ -145,14 +150,24 @@ def divide(
     if by:
         eligible &= F.col(rule.column).isNotNull()
     counts = tickets.where(eligible).groupBy(*by, "_range").count()
-    cells = SizedTable.materialize(counts.toDF(*by, "_range", "_rows"))
+    counts = counts.toDF(*by, "_range", "_rows")
+    counts, found = materialize_observing(counts, largest=F.max("_rows"), **size_totals(counts))
+    cells = SizedTable(counts, found["n_rows"], found["n_bytes"])
 
     if cells.is_small or not by:
         few_ends, sizes = _ends_of_few(cells.frame.toArrow(), by, rule)
         ends, n_ends = F.broadcast(spark.createDataFrame(few_ends)), len(few_ends)
     else:
         (ends, sizes), n_ends = _ends_of_many(cells.frame, rule), None
-    last_tickets = _last_tickets(tickets.where(eligible), by, ends, len(rule.names) - 1)
+    candidates = tickets.where(eligible)
+    n_pieces = math.ceil((found["largest"] or 0) / MAX_SORTED_TICKETS)
+    if n_pieces > 1:
+        piece = leading_bits(drawn, fan_out(spark) << (n_pieces - 1).bit_length())
+        ends = materialize(_narrow_ends(candidates.withColumn("_piece", piece), by, ends))
+        # Narrowing leaves as many ends as there were, so the few are still few.
+        ends = ends.hint("merge") if n_ends is None else F.broadcast(ends)
+        candidates = candidates.withColumn("_range", piece)
+    last_tickets = _last_tickets(candidates, by, ends, len(rule.names) - 1)
     exact = all(isinstance(rows.schema[name].dataType, _EXACT_IN_JSON) for name in (*key, *by))
     if exact and n_ends is not None and n_ends <= _MAX_CONSTANTS:
         tickets = _with_constants(tickets, rule.column, last_tickets)
@@ -219,6 +234,20 @@ def _ends_of_many(cells: DataFrame, rule: Holdout | Stratified) -> tuple[DataFra
     return ends.hint("merge"), dict(zip(rule.names, [*sizes, found["left"] or 0]))
 
 
+def _narrow_ends(tickets: DataFrame, by: list[str], ends: DataFrame) -> DataFrame:
+    """The same `ends`, each given by the `_piece` of its range in which it lies."""
+    so_far = F.sum("_rows").over(Window.partitionBy(*by, "_stage").orderBy("_piece"))
+    end = F.col("_end") - F.col("_before")
+    return (
+        tickets.join(ends, [*by, "_range"])
+        .groupBy(*by, "_stage", "_end", "_piece")
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_before", so_far - F.col("_rows"))
+        .where((F.greatest("_end", F.lit(1)) > F.col("_before")) & (end <= F.col("_rows")))
+        .select(*by, F.col("_piece").alias("_range"), "_stage", end.alias("_end"))
+    )
+
+
 def _last_tickets(tickets: DataFrame, by: list[str], ends: DataFrame, stages: int) -> DataFrame:
     """One row per divided class, with the greatest ticket that each split reaches as `_last`."""
     place = F.row_number().over(Window.partitionBy(*by, "_stage").orderBy("_ticket"))
