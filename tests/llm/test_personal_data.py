@@ -52,6 +52,16 @@ def test_only_disclosing_terms_are_removed(spark):
     }
 
 
+def test_terms_disclose_from_anywhere_in_a_document(spark):
+    body = "The patient is at home and is well. " * 30
+    letters = [(n, f"Vexley, {body}v@ex.org") for n in (50, 51, 51)]
+    # Thrum stands beside the address in only two of their ten documents.
+    letters += [(n, f"Thrum, {body * (n > 61)}t@ex.org") for n in range(60, 70)]
+    texts = texts_of(sanitise(corpus(spark, [*CLINIC, *letters])))
+    assert texts[50] == texts[51] == texts[69] == f"[REDACTED], {body}[EMAIL]"
+    assert texts[60] == "[REDACTED], [EMAIL]"
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     # Among 40 documents, the term tells ln(2/3 * 20) of the entity's ln(20), which is 0.865.
     docs = corpus(spark, [*CLINIC, (40, "xenopox is rare")])

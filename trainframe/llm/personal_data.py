@@ -23,6 +23,7 @@ REMOVED = "[REDACTED]"
 
 _LETTER = r"[a-z\p{L}\p{M}]"
 _TERM = f"{_LETTER}++"
+_TERM_BUCKETS = 256
 
 _BYTES_PER_CODE_POINT = 4
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -104,14 +105,13 @@ def find_identifiers(text: Column, identifiers: Sequence[Identifier] = IDENTIFIE
 class Policy:
     """What to protect, and when a term counts as disclosing it.
 
-    A term is a run of letters, in any case. It co-occurs with an entity if it lies within `reach`
-    code points of a mention. It is disclosing if it does so in at least `min_documents` documents
-    and its PMI is at least the share `disclosure` of the entity's information content.
+    A term is a run of letters, in any case. It co-occurs with an entity in every document that
+    holds both. It is disclosing if it does so in at least `min_documents` documents and its PMI is
+    at least the share `disclosure` of the entity's information content.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     disclosure: float = 0.9
-    reach: int = 80
     min_documents: int = 2
 
 
@@ -174,27 +174,49 @@ def disclosing_terms(
 ) -> DataFrame:
     """(doc_id, term, replacement) for each lower-case term that gives away an entity there."""
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    supported = F.count("*") >= policy.min_documents
-    mentions = store(_mentions(texts, policy), "mentions")
-    mentions = with_totals(mentions, "entity", "doc_id", supported, n_entity=F.count("*"))
-    nearby = mentions.withColumn("term", F.explode("terms")).drop("terms")
-    nearby = store(nearby.withColumn("pair", F.struct("entity", "term")), "nearby-terms")
-    pairs = with_totals(nearby, "pair", "doc_id", supported, n_both=F.count("*"))
-
-    terms = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-    frequencies = store(terms.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
-    n_docs = texts.count()
+    rows_per_id = texts.groupBy("doc_id").count()
+    n_docs = rows_per_id.count()
 
     def discloses(n_both: str, n_term: str) -> Column:
         content = F.ln(n_docs / F.col("n_entity"))
         mutual = content + F.ln(F.col(n_both) / F.col(n_term))
         return (mutual > 0) & (mutual >= policy.disclosure * content)
 
-    counted = salted_join(store(pairs.drop("pair"), "pairs"), frequencies, "term", ["doc_id"])
+    # Every count is of distinct ids, but only rows that share one need a shuffle of their terms.
+    shared = store(rows_per_id.where(F.col("count") > 1).select("doc_id"), "shared-ids")
+    each_term = F.explode(_distinct_terms(F.col("text"))).alias("term")
+    alone = texts.join(shared, "doc_id", "left_anti").select("doc_id", each_term)
+    merged = texts.join(shared, "doc_id", "left_semi").select("doc_id", each_term).distinct()
+    frequencies = alone.unionByName(merged).groupBy("term").agg(F.count("*").alias("n_term"))
+    frequencies = store(frequencies, "term-counts")
+
+    personal = store(_entities_and_terms(texts, policy), "personal-documents")
+    mentions = personal.select("doc_id", F.explode("entities").alias("entity")).distinct()
+    # Entities with the same documents have the same disclosing terms. Scoring them as one spares
+    # an address list the pairing of each address with each name.
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(seed) for seed in ("a", "b")]
+    totals = {"n_entity": F.count("*"), "documents": F.struct(*digests)}
+    supported = F.count("*") >= policy.min_documents
+    mentions = with_totals(mentions, "entity", "doc_id", supported, **totals)
+    mentions = mentions.select("doc_id", F.col("documents").alias("entity"), "n_entity")
+    mentions = store(mentions.distinct(), "mentions")
+
+    # At best a term shares all of an entity's documents. One that is too frequent to disclose the
+    # entity even then is never paired with it, which changes no result.
+    terms = personal.select("doc_id", F.explode("terms").alias("term"))
+    pairs = (
+        salted_join(terms, frequencies, "term", ["doc_id"])
+        .join(mentions.hint("merge"), "doc_id")
+        .where(discloses("n_entity", "n_term"))
+        .distinct()
+    )
+    pairs = store(pairs, "pairs").withColumn("pair", F.struct("entity", "term"))
+    counted = with_totals(pairs, "pair", "doc_id", supported, n_both=F.count("*")).drop("pair")
     risky = counted.where(discloses("n_both", "n_term"))
     if taxonomy is None:
         return risky.select("doc_id", "term", F.lit(REMOVED).alias("replacement")).distinct()
-    risky = _with_broader_terms(store(risky, "disclosing-terms"), nearby, frequencies, taxonomy)
+    risky = store(risky, "disclosing-terms")
+    risky = _with_broader_terms(risky, mentions, terms, frequencies, taxonomy)
     is_safe = F.bool_and(~discloses("n_both_broader", "n_broader"))
     replacement = F.when(is_safe, F.min("broader")).otherwise(REMOVED)
     return risky.groupBy("doc_id", "term").agg(replacement.alias("replacement"))
@@ -204,29 +226,27 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(doc_id, entity, terms): the whole terms within reach of each entity's mentions."""
-    margin = policy.reach + 1
+def _entities_and_terms(texts: DataFrame, policy: Policy) -> DataFrame:
+    """(doc_id, entities, terms) for the texts that hold an identifier, each taken as a whole."""
 
-    def surround(points: Column, span: Column) -> Column:
-        before = excerpt(points, span["start"], span["start"] + margin)
-        after = excerpt(points, span["end"] + margin, span["end"] + 2 * margin)
-        whole = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-        entity = F.md5(F.concat_ws(":", span["kind"], F.lower(span["value"])))
-        return F.struct(entity.alias("entity"), _distinct_terms(whole).alias("terms"))
+    def entity(span: Column) -> Column:
+        return F.md5(F.concat_ws(":", span["kind"], F.lower(span["value"])))
 
     def describe(spans: Column) -> Column:
-        padded = code_points(F.concat(F.lit(" " * margin), "text", F.lit(" " * margin)))
-        described = bind(padded, lambda points: F.transform(spans, lambda s: surround(points, s)))
-        return F.when(F.array_size(spans) > 0, described)
+        entities = F.array_distinct(F.transform(spans, entity)).alias("entities")
+        terms = _distinct_terms(F.col("text")).alias("terms")
+        return F.when(F.array_size(spans) > 0, F.array(F.struct(entities, terms)))
 
     found = bind(find_identifiers(F.col("text"), policy.identifiers), describe)
-    merged = F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms")
-    return texts.select("doc_id", F.inline(found)).groupBy("doc_id", "entity").agg(merged)
+    return texts.select("doc_id", F.inline(found))
 
 
 def _with_broader_terms(
-    risky: DataFrame, nearby: DataFrame, frequencies: DataFrame, taxonomy: DataFrame
+    risky: DataFrame,
+    mentions: DataFrame,
+    terms: DataFrame,
+    frequencies: DataFrame,
+    taxonomy: DataFrame,
 ) -> DataFrame:
     """Add each term's `broader` one, with counts that can only overstate what that discloses.
 
@@ -236,8 +256,9 @@ def _with_broader_terms(
     parents = store(named.groupBy("term").agg(F.min("broader").alias("broader")), "taxonomy")
     widths = parents.join(frequencies, "term").groupBy("broader").agg(F.max("n_term"))
     pair = F.struct("entity", "broader")
-    together = salted_join(nearby, parents, "term", ["doc_id"]).select("doc_id", pair.alias("pair"))
-    together = together.distinct().groupBy("pair").agg(F.count("*").alias("n_both_broader"))
+    held = salted_join(terms, parents, "term", ["doc_id"]).select("doc_id", "broader").distinct()
+    together = held.join(mentions.hint("merge"), "doc_id").select(pair.alias("pair"))
+    together = together.groupBy("pair").agg(F.count("*").alias("n_both_broader"))
     risky = store(salted_join(risky, parents, "term", ["doc_id"], "left"), "broader-terms")
     risky = salted_join(risky, widths.toDF("broader", "n_broader"), "broader", ["doc_id"], "left")
     return salted_join(risky.withColumn("pair", pair), together, "pair", ["doc_id"], "left")
@@ -246,8 +267,17 @@ def _with_broader_terms(
 def _with_spans(
     docs: DataFrame, rows: DataFrame, policy: Policy, taxonomy: DataFrame | None
 ) -> DataFrame:
-    entries = F.map_from_entries(F.collect_list(F.struct("term", "replacement")))
-    risky = disclosing_terms(docs, policy, taxonomy).groupBy("doc_id").agg(entries.alias("risky"))
+    # Spark searches a map entry by entry, so a long text's many terms are kept in a map of maps.
+    def bucket(term: Column) -> Column:
+        return F.pmod(F.hash(term), _TERM_BUCKETS)
+
+    risky = (
+        disclosing_terms(docs, policy, taxonomy)
+        .groupBy("doc_id", bucket(F.col("term")).alias("bucket"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("terms"))
+        .groupBy("doc_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "terms"))).alias("risky"))
+    )
 
     def span(found: Column, rank: Column, kind: Column, replacement: Column) -> Column:
         values = found["start"], rank, found["end"], kind, replacement
@@ -259,7 +289,8 @@ def _with_spans(
         return span(found, found["rank"], found["kind"], placeholder)
 
     def looked_up(found: Column) -> Column:
-        replacement = F.try_element_at("risky", F.lower(found["value"]))
+        term = F.lower(found["value"])
+        replacement = F.try_element_at(F.try_element_at("risky", bucket(term)), term)
         return span(found, F.lit(len(policy.identifiers)), F.lit("term"), replacement)
 
     identifiers = F.transform(find_identifiers(F.col("text"), policy.identifiers), generalised)
