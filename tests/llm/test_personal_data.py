@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
 from hashlib import sha256
 
+import regex
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
@@ -13,6 +16,7 @@ from tests.llm.corpora import ODD_ROWS, corpus
 from trainframe.llm.personal_data import (
     IDENTIFIERS,
     Policy,
+    disclosing_terms,
     find_personal_data,
     named_entities,
     personal_data_report,
@@ -48,7 +52,7 @@ def test_only_disclosing_terms_are_removed(spark):
     assert texts_of(sanitise(corpus(spark, CLINIC))) == dict(CLINIC) | {
         1: "😀 Write to [REDACTED] at [EMAIL]. The patient has [REDACTED]. [REDACTED] is well.",
         2: "The patient [REDACTED] ([EMAIL]) has [REDACTED]",
-        3: "Quimby, the patient, is at [IP] and [EMAIL]",
+        3: "[REDACTED], the patient, is at [IP] and [EMAIL]",
     }
 
 
@@ -62,6 +66,23 @@ def test_terms_disclose_from_anywhere_in_a_document(spark):
     assert texts[60] == "[REDACTED], [EMAIL]"
 
 
+def test_disclosing_terms_equal_those_of_all_pairs(spark, documents):
+    terms, holders = defaultdict(set), defaultdict(set)
+    for doc_id, text in documents:
+        terms[doc_id].update(regex.findall(r"[\p{L}\p{M}]+", (text or "").lower()))
+        for kind, start, end in plain.identifiers(text):
+            holders[kind, text[start:end].lower()].add(doc_id)
+    n_term = Counter(term for own in terms.values() for term in own)
+    expected = set()
+    for ids in holders.values():
+        content = math.log(len(terms) / len(ids))
+        for term, n_both in Counter(term for doc_id in ids for term in terms[doc_id]).items():
+            if content + math.log(n_both / n_term[term]) >= 0.9 * content:
+                expected |= {(doc_id, term) for doc_id in ids if term in terms[doc_id]}
+    assert any({doc_id} in holders.values() for doc_id, _ in expected)
+    assert_same_rows(disclosing_terms(corpus(spark, documents)).select("doc_id", "term"), expected)
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     # Among 40 documents, the term tells ln(2/3 * 20) of the entity's ln(20), which is 0.865.
     docs = corpus(spark, [*CLINIC, (40, "xenopox is rare")])

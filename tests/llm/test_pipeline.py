@@ -35,7 +35,9 @@ def test_each_stage_takes_out_its_own_cases(spark, medium_dir):
     lost = [before - after for before, after in zip(ids, ids[1:])]
     assert lost == [{1}, {3, 9005, 9007, 2**62}, {4}, set(), set()]
     assert [row.doc_id for row in results["near_duplicates"]].count(9006) == 1
-    assert ("mail [EMAIL]", 12) in [(row.text, row.n_chars) for row in results["personal_data"]]
+    # No other document has the word "mail", so it gives the address away.
+    sanitised = [(row.text, row.n_chars) for row in results["personal_data"]]
+    assert ("[REDACTED] [EMAIL]", 18) in sanitised
 
 
 def test_an_empty_corpus_stays_empty(spark, small_dir):

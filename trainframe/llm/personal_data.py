@@ -106,13 +106,13 @@ class Policy:
     """What to protect, and when a term counts as disclosing it.
 
     A term is a run of letters, in any case. It co-occurs with an entity in every document that
-    holds both. It is disclosing if it does so in at least `min_documents` documents and its PMI is
-    at least the share `disclosure` of the entity's information content.
+    holds both. It is disclosing if its PMI is at least the share `disclosure` of the entity's
+    information content. One document is evidence enough, so a rare word that stands beside an
+    identifier by chance is sanitised as well.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     disclosure: float = 0.9
-    min_documents: int = 2
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,8 +196,7 @@ def disclosing_terms(
     # an address list the pairing of each address with each name.
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(seed) for seed in ("a", "b")]
     totals = {"n_entity": F.count("*"), "documents": F.struct(*digests)}
-    supported = F.count("*") >= policy.min_documents
-    mentions = with_totals(mentions, "entity", "doc_id", supported, **totals)
+    mentions = with_totals(mentions, "entity", "doc_id", **totals)
     mentions = mentions.select("doc_id", F.col("documents").alias("entity"), "n_entity")
     mentions = store(mentions.distinct(), "mentions")
 
@@ -211,7 +210,7 @@ def disclosing_terms(
         .distinct()
     )
     pairs = store(pairs, "pairs").withColumn("pair", F.struct("entity", "term"))
-    counted = with_totals(pairs, "pair", "doc_id", supported, n_both=F.count("*")).drop("pair")
+    counted = with_totals(pairs, "pair", "doc_id", n_both=F.count("*")).drop("pair")
     risky = counted.where(discloses("n_both", "n_term"))
     if taxonomy is None:
         return risky.select("doc_id", "term", F.lit(REMOVED).alias("replacement")).distinct()
