@@ -48,20 +48,37 @@ def test_spans_equal_those_of_all_alignments(spark):
     assert_same_rows(found.select("doc_id", "start", "end"), expected)
 
 
-def test_short_items_must_occur_whole(spark):
+def test_short_items_must_occur_at_full_length(spark):
     items = [(1, "Which river runs through the old town?"), (2, "yes or no"), (3, None)]
     rows = [
         (1, "Quiz: WHICH river runs, through the old town - yes or no"),
         (2, "Which river runs through the old forest of the north and then on to the sea"),
         (3, "which river runs through the old town"),
+        (4, "which river runs through the old"),
+        (5, "yes and no"),
     ]
-    assert_same_rows(overlaps(spark, rows, items), [(1, 1, 8, [1]), (3, 0, 7, [1])])
+    expected = [(1, 1, 11, [1, 2]), (2, 0, 6, [1]), (3, 0, 7, [1])]
+    assert_same_rows(overlaps(spark, rows, items), expected)
+
+
+def test_short_items_tolerate_substitutions_in_proportion(spark):
+    tolerances = dict(enumerate([0, 0, 0, 0, 1, 1, 1, 1, 2, 2, 2, 2], 1))
+    rows, expected = [], set()
+    for width, tolerated in tolerances.items():
+        for n_changed in range(tolerated + 2):
+            for at in combinations(range(width), n_changed):
+                words = ["x" if p in at else w for p, w in enumerate(prose(width, width))]
+                if n_changed <= tolerated:
+                    expected.add((len(rows), width))
+                rows.append((len(rows), " ".join(["y", *words, "y"])))
+    found = overlaps(spark, rows, [(width, text_of(width, width)) for width in tolerances])
+    assert_same_rows(found.select("doc_id", F.explode("item_ids")), expected)
 
 
 def test_odd_rows_and_empty_tables(spark):
     items = [(5, text_of(20, 902)), (4, text_of(20, 902)), (None, text_of(15, 903)), (6, "")]
     report = contamination_report(corpus(spark, ODD_ROWS), overlaps(spark, ODD_ROWS, items))
-    found = {9006: (True, 20, [4]), 9007: (True, 20, [4])}
+    found = {9006: (True, 20, [4, 5]), 9007: (True, 20, [4, 5])}
     assert_same_rows(report, [(i, *found.get(i, (False, 0, []))) for i, _ in ODD_ROWS])
     assert overlaps(spark, [], items).count() == overlaps(spark, ODD_ROWS, []).count() == 0
 

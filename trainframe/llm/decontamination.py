@@ -8,7 +8,7 @@ where it is joined and no text is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -25,8 +25,8 @@ from trainframe.llm.hashing import LOWER_ALPHANUMERIC, MULTIPLIERS, Words, binar
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
 
-_SEEDS = "doc_id bigint, n_words int, word int, seed bigint, context binary"
-_WINDOWS = "doc_id bigint, item_id bigint, start int, end int"
+_SEEDS = "doc_id bigint, width int, word int, seed bigint, context binary"
+_WINDOWS = "doc_id bigint, passage bigint, start int, end int"
 _MAX_FILTER_WORDS = 2**21
 
 
@@ -58,7 +58,27 @@ class SeedFamily:
     @property
     def lead(self) -> int:
         """How many words before a seed a window around it may begin."""
-        return self.window - min(map(len, self.masks))
+        widths = range(1, self.window + 1)
+        return max(width - len(mask) for width in widths for mask in self.masks_for(width))
+
+    def tolerated(self, width: int | np.ndarray) -> int | np.ndarray:
+        """How many of `width` words may differ: the same share as of a window, rounded down."""
+        return width * self.substitutions // self.window
+
+    def masks_for(self, width: int) -> set[str]:
+        """The masks that find every overlap of `width` words, which is at most a window.
+
+        A shorter item is cut into two more blocks than it tolerates substitutions. Two blocks are
+        then always untouched, so each pair of blocks is a mask.
+        """
+        if width == self.window:
+            return set(self.masks)
+        n_blocks = self.tolerated(width) + 2
+        blocks = [at * n_blocks // width for at in range(width)]
+        return {
+            "".join("1" if block in pair else "0" for block in blocks).strip("0")
+            for pair in combinations(range(n_blocks), 2)
+        }
 
 
 def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,23 +97,33 @@ def benchmark_overlaps(
 
     `benchmark` has `item_id` and `text`, and may be of any size. Words are runs of ASCII letters,
     digits and all other than ASCII, with A-Z lowered; they count from 0 and `end` is exclusive. An
-    item shorter than a window must occur whole and unchanged, and one shorter than every mask is
-    too common to mean anything. A passage that several items share is credited to the least of
-    them. Rows without a `doc_id` are not searched, and rows that share one have their runs merged.
+    item shorter than a window must occur at its full length, with proportionally fewer words
+    replaced; even an item of one word is searched. A passage is credited to all items that hold
+    it. Rows without a `doc_id` are not searched, and rows that share one have their runs merged.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    tested = (
-        items.mapInArrow(partial(_seeds, family=family), _SEEDS)
-        .withColumn("width", F.least("n_words", F.lit(family.window)))
-        .groupBy("seed", "width", F.col("context").alias("item_context"))
-        .agg(F.min("doc_id").alias("item_id"))
+    seeds_of_items = partial(_seeds, family=family, widths=range(1, family.window + 1))
+    item_seeds = items.mapInArrow(seeds_of_items, _SEEDS).select(
+        F.col("doc_id").alias("item_id"),
+        "seed",
+        "width",
+        F.col("context").alias("item_context"),
+        F.xxhash64("width", "context").alias("passage"),
     )
-    tested = store(tested, "benchmark-seeds")
+    item_seeds = store(item_seeds, "item-seeds")
+    tested = store(item_seeds.drop("item_id").distinct(), "benchmark-seeds")
+    widths = [row.width for row in tested.select("width").distinct().collect()]
     known = docs.sparkSession.sparkContext.broadcast(_seed_filter(tested))
+
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    hits = texts.mapInArrow(partial(_seeds, family=family, known=known), _SEEDS).drop("n_words")
-    pairs = salted_join(store(hits, "seed-hits"), tested, "seed", ["doc_id", "word"])
-    return _merge_windows(pairs.mapInArrow(partial(_verify, family=family), _WINDOWS))
+    hits = texts.mapInArrow(partial(_seeds, family=family, widths=widths, known=known), _SEEDS)
+    pairs = salted_join(store(hits.drop("width"), "seed-hits"), tested, "seed", ["doc_id", "word"])
+    verified = store(pairs.mapInArrow(partial(_verify, family=family), _WINDOWS), "verified-hits")
+
+    # A passage is verified once however many items hold it, and only then joined back to them.
+    holders = item_seeds.select("passage", "item_id").distinct()
+    windows = salted_join(verified.distinct(), holders, "passage", ["doc_id", "start"])
+    return _merge_windows(windows.drop("passage"))
 
 
 def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -141,18 +171,32 @@ def _passing(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _seeds(
-    batches: Iterator[pa.RecordBatch], family: SeedFamily, known: Broadcast | None = None
+    batches: Iterator[pa.RecordBatch],
+    family: SeedFamily,
+    widths: Sequence[int],
+    known: Broadcast | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Seeds with their context: short hashes of the words around them, and 0 outside the text."""
+    """Seeds with their context: short hashes of the words around them, and 0 outside the text.
+
+    A training text gives the `known` seeds among those for overlaps of any of the `widths`. Without
+    `known`, a text is a benchmark item and gives all seeds for its own width.
+    """
     around = np.arange(-family.lead, family.window)
+    masks: dict[str, list[int]] = {}
+    for width in widths:
+        for mask in sorted(family.masks_for(width)):
+            masks.setdefault(mask, []).append(width)
     for chunk in chunks(batches, 2**18):
         words = Words.split(chunk["text"], LOWER_ALPHANUMERIC)
         short = (words.hashes >> 32).astype(np.uint32) | 1
-        for mask in family.masks:
+        own_width = np.minimum(words.counts, family.window).astype(np.int32)
+        for mask, served in masks.items():
             seeds = _spaced_hashes(words.hashes, mask)
             at = np.arange(len(seeds)) if known is None else _passing(seeds, known.value)
             row = np.searchsorted(words.bounds, at, "right") - 1
             within = at + len(mask) <= words.bounds[row + 1]
+            if known is None:
+                within &= np.isin(own_width[row], served)
             at, row = at[within], row[within]
             near = at[:, None] + around
             inside = (near >= words.bounds[row, None]) & (near < words.bounds[row + 1, None])
@@ -160,7 +204,7 @@ def _seeds(
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(row),
-                    "n_words": words.counts[row].astype(np.int32),
+                    "width": own_width[row],
                     "word": (at - words.bounds[row]).astype(np.int32),
                     "seed": seeds[at],
                     "context": binary_array(context.ravel(), np.arange(len(at) + 1) * len(around)),
@@ -189,8 +233,7 @@ def _verify(batches: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[p
             sliding_window_view(flags, family.window, axis=1).sum(axis=2)
             for flags in (equal, (ours != 0) & (theirs != 0))
         )
-        tolerated = np.where(width == family.window, family.substitutions, 0)
-        good = (n_aligned == width) & (n_equal >= width - tolerated)
+        good = (n_aligned == width) & (n_equal >= width - family.tolerated(width))
         covered = np.zeros_like(equal)
         for shift, is_good in enumerate(good.T):
             covered[is_good, shift : shift + family.window] = True
@@ -199,7 +242,7 @@ def _verify(batches: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[p
         start = origin + covered.argmax(axis=1)
         end = origin + covered.shape[1] - covered[:, ::-1].argmax(axis=1)
         spans = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
-        found = pa.record_batch({"doc_id": hits["doc_id"], "item_id": hits["item_id"], **spans})
+        found = pa.record_batch({"doc_id": hits["doc_id"], "passage": hits["passage"], **spans})
         yield found.filter(good.any(axis=1))
 
 
