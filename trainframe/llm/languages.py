@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks, id_and_text, whole_text
 from trainframe.llm.hashing import flat_bytes, span_hashes, string_hashes, unroll
-from trainframe.operators.distribution import SizedTable, lookup
+from trainframe.operators.distribution import SizedTable, lookup, salted_join
 from trainframe.workspace import store
 
 UNDETERMINED = "und"
@@ -32,11 +33,13 @@ class LanguageModel:
     """`languages` go from the most text to the least. Level 0 holds words and level n n-grams.
 
     A level is three arrays: ascending feature hashes, language numbers, and by how much the log
-    frequency exceeds that of an unseen feature.
+    frequency exceeds that of an unseen feature. A model too large to broadcast has only its
+    commonest words in `levels`, and all features in `stored`, with their `gains` by language.
     """
 
     languages: list[str]
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    stored: DataFrame | None = None
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,35 +80,46 @@ def count_language_features(docs: DataFrame, longest_ngram: int = 5) -> DataFram
 
 
 def language_model(counts: DataFrame, max_features: int = 1_000_000) -> LanguageModel:
-    """Keep the commonest of the counted features, an equal share for each language and level.
+    """A model of all counted features.
 
-    `max_features` bounds the model, and so its broadcast, at 16 bytes each. Rarer words are still
-    scored, by their n-grams. Features of equal count are kept or left out together.
+    `max_features` bounds only the broadcast, at 16 bytes each, and changes no score. A word is
+    broadcast for all of its languages or for none.
     """
     counts = counts.withColumn("part", F.struct("lang", "level"))
-    spectrum = store(counts.groupBy("part", "n").count(), "count-spectrum")
-    share = max_features // max(1, spectrum.select("part").distinct().count())
-    as_common = F.sum("count").over(Window.partitionBy("part").orderBy(F.desc("n")))
-    parts = (
-        spectrum.withColumn("fits", as_common <= share)
-        .groupBy("part")
-        .agg(
-            F.min(F.when(F.col("fits"), F.col("n"))).alias("least_n"),
-            F.sum(F.col("n") * F.col("count")).alias("total"),
-        )
+    rarest = F.min(F.col("least_n") / F.col("total")).over(Window.partitionBy("part.level"))
+    parts = counts.groupBy("part").agg(F.sum("n").alias("total"), F.min("n").alias("least_n"))
+    parts = SizedTable.materialize(parts.withColumn("rarest", rarest))
+    sizes = parts.frame.groupBy("part.lang").agg(F.max("total").alias("size")).collect()
+    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.size, row.lang))]
+
+    number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    gain = F.ln(F.col("n") / F.col("total") * _UNSEEN_RATIO / F.col("rarest"))
+    features = lookup(counts, parts, "part", ["feature"]).withColumns(
+        {"language": number.cast("int"), "gain": gain.cast("float")}
     )
+    stored = None
+    if counts.count() > max_features:
+        stored = features.groupBy("level", "feature").agg(
+            F.sum("n").alias("n"),
+            F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("gains"),
+        )
+        stored = store(stored, "language-model", "level")
+        words = stored.where(F.col("level") == _WORD_LEVEL)
+        spectrum = words.groupBy("level", "n").agg(F.sum(F.size("gains")).alias("entries"))
+        as_common = F.sum("entries").over(Window.partitionBy("level").orderBy(F.desc("n")))
+        fitting = spectrum.withColumn("fits", as_common <= max_features).where(F.col("fits"))
+        least_n = fitting.agg(F.min("n")).first()[0]
+        features = words.where(F.col("n") >= F.lit(least_n)).select(
+            "level", "feature", F.explode("gains").alias("language", "gain")
+        )
     table = (
-        lookup(counts, SizedTable.materialize(parts), "part", ["feature"])
-        .where(F.col("n") >= F.col("least_n"))
-        .select("lang", "level", "n", "total", "feature")
-        .mapInArrow(_hash_features, "lang string, level int, n bigint, total bigint, key bigint")
+        features.select("level", "language", "gain", "feature")
+        .mapInArrow(_hash_features, "level int, language int, gain float, key bigint")
         .toArrow()
     )
-    sizes = table.group_by("lang").aggregate([("total", "max")])
-    languages = sizes.sort_by([("total_max", "descending"), ("lang", "ascending")])["lang"]
     n_levels = (pc.max(table["level"]).as_py() or 0) + 1
-    levels = [_level(table.filter(pc.field("level") == n), languages) for n in range(n_levels)]
-    return LanguageModel(languages.to_pylist(), levels)
+    levels = [_level(table.filter(pc.field("level") == n)) for n in range(n_levels)]
+    return LanguageModel(languages, levels, stored)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -115,17 +129,65 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A tie goes to the language with more training text. A text without a letter is 'und' with score
     0, and so is every text if the model has no language.
     """
-    names = pa.array([*model.languages, UNDETERMINED])
+    n_languages = max(1, len(model.languages))
     levels = docs.sparkSession.sparkContext.broadcast(model.levels)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2**21):
-            best, score = _decide(chunk["text"], levels.value, len(names) - 1)
-            columns = {"doc_id": chunk["doc_id"], "lang_pred": names.take(best), "score": score}
-            yield pa.record_batch(columns)
+            columns = _text_scores(chunk["text"], levels.value, n_languages)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
 
     texts = id_and_text(docs).withColumn("text", _letters(F.col("text")))
-    return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
+    scored = texts.mapInArrow(
+        score_texts, "doc_id bigint, n_words bigint, sums array<double>, unscored array<string>"
+    )
+    if model.stored is not None:
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+        rare = scored.select("row", F.explode("unscored").alias("word"))
+        rare = rare.withColumn("key", F.xxhash64("word"))
+        scores = _stored_word_scores(rare.drop("row").distinct(), model.stored, n_languages)
+        rare = salted_join(rare.drop("word"), scores, "key", ["row"])
+        rare_sums = F.array(*[F.sum(F.col("scores")[n]) for n in range(n_languages)])
+        rare = rare.groupBy("row").agg(rare_sums.alias("rare_sums"))
+        whole = F.zip_with("sums", "rare_sums", lambda common, rest: common + F.zeroifnull(rest))
+        scored = scored.join(rare, "row", "left").withColumn("sums", F.coalesce(whole, "sums"))
+
+    top, root = F.array_max("sums"), F.sqrt("n_words")
+    names = F.lit(model.languages).cast("array<string>")
+    winner = F.get(names, F.array_position("sums", top).cast("int") - 1)
+    odds = F.aggregate("sums", F.lit(0.0), lambda total, own: total + F.exp((own - top) / root))
+    is_decided = (F.col("n_words") > 0) & F.lit(bool(model.languages))
+    return scored.select(
+        "doc_id",
+        F.when(is_decided, winner).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(is_decided, 1 / odds).otherwise(0.0).alias("score"),
+    )
+
+
+def _stored_word_scores(words: DataFrame, stored: DataFrame, n_languages: int) -> DataFrame:
+    """(key, scores) for distinct (key, word) rows, backing off by one join per level."""
+    longest = stored.agg(F.max("level")).first()[0]
+    gains = [F.zeroifnull(F.try_element_at("gains", F.lit(n))) for n in range(n_languages)]
+    means = F.array(*[F.avg(gain) for gain in gains]).alias("scores")
+    letters, found = F.col("letters"), []
+    for level in (_WORD_LEVEL, *range(longest, 0, -1)):
+        words = store(words, "unscored-words")
+        if level == _WORD_LEVEL:
+            features = words.withColumnRenamed("word", "feature")
+        elif words.isEmpty():
+            break
+        else:
+            ngram = F.concat_ws("", F.slice(letters, F.col("start"), level))
+            features = (
+                words.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
+                .where(F.size(letters) >= level)
+                .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(letters) - level + 1)))
+                .select("key", ngram.alias("feature"))
+            )
+        known = salted_join(features, stored.where(F.col("level") == level), "feature", ["key"])
+        found.append(store(known.groupBy("key").agg(means), "word-scores"))
+        words = words.join(found[-1], "key", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _letters(text: Column) -> Column:
@@ -139,35 +201,36 @@ def _hash_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("feature").append_column("key", keys)
 
 
-def _level(features: pa.Table, languages: pa.ChunkedArray) -> tuple[np.ndarray, ...]:
+def _level(features: pa.Table) -> tuple[np.ndarray, ...]:
     keys = features["key"].to_numpy().view(np.uint64)
-    language = pc.index_in(features["lang"], languages).to_numpy()
-    frequency = features["n"].to_numpy() / features["total"].to_numpy()
-    gain = np.log(frequency * _UNSEEN_RATIO / frequency.min(initial=1)).astype(np.float32)
+    language, gain = features["language"].to_numpy(), features["gain"].to_numpy()
     order = np.lexsort([language, keys])
     return keys[order], language[order], gain[order]
 
 
-def _decide(texts: pa.Array, levels: list, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's language number, or `n_languages` for none, and the confidence in it."""
-    best, confidence = np.full(len(texts), n_languages), np.zeros(len(texts))
+def _text_scores(texts: pa.Array, levels: list, n_languages: int) -> dict[str, pa.Array]:
+    """Each text's number of words, their summed scores, and the words unknown to `levels`."""
     pieces = pc.split_pattern(texts, " ")
     is_word = pc.not_equal(pieces.flatten(), "")
     words = pieces.flatten().filter(is_word).dictionary_encode()
-    if not len(words) or not n_languages:
-        return best, confidence
-    text, number = pc.list_parent_indices(pieces).filter(is_word).to_numpy(), words.indices
-    scores = _word_scores(words.dictionary, levels, n_languages)
-    sums = np.stack([np.bincount(text, own.take(number), len(texts)) for own in scores.T])
-    n_words = np.bincount(text, minlength=len(texts))
-    worded = np.flatnonzero(n_words)
-    evidence = sums[:, worded] / np.sqrt(n_words[worded])
-    best[worded] = evidence.argmax(axis=0)
-    confidence[worded] = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-    return best, confidence
-
-
-def _word_scores(words: pa.Array, levels: list, n_languages: int) -> np.ndarray:
+    text = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    number = words.indices.to_numpy()
+    sums, is_unscored = np.zeros((len(texts), n_languages)), np.zeros(len(words), bool)
+    if len(words):
+        scores, unknown = _word_scores(words.dictionary, levels, n_languages)
+        sums = np.column_stack([np.bincount(text, own[number], len(texts)) for own in scores.T])
+        is_unscored = np.isin(number, unknown)
+    bounds = np.arange(len(texts) + 1)
+    unscored = words.dictionary.take(number[is_unscored])
+    return {
+        "n_words": pa.array(np.bincount(text, minlength=len(texts))),
+        "sums": pa.ListArray.from_arrays(bounds * n_languages, sums.ravel()),
+        "unscored": pa.ListArray.from_arrays(np.searchsorted(text[is_unscored], bounds), unscored),
+    }
+
+
+def _word_scores(words: pa.Array, levels: list, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's score in each language, and the numbers of the words that no level knows."""
     scores, waiting = np.zeros((len(words), n_languages)), np.arange(len(words))
     for level in (_WORD_LEVEL, *range(len(levels) - 1, 0, -1)):
         word, features = _features(words.take(waiting), level)
@@ -179,7 +242,7 @@ def _word_scores(words: pa.Array, levels: list, n_languages: int) -> np.ndarray:
         n_known = np.bincount(word[last > first], minlength=len(waiting))
         scores[waiting] = sums.reshape(-1, n_languages) / np.maximum(n_known, 1)[:, None]
         waiting = waiting[n_known == 0]
-    return scores
+    return scores, waiting
 
 
 def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
