@@ -2,6 +2,8 @@
 
 A word that any language knows is scored in every language by its log frequency there. Another word
 gets the mean score of its longest n-grams that any language knows (Jauhiainen et al., 2016).
+
+The model is a table of any size, and each distinct word of a corpus is scored once, by joins.
 """
 
 from __future__ import annotations
@@ -11,14 +13,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import chunks, id_and_text, whole_text
-from trainframe.llm.hashing import flat_bytes, span_hashes, string_hashes, unroll
-from trainframe.operators.distribution import SizedTable, lookup, salted_join
+from trainframe.llm.corpus import id_and_text, whole_text
+from trainframe.operators.distribution import SizedTable, broadcast_limit, lookup, salted_join
 from trainframe.workspace import store
 
 UNDETERMINED = "und"
@@ -27,19 +29,22 @@ _WORD_LEVEL = 0
 # How much rarer than a level's rarest known feature a language is taken to find one that it lacks.
 _UNSEEN_RATIO = 4
 
+_PARTIAL_SUMS = (
+    "doc_id bigint, n_words bigint, sums array<double>, rare array<struct<key: bigint, uses: int>>"
+)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`languages` go from the most text to the least. Level 0 holds words and level n n-grams.
+    """`languages` go from the most text to the least.
 
-    A level is three arrays: ascending feature hashes, language numbers, and by how much the log
-    frequency exceeds that of an unseen feature. A model too large to broadcast has only its
-    commonest words in `levels`, and all features in `stored`, with their `gains` by language.
+    `features` has a row per `level` and `feature`: words at level 0 and n-grams at level n. Its
+    `gains` say, by language number, how far the log frequency exceeds that of an unseen feature.
     """
 
     languages: list[str]
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-    stored: DataFrame | None = None
+    longest_ngram: int
+    features: DataFrame
 
 
 def language_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,101 +61,46 @@ def count_language_features(docs: DataFrame, longest_ngram: int = 5) -> DataFram
 
     Words are counted first, so n-grams are cut once per distinct word, with a space on both sides.
     """
-    word, letters, level = F.col("word"), F.col("letters"), F.col("level")
-    each_word = F.explode(F.split(_letters(whole_text()), " "))
     words = (
         docs.where(F.col("lang").isNotNull())
-        .select(F.col("lang").cast("string"), each_word.alias("word"))
-        .where(word != "")
+        .select(F.col("lang").cast("string"), F.explode(_words(whole_text())).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n"))
     )
     words = store(words, "word-counts")
-    longest = F.least(F.lit(longest_ngram), F.size(letters))
-    ngrams = (
-        words.withColumn("letters", F.split(F.concat(F.lit(" "), word, F.lit(" ")), ""))
-        .withColumn("level", F.explode(F.sequence(F.lit(1), longest)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(letters) - level + 1)))
-        .withColumn("feature", F.concat_ws("", F.slice(letters, F.col("start"), level)))
-        .groupBy("lang", "level", "feature")
-        .agg(F.sum("n").alias("n"))
-    )
-    whole = words.select("lang", F.lit(_WORD_LEVEL).alias("level"), word.alias("feature"), "n")
-    return store(whole.unionByName(ngrams), "language-features")
-
+    ngrams = _ngrams(words, range(1, longest_ngram + 1)).groupBy("lang", "level", "feature")
+    whole = words.select("lang", F.lit(_WORD_LEVEL).alias("level"), "word", "n")
+    return store(ngrams.agg(F.sum("n").alias("n")), "ngram-counts").union(whole)
 
-def language_model(counts: DataFrame, max_features: int = 1_000_000) -> LanguageModel:
-    """A model of all counted features.
 
-    `max_features` bounds only the broadcast, at 16 bytes each, and changes no score. A word is
-    broadcast for all of its languages or for none.
-    """
+def language_model(counts: DataFrame) -> LanguageModel:
+    """A model of all counted features."""
     counts = counts.withColumn("part", F.struct("lang", "level"))
     rarest = F.min(F.col("least_n") / F.col("total")).over(Window.partitionBy("part.level"))
     parts = counts.groupBy("part").agg(F.sum("n").alias("total"), F.min("n").alias("least_n"))
     parts = SizedTable.materialize(parts.withColumn("rarest", rarest))
-    sizes = parts.frame.groupBy("part.lang").agg(F.max("total").alias("size")).collect()
-    languages = [row.lang for row in sorted(sizes, key=lambda row: (-row.size, row.lang))]
+    sizes = parts.frame.groupBy("part.lang").agg(F.max("total"), F.max("part.level")).collect()
+    languages = [lang for _, lang in sorted((-total, lang) for lang, total, _ in sizes)]
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
     gain = F.ln(F.col("n") / F.col("total") * _UNSEEN_RATIO / F.col("rarest"))
-    features = lookup(counts, parts, "part", ["feature"]).withColumns(
-        {"language": number.cast("int"), "gain": gain.cast("float")}
-    )
-    stored = None
-    if counts.count() > max_features:
-        stored = features.groupBy("level", "feature").agg(
-            F.sum("n").alias("n"),
-            F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("gains"),
-        )
-        stored = store(stored, "language-model", "level")
-        words = stored.where(F.col("level") == _WORD_LEVEL)
-        spectrum = words.groupBy("level", "n").agg(F.sum(F.size("gains")).alias("entries"))
-        as_common = F.sum("entries").over(Window.partitionBy("level").orderBy(F.desc("n")))
-        fitting = spectrum.withColumn("fits", as_common <= max_features).where(F.col("fits"))
-        least_n = fitting.agg(F.min("n")).first()[0]
-        features = words.where(F.col("n") >= F.lit(least_n)).select(
-            "level", "feature", F.explode("gains").alias("language", "gain")
-        )
-    table = (
-        features.select("level", "language", "gain", "feature")
-        .mapInArrow(_hash_features, "level int, language int, gain float, key bigint")
-        .toArrow()
-    )
-    n_levels = (pc.max(table["level"]).as_py() or 0) + 1
-    levels = [_level(table.filter(pc.field("level") == n)) for n in range(n_levels)]
-    return LanguageModel(languages, levels, stored)
+    gains = F.map_from_entries(F.collect_list(F.struct(number.cast("int"), gain.cast("float"))))
+    features = lookup(counts, parts, "part", ["feature"]).groupBy("level", "feature")
+    features = store(features.agg(gains.alias("gains")), "language-model", "level")
+    return LanguageModel(languages, max((level for *_, level in sizes), default=0), features)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """A row per input row, whatever its id: doc_id, lang_pred and its confidence `score`.
 
     The score is the winner's softmax share of the summed word scores over the root of their number.
-    A tie goes to the language with more training text. A text without a letter is 'und' with score
-    0, and so is every text if the model has no language.
+    Every word of a text of any length counts. A tie goes to the language with more training text.
+    A text without a letter is 'und' with score 0, as is every text if the model has no language.
     """
-    n_languages = max(1, len(model.languages))
-    levels = docs.sparkSession.sparkContext.broadcast(model.levels)
-
-    def score_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, 2**21):
-            columns = _text_scores(chunk["text"], levels.value, n_languages)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **columns})
-
-    texts = id_and_text(docs).withColumn("text", _letters(F.col("text")))
-    scored = texts.mapInArrow(
-        score_texts, "doc_id bigint, n_words bigint, sums array<double>, unscored array<string>"
-    )
-    if model.stored is not None:
-        scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-        rare = scored.select("row", F.explode("unscored").alias("word"))
-        rare = rare.withColumn("key", F.xxhash64("word"))
-        scores = _stored_word_scores(rare.drop("row").distinct(), model.stored, n_languages)
-        rare = salted_join(rare.drop("word"), scores, "key", ["row"])
-        rare_sums = F.array(*[F.sum(F.col("scores")[n]) for n in range(n_languages)])
-        rare = rare.groupBy("row").agg(rare_sums.alias("rare_sums"))
-        whole = F.zip_with("sums", "rare_sums", lambda common, rest: common + F.zeroifnull(rest))
-        scored = scored.join(rare, "row", "left").withColumn("sums", F.coalesce(whole, "sums"))
+    texts = id_and_text(docs).select("doc_id", _words(F.col("text")).alias("words"))
+    each_word = texts.select(F.explode("words").alias("word"))
+    vocabulary = store(each_word.groupBy("word").agg(F.count("*").alias("n")), "vocabulary")
+    scored = _sum_scores(texts, score_words(vocabulary, model), max(1, len(model.languages)))
 
     top, root = F.array_max("sums"), F.sqrt("n_words")
     names = F.lit(model.languages).cast("array<string>")
@@ -164,94 +114,100 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _stored_word_scores(words: DataFrame, stored: DataFrame, n_languages: int) -> DataFrame:
-    """(key, scores) for distinct (key, word) rows, backing off by one join per level."""
-    longest = stored.agg(F.max("level")).first()[0]
-    gains = [F.zeroifnull(F.try_element_at("gains", F.lit(n))) for n in range(n_languages)]
-    means = F.array(*[F.avg(gain) for gain in gains]).alias("scores")
-    letters, found = F.col("letters"), []
-    for level in (_WORD_LEVEL, *range(longest, 0, -1)):
-        words = store(words, "unscored-words")
-        if level == _WORD_LEVEL:
-            features = words.withColumnRenamed("word", "feature")
-        elif words.isEmpty():
+def score_words(vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
+    """For distinct (word, n) rows: the word's hash as `key`, n, and its `scores` by language."""
+    numbers = range(max(1, len(model.languages)))
+    gains = [F.zeroifnull(F.try_element_at("gains", F.lit(number))) for number in numbers]
+
+    def as_scores(values: list[Column]) -> Column:
+        return F.array(*values).cast("array<float>").alias("scores")
+
+    def known_at(level: int) -> DataFrame:
+        return model.features.where(F.col("level") == level).select("feature", "gains")
+
+    is_known = F.col("gains").isNotNull()
+    known_words = known_at(_WORD_LEVEL).toDF("word", "gains")
+    joined = vocabulary.join(known_words.hint("merge"), "word", "left")
+    outcome = F.when(is_known, as_scores(gains)).alias("scores"), F.when(~is_known, F.col("word"))
+    words = joined.select(F.xxhash64("word"), "n", *outcome).toDF("key", "n", "scores", "word")
+    words = store(words, "word-scores")
+    found, unseen = [words.dropna(subset="scores").drop("word")], words.dropna(subset="word")
+    for level in range(model.longest_ngram, 0, -1):
+        if unseen.isEmpty():
             break
-        else:
-            ngram = F.concat_ws("", F.slice(letters, F.col("start"), level))
-            features = (
-                words.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
-                .where(F.size(letters) >= level)
-                .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(letters) - level + 1)))
-                .select("key", ngram.alias("feature"))
-            )
-        known = salted_join(features, stored.where(F.col("level") == level), "feature", ["key"])
-        found.append(store(known.groupBy("key").agg(means), "word-scores"))
-        words = words.join(found[-1], "key", "left_anti")
-    return reduce(DataFrame.unionByName, found)
-
-
-def _letters(text: Column) -> Column:
-    """Lower case, with spaces in place of all but letters and the marks that follow them."""
-    return F.regexp_replace(F.lower(text), r"[^a-z \p{L}\p{M}]\p{M}*|(?:^| )\p{M}+", " ")
-
-
-def _hash_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = pa.array(string_hashes(batch["feature"]).view(np.int64))
-        yield batch.drop_columns("feature").append_column("key", keys)
-
-
-def _level(features: pa.Table) -> tuple[np.ndarray, ...]:
-    keys = features["key"].to_numpy().view(np.uint64)
-    language, gain = features["language"].to_numpy(), features["gain"].to_numpy()
-    order = np.lexsort([language, keys])
-    return keys[order], language[order], gain[order]
-
-
-def _text_scores(texts: pa.Array, levels: list, n_languages: int) -> dict[str, pa.Array]:
-    """Each text's number of words, their summed scores, and the words unknown to `levels`."""
-    pieces = pc.split_pattern(texts, " ")
-    is_word = pc.not_equal(pieces.flatten(), "")
-    words = pieces.flatten().filter(is_word).dictionary_encode()
-    text = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    number = words.indices.to_numpy()
-    sums, is_unscored = np.zeros((len(texts), n_languages)), np.zeros(len(words), bool)
-    if len(words):
-        scores, unknown = _word_scores(words.dictionary, levels, n_languages)
-        sums = np.column_stack([np.bincount(text, own[number], len(texts)) for own in scores.T])
-        is_unscored = np.isin(number, unknown)
-    bounds = np.arange(len(texts) + 1)
-    unscored = words.dictionary.take(number[is_unscored])
-    return {
-        "n_words": pa.array(np.bincount(text, minlength=len(texts))),
-        "sums": pa.ListArray.from_arrays(bounds * n_languages, sums.ravel()),
-        "unscored": pa.ListArray.from_arrays(np.searchsorted(text[is_unscored], bounds), unscored),
+        ngrams = _ngrams(unseen, [level]).select("key", "n", "feature")
+        known = salted_join(ngrams, known_at(level), "feature", ["key"]).groupBy("key", "n")
+        found.append(store(known.agg(as_scores([*map(F.avg, gains)])), "ngram-scores"))
+        unseen = store(unseen.join(found[-1].hint("merge"), "key", "left_anti"), "unseen-words")
+    rest = unseen.select("key", "n", as_scores([F.lit(0)] * len(gains)))
+    return reduce(DataFrame.unionByName, [*found, rest])
+
+
+def _sum_scores(texts: DataFrame, scores: DataFrame, n_languages: int) -> DataFrame:
+    """Each text's `n_words`, and the `sums` of their scores.
+
+    If k words fit a broadcast, at most k can each make up one k-th of the corpus. Those are summed
+    where the texts lie. The others are joined, and none of them is common enough to skew the join.
+    """
+    spark = texts.sparkSession
+    fitting = max(0, broadcast_limit(spark)) // (8 + 4 * n_languages)
+    is_common = F.col("n") * float(fitting) >= (scores.agg(F.sum("n")).first()[0] or 0)
+    common = scores.where(is_common).select("key", "scores").toArrow()
+    table = pc.list_flatten(common["scores"]).to_numpy().reshape(-1, n_languages)
+    shared = spark.sparkContext.broadcast((common["key"].to_numpy(), table.T.copy()))
+
+    def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = pd.Index(shared.value[0])
+        return (_partial_sums(batch, keys, shared.value[1]) for batch in batches)
+
+    keyed = texts.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"))
+    partial = keyed.mapInArrow(sum_common, _PARTIAL_SUMS)
+    partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    uses = F.col("uses").cast("double")
+    rare_sums = F.array(*[F.sum(uses * F.col("scores")[n]) for n in range(n_languages)])
+    rare = (
+        partial.select("row", F.inline("rare"))
+        .join(scores.where(~is_common).hint("merge"), "key")
+        .groupBy("row")
+        .agg(rare_sums.alias("rare_sums"))
+    )
+    sums = F.coalesce(F.zip_with("sums", "rare_sums", lambda some, rest: some + rest), "sums")
+    return partial.join(rare.hint("merge"), "row", "left").withColumn("sums", sums)
+
+
+def _partial_sums(texts: pa.RecordBatch, common: pd.Index, scores: np.ndarray) -> pa.RecordBatch:
+    """The summed `scores` of each text's `common` words, and its distinct other words, counted."""
+    keys = texts["keys"].flatten().to_numpy()
+    text = pc.list_parent_indices(texts["keys"]).to_numpy()
+    place, bounds = common.get_indexer(keys), np.arange(len(texts) + 1)
+    is_common = place >= 0
+    sums = [np.bincount(text[is_common], own[place[is_common]], len(texts)) for own in scores]
+    rare = pa.table({"text": text[~is_common], "key": keys[~is_common]})
+    rare = rare.group_by(["text", "key"], use_threads=False).aggregate([([], "count_all")])
+    holder, key, uses = (column.to_numpy() for column in rare.sort_by("text").columns)
+    entries = pa.StructArray.from_arrays([key, np.int32(uses)], ["key", "uses"])
+    columns = {
+        "doc_id": texts["doc_id"],
+        "n_words": np.bincount(text, minlength=len(texts)),
+        "sums": pa.ListArray.from_arrays(bounds * len(scores), np.float64(sums).T.ravel()),
+        "rare": pa.ListArray.from_arrays(np.searchsorted(holder, bounds), entries),
     }
+    return pa.record_batch(columns)
+
+
+def _words(text: Column) -> Column:
+    """In lower case, the runs of letters and of the marks that follow them."""
+    letters = F.regexp_replace(F.lower(text), r"[^a-z \p{L}\p{M}]\p{M}*|(?:^| )\p{M}+", " ")
+    return F.array_remove(F.split(letters, " "), "")
 
 
-def _word_scores(words: pa.Array, levels: list, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's score in each language, and the numbers of the words that no level knows."""
-    scores, waiting = np.zeros((len(words), n_languages)), np.arange(len(words))
-    for level in (_WORD_LEVEL, *range(len(levels) - 1, 0, -1)):
-        word, features = _features(words.take(waiting), level)
-        keys, language, gain = levels[level]
-        first, last = (np.searchsorted(keys, features, side) for side in ("left", "right"))
-        feature, place = unroll(last - first)
-        entry, cell = first[feature] + place, word[feature] * n_languages
-        sums = np.bincount(cell + language[entry], gain[entry], len(waiting) * n_languages)
-        n_known = np.bincount(word[last > first], minlength=len(waiting))
-        scores[waiting] = sums.reshape(-1, n_languages) / np.maximum(n_known, 1)[:, None]
-        waiting = waiting[n_known == 0]
-    return scores, waiting
-
-
-def _features(words: pa.Array, level: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word number and the hash of each feature that the words have at one level."""
-    if level == _WORD_LEVEL:
-        return np.arange(len(words)), string_hashes(words)
-    data, bounds = flat_bytes(pc.binary_join_element_wise("", words, "", " "))
-    letter_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-    first_letter = np.searchsorted(letter_starts, bounds)
-    word, place = unroll(np.maximum(np.diff(first_letter) - level + 1, 0))
-    letter = first_letter[word] + place
-    return word, span_hashes(data, letter_starts[letter], letter_starts[letter + level])
+def _ngrams(words: DataFrame, levels: range | list[int]) -> DataFrame:
+    """A row per `level` and n-gram of each `word` between spaces, with the n-gram as `feature`."""
+    letters, level = F.col("letters"), F.col("level")
+    return (
+        words.withColumn("letters", F.split(F.concat(F.lit(" "), "word", F.lit(" ")), ""))
+        .withColumn("level", F.explode(F.lit(list(levels)).cast("array<int>")))
+        .where(F.size(letters) >= level)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size(letters) - level + 1)))
+        .withColumn("feature", F.concat_ws("", F.slice(letters, F.col("start"), level)))
+    )
