@@ -221,6 +221,24 @@ def file_records(file: dict) -> list[tuple] | None:
     return rows
 
 
+def column_profile(content: bytes | None, separator: str) -> list[tuple]:
+    """A file's rows of (position, status, name, missing, numbers, texts, mean, type)."""
+    encoding, records = open_csv(content, separator)
+    if not records or len(records[0]) == 1:
+        status = "one_column" if records else "empty" if encoding else "undecodable"
+        return [(0, status, *[None] * 6)]
+    header, rows = records[0], []
+    body = [fields + [""] * len(header) for fields in records[1:] if len(fields) <= len(header)]
+    for at, name in enumerate(header):
+        filled = [fields[at] for fields in body if fields[at]]
+        numeric = [field for field in filled if number(field) is not None]
+        kind = "decimal" if set(".eE") & set("".join(numeric)) else "integer" if numeric else None
+        mean = math.fsum(map(number, numeric)) / len(numeric) if numeric else None
+        counts = len(body) - len(filled), len(numeric), len(filled) - len(numeric)
+        rows.append((at + 1, "ok", name or None, *counts, mean, "text" if counts[2] else kind))
+    return rows
+
+
 def deliveries(folder: str, dataset: str) -> list[dict]:
     return [file for file in table_rows(folder, "csv_files") if file["dataset"] == dataset]
 

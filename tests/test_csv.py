@@ -110,9 +110,9 @@ def test_a_long_file_is_read_by_many_tasks_and_is_never_one_value(spark, tmp_pat
     expected = [(0, n, str(label), text) for n, (label, text) in enumerate(records, 1)]
     with in_ranges_of(spark, 2 * 2**20):
         lines = deliveries.read_deliveries(spark, str(tmp_path), "raw_reviews", first_id=0)
-        assert lines.select("range_start").distinct().count() >= 3
-        parts = file_parts.whole_record_parts(lines, ",")
-        assert parts.agg(F.max(F.length("content"))).first()[0] < len(content) / 4
+        assert lines.lines.select("range").distinct().count() >= 3
+        parts = file_parts.whole_record_parts(lines, ",", ["UTF-8"])
+        assert parts.agg(F.max(F.length(F.concat_ws("", "_records")))).first()[0] < len(content) / 4
         for route in (lines, deliveries_of(spark, [content])):
             found = deliveries.accepted(datasets.parse_raw_reviews(route))
             assert sorted(rows_of(found)) == expected
@@ -129,6 +129,8 @@ def test_plain_files_and_deliveries_give_the_same_records_and_reports(spark, tmp
         b"stars,text\n" + b"1,fine\n" * 30,
         b"label,text\n",
         b"\r\n\n",
+        b"",
+        "".encode("utf-8-sig"),
     ]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content)
@@ -211,3 +213,17 @@ def test_features_are_whatever_else_a_header_names(spark):
     assert_same_rows(deliveries.rejected(own).select("file_id", "reason"), reasons)
     chosen = deliveries.accepted(deliveries.parse_features(delivered, "y", ["pH"]))
     assert_same_rows(chosen.select("file_id", "features"), [(0, [2]), (0, [None]), (1, [2])])
+
+
+def test_columns_that_share_a_name_are_all_features(spark):
+    contents = [b"a,a,y\n1,2,3", b"y,b,a,b\n4,1,2,3", b"a,y,y\n1,2,3", b",,y\n1,2,3"]
+    delivered = deliveries_of(spark, contents)
+    expected = [
+        (0, 1, ["a", "a"], [1, 2], 3),
+        (1, 1, ["a", "b", "b"], [2, 1, 3], 4),
+        (2, 1, ["a", "y"], [1, 3], 2),
+        (3, 1, ["", ""], [1, 2], 3),
+    ]
+    assert_same_rows(deliveries.accepted(deliveries.parse_features(delivered, "y")), expected)
+    chosen = deliveries.accepted(deliveries.parse_features(delivered, "y", ["b"]))
+    assert_same_rows(chosen, [(1, 1, ["b", "b"], [1, 3], 4)])

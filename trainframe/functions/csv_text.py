@@ -30,13 +30,6 @@ def records(text: Column, separator: str) -> Column:
     return F.regexp_extract_all(text, F.lit(record), 0)
 
 
-def ends_quoted(line: Column, separator: str) -> Column:
-    """Whether a line that begins a record ends inside a quoted field."""
-    ends = rf"{re.escape(separator)}\r"
-    closed_field = rf'(?:{_QUOTED}|(?!"))[^{ends}]*+[{ends}]'
-    return line.contains('"') & line.rlike(rf'\A(?:{closed_field})*+"(?:[^"]++|"")*+\z')
-
-
 def fields(record: Column, separator: str) -> Column:
     """The fields of a record, still in their quotes."""
     led_field = F.lit(f"{re.escape(separator)}({_field(separator)})")

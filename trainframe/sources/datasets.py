@@ -14,22 +14,22 @@ REVIEW_ALIASES = {
 }
 
 
-def parse_flowers(files: DataFrame) -> DataFrame:
+def parse_flowers(files: deliveries.Files) -> DataFrame:
     """Commas and no header: four measurements, then the species."""
     return deliveries.parse_named(files, (*FLOWER_FEATURES, "species"), numbers=FLOWER_FEATURES)
 
 
-def parse_wines(files: DataFrame) -> DataFrame:
+def parse_wines(files: deliveries.Files) -> DataFrame:
     """Semicolons, and a header with the eleven features and the quality in any order."""
     return deliveries.parse_by_header(files, WINE_COLUMNS, numbers=WINE_COLUMNS, separator=";")
 
 
-def parse_raw_reviews(files: DataFrame) -> DataFrame:
+def parse_raw_reviews(files: deliveries.Files) -> DataFrame:
     """A header of any names: the label comes first and the text second."""
     return deliveries.parse_by_position(files, ("label", "review"))
 
 
-def parse_labelled_reviews(files: DataFrame) -> DataFrame:
+def parse_labelled_reviews(files: deliveries.Files) -> DataFrame:
     """UTF-8 or GBK, with the label and the text under any of their aliases."""
     parsed = deliveries.parse_by_alias(files, REVIEW_ALIASES)
     return parsed.withColumn("review", parsed["text"]).drop("text")

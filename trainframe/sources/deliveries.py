@@ -17,24 +17,25 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainframe.functions import csv_text
-from trainframe.operators.distribution import SizedTable, lookup, use_all_cores
-from trainframe.sources.file_parts import FILE_COLUMNS, read_lines, whole_record_parts
+from trainframe.operators.distribution import use_all_cores
+from trainframe.sources.file_parts import FILE_COLUMNS, PlainFiles, read_lines, whole_record_parts
+from trainframe.sources.record_bounds import decoded
 from trainframe.sources.tables import SCHEMAS
-from trainframe.workspace import store, write_table
+from trainframe.workspace import write_table
 
 RECORD_KEY = ("file_id", "record_no")
 REJECTS_SCHEMA = "file_id bigint, file_name string, record_no bigint, reason string"
 
+Files = DataFrame | PlainFiles
+
 _OUTCOME = (*FILE_COLUMNS, "record_no", "reason")
 
 
-def read_deliveries(
-    spark: SparkSession, location: str, dataset: str, first_id: int = 1
-) -> DataFrame:
+def read_deliveries(spark: SparkSession, location: str, dataset: str, first_id: int = 1) -> Files:
     """Load the files at `location` for the readers here; a missing location is an error.
 
     A location ending in '.parquet' is a table of deliveries, of which those of `dataset` are taken.
@@ -53,7 +54,7 @@ def of_dataset(table: DataFrame, dataset: str) -> DataFrame:
 
 
 def parse_named(
-    files: DataFrame, names: Sequence[str], numbers: Sequence[str] = (), separator: str = ","
+    files: Files, names: Sequence[str], numbers: Sequence[str] = (), separator: str = ","
 ) -> DataFrame:
     """Parse UTF-8 files without a header into `names`, of which `numbers` are floats."""
     positions = {name: F.lit(position) for position, name in enumerate(names)}
@@ -61,7 +62,7 @@ def parse_named(
 
 
 def parse_by_header(
-    files: DataFrame, names: Sequence[str], numbers: Sequence[str] = (), separator: str = ","
+    files: Files, names: Sequence[str], numbers: Sequence[str] = (), separator: str = ","
 ) -> DataFrame:
     """Parse UTF-8 files whose header holds exactly `names`, in any order."""
     positions = {name: _position(F.lit(name)) for name in names}
@@ -70,22 +71,33 @@ def parse_by_header(
 
 
 def parse_features(
-    files: DataFrame, target: str, features: Sequence[str] | None = None, separator: str = ","
+    files: Files, target: str, features: Sequence[str] | None = None, separator: str = ","
 ) -> DataFrame:
     """Parse UTF-8 files into the float `target`, a list of `features` and their sorted `names`.
 
-    Without given `features`, they are all the other columns of each file's own header.
+    Without given `features`, they are all the other columns of each file's own header. Columns
+    that share a name are all features, in the order of the header. Of several that are named like
+    the target, the first is the target.
     """
     header = F.transform("_header", lambda name: F.coalesce(name, F.lit("")))
-    wanted = header if features is None else F.lit(list(features)).cast("array<string>")
-    names = F.sort_array(F.array_except(wanted, F.array(F.lit(target))))
-    places = F.transform(F.array_prepend(names, target), lambda n: F.array_position(header, n) - 1)
-    opened = _open(files, separator).withColumns({"names": names, "_at": places.cast("array<int>")})
+    wanted = F.lit(list(features or ())).cast("array<string>")
+    columns = F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    chosen = F.filter(columns, lambda column: column["at"] != F.col("_aim"))
+    if features is not None:
+        chosen = F.filter(chosen, lambda column: F.array_contains(wanted, column["name"]))
+    opened = (
+        _open(files, separator)
+        .withColumn("_aim", (F.array_position(header, target) - 1).cast("int"))
+        .withColumn("_chosen", F.sort_array(chosen))
+        .withColumn("names", F.col("_chosen.name"))
+    )
+    lacks_one = F.size(F.array_except(wanted, header)) > 0
     faults = [
-        F.when(F.col("_at")[0] < 0, "no_target_column"),
-        F.when((F.size("names") == 0) | F.array_contains("_at", -1), "no_feature_column"),
+        F.when(F.col("_aim") < 0, "no_target_column"),
+        F.when((F.size("names") == 0) | lacks_one, "no_feature_column"),
     ]
-    return _each_record(opened, separator, faults, F.col("_at")).select(
+    places = F.array_prepend("_chosen.at", F.col("_aim"))
+    return _each_record(opened, separator, faults, places).select(
         *_OUTCOME,
         "names",
         F.slice("_floats", 2, F.size("names")).alias("features"),
@@ -93,7 +105,17 @@ def parse_features(
     )
 
 
-def parse_by_position(files: DataFrame, names: Sequence[str], separator: str = ",") -> DataFrame:
+def parse_fields(files: Files, separator: str = ",") -> DataFrame:
+    """Parse UTF-8 files into their header's `names` and each record's `fields`, still in quotes.
+
+    A header of one column, which mostly means another separator, rejects its file.
+    """
+    fault, no_numbers = F.when(F.size("_header") == 1, "one_column"), F.array().cast("array<int>")
+    records = _each_record(_open(files, separator), separator, [fault], no_numbers)
+    return records.select(*_OUTCOME, "_header", "_fields").toDF(*_OUTCOME, "names", "fields")
+
+
+def parse_by_position(files: Files, names: Sequence[str], separator: str = ",") -> DataFrame:
     """Parse the first columns of UTF-8 files as `names`, whatever their header calls them."""
     positions = {name: F.lit(position) for position, name in enumerate(names)}
     fault = F.when(F.size("_header") < len(names), "too_few_columns")
@@ -101,7 +123,7 @@ def parse_by_position(files: DataFrame, names: Sequence[str], separator: str = "
 
 
 def parse_by_alias(
-    files: DataFrame,
+    files: Files,
     aliases: Mapping[str, Sequence[str]],
     fallback: str = "GBK",
     separator: str = ",",
@@ -113,7 +135,7 @@ def parse_by_alias(
 
 
 def check_by_alias(
-    files: DataFrame,
+    files: Files,
     aliases: Mapping[str, Sequence[str]],
     fallback: str = "GBK",
     separator: str = ",",
@@ -157,63 +179,28 @@ def land(parsed: DataFrame, output: str) -> DataFrame:
     return accepted(stored)
 
 
-def _open(files: DataFrame, separator: str, fallback: str | None = None) -> DataFrame:
+def _open(files: Files, separator: str, fallback: str | None = None) -> DataFrame:
     """One row per part of a file, with its `_records` and the number of those `_before` it.
 
-    A delivery is a single part. `encoding` and `_header` are the file's, and null if it is
-    undecodable; a file without records has no header either.
+    A delivery is a single part. `encoding`, `_header` and `_total` are the file's. The first two
+    are null if it is undecodable; a file without records has no header either.
     """
-    if "line" in files.columns:
-        return _open_parts(whole_record_parts(files, separator), separator, fallback)
+    if isinstance(files, PlainFiles):
+        parts = whole_record_parts(files, separator, ["UTF-8", fallback] if fallback else ["UTF-8"])
+        return parts.withColumn("_header", _header_fields(F.col("_first"), separator))
     files = files.withColumn("content", F.coalesce("content", F.lit(b"")))
-    texts = _decode(files.withColumn("_is_utf8", _is_utf8()), fallback)
+    texts = _decode(files, fallback)
     records = csv_text.records(F.regexp_replace("_text", r"\A\x{FEFF}", ""), separator)
     return (
         texts.select(*FILE_COLUMNS, "encoding", records.alias("_records"))
-        .withColumn("_before", F.lit(0).cast("long"))
+        .withColumns({"_before": F.lit(0).cast("long"), "_total": F.size("_records")})
         .withColumn("_header", _header_fields(F.get("_records", 0), separator))
     )
 
 
-def _open_parts(parts: DataFrame, separator: str, fallback: str | None) -> DataFrame:
-    """Only a few numbers per part meet in a file's task. Spark's reader has dropped any BOM."""
-    parts = store(parts.withColumn("_valid", _is_utf8()), "csv-parts")
-    verdicts = parts.groupBy("file_id").agg(F.bool_and("_valid").alias("_is_utf8"))
-    judged = lookup(parts, SizedTable.materialize(verdicts), "file_id", ["part_no"])
-    cut = (
-        _decode(judged, fallback)
-        .withColumn("_records", csv_text.records(F.col("_text"), separator))
-        .select(*FILE_COLUMNS, "part_no", "encoding", "_records")
-        .withColumns({"_count": F.array_size("_records"), "_first": F.get("_records", 0)})
-    )
-    cut = store(cut, "csv-records").withColumn("_part", F.struct("file_id", "part_no"))
-
-    earlier = Window.partitionBy("file_id").orderBy("part_no")
-    before = F.sum("_count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    offsets = SizedTable.materialize(cut.select("_part", F.zeroifnull(before).alias("_before")))
-    filled = F.when(F.col("_count") > 0, F.col("part_no"))
-    decodable = F.count("encoding") == F.count("*")
-    files = cut.groupBy("file_id").agg(
-        F.when(decodable, F.min("encoding")).alias("encoding"),
-        F.when(decodable, F.min_by("_first", filled)).alias("_first"),
-        F.zeroifnull(F.min(filled)).alias("_lead"),
-    )
-    numbered = lookup(cut.drop("encoding", "_first"), offsets, "_part", ["part_no"])
-    return (
-        lookup(numbered, SizedTable.materialize(files), "file_id", ["part_no"])
-        .where((F.col("_count") > 0) | (F.col("part_no") == F.col("_lead")))
-        .withColumn("_header", _header_fields(F.col("_first"), separator))
-        .select(*FILE_COLUMNS, "encoding", "_records", "_before", "_header")
-    )
-
-
-def _is_utf8() -> Column:
-    return F.is_valid_utf8(F.col("content").cast("string"))
-
-
 def _decode(files: DataFrame, fallback: str | None) -> DataFrame:
-    """Add the `_text` of `content` and its `encoding`: UTF-8 if `_is_utf8`, else the fallback."""
-    is_utf8, other = F.col("_is_utf8"), F.lit(None)
+    """Add the `_text` of `content` and its `encoding`: UTF-8 if it is valid, else the fallback."""
+    is_utf8, other = F.is_valid_utf8(F.col("content").cast("string")), F.lit(None)
     if fallback:
         other = _try_decode(F.when(~is_utf8, F.col("content")), fallback)
     text = F.when(is_utf8, F.col("content").cast("string")).otherwise(F.col("_other"))
@@ -287,7 +274,7 @@ def _each_record(
     )
     body = F.slice("_records", F.col("_skipped") + 1, F.size("_records"))
     # A file's first part stands for a rejected or empty file with a null record.
-    is_filled = F.col("reason").isNull() & (F.size("_records") > F.col("_skipped"))
+    is_filled = F.col("reason").isNull() & (F.col("_total") > n_headers)
     each = F.when(is_filled, body).when(leads, F.array(F.lit(None).cast("string")))
     number = F.col("_before") + F.col("_skipped") + F.col("_index") + 1 - n_headers
     too_wide = F.when(F.size("_fields") > F.col("_width"), "too_many_fields")
@@ -301,18 +288,11 @@ def _each_record(
     )
 
 
-def _decoded(data: bytes | None, encoding: str) -> str | None:
-    try:
-        return None if data is None else data.decode(encoding)
-    except UnicodeDecodeError:
-        return None
-
-
 def _try_decode(data: Column, encoding: str) -> Column:
     """Decode a binary column. Pass null for what needs no decoding, to keep it in the JVM."""
 
     @F.arrow_udf("string")
     def decode(values: pa.Array) -> pa.Array:
-        return pa.array([_decoded(value, encoding) for value in values.to_pylist()], pa.string())
+        return pa.array([decoded(value, encoding) for value in values.to_pylist()], pa.string())
 
     return decode(data)

@@ -1,117 +1,245 @@
-"""Plain CSV files of any size, read in splittable ranges and cut into parts of whole records.
+"""Plain CSV files of any size, cut into parts of whole records where Spark reads them.
 
-A task that starts in the middle of a file cannot know whether it is inside a quoted field. So it
-glues its lines into blocks and follows the quotes of each block for both cases. A walk over these
-small summaries, one per block, then tells where each block's first new record begins.
+A task that starts in the middle of a file knows neither whether it is inside a quoted field, nor
+the file's encoding, nor how many records came before. A first scan therefore sums up each range of
+a file in one row. From those rows follows a table of record boundaries, with which a second scan
+cuts and decodes each range in place. Only the *seams*, the first record that ends in each range,
+are put together from bytes that the summaries kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.functions import csv_text
-from trainframe.operators.distribution import SizedTable, arrow_schema, lookup
-from trainframe.operators.ranking import number_rows
+from trainframe.operators.distribution import SizedTable, arrow_schema, lookup, small_table
+from trainframe.sources.record_bounds import (
+    BLOCK_BYTES,
+    Dialect,
+    Reading,
+    Summary,
+    runs_of,
+    true_readings,
+    whole_records,
+)
 from trainframe.workspace import store
 
 FILE_COLUMNS = ("file_id", "file_name", "modified_at")
 
-_BLOCK_BYTES = 2**20
-_BLOCKS = (
-    "file_id bigint, file_name string, modified_at timestamp, range_start bigint, line bigint, "
-    "content binary, head_bytes array<int>, ends_quoted array<boolean>"
+QUOTED_BYTES_SETTING = "spark.trainframe.maxQuotedBytes"
+DEFAULT_QUOTED_BYTES = 16 * 2**20
+
+_RANGE = "range struct<file_id: bigint, start: bigint>"
+_READING = "n_records bigint, head bigint, tail bigint, ends_quoted boolean"
+_SUMMARIES = (
+    f"{_RANGE}, n_bytes bigint, before_quote bigint, after_quote bigint, "
+    f"readings array<struct<{_READING}>>, encodings array<string>, edges binary"
 )
+_BOUNDARIES = f"{_RANGE}, n_bytes bigint, encoding string, _before bigint, {_READING}"
+_PARTS = "file_id bigint, _before bigint, _records array<string>"
 
 
-def read_lines(spark: SparkSession, location: str, first_id: int = 1) -> DataFrame:
-    """The lines of a file, or of a folder or pattern of them, numbered in path order.
+@dataclass(frozen=True)
+class PlainFiles:
+    """The `listing` of some files, empty ones included, and their `lines`, not yet read.
 
-    (`range_start`, `line`) orders a file's lines. Spark lists no file of zero bytes.
+    A line has its `range`, a `line` number that rises within the range, and its `content`.
     """
+
+    listing: SizedTable
+    lines: DataFrame
+
+
+def read_lines(spark: SparkSession, location: str, first_id: int = 1) -> PlainFiles:
+    """A file, or a folder or pattern of them, numbered in path order from `first_id`."""
+    text = _with_fixed_ranges(spark).read.text(location, lineSep="\n", recursiveFileLookup=True)
+    # A scan skips files of zero bytes, and spells a path without a host with a single slash.
+    names = sorted(re.sub("^([^/]*:)///", r"\1/", name) for name in text.inputFiles())
+    names = small_table(spark, enumerate(names, first_id), "file_id bigint, file_name string")
     path = F.col("_metadata.file_path").alias("file_name")
-    listed = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
-    listed = listed.select(path, F.col("modificationTime").alias("modified_at"))
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).select(
+    times = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    times = times.select(path, F.col("modificationTime").alias("modified_at"))
+    listing = SizedTable.materialize(names.join(times.hint("merge"), "file_name", "left"))
+
+    lines = text.select(
         path,
-        F.col("_metadata.file_block_start").alias("range_start"),
+        F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").cast("binary").alias("content"),
     )
-    files = number_rows(listed, ["file_name"], "file_id", first_id)
-    numbered = lookup(lines, files, "file_name", ["range_start"], "inner")
-    # Only the join that a very long list of files takes can disturb the order.
-    return numbered if files.is_small else numbered.sortWithinPartitions("line")
-
-
-def whole_record_parts(lines: DataFrame, separator: str) -> DataFrame:
-    """From `read_lines`, each file's `content` in consecutive parts with a `part_no` from 0."""
-    text = F.decode("content", "ISO-8859-1")
-    marked = lines.select(
-        *FILE_COLUMNS,
-        "range_start",
-        "line",
-        "content",
-        csv_text.ends_quoted(text, separator).alias("from_outside"),
-        csv_text.ends_quoted(F.concat(F.lit('"'), text), separator).alias("from_inside"),
+    # The union hands the lines over to the caller's session.
+    lines = small_table(spark, [], lines.schema.toDDL()).limit(0).union(lines)
+    numbered = lookup(lines, listing, "file_name", ["start"])
+    file_range = F.struct("file_id", "start").alias("range")
+    return PlainFiles(listing, numbered.select(file_range, "line", "content"))
+
+
+def whole_record_parts(files: PlainFiles, separator: str, encodings: Sequence[str]) -> DataFrame:
+    """A row per part of a file, with its decoded `_records` and the number of those `_before` it.
+
+    A part holds about a megabyte or a single record. It comes with its file's `_first` record,
+    `_total` of records and `encoding`: the first of `encodings` in which all of the file is valid.
+    A file without an encoding or without records has one part, and that is empty.
+
+    A quote that is never closed, or not within the bytes that `QUOTED_BYTES_SETTING` allows, is a
+    plain character. The files must stay as they are until the parts have been read.
+    """
+    if len(separator.encode()) != 1:
+        raise ValueError(f"plain files need one ASCII character as separator, not {separator!r}")
+    limit = files.lines.sparkSession.conf.get(QUOTED_BYTES_SETTING, str(DEFAULT_QUOTED_BYTES))
+    dialect = Dialect(separator, encodings, int(limit))
+    summaries = store(_summaries(files, dialect), "csv-summaries")
+    boundaries = SizedTable.materialize(_boundaries(summaries, dialect))
+    seams = _seams(summaries, boundaries)
+
+    is_decodable = F.col("encoding").isNotNull()
+    totals = boundaries.frame.groupBy("range.file_id", "encoding").agg(
+        F.sum(F.when(is_decodable, F.col("n_records")).otherwise(0)).alias("_total")
+    )
+    firsts = seams.where(F.col("_before") == 0).select("file_id", F.col("record").alias("_first"))
+    encoding = F.when(F.col("_total").isNull(), encodings[0]).otherwise(F.col("encoding"))
+    facts = SizedTable.materialize(
+        files.listing.frame.join(totals.hint("merge"), "file_id", "left")
+        .join(firsts.hint("merge"), "file_id", "left")
+        .withColumns({"encoding": encoding, "_total": F.zeroifnull("_total")})
+    )
+    leading = facts.frame.withColumns(
+        {"_before": F.lit(0).cast("long"), "_records": F.array_compact(F.array("_first"))}
     )
-    schema = arrow_schema(_BLOCKS)
-    blocks = store(marked.mapInArrow(lambda batches: _glue(batches, schema), _BLOCKS), "csv-blocks")
-    blocks = blocks.withColumn("block", F.struct("file_id", "range_start", "line"))
-
-    summaries = blocks.select("file_id", "block", "head_bytes", "ends_quoted").groupBy("file_id")
-    columns = f"{blocks.select('block').schema.toDDL()}, part_no bigint, head int"
-    cuts = SizedTable.materialize(summaries.applyInArrow(_walk, columns))
-    content, part_no = F.col("content"), F.col("part_no")
-    head, rest = F.substr(content, F.lit(1), F.col("head")), F.substr(content, F.col("head") + 1)
-    halves = F.stack(F.lit(2), part_no - 1, head, part_no, rest).alias("part_no", "piece")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "piece")))["piece"]
-    # Casts between binary and string leave the bytes as they are, whatever their encoding.
-    joined = F.concat_ws("", in_order.cast("array<string>")).cast("binary")
+    later_seams = seams.where(F.col("_before") > 0).select("file_id", "_before", F.array("record"))
+    later = _inner_parts(files, boundaries, dialect).union(later_seams)
+    return lookup(later, facts, "file_id", ["_before"]).unionByName(leading)
+
+
+def _with_fixed_ranges(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans cut a file alike, however settings or executors change."""
+    fixed = spark.newSession()
+    for name, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
+        # Settings of the whole application are refused here, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            fixed.conf.set(name, value)
+    setting, cores = "spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism
+    fixed.conf.set(setting, spark.conf.get(setting, None) or cores)
+    return fixed
+
+
+def _summaries(files: PlainFiles, dialect: Dialect) -> DataFrame:
+    """The first scan: each range's `Summary`, merged from those of its blocks."""
+    schema = arrow_schema(_SUMMARIES)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, blocks in _ranges(batches):
+            summary = Summary.of(next(blocks), dialect, starts_file=row["range"]["start"] == 0)
+            for block in blocks:
+                summary = summary.followed_by(Summary.of(block, dialect), dialect)
+            yield pa.RecordBatch.from_pylist([row | summary._asdict()], schema)
+
+    return _in_order(files.lines, files.listing).mapInArrow(summarize, _SUMMARIES)
+
+
+def _boundaries(summaries: DataFrame, dialect: Dialect) -> DataFrame:
+    """Each range's true `Reading`. Only a few numbers per range meet in a file's task."""
+    schema = arrow_schema(_BOUNDARIES)
+
+    def settle(file: pa.Table) -> pa.Table:
+        rows = sorted(file.to_pylist(), key=lambda row: row["range"]["start"])
+        ranges, stretches = [row.pop("range") for row in rows], []
+        for row in rows:
+            stretches.append(Summary(**row | {"readings": [Reading(**r) for r in row["readings"]]}))
+        valid = (name for name in dialect.encodings if all(name in s.encodings for s in stretches))
+        encoding, readings = next(valid, None), true_readings(stretches, dialect)
+        befores = accumulate((reading.n_records for reading in readings), initial=0)
+        settled = [
+            dict(zip(schema.names, (place, stretch.n_bytes, encoding, before, *reading)))
+            for place, stretch, before, reading in zip(ranges, stretches, befores, readings)
+        ]
+        return pa.Table.from_pylist(settled, schema)
+
+    return summaries.drop("edges").groupBy("range.file_id").applyInArrow(settle, _BOUNDARIES)
+
+
+def _seams(summaries: DataFrame, boundaries: SizedTable) -> DataFrame:
+    """The first `record` that ends in each range, from its pieces in as many ranges as it spans."""
+
+    @F.arrow_udf("string")
+    def decode(records: pa.Array, encodings: pa.Array) -> pa.Array:
+        pairs = zip(records.to_pylist(), encodings.to_pylist())
+        texts = [b"".join(pieces).lstrip(b"\r\n").decode(encoding) for pieces, encoding in pairs]
+        return pa.array(texts, pa.string())
+
+    edges, has_end, goes_on = F.col("edges"), F.col("n_records") > 0, F.col("ends_quoted")
+    head = F.when(has_end | goes_on, F.substr(edges, F.lit(1), F.col("head")))
+    tail = F.when(has_end & goes_on, F.substr(edges, -F.col("tail")))
+    pieces = F.stack(F.lit(2), "_before", head, F.col("_before") + F.col("n_records"), tail)
+    in_order = F.sort_array(F.collect_list(F.struct("start", "piece")))["piece"]
     return (
-        lookup(blocks, cuts, "block", ["line"])
-        .select(*FILE_COLUMNS, "block", halves)
-        .where(F.length("piece") > 0)
-        .groupBy(*FILE_COLUMNS, "part_no")
-        .agg(joined.alias("content"))
+        lookup(summaries.select("range", "edges"), boundaries, "range", ["range"])
+        .select("range.*", "encoding", pieces.alias("_before", "piece"))
+        .dropna()
+        .groupBy("file_id", "_before", "encoding")
+        .agg(in_order.alias("pieces"))
+        .select("file_id", "_before", decode("pieces", "encoding").alias("record"))
     )
 
 
-def _glue(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Blocks of lines. Their lists have one entry for a start outside quotes and one for inside."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["content"]).to_numpy().astype(np.int64) + 1
-        keys = np.stack([batch["file_id"], batch["range_start"], np.cumsum(sizes) // _BLOCK_BYTES])
-        starts = np.flatnonzero(np.diff(keys, prepend=-1).any(axis=0)).tolist()
-        for start, end in pairwise([*starts, len(batch)]):
-            lines, before = batch[start:end], np.cumsum([0, *sizes[start:end]])
-            moves = list(zip(lines["from_outside"].to_pylist(), lines["from_inside"].to_pylist()))
-            walks = [
-                list(accumulate(moves, lambda quoted, move: move[quoted], initial=quoted))
-                for quoted in (False, True)
-            ]
-            block = lines[:1].to_pylist()[0] | {
-                "content": b"\n".join([*lines["content"].to_pylist(), b""]),
-                "head_bytes": [None if all(walk) else before[walk.index(False)] for walk in walks],
-                "ends_quoted": [walk[-1] for walk in walks],
-            }
-            yield pa.RecordBatch.from_pylist([block], schema)
-
-
-def _walk(blocks: pa.Table) -> pa.Table:
-    """For each block of a file, its part, and the bytes at its `head` that end the part before."""
-    place = blocks["block"].combine_chunks()
-    blocks = blocks.take(np.lexsort([place.field("line"), place.field("range_start")]))
-    quoted, part_no, parts, heads = False, -1, [], []
-    for head_bytes, ends in zip(*blocks.select(["head_bytes", "ends_quoted"]).to_pydict().values()):
-        part_no += head_bytes[quoted] is not None
-        parts.append(part_no)
-        heads.append(head_bytes[quoted] or 0)
-        quoted = ends[quoted]
-    return pa.table({"block": blocks["block"], "part_no": parts, "head": np.int32(heads)})
+def _inner_parts(files: PlainFiles, boundaries: SizedTable, dialect: Dialect) -> DataFrame:
+    """The second scan: the records between each range's seam and its last record end."""
+    schema = arrow_schema(_PARTS)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, blocks in _ranges(batches):
+            inner = _without_edges(blocks, row["n_bytes"], row["head"], row["tail"] - 1)
+            before = row["_before"] + 1
+            for records in whole_records(inner, dialect, row["encoding"]):
+                listed = pa.ListArray.from_arrays([0, len(records)], records)
+                yield pa.record_batch([[row["range"]["file_id"]], [before], listed], schema=schema)
+                before += len(records)
+
+    placed = lookup(files.lines, boundaries, "range", ["range"], "inner")
+    wanted = placed.where(F.col("encoding").isNotNull() & (F.col("n_records") > 1))
+    lines = _in_order(wanted.drop("n_records", "ends_quoted"), files.listing, boundaries)
+    return lines.mapInArrow(cut, _PARTS)
+
+
+def _in_order(lines: DataFrame, *joined: SizedTable) -> DataFrame:
+    """Only the join to a table that is too large to broadcast disturbs the order of the lines."""
+    if not all(table.is_small for table in joined):
+        lines = lines.sortWithinPartitions("range", "line")
+    return lines.drop("line")
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """For each range, the columns that its lines share, and the lines glued into blocks."""
+
+    def blocks() -> Iterator[tuple[dict, bytes]]:
+        for batch in batches:
+            file_id, start = batch["range"].flatten()
+            if file_id.null_count:
+                raise RuntimeError("a file was read that is not in the listing")
+            content, shared = batch["content"].cast(pa.binary()), batch.drop_columns("content")
+            sizes = pc.binary_length(content).to_numpy().astype(np.int64) + 1
+            for first, end in runs_of(file_id, start, np.cumsum(sizes) // BLOCK_BYTES):
+                glued = pc.binary_join(pa.ListArray.from_arrays([first, end], content), b"\n")
+                yield shared.slice(first, 1).to_pylist()[0], glued[0].as_py() + b"\n"
+
+    return ((row, map(itemgetter(1), own)) for row, own in groupby(blocks(), itemgetter(0)))
+
+
+def _without_edges(blocks: Iterable[bytes], n_bytes: int, head: int, tail: int) -> Iterator[bytes]:
+    seen = 0
+    for block in blocks:
+        yield block[max(0, head - seen) : max(0, n_bytes - tail - seen)]
+        seen += len(block)
+    if seen != n_bytes:
+        raise RuntimeError("a file changed between the two scans that read it")
