@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 from tests.helpers import NO_BROADCASTS
+from trainframe.operators import shards
 from trainframe.workspace import configured
 
 
@@ -76,3 +77,11 @@ def either_way(request, spark) -> Iterator[None]:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def tasks_per_pass(monkeypatch) -> list[int]:
+    """For each training pass over a few shards, how many tasks sent back a sum of their own."""
+    counts, add = [], shards.add_in_order
+    monkeypatch.setattr(shards, "add_in_order", lambda sums: counts.append(len(sums)) or add(sums))
+    return counts

@@ -107,8 +107,9 @@ def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkey
         if state.last_epoch < 2:
             return record(journal, state, attempt)
         # A torn file, made up to stand for a write that was cut off.
-        Path(journal.path, "epoch-000002").mkdir()
-        Path(journal.path, "epoch-000002", "part-0.parquet").write_bytes(b"PAR1")
+        torn = Path(journal.path, "epoch-000002-trained-000003")
+        torn.mkdir()
+        (torn / "part-0.parquet").write_bytes(b"PAR1")
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
@@ -131,6 +132,30 @@ def test_restart_ignores_a_half_written_epoch(spark, small_dir, tmp_path, monkey
     assert len(run("stopped", epochs=1)) == 1
 
 
+def test_an_epoch_takes_one_pass_and_none_is_repeated_after_a_stop(
+    spark, small_dir, tmp_path, monkeypatch, tasks_per_pass
+):
+    def run(name):
+        source, output = f"{small_dir}/csv_files.parquet", str(tmp_path / name)
+        jobs.train_sentiment(spark, source, output, tokenize, resume=True, epochs=3)
+        return EpochJournal(spark, output).history()
+
+    def stop_after_each_pass(journal, state, attempt, record=EpochJournal.record):
+        record(journal, state, attempt)
+        raise OSError("stopped")
+
+    undisturbed = run("undisturbed")
+    assert len(tasks_per_pass) == 4
+    monkeypatch.setattr(EpochJournal, "record", stop_after_each_pass)
+    for _ in range(4):
+        with pytest.raises(OSError, match="stopped"):
+            run("stopped")
+    resumed = run("stopped")
+    assert len(tasks_per_pass) == 8
+    assert_same_rows(resumed.select(HISTORY), undisturbed.select(HISTORY), 0)
+    assert_same_rows(resumed.select("epoch", "attempt"), [(1, 1), (2, 2), (3, 3)])
+
+
 def test_network_beats_the_commoner_label(spark, medium_dir, output):
     found = sentiment.review_cnn_fit(spark, medium_dir, output).toPandas()
     reviews = {review["review_id"]: review for review in table_rows(medium_dir, "reviews")}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.helpers import assert_same_rows, rows_of, table_rows
+from trainframe.plans import jobs
 from trainframe.plans.group_models import fit_group_models
 from trainframe.queries import files, flowers, wines
 from trainframe.sources.checkpoints import ModelStore
@@ -101,6 +102,14 @@ def test_wine_job_tests_its_best_epoch(spark, medium_dir, output):
     assert ModelStore(spark, f"{output}/model").restore("wine").epoch == best
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.flower_classification, jobs.wine_regression, jobs.own_columns_regression]
+)
+def test_several_tasks_share_every_epoch_of_a_job(spark, large_dir, output, tasks_per_pass, job):
+    job(spark, f"{large_dir}/csv_files.parquet", output, epochs=2)
+    assert len(tasks_per_pass) >= 3 and min(tasks_per_pass) >= 4
+
+
 def test_each_set_of_columns_gets_its_own_regressor(spark, medium_dir, output):
     found = files.wine_own_columns_job(spark, medium_dir, output).toPandas()
     headers = {

@@ -42,8 +42,7 @@ def test_one_shard_is_sequential_training(spark):
     assert (training.fit(table, ["id"], recipe, shards=1).state == alone.state).all()
 
 
-@pytest.mark.parametrize("max_solo_rows", [0, 10_000])
-def test_four_shards_are_averaged_after_every_epoch(spark, max_solo_rows):
+def test_four_shards_are_averaged_after_every_epoch(spark, tasks_per_pass):
     recipe, table = training.regressor_recipe(2, epochs=8, shards=4), examples(spark, 1000)
     dealt = table.where(F.col("split") == "train")
     dealt = dealt.withColumn("shard", F.pmod(draw(0, "shard", "id"), 4))
@@ -57,12 +56,16 @@ def test_four_shards_are_averaged_after_every_epoch(spark, max_solo_rows):
             loss += train_epoch(recipe.network, recipe.loss, 32, own, [lane])[0]
             average += own[:, 0].astype(float) * (len(rows) / 600)
         state, losses = average.astype("f"), [*losses, loss / 600]
-    run = training.fit(table, ["id"], recipe, max_solo_rows=max_solo_rows)
+    run = training.fit(table, ["id"], recipe)
     assert run.train_losses == losses and (run.state == state).all()
+    assert tasks_per_pass == [4] * 9
+    searched = training.start_runs({"train": 600, "val": 200}, [recipe] * 5)
+    training.train_settings(table, ["id"], searched)
+    assert all(run.train_losses == losses and (run.state == state).all() for run in searched)
 
 
 def test_a_pass_reads_only_the_splits_it_needs(spark):
-    run = Run.start(training.text_recipe(8, vocab_size=80, input_size=1.0), 60, 20, 2)
+    run = Run.start(training.text_recipe(8, vocab_size=80, input_size=1.0, epochs=1), 60, 20, 2)
     assert run.recipe.input_size == 1 and run.splits_due == {"train"}
     run.advance(np.ones(run.visit_size))
 
@@ -89,7 +92,7 @@ def test_many_shards_learn_and_give_the_same_bits_on_any_layout(spark):
 
 
 def test_losing_every_cached_shard_after_each_epoch_changes_nothing(spark):
-    recipe, table = training.regressor_recipe(2, epochs=3, stepwise=True), examples(spark, 1000)
+    recipe, table = training.regressor_recipe(2, epochs=3), examples(spark, 1000)
     runs = training.start_runs({"train": 600, "val": 200}, [recipe], shards=4)
     training.train(table, ["id"], runs, on_progress=lambda run: spark.catalog.clearCache())
     assert (runs[0].state == training.fit(table, ["id"], recipe, shards=4).state).all()
@@ -134,14 +137,15 @@ def test_training_refuses_unusable_examples(spark):
         training.kept_checkpoint(run, "hopeless")
 
 
-def test_a_large_group_is_trained_in_shards_like_a_table_of_its_own(spark, either_way):
-    mostly_hot = F.when(F.col("id") < 4000, "hot").otherwise("cold")
-    table = examples(spark, 4200).withColumn("group", mostly_hot)
+def test_groups_of_any_size_are_trained_like_tables_of_their_own(spark, either_way, tasks_per_pass):
+    mostly_hot = F.when(F.col("id") < 5000, "hot").when(F.col("id") < 6600, "warm")
+    table = examples(spark, 6800).withColumn("group", mostly_hot.otherwise("cold"))
     recipe = training.regressor_recipe(2, epochs=3)
     found = {row.group: row for row in fit_groups(table, ["id"], "group", recipe, 1000).collect()}
-    assert {name: row.n_test for name, row in found.items()} == {"hot": 800, "cold": 40}
-    assert {name: row.n_shards for name, row in found.items()} == {"hot": 2, "cold": 1}
+    sizes = {name: (row.n_test, row.n_shards) for name, row in found.items()}
+    assert sizes == {"hot": (1000, 2), "warm": (320, 2), "cold": (40, 1)}
     assert_same_rows(fit_groups(table, ["id"], "group", recipe, 32_768), found.values(), 0)
+    assert tasks_per_pass == [2] * 10
     for name, row in found.items():
         alone = training.fit(table.where(F.col("group") == name), ["id"], recipe)
         assert row.holdout_losses == alone.holdout_losses

@@ -56,8 +56,6 @@ class Recipe:
         dropout: the share of hidden dense units that each training example goes without.
         weight_decay: this multiple of every weight and bias is added to its gradient.
         input_size: the inputs' typical magnitude; the first layer starts that much smaller.
-        stepwise: finish each epoch before the next begins, so that the state can be saved there.
-            Otherwise one pass evaluates an epoch and trains the next. The numbers are the same.
         shards: how many copies train side by side; by default `shard_count` of the examples.
     """
 
@@ -73,7 +71,6 @@ class Recipe:
     patience: int = PATIENCE
     min_delta: float = MIN_DELTA
     input_size: float = 1.0
-    stepwise: bool = False
     shards: int | None = None
     seed: int = 0
 
@@ -165,8 +162,7 @@ class Run:
     @property
     def trains_next(self) -> bool:
         """Whether the next pass trains an epoch."""
-        waits = self.recipe.stepwise and len(self.candidates) > 0
-        return not waits and len(self.train_losses) < self.recipe.epochs
+        return len(self.train_losses) < self.recipe.epochs
 
     @property
     def splits_due(self) -> set[str]:

@@ -1,8 +1,9 @@
 """One model per group, for any number of groups of any size.
 
-The runs are rows of a table and never leave the executors. Every group is dealt into shards and
-trained exactly as a table of its own would be. Its size decides only where: the shards of a small
-group stay in one task from start to end, and all large groups advance together, epoch by epoch.
+Every group is dealt into shards and trained exactly as a table of its own would be. Its size
+decides only where. The shards of a small group stay in one task from start to end. Large groups
+advance together, epoch by epoch, as rows of a table. The few groups that make up much of the whole
+table have the cluster to themselves, however small that table is.
 """
 
 from __future__ import annotations
@@ -21,12 +22,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, finish, visit
-from trainframe.operators.distribution import SizedTable, arrow_schema, lookup, task_count
-from trainframe.operators.shards import MAX_SOLO_ROWS, add_in_tree, deal, pack, shard_count, unpack
+from trainframe.operators.distribution import (
+    SizedTable,
+    arrow_schema,
+    lookup,
+    small_table,
+    task_count,
+)
+from trainframe.operators.shards import (
+    MAX_SOLO_ROWS,
+    add_in_tree,
+    deal,
+    pack,
+    shard_count,
+    sharded,
+    unpack,
+)
+from trainframe.operators.training import advance
 from trainframe.workspace import cached, materialize, materialize_observing
 
 # How many runs a task holds in memory, to train them side by side.
 _RUNS_AT_ONCE = 128
+# At most three groups can each hold more than this share of the examples.
+_DOMINANT_SHARE = 0.25
 
 
 def fit_groups(
@@ -52,6 +70,7 @@ def fit_groups(
         sizes = zip(n_rows.to_pylist(), widths.to_pylist())
         return pa.array([recipe.shards or shard_count(*size) for size in sizes], pa.int32())
 
+    examples = examples.where(F.col(group).isNotNull())
     counted = examples.groupBy(group).agg(
         F.max(F.array_size("features")).alias("_inputs"),
         F.count_if(F.col("split") == "train").alias("_n_train"),
@@ -59,11 +78,15 @@ def fit_groups(
     )
     n_rows = F.col("_n_train") + F.col("_n_holdout")
     sizes = SizedTable.materialize(counted.withColumn("_shards", shard_counts(n_rows, "_inputs")))
-    sized, is_large = lookup(examples, sizes, group, key, "inner"), n_rows > max_solo_rows
-    solo, large = trainer.fit_solo(sized.where(~is_large)), sizes.frame.where(is_large)
-    if large.isEmpty():
-        return solo
-    return solo.unionByName(trainer.fit_sharded(sized.where(is_large), large))
+    sized, total = lookup(examples, sizes, group, key, "inner"), sizes.frame.agg(F.sum(n_rows))
+    dominates = (n_rows > (total.first()[0] or 0) * _DOMINANT_SHARE) & (F.col("_shards") > 1)
+    is_large = (n_rows > max_solo_rows) & ~dominates
+    fitted = [trainer.fit_solo(sized.where(~is_large & ~dominates))]
+    for name, *size in sizes.frame.where(dominates).collect():
+        fitted.append(trainer.fit_alone(examples.where(F.col(group) == name), name, *size))
+    if not (large := sizes.frame.where(is_large)).isEmpty():
+        fitted.append(trainer.fit_sharded(sized.where(is_large), large))
+    return reduce(DataFrame.unionByName, fitted)
 
 
 def _map_task(
@@ -149,6 +172,14 @@ class _GroupTrainer:
         shards = pack(together, self.key, *by).sortWithinPartitions(self.group, "shard")
         return _map_task(shards, fit, f"{self.group_schema}, {_TESTED}")
 
+    def fit_alone(self, examples: DataFrame, name: Any, width: int, *counts: int) -> DataFrame:
+        run = Run.start(self.recipe.with_inputs(width), *counts)
+        with sharded(examples, self.key, run.n_shards) as shards:
+            advance(shards, [run])
+            sums = shards.total(lambda some: _test_sums([(run, own) for own in some]), ["test"])
+        schema = f"{self.group_schema}, {_TESTED}"
+        return small_table(examples.sparkSession, [(name, *_tested(run, sums))], schema)
+
     def fit_sharded(self, examples: DataFrame, sizes: DataFrame) -> DataFrame:
         def start(batch: pa.RecordBatch) -> Iterator[tuple]:
             for name, width, *counts in zip(*batch.to_pydict().values()):

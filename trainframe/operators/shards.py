@@ -28,8 +28,8 @@ from trainframe.workspace import cached, materialize
 MAX_SHARD_BYTES = 8 * 2**20
 MAX_TASKS = 2**15
 
-# Up to this many examples, one task may run all shards of a small network from start to end. That
-# spares a Spark job per epoch and changes no number.
+# Where many models train at once, one of at most this many examples may stay in a task of its own
+# from start to end. That changes no number.
 MAX_SOLO_ROWS = 2**15
 
 _ROWS_OF_LONE_SHARD = 1200

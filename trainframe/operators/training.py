@@ -8,7 +8,7 @@ spend nearly all its time on scheduling.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain
+from itertools import chain, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run, Shard, finish, visi
 from trainframe.operators.distribution import arrow_schema
 from trainframe.operators.shards import (
     MAX_SOLO_ROWS,
+    Shards,
     deal,
     pack,
     shard_count,
@@ -28,9 +29,13 @@ from trainframe.operators.shards import (
     shards_per_task,
     unpack,
 )
-from trainframe.operators.splits import split_sizes
+from trainframe.operators.splits import SPLITS, split_sizes
 from trainframe.sources.checkpoints import Checkpoint
 
+View = Callable[[Shard], Shard]
+
+# A view may copy its shard, so a task works on only this many pairs of run and shard at a time.
+_VISITS_AT_ONCE = 32
 _GRADIENT_BLOCK_ROWS = 2048
 
 
@@ -55,7 +60,7 @@ def text_recipe(length: int, vocab_size: int, classes: int = 2, **settings) -> R
     `input_size` is therefore an eighth of the vocabulary; 1 gives the usual starting weights.
     """
     defaults = {"learning_rate": 0.001, "batch_size": 32, "epochs": 10}
-    defaults |= {"input_size": max(1.0, vocab_size / 8), "stepwise": True}
+    defaults |= {"input_size": max(1.0, vocab_size / 8)}
     return Recipe(ConvNetwork(length, classes), "classify", keep="accuracy", **defaults | settings)
 
 
@@ -76,35 +81,44 @@ def train(
     key: Sequence[str],
     runs: Sequence[Run],
     on_progress: Callable[[Run], None] | None = None,
-    max_solo_rows: int = MAX_SOLO_ROWS,
+    views: Sequence[View] = (),
+) -> None:
+    """Deal the examples into shards and `advance` the runs on them, at any size of table."""
+    if not all(run.is_over for run in runs):
+        with sharded(_used(examples, runs), key, runs[0].n_shards) as shards:
+            advance(shards, runs, on_progress, views)
+
+
+def advance(
+    shards: Shards,
+    runs: Sequence[Run],
+    on_progress: Callable[[Run], None] | None = None,
+    views: Sequence[View] = (),
 ) -> None:
-    """Advance the runs until all are over. They share every pass over the examples.
+    """Pass over the shards until all runs are over. A pass evaluates an epoch and trains the next.
 
-    `on_progress` is called whenever a run has finished an epoch. Without it, a run on at most
-    `max_solo_rows` examples stays in one task, with the same shards and the same numbers.
+    `on_progress` is called for each run after each of its passes. With `views`, each run sees
+    the shards through its own.
     """
-    going = [run for run in runs if not run.is_over]
-    if not going:
-        return
-    used = examples.where(F.col("split").isin("train", *{run.recipe.holdout for run in runs}))
-    count, n_rows = going[0].n_shards, going[0].n_train + going[0].n_holdout
-    fits_one_task = n_rows <= max_solo_rows and count <= going[0].recipe.network.max_lanes
-    if fits_one_task and shards_per_task(count) == 1 and not on_progress:
-        return _train_solo(used, key, going)
-    with sharded(used, key, count) as shards:
-        while going:
-            total = shards.total(_visit_all(going), set().union(*[r.splits_due for r in going]))
-            ends = np.cumsum([run.visit_size for run in going])
-            for run, own in zip(going, np.split(total, ends)):
-                finished = run.last_epoch
-                run.advance(own)
-                if on_progress and run.last_epoch > finished:
-                    on_progress(run)
-            going = [run for run in going if not run.is_over]
-
-
-def _train_solo(examples: DataFrame, key: Sequence[str], runs: Sequence[Run]) -> None:
-    """Give each run a task of its own with a copy of all shards."""
+    paired = list(zip_longest(runs, views))
+    while going := [(run, view) for run, view in paired if not run.is_over]:
+        due = SPLITS if views else set().union(*[run.splits_due for run, _ in going])
+        total = shards.total(_visit_all(going), due)
+        ends = np.cumsum([run.visit_size for run, _ in going])
+        for (run, _), own in zip(going, np.split(total, ends)):
+            run.advance(own)
+            if on_progress:
+                on_progress(run)
+
+
+def train_settings(examples: DataFrame, key: Sequence[str], runs: Sequence[Run]) -> None:
+    """`train` the runs of a search, with the same shards and the same numbers.
+
+    A small table has fewer shards than the search has settings. There, each setting gets a task.
+    """
+    count, n_rows = runs[0].n_shards, runs[0].n_train + runs[0].n_holdout
+    if n_rows > MAX_SOLO_ROWS or count >= len(runs) or shards_per_task(count) > 1:
+        return train(examples, key, runs)
     columns = f"place int, {RUN_SCHEMA}"
     schema = arrow_schema(columns)
 
@@ -114,16 +128,22 @@ def _train_solo(examples: DataFrame, key: Sequence[str], runs: Sequence[Run]) ->
             finish([(runs[place], sorted(chain.from_iterable(map(unpack, batches))))])
             yield pa.RecordBatch.from_pylist([{"place": place} | runs[place].to_row()], schema)
 
-    copies = examples.withColumn("place", F.explode(F.lit(list(range(len(runs))))))
+    copies = _used(examples, runs).withColumn("place", F.explode(F.lit(list(range(len(runs))))))
     dealt = deal(copies, key, runs[0].n_shards, "place").repartitionById(len(runs), "place")
     for row in pack(dealt, key, "place").mapInArrow(per_task, columns).toArrow().to_pylist():
         run = runs[row.pop("place")]
         vars(run).update(vars(Run.from_row(run.recipe, row)))
 
 
-def _visit_all(runs: Sequence[Run]) -> Callable[[list[Shard]], list[np.ndarray]]:
+def _used(examples: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    return examples.where(F.col("split").isin("train", *{run.recipe.holdout for run in runs}))
+
+
+def _visit_all(runs: list[tuple[Run, View | None]]) -> Callable[[list[Shard]], list[np.ndarray]]:
     def work(shards: list[Shard]) -> list[np.ndarray]:
-        vectors = iter(visit([(run, shard) for shard in shards for run in runs]))
+        pairs = ((run, view(shard) if view else shard) for shard in shards for run, view in runs)
+        stacks = iter(lambda: list(islice(pairs, _VISITS_AT_ONCE)), [])
+        vectors = chain.from_iterable(map(visit, stacks))
         return [np.concatenate([next(vectors) for _ in runs]) for _ in shards]
 
     return work
@@ -135,11 +155,10 @@ def fit(
     recipe: Recipe,
     shards: int | None = None,
     sizes: Mapping[str, int] | None = None,
-    max_solo_rows: int = MAX_SOLO_ROWS,
 ) -> Run:
     """Train one network from random weights. The split `sizes` are counted unless given."""
     runs = start_runs(sizes or split_sizes(examples), [recipe], shards)
-    train(examples, key, runs, max_solo_rows=max_solo_rows)
+    train(examples, key, runs)
     return runs[0]
 
 

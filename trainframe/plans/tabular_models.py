@@ -21,7 +21,7 @@ from trainframe.operators.training import (
     kept_checkpoint,
     regressor_recipe,
     start_runs,
-    train,
+    train_settings,
 )
 from trainframe.plans.tabular_data import TabularDataset
 from trainframe.sources.checkpoints import ModelStore
@@ -104,7 +104,7 @@ def search_regressor_settings(
         for width, share, rate in grid
     ]
     runs = start_runs(dataset.sizes, recipes)
-    train(examples, dataset.key, runs)
+    train_settings(examples, dataset.key, runs)
     curves = [(*point, *row) for point, run in zip(grid, runs) for row in _loss_curves(run)]
     write_table(small_table(spark, curves, f"{_SETTINGS}, {_LOSS_CURVES}"), f"{output}/curves")
 

@@ -38,7 +38,7 @@ def train_text_classifier(
     """Write the dataset, train on it, and keep the most accurate epoch as `model`.
 
     Every epoch's state and history row go to the journal `epochs`. With `resume`, a run that has
-    finished an epoch under `output` goes on from there with its stored dataset, and ends with the
+    trained an epoch under `output` goes on from there with its stored dataset, and ends with the
     same numbers as if it had never stopped; `divided_rows` is then not called. `settings` are
     those of `text_recipe`. It is an error if no epoch gets an example right.
     """
@@ -65,12 +65,15 @@ def train_text_classifier(
     else:
         (run,), attempts = start_runs(split_sizes(examples), [recipe]), 0
 
-    def save_epoch(run: Run) -> None:
-        if run.best_epoch == run.last_epoch:
+    published = {None, run.best_epoch}
+
+    def save_pass(run: Run) -> None:
+        if run.best_epoch not in published:
             publish(run)
+            published.add(run.best_epoch)
         journal.record(run, attempts + 1)
 
-    train(examples, key, [run], save_epoch)
+    train(examples, key, [run], save_pass)
     if run.best_epoch is None:
         raise RuntimeError("validation accuracy stayed at 0, so no checkpoint was saved")
     return dataset
@@ -87,6 +90,11 @@ def classify_texts(
 ) -> DataFrame:
     """Replace `tokens` by the network's `logits` and the `predicted` class."""
     encoded = encode_sequences(texts, key, vocabulary, checkpoint.n_inputs)
+    return classify_sequences(encoded, checkpoint)
+
+
+def classify_sequences(encoded: DataFrame, checkpoint: Checkpoint) -> DataFrame:
+    """The same for texts that are already encoded as `indexes`."""
     scored = score_classifier(encoded, F.col("indexes"), checkpoint).drop("indexes", "n_tokens")
     return scored.withColumn("predicted", predict_class(F.col("logits")).cast("long"))
 

@@ -13,7 +13,7 @@ from trainframe.operators.splits import sample_exact, split_stratified_three_way
 from trainframe.operators.tokenizers import word_segmenter
 from trainframe.operators.vocabulary import encode_sequences
 from trainframe.plans import text_models
-from trainframe.plans.text_data import tokenized
+from trainframe.plans.text_data import text_examples, tokenized
 from trainframe.queries.texts import KEY
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
 from trainframe.sources.tables import SCHEMAS
@@ -32,12 +32,14 @@ def review_cnn_fit(spark: SparkSession, sf_dir: str, output: str | None = None)
     reviews = reviews.select(*KEY, sentiment_label(F.col("label")).alias("label"), "review")
     segmenter = word_segmenter(lexicon)
     divided = split_stratified_three_way(reviews, KEY, "label")
-    text_models.train_text_classifier(
+    dataset = text_models.train_text_classifier(
         spark, lambda: divided, KEY, "review", segmenter, "review", output
     )
-    model = text_models.restore_text_classifier(ModelStore(spark, f"{output}/model"), "review")
-    texts = tokenized(divided, KEY, "review", segmenter)
-    predicted = text_models.classify_texts(texts, KEY, *model)
+    store = ModelStore(spark, f"{output}/model")
+    kept, vocabulary = text_models.restore_text_classifier(store, "review")
+    set_aside = divided.where(F.col("split").isNull())
+    rest, _ = text_examples(set_aside, KEY, "review", segmenter, vocabulary, kept.n_inputs)
+    predicted = text_models.classify_sequences(dataset.examples.unionByName(rest), kept)
     return predicted.select(*KEY, "label", "split", "predicted")
 
 

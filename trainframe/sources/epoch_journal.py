@@ -1,10 +1,11 @@
-"""The state of a training run after every epoch, from which a stopped run goes on."""
+"""The state of a training run after every pass, from which a stopped run goes on."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trainframe.kernels.runs import RUN_SCHEMA, Recipe, Run
 from trainframe.operators.distribution import small_table
@@ -14,13 +15,14 @@ _HISTORY = (
     "epoch int, attempt int, n_train bigint, n_val bigint, "
     "train_loss double, val_loss double, val_accuracy double, saved boolean"
 )
-_SCHEMA = f"{_HISTORY}, recipe string, state struct<{RUN_SCHEMA}>"
+_SCHEMA = f"{_HISTORY}, n_trained int, recipe string, state struct<{RUN_SCHEMA}>"
 
 
 class EpochJournal:
-    """One folder per epoch, whose single row is both its line of history and the whole state.
+    """One folder per pass, whose single row is both a line of history and the whole state.
 
-    The two cannot disagree, and a folder without its success marker counts for neither.
+    The line is that of the last evaluated epoch. The state is mostly one epoch ahead of it, and a
+    restart begins by evaluating that one. A folder without its success marker counts for neither.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -36,24 +38,30 @@ class EpochJournal:
             small_table(self.spark, [], _SCHEMA).write.parquet(self.path, mode="overwrite")
 
     def record(self, run: Run, attempt: int) -> None:
-        """Write the epoch that `run` has just finished."""
-        epoch, accuracy = run.last_epoch, 100 * run.holdout_correct[-1] / run.n_holdout
-        line = (epoch, attempt, run.n_train, run.n_holdout, run.train_losses[-1])
-        line += (run.holdout_losses[-1], accuracy, run.best_epoch == epoch)
-        rows = small_table(self.spark, [(*line, _identity(run.recipe), run.to_row())], _SCHEMA)
-        folder = f"{self.path}/epoch-{epoch:06}"
-        rows.write.option(MARK_SUCCESS, True).parquet(folder, mode="overwrite")
+        """Write where `run` stands after a pass."""
+        epoch, n_trained, scores = run.last_epoch, len(run.train_losses), [None] * 3
+        if epoch:
+            accuracy = 100 * run.holdout_correct[-1] / run.n_holdout
+            scores = run.train_losses[epoch - 1], run.holdout_losses[-1], accuracy
+        line = epoch, attempt, run.n_train, run.n_holdout, *scores, run.best_epoch == epoch
+        entry = *line, n_trained, _identity(run.recipe), run.to_row()
+        writer = small_table(self.spark, [entry], _SCHEMA).write.option(MARK_SUCCESS, True)
+        writer.parquet(f"{self.path}/epoch-{epoch:06}-trained-{n_trained:06}", mode="overwrite")
 
     def restore(self, recipe: Recipe) -> tuple[Run, int]:
-        """The run after its last complete epoch, and the attempt that trained that epoch."""
+        """The run as of the last complete entry, and the attempt that wrote that entry."""
         last = self._read(self._folders()[-1:]).toArrow().to_pylist()[0]
         if last["recipe"] != _identity(recipe):
             raise ValueError(f"the run in {self.path} has other settings: {last['recipe']}")
         return Run.from_row(recipe, last["state"]), last["attempt"]
 
     def history(self) -> DataFrame:
-        """One row per complete epoch; `val_accuracy` is in percent."""
-        return self._read(self._folders()).drop("recipe", "state")
+        """One row per evaluated epoch, with the `attempt` that trained it; accuracy in percent."""
+        entries = self._read(self._folders()).drop("recipe", "state")
+        trained = entries.groupBy(F.col("n_trained").alias("epoch"))
+        lines = entries.drop("attempt", "n_trained").distinct()
+        history = lines.join(trained.agg(F.min("attempt").alias("attempt")), "epoch")
+        return history.select(*entries.drop("n_trained").columns)
 
     def _folders(self) -> list[str]:
         return [f"{self.path}/{name}" for name in sorted(marked_folders(self.spark, self.path))]
