@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+import re
+from itertools import accumulate, pairwise
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import NO_BROADCASTS, assert_same_rows, rows_of, table_rows
 from tests.odd_tables import HIGHEST, LOWEST
 from trainframe.operators.batches import batches_ordered, batches_shuffled
 from trainframe.operators.distribution import BROADCAST_SETTING, SizedTable, lookup
-from trainframe.operators.ranking import number_rows, running_sums
+from trainframe.operators.metrics import class_metrics
+from trainframe.operators.ranking import number_rows, permuted, running_sums
 from trainframe.operators.vocabulary import pack_place, unpack_place
 from trainframe.queries import texts
 from trainframe.workspace import configured
@@ -60,6 +63,39 @@ def test_shuffled_batches_ignore_partitioning(spark):
         assert_same_rows(batches_shuffled(spark.range(99, -1, -1, 3), ["id"], 8, epochs=2), first)
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 8, 9, 1023])
+def test_every_key_permutes_the_numbers(spark, count):
+    keyed = spark.range(count).withColumn("key", F.explode(F.lit([LOWEST, 0, 1, HIGHEST])))
+    found = keyed.withColumn("id", permuted(F.col("id"), count, F.col("key")))
+    assert_same_rows(found, keyed)
+
+
+def test_rows_meet_in_a_batch_no_more_often_than_by_chance(spark):
+    batches = batches_shuffled(spark.range(1023), ["id"], 32, epochs=20).toPandas()
+    numbers = batches.pivot(index="epoch", columns="id", values="batch_no").to_numpy()
+    together = numbers[:, :, None] == numbers[:, None, :]
+    again = [(first & second).sum() - 1023 for first, second in pairwise(together)]
+    assert np.array(again) / (together[0].sum() - 1023) == pytest.approx(31 / 1022, rel=0.25)
+
+
+def test_any_number_of_epochs_takes_no_further_shuffle(spark, capsys):
+    batches = batches_shuffled(spark.range(100), ["id"], 8, epochs=10)
+    batches.where(F.col("batch_no") == 0).explain()
+    assert not re.search("Exchange|Sort", capsys.readouterr().out)
+    assert batches_shuffled(spark.range(0), ["id"], 8, epochs=10).count() == 0
+
+
+def test_the_area_under_the_curve_is_exact_across_ranges_and_ties(spark):
+    draw = np.random.default_rng(0)
+    labels = draw.integers(2, size=3000)
+    margins = np.round(draw.normal(size=3000) + labels, 1) * 10
+    rows = [(label, [-0.0, margin]) for label, margin in zip(labels.tolist(), margins.tolist())]
+    scored = spark.createDataFrame(rows, "label int, logits array<float>")
+    area = (np.sign(margins[labels == 1, None] - margins[labels == 0]).mean() + 1) / 2
+    with configured(spark, UNMERGED_PARTITIONS):
+        assert_same_rows(class_metrics(scored).select("class_no", "auc"), [(0, area), (1, area)])
+
+
 def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark):
     mostly_zero = F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(30_000).withColumn("k", mostly_zero)

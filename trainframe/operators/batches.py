@@ -8,19 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import draw, quotient
-from trainframe.operators.distribution import fan_out
-from trainframe.operators.ranking import leading_bits, number_rows, running_sums
+from trainframe.operators.ranking import number_rows, permuted
 
 
 def batches_shuffled(
     rows: DataFrame, key: Sequence[str], size: int, epochs: int, seed: int = 0
 ) -> DataFrame:
-    """Repeat the rows for each `epoch` from 1, with `batch_no` and `batch_pos` in a fresh order."""
-    dealt = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1))))
-    dealt = dealt.withColumn("_draw", draw(seed, "batches", "epoch", *key))
-    block = leading_bits(F.col("_draw"), fan_out(rows.sparkSession))
-    ranked = running_sums(dealt, ["epoch"], block, ["_draw", *key], _rank=F.lit(1))
-    return ranked.withColumns(_batch_columns(F.col("_rank") - 1, size)).drop("_draw", "_rank")
+    """Repeat the rows for each `epoch` from 1, with `batch_no` and `batch_pos` in a fresh order.
+
+    The rows are numbered once, in a seeded order, and each epoch permutes those numbers. Any count
+    of epochs thus costs one sort, and the copies of a row are made where it lies.
+    """
+    numbered = number_rows(rows, [draw(seed, "batches", *key), *key], "_number")
+    place = permuted(F.col("_number"), numbered.n_rows, draw(seed, "epoch order", "epoch"))
+    return (
+        numbered.frame.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1))))
+        .withColumn("_number", place)
+        .withColumns(_batch_columns(F.col("_number"), size))
+        .drop("_number")
+    )
 
 
 def batches_ordered(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:

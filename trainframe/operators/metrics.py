@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import example_loss, finite_or_null, percent, predict_class
@@ -43,6 +43,60 @@ def classifier_metrics(graded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and `class_no`: counts, `precision`, `recall`, `f1`, and `auc` against the rest.
+
+    Rows count as in `grade_logits`, each for the classes that its `logits` have. They are ranked by
+    their margin: the class's logit less the largest other one, or less 0 if there is no other. A
+    figure whose divisor is 0 is null.
+    """
+    logits, label, class_no = F.col("logits"), F.col("label"), F.col("class_no")
+    best_two = F.slice(F.sort_array(logits, asc=False), 1, 2).cast("array<double>")
+    is_actual, is_predicted = label == class_no, F.col("predicted") == class_no
+    rival = F.coalesce(F.get("_best_two", is_predicted.cast("int")), F.lit(0.0))
+    levels = (
+        scored.withColumns({"predicted": predict_class(logits), "_best_two": best_two})
+        .where(F.col("predicted").isNotNull() & (label >= 0) & (label < F.size(logits)))
+        .select("*", F.posexplode(logits).alias("class_no", "_logit"))
+        .groupBy(*by, "class_no", (F.col("_logit").cast("double") - rival).alias("margin"))
+        .agg(
+            F.count_if(is_actual).alias("n_actual"),
+            F.count_if(~is_actual).alias("n_other"),
+            F.count_if(is_predicted).alias("n_predicted"),
+            F.count_if(is_actual & is_predicted).alias("n_correct"),
+        )
+    )
+    actual, predicted, correct = F.col("n_actual"), F.col("n_predicted"), F.col("n_correct")
+    group = [*by, "class_no"]
+    # Ranges of margins are settled on their own, so no task sorts a whole class.
+    ranges = levels.repartitionByRange(*group, "margin").withColumns(
+        {"_range": F.spark_partition_id(), "pairs_won": actual / 2 * F.col("n_other")}
+    )
+    totals = _merge_levels(_merge_levels(ranges, [*group, "_range"], "margin"), group, "_range")
+    return totals.select(
+        *group,
+        actual,
+        predicted,
+        correct,
+        F.try_divide(correct, predicted).alias("precision"),
+        F.try_divide(correct, actual).alias("recall"),
+        F.try_divide(2 * correct, actual + predicted).alias("f1"),
+        F.try_divide("pairs_won", actual.cast("double") * F.col("n_other")).alias("auc"),
+    )
+
+
+def _merge_levels(levels: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Sum up levels of margins. Each row of the class also beats all others of a lower level."""
+    lower = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    beaten = F.zeroifnull(F.sum("n_other").over(lower)).cast("double")
+    sums = "n_actual", "n_other", "n_predicted", "n_correct", "pairs_won"
+    return (
+        levels.withColumn("pairs_won", F.col("pairs_won") + F.col("n_actual") * beaten)
+        .groupBy(*by)
+        .agg(*[F.sum(name).alias(name) for name in sums])
+    )
+
+
 def squared_error(prediction: Column, target: Column) -> Column:
     """In double precision; null unless both are finite."""
     error = finite_or_null(prediction).cast("double") - finite_or_null(target)

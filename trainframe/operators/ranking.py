@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trainframe.functions.numbers import quotient
 from trainframe.operators.distribution import SizedTable, size_totals
 from trainframe.workspace import materialize_observing
 
 # `monotonically_increasing_id` holds the partition above this many bits of row number.
 _ROW_BITS = 33
+_PERMUTATION_TURNS = 8
 
 
 def number_rows(
@@ -68,3 +71,22 @@ def running_sums(
 def leading_bits(drawn: Column, pieces: int) -> Column:
     """Cut 64-bit draws into at least `pieces` equal ranges, numbered in ascending order."""
     return F.shiftright(drawn, 64 - max(1, (pieces - 1).bit_length()))
+
+
+def permuted(number: Column, count: int, key: Column) -> Column:
+    """Shuffle the numbers from 0 to `count` - 1 among themselves, in another way for every `key`.
+
+    Each turn is a Feistel round on the largest square within `count`, followed by a rotation that
+    brings the few numbers beyond the square into it. No row needs to see another.
+    """
+    count = max(count, 1)
+    side = math.isqrt(count)
+
+    def turn(number: Column, turn_key: Column) -> Column:
+        high, low = quotient(number, side), number % side
+        mixed = low * side + (high + F.pmod(F.xxhash64(turn_key, low), side)) % side
+        return (F.when(high < side, mixed).otherwise(number) + F.pmod(turn_key, count)) % count
+
+    # A fold, since the optimizer would copy a chain of projections into any filter above them.
+    turn_keys = F.transform(F.array_repeat(key, _PERMUTATION_TURNS), lambda k, n: F.xxhash64(k, n))
+    return F.aggregate(turn_keys, number.cast("long"), turn)

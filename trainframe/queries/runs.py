@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from trainframe.functions.numbers import finite_or_null, is_finite, unscaled
 from trainframe.operators import epoch_choice, logs
 from trainframe.operators.distribution import SizedTable, lookup
-from trainframe.operators.metrics import classifier_metrics, grade_logits, regressor_metrics
+from trainframe.operators.metrics import (
+    class_metrics,
+    classifier_metrics,
+    grade_logits,
+    regressor_metrics,
+)
 from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import materialize
 
@@ -35,6 +40,12 @@ def cross_entropy_by_epoch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return classifier_metrics(_graded(outputs), SPLIT_KEY).select(*SPLIT_KEY, "n_examples", "loss")
 
 
+def class_precision_recall_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each classifier run's precision, recall, F1 and ROC area per epoch, split and class."""
+    outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")
+    return class_metrics(outputs.distinct(), SPLIT_KEY)
+
+
 def best_epoch_test_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each classifier run's test result at the epoch with its best validation accuracy."""
     outputs = spark.read.schema(SCHEMAS["class_outputs"]).parquet(f"{sf_dir}/class_outputs.parquet")

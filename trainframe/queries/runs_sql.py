@@ -97,6 +97,26 @@ ACCURACY_BY_EPOCH = f"WITH {_GRADED} SELECT * EXCLUDE (loss) FROM class_scores"
 CROSS_ENTROPY_BY_EPOCH = f"""
 WITH {_GRADED} SELECT run_id, epoch, split, n_examples, loss FROM class_scores"""
 
+CLASS_PRECISION_RECALL_AUC = f"""
+WITH {_GRADED},
+cells AS (
+    SELECT run_id, epoch, split, class_no::INT AS class_no,
+           label = class_no AS is_actual, predicted = class_no AS is_predicted,
+           logits[class_no + 1]::DOUBLE - coalesce(
+               list_max(list_filter(logits, lambda z, i: i <> class_no + 1)), 0)::DOUBLE AS margin
+    FROM (SELECT *, unnest(range(len(logits))) AS class_no FROM graded WHERE correct IS NOT NULL)),
+areas AS (
+    SELECT run_id, epoch, split, class_no, avg((sign(own.margin - other.margin) + 1) / 2) AS auc
+    FROM cells own JOIN cells other USING (run_id, epoch, split, class_no)
+    WHERE own.is_actual AND NOT other.is_actual GROUP BY ALL)
+SELECT run_id, epoch, split, class_no, count(*) FILTER (is_actual) AS n_actual,
+       count(*) FILTER (is_predicted) AS n_predicted,
+       count(*) FILTER (is_actual AND is_predicted) AS n_correct,
+       n_correct / nullif(n_predicted, 0) AS "precision", n_correct / nullif(n_actual, 0) AS recall,
+       2 * n_correct / nullif(n_actual + n_predicted, 0) AS f1, any_value(auc) AS auc
+FROM cells LEFT JOIN areas USING (run_id, epoch, split, class_no)
+GROUP BY run_id, epoch, split, class_no"""
+
 BEST_EPOCH_TEST_ACCURACY = f"""
 WITH {_GRADED},
 validation AS (SELECT *, accuracy_percent AS eval_accuracy FROM class_scores WHERE split = 'val'),
