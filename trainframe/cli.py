@@ -15,7 +15,9 @@ from trainframe.streaming import streams
 from trainframe.workspace import write_table
 
 _JOBS = {
+    "column-profile": jobs.column_profile,
     "flower-classification": jobs.flower_classification,
+    "flower-cross-validation": jobs.flower_cross_validation,
     "wine-regression": jobs.wine_regression,
     "own-columns-regression": jobs.own_columns_regression,
     "review-split": jobs.review_split,
@@ -43,11 +45,17 @@ def _summary(function: Callable) -> str:
 
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     add = command.add_argument
-    add("source", help="CSV files, or a .parquet table of deliveries")
+    if job is jobs.flower_cross_validation:
+        add("source", help="a Parquet table of flowers")
+        add("--folds", type=int, help="five by default")
+    else:
+        add("source", help="CSV files, or a .parquet table of deliveries")
     if job is jobs.review_train_test:
         add("test_source", help="the files to test on")
     add("output", help="the folder for the job's tables")
-    if job is jobs.review_split:
+    if job in (jobs.column_profile, jobs.own_columns_regression):
+        add("--separator", help="a semicolon by default")
+    if job in (jobs.column_profile, jobs.review_split):
         return
     add("--epochs", type=int)
     add("--learning-rate", type=float)
@@ -68,7 +76,6 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     if job is jobs.own_columns_regression:
         add("--target", help="the column to predict; quality by default")
         add("--features", nargs="+", help="by default, all other columns")
-        add("--separator", help="a semicolon by default")
     if job is jobs.review_sentiment:
         add("--split-by-folder", action="store_true", help="the source has train, test and val")
 

@@ -1,8 +1,8 @@
-"""The jobs that start from raw CSV files.
+"""The jobs that run from a `source` location to the tables in an `output` folder.
 
-Each takes a `source` that `read_deliveries` understands and a folder `output`. All write `parsed`,
-the report `rejected` of files and records that could not be read, and the report `set_aside` of
-records that could not be used. A rerun replaces the tables of the run before.
+Unless a job says otherwise, it reads raw CSV that `read_deliveries` understands, and it reports
+in `rejected` what could not be read. A job that goes on to use the records writes them as `parsed`,
+and reports in `set_aside` those it could not use. A rerun replaces the tables of the run before.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from trainframe.operators.splits import (
     split_stratified_three_way,
 )
 from trainframe.operators.tokenizers import Tokenizer
+from trainframe.plans.cross_validation import cross_validate
 from trainframe.plans.group_models import fit_group_models, is_complete
 from trainframe.plans.tabular_data import prepare_classification, prepare_regression
 from trainframe.plans.tabular_models import held_out_error, train_classifier, train_regressor
@@ -34,10 +35,20 @@ from trainframe.sources.checkpoints import ModelStore
 from trainframe.sources.csv_folders import read_split_folders, split_csv_sink
 from trainframe.sources.deliveries import RECORD_KEY, land, parse_features, read_deliveries
 from trainframe.sources.epoch_journal import EpochJournal
-from trainframe.sources.tables import FLOWER_FEATURES, WINE_FEATURES
+from trainframe.sources.profiles import profile_columns
+from trainframe.sources.tables import FLOWER_FEATURES, SCHEMAS, WINE_FEATURES
 from trainframe.workspace import materialize, write_table
 
 
+def column_profile(
+    spark: SparkSession, source: str, output: str, separator: str = ";"
+) -> DataFrame:
+    """Infer the type of every column of every file, and count its numbers, texts and gaps."""
+    profile, rejected = profile_columns(read_deliveries(spark, source, "wines"), separator)
+    write_table(rejected, f"{output}/rejected")
+    return profile
+
+
 def flower_classification(spark: SparkSession, source: str, output: str, **settings) -> DataFrame:
     """Train the species classifier. Returns the training loss and test accuracy of each epoch."""
     records = land(datasets.parse_flowers(read_deliveries(spark, source, "flowers")), output)
@@ -45,6 +56,20 @@ def flower_classification(spark: SparkSession, source: str, output: str, **setti
     return train_classifier(dataset, "flower", output, **settings)
 
 
+def flower_cross_validation(
+    spark: SparkSession, source: str, output: str, folds: int = 5, **settings
+) -> DataFrame:
+    """Cross-validate the species classifier on `source`, a Parquet table of flowers.
+
+    Returns every dealt flower with its fold, its predicted species and the folds' accuracies.
+    """
+    flowers = spark.read.schema(SCHEMAS["flowers"]).parquet(source)
+    predicted = cross_validate(
+        flowers, ["flower_id"], FLOWER_FEATURES, "species", output, folds, **settings
+    )
+    return predicted.withColumnRenamed("predicted_class", "predicted_species")
+
+
 def wine_regression(spark: SparkSession, source: str, output: str, **settings) -> DataFrame:
     """Train the rating regressor. Returns one row of sizes, losses, epochs and the test error."""
     records = land(datasets.parse_wines(read_deliveries(spark, source, "wines")), output)

@@ -20,6 +20,7 @@ from trainframe.operators.features import (
 from trainframe.operators.scoring import evaluate_classifiers, score_classifier
 from trainframe.operators.splits import label_fault, report_set_aside, split_stratified
 from trainframe.operators.training import fine_tune
+from trainframe.plans import jobs
 from trainframe.plans.tabular_data import prepare_classification
 from trainframe.plans.tabular_models import predict_classes, train_classifier
 from trainframe.sources.checkpoints import ModelStore, load_checkpoint
@@ -99,6 +100,14 @@ def flower_classifier_fit(spark: SparkSession, sf_dir: str, output: str | None =
     return predicted.select(*KEY, "species", "split", species)
 
 
+def flower_cross_validation_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, folds: int = 5
+) -> DataFrame:
+    """Every labelled flower's species according to a classifier trained on the other folds."""
+    output = output or new_folder(spark, "flower-folds")
+    return jobs.flower_cross_validation(spark, f"{sf_dir}/flowers.parquet", output, folds)
+
+
 def flower_classifier_fine_tune(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:
