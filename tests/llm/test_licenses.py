@@ -47,6 +47,18 @@ def test_seeds_lose_no_match_within_the_edit_bound(spark):
     assert_same_rows(found.select("doc_id", "word", "edits"), expected)
 
 
+def test_a_short_name_needs_a_longer_phrase_to_be_misspelt(spark):
+    # Misspelt on purpose.
+    labels = {
+        "a bad license plate": [],
+        "Does it license the songs?": [],
+        "BSD licence": ["bsd"],
+        "under the M1T license": ["mit"],
+    }
+    found = scan_licenses(corpus(spark, enumerate(labels))).select("doc_id", "matches.label")
+    assert_same_rows(found, enumerate(labels.values()))
+
+
 def test_overlapping_exact_matches_all_count(spark):
     found = scan_licenses(corpus(spark, [(1, "no no no")]), [Notice("x", "No no", 1)]).first()
     assert [match.word for match in found.matches] == [0, 1]

@@ -28,9 +28,12 @@ _LICENSE_NAMES = ("mit license", "apache license", "general public license")
 
 
 class Notice(NamedTuple):
+    """The first `n_exact` characters allow no edit: one would turn a short name into prose."""
+
     label: str
     phrase: str
     max_edits: int
+    n_exact: int = 0
 
 
 # Wordings by which common licences are named or begin, with about one edit per ten characters.
@@ -39,7 +42,7 @@ NOTICES = (
     Notice("apache", "apache license", 1),
     Notice("apache", "apache software license", 2),
     Notice("apache", "apache license version 2 0", 3),
-    Notice("bsd", "bsd license", 1),
+    Notice("bsd", "bsd license", 1, n_exact=3),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc-by", "creative commons attribution", 3),
     Notice("cc-by", "cc by 4 0", 0),
@@ -51,7 +54,7 @@ NOTICES = (
     Notice("epl", "eclipse public license", 2),
     Notice("gpl", "general public license", 2),
     Notice("lgpl", "lesser general public license", 2),
-    Notice("mit", "mit license", 1),
+    Notice("mit", "mit license", 1, n_exact=3),
     Notice("mit", "under the mit license", 2),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
@@ -143,7 +146,7 @@ class _Search:
         )
         spans = [word.span() for word in _WORD.finditer(text)] if found else []
         matches, word, counted_to = [], 0, 1
-        for start, end, (label, phrase, _), edits in found:
+        for start, end, (label, phrase, *_), edits in found:
             word, counted_to = word + line.count(" ", counted_to, start), start
             span = spans[word][0], spans[word + line.count(" ", start, end)][1]
             matches.append((label, phrase, word, *span, edits, 1 - edits / len(phrase)))
@@ -155,7 +158,8 @@ class _Search:
         for last, owners in self._seeds.iter(line):
             for notice, seed_end in owners:
                 for space in _spaces_near(line, last - seed_end, notice.max_edits):
-                    starts[notice].add(space + 1)
+                    if line.startswith(notice.phrase[: notice.n_exact], space + 1):
+                        starts[notice].add(space + 1)
         return starts
 
     def _verify(self, line: str, notice: Notice, starts: set[int]) -> Iterator[tuple]:
