@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from collections import defaultdict
+from itertools import product, repeat
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm.corpora import ODD_ROWS, corpus, text_of
+from trainframe.llm import toxicity
 from trainframe.llm.toxicity import (
     STARTER_LEXICON,
     Lexicon,
@@ -73,9 +78,65 @@ def test_odd_rows_and_empty_tables(spark):
     assert score_toxicity(corpus(spark, [])).count() == 0
 
 
-def test_held_out_accuracy(spark, medium_dir):
-    truth = {row["doc_id"]: row["toxic"] for row in table_rows(medium_dir, "labels")}
-    held_out = toxicity_report(spark, medium_dir).where(F.col("held_out")).collect()
+def test_a_large_lexicon_loses_no_term_and_a_long_word_counts(spark, monkeypatch):
+    terms = ["".join(letters) for letters in product("abcdefghjkmnq", repeat=4)][:21_000]
+    rows = [(n, " ".join([*terms, "z" * 60, str(n)])) for n in range(4)]
+    rows += [(n, f"clean {n}") for n in range(4, 60)]
+    labels = small_table(spark, [(n, int(n < 4)) for n in range(60)], "doc_id bigint, toxic int")
+    lexicon = learn_lexicon(corpus(spark, rows), labels, Lexicon({}))
+    assert lexicon.weights.keys() == {*terms, "z" * 60}
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_BYTES", 1000)
+    with pytest.raises(ValueError, match="21001 terms"):
+        learn_lexicon(corpus(spark, rows), labels, Lexicon({}))
+
+
+def plain_scores(rows, lexicon: Lexicon) -> list[tuple]:
+    """Try at every word each phrase that begins with the same letter."""
+    phrases = defaultdict(list)
+    for phrase, weight in [*lexicon.weights.items(), *zip(lexicon.exceptions, repeat(None))]:
+        phrases[fold(phrase)[0][0]].append((" ".join(fold(phrase)), phrase.endswith("*"), weight))
+    scores = []
+    for doc_id, text in rows:
+        words, hits, excused, place = fold(text or ""), [], set(), 0
+        for at, word in enumerate(words):
+            for phrase, is_stem, weight in phrases[word[0]]:
+                ahead = " ".join(words[at : at + phrase.count(" ") + 1])
+                if ahead == phrase or is_stem and ahead.startswith(phrase):
+                    span = range(place, place + len(phrase))
+                    if weight is None:
+                        excused.update(span)
+                    else:
+                        hits.append((weight, span))
+            place += len(word) + 1
+        heaviest = defaultdict(float)
+        for weight, span in hits:
+            heaviest[span[0]] = max(heaviest[span[0]], 0 if excused.issuperset(span) else weight)
+        density = sum(heaviest.values()) / (len(words) + 50)
+        scores.append((doc_id, density / (density + lexicon.toxic_density)))
+    return scores
+
+
+def test_ties_and_long_toxic_texts_equal_a_plain_matcher(spark):
+    lexicon = Lexicon({"dolt*": 0.5, "dolts": 0.5, "go away": 1.0, "trash": 0.3}, ("trash can*",))
+    draw, words = random.Random(0), "d0lts doltish go away trash cans can fine".split()
+    rows = [(n, " ".join(draw.choices(words, k=n))) for n in (*range(40), 200_000)] + ODD_ROWS
+    found = score_toxicity(corpus(spark, rows), lexicon).select("doc_id", "score")
+    assert_same_rows(found, plain_scores(rows, lexicon))
+
+
+def test_the_report_equals_a_plain_matcher(spark, medium_dir, documents):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    lexicon = learn_lexicon(docs, labels.where(~toxicity.is_held_out()))
+    found = toxicity_report(spark, medium_dir).select("doc_id", "score")
+    assert_same_rows(found, plain_scores(documents, lexicon))
+
+
+@pytest.mark.parametrize("tables, found_per_miss", [("medium_dir", 2), ("large_dir", 9)])
+def test_held_out_accuracy(spark, request, tables, found_per_miss):
+    folder = request.getfixturevalue(tables)
+    truth = {row["doc_id"]: row["toxic"] for row in table_rows(folder, "labels")}
+    held_out = toxicity_report(spark, folder).where(F.col("held_out")).collect()
     pairs = [(truth[row.doc_id], row.predicted) for row in held_out if row.doc_id in truth]
-    assert pairs.count((1, 1)) >= 2 * pairs.count((1, 0))
+    assert pairs.count((1, 1)) >= found_per_miss * pairs.count((1, 0))
     assert pairs.count((0, 0)) >= 30 * pairs.count((0, 1))

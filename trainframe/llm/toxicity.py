@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks, id_and_text, whole_text
 from trainframe.llm.hashing import LOWER_ALPHANUMERIC
-from trainframe.operators.distribution import arrow_schema
+from trainframe.operators.distribution import SizedTable, arrow_schema, lookup
 from trainframe.workspace import store
 
+# Every task builds an automaton of the whole lexicon. This allows about half a million terms.
+MAX_LEXICON_BYTES = 20 * 2**20
+
 _ASSESSMENT = "n_words bigint, terms array<string>, density double, score double"
 # Added to every text's length, so that a few words do not make a short text extreme.
 _PRIOR_WORDS = 50
@@ -66,7 +69,6 @@ _SIGN_AS_LETTER = re.compile(r"[@!](?<=\w.)(?=\w)|\$(?<!\$\$)\$?(?!\$)")
 _DIGITS = re.compile(r"[0-9]+")
 
 _STEM_LENGTHS = range(4, 9)
-_LONGEST_TERM = 40
 # The log-likelihood ratio at which a term is as likely real as one of very many chance findings.
 _EVEN_ODDS = 7.0
 _LEAST_EVIDENCE = 4.0
@@ -132,8 +134,8 @@ def is_held_out() -> Column:
 def assess(text: Column, lexicon: Lexicon) -> Column:
     """A struct of n_words, the distinct `terms` found, their `density` and a `score` below 1.
 
-    Of the terms that start at one word, the heaviest counts. The density is the sum of weights
-    over the number of words plus 50, and a text without any term scores 0.
+    Of the terms that start at one word, the heaviest counts, once even on a tie. The density is the
+    sum of weights over the whole text's words plus 50, and a text without any term scores 0.
     """
     kind = pa.struct(arrow_schema(_ASSESSMENT))
 
@@ -217,7 +219,6 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     max_rows_per_class: int = 20_000,
-    max_terms: int = 20_000,
 ) -> Lexicon:
     """Extend `start` by the folded words and word stems that mark the toxic documents.
 
@@ -228,7 +229,8 @@ def learn_lexicon(
     A term's weight is its potency, the chance that it makes a text toxic, times the confidence
     that it is no chance finding. A word enters as its heaviest form: itself where it was seen often
     enough, else a stem. It is left out if every toxic text that has it also has a word with far
-    more evidence, which spares the words that merely keep bad company.
+    more evidence, which spares the words that merely keep bad company. No term is left out for its
+    length or for lack of room: a lexicon of more than `MAX_LEXICON_BYTES` is an error.
     """
     sample = store(_labelled_sample(docs, labels, max_rows_per_class), "labelled-sample")
     sizes = dict(sample.groupBy("toxic").count().collect())
@@ -237,13 +239,14 @@ def learn_lexicon(
     words = store(_distinct_words(sample), "sample-words")
     terms = F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("term")
     candidates = _weigh(words.select("toxic", terms), sizes[1] / sum(sizes.values()))
-    strongest = candidates.orderBy(F.desc("evidence"), "term").limit(max_terms)
     heaviest = F.max(F.struct("weight", "narrowness", "term"))
-    chosen = (
+    forms = (
         words.where(F.col("toxic") == 1)
         .select("doc_id", F.explode("words").alias("word"))
         .select("doc_id", "word", F.posexplode(_forms(F.col("word"))).alias("narrowness", "term"))
-        .join(F.broadcast(strongest), "term")
+    )
+    chosen = SizedTable.materialize(
+        lookup(forms, SizedTable.materialize(candidates), "term", ["doc_id"], "inner")
         .groupBy("doc_id", "word")
         .agg(heaviest.alias("best"), F.max("evidence").alias("own"))
         .withColumn("rival", F.max("own").over(Window.partitionBy("doc_id")))
@@ -251,7 +254,9 @@ def learn_lexicon(
         .select("best.term", "best.weight")
         .distinct()
     )
-    lexicon = replace(start, weights={**start.weights, **dict(sorted(chosen.collect()))})
+    if chosen.n_bytes > MAX_LEXICON_BYTES:
+        raise ValueError(f"{chosen.n_rows} terms are too many to match; lower max_rows_per_class")
+    lexicon = replace(start, weights={**start.weights, **dict(sorted(chosen.frame.collect()))})
     return replace(lexicon, toxic_density=_best_threshold(sample, lexicon))
 
 
@@ -271,8 +276,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows_per_class: int
 def _distinct_words(sample: DataFrame) -> DataFrame:
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            distinct = ({*fold(text)} for text in chunk["text"].to_pylist())
-            lists = [[word for word in words if len(word) <= _LONGEST_TERM] for words in distinct]
+            lists = [list({*fold(text)}) for text in chunk["text"].to_pylist()]
             column = pa.array(lists, pa.list_(pa.string()))
             yield chunk.select(["doc_id", "toxic"]).append_column("words", column)
 
