@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, prose
+from trainframe.llm import fingerprints
 from trainframe.llm.fingerprints import fingerprint_documents, likeness
 
 
@@ -44,7 +45,9 @@ def fingerprints_of(spark, bags: list[Counter]):
     return fingerprint_documents(corpus(spark, enumerate(" ".join(b.elements()) for b in bags)))
 
 
-def test_samples_collide_exactly_when_the_textbook_samples_do(spark):
+@pytest.mark.parametrize("bound", [1, 4, 16])
+def test_samples_collide_exactly_when_the_textbook_samples_do(spark, monkeypatch, bound):
+    monkeypatch.setattr(fingerprints, "_HOPELESS", bound)
     bags = [weighted_terms(seed, 0) for seed in range(12)]
     prints = dict(fingerprints_of(spark, bags).collect())
     for sample in range(len(prints[0]) // 8):

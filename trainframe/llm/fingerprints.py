@@ -8,17 +8,21 @@ the probability sum(min(w, w')) / sum(max(w, w')), their generalised Jaccard sim
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import bind, whole_text
+from trainframe.operators.distribution import SizedTable, lookup
+from trainframe.workspace import store
 
 _HEX_DIGITS = 8
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The least value is exponential with the total weight as its rate. It exceeds this many times its
-# mean about once in ten million samples, so a term that surely does is spared the logarithms.
+# mean about once in ten million samples, so a term that surely does is spared the logarithms. The
+# few texts with a sample in which every term does are sampled again without any bound.
 _HOPELESS = 16
 
 
@@ -34,11 +38,13 @@ def fingerprint_documents(
     """
     plain = [f"key_{place}" for place in range(len(key))]
     rows = docs.select(*key, whole_text()).toDF(*plain, "text")
-    terms = rows.select(*plain, F.inline_outer(_weighted_terms(F.col("text"))))
-    least = F.array(*[F.min(_sample_value(sample)) for sample in range(n_samples)])
-    samples = terms.groupBy(*plain).agg(least.alias("samples"))
-    digits = F.transform("samples", _hex_digits)
-    return samples.select(*plain, F.lower(F.concat_ws("", digits))).toDF(*key, "fingerprint")
+    prints = store(_fingerprints(rows, plain, n_samples, _HOPELESS), "fingerprints")
+    doubtful = prints.where(~F.col("is_sure")).select(F.struct(*plain).alias("key"))
+    found = prints.where(F.col("is_sure"))
+    if (doubtful := SizedTable.measure(doubtful)).n_rows:
+        again = lookup(rows.withColumn("key", F.struct(*plain)), doubtful, "key", ["text"], "semi")
+        found = found.union(store(_fingerprints(again, plain, n_samples, math.inf), "fingerprints"))
+    return found.drop("is_sure").toDF(*key, "fingerprint")
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -50,7 +56,20 @@ def likeness(one: Column, other: Column) -> Column:
     return F.array_size(equal) / F.array_size(starts)
 
 
-def _weighted_terms(text: Column) -> Column:
+def _fingerprints(rows: DataFrame, key: Sequence[str], n_samples: int, bound: float) -> DataFrame:
+    """A fingerprint `is_sure` if every sample lies below the values that the `bound` left out."""
+    terms = rows.select(*key, F.inline_outer(_weighted_terms(F.col("text"), bound)))
+    least = F.array(*[F.min(_sample_value(sample)) for sample in range(n_samples)])
+    samples = terms.groupBy(*key).agg(least.alias("samples"), F.min("reach").alias("reach"))
+    is_below = F.forall("samples", lambda value: value < F.col("reach")).eqNullSafe(True)
+    return samples.select(
+        *key,
+        F.lower(F.concat_ws("", F.transform("samples", _hex_digits))).alias("fingerprint"),
+        (F.col("reach").isNull() | is_below).alias("is_sure"),
+    )
+
+
+def _weighted_terms(text: Column, bound: float) -> Column:
     """A list of (term, weight, reach): the term's hash, its count, and a bound on useful values."""
 
     def count_runs(terms: Column) -> Column:
@@ -61,7 +80,7 @@ def _weighted_terms(text: Column) -> Column:
         def runs(ends: Column) -> Column:
             def describe(end: Column, run: Column) -> Column:
                 weight = (end - F.coalesce(F.get(ends, run - 1), F.lit(0))).cast("double")
-                reach = (_HOPELESS / total).alias("reach")
+                reach = (bound / total).alias("reach")
                 return F.struct(terms[end - 1].alias("term"), weight.alias("weight"), reach)
 
             return F.transform(ends, describe)
