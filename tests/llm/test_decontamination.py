@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from trainframe.llm.decontamination import (
     benchmark_overlaps,
     benchmark_report,
     contamination_report,
+    drop_contaminated,
 )
 from trainframe.operators.distribution import small_table
 
@@ -58,7 +60,7 @@ def test_short_items_must_occur_at_full_length(spark):
         (5, "yes and no"),
     ]
     expected = [(1, 1, 11, [1, 2]), (2, 0, 6, [1]), (3, 0, 7, [1])]
-    assert_same_rows(overlaps(spark, rows, items), expected)
+    assert_same_rows(overlaps(spark, rows, items).drop("is_leak"), expected)
 
 
 def test_short_items_tolerate_substitutions_in_proportion(spark):
@@ -98,3 +100,41 @@ def test_report_flags_the_documents_that_quote_the_benchmark(spark, medium_dir,
 
     flagged = benchmark_report(spark, medium_dir).where(F.col("contaminated")).collect()
     assert set() < quoting(13) <= {row.doc_id for row in flagged} <= quoting(5)
+
+
+def plain_report(documents, items) -> list[tuple]:
+    """Try every alignment with six equal pairs of neighbours, as ten equal words of 13 have."""
+    items, places = {i: plain.alphanumeric_words(text) for i, text in items}, defaultdict(list)
+    for item_id, item in items.items():
+        for at, pair in enumerate(pairwise(item)):
+            places[pair].append((item_id, at))
+    report = []
+    for doc_id, text in documents:
+        words, covered, found = plain.alphanumeric_words(text), set(), set()
+        pairs = enumerate(pairwise(words))
+        shifts = Counter((i, at - own) for at, pair in pairs for i, own in places.get(pair, ()))
+        for item_id, shift in (alignment for alignment, n in shifts.items() if n >= 6):
+            item = items[item_id]
+            for at in range(max(0, shift), min(len(words), len(item) + shift) - 12):
+                equal = [p for p in range(at, at + 13) if words[p] == item[p - shift]]
+                if len(equal) >= 10:
+                    covered.update(range(equal[0], equal[-1] + 1))
+                    found.add(item_id)
+        report.append((doc_id, bool(found), len(covered), ",".join(map(str, sorted(found)))))
+    return report
+
+
+def test_short_answers_are_reported_but_cost_no_clean_document(spark, medium_dir, documents):
+    items = [(row["item_id"], row["text"]) for row in table_rows(medium_dir, "benchmark")]
+    expected = plain_report(documents, items)
+    assert_same_rows(benchmark_report(spark, medium_dir), expected)
+
+    counts = Counter(p for _, text in documents for p in pairwise(plain.alphanumeric_words(text)))
+    common, rare = " ".join(counts.most_common(1)[0][0]), text_of(4, 1)
+    items += [(-1, "A"), (-2, "yes"), (-3, common), (-4, rare)]
+    benchmark = small_table(spark, items, "item_id bigint, text string")
+    docs = corpus(spark, [*documents, (-1, "Yes."), (-2, f"he said {rare}")])
+    clean = [(doc_id,) for doc_id, contaminated, *_ in expected if not contaminated]
+    assert_same_rows(drop_contaminated(docs, benchmark).select("doc_id"), [*clean, (-1,)])
+    added = benchmark_overlaps(docs, benchmark).where(F.col("doc_id") < 0)
+    assert_same_rows(added, [(-1, 0, 1, [-2], False), (-2, 2, 6, [-4], True)])

@@ -4,10 +4,14 @@ A spaced seed hashes the words under a mask's ones and ignores those under its z
 chosen so that any tolerated substitutions in a window leave at least one seed untouched. Training
 and benchmark seeds are joined by hash, and each carries the words around it, so a hit is verified
 where it is joined and no text is shuffled.
+
+An item of a few words, such as "yes", occurs in innocent texts too. Its overlaps are reported, but
+count as a leak only if their words are too rare in the corpus to have met by chance.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -21,12 +25,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.llm.corpus import chunks, id_and_text
-from trainframe.llm.hashing import LOWER_ALPHANUMERIC, MULTIPLIERS, Words, binary_array, flat_bytes
+from trainframe.llm.hashing import (
+    LOWER_ALPHANUMERIC,
+    MULTIPLIERS,
+    Words,
+    binary_array,
+    bounds_of,
+    flat_bytes,
+)
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
 
 _SEEDS = "doc_id bigint, width int, word int, seed bigint, context binary"
-_WINDOWS = "doc_id bigint, passage bigint, start int, end int"
+_WINDOWS = "doc_id bigint, passage bigint, start int, end int, words array<bigint>"
+# An overlap shorter than a window is a leak if chance would bring it about in fewer corpora.
+_LEAK_ODDS = 1e-6
 _MAX_FILTER_WORDS = 2**21
 
 
@@ -93,13 +106,16 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
-    """(doc_id, start, end, item_ids) for each maximal run of words that overlaps the benchmark.
+    """(doc_id, start, end, item_ids, is_leak) for each maximal run of words in the benchmark.
 
     `benchmark` has `item_id` and `text`, and may be of any size. Words are runs of ASCII letters,
     digits and all other than ASCII, with A-Z lowered; they count from 0 and `end` is exclusive. An
     item shorter than a window must occur at its full length, with proportionally fewer words
     replaced; even an item of one word is searched. A passage is credited to all items that hold
     it. Rows without a `doc_id` are not searched, and rows that share one have their runs merged.
+
+    A run `is_leak` if it holds a whole window, or a shorter item whose matching words, drawn by
+    their frequencies in `docs`, would meet in less than one in a million corpora of that size.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     seeds_of_items = partial(_seeds, family=family, widths=range(1, family.window + 1))
@@ -120,6 +136,11 @@ def benchmark_overlaps(
     pairs = salted_join(store(hits.drop("width"), "seed-hits"), tested, "seed", ["doc_id", "word"])
     verified = store(pairs.mapInArrow(partial(_verify, family=family), _WINDOWS), "verified-hits")
 
+    if min(widths, default=family.window) < family.window:
+        verified = store(_weigh_short_overlaps(verified, texts), "weighed-hits")
+    else:
+        verified = verified.withColumn("is_leak", F.lit(True)).drop("words")
+
     # A passage is verified once however many items hold it, and only then joined back to them.
     holders = item_seeds.select("passage", "item_id").distinct()
     windows = salted_join(verified.distinct(), holders, "passage", ["doc_id", "start"])
@@ -127,14 +148,18 @@ def benchmark_overlaps(
 
 
 def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
-    """A row per input row: doc_id, contaminated, n_overlap_words and the `item_ids` found in it."""
+    """A row per input row: doc_id, contaminated, n_overlap_words and the `item_ids` found in it.
+
+    Only a leak contaminates a document. The other two columns cover all its overlaps.
+    """
     per_document = overlaps.groupBy("doc_id").agg(
+        F.bool_or("is_leak").alias("has_leak"),
         F.sum(F.col("end") - F.col("start")).alias("n"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("items"),
     )
     return docs.select("doc_id").join(per_document, "doc_id", "left").select(
         "doc_id",
-        F.isnotnull("n").alias("contaminated"),
+        F.col("has_leak").eqNullSafe(True).alias("contaminated"),
         F.zeroifnull("n").alias("n_overlap_words"),
         F.coalesce("items", F.array()).alias("item_ids"),
     )
@@ -143,11 +168,36 @@ def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
 ) -> DataFrame:
-    """The rows whose id has no overlap with the benchmark, and those without an id."""
-    leaks = benchmark_overlaps(docs, benchmark, family).select(F.col("doc_id").alias("leak_id"))
+    """The rows whose id has no leak of the benchmark, and those without an id."""
+    overlaps = benchmark_overlaps(docs, benchmark, family)
+    leaks = overlaps.where(F.col("is_leak")).select(F.col("doc_id").alias("leak_id"))
     return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
 
 
+def _weigh_short_overlaps(windows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Replace the matching `words`, which only short overlaps have, by `is_leak`."""
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            hashes = _short_hashes(Words.split(chunk["text"], LOWER_ALPHANUMERIC))
+            yield pa.record_batch([*np.unique(np.int64(hashes), return_counts=True)], ["word", "n"])
+
+    counts = texts.mapInArrow(count_words, "word bigint, n bigint").groupBy("word")
+    counts = store(counts.agg(F.sum("n").alias("n")), "word-counts")
+    log_total = math.log(counts.agg(F.sum("n")).first()[0] or 1)
+    short = windows.dropna(subset="words")
+    each_word = short.select("words").distinct().withColumn("word", F.explode("words"))
+    log_expected = log_total + F.sum(F.ln("n") - log_total)
+    verdicts = salted_join(each_word, counts, "word", ["words"]).groupBy("words")
+    verdicts = verdicts.agg((log_expected < math.log(_LEAK_ODDS)).alias("is_leak"))
+    whole = windows.where(F.col("words").isNull()).withColumn("is_leak", F.lit(True))
+    return salted_join(short, verdicts, "words", ["doc_id"]).unionByName(whole).drop("words")
+
+
+def _short_hashes(words: Words) -> np.ndarray:
+    return (words.hashes >> 32).astype(np.uint32) | 1
+
+
 def _seed_filter(seeds: DataFrame) -> np.ndarray:
     """A Bloom filter of at most 16 MiB, with two bits of one word per seed.
 
@@ -188,7 +238,7 @@ def _seeds(
             masks.setdefault(mask, []).append(width)
     for chunk in chunks(batches, 2**18):
         words = Words.split(chunk["text"], LOWER_ALPHANUMERIC)
-        short = (words.hashes >> 32).astype(np.uint32) | 1
+        short = _short_hashes(words)
         own_width = np.minimum(words.counts, family.window).astype(np.int32)
         for mask, served in masks.items():
             seeds = _spaced_hashes(words.hashes, mask)
@@ -222,7 +272,10 @@ def _spaced_hashes(words: np.ndarray, mask: str) -> np.ndarray:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[pa.RecordBatch]:
-    """For each true hit, the stretch from the first to the last equal word of its good windows."""
+    """For each true hit, the stretch from the first to the last equal word of its good windows.
+
+    A hit of an item shorter than a window also has the short hashes of its equal `words`.
+    """
     for hits in batches:
         ours, theirs = (
             flat_bytes(hits[side])[0].view(np.uint32).reshape(-1, family.lead + family.window)
@@ -242,6 +295,10 @@ def _verify(batches: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[p
         start = origin + covered.argmax(axis=1)
         end = origin + covered.shape[1] - covered[:, ::-1].argmax(axis=1)
         spans = {"start": start.astype(np.int32), "end": end.astype(np.int32)}
+        is_short = width < family.window
+        bounds, words = bounds_of((covered & is_short).sum(axis=1)), ours[covered & is_short]
+        is_whole = pa.array(~is_short[:, 0])
+        spans["words"] = pa.ListArray.from_arrays(bounds, np.int64(words), mask=is_whole)
         found = pa.record_batch({"doc_id": hits["doc_id"], "passage": hits["passage"], **spans})
         yield found.filter(good.any(axis=1))
 
@@ -258,6 +315,7 @@ def _merge_windows(windows: DataFrame) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.bool_or("is_leak").alias("is_leak"),
         )
         .drop("run")
     )
