@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from trainframe.operators.vocabulary import (
     vocab_build,
     vocab_extend,
 )
-from trainframe.sources.batch_tables import UpsertTable
+from trainframe.sources.upserts import KeyedTable
 from trainframe.workspace import store, write_table
 
 
@@ -119,13 +120,14 @@ def merge_vocabulary(
     """Merge a tokenized corpus into the table `vocabulary` under `output`, and return the table.
 
     It starts from the `original` vocabulary, and `is_new` marks what that lacks. Known tokens get
-    their count in this corpus and frequent others are appended. A merge takes effect whole or not
-    at all, and repeating it changes nothing.
+    their count in this corpus and frequent others are appended. A merge that was stopped is first
+    completed or left out altogether, and repeating one changes nothing.
     """
     schema = f"{VOCABULARY_SCHEMA}, is_new boolean"
-    table = UpsertTable(texts.sparkSession, f"{output}/vocabulary", schema, ["token"])
-    merges = table.last_batch() + 1
-    known = table.read() if merges else original.withColumn("is_new", F.lit(False))
+    table = KeyedTable(texts.sparkSession, f"{output}/vocabulary", schema, ["token"])
+    table.publish()
+    stored = table.read()
+    known = original.withColumn("is_new", F.lit(False)) if stored.isEmpty() else stored
     merged = vocab_extend(known, texts, key).fillna(True, "is_new")
-    table.write(merged.join(known, ["token", "freq"], "left_anti") if merges else merged, merges)
+    table.upsert(merged.join(stored, ["token", "freq"], "left_anti"), f"merge-{uuid.uuid4().hex}")
     return table.read()

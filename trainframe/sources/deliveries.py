@@ -28,7 +28,6 @@ from trainframe.sources.tables import SCHEMAS
 from trainframe.workspace import write_table
 
 RECORD_KEY = ("file_id", "record_no")
-REJECTS_SCHEMA = "file_id bigint, file_name string, record_no bigint, reason string"
 
 Files = DataFrame | PlainFiles
 

@@ -1,6 +1,9 @@
-"""Structured Streaming jobs that keep tables up to date.
+"""Structured Streaming jobs that keep plain Parquet tables up to date.
 
-None sets a watermark: a row counts however late it is, and state is kept per token, group or day
-rather than per row. Each job keeps its progress and its tables under one output folder, and goes on
-from there after a stop without losing or doubling anything.
+None sets a watermark, so a row counts however late it is. Each job keeps its progress and its
+tables under one output folder, and goes on from there after a stop without losing or doubling
+anything.
+
+The jobs on review texts segment each micro-batch as a table of its own and add its totals to the
+stored ones. A lexicon too large to broadcast needs a regrouping that no streaming plan allows.
 """
