@@ -14,7 +14,7 @@ from tests.odd_tables import HIGHEST, LOWEST
 from trainframe.operators.batches import batches_ordered, batches_shuffled
 from trainframe.operators.distribution import BROADCAST_SETTING, SizedTable, lookup
 from trainframe.operators.metrics import class_metrics
-from trainframe.operators.ranking import number_rows, permuted, running_sums
+from trainframe.operators.ranking import number_rows, permute_numbers, running_sums
 from trainframe.operators.vocabulary import pack_place, unpack_place
 from trainframe.queries import texts
 from trainframe.workspace import configured
@@ -66,8 +66,7 @@ def test_shuffled_batches_ignore_partitioning(spark):
 @pytest.mark.parametrize("count", [1, 2, 3, 8, 9, 1023])
 def test_every_key_permutes_the_numbers(spark, count):
     keyed = spark.range(count).withColumn("key", F.explode(F.lit([LOWEST, 0, 1, HIGHEST])))
-    found = keyed.withColumn("id", permuted(F.col("id"), count, F.col("key")))
-    assert_same_rows(found, keyed)
+    assert_same_rows(permute_numbers(keyed, "id", count, F.col("key")), keyed)
 
 
 def test_rows_meet_in_a_batch_no_more_often_than_by_chance(spark):

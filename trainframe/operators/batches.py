@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import draw, quotient
-from trainframe.operators.ranking import number_rows, permuted
+from trainframe.operators.ranking import number_rows, permute_numbers
 
 
 def batches_shuffled(
@@ -20,13 +20,10 @@ def batches_shuffled(
     of epochs thus costs one sort, and the copies of a row are made where it lies.
     """
     numbered = number_rows(rows, [draw(seed, "batches", *key), *key], "_number")
-    place = permuted(F.col("_number"), numbered.n_rows, draw(seed, "epoch order", "epoch"))
-    return (
-        numbered.frame.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1))))
-        .withColumn("_number", place)
-        .withColumns(_batch_columns(F.col("_number"), size))
-        .drop("_number")
-    )
+    each_epoch = F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1)))
+    copies = numbered.frame.withColumn("epoch", each_epoch)
+    placed = permute_numbers(copies, "_number", numbered.n_rows, draw(seed, "order", "epoch"))
+    return placed.withColumns(_batch_columns(F.col("_number"), size)).drop("_number")
 
 
 def batches_ordered(rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:

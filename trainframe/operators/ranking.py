@@ -73,20 +73,20 @@ def leading_bits(drawn: Column, pieces: int) -> Column:
     return F.shiftright(drawn, 64 - max(1, (pieces - 1).bit_length()))
 
 
-def permuted(number: Column, count: int, key: Column) -> Column:
-    """Shuffle the numbers from 0 to `count` - 1 among themselves, in another way for every `key`.
+def permute_numbers(rows: DataFrame, name: str, count: int, key: Column) -> DataFrame:
+    """Shuffle the numbers 0 to `count` - 1 in the column `name`, in another way for every `key`.
 
     Each turn is a Feistel round on the largest square within `count`, followed by a rotation that
     brings the few numbers beyond the square into it. No row needs to see another.
     """
-    count = max(count, 1)
+    count, number, turn_key = max(count, 1), F.col(name), F.col("_turn_key")
     side = math.isqrt(count)
-
-    def turn(number: Column, turn_key: Column) -> Column:
-        high, low = quotient(number, side), number % side
-        mixed = low * side + (high + F.pmod(F.xxhash64(turn_key, low), side)) % side
-        return (F.when(high < side, mixed).otherwise(number) + F.pmod(turn_key, count)) % count
-
-    # A fold, since the optimizer would copy a chain of projections into any filter above them.
-    turn_keys = F.transform(F.array_repeat(key, _PERMUTATION_TURNS), lambda k, n: F.xxhash64(k, n))
-    return F.aggregate(turn_keys, number.cast("long"), turn)
+    high, low = quotient(number, side), number % side
+    mixed = low * side + (high + F.pmod(F.xxhash64(turn_key, low), side)) % side
+    turned = (F.when(high < side, mixed).otherwise(number) + F.pmod(turn_key, count)) % count
+    turn = {name: turned, "_turn_key": F.xxhash64(turn_key)}
+    rows = rows.withColumn("_turn_key", key)
+    for _ in range(_PERMUTATION_TURNS):
+        rows = rows.withColumns(turn)
+    # Exploding keeps the optimizer from pasting all the turns into a later filter.
+    return rows.drop("_turn_key").withColumn(name, F.explode(F.array(name)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain, islice
 
 import numpy as np
@@ -136,6 +136,7 @@ class Shards:
     packed: DataFrame
     n_tasks: int
     lanes: int
+    _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def total(
         self, work: Callable[[list[Shard]], Iterable[np.ndarray]], splits: Iterable[str] = SPLITS
@@ -150,8 +151,10 @@ class Shards:
             if part is not None:
                 yield pa.record_batch({"part": np.int32([part]), "vector": [total.tobytes()]})
 
-        read = self.packed.select("shard", "_width", *[f"_{split}" for split in sorted(splits)])
-        vectors = read.mapInArrow(per_task, _VECTORS)
+        columns = "shard", "_width", *[f"_{split}" for split in sorted(splits)]
+        if columns not in self._scans:
+            self._scans[columns] = self.packed.select(*columns)
+        vectors = self._scans[columns].mapInArrow(per_task, _VECTORS)
         return add_in_order(add_in_tree(vectors, n_tasks, _MAX_COLLECTED).toArrow())
 
 
