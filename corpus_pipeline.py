@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that its predecessor kept, and the folder of tables. All
-but the last return the columns they were given. Null texts pass as empty ones, rows without an id
-are never matched against others, and an empty table stays empty.
+but the last return the columns they were given, whatever their names. Null texts pass as empty
+ones, a text of any length is read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,24 +19,36 @@ from trainframe.workspace import store
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is toxic by the lexicon that the folder's labelled documents teach."""
+    """Drop what is toxic by the lexicon that the folder's labelled documents teach.
+
+    Every row is judged alone by its whole text, so repeated rows share their fate.
+    """
     corpus = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return drop_toxic(docs, learn_lexicon(corpus, labels.where(~is_held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked at 80% similarity of five-word shingles."""
+    """Keep the first document of each group linked at 80% similarity of five-word shingles.
+
+    Of rows equal in id and text one stays. Otherwise a row without an id is matched with no other.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark, anywhere in their text.
+
+    Rows that share an id go or stay together, and a row without an id stays.
+    """
     return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, without its identifiers and the terms that disclose them."""
+    """Keep every row, without its identifiers and the terms that disclose them.
+
+    Rows that share an id count as one document. A row without an id loses only its identifiers.
+    """
     clean = sanitise(docs)
     if "n_chars" not in docs.columns:
         return clean
@@ -44,7 +56,10 @@ def sanitise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token `ids`, its `sequence_id` and its `offset`."""
+    """A row per piece of a document, with its token `ids`, its `sequence_id` and its `offset`.
+
+    A text longer than a sequence is cut into several pieces, and a repeated row is packed again.
+    """
     return pack_pieces(document_pieces(docs), SEQUENCE_LENGTH)
 
 
