@@ -58,10 +58,10 @@ def test_passages_equal_brute_force(spark, rows, window):
 
 def test_records_relayed_over_several_hops_give_the_same_result(spark, monkeypatch):
     docs = corpus(spark, repetitive_rows())
-    direct = remove_repeated_passages(docs, 7).collect()
+    direct = remove_repeated_bytes(docs, 20).collect()
     monkeypatch.setattr("trainframe.llm.packets.MAX_FAN_OUT", 3)
     with configured(spark, {"spark.sql.shuffle.partitions": "19"}):
-        assert_same_rows(remove_repeated_passages(docs, 7), direct)
+        assert_same_rows(remove_repeated_bytes(docs, 20), direct)
 
 
 def test_the_remaining_text_keeps_its_layout(spark):

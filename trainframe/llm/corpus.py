@@ -48,22 +48,32 @@ def with_totals(
     A window would bring a group into one task. Here totals combine before their shuffle and come
     back through a salted join, copied only to the salts that the group has. `rows` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), _SALTS).cast("int"))
-    salt_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_salt"))
-    groups = salted.groupBy(key).agg(
-        F.bit_or(salt_bit).alias("_salts"),
+    groups = rows.groupBy(key).agg(
+        salts_in_use(spread_by),
         (F.lit(True) if having is None else having).alias("_wanted"),
         *[total.alias(name) for name, total in totals.items()],
     )
-    copies = (
-        groups.where(F.col("_wanted"))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .where(F.bit_get("_salts", "_salt") == 1)
-        .select(key, "_salt", *totals)
-    )
+    copies = copy_to_salts(groups.where(F.col("_wanted")).drop("_wanted"))
+    salted = rows.withColumn("_salt", salt_of(spread_by))
     return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
+def salt_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), _SALTS).cast("int")
+
+
+def salts_in_use(column: str) -> Column:
+    """An aggregate named `_salts`, with a bit for each salt that a group's rows have."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), salt_of(column))
+    return F.bit_or(bit).alias("_salts")
+
+
+def copy_to_salts(groups: DataFrame) -> DataFrame:
+    """Replace `_salts` by a row for each `_salt` among them."""
+    each = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return each.where(F.bit_get("_salts", "_salt") == 1).drop("_salts")
+
+
 def differs(column: str) -> Column:
     """An aggregate: whether a group has more than one value of `column`."""
     return F.min(column) != F.max(column)

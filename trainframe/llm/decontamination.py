@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trainframe.llm.bloom import broadcast_filter, passing
 from trainframe.llm.corpus import chunks, id_and_text
 from trainframe.llm.hashing import (
     LOWER_ALPHANUMERIC,
@@ -40,7 +41,6 @@ _SEEDS = "doc_id bigint, width int, word int, seed bigint, context binary"
 _WINDOWS = "doc_id bigint, passage bigint, start int, end int, words array<bigint>"
 # An overlap shorter than a window is a leak if chance would bring it about in fewer corpora.
 _LEAK_ODDS = 1e-6
-_MAX_FILTER_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,7 @@ def benchmark_overlaps(
     item_seeds = store(item_seeds, "item-seeds")
     tested = store(item_seeds.drop("item_id").distinct(), "benchmark-seeds")
     widths = [row.width for row in tested.select("width").distinct().collect()]
-    known = docs.sparkSession.sparkContext.broadcast(_seed_filter(tested))
+    known = broadcast_filter(tested, "seed")
 
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     hits = texts.mapInArrow(partial(_seeds, family=family, widths=widths, known=known), _SEEDS)
@@ -198,28 +198,6 @@ def _short_hashes(words: Words) -> np.ndarray:
     return (words.hashes >> 32).astype(np.uint32) | 1
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of at most 16 MiB, with two bits of one word per seed.
-
-    It only spares the join most training seeds. When it fills up, more of them get through.
-    """
-    n_words = min(_MAX_FILTER_WORDS, 4 << seeds.count().bit_length())
-    low, high = (
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
-        for place in (F.col("seed"), F.shiftright("seed", 6))
-    )
-    word = F.shiftright("seed", 12).bitwiseAND(n_words - 1).alias("word")
-    filled = seeds.groupBy(word).agg(F.bit_or(low.bitwiseOR(high)).alias("bits")).toArrow()
-    words = np.zeros(n_words, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words
-
-
-def _passing(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
-    found = words[(seeds >> 12) & (len(words) - 1)]
-    return np.flatnonzero((found >> (seeds & 63)) & (found >> (seeds >> 6 & 63)) & 1)
-
-
 def _seeds(
     batches: Iterator[pa.RecordBatch],
     family: SeedFamily,
@@ -242,7 +220,7 @@ def _seeds(
         own_width = np.minimum(words.counts, family.window).astype(np.int32)
         for mask, served in masks.items():
             seeds = _spaced_hashes(words.hashes, mask)
-            at = np.arange(len(seeds)) if known is None else _passing(seeds, known.value)
+            at = np.arange(len(seeds)) if known is None else passing(seeds, known)
             row = np.searchsorted(words.bounds, at, "right") - 1
             within = at + len(mask) <= words.bounds[row + 1]
             if known is None:
