@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import table_rows
 
@@ -8,3 +11,16 @@ from tests.helpers import table_rows
 @pytest.fixture(scope="session")
 def documents(medium_dir) -> list[tuple[int, str]]:
     return [(row["doc_id"], row["text"]) for row in table_rows(medium_dir, "documents")]
+
+
+@pytest.fixture
+def plans_run(monkeypatch, capsys) -> Callable[[], str]:
+    """Gives the plans of all tables written so far, and of whatever the test has explained."""
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        writer._df.explain()
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return lambda: capsys.readouterr().out

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import struct
 from collections import Counter
 from itertools import combinations
@@ -73,3 +74,10 @@ def test_odd_rows_and_empty_tables(spark):
     assert prints[9000] == prints[9001] == prints[9002] != prints[9003]
     assert (prints[9004], prints[1], prints[3]) == (prints[9005], prints[2], prints[9006])
     assert fingerprint_documents(corpus(spark, []), n_samples=8).count() == 0
+
+
+def test_no_python_worker_takes_part(spark, plans_run, monkeypatch):
+    monkeypatch.setattr(fingerprints, "_HOPELESS", 0)
+    fingerprint_documents(corpus(spark, [(1, "a text")]), n_samples=2).explain()
+    plans = plans_run()
+    assert plans.count("Physical Plan") == 3 and not re.search("Python|Arrow|Pandas", plans)

@@ -66,3 +66,7 @@ def test_tables_grow_with_the_square_of_the_minhashes(spark):
     assert [half_key_count(percent, 1e-6) for percent in (80, 85, 100)] == [24, 19, 2]
     with pytest.raises(ValueError):
         near_duplicate_groups(corpus(spark, []), percent=0)
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicate_groups(corpus(spark, [])).count() == 0

@@ -116,3 +116,13 @@ def test_report(spark, medium_dir, documents):
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert {*listed} <= {*row.spans.split(",")} and bool(row.spans) == bool(listed)
     assert any("term:" in row.spans for row in report.values())
+
+
+def test_a_row_without_an_id_loses_only_its_identifiers(spark):
+    texts = texts_of(sanitise(corpus(spark, [*CLINIC, (None, "Zorblat is at z@ex.org")])))
+    assert texts[None] == "Zorblat is at [EMAIL]"
+
+
+def test_no_python_worker_takes_part(spark, plans_run):
+    sanitise(corpus(spark, CLINIC)).explain()
+    assert not regex.search("Python|Arrow|Pandas", plans_run())

@@ -122,7 +122,8 @@ def remove_repeated_bytes(
     a row without an id neither loses nor causes anything.
 
     The `limits` balance the work and change no result. Tasks keep their sequential files under
-    `scratch`, a URI that PyArrow can open; by default that is the cluster's shared folder.
+    `scratch`, a URI that PyArrow can open; by default that is the cluster's shared folder. A task
+    needs about 50 bytes of memory for each byte of the longest text.
     """
     if not 1 <= min_length <= MAX_STRING_LENGTH - _WINDOWS_PER_STRING:
         raise ValueError(f"min_length must be 1 to {MAX_STRING_LENGTH - _WINDOWS_PER_STRING}")
