@@ -98,7 +98,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text without a letter is 'und' with score 0, as is every text if the model has no language.
     """
     texts = id_and_text(docs).select("doc_id", _words(F.col("text")).alias("words"))
-    each_word = texts.select(F.explode("words").alias("word"))
+    # Exploding the named column would add filters that each split the text once more.
+    each_word = docs.select(F.explode(_words(whole_text())).alias("word"))
     vocabulary = store(each_word.groupBy("word").agg(F.count("*").alias("n")), "vocabulary")
     scored = _sum_scores(texts, score_words(vocabulary, model), max(1, len(model.languages)))
 
