@@ -44,9 +44,7 @@ _CELLS_AT_ONCE = 2**18
 def byte_pair_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of what they decode to."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    ranks = Ranks.read()
-    decoded = decode_documents(encode_documents(docs, ranks, packed=True), ranks)
-    return decoded.select(
+    return encode_documents(docs, Ranks.read(), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -55,7 +53,11 @@ def byte_pair_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, packed: bool = False
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    packed: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
     """A row per input row, whatever its id and however often it repeats: doc_id, n_tokens, ids.
 
@@ -63,6 +65,8 @@ def encode_documents(
     has none. There are no special tokens, a piece that is itself a token is not merged, and of
     equal pairs the leftmost goes first. A text or a piece of any length is encoded whole; the
     matrices stay bounded, and a task needs a few copies of the longest text and of its ids.
+
+    `round_trip` adds what `decode_documents` would, without a second Python worker in each task.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -70,12 +74,15 @@ def encode_documents(
         splitter = regex.compile(pattern)
         for chunk in chunks(batches):
             ids, bounds = _encode_texts(chunk["text"].to_pylist(), splitter, shared.value)
-            lists = binary_array(ids, bounds) if packed else pa.ListArray.from_arrays(bounds, ids)
-            columns = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds), "ids": lists}
+            lists = pa.ListArray.from_arrays(bounds, ids)
+            columns = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds)}
+            columns["ids"] = binary_array(ids, bounds) if packed else lists
+            if round_trip:
+                columns["decoded"] = _decode(lists, shared.value.tokens)
             yield pa.record_batch(columns)
 
-    kind = "binary" if packed else "array<int>"
-    return id_and_text(docs).mapInArrow(encode, f"doc_id bigint, n_tokens bigint, ids {kind}")
+    schema = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
+    return id_and_text(docs).mapInArrow(encode, schema + (", decoded binary" if round_trip else ""))
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -87,12 +94,7 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        lists = ids if pa.types.is_nested(ids.type) else _unpacked(ids)
-        flat = lists.flatten()
-        is_token = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens.value)))
-        pieces = tokens.value.take(pc.if_else(is_token, flat, None))
-        bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+        return _decode(ids if pa.types.is_nested(ids.type) else _unpacked(ids), tokens.value)
 
     return encoded.withColumn("decoded", decode("ids"))
 
@@ -172,8 +174,8 @@ def _encode_texts(
     texts: Sequence[str], splitter: regex.Pattern, ranks: Ranks
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and each text's bounds. A null piece ends each text."""
-    each_text = (chain(map(itemgetter(0), splitter.finditer(text)), [None]) for text in texts)
-    pieces = chain.from_iterable(each_text)
+    matches = (splitter.finditer(text, concurrent=False) for text in texts)
+    pieces = chain.from_iterable(chain(map(itemgetter(0), own), [None]) for own in matches)
     ids, bounds, n_ids = [], [[0]], 0
     while some := list(islice(pieces, _PIECES_AT_ONCE)):
         numbered = pa.array(some, pa.string()).cast(pa.binary()).dictionary_encode()
@@ -276,6 +278,14 @@ def _in_order(numbers: Sequence[np.ndarray], lists: Sequence[pa.ListArray]) -> p
     return pa.concat_arrays(lists).take(np.argsort(np.concatenate(numbers)))
 
 
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    is_token = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    pieces = tokens.take(pc.if_else(is_token, ids, None))
+    bounds = bounds_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+
+
 def _unpacked(packed: pa.Array) -> pa.ListArray:
     is_whole = pc.equal(pc.bit_wise_and(pc.binary_length(packed), 3), 0).fill_null(False)
     data, bounds = flat_bytes(pc.if_else(is_whole, packed, b""))
