@@ -65,7 +65,7 @@ def test_odd_vectors_are_left_out_and_odd_ids_stay(spark, tmp_path):
 
 
 def test_a_deviation_beyond_64_bits_is_null(spark, tmp_path):
-    found = report_on(spark, [(1, [3e38]), (2, [-3e38])], tmp_path)
+    found = report_on(spark, [(1, [3e38]), (2, [0.0])], tmp_path)
     assert_same_rows(found, [(1, 1, 2, None, 1.0, 1.0, 0.0), (2, 1, 2, None, -1.0, 1.0, 0.0)])
 
 

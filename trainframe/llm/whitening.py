@@ -62,7 +62,7 @@ def whitening_report(spark: SparkSession, folder: str, n_components: int = 8) ->
     """A row per sound embedding and leading component, after rounding down to a fixed-point grid.
 
     `deviation` is the exact squared length of n times the vector less the sum of all, or null if
-    that exceeds 64 bits. `identity_error` is measured on the whitened values as they were stored.
+    that needs more than 64 bits. `identity_error` is measured on the stored whitened values.
     """
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
     sound = embeddings.where(_is_sound(F.col("embedding")))
@@ -246,7 +246,8 @@ def _on_grid(entry: Column) -> Column:
 
 def _deviation(gridded: DataFrame, n: int) -> Column:
     entries = gridded.select(F.posexplode("x")).withColumn("col", F.col("col").try_cast("long"))
-    totals = sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())
+    whole_sum = F.when(F.count("col") == n, F.try_sum("col"))
+    totals = sorted(entries.groupBy("pos").agg(whole_sum).collect())
     sums = F.lit([total for _, total in totals]).cast("array<long>")
 
     def square(entry: Column, total: Column) -> Column:
