@@ -9,9 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, table_rows
-from tests.test_ranking import UNMERGED_PARTITIONS
-from tests.test_training import measurements
+from tests.helpers import UNMERGED_PARTITIONS, assert_same_rows, measurements, table_rows
 from trainframe.cli import main
 from trainframe.operators import training
 from trainframe.operators.folds import deal_folds

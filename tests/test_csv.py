@@ -14,10 +14,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.helpers import as_csv, assert_same_rows, deliveries_of, in_ranges_of, rows_of, table_rows
 from trainframe.queries import files, texts
 from trainframe.sources import csv_folders, datasets, deliveries, file_parts
-from trainframe.workspace import configured
 
 READERS = {
     "flowers": files.flower_csv_read,
@@ -28,18 +27,6 @@ READERS = {
 AWKWARD = ['"', ",", "\n", "\r", "\\", " ", "#", "\0", "\ufeff", "好", "😀"]
 
 
-def deliveries_of(spark, contents):
-    rows = [(number, f"{number}.csv", None, content) for number, content in enumerate(contents)]
-    schema = "file_id bigint, file_name string, modified_at timestamp, content binary"
-    return spark.createDataFrame(rows, schema)
-
-
-def as_csv(records, **dialect) -> str:
-    text = io.StringIO(newline="")
-    csv.writer(text, **dialect).writerows(records)
-    return text.getvalue()
-
-
 def folder_records(folder: Path) -> list[tuple]:
     """What any other CSV reader finds in an exported folder."""
     records = []
@@ -99,10 +86,6 @@ def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
     assert rows_of(deliveries.rejected(parsed)) == [(0, "0.csv", 2, "too_many_fields")]
 
 
-def in_ranges_of(spark, n_bytes):
-    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(n_bytes)})
-
-
 def test_a_long_file_is_read_by_many_tasks_and_is_never_one_value(spark, tmp_path):
     records = [(n % 2, f"{random.Random(n).getrandbits(256):x}\n") for n in range(80_000)]
     content = as_csv([("a", "b"), *records]).encode()

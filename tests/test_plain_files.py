@@ -14,8 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, rows_of
-from tests.test_csv import as_csv, deliveries_of, in_ranges_of
+from tests.helpers import as_csv, assert_same_rows, deliveries_of, in_ranges_of, rows_of
 from trainframe.cli import main
 from trainframe.sources import datasets
 from trainframe.sources.file_parts import QUOTED_BYTES_SETTING, read_lines, whole_record_parts

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NO_BROADCASTS, assert_same_rows, rows_of, table_rows
+from tests.helpers import NO_BROADCASTS, UNMERGED_PARTITIONS, assert_same_rows, rows_of, table_rows
 from tests.odd_tables import HIGHEST, LOWEST
 from trainframe.operators.batches import batches_ordered, batches_shuffled
 from trainframe.operators.distribution import BROADCAST_SETTING, SizedTable, lookup
@@ -19,8 +19,6 @@ from trainframe.operators.vocabulary import pack_place, unpack_place
 from trainframe.queries import texts
 from trainframe.workspace import configured
 
-UNMERGED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 def test_numbers_run_on_across_partitions(spark):
     ids = [LOWEST, *range(0, 3000, 3), 2**40, HIGHEST]

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.helpers import assert_same_rows, rows_of, table_rows
-from trainframe.functions.numbers import draw, standard_normal
+from tests.helpers import assert_same_rows, measurements, rows_of, table_rows
+from trainframe.functions.numbers import draw
 from trainframe.kernels.descent import Lane, train_epoch
 from trainframe.kernels.runs import Run, Shard, visit
 from trainframe.operators import shards, training
@@ -20,12 +20,6 @@ from trainframe.sources.tables import FLOWER_FEATURES
 from trainframe.workspace import configured
 
 
-def measurements(spark, n):
-    """Rows whose `y` is the difference of `a` and `b`, plus a little noise."""
-    a, b, noise = (standard_normal(seed, "id") for seed in range(3))
-    return spark.range(n).withColumns({"a": a, "b": b, "y": a - b + noise * 0.2})
-
-
 def examples(spark, n):
     split = F.lit(["train", "train", "train", "val", "test"])[F.col("id") % 5].alias("split")
     features = F.array("a", "b").alias("features")
