@@ -18,8 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trainframe.llm.corpus import id_and_text, whole_text
+from trainframe.llm.corpus import chunks, id_and_text, whole_text
+from trainframe.llm.hashing import string_hashes
 from trainframe.operators.distribution import SizedTable, broadcast_limit, lookup, salted_join
 from trainframe.workspace import store
 
@@ -29,6 +31,7 @@ _WORD_LEVEL = 0
 # How much rarer than a level's rarest known feature a language is taken to find one that it lacks.
 _UNSEEN_RATIO = 4
 
+_CHUNK_BYTES = 4 * 2**20
 _PARTIAL_SUMS = (
     "doc_id bigint, n_words bigint, sums array<double>, rare array<struct<key: bigint, uses: int>>"
 )
@@ -61,13 +64,8 @@ def count_language_features(docs: DataFrame, longest_ngram: int = 5) -> DataFram
 
     Words are counted first, so n-grams are cut once per distinct word, with a space on both sides.
     """
-    words = (
-        docs.where(F.col("lang").isNotNull())
-        .select(F.col("lang").cast("string"), F.explode(_words(whole_text())).alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("n"))
-    )
-    words = store(words, "word-counts")
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    words = _count_words(labelled.where(F.col("lang").isNotNull()))
     ngrams = _ngrams(words, range(1, longest_ngram + 1)).groupBy("lang", "level", "feature")
     whole = words.select("lang", F.lit(_WORD_LEVEL).alias("level"), "word", "n")
     return store(ngrams.agg(F.sum("n").alias("n")), "ngram-counts").union(whole)
@@ -97,10 +95,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Every word of a text of any length counts. A tie goes to the language with more training text.
     A text without a letter is 'und' with score 0, as is every text if the model has no language.
     """
-    texts = id_and_text(docs).select("doc_id", _words(F.col("text")).alias("words"))
-    # Exploding the named column would add filters that each split the text once more.
-    each_word = docs.select(F.explode(_words(whole_text())).alias("word"))
-    vocabulary = store(each_word.groupBy("word").agg(F.count("*").alias("n")), "vocabulary")
+    texts = id_and_text(docs)
+    vocabulary = _count_words(texts.select("text"))
     scored = _sum_scores(texts, score_words(vocabulary, model), max(1, len(model.languages)))
 
     top, root = F.array_max("sums"), F.sqrt("n_words")
@@ -116,7 +112,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def score_words(vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
-    """For distinct (word, n) rows: the word's hash as `key`, n, and its `scores` by language."""
+    """For distinct (word, key, n) rows: the `key`, n, and the word's `scores` by language."""
     numbers = range(max(1, len(model.languages)))
     gains = [F.zeroifnull(F.try_element_at("gains", F.lit(number))) for number in numbers]
 
@@ -130,7 +126,7 @@ def score_words(vocabulary: DataFrame, model: LanguageModel) -> DataFrame:
     known_words = known_at(_WORD_LEVEL).toDF("word", "gains")
     joined = vocabulary.join(known_words.hint("merge"), "word", "left")
     outcome = F.when(is_known, as_scores(gains)).alias("scores"), F.when(~is_known, F.col("word"))
-    words = joined.select(F.xxhash64("word"), "n", *outcome).toDF("key", "n", "scores", "word")
+    words = joined.select("key", "n", *outcome).toDF("key", "n", "scores", "word")
     words = store(words, "word-scores")
     found, unseen = [words.dropna(subset="scores").drop("word")], words.dropna(subset="word")
     for level in range(model.longest_ngram, 0, -1):
@@ -159,10 +155,10 @@ def _sum_scores(texts: DataFrame, scores: DataFrame, n_languages: int) -> DataFr
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = pd.Index(shared.value[0])
-        return (_partial_sums(batch, keys, shared.value[1]) for batch in batches)
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            yield _partial_sums(chunk, keys, shared.value[1])
 
-    keyed = texts.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("keys"))
-    partial = keyed.mapInArrow(sum_common, _PARTIAL_SUMS)
+    partial = texts.mapInArrow(sum_common, _PARTIAL_SUMS)
     partial = store(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     uses = F.col("uses").cast("double")
     rare_sums = F.array(*[F.sum(uses * F.col("scores")[n]) for n in range(n_languages)])
@@ -178,12 +174,12 @@ def _sum_scores(texts: DataFrame, scores: DataFrame, n_languages: int) -> DataFr
 
 def _partial_sums(texts: pa.RecordBatch, common: pd.Index, scores: np.ndarray) -> pa.RecordBatch:
     """The summed `scores` of each text's `common` words, and its distinct other words, counted."""
-    keys = texts["keys"].flatten().to_numpy()
-    text = pc.list_parent_indices(texts["keys"]).to_numpy()
-    place, bounds = common.get_indexer(keys), np.arange(len(texts) + 1)
+    text, number, distinct = _split_words(texts["text"])
+    keys = string_hashes(distinct).view(np.int64)
+    place, bounds = common.get_indexer(keys)[number], np.arange(len(texts) + 1)
     is_common = place >= 0
     sums = [np.bincount(text[is_common], own[place[is_common]], len(texts)) for own in scores]
-    rare = pa.table({"text": text[~is_common], "key": keys[~is_common]})
+    rare = pa.table({"text": text[~is_common], "key": keys[number[~is_common]]})
     rare = rare.group_by(["text", "key"], use_threads=False).aggregate([([], "count_all")])
     holder, key, uses = (column.to_numpy() for column in rare.sort_by("text").columns)
     entries = pa.StructArray.from_arrays([key, np.int32(uses)], ["key", "uses"])
@@ -196,10 +192,41 @@ def _partial_sums(texts: pa.RecordBatch, common: pd.Index, scores: np.ndarray) -
     return pa.record_batch(columns)
 
 
-def _words(text: Column) -> Column:
-    """In lower case, the runs of letters and of the marks that follow them."""
-    letters = F.regexp_replace(F.lower(text), r"[^a-z \p{L}\p{M}]\p{M}*|(?:^| )\p{M}+", " ")
-    return F.array_remove(F.split(letters, " "), "")
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each `word` with its hash as `key` and its uses as `n`, by the columns beside `text`."""
+    by = texts.drop("text").schema
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            text, number, distinct = _split_words(chunk["text"])
+            uses = pa.table({name: chunk[name].take(text) for name in by.names} | {"word": number})
+            counts = uses.group_by(uses.column_names, False).aggregate([([], "count_all")])
+            *groups, word, n = counts.columns
+            keys = string_hashes(distinct).view(np.int64)[word.to_numpy()]
+            names = [*by.names, "word", "key", "n"]
+            yield from pa.table([*groups, distinct.take(word), keys, n], names).to_batches()
+
+    columns = StructType([*by, *StructType.fromDDL("word string, key bigint, n bigint")])
+    counts = texts.mapInArrow(count, columns).groupBy(*by.names, "word", "key")
+    return store(counts.agg(F.sum("n").alias("n")), "word-counts")
+
+
+def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Each word's text and number, and the distinct words that those numbers stand for.
+
+    Words are runs of letters and of the marks that follow them, in lower case. What lies between
+    two spaces is searched for them only once, however often it occurs.
+    """
+    spaced = pc.ascii_split_whitespace(texts)
+    stretches = spaced.flatten().dictionary_encode()
+    others = r"^\p{M}+|[^\p{L}\p{M}]\P{L}*"
+    letters = pc.replace_substring_regex(pc.utf8_lower(stretches.dictionary), others, " ")
+    inner = pc.split_pattern(letters, " ")
+    words = pc.if_else(pc.equal(inner.values, ""), None, inner.values).dictionary_encode()
+    each = pa.ListArray.from_arrays(inner.offsets, words.indices).take(stretches.indices)
+    text = pc.list_parent_indices(spaced).take(pc.list_parent_indices(each))
+    found = (column.filter(each.values.is_valid()).to_numpy() for column in (text, each.values))
+    return *found, words.dictionary
 
 
 def _ngrams(words: DataFrame, levels: range | list[int]) -> DataFrame:
