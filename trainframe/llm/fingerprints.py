@@ -24,6 +24,7 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # mean about once in ten million samples, so a term that surely does is spared the logarithms. The
 # few texts with a sample in which every term does are sampled again without any bound.
 _HOPELESS = 16
+_KEY_CELLS = 2**16
 
 
 def fingerprint_documents(
@@ -42,7 +43,7 @@ def fingerprint_documents(
     doubtful = prints.where(~F.col("is_sure")).select(F.struct(*plain).alias("key"))
     found = prints.where(F.col("is_sure"))
     if (doubtful := SizedTable.measure(doubtful)).n_rows:
-        again = lookup(rows.withColumn("key", F.struct(*plain)), doubtful, "key", ["text"], "semi")
+        again = _rows_with_keys(rows, plain, doubtful)
         found = found.union(store(_fingerprints(again, plain, n_samples, math.inf), "fingerprints"))
     return found.drop("is_sure").toDF(*key, "fingerprint")
 
@@ -56,6 +57,14 @@ def likeness(one: Column, other: Column) -> Column:
     return F.array_size(equal) / F.array_size(starts)
 
 
+def _rows_with_keys(rows: DataFrame, key: Sequence[str], wanted: SizedTable) -> DataFrame:
+    """Unlike the join, a coarse filter on one key column can move below a shuffle by it."""
+    cell = F.pmod(F.xxhash64(key[0]), _KEY_CELLS)
+    cells = [number for (number,) in wanted.frame.select("key.*").select(cell).distinct().collect()]
+    near = rows.where(cell.isin(cells)).withColumn("key", F.struct(*key))
+    return lookup(near, wanted, "key", ["text"], "semi")
+
+
 def _fingerprints(rows: DataFrame, key: Sequence[str], n_samples: int, bound: float) -> DataFrame:
     """A fingerprint `is_sure` if every sample lies below the values that the `bound` left out."""
     terms = rows.select(*key, F.inline_outer(_weighted_terms(F.col("text"), bound)))
