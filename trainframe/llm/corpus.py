@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trainframe.operators.distribution import SizedTable
+
 SPANS = "array<struct<start: int, end: int>>"
 
 _SALTS = 64
@@ -26,6 +28,13 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"))
 
 
+def filter_by_id(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
+    """Keep or drop the rows whose doc_id is in `ids`. While those are few, no text is shuffled."""
+    distinct = SizedTable.materialize(ids.select("doc_id").distinct())
+    listed = distinct.frame.toDF("listed_id").hint("broadcast" if distinct.is_small else "merge")
+    return docs.join(listed, docs["doc_id"] == listed["listed_id"], "semi" if keep else "anti")
+
+
 def chunks(batches: Iterable[pa.RecordBatch], n_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows that hold at most `n_bytes` of `text`, plus one more text."""
     for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.llm.bloom import broadcast_filter, passing
-from trainframe.llm.corpus import chunks, id_and_text
+from trainframe.llm.corpus import chunks, filter_by_id, id_and_text
 from trainframe.llm.hashing import (
     LOWER_ALPHANUMERIC,
     MULTIPLIERS,
@@ -170,8 +170,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows whose id has no leak of the benchmark, and those without an id."""
     overlaps = benchmark_overlaps(docs, benchmark, family)
-    leaks = overlaps.where(F.col("is_leak")).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    return filter_by_id(docs, overlaps.where(F.col("is_leak")), keep=False)
 
 
 def _weigh_short_overlaps(windows: DataFrame, texts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trainframe.functions.numbers import quotient
-from trainframe.llm.corpus import chunks, differs, id_and_text, with_totals
+from trainframe.llm.corpus import chunks, differs, filter_by_id, id_and_text, with_totals
 from trainframe.llm.hashing import LOWER_BETWEEN_SPACES, RabinKarp, Words, bounds_of, mix, unroll
 from trainframe.operators.distribution import salted_join
 from trainframe.workspace import store
@@ -87,9 +87,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document of least id from each group, and one of any rows equal in id and text."""
     groups = near_duplicate_groups(docs, shingle_words, percent)
-    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("copy_id"))
-    firsts = docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
-    return firsts.dropDuplicates(["doc_id", "text"])
+    repeated = groups.groupBy("doc_id").count().where(F.col("count") > 1)
+    firsts = filter_by_id(docs, groups.where(~F.col("kept")), keep=False)
+    has_id = F.col("doc_id").isNotNull()
+    alike = filter_by_id(firsts, repeated, keep=True).union(firsts.where(~has_id))
+    single = filter_by_id(firsts.where(has_id), repeated, keep=False)
+    return single.union(alike.dropDuplicates(["doc_id", "text"]))
 
 
 def half_key_count(percent: int, miss_rate: float) -> int:
