@@ -7,11 +7,13 @@ get through, and the join's result stays the same.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MAX_WORDS = 2**21
+_PAGE_BITS = 14
 
 
 def broadcast_filter(rows: DataFrame, hashes: str) -> Broadcast:
@@ -22,9 +24,11 @@ def broadcast_filter(rows: DataFrame, hashes: str) -> Broadcast:
         for place in (F.col(hashes), F.shiftright(hashes, 6))
     )
     word = F.shiftright(hashes, 12).bitwiseAND(n_words - 1).alias("word")
-    filled = rows.groupBy(word).agg(F.bit_or(low.bitwiseOR(high)).alias("bits")).toArrow()
+    filled = rows.groupBy(word).agg(F.bit_or(low.bitwiseOR(high)).alias("bits"))
+    pages = filled.groupBy(F.shiftright("word", _PAGE_BITS))
     words = np.zeros(n_words, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    for first, page in pages.applyInArrow(_dense_page, "first bigint, page binary").collect():
+        words[first : first + len(page) // 8] = np.frombuffer(page, np.int64)
     return rows.sparkSession.sparkContext.broadcast(words)
 
 
@@ -32,3 +36,10 @@ def passing(hashes: np.ndarray, known: Broadcast) -> np.ndarray:
     """The places of the signed hashes that may be in the filter."""
     found = known.value[(hashes >> 12) & (len(known.value) - 1)]
     return np.flatnonzero((found >> (hashes & 63)) & (found >> (hashes >> 6 & 63)) & 1)
+
+
+def _dense_page(filled: pa.Table) -> pa.Table:
+    places = filled["word"].to_numpy()
+    page = np.zeros(np.ptp(places) + 1, np.int64)
+    page[places - places.min()] = filled["bits"].to_numpy()
+    return pa.table({"first": [places.min()], "page": [page.tobytes()]})
