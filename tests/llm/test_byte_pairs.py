@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import string
 import unicodedata
@@ -71,6 +72,13 @@ def test_odd_rows_are_encoded_and_come_back(spark, ranks, library):
     assert decode_documents(encode_documents(corpus(spark, []), ranks), ranks).count() == 0
 
 
+def test_executors_need_no_copy_of_the_package(spark, ranks, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    decode_documents(encode_documents(corpus(spark, []), ranks), ranks)
+    assert sent and b"trainframe" not in pickle.dumps(sent)
+
+
 def test_what_is_no_token_decodes_to_null(spark):
     ranks = Ranks.of(SINGLE_BYTES | {b"ab": 300})
     lists = [[300, 255], [], None, [97, None], [299], [301], [-1]]

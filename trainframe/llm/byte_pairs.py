@@ -68,17 +68,20 @@ def encode_documents(
 
     `round_trip` adds what `decode_documents` would, without a second Python worker in each task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # Executors need not have this package, so a broadcast may hold none of its classes.
+    arrays = ranks.tokens, ranks.byte_ids, ranks.pairs.keys, ranks.pairs.merged
+    shared = docs.sparkSession.sparkContext.broadcast(arrays)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = regex.compile(pattern)
+        tokens, byte_ids, *pairs = shared.value
+        splitter, own = regex.compile(pattern), Ranks(tokens, byte_ids, PairTable(*pairs))
         for chunk in chunks(batches):
-            ids, bounds = _encode_texts(chunk["text"].to_pylist(), splitter, shared.value)
+            ids, bounds = _encode_texts(chunk["text"].to_pylist(), splitter, own)
             lists = pa.ListArray.from_arrays(bounds, ids)
             columns = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds)}
             columns["ids"] = binary_array(ids, bounds) if packed else lists
             if round_trip:
-                columns["decoded"] = _decode(lists, shared.value.tokens)
+                columns["decoded"] = _decode(lists, tokens)
             yield pa.record_batch(columns)
 
     schema = f"doc_id bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
