@@ -6,10 +6,10 @@ import hashlib
 import pickle
 import random
 import string
-import unicodedata
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -25,6 +25,7 @@ from trainframe.llm.byte_pairs import (
     byte_pair_report,
     decode_documents,
     encode_documents,
+    newer_characters,
 )
 from trainframe.operators.distribution import small_table
 
@@ -48,7 +49,8 @@ def library_encoder(ranks: Ranks):
 
 
 def encoded(texts, ranks) -> list[list[int]]:
-    ids, bounds = byte_pairs._encode_texts(texts, regex.compile(SPLIT_PATTERN), ranks)
+    pieces = byte_pairs._split(pa.array(texts), regex.compile(SPLIT_PATTERN), newer_characters())
+    ids, bounds = byte_pairs._encode_texts(pieces, ranks)
     return [ids[start:end].tolist() for start, end in pairwise(bounds)]
 
 
@@ -62,7 +64,7 @@ def test_the_report_equals_the_library_on_every_document(spark, medium_dir, docu
 
 
 def test_odd_rows_are_encoded_and_come_back(spark, ranks, library):
-    rows = [*ODD_ROWS, (1, "<|endoftext|> it's  2  \n\n tabs\t\tend ")]
+    rows = [*ODD_ROWS, (1, "<|endoftext|> it's  2  \n\n tabs\t\tend "), (2, "é \U000323b0's")]
     found = decode_documents(encode_documents(corpus(spark, rows), ranks), ranks)
     expected = [
         (doc_id, len(ids := library(text or "")), ids, (text or "").encode())
@@ -101,9 +103,8 @@ def test_any_texts_equal_the_library(ranks, library, texts):
 
 
 def test_every_assigned_character_is_split_as_the_library_splits_it(ranks, library):
-    skipped = ("Cn", "Cs", "Co")
-    assigned = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in skipped]
-    texts = [f"{character}'s  {character}" for character in assigned]
+    assigned = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    texts = [f"{character}'s  {character}" for character in [*assigned, "\uffff", "\ue000"]]
     assert encoded(texts, ranks) == [library(text) for text in texts]
 
 

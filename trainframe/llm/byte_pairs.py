@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain, islice
 from operator import itemgetter
 
@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trainframe.llm.corpus import chunks, id_and_text
+from trainframe.llm.corpus import chunks, covered_spans, id_and_text
 from trainframe.llm.hashing import MULTIPLIERS, binary_array, bounds_of, flat_bytes
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -36,6 +37,7 @@ MAX_TOKENS = 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 _PADDING = MAX_TOKENS
 _FREE_SLOT = -1
+_NEVER_ASSIGNED = "\uffff"
 _ROW_BYTES = 256
 _PIECES_AT_ONCE = 2**18
 _CELLS_AT_ONCE = 2**18
@@ -64,19 +66,20 @@ def encode_documents(
     `ids` is a list or, if `packed`, little-endian 32-bit integers end to end. A null or empty text
     has none. There are no special tokens, a piece that is itself a token is not merged, and of
     equal pairs the leftmost goes first. A text or a piece of any length is encoded whole; the
-    matrices stay bounded, and a task needs a few copies of the longest text and of its ids.
+    matrices stay bounded, and a task needs a few copies of the longest text and of its ids. To the
+    pattern, a character is a letter or a digit only if it is one to the tiktoken library.
 
     `round_trip` adds what `decode_documents` would, without a second Python worker in each task.
     """
     # Executors need not have this package, so a broadcast may hold none of its classes.
     arrays = ranks.tokens, ranks.byte_ids, ranks.pairs.keys, ranks.pairs.merged
-    shared = docs.sparkSession.sparkContext.broadcast(arrays)
+    shared, newer = docs.sparkSession.sparkContext.broadcast(arrays), newer_characters()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, byte_ids, *pairs = shared.value
         splitter, own = regex.compile(pattern), Ranks(tokens, byte_ids, PairTable(*pairs))
         for chunk in chunks(batches):
-            ids, bounds = _encode_texts(chunk["text"].to_pylist(), splitter, own)
+            ids, bounds = _encode_texts(_split(chunk["text"], splitter, newer), own)
             lists = pa.ListArray.from_arrays(bounds, ids)
             columns = {"doc_id": chunk["doc_id"], "n_tokens": np.diff(bounds)}
             columns["ids"] = binary_array(ids, bounds) if packed else lists
@@ -173,12 +176,37 @@ class Ranks:
         return cls(tokens, np.int32([ids[byte] for byte in single_bytes]), PairTable.of(merges))
 
 
-def _encode_texts(
-    texts: Sequence[str], splitter: regex.Pattern, ranks: Ranks
-) -> tuple[np.ndarray, np.ndarray]:
+@cache
+def newer_characters() -> str:
+    """A class of the characters that `regex` knows and the tiktoken library takes for unassigned.
+
+    Each brings its own Unicode tables. An encoder skips what its pattern does not match, so one
+    that matches only unassigned characters tells them.
+    """
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    assigned = regex.sub(r"[\p{Cn}\p{Co}]+", "", everything)
+    ids = {bytes([value]): value for value in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=r"\p{Cn}", mergeable_ranks=ids, special_tokens={})
+    newer = sieve.decode(sieve.encode_ordinary(assigned + _NEVER_ASSIGNED))
+    spans = covered_spans(np.sort([*map(ord, newer)]), 1)
+    return f"[{''.join(f'{chr(start)}-{chr(end - 1)}' for start, end in spans)}]"
+
+
+def _split(texts: pa.Array, splitter: regex.Pattern, newer: str) -> Iterator[Iterable[str]]:
+    """Each text's pieces, cut as if the characters of the class `newer` were unassigned."""
+    masked = pc.replace_substring_regex(texts, newer, _NEVER_ASSIGNED)
+    for text, seen in zip(texts.to_pylist(), masked.to_pylist()):
+        matches = splitter.finditer(seen, concurrent=False)
+        yield map(itemgetter(0), matches) if seen == text else _spanned(text, matches)
+
+
+def _spanned(text: str, matches: Iterable[regex.Match]) -> Iterator[str]:
+    return (text[match.start() : match.end()] for match in matches)
+
+
+def _encode_texts(texts: Iterable[Iterable[str]], ranks: Ranks) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and each text's bounds. A null piece ends each text."""
-    matches = (splitter.finditer(text, concurrent=False) for text in texts)
-    pieces = chain.from_iterable(chain(map(itemgetter(0), own), [None]) for own in matches)
+    pieces = chain.from_iterable(chain(own, [None]) for own in texts)
     ids, bounds, n_ids = [], [[0]], 0
     while some := list(islice(pieces, _PIECES_AT_ONCE)):
         numbered = pa.array(some, pa.string()).cast(pa.binary()).dictionary_encode()
