@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows
 from tests.llm import plain
-from tests.llm.corpora import ODD_ROWS, corpus
+from tests.llm.corpora import ODD_ROWS, corpus, text_of
 from trainframe.llm.substrings import remove_repeated_passages, repeated_passage_report
 from trainframe.llm.suffixes import (
     Limits,
@@ -102,6 +102,27 @@ def test_overlapping_strings_and_short_copies(spark):
     assert dict(found.collect()) == {1: b"abcd", 2: b"xey", 3: b"--", 4: b"ab", 5: b"ab", 6: b""}
 
 
+def copied_rows() -> list[tuple[int, str]]:
+    """Id 5 has a stand-in for one text, and is the first holder of that stand-in's other text."""
+    one, other = text_of(40, 1), text_of(40, 2)
+    rows = [(1, one), (5, one), (5, one), (5, other), (300, one), (300, other)]
+    return rows + [(doc_id, one if doc_id % 2 else "too short") for doc_id in range(10, 200)]
+
+
+def test_copies_share_only_their_own_text_with_a_stand_in(spark):
+    expected = [(*row[:4], bytes(row[4])) for row in outcomes(as_bytes(copied_rows()), 50)]
+    assert_same_rows(remove_repeated_bytes(corpus(spark, copied_rows())), expected)
+
+
+def test_copies_lose_only_what_the_suffix_array_finds(spark, monkeypatch):
+    def nothing_in_common(strings, folder):
+        return np.zeros(1, np.int32), np.zeros(1, np.uint8), np.zeros(1, np.uint8)
+
+    monkeypatch.setattr("trainframe.llm.suffixes.sort_suffixes", nothing_in_common)
+    found = remove_repeated_bytes(corpus(spark, copied_rows())).collect()
+    assert {row.n_removed for row in found} == {0}
+
+
 def test_bytes_report(spark, medium_dir, documents):
     expected = [
         (doc_id, size, n_removed, len(spans), sha256(bytes(kept)).hexdigest())

@@ -5,8 +5,9 @@ overlapping strings cut from the documents. Anchors route them into many collect
 equal windows always meet, and each collection is sorted on its own. In its suffix array, a run of
 long common prefixes is a set of equal windows, and all but those of its first document are repeats.
 
-Two kinds of large groups are combined beforehand: of identical texts only the first takes part,
-and under a hot anchor a chunk sends each different string once.
+Two kinds of large groups are combined beforehand. Of identical texts, the first and the last are
+sorted, and the last stands in for those between them. Under a hot anchor, a chunk sends each
+different string once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
@@ -43,7 +44,7 @@ from trainframe.llm.packets import (
     first_holders,
     notes_for,
 )
-from trainframe.operators.distribution import arrow_schema
+from trainframe.operators.distribution import arrow_schema, salted_join
 from trainframe.workspace import shared_folder, store
 
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, removed {SPANS}, kept binary"
@@ -131,34 +132,58 @@ def remove_repeated_bytes(
     shared_folder(spark)
     scratch = scratch or spark.sparkContext.getCheckpointDir()
 
-    texts, n_bytes = _mark_copies(texts)
-    originals = texts.where(~F.col("is_copy")).drop("is_copy")
-    routes = store(route_shared_anchors(originals, n_bytes, min_length, limits), "routes")
+    copies, n_bytes = _represented_copies(texts)
+    to_sort = _without(texts, copies)
+    routes = store(route_shared_anchors(to_sort, n_bytes, min_length, limits), "routes")
     route_bytes = routes.agg(F.sum(F.octet_length("notes"))).first()[0]
     repeats = compare_in_buckets(
-        originals.join(routes.hint("merge"), "doc_id"),
+        to_sort.join(routes.hint("merge"), "doc_id"),
         bucket_count(spark, route_bytes, _ANCHORS_PER_COLLECTION * ROUTE.itemsize),
         np.dtype([*_ORIGIN, ("symbols", "u1", (_longest_string(min_length),))]),
         _REPEAT,
         partial(_candidate_strings, width=min_length),
         partial(_repeats_in_collection, width=min_length, scratch=scratch),
     )
-    noted = texts.join(store(repeats, "repeated-windows").hint("merge"), "doc_id", "left")
+    noted = _with_notes(texts, store(repeats, "repeated-windows"), copies)
     remove = partial(_remove, width=min_length, schema=arrow_schema(_RESULT))
     return noted.mapInArrow(remove, _RESULT)
 
 
-def _mark_copies(texts: DataFrame) -> tuple[DataFrame, int]:
-    """Add whether a text `is_copy` of one with a smaller id, and count the bytes of all."""
-    digest = F.sha2("text", 256)
-    digests = texts.select("doc_id", digest.alias("digest"), F.octet_length("text").alias("size"))
-    digests = store(digests, "digests")
-    groups = with_totals(digests, "digest", "doc_id", differs("doc_id"), first=F.min("doc_id"))
-    later = groups.where(F.col("doc_id") > F.col("first")).groupBy("doc_id")
-    copies = store(later.agg(F.collect_set("digest").alias("copied")), "copies")
-    is_copy = F.array_contains("copied", digest).eqNullSafe(True).alias("is_copy")
-    marked = texts.join(copies.hint("merge"), "doc_id", "left").select("doc_id", "text", is_copy)
-    return marked, digests.agg(F.sum("size")).first()[0] or 0
+def _digest() -> Column:
+    return F.sha2("text", 256)
+
+
+def _represented_copies(texts: DataFrame) -> tuple[DataFrame, int]:
+    """(doc_id, digest, stand_in) for a text's holders between its first and last, and all bytes.
+
+    The holders after the first all fare alike, so the last one's outcome is also theirs.
+    """
+    size, doc_id = F.octet_length("text").alias("size"), F.col("doc_id")
+    digests = store(texts.select(doc_id, _digest().alias("digest"), size), "digests")
+    ends = {"first": F.min(doc_id), "stand_in": F.max(doc_id)}
+    groups = with_totals(digests, "digest", "doc_id", differs("doc_id"), **ends)
+    inner = groups.where((doc_id > F.col("first")) & (doc_id < F.col("stand_in")))
+    copies = store(inner.select(doc_id, "digest", "stand_in").distinct(), "copies")
+    return copies, digests.agg(F.sum("size")).first()[0] or 0
+
+
+def _without(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    listed = copies.groupBy("doc_id").agg(F.collect_set("digest").alias("copied"))
+    is_copy = F.array_contains("copied", _digest()).eqNullSafe(True)
+    return texts.join(listed.hint("merge"), "doc_id", "left").where(~is_copy).drop("copied")
+
+
+def _with_notes(texts: DataFrame, repeats: DataFrame, copies: DataFrame) -> DataFrame:
+    """Give each text the `notes` of its stand-in, if it has one, and else those of its own id."""
+    lent = repeats.withColumnRenamed("doc_id", "stand_in")
+    by_digest = F.map_from_entries(F.collect_list(F.struct("digest", "notes"))).alias("borrowed")
+    borrowed = salted_join(copies, lent, "stand_in", ["doc_id"]).groupBy("doc_id").agg(by_digest)
+    notes = F.coalesce(F.try_element_at("borrowed", _digest()), "notes").alias("notes")
+    return (
+        texts.join(repeats.hint("merge"), "doc_id", "left")
+        .join(borrowed.hint("merge"), "doc_id", "left")
+        .select("doc_id", "text", notes)
+    )
 
 
 def _longest_string(width: int) -> int:
@@ -248,8 +273,6 @@ def _remove(
         for row in chunk.to_pylist():
             data = row["text"].encode()
             spans = covered_spans(_repeats(data, row["notes"]), width) if row["notes"] else []
-            if row["is_copy"] and len(data) >= width:
-                spans = [(0, len(data))]
             kept = cut_out(data, spans)
             results.append((row["doc_id"], len(data), len(data) - len(kept), spans, kept))
         yield batch_of(results, schema)
