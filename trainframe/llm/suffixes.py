@@ -427,11 +427,11 @@ class _Insertions(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """Consecutive entries. `insertion` has the number of each new one within its round."""
+    """Consecutive entries, the places of the new ones, and their numbers within the round."""
 
     symbol: np.ndarray
     common: np.ndarray
-    is_new: np.ndarray
+    new_at: np.ndarray
     insertion: np.ndarray
 
 
@@ -515,16 +515,16 @@ def _merge(
         end = min(start + block_size, size)
         first, last = np.searchsorted(new.place, [start, end])
         at = new.place[first:last] - start
-        is_new, insertion = np.zeros(end - start, bool), np.arange(first, last)
-        is_new[at] = True
+        is_old, insertion = np.ones(end - start, bool), np.arange(first, last)
+        is_old[at] = False
         entries = np.empty(end - start, _ENTRY)
         old = source.read(_ENTRY.itemsize * (end - start - len(at)))
-        entries[~is_new] = np.frombuffer(old, _ENTRY)
+        entries[is_old] = np.frombuffer(old, _ENTRY)
         entries[at] = fresh[first:last]
         first, last = np.searchsorted(following, [start, end])
         entries.view(np.uint8)[1::2][following[first:last] - start] = new.below[first:last]
         sink.write(entries)
-        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), is_new, insertion)
+        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), at, insertion)
 
 
 def _extend(
@@ -539,45 +539,64 @@ def _extend(
     rank = np.zeros(len(strings), np.int64)
     above, below = np.zeros((2, len(strings)), np.uint8)
     seen, alphabet = np.zeros(n_symbols, np.int64), np.arange(n_symbols, dtype=np.uint8)
-    carried = _Block(alphabet[:0], alphabet[:0], np.zeros(0, bool), rank[:0])
+    carried = _Block(alphabet[:0], alphabet[:0], rank[:0], rank[:0])
     for block in blocks:
-        symbol, common, is_new, insertion = map(np.concatenate, zip(carried, block))
-        order = np.argsort(symbol, kind="stable")
-        ends = np.searchsorted(symbol, alphabet, "right", sorter=order)
-        starts = np.append(0, ends[:-1])
-        slot = np.flatnonzero(is_new.take(order, mode="wrap"))
-        which = insertion.take(np.argsort(symbols.take(insertion), kind="stable"))
-        at, per_symbol = order.take(slot), np.diff(np.searchsorted(slot, ends), prepend=0)
-
+        block = block._replace(new_at=block.new_at + len(carried.symbol))
+        symbol, common, at, which = map(np.concatenate, zip(carried, block))
+        within, upper, lower, counts, last = _rank_by_runs(symbol, at, alphabet)
         seen[carried.symbol] -= 1
-        rank[which] = np.repeat(seen - starts, per_symbol) + slot
-        seen += ends - starts
-        has_previous = slot > np.repeat(starts, per_symbol)
-        has_next = slot < np.repeat(ends - 1, per_symbol)
-        above[which] |= _extended(common, order.take(slot - 1), at, has_previous)
-        below[which] = _extended(common, at, order.take(slot + 1, mode="clip"), has_next)
-
-        last = np.sort(order[ends[ends > starts] - 1])
-        between = np.minimum.reduceat(common, np.append(0, last[:-1] + 1))
-        waiting = np.flatnonzero(~has_next)
-        waiting = which[waiting[np.argsort(at[waiting])]]
-        carried = _Block(symbol[last], between, is_new[last], waiting)
+        rank[which] = seen.take(symbol.take(at)) + within
+        seen += counts
+        above[which] |= _extended(common, upper, at)
+        below[which] = _extended(common, at, lower)
+
+        between, waits = np.minimum.reduceat(common, np.append(0, last[:-1] + 1)), lower == at
+        carried = _Block(symbol[last], between, np.searchsorted(last, at[waits]), which[waits])
     seen[0] = 0
     going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
     place = (np.cumsum(seen) - seen).take(symbols) + rank
     return _Insertions(*[column.take(going_on) for column in (strings, place, above, below)])
 
 
-def _extended(
-    common: np.ndarray, upper: np.ndarray, lower: np.ndarray, alike: np.ndarray
-) -> np.ndarray:
-    """What two entries share once extended: if `alike`, their symbol and common prefix."""
+def _rank_by_runs(
+    symbol: np.ndarray, at: np.ndarray, alphabet: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Place the entries `at` among those with their symbol, by sorting runs of equal symbols.
+
+    Gives how many such entries precede each, and the nearest above and below, or itself if there is
+    none. Then each symbol's count, and in ascending order the last entries of all that occur.
+    """
+    is_edge = np.ones(len(symbol) + 1, bool)
+    np.not_equal(symbol[1:], symbol[:-1], out=is_edge[1:-1])
+    edges = np.flatnonzero(is_edge)
+    heads = symbol.take(edges[:-1], mode="wrap")
+    order = np.argsort(heads, kind="stable")
+    passed = np.zeros(len(edges), np.int64)
+    np.cumsum(np.diff(edges).take(order, mode="wrap"), out=passed[1:])
+    slots = np.empty(len(order), np.int32)
+    slots[order] = np.arange(len(order), dtype=np.int32)
+    bounds = np.append(0, np.searchsorted(heads, alphabet, "right", sorter=order))
+
+    run, own = np.searchsorted(edges, at, "right") - 1, symbol.take(at)
+    slot, first, end = slots.take(run), bounds.take(own), bounds[1:].take(own)
+    inside = at - edges.take(run)
+    run_above = np.where(slot > first, edges[1:].take(order.take(slot - 1)) - 1, at)
+    run_below = np.where(slot + 1 < end, edges.take(order.take(slot + 1, mode="clip")), at)
+    upper = np.where(inside > 0, at - 1, run_above)
+    lower = np.where(is_edge.take(at + 1), run_below, at + 1)
+    counts = np.diff(passed.take(bounds))
+    last = np.sort(edges[1:].take(order.take(bounds[1:][counts > 0] - 1)) - 1)
+    return passed.take(slot) - passed.take(first) + inside, upper, lower, counts, last
+
+
+def _extended(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """What two entries share once extended: their symbol and common prefix; 0 if they are one."""
     least = common.take(lower)
     # In descending order, `reduceat` spends nothing on the gaps between the ranges.
-    apart = np.flatnonzero(alike & (lower - upper > 1))[::-1]
+    apart = np.flatnonzero(lower - upper > 1)[::-1]
     edges = np.column_stack([upper[apart] + 1, lower[apart]]).ravel()
     least[apart] = np.minimum(least[apart], np.minimum.reduceat(common, edges)[::2])
-    return (least + 1) * alike
+    return (least + 1) * (lower > upper)
 
 
 def _suffix_array(transform: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
