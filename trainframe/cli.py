@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from trainframe.operators.tokenizers import tokenize, word_segmenter
-from trainframe.plans import jobs
+from trainframe.plans import jobs, predictions
 from trainframe.queries import files, flowers, runs, sentiment, texts, wines
 from trainframe.streaming import streams
 from trainframe.workspace import write_table
 
 _JOBS = {
     "column-profile": jobs.column_profile,
+    "typed-table": jobs.typed_table,
     "flower-classification": jobs.flower_classification,
     "flower-cross-validation": jobs.flower_cross_validation,
     "wine-regression": jobs.wine_regression,
@@ -23,9 +24,14 @@ _JOBS = {
     "review-split": jobs.review_split,
     "review-sentiment": jobs.review_sentiment,
     "review-train-test": jobs.review_train_test,
+    "flower-predict": predictions.flower_predict,
+    "wine-predict": predictions.wine_predict,
+    "review-predict": predictions.review_predict,
 }
+_PREDICTION_JOBS = predictions.flower_predict, predictions.wine_predict, predictions.review_predict
 _REGRESSION_JOBS = jobs.wine_regression, jobs.own_columns_regression
 _TEXT_JOBS = jobs.review_sentiment, jobs.review_train_test
+_TOKENIZING_JOBS = *_TEXT_JOBS, predictions.review_predict
 _ROWS_SHOWN = 50
 
 
@@ -52,10 +58,18 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         add("source", help="CSV files, or a .parquet table of deliveries")
     if job is jobs.review_train_test:
         add("test_source", help="the files to test on")
+    if job in _PREDICTION_JOBS:
+        add("model", help="the folder `model` that a training job wrote")
     add("output", help="the folder for the job's tables")
-    if job in (jobs.column_profile, jobs.own_columns_regression):
+    if job in (jobs.column_profile, jobs.typed_table, jobs.own_columns_regression):
         add("--separator", help="a semicolon by default")
-    if job in (jobs.column_profile, jobs.review_split):
+    if job is jobs.typed_table:
+        add("--names", nargs="+", help="the columns of files without a header")
+        add("--fallback", help="the encoding of files that are not UTF-8, such as GBK")
+        add("--tolerance", type=float, help="the percentage of a column that may miss its type")
+    if job in _TOKENIZING_JOBS:
+        add("--lexicon", help="Parquet of word and freq; else by character")
+    if job in (jobs.column_profile, jobs.typed_table, jobs.review_split, *_PREDICTION_JOBS):
         return
     add("--epochs", type=int)
     add("--learning-rate", type=float)
@@ -64,7 +78,6 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     add("--shards", type=int, help="how many copies of the network train side by side")
     add("--seed", type=int, help="for the weights and the batches")
     if job in _TEXT_JOBS:
-        add("--lexicon", help="Parquet of word and freq; else by character")
         add("--length", type=int, help="tokens per sequence")
         add("--input-size", type=float, help="the first layer starts this much smaller")
         add("--resume", action="store_true", help="go on after a stop")
@@ -103,7 +116,7 @@ def _run_query(spark: SparkSession, name: str, tables: str, output: str) -> Data
 def _run_job(
     spark: SparkSession, job: Callable, lexicon: str | None = None, **options
 ) -> DataFrame:
-    if job in _TEXT_JOBS:
+    if job in _TOKENIZING_JOBS:
         options["tokenizer"] = word_segmenter(spark.read.parquet(lexicon)) if lexicon else tokenize
     return job(spark, **options)
 

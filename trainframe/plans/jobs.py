@@ -37,6 +37,7 @@ from trainframe.sources.deliveries import RECORD_KEY, land, parse_features, read
 from trainframe.sources.epoch_journal import EpochJournal
 from trainframe.sources.profiles import profile_columns
 from trainframe.sources.tables import FLOWER_FEATURES, SCHEMAS, WINE_FEATURES
+from trainframe.sources.typed_tables import Layout, infer_columns, parse_typed
 from trainframe.workspace import materialize, write_table
 
 
@@ -49,6 +50,25 @@ def column_profile(
     return profile
 
 
+def typed_table(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    separator: str = ";",
+    names: Sequence[str] | None = None,
+    fallback: str | None = None,
+    tolerance: float = 0,
+) -> DataFrame:
+    """Read files of any columns into one table, with types inferred from all their records.
+
+    Writes those types as `columns`. Up to `tolerance` percent of a column's values may be of
+    another type; they are kept in each record's `unplaced`.
+    """
+    files, layout = read_deliveries(spark, source, "wines"), Layout(separator, names, fallback)
+    columns = write_table(infer_columns(files, layout, tolerance), f"{output}/columns")
+    return land(parse_typed(files, columns, layout), output)
+
+
 def flower_classification(spark: SparkSession, source: str, output: str, **settings) -> DataFrame:
     """Train the species classifier. Returns the training loss and test accuracy of each epoch."""
     records = land(datasets.parse_flowers(read_deliveries(spark, source, "flowers")), output)

@@ -12,8 +12,12 @@ from trainframe.sources import datasets
 from trainframe.sources.deliveries import RECORD_KEY, check_by_alias, land, read_deliveries
 from trainframe.sources.epoch_journal import EpochJournal
 from trainframe.sources.tables import SCHEMAS
+from trainframe.sources.typed_tables import Layout, infer_columns
 from trainframe.workspace import new_folder
 
+# The percentage of a wine column's values that may be mistyped without making it text.
+WINE_TOLERANCE = 5
+
 
 def flower_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of all headerless flower files."""
@@ -29,6 +33,20 @@ def wine_csv_read(spark: SparkSession, sf_dir: str, output: str | None = None) -
     return land(datasets.parse_wines(files), output)
 
 
+def wine_csv_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every column that any wine file has, with the type that its values in all files agree on."""
+    files = read_deliveries(spark, f"{sf_dir}/csv_files.parquet", "wines")
+    return infer_columns(files, Layout(";"), WINE_TOLERANCE)
+
+
+def wine_csv_read_inferred(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """The records of all wine files under those columns and types, with the fields left over."""
+    output = output or new_folder(spark, "typed-wines")
+    return jobs.typed_table(spark, f"{sf_dir}/csv_files.parquet", output, tolerance=WINE_TOLERANCE)
+
+
 def review_csv_read_by_position(
     spark: SparkSession, sf_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trainframe.sources import deliveries
-from trainframe.sources.tables import FLOWER_FEATURES, WINE_COLUMNS
+from trainframe.sources.tables import FLOWER_FEATURES, WINE_COLUMNS, WINE_FEATURES
 
 # The names under which a labelled review file may hold its two columns, the preferred one first.
 REVIEW_ALIASES = {
@@ -24,6 +24,12 @@ def parse_wines(files: deliveries.Files) -> DataFrame:
     return deliveries.parse_by_header(files, WINE_COLUMNS, numbers=WINE_COLUMNS, separator=";")
 
 
+def parse_wine_features(files: deliveries.Files) -> DataFrame:
+    """Semicolons, and a header with the eleven features among any other columns."""
+    own_names = {name: [name] for name in WINE_FEATURES}
+    return deliveries.parse_by_alias(files, own_names, separator=";", numbers=WINE_FEATURES)
+
+
 def parse_raw_reviews(files: deliveries.Files) -> DataFrame:
     """A header of any names: the label comes first and the text second."""
     return deliveries.parse_by_position(files, ("label", "review"))
@@ -33,3 +39,8 @@ def parse_labelled_reviews(files: deliveries.Files) -> DataFrame:
     """UTF-8 or GBK, with the label and the text under any of their aliases."""
     parsed = deliveries.parse_by_alias(files, REVIEW_ALIASES)
     return parsed.withColumn("review", parsed["text"]).drop("text")
+
+
+def parse_review_texts(files: deliveries.Files) -> DataFrame:
+    """UTF-8 or GBK, with the `text` under any of its aliases. No label is needed."""
+    return deliveries.parse_by_alias(files, {"text": REVIEW_ALIASES["text"]})

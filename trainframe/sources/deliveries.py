@@ -14,7 +14,7 @@ the report:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,14 +104,26 @@ def parse_features(
     )
 
 
-def parse_fields(files: Files, separator: str = ",") -> DataFrame:
-    """Parse UTF-8 files into their header's `names` and each record's `fields`, still in quotes.
+def parse_fields(
+    files: Files,
+    separator: str = ",",
+    names: Sequence[str] | None = None,
+    fallback: str | None = None,
+    describe: Callable[[Column], Column] = lambda header: header,
+) -> DataFrame:
+    """Parse files into their header's `names` and each record's `fields`, still in quotes.
 
-    A header of one column, which mostly means another separator, rejects its file.
+    Files are UTF-8, else `fallback`, and have no header if `names` are given. A header of one
+    column, which mostly means another separator, rejects its file. `describe` may put something
+    else in the place of the names; it runs once per part of a file and not per record.
     """
-    fault, no_numbers = F.when(F.size("_header") == 1, "one_column"), F.array().cast("array<int>")
-    records = _each_record(_open(files, separator), separator, [fault], no_numbers)
-    return records.select(*_OUTCOME, "_header", "_fields").toDF(*_OUTCOME, "names", "fields")
+    opened, fault = _open(files, separator, fallback), F.when(F.size("_header") == 1, "one_column")
+    if names:
+        opened = opened.withColumn("_header", F.when(F.isnotnull("_header"), F.lit(list(names))))
+    faults, width = ([], len(names)) if names else ([fault], None)
+    described = opened.withColumn("names", describe(F.col("_header")))
+    records = _each_record(described, separator, faults, F.array().cast("array<int>"), width)
+    return records.select(*_OUTCOME, "names", F.col("_fields").alias("fields"))
 
 
 def parse_by_position(files: Files, names: Sequence[str], separator: str = ",") -> DataFrame:
@@ -126,11 +138,12 @@ def parse_by_alias(
     aliases: Mapping[str, Sequence[str]],
     fallback: str = "GBK",
     separator: str = ",",
+    numbers: Sequence[str] = (),
 ) -> DataFrame:
     """Parse files in UTF-8, else `fallback`, taking for each column its first alias present."""
     positions = {name: _position(_first_present(names)) for name, names in aliases.items()}
     opened = _open(files, separator, fallback)
-    return _parse(opened, separator, positions, faults=_missing_columns(aliases))
+    return _parse(opened, separator, positions, numbers, _missing_columns(aliases))
 
 
 def check_by_alias(
