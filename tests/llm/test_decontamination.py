@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, table_rows
 from tests.llm import plain
 from tests.llm.corpora import ODD_ROWS, corpus, prose, text_of
+from trainframe.llm import decontamination
 from trainframe.llm.decontamination import (
     SeedFamily,
     benchmark_overlaps,
@@ -20,9 +21,9 @@ from trainframe.llm.decontamination import (
 from trainframe.operators.distribution import small_table
 
 
-def overlaps(spark, rows, items):
+def overlaps(spark, rows, items, **options):
     benchmark = small_table(spark, items, "item_id bigint, text string")
-    return benchmark_overlaps(corpus(spark, rows), benchmark)
+    return benchmark_overlaps(corpus(spark, rows), benchmark, **options)
 
 
 def test_any_three_substitutions_are_found_and_four_are_not(spark):
@@ -85,6 +86,36 @@ def test_odd_rows_and_empty_tables(spark):
     assert overlaps(spark, [], items).count() == overlaps(spark, ODD_ROWS, []).count() == 0
 
 
+def test_crowded_seeds_give_the_same_overlaps_as_verified_ones(spark):
+    draw = random.Random(7)
+    items = [(width, text_of(width, width)) for width in range(1, 20)]
+    items += [(None, text_of(15, 903)), (30, text_of(20, 902)), (31, text_of(20, 902))]
+    items += [(40 + n, " ".join(draw.choices("abc", k=30))) for n in range(3)]
+    rows = [*ODD_ROWS, *[(-n, " ".join(draw.choices("abc", k=40))) for n in range(1, 30)]]
+    for doc_id in range(400):
+        words = [word if draw.random() > 0.2 else "x" for word in draw.choice(items)[1].split()]
+        rows.append((doc_id, " ".join([*prose(doc_id % 3, 50), *words, *prose(doc_id % 2, 51)])))
+    verified = overlaps(spark, rows, items).collect()
+    assert {row.is_leak for row in verified} == {False, True}
+    assert_same_rows(overlaps(spark, rows, items, crowded_from=1), verified)
+
+
+def test_a_template_of_thousands_of_items_is_not_verified_pair_by_pair(spark, monkeypatch):
+    verify, n_pairs = decontamination._verify, spark.sparkContext.accumulator(0)
+
+    def counting(batches, family):
+        return verify((n_pairs.add(len(batch)) or batch for batch in batches), family)
+
+    monkeypatch.setattr(decontamination, "_verify", counting)
+    template = text_of(8, 0)
+    items = [(n, " ".join([template, *[f"q{n}w{at}" for at in range(6)]])) for n in range(5000)]
+    rows = [(n, f"{template} {text_of(9, n)}") for n in range(1, 600)]
+    rows += [(-1, f"see {items[77][1]}"), (-2, f"{template} x q8w1 x q8w3 x x")]
+    expected = [(-1, 1, 15, [77], True), (-2, 0, 12, [8], True)]
+    assert_same_rows(overlaps(spark, rows, items), expected)
+    assert 0 < n_pairs.value < len(rows)
+
+
 def test_masks_that_would_miss_overlaps_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SeedFamily(masks=("111111",))

@@ -5,6 +5,10 @@ chosen so that any tolerated substitutions in a window leave at least one seed u
 and benchmark seeds are joined by hash, and each carries the words around it, so a hit is verified
 where it is joined and no text is shuffled.
 
+A template that many items and many texts share makes its seeds crowded, and would pair each of
+those items with each text. Around such a seed, every window is hashed again under each mask that
+ignores a tolerated set of words. Equal hashes are then an overlap, so no pair needs verifying.
+
 An item of a few words, such as "yes", occurs in innocent texts too. Its overlaps are reported, but
 count as a leak only if their words are too rare in the corpus to have met by chance.
 """
@@ -21,11 +25,11 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trainframe.llm.bloom import broadcast_filter, passing
-from trainframe.llm.corpus import chunks, filter_by_id, id_and_text
+from trainframe.llm.corpus import chunks, filter_by_id, id_and_text, with_totals
 from trainframe.llm.hashing import (
     LOWER_ALPHANUMERIC,
     MULTIPLIERS,
@@ -33,14 +37,16 @@ from trainframe.llm.hashing import (
     binary_array,
     bounds_of,
     flat_bytes,
+    mix,
 )
-from trainframe.operators.distribution import salted_join
+from trainframe.operators.distribution import SizedTable, lookup, salted_join
 from trainframe.workspace import store
 
 _SEEDS = "doc_id bigint, width int, word int, seed bigint, context binary"
 _WINDOWS = "doc_id bigint, passage bigint, start int, end int, words array<bigint>"
 # An overlap shorter than a window is a leak if chance would bring it about in fewer corpora.
 _LEAK_ODDS = 1e-6
+_BYTES_PER_WORD = 4
 
 
 @dataclass(frozen=True)
@@ -104,7 +110,10 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlaps(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    crowded_from: int = 512,
 ) -> DataFrame:
     """(doc_id, start, end, item_ids, is_leak) for each maximal run of words in the benchmark.
 
@@ -116,6 +125,9 @@ def benchmark_overlaps(
 
     A run `is_leak` if it holds a whole window, or a shorter item whose matching words, drawn by
     their frequencies in `docs`, would meet in less than one in a million corpora of that size.
+
+    A seed is crowded if it has `crowded_from` hits and as many different surroundings in the
+    benchmark. That number balances the work and changes no result.
     """
     items = id_and_text(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     seeds_of_items = partial(_seeds, family=family, widths=range(1, family.window + 1))
@@ -123,28 +135,32 @@ def benchmark_overlaps(
         F.col("doc_id").alias("item_id"),
         "seed",
         "width",
+        "word",
         F.col("context").alias("item_context"),
         F.xxhash64("width", "context").alias("passage"),
     )
     item_seeds = store(item_seeds, "item-seeds")
-    tested = store(item_seeds.drop("item_id").distinct(), "benchmark-seeds")
+    tested = store(item_seeds.drop("item_id", "word").distinct(), "benchmark-seeds")
     widths = [row.width for row in tested.select("width").distinct().collect()]
     known = broadcast_filter(tested, "seed")
 
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     hits = texts.mapInArrow(partial(_seeds, family=family, widths=widths, known=known), _SEEDS)
-    pairs = salted_join(store(hits.drop("width"), "seed-hits"), tested, "seed", ["doc_id", "word"])
+    hits = store(hits.drop("width"), "seed-hits")
+    crowded = _crowded_seeds(hits, tested, crowded_from)
+    uncrowded = lookup(tested, crowded, "seed", ["passage"], "anti")
+    pairs = salted_join(hits, uncrowded, "seed", ["doc_id", "word"])
     verified = store(pairs.mapInArrow(partial(_verify, family=family), _WINDOWS), "verified-hits")
+    holders = item_seeds.select("passage", "item_id")
+    if crowded.n_rows:
+        windows, masked = _around_crowded_seeds(crowded, hits, item_seeds, family, widths)
+        verified, holders = verified.unionByName(windows), holders.unionByName(masked)
 
     if min(widths, default=family.window) < family.window:
         verified = store(_weigh_short_overlaps(verified, texts), "weighed-hits")
     else:
         verified = verified.withColumn("is_leak", F.lit(True)).drop("words")
-
-    # A passage is verified once however many items hold it, and only then joined back to them.
-    holders = item_seeds.select("passage", "item_id").distinct()
-    windows = salted_join(verified.distinct(), holders, "passage", ["doc_id", "start"])
-    return _merge_windows(windows.drop("passage"))
+    return _credit_items(verified, holders)
 
 
 def contamination_report(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -280,18 +296,103 @@ def _verify(batches: Iterator[pa.RecordBatch], family: SeedFamily) -> Iterator[p
         yield found.filter(good.any(axis=1))
 
 
-def _merge_windows(windows: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("doc_id").orderBy("start", "end", "item_id")
+def _crowded_seeds(hits: DataFrame, tested: DataFrame, crowded_from: int) -> SizedTable:
+    in_texts, in_items = (
+        side.groupBy("seed").count().where(F.col("count") >= crowded_from).select("seed")
+        for side in (hits, tested)
+    )
+    return SizedTable.materialize(in_texts.join(in_items.hint("merge"), "seed"))
+
+
+def _around_crowded_seeds(
+    crowded: SizedTable,
+    hits: DataFrame,
+    item_seeds: DataFrame,
+    family: SeedFamily,
+    widths: list[int],
+) -> tuple[DataFrame, DataFrame]:
+    """The masked windows of texts that an item may have too, and (passage, item_id) for items."""
+    items = lookup(item_seeds, crowded, "seed", ["item_id"], "semi")
+    items = items.withColumnsRenamed({"item_id": "doc_id", "item_context": "context"})
+    masked = _masked_windows(items, family).select("passage", F.col("doc_id").alias("item_id"))
+    masked = store(masked, "masked-items")
+    searched = lookup(hits, crowded, "seed", ["doc_id", "word"], "semi")
+    searched = searched.withColumn("width", F.explode(F.lit(widths)))
+    windows = _masked_windows(searched, family, broadcast_filter(masked, "passage"))
+    return store(windows, "masked-hits"), masked
+
+
+def _masked_windows(
+    seeds: DataFrame, family: SeedFamily, known: Broadcast | None = None
+) -> DataFrame:
+    """Every window around the `seeds` under every tolerated mask, with its hash as the passage."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, 2**15):
+            widths = chunk["width"].to_numpy()
+            for width in np.unique(widths).tolist():
+                yield from _hash_masked(chunk.filter(widths == width), width, family, known)
+
+    shift, size = F.col("shift"), _BYTES_PER_WORD
+    text = F.substring("context", size * shift + 1, size * F.col("width")).alias("text")
+    return (
+        seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(family.lead))))
+        .select("doc_id", "width", (F.col("word") - family.lead + shift).alias("word"), text)
+        .distinct()
+        .mapInArrow(hash_windows, _WINDOWS)
+    )
+
+
+def _hash_masked(
+    windows: pa.RecordBatch, width: int, family: SeedFamily, known: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    words = flat_bytes(windows["text"])[0].view(np.uint32).reshape(-1, width)
+    placed = mix(words.astype(np.uint64) << 32 | np.arange(width, dtype=np.uint64) | width << 16)
+    for weight in range(width - family.tolerated(width), width + 1):
+        kept = np.array([*combinations(range(width), weight)], np.int32)
+        hashes = placed[:, kept].sum(axis=2).ravel().view(np.int64)
+        at = np.arange(len(hashes)) if known is None else passing(hashes, known)
+        at = at[words.all(axis=1)[at // len(kept)]]
+        row, mask = np.divmod(at, len(kept))
+        origin = windows["word"].to_numpy()[row]
+        found = {"doc_id": windows["doc_id"].take(row), "passage": hashes[at]}
+        found |= {"start": origin + kept[mask, 0], "end": origin + kept[mask, -1] + 1}
+        found["words"] = pa.nulls(len(at), pa.list_(pa.int64()))
+        if width < family.window:
+            equal = words[row[:, None], kept[mask]].astype(np.int64).ravel()
+            found["words"] = pa.ListArray.from_arrays(np.arange(len(at) + 1) * weight, equal)
+        yield pa.record_batch(found)
+
+
+def _credit_items(windows: DataFrame, holders: DataFrame) -> DataFrame:
+    """Merge the windows whose passage an item holds into runs, each with all those items.
+
+    Passages with the same holders are merged first, so a text meets an item once per run of words
+    and not once per window.
+    """
+    met = SizedTable.materialize(windows.select("passage").distinct())
+    held = store(lookup(holders, met, "passage", ["item_id"], "semi").distinct(), "met-passages")
+    held = with_totals(held, "passage", "item_id", owners=F.bit_xor(F.xxhash64("item_id")))
+    held = store(held, "passage-owners")
+    owned = salted_join(windows, held.drop("item_id").distinct(), "passage", ["doc_id", "start"])
+    runs = store(_merge_windows(owned.drop("passage"), ["doc_id", "owners"]), "owned-runs")
+    credited = salted_join(runs, held.drop("passage").distinct(), "owners", ["doc_id", "start"])
+    item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    return _merge_windows(credited.drop("owners"), ["doc_id"], item_ids)
+
+
+def _merge_windows(windows: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    in_order = Window.partitionBy(*by).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         windows.distinct()
         .withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
         .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy("doc_id", "run")
+        .groupBy(*by, "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            *totals,
             F.bool_or("is_leak").alias("is_leak"),
         )
         .drop("run")
