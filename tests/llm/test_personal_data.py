@@ -7,12 +7,13 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tests.llm import plain
-from tests.llm.corpora import ODD_ROWS, corpus
+from tests.llm.corpora import ODD_ROWS, corpus, prose
 from trainframe.llm.personal_data import (
     IDENTIFIERS,
     Policy,
@@ -83,6 +84,29 @@ def test_disclosing_terms_equal_those_of_all_pairs(spark, documents):
     assert_same_rows(disclosing_terms(corpus(spark, documents)).select("doc_id", "term"), expected)
 
 
+@pytest.fixture(scope="module")
+def planted(spark, documents) -> tuple[set, set, int]:
+    """Of 100 signed documents: their names, the terms removed, and the number of all terms."""
+    chosen = random.Random(8).sample(documents, 100)
+    names = {doc_id: "".join(prose(3, n // 2)) for n, (doc_id, _) in enumerate(chosen)}
+    signed = {i: f"{text} {names[i]} {n // 2}@ex.org" for n, (i, text) in enumerate(chosen)}
+    found = disclosing_terms(corpus(spark, (dict(documents) | signed).items())).collect()
+    removed = {(row.doc_id, row.term) for row in found if row.doc_id in signed}
+    n_terms = sum(len(set(regex.findall(r"\p{L}+", text.lower()))) for text in signed.values())
+    return set(names.items()), removed, n_terms
+
+
+def test_every_planted_name_goes(planted):
+    names, removed, _ = planted
+    assert names <= removed
+
+
+@pytest.mark.xfail(strict=True, reason="by its counts, a word of one document looks like a name")
+def test_nearly_all_other_terms_stay(planted):
+    names, removed, n_terms = planted
+    assert len(removed - names) < n_terms / 100
+
+
 def test_the_threshold_is_a_share_of_the_information_content(spark):
     # Among 40 documents, the term tells ln(2/3 * 20) of the entity's ln(20), which is 0.865.
     docs = corpus(spark, [*CLINIC, (40, "xenopox is rare")])
