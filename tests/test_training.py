@@ -11,7 +11,7 @@ from tests.helpers import assert_same_rows, measurements, rows_of, table_rows
 from trainframe.functions.numbers import draw
 from trainframe.kernels.descent import Lane, train_epoch
 from trainframe.kernels.runs import Run, Shard, visit
-from trainframe.operators import shards, training
+from trainframe.operators import group_training, shards, training
 from trainframe.operators.group_training import fit_groups
 from trainframe.plans.group_models import train_group_regressors
 from trainframe.queries import flowers
@@ -146,6 +146,26 @@ def test_groups_of_any_size_are_trained_like_tables_of_their_own(spark, either_w
         assert row.best_weights == alone.best_weights.tolist()
 
 
+def test_the_estimated_size_of_large_groups_runs_does_not_compound(spark, monkeypatch):
+    estimates = []
+
+    def add_in_tree(vectors, *arguments):
+        plan = vectors._jdf.queryExecution().optimizedPlan()
+        estimates.append(int(str(plan.stats().sizeInBytes())))
+        return shards.add_in_tree(vectors, *arguments)
+
+    monkeypatch.setattr(group_training, "add_in_tree", add_in_tree)
+    is_spoiled = (F.col("id") < 100) & (F.col("split") == "val")
+    hopeless = F.when(is_spoiled, float("inf")).otherwise(F.col("target"))
+    table = examples(spark, 200).withColumns({"group": F.col("id") < 100, "target": hopeless})
+    recipe = training.regressor_recipe(2, epochs=5, patience=1)
+    found = fit_groups(table, ["id"], "group", recipe, max_solo_rows=0).collect()
+    assert {row.group: row.last_epoch for row in found} == {True: 3, False: 5}
+    # The shards' own size is known only once the first pass has cached them.
+    assert len(estimates) == 7 and max(estimates[1:]) < 4 * min(estimates)
+    assert_same_rows(fit_groups(table, ["id"], "group", recipe), found, 0)
+
+
 def test_a_group_that_never_improves_leaves_the_others_alone(spark):
     is_spoiled = (F.col("id") < 50) & (F.col("split") == "val")
     hopeless = F.when(is_spoiled, float("inf")).otherwise(F.col("target"))

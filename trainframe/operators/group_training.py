@@ -39,7 +39,7 @@ from trainframe.operators.shards import (
     unpack,
 )
 from trainframe.operators.training import advance
-from trainframe.workspace import cached, materialize, materialize_observing
+from trainframe.workspace import cached, materialize, store_observing
 
 # How many runs a task holds in memory, to train them side by side.
 _RUNS_AT_ONCE = 128
@@ -181,26 +181,33 @@ class _GroupTrainer:
         return small_table(examples.sparkSession, [(name, *_tested(run, sums))], schema)
 
     def fit_sharded(self, examples: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Advance a table of runs, which is stored anew after each epoch, finished runs included.
+
+        A checkpoint would not do: it inherits its plan's estimated size, which a pass squares by
+        joining the runs twice, so the digits of that number would double with every epoch.
+        """
+        columns, is_over = f"{_RUN}, over boolean", F.col("over")
+
         def start(batch: pa.RecordBatch) -> Iterator[tuple]:
             for name, width, *counts in zip(*batch.to_pydict().values()):
-                yield name, width, Run.start(self.recipe.with_inputs(width), *counts).to_row()
+                run = Run.start(self.recipe.with_inputs(width), *counts)
+                yield name, width, run.to_row(), False
 
-        going, found = materialize_observing(
-            _map_rows(sizes, start, f"{self.group_schema}, {_RUN}"),
-            runs=F.count("*"),
+        runs, found = store_observing(
+            _map_rows(sizes, start, f"{self.group_schema}, {columns}"),
+            "runs",
+            going=F.count("*"),
             parts=F.max("run.n_shards"),
         )
-        parts, over = found["parts"], []
+        parts = found["parts"]
         dealt = self._by_shard(deal(examples, self.key, F.col("_shards"), self.group))
         packed = materialize(pack(dealt, self.key, self.group))
         with cached(self._by_shard(packed)) as shards:
-            while found["runs"]:
-                runs = self._pass(going, shards, parts, visit, _advanced, f"{_RUN}, over boolean")
-                runs, found = materialize_observing(runs, runs=F.count_if(~F.col("over")))
-                over.append(runs.where(F.col("over")))
-                going = runs.where(~F.col("over"))
-            finished = reduce(DataFrame.union, over)
-            return materialize(self._pass(finished, shards, parts, _test_sums, _tested, _TESTED))
+            while found["going"]:
+                going, over = runs.where(~is_over), runs.where(is_over)
+                runs = self._pass(going, shards, parts, visit, _advanced, columns).union(over)
+                runs, found = store_observing(runs, "runs", going=F.count_if(~is_over))
+            return materialize(self._pass(runs, shards, parts, _test_sums, _tested, _TESTED))
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
         # A stated number keeps Spark from merging partitions that are small but take long.
