@@ -53,6 +53,10 @@ class Network:
             parts.append(rng.uniform(-1, 1, units * (fan_in + 1)) / math.sqrt(fan_in))
         return np.concatenate(parts).astype(np.float32)
 
+    def outputs(self, tensors, x):
+        """What `forward` puts out, by steps that do not depend on the other rows."""
+        return self.forward(tensors, x)[0]
+
     def predict(self, weights: np.ndarray, inputs: np.ndarray, pad: bool = True) -> np.ndarray:
         """Outputs without dropout for one flat vector, or for each of a stack, in its precision.
 
@@ -64,7 +68,7 @@ class Network:
             size = self.block_rows if pad else max(len(rows), 1)
             block = np.zeros((len(tensors[0]), size, rows.shape[1]), weights.dtype)
             block[:, : len(rows)] = rows
-            blocks.append(self.forward(tensors, block)[0][:, : len(rows)])
+            blocks.append(self.outputs(tensors, block)[:, : len(rows)])
         outputs = np.concatenate(blocks, axis=1)
         return outputs if weights.ndim > 1 else outputs[0]
 
@@ -99,11 +103,15 @@ class DenseNetwork(Network):
         return x @ tensors[-2].mT + tensors[-1][:, None], (seen, masks)
 
     def backward(self, tensors, trace, slope, gradients):
-        """Fill `gradients` from the loss's slope at the outputs; return it at the first layer."""
+        """Fill `gradients` from the loss's slope at the outputs; return it at the first layer.
+
+        A weight whose gradient is given as None is left to the caller.
+        """
         seen, masks = trace
         ones = np.ones(slope.shape[1], slope.dtype)
         for layer in reversed(range(len(seen))):
-            np.matmul(slope.mT, seen[layer], out=gradients[2 * layer])
+            if gradients[2 * layer] is not None:
+                np.matmul(slope.mT, seen[layer], out=gradients[2 * layer])
             np.matmul(ones, slope, out=gradients[2 * layer + 1])
             if layer:
                 weight = tensors[2 * layer]
@@ -136,55 +144,80 @@ class ConvNetwork(Network):
         convolutions = {f"conv{number}": (*pair, KERNEL_SIZE) for number, pair in pairs}
         return convolutions | DenseNetwork(self.widths).layers
 
-    def forward(self, tensors, x, masks=()):
+    def outputs(self, tensors, x):
+        return self.forward(tensors, x, skip_silent=False)[0]
+
+    def forward(self, tensors, x, masks=(), skip_silent=True):
         """Return the logits and what `backward` needs.
 
         Activations are (lane, channel, position, row). With the rows innermost, shifting or
-        pooling positions moves long stretches of memory.
+        pooling positions moves long stretches of memory. A channel that ReLU silences in all rows
+        adds only zeros to any sum, so it is left out of the products.
         """
-        (lanes, rows, _), blocks = x.shape, []
-        x = x.mT[:, None]
+        (lanes, rows, length), blocks = x.shape, []
+        x, active = x.mT[:, None], np.arange(1)
         for weight, bias in zip(tensors[:-4:2], tensors[1::2]):
-            _, channels, length, _ = x.shape
-            windows = np.zeros((lanes, channels, KERNEL_SIZE, 2, length // 2, rows), x.dtype)
+            fed, x, units = active, x.take(active, 1), weight.shape[1]
+            windows = np.zeros((lanes, len(fed), KERNEL_SIZE, 2, length // 2, rows), x.dtype)
             for tap, side, pairs, positions in _taps(length):
                 windows[:, :, tap, side, pairs] = x[:, :, positions]
-            flat = windows.reshape(lanes, channels * KERNEL_SIZE, -1)
-            summed = weight.reshape(*weight.shape[:2], -1) @ flat
-            summed = summed.reshape(*weight.shape[:2], 2, -1)
+            length //= 2
+            flat = windows.reshape(lanes, -1, 2 * length * rows)
+            kernel = weight.take(fed, 2).reshape(lanes, units, -1)
+            summed = (kernel @ flat).reshape(lanes, units, 2, -1)
             pooled = np.maximum(summed[:, :, 0], summed[:, :, 1])
             pooled += bias[:, :, None]
-            np.maximum(pooled, 0, out=pooled)
-            blocks.append((x.shape, flat, summed, pooled))
-            x = pooled.reshape(*weight.shape[:2], -1, rows)
+            passed = _rectify(pooled) != 0
+            active = _active(passed) if skip_silent else np.arange(units)
+            blocks.append((x.shape, fed, active, kernel, flat, summed, passed))
+            x = pooled.reshape(lanes, units, length, rows)
         head = DenseNetwork(self.widths)
         logits, trace = head.forward(tensors[-4:], x.reshape(lanes, -1, rows).mT, masks)
         return logits, (blocks, trace)
 
     def backward(self, tensors, trace, slope, gradients):
-        """Fill `gradients` from the loss's slope at the logits."""
-        blocks, trace = trace
-        slope = DenseNetwork(self.widths).backward(tensors[-4:], trace, slope, gradients[-4:])
-        slope = tensors[-4].mT @ slope.mT
+        """Fill `gradients` from the loss's slope at the logits. Those of silent units are 0."""
+        (blocks, trace), (lanes, rows, _) = trace, slope.shape
+        head, (seen, _) = DenseNetwork(self.widths), trace
+        slope = head.backward(tensors[-4:], trace, slope, [None, *gradients[-3:]])
+        for gradient in gradients[:-3]:
+            gradient.fill(0)
+        active = _active(slope.mT != 0)
+        slope = slope.take(active, 2).mT
+        gradients[-4][:, active] = slope @ seen[0]
+        slope = tensors[-4].take(active, 1).mT @ slope
         for layer in reversed(range(len(blocks))):
-            shape, flat, summed, pooled = blocks[layer]
-            weight = tensors[2 * layer]
-            slope = slope.reshape(pooled.shape)
-            slope *= pooled > 0
-            gradients[2 * layer + 1][:] = slope @ np.ones(slope.shape[2], slope.dtype)
+            shape, fed, active, kernel, flat, summed, passed = blocks[layer]
+            if layer == len(blocks) - 1:
+                slope = slope.reshape(passed.shape).take(active, 1)
+            summed, passed = summed.take(active, 1), passed.take(active, 1)
+            slope = slope.reshape(passed.shape)
+            slope *= passed
+            gradients[2 * layer + 1][:, active] = slope @ np.ones(slope.shape[2], slope.dtype)
             # The slope goes to the larger of each pair, and takes the place of the pair's values.
             np.multiply(slope, summed[:, :, 1] > summed[:, :, 0], out=summed[:, :, 1])
             np.subtract(slope, summed[:, :, 1], out=summed[:, :, 0])
-            spread = summed.reshape(*weight.shape[:2], -1)
-            gradients[2 * layer][:] = (spread @ flat.mT).reshape(weight.shape)
+            spread = summed.reshape(lanes, len(active), flat.shape[2])
+            by_tap = (spread @ flat.mT).reshape(lanes, len(active), len(fed), KERNEL_SIZE)
+            gradients[2 * layer][:, active[:, None], fed] = by_tap
             if layer:
-                windows = weight.reshape(*weight.shape[:2], -1).mT @ spread
-                windows = windows.reshape(*shape[:2], KERNEL_SIZE, 2, -1, shape[3])
+                windows = kernel.take(active, 1).mT @ spread
+                windows = windows.reshape(*shape[:2], KERNEL_SIZE, 2, shape[2] // 2, rows)
                 slope = np.zeros(shape, spread.dtype)
                 for tap, side, pairs, positions in _taps(shape[2]):
                     slope[:, :, positions] += windows[:, :, tap, side, pairs]
 
 
+def _rectify(x: np.ndarray) -> np.ndarray:
+    """ReLU in place. NumPy compares with an array of zeros much faster than with the number."""
+    return np.maximum(x, np.zeros(x.shape, x.dtype), out=x)
+
+
+def _active(flags: np.ndarray) -> np.ndarray:
+    """The units that have a flag anywhere in an array of (lane, unit, place)."""
+    return flags.any((0, 2)).nonzero()[0]
+
+
 def _taps(length: int):
     """Per kernel tap and side of a pooled pair: the pairs it has an input for, and those inputs."""
     for tap, side in product(range(KERNEL_SIZE), range(2)):
