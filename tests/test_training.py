@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +103,22 @@ def test_runs_that_share_passes_do_not_affect_each_other(spark):
     assert runs[1].holdout_losses == training.fit(table, ["id"], recipes[1], 2).holdout_losses
 
 
+def test_the_networks_of_a_search_pass_over_the_shards_at_the_same_time(spark, monkeypatch):
+    table, sizes = examples(spark, 1000), {"train": 600, "val": 200}
+    recipes = [training.regressor_recipe(2, *own, epochs=2) for own in ((4, 0), (8, 0), (4, 0.3))]
+    in_turn, searched = (training.start_runs(sizes, recipes, shards=3) for _ in range(2))
+    training.train(table, ["id"], in_turn)
+    both, total = Barrier(2, timeout=120), shards.Shards.total
+
+    def once_both_are_ready(*arguments):
+        both.wait()
+        return total(*arguments)
+
+    monkeypatch.setattr(shards.Shards, "total", once_both_are_ready)
+    training.train_settings(table, ["id"], searched)
+    assert [run.to_row() for run in searched] == [run.to_row() for run in in_turn]
+
+
 def test_every_example_is_counted_once_when_tasks_hold_several_shards(spark, monkeypatch):
     monkeypatch.setattr(shards, "MAX_TASKS", shards.FAN_IN + 3)
     table = examples(spark, 500).withColumn("target", F.col("id"))

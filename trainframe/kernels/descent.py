@@ -132,10 +132,13 @@ def _take_steps(
     shares = present / np.maximum(present.sum(2, keepdims=True), 1)
     hidden = network.widths[1:-1] if any(every.dropout) else ()
     boost = 1 / (1 - np.float32(every.dropout))[:, None, None]
-    masks = [by_step([_kept_units(lane, n) for lane in lanes], bool) * boost for n in hidden]
+    # Masks stay flags until their step. As numbers, those of all steps would not fit the cache.
+    kept = [by_step([_kept_units(lane, n) for lane in lanes], np.uint8).copy() for n in hidden]
+    boosts = [np.tile(boost, (batch_size, n)) for n in hidden]
     steps = np.arange(1, n_steps + 1)[:, None] + every.step
     factors = np.float32(adam_factors(steps, np.array(every.learning_rate)))[..., None]
-    decay = np.float32(every.weight_decay)[:, None] if any(every.weight_decay) else None
+    decay = np.float32(every.weight_decay)[:, None]
+    decay = decay.repeat(state.shape[2], 1) if decay.any() else None
     outputs = np.empty((len(lanes), n_steps, batch_size, network.widths[-1]), np.float32)
 
     busy = 0
@@ -144,7 +147,8 @@ def _take_steps(
             busy, gradient, own = count, np.empty_like(state[0, :count]), tuple(state[:, :count])
             tensors, gradients = network.tensors(own[0]), network.tensors(gradient)
         at = step, slice(busy)
-        result, trace = network.forward(tensors, inputs[at], [mask[at] for mask in masks])
+        masks = [flags[at] * by[:busy] for flags, by in zip(kept, boosts)]
+        result, trace = network.forward(tensors, inputs[at], masks)
         outputs[:busy, step] = result
         network.backward(tensors, trace, loss.slope(result, targets[at]) * shares[at], gradients)
         if decay is not None:
@@ -157,6 +161,8 @@ def _take_steps(
 
 
 def _kept_units(lane: Lane, width: int) -> np.ndarray:
+    if not lane.dropout:
+        return np.ones((len(lane.targets), width), bool)
     size = len(lane.targets) * width
     draws = lane.rng.bit_generator.random_raw(-(-size // 4)).view(np.uint16)[:size]
     return (draws >= int(lane.dropout * 2**16)).reshape(-1, width)

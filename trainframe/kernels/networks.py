@@ -95,8 +95,8 @@ class DenseNetwork(Network):
         seen = [x]
         for layer, (weight, bias) in enumerate(zip(tensors[:-2:2], tensors[1::2])):
             x = x @ weight.mT
-            x += bias[:, None]
-            np.maximum(x, 0, out=x)
+            x += bias[:, None].repeat(x.shape[1], 1)
+            _rectify(x)
             if masks:
                 x *= masks[layer]
             seen.append(x)

@@ -8,10 +8,12 @@ spend nearly all its time on scheduling.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain, islice, zip_longest
 
 import numpy as np
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ View = Callable[[Shard], Shard]
 # A view may copy its shard, so a task works on only this many pairs of run and shard at a time.
 _VISITS_AT_ONCE = 32
 _GRADIENT_BLOCK_ROWS = 2048
+_NETWORKS_AT_ONCE = 4
 
 
 def classifier_recipe(inputs: int, classes: int, hidden: int = 16, **settings) -> Recipe:
@@ -118,7 +121,7 @@ def train_settings(examples: DataFrame, key: Sequence[str], runs: Sequence[Run])
     """
     count, n_rows = runs[0].n_shards, runs[0].n_train + runs[0].n_holdout
     if n_rows > MAX_SOLO_ROWS or count >= len(runs) or shards_per_task(count) > 1:
-        return train(examples, key, runs)
+        return _train_by_network(examples, key, runs)
     columns = f"place int, {RUN_SCHEMA}"
     schema = arrow_schema(columns)
 
@@ -135,6 +138,27 @@ def train_settings(examples: DataFrame, key: Sequence[str], runs: Sequence[Run])
         vars(run).update(vars(Run.from_row(run.recipe, row)))
 
 
+def _train_by_network(examples: DataFrame, key: Sequence[str], runs: Sequence[Run]) -> None:
+    """Give each network's runs passes of their own, as concurrent jobs on the same shards.
+
+    Only runs of one network gain from sharing a task. Apart, one network's tasks take the cores
+    that another leaves idle while it waits for its last shards and their sum.
+    """
+    alike = {}
+    for run in runs:
+        alike.setdefault(run.recipe.network, []).append(run)
+    with (
+        sharded(_used(examples, runs), key, runs[0].n_shards) as shards,
+        ThreadPoolExecutor(_NETWORKS_AT_ONCE) as pool,
+    ):
+        started = [
+            pool.submit(inheritable_thread_target(examples.sparkSession)(advance), shards, own)
+            for own in alike.values()
+        ]
+        for passes in started:
+            passes.result()
+
+
 def _used(examples: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return examples.where(F.col("split").isin("train", *{run.recipe.holdout for run in runs}))
 

@@ -92,7 +92,7 @@ def search_regressor_settings(
     learning_rate: Sequence[float] = (0.001, 0.01),
     **settings,
 ) -> DataFrame:
-    """Train every combination in shared passes, choose by validation loss and test only that one.
+    """Train every combination on shared shards, choose by validation loss and test only that one.
 
     Ties go to the smaller width, then dropout, then rate. Writes all `curves` and the chosen
     `model`, and returns one row per combination.
