@@ -132,6 +132,29 @@ def test_every_example_is_counted_once_when_tasks_hold_several_shards(spark, mon
     assert not dealt.packed.storageLevel.useMemory
 
 
+def test_a_task_takes_the_shards_of_a_large_network_one_by_one(spark, monkeypatch):
+    unpack = shards.unpack
+
+    def unpack_one(batch):
+        assert len(batch) == 1
+        return unpack(batch)
+
+    def count_one(runs):
+        def work(some):
+            (shard,) = some
+            return [np.full(runs[0][0].visit_size, float(shard.rows("train")))]
+
+        return work
+
+    monkeypatch.setattr(shards, "shards_per_task", lambda count: count)
+    monkeypatch.setattr(shards, "unpack", unpack_one)
+    monkeypatch.setattr(training, "_visit_all", count_one)
+    wide = examples(spark, 1000).withColumn("features", F.array_repeat(F.lit(1.0), 2000))
+    run = Run.start(training.text_recipe(8, vocab_size=80, epochs=1), 600, 200, 3)
+    training.train(wide, ["id"], [run], views=[None])
+    assert run.train_losses == [1]
+
+
 @pytest.mark.parametrize("n_rows", [1, 10**4, 10**8, 10**12])
 def test_shards_stay_bounded(n_rows):
     assert n_rows / shards.shard_count(n_rows, 60) * 60 * 4 <= shards.MAX_SHARD_BYTES

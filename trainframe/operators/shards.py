@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from trainframe.functions.numbers import draw, quotient
 from trainframe.kernels.runs import Shard
 from trainframe.operators.splits import SPLITS
-from trainframe.workspace import cached, materialize
+from trainframe.workspace import FEW_LARGE_ROWS, cached, configured, materialize
 
 MAX_SHARD_BYTES = 8 * 2**20
 MAX_TASKS = 2**15
@@ -139,10 +139,16 @@ class Shards:
     _scans: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     def total(
-        self, work: Callable[[list[Shard]], Iterable[np.ndarray]], splits: Iterable[str] = SPLITS
+        self,
+        work: Callable[[list[Shard]], Iterable[np.ndarray]],
+        splits: Iterable[str] = SPLITS,
+        at_once: int = _MAX_SHARDS_PER_TASK,
     ) -> np.ndarray:
-        """Sum the vectors that `work` gives, one per shard. Only the named `splits` are read."""
-        n_tasks, lanes = self.n_tasks, self.lanes
+        """Sum the vectors that `work` gives, one per shard. Only the named `splits` are read.
+
+        A task hands `work` at most `at_once` shards at a time, which changes no number.
+        """
+        n_tasks, lanes = self.n_tasks, min(self.lanes, at_once)
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shards, part, total = chain.from_iterable(map(unpack, batches)), None, 0.0
@@ -164,5 +170,5 @@ def sharded(examples: DataFrame, key: Sequence[str], count: int) -> Iterator[Sha
     lanes = shards_per_task(count)
     n_tasks = min(math.ceil(count / lanes), MAX_TASKS)
     packed = pack(deal(examples, key, count).repartitionById(n_tasks, "shard"), key)
-    with cached(materialize(packed)) as kept:
+    with cached(materialize(packed)) as kept, configured(examples.sparkSession, FEW_LARGE_ROWS):
         yield Shards(kept, n_tasks, lanes)

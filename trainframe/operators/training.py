@@ -106,7 +106,8 @@ def advance(
     paired = list(zip_longest(runs, views))
     while going := [(run, view) for run, view in paired if not run.is_over]:
         due = SPLITS if views else set().union(*[run.splits_due for run, _ in going])
-        total = shards.total(_visit_all(going), due)
+        stacked = max(run.recipe.network.max_lanes for run, _ in going)
+        total = shards.total(_visit_all(going), due, stacked)
         ends = np.cumsum([run.visit_size for run, _ in going])
         for (run, _), own in zip(going, np.split(total, ends)):
             run.advance(own)

@@ -25,7 +25,7 @@ from trainframe.operators.distribution import use_all_cores
 from trainframe.sources.file_parts import FILE_COLUMNS, PlainFiles, read_lines, whole_record_parts
 from trainframe.sources.record_bounds import decoded
 from trainframe.sources.tables import SCHEMAS
-from trainframe.workspace import write_table
+from trainframe.workspace import FEW_LARGE_ROWS, configured, write_table
 
 RECORD_KEY = ("file_id", "record_no")
 
@@ -184,9 +184,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def land(parsed: DataFrame, output: str) -> DataFrame:
     """Write the parsed table and its report under `output`, and return the accepted records.
 
-    The files are parsed once; whatever follows reads Parquet.
+    The files are parsed once, a few at a time; whatever follows reads Parquet.
     """
-    stored = write_table(parsed, f"{output}/parsed")
+    with configured(parsed.sparkSession, FEW_LARGE_ROWS):
+        stored = write_table(parsed, f"{output}/parsed")
     write_table(rejected(stored), f"{output}/rejected")
     return accepted(stored)
 
