@@ -17,6 +17,7 @@ from tests.llm.corpora import ODD_ROWS, corpus, text_of
 from trainframe.llm.substrings import remove_repeated_passages, repeated_passage_report
 from trainframe.llm.suffixes import (
     Limits,
+    _rank_by_runs,
     remove_repeated_bytes,
     repeated_bytes_report,
     sort_suffixes,
@@ -149,3 +150,24 @@ def test_the_transform_orders_suffixes_as_sorting_does(tmp_path_factory, strings
     ]
     found = sort_suffixes(rows, str(tmp_path_factory.getbasetemp()), block_size)
     assert list(zip(*found)) == expected
+
+
+def test_new_entries_are_ranked_without_a_search_for_each(monkeypatch):
+    rng, sought, search = np.random.default_rng(0), [], np.searchsorted
+    symbol = np.uint8([0, 7, 255])[rng.integers(3, size=500)].repeat(rng.integers(1, 6, size=500))
+    at, alphabet = np.flatnonzero(rng.random(len(symbol)) < 0.5), np.arange(256, dtype=np.uint8)
+
+    def counted_search(among, values, *arguments, **options):
+        sought.extend(values)
+        return search(among, values, *arguments, **options)
+
+    monkeypatch.setattr(np, "searchsorted", counted_search)
+    within, upper, lower, counts, last = _rank_by_runs(symbol, at, alphabet)
+    assert len(sought) <= len(alphabet)
+    places = [np.flatnonzero(symbol == own).tolist() for own in alphabet]
+    for place, *found in zip(at, within, upper, lower):
+        alike = places[symbol[place]]
+        rank = alike.index(place)
+        assert found == [rank, alike[max(rank - 1, 0)], alike[min(rank + 1, len(alike) - 1)]]
+    assert counts.tolist() == [len(alike) for alike in places]
+    assert last.tolist() == sorted(alike[-1] for alike in places if alike)

@@ -75,8 +75,11 @@ Rows = TypeVar("Rows", bound=tuple)
 MAX_STRING_LENGTH = 255
 
 # An entry stands for one suffix. Its low byte is the symbol before the suffix, and its high byte
-# the length of the prefix shared with the entry above.
+# the length of the prefix shared with the entry above. So the least entry has the shortest prefix.
 _ENTRY = np.dtype("<u2")
+_SYMBOL = np.uint16(255)
+# Added to a symbol, this marks an entry that is to be ranked.
+_MARK = np.uint16(256)
 
 
 class _Strings(NamedTuple):
@@ -255,9 +258,12 @@ def _repeats_in_collection(records: Columns, width: int, scratch: str) -> Column
     case, inserted, _ = first_holders(2 * content + (doc_ids > least[content]), doc_ids)
     string, offset, common = sort_suffixes(strings[inserted], scratch)
 
-    opens, holder = np.flatnonzero(common < width), doc_ids[inserted].take(string)
+    # Only a suffix that shares a whole window with a neighbour can be a repeat or cause one.
+    joined = np.append(common >= width, False)
+    paired = np.flatnonzero(joined[:-1] | joined[1:])
+    opens, holder = np.flatnonzero(~joined[paired]), doc_ids[inserted].take(string.take(paired))
     first_of_run = np.minimum.reduceat(holder, opens)
-    repeats = np.flatnonzero(holder > np.repeat(first_of_run, np.diff(opens, append=len(holder))))
+    repeats = paired.compress(holder > np.repeat(first_of_run, np.diff(opens, append=len(holder))))
     windows = np.zeros(len(inserted), np.uint64)
     np.add.at(windows, string[repeats], np.uint64(1) << offset[repeats])
     found = np.flatnonzero(windows[case])
@@ -429,8 +435,7 @@ class _Insertions(NamedTuple):
 class _Block(NamedTuple):
     """Consecutive entries, the places of the new ones, and their numbers within the round."""
 
-    symbol: np.ndarray
-    common: np.ndarray
+    entries: np.ndarray
     new_at: np.ndarray
     insertion: np.ndarray
 
@@ -472,9 +477,8 @@ def _build(
 ) -> str:
     """Run all rounds and return the last file."""
     width = strings.shape[1]
-    in_use = np.bincount(np.append(strings, np.uint8(0))) > 0
-    dense, n_symbols = (np.cumsum(in_use) - 1).astype(np.uint8)[strings], np.count_nonzero(in_use)
-    shifts = sliding_window_view(np.pad(dense, [(0, 0), (width, 1)]), width + 1, axis=1)
+    n_symbols = int(strings.max(initial=0)) + 1
+    shifts = sliding_window_view(np.pad(strings, [(0, 0), (width, 1)]), width + 1, axis=1)
     columns = shifts[np.arange(len(strings)), lengths].T.copy()
     path, size, n_started = f"{folder}/empty", 0, 0
     files.open_output_stream(path).close()
@@ -524,7 +528,7 @@ def _merge(
         first, last = np.searchsorted(following, [start, end])
         entries.view(np.uint8)[1::2][following[first:last] - start] = new.below[first:last]
         sink.write(entries)
-        yield _Block(entries.astype(np.uint8), (entries >> 8).astype(np.uint8), at, insertion)
+        yield _Block(entries, at, insertion)
 
 
 def _extend(
@@ -539,19 +543,23 @@ def _extend(
     rank = np.zeros(len(strings), np.int64)
     above, below = np.zeros((2, len(strings)), np.uint8)
     seen, alphabet = np.zeros(n_symbols, np.int64), np.arange(n_symbols, dtype=np.uint8)
-    carried = _Block(alphabet[:0], alphabet[:0], rank[:0], rank[:0])
+    carried = _Block(np.empty(0, _ENTRY), rank[:0], rank[:0])
+    are_whole = not symbols.any()
     for block in blocks:
-        block = block._replace(new_at=block.new_at + len(carried.symbol))
-        symbol, common, at, which = map(np.concatenate, zip(carried, block))
-        within, upper, lower, counts, last = _rank_by_runs(symbol, at, alphabet)
-        seen[carried.symbol] -= 1
-        rank[which] = seen.take(symbol.take(at)) + within
+        if are_whole:
+            continue
+        block = block._replace(new_at=block.new_at + len(carried.entries))
+        entries, at, which = map(np.concatenate, zip(carried, block))
+        within, upper, lower, counts, last = _rank_by_runs(entries, at, alphabet)
+        seen[carried.entries & _SYMBOL] -= 1
+        rank[which] = seen.take(symbols.take(which)) + within
         seen += counts
-        above[which] |= _extended(common, upper, at)
-        below[which] = _extended(common, at, lower)
+        above[which] |= _extended(entries, upper, at)
+        below[which] = _extended(entries, at, lower)
 
-        between, waits = np.minimum.reduceat(common, np.append(0, last[:-1] + 1)), lower == at
-        carried = _Block(symbol[last], between, np.searchsorted(last, at[waits]), which[waits])
+        between, waits = np.minimum.reduceat(entries, np.append(0, last[:-1] + 1)), lower == at
+        kept = between & ~_SYMBOL | entries[last] & _SYMBOL
+        carried = _Block(kept, np.searchsorted(last, at[waits]), which[waits])
     seen[0] = 0
     going_on = np.argsort(symbols, kind="stable")[np.count_nonzero(symbols == 0) :]
     place = (np.cumsum(seen) - seen).take(symbols) + rank
@@ -559,44 +567,62 @@ def _extend(
 
 
 def _rank_by_runs(
-    symbol: np.ndarray, at: np.ndarray, alphabet: np.ndarray
+    entries: np.ndarray, at: np.ndarray, alphabet: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """Place the entries `at` among those with their symbol, by sorting runs of equal symbols.
 
     Gives how many such entries precede each, and the nearest above and below, or itself if there is
     none. Then each symbol's count, and in ascending order the last entries of all that occur.
+
+    Each of those entries is a marked run of its own, so the sort itself shows where it went.
     """
-    is_edge = np.ones(len(symbol) + 1, bool)
-    np.not_equal(symbol[1:], symbol[:-1], out=is_edge[1:-1])
+    marked = entries & _SYMBOL
+    own = marked.take(at).astype(np.uint8)
+    marked[at] = own + _MARK
+    is_edge = np.ones(len(entries) + 1, bool)
+    np.not_equal(marked[1:], marked[:-1], out=is_edge[1:-1])
+    is_edge[at] = True
     edges = np.flatnonzero(is_edge)
-    heads = symbol.take(edges[:-1], mode="wrap")
-    order = np.argsort(heads, kind="stable")
-    passed = np.zeros(len(edges), np.int64)
-    np.cumsum(np.diff(edges).take(order, mode="wrap"), out=passed[1:])
-    slots = np.empty(len(order), np.int32)
-    slots[order] = np.arange(len(order), dtype=np.int32)
-    bounds = np.append(0, np.searchsorted(heads, alphabet, "right", sorter=order))
-
-    run, own = np.searchsorted(edges, at, "right") - 1, symbol.take(at)
-    slot, first, end = slots.take(run), bounds.take(own), bounds[1:].take(own)
-    inside = at - edges.take(run)
-    run_above = np.where(slot > first, edges[1:].take(order.take(slot - 1)) - 1, at)
-    run_below = np.where(slot + 1 < end, edges.take(order.take(slot + 1, mode="clip")), at)
-    upper = np.where(inside > 0, at - 1, run_above)
-    lower = np.where(is_edge.take(at + 1), run_below, at + 1)
-    counts = np.diff(passed.take(bounds))
+    heads = marked.take(edges[:-1], mode="wrap")
+    order = np.argsort(heads.astype(np.uint8), kind="stable")
+    heads, edges = heads.take(order, mode="wrap"), edges.astype(np.int32)
+    bounds = np.append(0, np.searchsorted(heads.astype(np.uint8), alphabet, "right"))
+    slot, back = np.flatnonzero(heads >= _MARK), np.empty_like(at)
+    back[np.argsort(own, kind="stable")] = np.arange(len(at))
+
+    passed, own = _sums_before(edges[1:] - edges[:-1], order), own.astype(np.intp)
+    starts = passed(bounds)
+    within, counts = passed(slot).take(back) - starts.take(own), starts[1:] - starts[:-1]
+    run_above = edges[1:].take(order.take(slot - 1, mode="clip").take(back), mode="wrap") - 1
+    run_below = edges.take(order.take(slot + 1, mode="clip").take(back), mode="wrap")
+    upper = np.where(within > 0, run_above, at)
+    lower = np.where(within + 1 < counts.take(own), run_below, at)
     last = np.sort(edges[1:].take(order.take(bounds[1:][counts > 0] - 1)) - 1)
-    return passed.take(slot) - passed.take(first) + inside, upper, lower, counts, last
+    return within, upper, lower, counts, last
+
+
+def _sums_before(sizes: np.ndarray, order: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from places in `order` to the sum of the `sizes` before them, which fits 31 bits.
+
+    Read as one 64-bit number, two neighbours are added in one step. That sums the even and the odd
+    places apart, in half the time.
+    """
+    halves = np.zeros(len(order) + 2 + len(order) % 2, np.int32)
+    sizes.take(order, mode="wrap", out=halves[2 : len(order) + 2])
+    halves = np.cumsum(halves.view(np.int64)).view(np.int32)
+    return lambda places: halves.take(places) + halves[1:].take(places)
 
 
-def _extended(common: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+def _extended(entries: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     """What two entries share once extended: their symbol and common prefix; 0 if they are one."""
-    least = common.take(lower)
+    gap = lower - upper
+    least = np.minimum(entries.take(lower, mode="wrap"), entries.take(upper + 1, mode="wrap"))
     # In descending order, `reduceat` spends nothing on the gaps between the ranges.
-    apart = np.flatnonzero(lower - upper > 1)[::-1]
-    edges = np.column_stack([upper[apart] + 1, lower[apart]]).ravel()
-    least[apart] = np.minimum(least[apart], np.minimum.reduceat(common, edges)[::2])
-    return (least + 1) * (lower > upper)
+    apart = np.flatnonzero(gap > 2)[::-1].copy()
+    edges = np.empty(2 * len(apart), np.intp)
+    edges[::2], edges[1::2] = upper.take(apart) + 2, lower.take(apart)
+    least[apart] = np.minimum(least.take(apart), np.minimum.reduceat(entries, edges)[::2])
+    return ((least >> 8).astype(np.uint8) + 1) * (gap > 0)
 
 
 def _suffix_array(transform: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -604,10 +630,10 @@ def _suffix_array(transform: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
     longer = np.empty(len(transform), np.int32)
     longer[np.argsort(transform, kind="stable")] = np.arange(len(transform), dtype=np.int32)
     string, offset = np.empty(len(transform), np.int32), np.empty(len(transform), np.uint8)
-    going, places = np.argsort(-lengths, kind="stable"), np.arange(len(lengths))
-    left = lengths[going]
+    going, places = np.argsort(-lengths, kind="stable").astype(np.int32), np.arange(len(lengths))
+    left = lengths[going].astype(np.uint8)
     while len(going):
         string[places], offset[places] = going, left
         more = slice(np.count_nonzero(left))
-        going, places, left = going[more], longer[places[more]].astype(np.intp), left[more] - 1
+        going, places, left = going[more], longer.take(places[more]).astype(np.intp), left[more] - 1
     return string, offset
