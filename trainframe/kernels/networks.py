@@ -8,7 +8,7 @@ of all their arrays is that of these *lanes*.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import product
 
@@ -145,14 +145,57 @@ class ConvNetwork(Network):
         return convolutions | DenseNetwork(self.widths).layers
 
     def outputs(self, tensors, x):
-        return self.forward(tensors, x, skip_silent=False)[0]
+        return self.forward(tensors, x, training=False)[0]
 
-    def forward(self, tensors, x, masks=(), skip_silent=True):
-        """Return the logits and what `backward` needs.
+    def predict(self, weights: np.ndarray, inputs: np.ndarray, pad: bool = True) -> np.ndarray:
+        """As for any network, but without convolving the zeros at the end of each row.
+
+        A pooled position that sees only those zeros has the same value as in a row of nothing else.
+        Each row thus goes through a network cut to the positions that its own inputs reach.
+
+        A stack is left whole: training compares its vectors in single precision, where another
+        order of the sums could change which epoch is kept.
+        """
+        if weights.ndim > 1:
+            return super().predict(weights, inputs, pad)
+        zeros = np.zeros((1, 1, inputs.shape[1]), weights.dtype)
+        _, (_, (seen, _)) = self.forward(self.tensors(weights[None]), zeros, training=False)
+        reached = self._positions_reached(inputs)
+        outputs = np.empty((len(inputs), self.classes), weights.dtype)
+        for positions in np.unique(reached).tolist():
+            short, kept = self._cut_to(positions, weights, blank=seen[0])
+            group = np.flatnonzero(reached == positions)
+            for start in range(0, len(group), self.block_rows):
+                rows = group[start : start + self.block_rows]
+                outputs[rows] = Network.predict(short, kept, inputs[rows, : short.inputs], pad)
+        return outputs
+
+    def _positions_reached(self, inputs: np.ndarray) -> np.ndarray:
+        """Per row, the number of pooled positions up to the last that sees more than zeros."""
+        stride = 2 ** len(self.channels)
+        last = np.logical_or.accumulate(inputs[:, ::-1] != 0, axis=1).sum(axis=1) - 1
+        # Position p sees the inputs from p * stride - (stride - 1) on.
+        return np.clip((last + stride - 1) // stride + 1, 1, self.inputs // stride)
+
+    def _cut_to(self, positions: int, weights: np.ndarray, blank: np.ndarray):
+        """The network and weights for the first pooled `positions` and the inputs that they see.
+
+        The other positions enter the hidden layer's bias with the values that they have in `blank`.
+        """
+        *convolutions, weight, bias, last_weight, last_bias = self.tensors(weights)
+        blank = blank.reshape(self.channels[-1], -1)
+        weight = weight.reshape(self.hidden, *blank.shape)
+        bias = bias + np.tensordot(weight[:, :, positions:], blank[:, positions:])
+        tensors = *convolutions, weight[:, :, :positions], bias, last_weight, last_bias
+        short = replace(self, inputs=(positions + 1) * 2 ** len(self.channels) - 1)
+        return short, np.concatenate(tensors, axis=None)
+
+    def forward(self, tensors, x, masks=(), training=True):
+        """Return the logits and their trace, which has all that `backward` needs in `training`.
 
         Activations are (lane, channel, position, row). With the rows innermost, shifting or
         pooling positions moves long stretches of memory. A channel that ReLU silences in all rows
-        adds only zeros to any sum, so it is left out of the products.
+        adds only zeros to any sum, so training leaves it out of the products.
         """
         (lanes, rows, length), blocks = x.shape, []
         x, active = x.mT[:, None], np.arange(1)
@@ -167,9 +210,12 @@ class ConvNetwork(Network):
             summed = (kernel @ flat).reshape(lanes, units, 2, -1)
             pooled = np.maximum(summed[:, :, 0], summed[:, :, 1])
             pooled += bias[:, :, None]
-            passed = _rectify(pooled) != 0
-            active = _active(passed) if skip_silent else np.arange(units)
-            blocks.append((x.shape, fed, active, kernel, flat, summed, passed))
+            _rectify(pooled)
+            active = np.arange(units)
+            if training:
+                passed = pooled != 0
+                active = _active(passed)
+                blocks.append((x.shape, fed, active, kernel, flat, summed, passed))
             x = pooled.reshape(lanes, units, length, rows)
         head = DenseNetwork(self.widths)
         logits, trace = head.forward(tensors[-4:], x.reshape(lanes, -1, rows).mT, masks)
