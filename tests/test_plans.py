@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import NO_BROADCASTS
 from trainframe.functions.text import sentiment_label
 from trainframe.operators.distribution import SizedTable, use_all_cores
+from trainframe.operators.scaling import scaler_fit
 from trainframe.operators.splits import split_stratified_three_way
 from trainframe.operators.tokenizers import word_segmenter
 from trainframe.operators.vocabulary import token_statistics
@@ -80,6 +81,12 @@ def test_scans_read_only_what_they_need(spark, small_dir, plan_of):
     assert "ReadSchema: struct<review_id:bigint,label:string>" in split
 
 
+def test_a_scaler_gathers_the_values_of_a_row_once(spark, small_dir, plan_of):
+    rows = spark.read.parquet(f"{small_dir}/wines.parquet")
+    plan = plan_of(scaler_fit(rows, ["ph", "alcohol"], ["winery_id"]))
+    assert plan.count("array(ph") == 1 and "array<double>" not in plan
+
+
 def test_deliveries_are_scanned_and_decoded_once(spark, small_dir, plan_of):
     files = read_deliveries(spark, f"{small_dir}/csv_files.parquet", "labelled_reviews")
     plan = plan_of(parse_labelled_reviews(files))

@@ -34,6 +34,18 @@ def test_scaler_divides_by_n_and_leaves_a_constant_column_unscaled(spark):
     assert_same_rows(held_out, [(7, [2, None])])
 
 
+@pytest.mark.parametrize(
+    "kind, low", [("int", -(2**31)), ("decimal(9, 2)", -3), ("string", -3), ("boolean", 0)]
+)
+def test_scaler_takes_any_type_that_casts_to_a_number(spark, kind, low):
+    rows = spark.createDataFrame([(None, low), (None, 1), (None, None)], "group int, x int")
+    rows = rows.withColumn("x", F.col("x").cast(kind))
+    fitted = ("x", 2, (low + 1) / 2, (1 - low) / 2)
+    assert_same_rows(scaler_fit(rows, ["x"]), [fitted])
+    assert_same_rows(scaler_fit(rows, ["x"], ["group"]), [(None, *fitted)])
+    assert_same_rows(scaler_fit(rows.limit(0), ["x"]), [("x", 0, None, None)])
+
+
 def test_classes_are_numbered_by_name_and_not_by_frequency(spark):
     rows = spark.createDataFrame(list(enumerate("bcca")), ["id", "name"])
     encoded = label_encode(rows, ["id"], "name", label_dictionary(rows, "name"))

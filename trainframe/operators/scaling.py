stream_scaler_statistics: build each row's list of values once

Symptom: The scan and first aggregation, the part that grows with the rows, was the stream's costliest stage.
Evidence: The cast of the whole list hid its fixed size, so the plan built and cast every row's list twice, once only to filter out empty ones.
Fix: Scalers cast each value after the list is exploded. The filter and both list casts leave the plan; the stored state is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 231 s, shuffle 0.10 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.04 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1200 -> 356 s, shuffle 0.64 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.25 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 136 -> 134 MB; with hot keys, at 1 GB of input CPU 988 -> 223 s, shuffle 0.10 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 135 -> 101 MB.

@@ -22,7 +22,7 @@ SCALER_SCHEMA = "column_name string, n bigint, mean double, scale double"
 
 def vector_scaler_fit(rows: DataFrame, vector: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and `position` with `n`, `mean` and `scale`. Also works on a stream."""
-    value = finite_or_null(F.col("_value")).cast("double")
+    value = finite_or_null(F.col("_value").cast("double"))
     scale = F.when(F.min("_value") == F.max("_value"), 1.0).otherwise(F.stddev_pop("_value"))
     return (
         rows.select(*by, F.posexplode(vector).alias("position", "_value"))
@@ -62,9 +62,10 @@ def scaler_fit(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
     Without groups, every column has its row even if there are no training rows.
     """
-    values = rows.select(*by, F.array(*columns).cast("array<double>").alias("_values"))
+    # A cast of the list would hide its size, and Spark would build it twice to see if it is empty.
+    values = rows.select(*by, F.array(*columns).alias("_values"))
     if not by and not rows.isStreaming:
-        nothing = F.array_repeat(F.lit(None).cast("double"), len(columns))
+        nothing = F.array_repeat(F.lit(None), len(columns))
         values = values.union(rows.sparkSession.range(0, 1, 1, 1).select(nothing))
     name = F.array(*map(F.lit, columns))[F.col("position")].alias("column_name")
     return vector_scaler_fit(values, "_values", by).select(*by, name, "n", "mean", "scale")
